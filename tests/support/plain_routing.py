@@ -40,7 +40,7 @@ def _lower(value, *path) -> str:
 
 
 def _system(coding) -> str:
-    return (text(coding, "system") or "").replace(".example", ".org")
+    return (text(coding, "system") or "").replace(".example", ".org").replace(".EXAMPLE", ".ORG")
 
 
 def _observation(resource) -> dict:
