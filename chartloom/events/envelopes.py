@@ -14,7 +14,7 @@ from chartloom.functions.times import utc_text
 from chartloom.operators.ordered import top_per_key
 
 PROVENANCE = shapes.Shape(
-    {"source_system": shapes.TEXT, "logic_id": shapes.TEXT, "inputs_span": shapes.TEXT, "trace": shapes.OPTIONAL_TEXT}
+    {"source_system": shapes.TEXT, "logic_id": shapes.TEXT, "inputs_span": shapes.TEXT, "trace": shapes.TEXT.or_null()}
 )
 ENVELOPE = shapes.Shape(
     {
@@ -22,18 +22,18 @@ ENVELOPE = shapes.Shape(
         "topic": shapes.TEXT,
         "occurred_at": shapes.INSTANT,
         "published_at": shapes.INSTANT,
-        "patient_ref": shapes.OPTIONAL_TEXT,
-        "encounter_ref": shapes.OPTIONAL_TEXT,
-        "visit_number": shapes.OPTIONAL_TEXT,
-        "facility": shapes.OPTIONAL_TEXT,
-        "department": shapes.OPTIONAL_TEXT,
-        "bed_ref": shapes.OPTIONAL_TEXT,
-        "correlation_id": shapes.OPTIONAL_TEXT,
-        "sequence": shapes.OPTIONAL_COUNT,
+        "patient_ref": shapes.TEXT.or_null(),
+        "encounter_ref": shapes.TEXT.or_null(),
+        "visit_number": shapes.TEXT.or_null(),
+        "facility": shapes.TEXT.or_null(),
+        "department": shapes.TEXT.or_null(),
+        "bed_ref": shapes.TEXT.or_null(),
+        "correlation_id": shapes.TEXT.or_null(),
+        "sequence": shapes.COUNT.or_null(),
         "resource_type": shapes.TEXT,
-        "resource_id": shapes.OPTIONAL_TEXT,
+        "resource_id": shapes.TEXT.or_null(),
         "resource": shapes.TEXT,
-        "content_schema": shapes.OPTIONAL_TEXT,
+        "content_schema": shapes.TEXT.or_null(),
         "provenance": PROVENANCE,
     }
 )
@@ -84,23 +84,22 @@ def event_messages(messages: DataFrame, topics: Topics = TOPICS) -> DataFrame:
     return messages.where(f"NOT {one_of('topic', (topics.changes, topics.insights))}")
 
 
-def typed_envelopes(checked: DataFrame) -> DataFrame:
-    """The valid rows of `ENVELOPE.check` with all envelope fields as typed columns.
+def typed_envelopes(messages: DataFrame) -> DataFrame:
+    """Check bus messages and read all envelope fields as typed columns, which hold where `valid` does.
 
     Adds `event_key`, which copies of one event share. `event_id` alone would not do, since an
-    admission and its discharge have the same.
+    admission and its discharge have the same. The topic a message travelled on becomes `bus_topic`.
     """
-    return (
-        checked.where("valid")
-        .select("message_id", *cols(**ENVELOPE.columns()))
-        .selectExpr("*", "sha2(to_json(array(event_id, topic, resource)), 256) AS event_key")
+    checked = ENVELOPE.check(event_messages(messages).withColumnRenamed("topic", "bus_topic"))
+    return checked.select("*", *cols(**ENVELOPE.columns())).selectExpr(
+        "* EXCEPT (message)", "sha2(to_json(array(event_id, topic, resource)), 256) AS event_key"
     )
 
 
 def envelopes_on(messages: DataFrame, wanted_topics: Sequence[str]) -> DataFrame:
     """The valid, typed envelopes that name one of the topics. Most others are never parsed."""
-    likely = event_messages(messages).where(may_mention("body", wanted_topics))
-    return typed_envelopes(ENVELOPE.check(likely)).where(one_of("topic", wanted_topics))
+    likely = messages.where(may_mention("body", wanted_topics))
+    return typed_envelopes(likely).where(f"valid AND {one_of('topic', wanted_topics)}")
 
 
 def distinct_events(envelopes: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ INSIGHT = shapes.Shape(
         "insight_id": shapes.TEXT,
         "insight_type": shapes.TEXT,
         "valid_from": shapes.INSTANT,
-        "valid_until": shapes.OPTIONAL_INSTANT,
+        "valid_until": shapes.INSTANT.or_null(),
         "provenance": shapes.Shape(
             {"logic_id": shapes.TEXT, "inputs_span": shapes.TEXT, "last_refresh_ts": shapes.INSTANT}, extensible=True
         ),

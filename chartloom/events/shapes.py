@@ -5,35 +5,30 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.documents import Json, parse_strict
-from chartloom.functions.sql import evaluate_once, literal, record
+from chartloom.functions.documents import FIELD_MAP, Json, parse_strict
+from chartloom.functions.sql import cols, evaluate_once, literal, record
 
-MESSAGE = Json("message")
+
+def field_of(fields: str, key: str) -> Json:
+    """One value of an object that was read as a map, which is faster to search many times than a variant."""
+    return Json(f"{fields}[{literal(key)}]")
 
 
 @dataclass(frozen=True)
 class Field:
-    """A scalar. `read` gives its typed value from a path, or null if the value there is unfit."""
-
-    read: Callable[[str], str]
-    optional: bool = False
-    fits: Callable[[str], str] | None = None
-
-    def holds(self, path: str) -> str:
-        fits = self.fits(path) if self.fits else f"{self.read(path)} IS NOT NULL"
-        return f"({MESSAGE.is_null(path)} OR {fits})" if self.optional else fits
+    """A value: whether it `fits`, and how to `read` it as a typed column."""
 
+    fits: Callable[[Json], str]
+    read: Callable[[Json], str]
 
-def _is_count(path: str) -> str:
-    return f"({MESSAGE.number(path)} >= 0 AND {MESSAGE.number(path)} % 1 = 0)"
+    def or_null(self) -> "Field":
+        return Field(lambda value: f"({value.is_null()} OR {self.fits(value)})", self.read)
 
 
-TEXT = Field(MESSAGE.text, fits=MESSAGE.is_text)
-INSTANT = Field(MESSAGE.instant)
-OPTIONAL_TEXT = Field(MESSAGE.text, optional=True, fits=MESSAGE.is_text)
-OPTIONAL_INSTANT = Field(MESSAGE.instant, optional=True)
-OPTIONAL_COUNT = Field(MESSAGE.whole_number, optional=True, fits=_is_count)
-ANY_OBJECT = Field(MESSAGE.value, fits=MESSAGE.is_object)
+TEXT = Field(Json.is_text, Json.text)
+INSTANT = Field(lambda value: f"{value.instant()} IS NOT NULL", Json.instant)
+COUNT = Field(lambda value: f"({value.number()} >= 0 AND {value.number()} % 1 = 0)", Json.whole_number)
+ANY_OBJECT = Field(Json.is_object, Json.value)
 
 
 @dataclass(frozen=True)
@@ -44,35 +39,33 @@ class Shape:
     extensible: bool = False
 
     def check(self, messages: DataFrame) -> DataFrame:
-        """Check each `body`. Adds the parsed `message`, `valid`, and the offending keys as `violations`."""
-        offending = f"IF({MESSAGE.is_object()}, sort_array({self._offending('')}), array('body'))"
-        checked = evaluate_once(messages, message=parse_strict("body"), offending=offending)
-        return checked.selectExpr(
+        """Check each `body`. Adds its fields as the map `message`, `valid`, and the offending keys as `violations`."""
+        parsed = evaluate_once(messages, message=parse_strict("body", FIELD_MAP))
+        found = f"IF(message IS NULL, array('body'), {self._offending('message', '')})"
+        return evaluate_once(parsed.select("*", *cols(found=found)), offending="sort_array(found)").selectExpr(
             *messages.columns, "message", "size(offending) = 0 AS valid", "array_join(offending, ',') AS violations"
         )
 
-    def columns(self, prefix: str = "") -> dict[str, str]:
-        """The typed value of each key of a checked `message`."""
-        return {key: kind.read(prefix + key) for key, kind in self.keys.items()}
+    def columns(self, fields: str = "message") -> dict[str, str]:
+        """The typed value of each key of a checked message."""
+        return {key: kind.read(field_of(fields, key)) for key, kind in self.keys.items()}
 
-    def read(self, path: str) -> str:
-        return record(**self.columns(f"{path}."))
+    def fits(self, value: Json) -> str:
+        return value.is_object()
 
-    def holds(self, path: str) -> str:
-        return MESSAGE.is_object(path)
+    def read(self, value: Json) -> str:
+        return record(**self.columns(value.fields()))
 
-    def _offending(self, path: str) -> str:
-        """The paths that break a rule within the object at `path`, as an array."""
-        prefix = f"{path}." if path else ""
-        paths = {prefix + key: kind for key, kind in self.keys.items()}
-        unfit = ", ".join(f"IF({kind.holds(inner)}, NULL, '{inner}')" for inner, kind in paths.items())
+    def _offending(self, fields: str, prefix: str) -> str:
+        """The keys that break a rule, here or in nested objects, as an array."""
+        values = {key: field_of(fields, key) for key in self.keys}
+        unfit = ", ".join(f"IF({kind.fits(values[key])}, NULL, '{prefix}{key}')" for key, kind in self.keys.items())
         parts = [f"array_except(array({unfit}), array(NULL))"]
-        parts += [
-            f"IF({kind.holds(inner)}, {kind._offending(inner)}, array())"
-            for inner, kind in paths.items()
-            if isinstance(kind, Shape)
-        ]
+        for key, kind in self.keys.items():
+            if isinstance(kind, Shape):
+                within = kind._offending(values[key].fields(), f"{prefix}{key}.")
+                parts.append(f"IF({kind.fits(values[key])}, {within}, array())")
         if not self.extensible:
-            unknown = f"array_except(map_keys({MESSAGE.fields(path)}), {literal(list(self.keys))})"
+            unknown = f"array_except(map_keys({fields}), {literal(list(self.keys))})"
             parts.append(f"transform({unknown}, key -> concat('{prefix}', key))")
         return f"concat({', '.join(parts)})"

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from chartloom.functions.sql import literal, one_of
 from chartloom.functions.times import parse_date, parse_instant
 
+FIELD_MAP = "map<string,variant>"
+
 _ASCII_SPACE = literal(" \t\n\r\x0b\x0c")
 
 
@@ -19,8 +21,8 @@ def strip_space(content: str) -> str:
     return f"trim(BOTH {_ASCII_SPACE} FROM string({content}))"
 
 
-def parse_strict(content: str) -> str:
-    """Text or bytes as a variant; null unless they are exactly one JSON value in valid UTF-8.
+def parse_strict(content: str, sql_type: str = "variant") -> str:
+    """Text or bytes as `sql_type`; null unless they are exactly one JSON value in valid UTF-8.
 
     Spark's parser stops after the first value and overlooks whatever follows. So the content is
     parsed as the first element of a list, whose second element must be the content's own hash.
@@ -28,7 +30,8 @@ def parse_strict(content: str) -> str:
     text = f"string({content})"
     listed = f"try_parse_json(concat('[', try_validate_utf8({text}), ',', xxhash64({text}), ']'))"
     complete = f"try_variant_get(listed, '$[1]', 'bigint') = xxhash64({text})"
-    return f"transform(array({listed}), listed -> IF({complete}, variant_get(listed, '$[0]'), NULL))[0]"
+    value = f"try_variant_get(listed, '$[0]', '{sql_type}')"
+    return f"transform(array({listed}), listed -> IF({complete}, {value}, NULL))[0]"
 
 
 def may_mention(content: str, words: Iterable[str]) -> str:
@@ -66,7 +69,7 @@ class Json:
 
     def is_null(self, path: str = "") -> str:
         """Whether the field is absent or null."""
-        return f"({self._get(path, 'string')} IS NULL)"
+        return f"(NOT {self.has(path)} OR is_variant_null({self.value(path)}))"
 
     def is_object(self, path: str = "") -> str:
         return f"({self._get(path, 'struct<>')} IS NOT NULL)"
@@ -104,7 +107,7 @@ class Json:
 
     def fields(self, path: str = "") -> str:
         """An object as `map<string, variant>`."""
-        return self._get(path, "map<string,variant>")
+        return self._get(path, FIELD_MAP)
 
     def with_text(self, **replacements: str) -> str:
         """This object with the given text fields set. All other fields survive."""

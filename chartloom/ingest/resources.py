@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.documents import RESOURCE, Json, may_mention, parse_strict
-from chartloom.functions.sql import cols, evaluate_once, one_of
+from chartloom.functions.documents import ITEM, RESOURCE, Json, may_mention, parse_strict, strip_space
+from chartloom.functions.sql import cols, evaluate_once, one_of, record
 from chartloom.operators.ordered import top_per_key
 
 # A file ending "-wrapped.ndjson" is a loader's copy of another file and would double its rows.
@@ -56,13 +56,17 @@ def current_lines(versions: DataFrame) -> DataFrame:
 
 
 def parse_lines(rows: DataFrame, name: str = "resource") -> DataFrame:
-    """Replace `line_bytes`, which are null or known to hold a resource, by the unwrapped variant."""
+    """Replace `line_bytes`, which are null or known to hold a resource, by the unwrapped variant.
+
+    `<name>_json` is its text, exactly as written unless it had to be unwrapped.
+    """
     parsed = evaluate_once(rows, document="parse_json(string(line_bytes))", **{name: UNWRAPPED})
-    return parsed.drop("line_bytes", "document")
+    as_text = f"IF({DOCUMENT.is_text('resourceType')}, {strip_space('line_bytes')}, to_json({name}))"
+    return parsed.selectExpr("* EXCEPT (line_bytes, document)", f"{as_text} AS {name}_json")
 
 
 def current_resources(lines: DataFrame, types: Sequence[str] = ()) -> DataFrame:
-    """One row per current resource: resource_type, resource_id and the parsed `resource`."""
+    """One row per current resource: resource_type, resource_id, the parsed `resource` and its text."""
     return parse_lines(current_lines(staged_versions(lines, types)))
 
 
@@ -72,21 +76,23 @@ def extract_resources(lines: DataFrame) -> DataFrame:
     A bundle's entries get their position as `entry_no`. An object with a type or an id is itself
     entry 0, so a Bundle appears beside its entries. Nothing is unwrapped or deduplicated.
     """
-    entry = Json("entry")
-    itself = f"IF({DOCUMENT.has('resourceType')} OR {DOCUMENT.has('id')}, document, NULL)"
-    entries = f"transform(coalesce({DOCUMENT.items('entry')}, array()), entry -> {entry.value('resource')})"
+
+    def described(resource: Json, text: str) -> str:
+        return record(resource_type=resource.text("resourceType"), resource_id=resource.text("id"), resource=text)
+
+    stands_alone = f"{DOCUMENT.has('resourceType')} OR {DOCUMENT.has('id')}"
+    enclosed = f"transform(coalesce({DOCUMENT.items('entry')}, array()), item -> {ITEM.value('resource')})"
     return (
         evaluate_once(lines, document=parse_strict("line_bytes"))
-        .selectExpr("file_path", "line_no", f"posexplode(concat(array({itself}), {entries})) AS (entry_no, resource)")
-        .where("resource IS NOT NULL AND NOT is_variant_null(resource)")
         .select(
             "file_path",
             "line_no",
-            "entry_no",
             *cols(
-                resource_type=RESOURCE.text("resourceType"),
-                resource_id=RESOURCE.text("id"),
-                resource="to_json(resource)",
+                itself=f"IF({stands_alone}, {described(DOCUMENT, strip_space('line_bytes'))}, NULL)",
+                entries=f"transform({enclosed}, item -> IF({ITEM.is_null()}, NULL, {described(ITEM, 'to_json(item)')}))",
             ),
         )
+        .selectExpr("file_path", "line_no", "posexplode(concat(array(itself), entries)) AS (entry_no, found)")
+        .where("found IS NOT NULL")
+        .select("file_path", "line_no", "entry_no", "found.*")
     )

@@ -32,9 +32,9 @@ def socioeconomic_scores(patients: DataFrame) -> DataFrame:
 
 def head_counts(patients: DataFrame, by: str, now: datetime) -> DataFrame:
     """Living and dead patients per value of a column, and in a last row with `is_total`."""
-    counts = patients.rollup(by).agg(
-        *cols(is_total=f"grouping({by}) = 1", patients="count(*)", alive=f"count_if({is_living(now)})")
-    )
+    tally = cols(patients="count(*)", alive=f"count_if({is_living(now)})")
+    groups = patients.groupBy(by).agg(*tally, *cols(is_total="false"))
+    counts = groups.unionByName(patients.agg(*tally, *cols(is_total="true")), allowMissingColumns=True)
     return counts.withColumn("everyone", patients.selectExpr("count(*)").scalar()).selectExpr(
         "is_total", by, "patients", "alive", "patients - alive AS dead", "100 * patients / everyone AS percent"
     )

@@ -1,11 +1,11 @@
-"""Submitting independent Spark actions side by side."""
+"""Keeping all cores busy."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 6
 
@@ -22,3 +22,9 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan out before costly parsing, if it has too few splits to use the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.session import configure
+from chartloom.sources.concurrency import spread
 
 # The moment that jobs treat as "now" unless told otherwise, so that reruns give the same rows.
 EXTRACT_TIME = datetime(2026, 1, 1, tzinfo=UTC)
@@ -58,6 +59,9 @@ SCHEMAS = {
         dose_reports array<struct<report_date date, age_band string, doses_to_date bigint, pct double>>""",
 }
 
+# The tables of JSON text, whose files are small for the parsing work they hold.
+_JSON_TABLES = ("bundle_files", "ndjson_lines", "bus_messages")
+
 
 class Extract:
     """The tables under a folder, as attributes: `Extract(spark, folder).patients`.
@@ -72,7 +76,8 @@ class Extract:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"an extract has no table {name!r}")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return spread(table) if name in _JSON_TABLES else table
 
     def identified_observations(self) -> DataFrame:
         """`observations` with an `observation_id` from each row's place in its file, which tells copies apart."""

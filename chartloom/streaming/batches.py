@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from chartloom.functions.sql import one_of
+from chartloom.sources.concurrency import spread
 from chartloom.sources.layout import clustered
 from chartloom.sources.store import Commit, TableStore, no_rows
 
@@ -23,7 +24,7 @@ def run_stream(
         step = f"batch:{batch_id}"
         if not store.applied(step):
             with store.commit(step) as commit:
-                apply(commit, batch)
+                apply(commit, spread(batch))
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.path}/_stream")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

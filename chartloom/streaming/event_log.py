@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from chartloom.events.envelopes import ENVELOPE, distinct_events, event_messages, typed_envelopes
+from chartloom.events.envelopes import ENVELOPE, distinct_events, typed_envelopes
 from chartloom.functions.documents import Json, parse_strict
 from chartloom.functions.sql import cols, evaluate_once
 from chartloom.operators.joins import lookup
@@ -49,11 +49,11 @@ def absorb(commit: Commit, envelopes: DataFrame) -> EventChange:
 
 def load_events(commit: Commit, messages: DataFrame) -> None:
     """Merge a batch of bus messages into `events`, and add new invalid ones to `quarantine`."""
-    checked = materialize(
-        ENVELOPE.check(event_messages(messages)).selectExpr("* EXCEPT (body)", "IF(valid, NULL, body) AS body")
+    checked = materialize(typed_envelopes(messages).selectExpr("* EXCEPT (body)", "IF(valid, NULL, body) AS body"))
+    absorb(commit, checked.where("valid").select("message_id", *ENVELOPE.keys, "event_key"))
+    invalid = checked.where("NOT valid").selectExpr(
+        "message_id", "bus_topic AS topic", "received_at", "body", "violations", "date(received_at) AS received_day"
     )
-    absorb(commit, typed_envelopes(checked))
-    invalid = checked.where("NOT valid").selectExpr("* EXCEPT (message, valid)", "date(received_at) AS received_day")
     new = unseen_messages(top_per_key(invalid, ["message_id"], ["received_at"]), commit.store, "quarantine")
     commit.append("quarantine", clustered(new, ["received_day"]))
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from chartloom.events.envelopes import ENVELOPE, event_messages
-from chartloom.events.shapes import MESSAGE
+from chartloom.events.shapes import field_of
 from chartloom.functions.sql import cols, literal
 from chartloom.functions.times import SECOND, elapsed
 from chartloom.operators.joins import union_all
@@ -20,6 +20,9 @@ _PEAKS = ("last_published_at", "max_delay_seconds")
 
 def update_totals(commit: Commit, batch: DataFrame) -> None:
     """Fold a batch of bus messages into the table `totals`. `seen` keeps redeliveries from counting anew."""
+    patient, encounter, published = (
+        field_of("message", key) for key in ("patient_ref", "encounter_ref", "published_at")
+    )
     described = ENVELOPE.check(event_messages(batch)).select(
         "message_id",
         "topic",
@@ -27,9 +30,9 @@ def update_totals(commit: Commit, batch: DataFrame) -> None:
         *cols(
             messages="1",
             invalid="int(NOT valid)",
-            without_patient=f"int(valid AND {MESSAGE.is_null('patient_ref')})",
-            without_encounter=f"int(valid AND {MESSAGE.is_null('encounter_ref')})",
-            last_published_at=f"IF(valid, {MESSAGE.instant('published_at')}, NULL)",
+            without_patient=f"int(valid AND {patient.is_null()})",
+            without_encounter=f"int(valid AND {encounter.is_null()})",
+            last_published_at=f"IF(valid, {published.instant()}, NULL)",
             max_delay_seconds=elapsed("last_published_at", "received_at", SECOND),
         ),
     )
