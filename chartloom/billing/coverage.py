@@ -22,10 +22,16 @@ def coverage_periods(patients: DataFrame, payers: DataFrame) -> DataFrame:
     """
     enrolments = (
         patients.selectExpr("patient_id", "birth_date", "posexplode(plans) AS (listed, plan)")
-        .selectExpr("* EXCEPT (plan)", "plan.start_ts", "plan.payer_id AS named", "plan.secondary_payer_id AS named_secondary")
+        .selectExpr(
+            "* EXCEPT (plan)", "plan.start_ts", "plan.payer_id AS named", "plan.secondary_payer_id AS named_secondary"
+        )
         .where("start_ts IS NOT NULL")
         .join(payers.selectExpr("payer_id AS named", "payer_id", "programme"), "named", "left")
-        .join(payers.selectExpr("payer_id AS named_secondary", "payer_id AS secondary_payer_id"), "named_secondary", "left")
+        .join(
+            payers.selectExpr("payer_id AS named_secondary", "payer_id AS secondary_payer_id"),
+            "named_secondary",
+            "left",
+        )
     )
     age = age_years("birth_date", "start_ts")
     continues = f"(payer_id <=> lag(payer_id) {_IN_ORDER} AND {age} != {ADULT_AGE})"

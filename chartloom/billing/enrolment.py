@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from chartloom.functions.clinical import has_flag, is_living
-from chartloom.functions.sql import cols, first_match, literal
+from chartloom.functions.numbers import uniform
+from chartloom.functions.sql import cols, first_match, literal, record
 from chartloom.functions.times import age_years
 from chartloom.operators.joins import lookup
 from chartloom.population.profile import POVERTY_INCOME
@@ -27,7 +28,8 @@ def programme_eligibility(patients: DataFrame, payers: DataFrame, now: datetime)
             senior=f"{age_years('birth_date', literal(now))} >= {SENIOR_AGE} OR {has_flag('end_stage_renal_disease')}",
             low_income=f"({pregnant} OR {has_flag('blindness')} OR income <= {LOW_INCOME_LIMIT}) IS TRUE",
             programme=first_match(
-                [("senior AND low_income", "'dual'"), ("senior", "'senior'"), ("low_income", "'low_income'")], "'private'"
+                [("senior AND low_income", "'dual'"), ("senior", "'senior'"), ("low_income", "'low_income'")],
+                "'private'",
             ),
         ),
     )
@@ -35,13 +37,18 @@ def programme_eligibility(patients: DataFrame, payers: DataFrame, now: datetime)
     return lookup(judged, public, ["programme"])
 
 
-def cheapest_plans(
-    patients: DataFrame, encounters: DataFrame, payers: DataFrame, now: datetime, plans_per_sheet: int = 64
+def choose_plans(
+    patients: DataFrame,
+    encounters: DataFrame,
+    payers: DataFrame,
+    now: datetime,
+    seed: int | None = None,
+    plans_per_sheet: int = 64,
 ) -> DataFrame:
     """For each living patient, the affordable private plan that would have cost least over the last year.
 
-    Plans are packed into rate sheets of bounded size and compared within the patient's row, so the
-    usual handful of plans adds no rows.
+    With a `seed`, any affordable plan is equally likely instead. Plans are packed into rate sheets of
+    bounded size and compared within the patient's row, so the usual handful of plans adds no rows.
     """
     plans = payers.where("programme = 'private'")
     sheet_count = max(1, math.ceil(plans.count() / plans_per_sheet))
@@ -65,7 +72,9 @@ def cheapest_plans(
         )
     )
     affordable = "filter(offers, offer -> employer_pays OR income > offer.premium + offer.deductible)"
-    quote = "struct(cast(offer.premium + offer.copay * visits AS decimal(18, 2)) AS expected_cost, offer.payer_id AS payer_id)"
+    lot = "0" if seed is None else uniform(seed, "patient_id", "offer.payer_id")
+    yearly_cost = "cast(offer.premium + offer.copay * visits AS decimal(18, 2))"
+    quote = record(lot=lot, expected_cost=yearly_cost, payer_id="offer.payer_id")
     return (
         lookup(shoppers, sheets, ["sheet"])
         .groupBy("patient_id", "visits")

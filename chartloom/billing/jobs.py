@@ -1,10 +1,11 @@
-"""Billing jobs. Each starts from the raw records; chain the underlying functions to share work."""
+"""Billing jobs. Each starts from the raw records; `publish_record_set` bills once for all outputs."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.billing import claims, coverage, enrolment, pricing, statements, summaries
+from chartloom.operators.joins import lookup
 from chartloom.population.burden import life_years
 from chartloom.sources.extract import EXTRACT_TIME, Extract
 from chartloom.sources.layout import csv_files
@@ -16,8 +17,12 @@ def _periods(extract: Extract) -> DataFrame:
     return coverage.coverage_periods(extract.patients, extract.payers)
 
 
+def _lines(extract: Extract, periods: DataFrame) -> DataFrame:
+    return claims.claim_lines(extract.encounters, extract.clinical_entries, periods)
+
+
 def _adjudicated(extract: Extract, periods: DataFrame) -> DataFrame:
-    return claims.adjudicate(claims.claim_lines(extract.encounters, extract.clinical_entries, periods), extract.payers)
+    return claims.adjudicate(_lines(extract, periods), extract.payers)
 
 
 def coverage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +33,14 @@ def coverage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_line_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble claims from encounters and billable entries, each with the coverage in force."""
     extract = Extract(spark, data_dir)
-    return claims.claim_lines(extract.encounters, extract.clinical_entries, _periods(extract)).drop("member_no")
+    return _lines(extract, _periods(extract)).drop("entry_id", "member_no")
 
 
-def adjudicate_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjudicate_claim_lines(spark: SparkSession, data_dir: str, adjustment_seed: int | None = None) -> DataFrame:
     """Split every claim line's cost between patient and payers."""
     extract = Extract(spark, data_dir)
-    return _adjudicated(extract, _periods(extract)).select("claim_id", "line_no", "covered", "cost", *claims.SHARES)
+    adjudicated = claims.adjudicate(_lines(extract, _periods(extract)), extract.payers, adjustment_seed)
+    return adjudicated.select("claim_id", "line_no", "covered", "cost", *claims.SHARES)
 
 
 def claim_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -61,7 +67,10 @@ def claim_ledger(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def claim_headers(spark: SparkSession, data_dir: str, now: datetime = EXTRACT_TIME) -> DataFrame:
     """Build each encounter claim's header: diagnoses, illness onset, department, status and balances."""
     extract = Extract(spark, data_dir)
-    totals = claims.claim_totals(_adjudicated(extract, _periods(extract)))
+    # A balance depends on the patient's other claims through the deductible, but on nobody else's.
+    owing = extract.encounters.where(f"NOT {statements.is_settled(now)}").select("patient_id").distinct()
+    lines = lookup(_lines(extract, _periods(extract)), owing, ["patient_id"], "left_semi")
+    totals = claims.claim_totals(claims.adjudicate(lines, extract.payers))
     return statements.claim_headers(extract.encounters, extract.clinical_entries, extract.patients, totals, now)
 
 
@@ -85,13 +94,25 @@ def payer_summary(spark: SparkSession, data_dir: str, now: datetime = EXTRACT_TI
 def payer_claim_extract(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the wide claim-line extract for payers as CSV, and return its money columns."""
     extract = Extract(spark, data_dir)
-    lines = statements.payer_extract(extract.encounters, extract.clinical_entries, _adjudicated(extract, _periods(extract)))
+    lines = statements.payer_extract(
+        extract.encounters, extract.clinical_entries, _adjudicated(extract, _periods(extract))
+    )
     written = open_store(spark, out, "payer-extract").replace("claim_lines", csv_files(lines))
     return written.select(
         "entry_id", "encounter_id", "line_no", "line_cost", "claim_cost", "covered_cost", "patient_paid", "claim_type"
     )
 
 
+def payer_member_extract(
+    spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Write the list of members and their coverage that goes with the payers' claim extract, as CSV."""
+    extract = Extract(spark, data_dir)
+    members = materialize(statements.member_extract(_periods(extract), extract.patients, extract.payers, now))
+    open_store(spark, out, "payer-extract").replace("members", csv_files(members))
+    return members
+
+
 def medication_costs(spark: SparkSession, data_dir: str, now: datetime = EXTRACT_TIME) -> DataFrame:
     """Work out how often each medication was dispensed and what it cost in total."""
     return pricing.medication_costs(Extract(spark, data_dir).clinical_entries, now)
@@ -119,4 +140,10 @@ def payer_eligibility(spark: SparkSession, data_dir: str, now: datetime = EXTRAC
 def best_rate_payer(spark: SparkSession, data_dir: str, now: datetime = EXTRACT_TIME) -> DataFrame:
     """Choose for each living patient the affordable private payer with the lowest expected yearly cost."""
     extract = Extract(spark, data_dir)
-    return enrolment.cheapest_plans(extract.patients, extract.encounters, extract.payers, now)
+    return enrolment.choose_plans(extract.patients, extract.encounters, extract.payers, now)
+
+
+def random_payer(spark: SparkSession, data_dir: str, now: datetime = EXTRACT_TIME, seed: int = 0) -> DataFrame:
+    """Draw for each living patient one of the private payers they can afford, all equally likely."""
+    extract = Extract(spark, data_dir)
+    return enrolment.choose_plans(extract.patients, extract.encounters, extract.payers, now, seed)

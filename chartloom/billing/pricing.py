@@ -29,12 +29,18 @@ def price_items(items: DataFrame, patients: DataFrame, concepts: DataFrame, plac
         f"{one_of('kind', DEFAULT_PRICES)} AND listed.usual BETWEEN listed.low AND listed.high"
         f" AND {is_finite('listed.high - listed.low')}"
     )
-    bounds = {end: f"IF({usable}, listed.{end}, {recode('kind', DEFAULT_PRICES, 0.0)})" for end in ("low", "usual", "high")}
+    bounds = {
+        end: f"IF({usable}, listed.{end}, {recode('kind', DEFAULT_PRICES, 0.0)})" for end in ("low", "usual", "high")
+    }
     drawn = triangular("draw", "low", "usual", "high")
     return (
         items.join(regions, "patient_id", "left")
         .join(concepts.selectExpr("code", "price AS listed"), "code", "left")
-        .select("kind", "row_id", *cols(factor="coalesce(regional_factor, 1)", draw=uniform(seed, "kind", "row_id"), **bounds))
+        .select(
+            "kind",
+            "row_id",
+            *cols(factor="coalesce(regional_factor, 1)", draw=uniform(seed, "kind", "row_id"), **bounds),
+        )
         .select(
             "kind",
             "row_id",

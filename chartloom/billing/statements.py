@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from chartloom.billing.claims import PAID_BY_PAYER, encounter_claim_id, money
+from chartloom.billing.claims import ENCOUNTER_CLAIM_ID, PAID_BY_PAYER, money
 from chartloom.billing.coverage import ADULT_AGE
-from chartloom.functions.clinical import VISIT_CLASS
+from chartloom.functions.clinical import VISIT_CLASS, is_living
 from chartloom.functions.sql import cols, first_match, literal, one_of, recode, record
 from chartloom.functions.times import age_years, end_micros
 from chartloom.operators.joins import lookup
@@ -26,6 +26,11 @@ _EXTRACT_KINDS = ("condition", "procedure", "medication", "device")
 _INPATIENT_FACILITY_CLASSES = ("emergency", "ambulatory", "inpatient", "wellness", "urgentcare")
 
 
+def is_settled(now: datetime) -> str:
+    """Whether an encounter is over, so that nothing is outstanding on its claim."""
+    return f"((stop_ts < {literal(now)}) IS TRUE)"
+
+
 def ledger(adjudicated: DataFrame) -> DataFrame:
     """Each line's transactions, from the charge down to a balance of zero. Empty steps are left out."""
     patient_balance = "deductible + pocket"
@@ -46,7 +51,9 @@ def ledger(adjudicated: DataFrame) -> DataFrame:
         ("PAYMENT", "patient", patient_balance, "0"),
     )
     possible = ", ".join(
-        record(txn_type=literal(kind), party=f"string({literal(party)})", amount=money(amount), outstanding=money(balance))
+        record(
+            txn_type=literal(kind), party=f"string({literal(party)})", amount=money(amount), outstanding=money(balance)
+        )
         for kind, party, amount, balance in steps
     )
     booked = f"filter(array({possible}), step -> step.txn_type = 'CHARGE' OR step.amount > 0)"
@@ -58,9 +65,13 @@ def ledger(adjudicated: DataFrame) -> DataFrame:
 def claim_headers(
     encounters: DataFrame, entries: DataFrame, patients: DataFrame, totals: DataFrame, now: datetime
 ) -> DataFrame:
-    """Per encounter: diagnoses, onset of illness, department, and what is outstanding if it is not over."""
+    """Per encounter: diagnoses, onset of illness, department, and what is outstanding if it is not over.
+
+    `totals` needs to hold only the claims that are not settled.
+    """
     conditions = entries.where("kind = 'condition'")
     is_child_wellness = f"{VISIT_CLASS} = 'wellness' AND {age_years('birth_date', 'start_ts')} < {ADULT_AGE}"
+    by_class = recode(VISIT_CLASS, _DEPARTMENTS, _OTHER_DEPARTMENT)
     headers = materialize(
         _with_diagnoses(encounters, conditions)
         .join(patients.select("patient_id", "birth_date"), "patient_id", "left")
@@ -70,9 +81,9 @@ def claim_headers(
             "start_ts",
             "diagnoses",
             *cols(
-                claim_id=encounter_claim_id(),
-                department=f"IF({is_child_wellness}, {_CHILD_WELLNESS_DEPARTMENT}, {recode(VISIT_CLASS, _DEPARTMENTS, _OTHER_DEPARTMENT)})",
-                status=f"IF(stop_ts < {literal(now)}, 'CLOSED', 'BILLED')",
+                claim_id=ENCOUNTER_CLAIM_ID,
+                department=f"IF({is_child_wellness}, {_CHILD_WELLNESS_DEPARTMENT}, {by_class})",
+                status=f"IF({is_settled(now)}, 'CLOSED', 'BILLED')",
             ),
         )
     )
@@ -95,7 +106,9 @@ def claim_headers(
 def _with_diagnoses(encounters: DataFrame, conditions: DataFrame) -> DataFrame:
     """Add the codes for the claim form: the reason, then the conditions found, or else the visit's own."""
     found = (
-        top_per_key(conditions.where("encounter_id IS NOT NULL"), ["encounter_id"], ["start_ts", "entry_id"], MAX_DIAGNOSES)
+        top_per_key(
+            conditions.where("encounter_id IS NOT NULL"), ["encounter_id"], ["start_ts", "entry_id"], MAX_DIAGNOSES
+        )
         .groupBy("encounter_id")
         .agg(*cols(found="sort_array(collect_list(struct(start_ts, entry_id, code))).code"))
     )
@@ -134,9 +147,14 @@ def payer_extract(encounters: DataFrame, entries: DataFrame, adjudicated: DataFr
         "cast(coalesce(base_cost, 0) AS decimal(18, 2)) AS line_cost",
     )
     contents = items.groupBy("encounter_id").agg(
-        *cols(claim_cost=money("sum(line_cost)"), **{f"has_{kind}": f"bool_or(kind = '{kind}')" for kind in _EXTRACT_KINDS})
+        *cols(
+            claim_cost=money("sum(line_cost)"),
+            **{f"has_{kind}": f"bool_or(kind = '{kind}')" for kind in _EXTRACT_KINDS},
+        )
+    )
+    payments = adjudicated.groupBy("claim_id", "payer_id", "member_no").agg(
+        *cols(covered_cost=money(f"sum({PAID_BY_PAYER})"))
     )
-    payments = adjudicated.groupBy("claim_id", "payer_id", "member_no").agg(*cols(covered_cost=money(f"sum({PAID_BY_PAYER})")))
     claim_type = first_match(
         [
             ("has_medication AND NOT has_procedure", "'pharmacy'"),
@@ -146,7 +164,7 @@ def payer_extract(encounters: DataFrame, entries: DataFrame, adjudicated: DataFr
         otherwise="'outpatient-facility'",
     )
     claims = (
-        encounters.selectExpr("*", f"{encounter_claim_id()} AS claim_id")
+        encounters.selectExpr("*", f"{ENCOUNTER_CLAIM_ID} AS claim_id")
         .join(contents, "encounter_id")
         .join(payments, "claim_id")
         .select(
@@ -166,5 +184,24 @@ def payer_extract(encounters: DataFrame, entries: DataFrame, adjudicated: DataFr
         )
     )
     order = [f"array_position({literal(_EXTRACT_KINDS)}, kind)", "service_start", "entry_id"]
-    lines = numbered(items, ["encounter_id"], order, "position").selectExpr("* EXCEPT (position)", "int(position) AS line_no")
+    lines = numbered(items, ["encounter_id"], order, "position").selectExpr(
+        "* EXCEPT (position)", "int(position) AS line_no"
+    )
     return lookup(lines, claims, ["encounter_id"], "inner")
+
+
+def member_extract(periods: DataFrame, patients: DataFrame, payers: DataFrame, now: datetime) -> DataFrame:
+    """One row per membership, under the patient and `member_no` that the claim extract refers to."""
+    memberships = (
+        periods.where("member_no IS NOT NULL")
+        .groupBy("patient_id", "member_no", "payer_id", "ownership")
+        .agg(*cols(covered_from="min(start_ts)", covered_until="max(stop_ts)", periods="count(*)"))
+    )
+    in_force = f"covered_from <= {literal(now)} AND covered_until > {literal(now)} AND {is_living(now)}"
+    return (
+        memberships.join(patients, "patient_id")
+        .join(payers, "payer_id")
+        .select(
+            *memberships.columns, *cols(active=in_force), "payer_name", "programme", "birth_date", "gender", "province"
+        )
+    )

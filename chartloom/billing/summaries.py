@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from chartloom.billing.claims import PAID_BY_PATIENT, PAID_BY_PAYER, money
 from chartloom.functions.sql import cols
 from chartloom.operators.joins import union_all
+from chartloom.sources.scratch import materialize
 
 _BILLED_KINDS = ("encounter", "medication", "procedure", "immunization")
 
@@ -12,7 +13,11 @@ _BILLED_KINDS = ("encounter", "medication", "procedure", "immunization")
 def patient_spend(patients: DataFrame, adjudicated: DataFrame, premiums: DataFrame) -> DataFrame:
     """What each patient paid for care and premiums, and what insurers paid for them."""
     payments = adjudicated.select("patient_id", *cols(own=PAID_BY_PATIENT, insured=f"{PAID_BY_PAYER} + secondary_paid"))
-    sums = union_all([payments, premiums]).groupBy("patient_id").agg(*cols(own="sum(own)", insured="sum(insured)", premium="sum(premium)"))
+    sums = (
+        union_all([payments, premiums])
+        .groupBy("patient_id")
+        .agg(*cols(own="sum(own)", insured="sum(insured)", premium="sum(premium)"))
+    )
     return patients.join(sums, "patient_id", "left").select(
         "patient_id",
         *cols(
@@ -29,10 +34,16 @@ def payer_summary(
 ) -> DataFrame:
     """Each payer's book: care paid and refused, premium revenue, members and their mean quality of life."""
     line_counts = {
-        f"{label}_{kind}s": f"int(kind = '{kind}' AND {condition})"
+        f"{label}_{kind}s": f"count_if(kind = '{kind}' AND {condition})"
         for kind in _BILLED_KINDS
         for label, condition in (("covered", "covered"), ("uncovered", "NOT covered"))
     }
+    sums = {"amount_covered": f"sum({PAID_BY_PAYER})", "amount_uncovered": f"sum({PAID_BY_PATIENT})"}
+    by_pair = materialize(
+        adjudicated.groupBy("payer_id", "secondary_payer_id").agg(
+            *cols(**sums, **line_counts, topped_up="sum(secondary_paid)")
+        )
+    )
     members = (
         periods.groupBy("patient_id", "payer_id")
         .agg(*cols(member_months="12 * count(*)"))
@@ -41,8 +52,8 @@ def payer_summary(
     )
     contributions = union_all(
         [
-            adjudicated.select("payer_id", *cols(amount_covered=PAID_BY_PAYER, amount_uncovered=PAID_BY_PATIENT, **line_counts)),
-            adjudicated.select(*cols(payer_id="secondary_payer_id", amount_covered="secondary_paid")),
+            by_pair,
+            by_pair.selectExpr("secondary_payer_id AS payer_id", "topped_up AS amount_covered"),
             premiums.selectExpr("payer_id", "premium AS revenue"),
             members,
             payers.select("payer_id"),
@@ -50,4 +61,8 @@ def payer_summary(
     )
     amounts = {name: money(f"sum({name})") for name in ("amount_covered", "amount_uncovered", "revenue")}
     counts = {name: f"coalesce(sum({name}), 0)" for name in (*line_counts, "customers", "member_months")}
-    return contributions.where("payer_id IS NOT NULL").groupBy("payer_id").agg(*cols(**amounts, **counts, qols_avg="avg(qols)"))
+    return (
+        contributions.where("payer_id IS NOT NULL")
+        .groupBy("payer_id")
+        .agg(*cols(**amounts, **counts, qols_avg="avg(qols)"))
+    )

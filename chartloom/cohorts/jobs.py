@@ -94,7 +94,9 @@ def link_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link procedures and medications to the recorded conditions that are their reason."""
     entries = Extract(spark, data_dir).clinical_entries
     treatments = entries.where("kind IN ('procedure', 'medication') AND reason_code IS NOT NULL")
-    linked = point_in_time.with_reason_links(treatments.select("entry_id", "reason_code", "patient_id", "start_ts"), entries)
+    linked = point_in_time.with_reason_links(
+        treatments.select("entry_id", "reason_code", "patient_id", "start_ts"), entries
+    )
     return linked.drop("patient_id", "start_ts")
 
 

@@ -47,7 +47,9 @@ def record_counts(patients: DataFrame, encounters: DataFrame, observations: Data
     return summary.fillna(0)
 
 
-def select_patients(patients: DataFrame, encounters: DataFrame, now: datetime, status: str, min_providers: int) -> DataFrame:
+def select_patients(
+    patients: DataFrame, encounters: DataFrame, now: datetime, status: str, min_providers: int
+) -> DataFrame:
     """The patients who are "alive" or "dead" and were seen by at least `min_providers` organizations."""
     if status not in ("alive", "dead"):
         raise ValueError(f"status must be 'alive' or 'dead', not {status!r}")

@@ -7,6 +7,7 @@ A rule is a mapping with a `type` and that type's arguments:
     date                          operator, value, part ("instant", "year" or "month")
     attribute                     name (a patient column), operator, value
     flag                          name
+    expression                    sql (a Spark SQL condition on patient columns)
     active                        kind, codes
     observation                   codes (the first with a value wins), operator, value
     symptom                       name, operator, value
@@ -113,6 +114,9 @@ class _Conditions:
     def _on_flag(self, name):
         return has_flag(name)
 
+    def _on_expression(self, sql):
+        return f"({sql})"
+
     def _on_attribute(self, name, operator, value=None):
         return _compare(_choose(self.columns, name, "attribute"), operator, value)
 

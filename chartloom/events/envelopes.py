@@ -10,7 +10,7 @@ from chartloom.events import shapes
 from chartloom.events.routing import TOPICS, Topics
 from chartloom.functions.documents import may_mention
 from chartloom.functions.sql import cols, literal, one_of, record
-from chartloom.functions.times import utc_text
+from chartloom.functions.times import parse_date, utc_text
 from chartloom.operators.ordered import top_per_key
 
 PROVENANCE = shapes.Shape(
@@ -38,6 +38,9 @@ ENVELOPE = shapes.Shape(
     }
 )
 
+# The columns of a typed envelope that deduplication and storage need.
+EVENT_IDENTITY = ("message_id", "event_key", "key_day", "occurred_at", "published_at")
+
 
 @dataclass(frozen=True)
 class Publisher:
@@ -87,12 +90,16 @@ def event_messages(messages: DataFrame, topics: Topics = TOPICS) -> DataFrame:
 def typed_envelopes(messages: DataFrame) -> DataFrame:
     """Check bus messages and read all envelope fields as typed columns, which hold where `valid` does.
 
-    Adds `event_key`, which copies of one event share. `event_id` alone would not do, since an
-    admission and its discharge have the same. The topic a message travelled on becomes `bus_topic`.
+    Copies of one event share `event_key`; `event_id` alone would not do, since an admission and its
+    discharge have the same. They also share `key_day`, the first date in their resource, which narrows
+    the search for a key among stored events. The topic a message travelled on becomes `bus_topic`.
     """
     checked = ENVELOPE.check(event_messages(messages).withColumnRenamed("topic", "bus_topic"))
+    first_date = parse_date(r"regexp_extract(resource, '\"(2\\d{3}-\\d\\d-\\d\\d)', 1)")
     return checked.select("*", *cols(**ENVELOPE.columns())).selectExpr(
-        "* EXCEPT (message)", "sha2(to_json(array(event_id, topic, resource)), 256) AS event_key"
+        "* EXCEPT (message)",
+        "sha2(to_json(array(event_id, topic, resource)), 256) AS event_key",
+        f"coalesce({first_date}, DATE '1970-01-01') AS key_day",
     )
 
 

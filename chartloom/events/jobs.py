@@ -45,7 +45,9 @@ def replay_history_events(
 def validate_envelopes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Check every published envelope, name the offending keys, and dead-letter the invalid ones."""
     checked = ENVELOPE.check(event_messages(Extract(spark, data_dir).bus_messages))
-    slim = checked.selectExpr("message_id", "topic", "received_at", "IF(valid, NULL, body) AS body", "valid", "violations")
+    slim = checked.selectExpr(
+        "message_id", "topic", "received_at", "IF(valid, NULL, body) AS body", "valid", "violations"
+    )
     verdicts = materialize(top_per_key(slim, ["message_id"], ["received_at"]))
     open_store(spark, out, "envelope-check").replace(TOPICS.dead_events, verdicts.where("NOT valid").drop("valid"))
     return verdicts.select("message_id", "valid", "violations")

@@ -28,7 +28,9 @@ def decode(messages: DataFrame, accept_bare_names: bool = False) -> DataFrame:
     parsed = evaluate_once(messages, parsed_body=parse_strict("body")).select(
         "*", *cols(is_push=_BODY.is_object("message"), data=f"try_to_binary({_BODY.text('message.data')}, 'base64')")
     )
-    parsed = evaluate_once(parsed, payload=f"IF(is_push, {unpacked}, parsed_body)", enclosed_text=_PAYLOAD.text("resource"))
+    parsed = evaluate_once(
+        parsed, payload=f"IF(is_push, {unpacked}, parsed_body)", enclosed_text=_PAYLOAD.text("resource")
+    )
     name = f"split({_PAYLOAD.text('name')}, '/')"
     return parsed.select(
         *messages.columns,
@@ -66,8 +68,12 @@ def route_changes(
     """
     by_name = stored.selectExpr("resource_type AS named_type", "resource_id AS named_id", "line_bytes")
     fetched = parse_lines(lookup(decode(messages, accept_bare_names), by_name, ["named_type", "named_id"]), "fetched")
-    resolved = evaluate_once(fetched, resource="CASE WHEN is_echo THEN NULL WHEN names_resource THEN fetched ELSE enclosed END")
-    typed = resolved.select("*", *cols(resource_type=RESOURCE.filled_text("resourceType"), resource_id=RESOURCE.text("id")))
+    resolved = evaluate_once(
+        fetched, resource="CASE WHEN is_echo THEN NULL WHEN names_resource THEN fetched ELSE enclosed END"
+    )
+    typed = resolved.select(
+        "*", *cols(resource_type=RESOURCE.filled_text("resourceType"), resource_id=RESOURCE.text("id"))
+    )
 
     def outcome(status: str, reason: str = "string(NULL)") -> str:
         return f"struct('{status}' AS status, {reason} AS reason)"
@@ -87,5 +93,12 @@ def route_changes(
         ),
     )
     return routed.select(
-        *messages.columns, "outcome.*", "topic", "resource", "resource_type", "resource_id", "patient_ref", "stated_time"
+        *messages.columns,
+        "outcome.*",
+        "topic",
+        "resource",
+        "resource_type",
+        "resource_id",
+        "patient_ref",
+        "stated_time",
     )

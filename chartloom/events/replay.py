@@ -35,4 +35,6 @@ def daily_buckets(events: DataFrame) -> Output:
     """A folder of NDJSON per day, and one for undated events. Files taken by name are in sequence."""
     tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_day = events.selectExpr("envelope", "sequence", "coalesce(string(event_day), 'undated') AS day")
-    return text_lines(by_day.repartitionByRange(tasks, "sequence").sortWithinPartitions("day", "sequence"), "envelope", ["day"])
+    return text_lines(
+        by_day.repartitionByRange(tasks, "sequence").sortWithinPartitions("day", "sequence"), "envelope", ["day"]
+    )

@@ -122,7 +122,11 @@ def observations(resources: DataFrame) -> DataFrame:
     }
     return (
         resources.select(
-            *cols(observation_id="resource_id", **shared, holders=f"concat(array(resource), coalesce({components}, array()))")
+            *cols(
+                observation_id="resource_id",
+                **shared,
+                holders=f"concat(array(resource), coalesce({components}, array()))",
+            )
         )
         .selectExpr("*", "posexplode(holders) AS (component_no, holder)")
         .select("*", *cols(number=number(holder), text=text(holder)))
@@ -148,7 +152,9 @@ def interval_entries(resources: DataFrame, conditions: DataFrame) -> DataFrame:
     clinical_category = RESOURCE.first("category", one_of(ITEM.text("coding[0].system"), CLINICAL_SYSTEMS))
     concept = Fhir("concept")
     performed = f"coalesce({RESOURCE.instant('performedDateTime')}, {RESOURCE.instant('performedPeriod.start')})"
-    coded = evaluate_once(resources, concept=f"IF(resource_type = 'CarePlan', {clinical_category}, {RESOURCE.value('code')})")
+    coded = evaluate_once(
+        resources, concept=f"IF(resource_type = 'CarePlan', {clinical_category}, {RESOURCE.value('code')})"
+    )
     entries = coded.select(
         "resource_type",
         "resource_id",
@@ -167,7 +173,9 @@ def interval_entries(resources: DataFrame, conditions: DataFrame) -> DataFrame:
             ),
             code=concept.code(),
             description=concept.display(),
-            reason_id=_by_type(Procedure=RESOURCE.bare_id("reasonReference[0]"), CarePlan=RESOURCE.bare_id("addresses[0]")),
+            reason_id=_by_type(
+                Procedure=RESOURCE.bare_id("reasonReference[0]"), CarePlan=RESOURCE.bare_id("addresses[0]")
+            ),
         ),
     )
     return _with_reason(entries, conditions)
@@ -287,7 +295,9 @@ def claim_items(resources: DataFrame) -> DataFrame:
         "encounter_id": RESOURCE.bare_id("item[0].encounter[0]"),
         "created_at": RESOURCE.instant("created"),
     }
-    kind = first_match([("item_index = 0", "'encounter'"), (ITEM.has("diagnosisSequence[0]"), "'diagnosis'")], "'service'")
+    kind = first_match(
+        [("item_index = 0", "'encounter'"), (ITEM.has("diagnosisSequence[0]"), "'diagnosis'")], "'service'"
+    )
     return (
         resources.select(*cols(claim_id="resource_id", **of_claim, items=RESOURCE.items("item")))
         .selectExpr("*", "posexplode(items) AS (item_index, item)")
@@ -346,7 +356,9 @@ FLAT_TABLES = {
     "patients": FlatTable(patients, [["Patient"]]),
     "encounters": FlatTable(encounters, [["Encounter"]], "start_ts"),
     "observations": FlatTable(observations, [["Observation"]], "observed_at"),
-    "interval_entries": FlatTable(interval_entries, [["Condition", "Procedure", "CarePlan"], ["Condition"]], "start_ts"),
+    "interval_entries": FlatTable(
+        interval_entries, [["Condition", "Procedure", "CarePlan"], ["Condition"]], "start_ts"
+    ),
     "point_entries": FlatTable(point_entries, [["Immunization", "Device", "SupplyDelivery"]], "occurred_at"),
     "allergies": FlatTable(allergies, [["AllergyIntolerance"]], "start_date"),
     "medications": FlatTable(medications, [["MedicationRequest"], ["Medication"], ["Condition"]], "start_ts"),

@@ -106,7 +106,9 @@ def bundle_lines(bundles: DataFrame, now: datetime, locale: Locale) -> DataFrame
     )
     return (
         evaluate_once(placed, document="parse_json(file_text)", entries=_ENTRY_RESOURCES)
-        .selectExpr(*kept, "city", "postal_code", "entries IS NULL AS is_bare", "coalesce(entries, array(document)) AS parts")
+        .selectExpr(
+            *kept, "city", "postal_code", "entries IS NULL AS is_bare", "coalesce(entries, array(document)) AS parts"
+        )
         .selectExpr("*", "posexplode(parts) AS (entry_index, resource)")
         .select(
             *kept,

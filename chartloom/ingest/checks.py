@@ -47,7 +47,11 @@ def check_ndjson(lines: DataFrame, max_errors: int = 5) -> NdjsonCheck:
         evaluate_once(lines, document=parse_strict("line_bytes")).select(
             "file_path",
             "line_no",
-            *cols(checked=f"NOT {is_blank('line_bytes')}", problem=f"IF(checked, {_problem('line_bytes')}, NULL)", sample=sample),
+            *cols(
+                checked=f"NOT {is_blank('line_bytes')}",
+                problem=f"IF(checked, {_problem('line_bytes')}, NULL)",
+                sample=sample,
+            ),
         )
     )
     errors = top_per_key(verdicts.where("problem IS NOT NULL").drop("checked"), ["file_path"], ["line_no"], max_errors)
@@ -82,7 +86,9 @@ def load_report(files: DataFrame, max_errors: int = 20) -> DataFrame:
         )
     )
     outcomes = verdicts.groupBy("run_id").agg(
-        *cols(requested="count_if(is_requested)", loaded="count_if(is_requested) - count(reason)", failed="count(reason)")
+        *cols(
+            requested="count_if(is_requested)", loaded="count_if(is_requested) - count(reason)", failed="count(reason)"
+        )
     )
     parties = (
         verdicts.selectExpr("run_id", "inline_outer(parties)")

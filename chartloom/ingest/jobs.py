@@ -58,7 +58,9 @@ def latest_patients(
     return patients.most_recently_ingested(upsert_patients_by_run(spark, data_dir, out, now), count)
 
 
-def validate_ndjson_files(spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = False) -> DataFrame:
+def validate_ndjson_files(
+    spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = False
+) -> DataFrame:
     """Check every NDJSON line and save the first errors per file. If `strict`, a bad file fails the job."""
     check = checks.check_ndjson(Extract(spark, data_dir).ndjson_lines)
     store = open_store(spark, out, "ndjson-check")

@@ -1,9 +1,11 @@
 """The append-only table of raw JSON, and its quarantine."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chartloom.functions.documents import Json, is_blank, parse_strict
-from chartloom.functions.sql import cols, evaluate_once
+from chartloom.functions.sql import cols, evaluate_once, one_of
 from chartloom.ingest.resources import IS_LOADABLE, UNWRAPPED, type_folder
 from chartloom.sources.files import stream_ndjson_lines
 from chartloom.sources.layout import clustered
@@ -32,6 +34,12 @@ def stage_landed_files(store: TableStore, landing_dir: str, every: str | None =
     run_stream(stream_ndjson_lines(store.spark, landing_dir).where(IS_LOADABLE), store, append_to_staging, every)
 
 
+def staged_lines(store: TableStore, types: Sequence[str]) -> DataFrame:
+    """The staged resources of some types, with their `line_bytes`, ready for `resource_versions`."""
+    of_types = store.read("staging").where(one_of("resource_type", types))
+    return of_types.selectExpr("* EXCEPT (raw, resource_type)", "binary(raw) AS line_bytes")
+
+
 def staging_report(store: TableStore) -> DataFrame:
     """Per loaded file: its staged lines, its quarantined lines, and how many Patients it held."""
     staged = store.read("staging").select("file_path", "resource_type")

@@ -1,4 +1,4 @@
-"""Features of a visit that use only what was known when it began."""
+"""Feature tables for cohort studies and models."""
 
 from pyspark.sql import DataFrame
 
@@ -38,7 +38,9 @@ def with_history(visits: DataFrame, encounters: DataFrame, entries: DataFrame) -
             counter=f"IF({IS_EMERGENCY}, 'prior_ed_visits', 'prior_stays')",
         ),
     )
-    illnesses = materialize(spells.selectExpr("patient_id", "span_start", "span_stop", "'active_conditions' AS counter"))
+    illnesses = materialize(
+        spells.selectExpr("patient_id", "span_start", "span_stop", "'active_conditions' AS counter")
+    )
     changes = union_all([illnesses, past_visits]).selectExpr(
         "patient_id", "counter", "stack(2, span_start, 1, span_stop, -1) AS (changed_at, change)"
     )
@@ -47,9 +49,13 @@ def with_history(visits: DataFrame, encounters: DataFrame, entries: DataFrame) -
     return as_of(visits, changes, ["patient_id"], "start_ts", "timestamp_micros(changed_at)", **sums)
 
 
-def chest_pain_features(encounters: DataFrame, patients: DataFrame, observations: DataFrame, entries: DataFrame) -> DataFrame:
+def chest_pain_features(
+    encounters: DataFrame, patients: DataFrame, observations: DataFrame, entries: DataFrame
+) -> DataFrame:
     """Per emergency visit for chest pain: history, first and last pulse, peak troponin and admission."""
-    visits = encounters.where(f"{IS_EMERGENCY} AND reason_code = '{CHEST_PAIN}'").select("encounter_id", "patient_id", "start_ts")
+    visits = encounters.where(f"{IS_EMERGENCY} AND reason_code = '{CHEST_PAIN}'").select(
+        "encounter_id", "patient_id", "start_ts"
+    )
     pulse = f"(struct(observed_at, value_num)) FILTER (WHERE code = '{PULSE}')"
     measured = (
         observations.where(f"code IN ('{PULSE}', '{TROPONIN}') AND {IS_READING} AND encounter_id IS NOT NULL")
@@ -78,3 +84,23 @@ def chest_pain_features(encounters: DataFrame, patients: DataFrame, observations
             "admitted",
         )
     )
+
+
+def vital_sign_trends(observations: DataFrame, days: int) -> DataFrame:
+    """Per patient, vital sign and day with a reading: the mean, and how the daily means ran over `days`.
+
+    Readings are averaged per day first, so a monitor that reports every second adds one row a day.
+    """
+    recent = f"OVER (PARTITION BY patient_id, code ORDER BY unix_date(day) RANGE {int(days) - 1} PRECEDING)"
+    return (
+        observations.where(f"category = 'vital-signs' AND {IS_READING}")
+        .groupBy("patient_id", "code", *cols(day="date(observed_at)"))
+        .agg(*cols(readings="count(*)", mean_value="avg(value_num)"))
+        .select(
+            "*",
+            *cols(
+                rolling_mean=f"avg(mean_value) {recent}",
+                slope_per_day=f"regr_slope(mean_value, unix_date(day)) {recent}",
+            ),
+        )
+    )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.events.envelopes import distinct_events, envelopes_on
-from chartloom.marts import features, labs, sketches, stages, stays
+from chartloom.marts import alerts, features, labs, sketches, stages, stays
 from chartloom.sources.extract import EXTRACT_TIME, Extract
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import open_store
@@ -23,12 +23,38 @@ def return_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.return_visits(Extract(spark, data_dir).encounters)
 
 
-def daily_bed_census(spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME) -> DataFrame:
+def daily_bed_census(
+    spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Take the midnight snapshot of occupied inpatient beds for every organization and day."""
     census = stays.bed_census(Extract(spark, data_dir).encounters, now)
     return open_store(spark, out, "census").replace("bed_census", census)
 
 
+def capacity_alerts(
+    spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Publish an insight for each midnight at which an organization was far fuller than in the weeks before."""
+    surges = materialize(alerts.occupancy_surges(stays.bed_census(Extract(spark, data_dir).encounters, now)))
+    open_store(spark, out, "capacity").replace("insights", alerts.capacity_insights(surges, now))
+    return surges
+
+
+def discharge_followups(
+    spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Track whether discharged inpatients were seen again within two weeks, and publish reminders for the rest."""
+    extract = Extract(spark, data_dir)
+    followups = materialize(alerts.discharge_followups(extract.encounters, extract.patients, now))
+    open_store(spark, out, "followups").replace("insights", alerts.followup_insights(followups, now))
+    return followups
+
+
+def vital_sign_trends(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Give each patient's daily mean of every vital sign, with its rolling mean and slope over a week."""
+    return features.vital_sign_trends(Extract(spark, data_dir).observations, days)
+
+
 def time_in_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild emergency visits from events, with the time between arrival, triage, bed and discharge."""
     return stages.visit_stages(distinct_events(envelopes_on(Extract(spark, data_dir).bus_messages, list(STAGES))))
@@ -45,7 +71,9 @@ def lab_insights(spark: SparkSession, data_dir: str, out: str | None = None, now
 def chest_pain_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write a new version of the feature table for emergency chest pain; earlier versions stay readable."""
     extract = Extract(spark, data_dir)
-    table = features.chest_pain_features(extract.encounters, extract.patients, extract.observations, extract.clinical_entries)
+    table = features.chest_pain_features(
+        extract.encounters, extract.patients, extract.observations, extract.clinical_entries
+    )
     return open_store(spark, out, "chest-pain").replace("chest_pain_features", table)
 
 

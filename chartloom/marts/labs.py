@@ -29,14 +29,19 @@ def explain_results(observations: DataFrame, patients: DataFrame, concepts: Data
         AND observed_at BETWEEN norm.valid_from AND norm.valid_to"""
     candidate = "struct(norm.range_version AS version, -listed AS earliness, norm.low AS low, norm.high AS high)"
     flag = first_match(
-        [("normal IS NULL", "'unknown'"), ("value_num < normal.low", "'low'"), ("value_num > normal.high", "'high'")], "'normal'"
+        [("normal IS NULL", "'unknown'"), ("value_num < normal.low", "'low'"), ("value_num > normal.high", "'high'")],
+        "'normal'",
+    )
+    direction = first_match(
+        [("value_num > previous_value", "'up'"), ("value_num < previous_value", "'down'")], "'flat'"
     )
-    direction = first_match([("value_num > previous_value", "'up'"), ("value_num < previous_value", "'down'")], "'flat'")
     return (
         lookup(results, patients.select("patient_id", "gender", "birth_date"), ["patient_id"])
         .selectExpr("*", f"{age_years('birth_date', 'observed_at')} AS age")
         .join(concepts.select("code", "ref_ranges"), "code", "left")
-        .selectExpr("*", f"array_max(transform(ref_ranges, (norm, listed) -> IF({applies}, {candidate}, NULL))) AS normal")
+        .selectExpr(
+            "*", f"array_max(transform(ref_ranges, (norm, listed) -> IF({applies}, {candidate}, NULL))) AS normal"
+        )
         .select(
             *series,
             "observed_at",

@@ -26,15 +26,29 @@ def visit_stages(events: DataFrame, idle_hours: int = 12) -> DataFrame:
     idle = idle_hours * HOUR
     owner = ["patient_ref", "encounter_ref"]
     in_order = f"OVER (PARTITION BY {', '.join(owner)} ORDER BY block)"
-    milestones = {name: f"min({column}) FILTER (WHERE topic = {literal(topic)})" for name, (column, topic) in _MILESTONES.items()}
+    milestones = {
+        name: f"min({column}) FILTER (WHERE topic = {literal(topic)})" for name, (column, topic) in _MILESTONES.items()
+    }
     return (
         events.where("patient_ref IS NOT NULL")
         .groupBy(*owner, *cols(block=f"IF(encounter_ref IS NULL, floor(unix_micros(published_at) / {idle}), 0)"))
-        .agg(*cols(first_event_at="min(published_at)", last_event_at="max(published_at)", events="count(*)", **milestones))
-        .selectExpr("*", f"unix_micros(first_event_at) - unix_micros(lag(last_event_at) {in_order}) > {idle} AS after_gap")
+        .agg(
+            *cols(
+                first_event_at="min(published_at)", last_event_at="max(published_at)", events="count(*)", **milestones
+            )
+        )
+        .selectExpr(
+            "*", f"unix_micros(first_event_at) - unix_micros(lag(last_event_at) {in_order}) > {idle} AS after_gap"
+        )
         .selectExpr("*", f"count_if(after_gap) {in_order} AS visit_no")
         .groupBy(*owner, "visit_no")
-        .agg(*cols(first_event_at="min(first_event_at)", events="sum(events)", **{name: f"min({name})" for name in milestones}))
+        .agg(
+            *cols(
+                first_event_at="min(first_event_at)",
+                events="sum(events)",
+                **{name: f"min({name})" for name in milestones},
+            )
+        )
         .drop("visit_no")
         .select(
             "*",

@@ -36,7 +36,9 @@ def with_admission(visits: DataFrame, encounters: DataFrame) -> DataFrame:
     """Add `admitted`: whether a stay of the patient starts within 24 hours of each `start_ts`."""
     stays = encounters.where(IS_INPATIENT)
     ahead = as_of(visits, stays, ["patient_id"], "start_ts", "start_ts", forward=True, next_stay=Min("start_ts"))
-    return ahead.select(*visits.columns, *cols(admitted=f"(next_stay <= start_ts + INTERVAL {ADMISSION_HOURS} HOURS) IS TRUE"))
+    return ahead.select(
+        *visits.columns, *cols(admitted=f"(next_stay <= start_ts + INTERVAL {ADMISSION_HOURS} HOURS) IS TRUE")
+    )
 
 
 def daily_stay_lengths(encounters: DataFrame) -> DataFrame:
@@ -117,7 +119,9 @@ def bed_census(encounters: DataFrame, now: datetime) -> DataFrame:
         .agg(*cols(change="sum(change)", open_change="sum(IF(is_open, change, 0))"))
         .select(
             "*",
-            *cols(occupied=f"sum(change) {by_day}", open_stays=f"sum(open_change) {by_day}", until=f"lead(day) {by_day}"),
+            *cols(
+                occupied=f"sum(change) {by_day}", open_stays=f"sum(open_change) {by_day}", until=f"lead(day) {by_day}"
+            ),
         )
         .where("occupied > 0")
         .selectExpr("organization_id", "explode(sequence(day, until - 1)) AS census_date", "occupied", "open_stays")

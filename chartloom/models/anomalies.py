@@ -50,7 +50,9 @@ def learn_baselines(readings: DataFrame) -> DataFrame:
 def score_readings(readings: DataFrame, baselines: DataFrame) -> DataFrame:
     """The readings that have a baseline, with it, their `score` and whether they are `flagged`."""
     score = f"round(least(try_divide(abs(value_num - usual), spread), {literal(_MAX_SCORE)}), 9)"
-    return lookup(readings, baselines, _SERIES, "inner").select("*", *cols(score=score, flagged=f"score > {FLAG_ABOVE}"))
+    return lookup(readings, baselines, _SERIES, "inner").select(
+        "*", *cols(score=score, flagged=f"score > {FLAG_ABOVE}")
+    )
 
 
 def anomaly_insights(scored: DataFrame, now: datetime) -> Output:

@@ -52,7 +52,10 @@ def forecast_arrivals(arrivals: DataFrame, first_day: date, days: int) -> DataFr
     surrounding_year = "OVER (PARTITION BY province ORDER BY arrival_date ROWS BETWEEN 182 PRECEDING AND 182 FOLLOWING)"
 
     def factor(season: str) -> str:
-        observed, expected = (f"({_PRIOR_ARRIVALS} + coalesce(sum({each}) OVER (PARTITION BY {season}), 0))" for each in ("known", "trend"))
+        observed, expected = (
+            f"({_PRIOR_ARRIVALS} + coalesce(sum({each}) OVER (PARTITION BY {season}), 0))"
+            for each in ("known", "trend")
+        )
         return f"{observed} / {expected}"
 
     level = "sum(recency * known) OVER (PARTITION BY province) / sum(recency * season) OVER (PARTITION BY province)"

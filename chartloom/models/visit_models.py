@@ -82,7 +82,8 @@ class Trained:
 def triage_vitals(visits: DataFrame, observations: DataFrame, until: str) -> DataFrame:
     """Per encounter_id, the mean of each vital sign up to a time given as SQL over the visit."""
     plausible = " OR ".join(
-        f"(code = '{sign.code}' AND value_num BETWEEN {sign.lowest} AND {sign.highest})" for sign in _VITAL_SIGNS.values()
+        f"(code = '{sign.code}' AND value_num BETWEEN {sign.lowest} AND {sign.highest})"
+        for sign in _VITAL_SIGNS.values()
     )
     means = {name: f"avg(value_num) FILTER (WHERE code = '{sign.code}')" for name, sign in _VITAL_SIGNS.items()}
     return (
@@ -103,7 +104,9 @@ def _examples(visits: DataFrame, extract: Extract, inputs: dict[str, str], vital
     return materialize(measured.select(*visits.columns, *cols(**values)))
 
 
-def _fit(estimator: LogisticRegression | LinearRegression, training: DataFrame, inputs: dict[str, str], label: str) -> PipelineModel:
+def _fit(
+    estimator: LogisticRegression | LinearRegression, training: DataFrame, inputs: dict[str, str], label: str
+) -> PipelineModel:
     examples = training.count()
     if not examples:
         raise ValueError("there are no visits to learn from before the cutoff")
@@ -152,7 +155,9 @@ def readmission_risk(extract: Extract, cutoff: datetime, now: datetime) -> Train
         strict=True,
         forward=True,
         next_stay=Min("start_ts"),
-    ).selectExpr("* EXCEPT (next_stay)", f"(next_stay <= stop_ts + INTERVAL {READMISSION_DAYS} DAYS) IS TRUE AS readmitted")
+    ).selectExpr(
+        "* EXCEPT (next_stay)", f"(next_stay <= stop_ts + INTERVAL {READMISSION_DAYS} DAYS) IS TRUE AS readmitted"
+    )
     examples = _examples(stays, extract, _AT_DISCHARGE, f"least({_END_OF_TRIAGE}, stop_ts)")
     training = examples.where(f"stop_ts < {literal(cutoff - horizon)}")
     held_out = examples.where(f"stop_ts >= {literal(cutoff)} AND stop_ts < {literal(now - horizon)}")

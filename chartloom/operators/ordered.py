@@ -124,7 +124,10 @@ class SplitWindow:
             .agg(*cols(**totals))
             .selectExpr(
                 *(f"{key} AS _carry_{key}" for key in [*self.keys, "_slice"]),
-                *(f"{each.fold.format(f'_total_{name}')} {earlier} AS _before_{name}" for name, each in aggregates.items()),
+                *(
+                    f"{each.fold.format(f'_total_{name}')} {earlier} AS _before_{name}"
+                    for name, each in aggregates.items()
+                ),
             )
         )
 

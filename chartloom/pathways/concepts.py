@@ -10,7 +10,9 @@ from chartloom.operators.joins import lookup, union_all
 def coded_facts(encounters: DataFrame, entries: DataFrame, observations: DataFrame) -> DataFrame:
     """Every coded row as source, patient_id, code and description."""
     sources = ((encounters, "'encounter'"), (entries, "kind"), (observations, "'observation'"))
-    return union_all([rows.selectExpr(f"{source} AS source", "patient_id", "code", "description") for rows, source in sources])
+    return union_all(
+        [rows.selectExpr(f"{source} AS source", "patient_id", "code", "description") for rows, source in sources]
+    )
 
 
 def inventory(facts: DataFrame) -> DataFrame:
@@ -37,7 +39,9 @@ def rollup(facts: DataFrame, concepts: DataFrame) -> DataFrame:
     groups = ancestors(concepts.select("code", "parent_code")).toDF("code", "ancestor")
     return (
         lookup(facts.groupBy("code", "patient_id").count(), groups, ["code"])
-        .selectExpr("coalesce(ancestor, code) AS code", "coalesce(ancestor, code) = code AS is_own", "patient_id", "count")
+        .selectExpr(
+            "coalesce(ancestor, code) AS code", "coalesce(ancestor, code) = code AS is_own", "patient_id", "count"
+        )
         .groupBy("code")
         .agg(*cols(direct_facts="sum(IF(is_own, count, 0))", facts="sum(count)", patients="count(DISTINCT patient_id)"))
         .join(concepts.select("code", "display"), "code", "left")

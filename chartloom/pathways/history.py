@@ -52,11 +52,16 @@ class PriorState:
         keys = ["patient_id", "pathway"]
         enrolled = states.groupBy(keys).agg(*cols(enrolled_at="min(entered_at)"))
         visits = encounters.select("encounter_id", "patient_id", "start_ts")
-        questions = lookup(visits, enrolled, ["patient_id"], "inner", where="enrolled_at <= start_ts").drop("enrolled_at")
+        questions = lookup(
+            visits, enrolled, ["patient_id"], "inner", where="enrolled_at <= start_ts"
+        ).drop("enrolled_at")
         ballots = states.selectExpr(
-            *keys, f"stack(2, entered_at, {self.ballot_on_entry}, {self.expiry}, {self.ballot_on_expiry}) AS (cast_at, ballot)"
+            *keys,
+            f"stack(2, entered_at, {self.ballot_on_entry}, {self.expiry}, {self.ballot_on_expiry}) AS (cast_at, ballot)",
+        )
+        decided = as_of(
+            questions, ballots.where("ballot IS NOT NULL"), keys, "start_ts", "cast_at", deciding=Max("ballot")
         )
-        decided = as_of(questions, ballots.where("ballot IS NOT NULL"), keys, "start_ts", "cast_at", deciding=Max("ballot"))
         return decided.select("encounter_id", "pathway", *cols(**{column: self.verdict("deciding")}))
 
 

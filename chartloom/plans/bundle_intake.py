@@ -11,7 +11,7 @@ from chartloom.functions.sql import cols, one_of
 from chartloom.ingest import bundles
 from chartloom.ingest.patients import patient_rows
 from chartloom.ingest.resources import resource_versions
-from chartloom.ingest.staging import append_to_staging
+from chartloom.ingest.staging import append_to_staging, staged_lines
 from chartloom.sources.store import Commit, TableStore
 
 
@@ -22,8 +22,7 @@ def stage_runs(commit: Commit, runs: Sequence[str]) -> None:
 
 def merge_runs(commit: Commit, runs: Sequence[str]) -> None:
     """Merge the runs' staged Patients into `patients`, keeping the newest and counting all versions."""
-    staged = commit.store.read("staging").where(f"resource_type = 'Patient' AND {one_of('run_id', runs)}")
-    versions = resource_versions(staged.selectExpr("file_path", "line_no", "binary(raw) AS line_bytes"))
+    versions = resource_versions(staged_lines(commit.store, ["Patient"]).where(one_of("run_id", runs)))
     rows = patient_rows(versions, ["file_path", "line_no"]).selectExpr("*", "1L AS versions")
     if commit.store.has("patients"):
         rows = rows.unionByName(commit.store.read("patients"))
@@ -41,7 +40,9 @@ def run_intake(store: TableStore, bundles_dir: str, now: datetime, locale: bundl
     _catch_up(store, "merge", merge_runs, runs)
 
 
-def _catch_up(store: TableStore, name: str, stage: Callable[[Commit, Sequence[str]], None], runs: Sequence[str]) -> None:
+def _catch_up(
+    store: TableStore, name: str, stage: Callable[[Commit, Sequence[str]], None], runs: Sequence[str]
+) -> None:
     if pending := [run for run in runs if not store.applied(f"{name}:{run}")]:
         with store.commit(*(f"{name}:{run}" for run in pending)) as commit:
             stage(commit, pending)

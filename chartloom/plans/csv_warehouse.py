@@ -39,7 +39,9 @@ REQUIRED_COLUMNS = {
 
 def csv_schema(table: str) -> StructType:
     """The table's columns without its lists, which CSV cannot hold."""
-    return StructType([column for column in StructType.fromDDL(SCHEMAS[table]) if not isinstance(column.dataType, ArrayType)])
+    return StructType(
+        [column for column in StructType.fromDDL(SCHEMAS[table]) if not isinstance(column.dataType, ArrayType)]
+    )
 
 
 def _read_runs(spark: SparkSession, pattern: str, table: str, line_end: str) -> _Checked:
@@ -94,7 +96,9 @@ def load_summary(store: TableStore) -> DataFrame:
     """Control totals per table and year, to reconcile a load with its source."""
 
     def figures(table: str, name: str, time: str, text: str = "description", cost: str = "NULL") -> DataFrame:
-        return store.read(table).select("patient_id", *cols(table_name=name, year=f"year({time})", text=text, cost=cost))
+        return store.read(table).select(
+            "patient_id", *cols(table_name=name, year=f"year({time})", text=text, cost=cost)
+        )
 
     rows = union_all(
         [

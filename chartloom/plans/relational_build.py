@@ -20,7 +20,9 @@ def build_tables(store: TableStore, lines: DataFrame) -> None:
     """
     types = sorted({kind for table in FLAT_TABLES.values() for group in table.inputs for kind in group})
     versions = staged_versions(lines).where(one_of("resource_type", types))
-    current = open_store(store.spark, None, "current").replace("lines", Output(current_lines(versions), ["resource_type"]))
+    current = open_store(store.spark, None, "current").replace(
+        "lines", Output(current_lines(versions), ["resource_type"])
+    )
     counts = dict(current.groupBy("resource_type").count().collect())
 
     def resources_of(wanted: Sequence[str]) -> DataFrame:

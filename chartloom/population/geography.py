@@ -17,10 +17,19 @@ def with_place_and_poverty(patients: DataFrame, places: DataFrame) -> DataFrame:
     """
     short_name = "IF(endswith(city, ' Town'), left(city, length(city) - length(' Town')), NULL)"
     names = places.selectExpr(
-        "province", "place_id", "postal_code", "lat", "lon", f"posexplode(array(city, {short_name})) AS (shortened, city)"
+        "province",
+        "place_id",
+        "postal_code",
+        "lat",
+        "lon",
+        f"posexplode(array(city, {short_name})) AS (shortened, city)",
     )
     centres = top_per_key(names.where("city IS NOT NULL"), ["province", "city"], ["shortened", "place_id"])
-    counties = places.where("county IS NOT NULL").groupBy("province", "county").agg(*cols(county_rate="avg(poverty_rate)"))
+    counties = (
+        places.where("county IS NOT NULL")
+        .groupBy("province", "county")
+        .agg(*cols(county_rate="avg(poverty_rate)"))
+    )
     provinces = counties.groupBy("province").agg(*cols(province_rate="avg(county_rate)"))
     placed = lookup(patients.select("patient_id", "province", "city", "county"), centres, ["province", "city"])
     return lookup(lookup(placed, counties, ["province", "county"]), provinces, ["province"]).select(

@@ -40,12 +40,19 @@ def growth_percentiles(sessions: DataFrame, concepts: DataFrame) -> DataFrame:
         .agg(*cols(lengths="sort_array(collect_list(struct(length_cm, listed, struct(l, m, s) AS curve)))"))
     )
     infant_weight = f"IF(age_months <= {WEIGHT_FOR_LENGTH_MONTHS} AND height IS NOT NULL, weight, NULL)"
-    charts = ", ".join([*(f"'{code}', {name}" for name, code in MEASURES.items()), f"'weight_for_length', {infant_weight}"])
+    charts = ", ".join(
+        [*(f"'{code}', {name}" for name, code in MEASURES.items()), f"'weight_for_length', {infant_weight}"]
+    )
     values = sessions.selectExpr("*", f"stack({len(MEASURES) + 1}, {charts}) AS (chart, x)").where("x IS NOT NULL")
     for_length = "get(filter(lengths, step -> step.length_cm > height), 0).curve"
     z = "IF(curve.l = 0, ln(x / curve.m) / curve.s, try_divide(pow(x / curve.m, curve.l) - 1, curve.l * curve.s))"
     return (
-        lookup(lookup(values, by_age, ["chart", "gender", "age_months"]), by_length, ["gender"], where="chart = 'weight_for_length'")
+        lookup(
+            lookup(values, by_age, ["chart", "gender", "age_months"]),
+            by_length,
+            ["gender"],
+            where="chart = 'weight_for_length'",
+        )
         .where("for_age IS NOT NULL OR chart = 'weight_for_length'")
         .select("*", *cols(curve=f"coalesce(for_age, {for_length})"))
         .select(

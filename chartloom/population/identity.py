@@ -53,7 +53,11 @@ def link_groups(patients: DataFrame) -> DataFrame:
     record = ["site", "record_id"]
     holdings = patients.selectExpr("patient_id", "inline(site_records)").select("patient_id", *record).dropna()
     # Linking all holders of a record to one of them connects them without listing their pairs.
-    shared = holdings.groupBy(record).agg(*cols(first_holder="min(patient_id)", holders="count(*)")).where("holders > 1")
+    shared = (
+        holdings.groupBy(record)
+        .agg(*cols(first_holder="min(patient_id)", holders="count(*)"))
+        .where("holders > 1")
+    )
     links = connected_components(lookup(holdings, shared, record, "inner").select("patient_id", "first_holder"))
     people = patients.join(links.toDF("patient_id", "root"), "patient_id", "left").selectExpr(
         "patient_id", "coalesce(root, patient_id) AS person_id"

@@ -5,14 +5,26 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.population import burden, geography, growth, growth_errors, identity, profile, providers, public_health, risk
+from chartloom.population import (
+    burden,
+    geography,
+    growth,
+    growth_errors,
+    identity,
+    profile,
+    providers,
+    public_health,
+    risk,
+)
 from chartloom.sources.extract import EXTRACT_TIME, Extract
 from chartloom.sources.layout import csv_files
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Output, open_store
 
 
-def nearest_provider(spark: SparkSession, data_dir: str, services: Sequence[str] = ("wellness", "emergency")) -> DataFrame:
+def nearest_provider(
+    spark: SparkSession, data_dir: str, services: Sequence[str] = ("wellness", "emergency")
+) -> DataFrame:
     """Find the nearest facility that will take each patient, per service."""
     extract = Extract(spark, data_dir)
     return providers.nearest_providers(extract.patients, extract.organizations, services)
@@ -24,10 +36,18 @@ def best_provider(spark: SparkSession, data_dir: str, service: str = "emergency"
     return providers.best_providers(extract.patients, extract.organizations, service)
 
 
+def random_provider(spark: SparkSession, data_dir: str, service: str = "emergency", seed: int = 0) -> DataFrame:
+    """Draw for each patient a facility within the smallest search radius that has one."""
+    extract = Extract(spark, data_dir)
+    return providers.random_providers(extract.patients, extract.organizations, service, seed)
+
+
 def provider_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each organization's yearly workload and revenue, with totals."""
     extract = Extract(spark, data_dir)
-    return providers.utilization(extract.encounters, extract.clinical_entries, extract.observations, extract.organizations)
+    return providers.utilization(
+        extract.encounters, extract.clinical_entries, extract.observations, extract.organizations
+    )
 
 
 def enrich_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +124,9 @@ def daily_dose_shares(spark: SparkSession, data_dir: str, out: str | None = None
     by_band = doses.groupBy("place_id", "report_date").pivot("age_band").sum("doses")
     with open_store(spark, out, "doses").commit() as commit:
         commit.replace("daily_doses", csv_files(by_band.sortWithinPartitions("place_id", "report_date")))
-        commit.replace("latest_pct", Output(doses.select("place_id", "age_band", "latest_pct").distinct(), format="json"))
+        commit.replace(
+            "latest_pct", Output(doses.select("place_id", "age_band", "latest_pct").distinct(), format="json")
+        )
     return doses
 
 

@@ -27,7 +27,9 @@ def socioeconomic_category() -> str:
 
 def socioeconomic_scores(patients: DataFrame) -> DataFrame:
     """Income level, score and category per patient; null where an input is missing."""
-    return patients.select("patient_id", *cols(income_level=_INCOME_LEVEL, score=_SCORE, category=socioeconomic_category()))
+    return patients.select(
+        "patient_id", *cols(income_level=_INCOME_LEVEL, score=_SCORE, category=socioeconomic_category())
+    )
 
 
 def head_counts(patients: DataFrame, by: str, now: datetime) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chartloom.functions.clinical import IS_LAB, VISIT_CLASS, has_flag
+from chartloom.functions.numbers import uniform
 from chartloom.functions.sql import cols, literal, one_of
 from chartloom.operators.joins import union_all
 from chartloom.operators.spatial import distance, enclosing_radius, with_nearby_sites
@@ -16,6 +17,7 @@ RADII = (0.125, 0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0)
 _URGENT_SERVICES = ("emergency", "urgentcare")
 
 _POOL = "concat_ws('/', service, string(is_veteran), string(is_native)) AS pool"
+_RADIUS = f"{enclosing_radius(distance('site'), RADII)} AS radius"
 
 
 def _candidates(patients: DataFrame, organizations: DataFrame, services: Sequence[str], whole_ring: bool) -> DataFrame:
@@ -25,7 +27,12 @@ def _candidates(patients: DataFrame, organizations: DataFrame, services: Sequenc
     """
     each_service = f"explode({literal(list(services))}) AS service"
     seekers = patients.selectExpr(
-        "patient_id", "lat", "lon", f"{has_flag('veteran')} AS is_veteran", "race <=> 'native' AS is_native", each_service
+        "patient_id",
+        "lat",
+        "lon",
+        f"{has_flag('veteran')} AS is_veteran",
+        "race <=> 'native' AS is_native",
+        each_service,
     )
     accepts = f"""CASE WHEN restricted_to = 'veteran' THEN is_veteran
         WHEN is_veteran AND NOT {one_of("service", _URGENT_SERVICES)} THEN false
@@ -58,19 +65,39 @@ def nearest_providers(patients: DataFrame, organizations: DataFrame, services: S
 
 def best_providers(patients: DataFrame, organizations: DataFrame, service: str) -> DataFrame:
     """Per patient, the best-rated facility within the smallest search radius that has one."""
-    choice = _least_by(f"{enclosing_radius(distance('site'), RADII)} AS radius", "-bigint(site.quality) AS demerit")
+    choice = _least_by(_RADIUS, "-bigint(site.quality) AS demerit")
     return (
         _candidates(patients, organizations, [service], whole_ring=True)
         .select("patient_id", *cols(choice=choice))
-        .selectExpr("patient_id", "choice.radius", "choice.organization_id", "int(-choice.demerit) AS quality", "choice.distance")
+        .selectExpr(
+            "patient_id",
+            "choice.radius",
+            "choice.organization_id",
+            "int(-choice.demerit) AS quality",
+            "choice.distance",
+        )
+    )
+
+
+def random_providers(patients: DataFrame, organizations: DataFrame, service: str, seed: int) -> DataFrame:
+    """Per patient, any facility within the smallest search radius that has one, all equally likely."""
+    choice = _least_by(_RADIUS, f"{uniform(seed, 'patient_id', 'site.organization_id')} AS lot")
+    return (
+        _candidates(patients, organizations, [service], whole_ring=True)
+        .select("patient_id", *cols(choice=choice))
+        .select("patient_id", "choice.radius", "choice.organization_id", "choice.distance")
     )
 
 
-def utilization(encounters: DataFrame, entries: DataFrame, observations: DataFrame, organizations: DataFrame) -> DataFrame:
+def utilization(
+    encounters: DataFrame, entries: DataFrame, observations: DataFrame, organizations: DataFrame
+) -> DataFrame:
     """Workload and revenue per listed organization and year, and over all years with a null year."""
     work = union_all(
         [
-            entries.where("kind IN ('procedure', 'medication', 'immunization')").select("encounter_id", "kind", "base_cost"),
+            entries.where("kind IN ('procedure', 'medication', 'immunization')").select(
+                "encounter_id", "kind", "base_cost"
+            ),
             observations.where(IS_LAB).selectExpr("encounter_id", "'lab' AS kind"),
         ]
     )

@@ -55,7 +55,10 @@ def daily_doses(places: DataFrame) -> DataFrame:
     series = "PARTITION BY place_id, age_band"
     return (
         top_per_key(reports, ["place_id", "age_band", "report_date"], ["listed DESC"])
-        .select("*", *cols(doses=f"greatest(0, doses_to_date - lag(doses_to_date, 1, 0) OVER ({series} ORDER BY report_date))"))
+        .select(
+            "*",
+            *cols(doses=f"greatest(0, doses_to_date - lag(doses_to_date, 1, 0) OVER ({series} ORDER BY report_date))"),
+        )
         .select(
             "place_id",
             "age_band",

@@ -90,13 +90,17 @@ def _by_band(table: object, value: str, starts: Sequence[int]) -> str:
 
 
 def _living(patients: DataFrame, now: datetime, from_age: int = 0) -> DataFrame:
-    aged = patients.select("patient_id", "gender", "flags", "death_date", *cols(age=age_years("birth_date", literal(now))))
+    aged = patients.select(
+        "patient_id", "gender", "flags", "death_date", *cols(age=age_years("birth_date", literal(now)))
+    )
     return aged.where(f"{is_living(now)} AND age >= {from_age}")
 
 
 def coronary_risk(patients: DataFrame, observations: DataFrame, now: datetime) -> DataFrame:
     """Points and risk for every living patient, beside the inputs; null where a reading is missing."""
-    measured = with_latest_readings(_living(patients, now), observations, now, cholesterol=CHOLESTEROL, hdl=HDL, systolic=SYSTOLIC)
+    measured = with_latest_readings(
+        _living(patients, now), observations, now, cholesterol=CHOLESTEROL, hdl=HDL, systolic=SYSTOLIC
+    )
     systolic_points = f"IF({_TREATED}, {_TREATED_SYSTOLIC_POINTS}, {_UNTREATED_SYSTOLIC_POINTS})"
     parts = (
         _by_band(_AGE_POINTS, "age", _AGE_STARTS),
@@ -128,7 +132,10 @@ def fibrillation_risk(patients: DataFrame, observations: DataFrame, now: datetim
         .select("patient_id", *cols(total=f"{age_points} + int(bmi >= 30) + int(systolic >= 160) + int({_TREATED})"))
         .select(
             "patient_id",
-            *cols(points=clamp("total", 0, len(_FIBRILLATION_RISK) - 1), risk=f"get({literal(_FIBRILLATION_RISK)}, points)"),
+            *cols(
+                points=clamp("total", 0, len(_FIBRILLATION_RISK) - 1),
+                risk=f"get({literal(_FIBRILLATION_RISK)}, points)",
+            ),
         )
     )
 

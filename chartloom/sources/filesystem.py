@@ -22,11 +22,14 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
-    def names(self, subfolder: str = "", *, folders_only: bool = False) -> list[str]:
-        """The sorted names in a folder, without hidden ones, which start with `_` or `.`."""
-        if not self.exists(subfolder):
+    def has_partitions(self) -> bool:
+        return len(self._fs.globStatus(self._child("*=*"))) > 0
+
+    def names(self, *, folders_only: bool = False) -> list[str]:
+        """The sorted names in the folder, without hidden ones, which start with `_` or `.`."""
+        if not self.exists():
             return []
-        entries = self._fs.listStatus(self._child(subfolder))
+        entries = self._fs.listStatus(self._root)
         names = (entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

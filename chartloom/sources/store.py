@@ -113,7 +113,9 @@ class TableStore:
         paths = [f"{base}/{folder}" for folder in table["folders"]]
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.load(paths, table["format"], schema, basePath=base, **table["options"]).select(schema.names)
+        return self.spark.read.load(
+            paths, table["format"], schema, basePath=base, **table["options"]
+        ).select(schema.names)
 
     @contextmanager
     def commit(self, *steps: str) -> Iterator[Commit]:
@@ -136,9 +138,12 @@ class TableStore:
     def _save(self, name: str, folder: str, write: _Write) -> dict:
         output, target = write.output, f"{self.path}/{name}/{folder}"
         output.rows.write.save(target, output.format, partitionBy=list(output.partition_by) or None, **output.options)
-        written = [folder]
         if write.track_partitions:
             written = [f"{folder}/{partition}" for partition in Folder(self.spark, target).names()]
+        elif output.partition_by and not Folder(self.spark, target).has_partitions():
+            written = []
+        else:
+            written = [folder]
         return {
             "format": output.format,
             "options": output.options,

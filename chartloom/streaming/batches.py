@@ -1,7 +1,7 @@
 """Applying each micro-batch of a stream to stored tables exactly once."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +34,11 @@ def run_stream(
         apply_once(no_rows(store.spark, stream.schema), "none")
 
 
+def day_of(time: str) -> str:
+    """The day to file a stated time under. Placeholder times, such as year 1 or 9999, share two days."""
+    return f"least(greatest(date({time}), DATE '1900-01-01'), DATE '2199-12-31')"
+
+
 def days_in(rows: DataFrame, day: str) -> list[date]:
     """The distinct values of a date expression, which the calendar keeps few."""
     return sorted(value for (value,) in rows.selectExpr(day).distinct().collect())
@@ -50,11 +55,13 @@ def unseen_messages(messages: DataFrame, store: TableStore, table: str) -> DataF
     return messages.join(seen.select("message_id"), "message_id", "left_anti")
 
 
-def replace_rows(commit: Commit, name: str, fresh: DataFrame, stale: DataFrame, keys: Sequence[str], day: str) -> None:
-    """Swap the stored rows whose `keys` are in `stale` for `fresh`, rewriting only the days involved."""
-    days = []
-    if commit.store.has(name):
-        stored, stale_keys = commit.store.read(name), stale.select(keys).distinct()
-        days = days_in(stored.join(stale_keys, keys, "left_semi").select(day).union(fresh.select(day)), day)
-        fresh = fresh.unionByName(stored.where(one_of(day, days)).join(stale_keys, keys, "left_anti"))
-    commit.replace_partitions(name, clustered(fresh, [day], keys), days)
+def with_neighbours(days: Iterable[date], step: int) -> list[date]:
+    """The days together with the day before each, for a `step` of -1, or after each, for 1."""
+    return sorted({day + timedelta(shift) for day in days for shift in (0, step)})
+
+
+def replace_days(
+    commit: Commit, name: str, rows: DataFrame, day: str, days: Sequence[date], sort_by: Sequence[str]
+) -> None:
+    """Rewrite some days of a table from `rows`, which must be complete for those days."""
+    commit.replace_partitions(name, clustered(rows.where(one_of(day, days)), [day], sort_by), days)

@@ -1,13 +1,19 @@
-"""The emergency department board: where each patient stands now."""
+"""The emergency department board: where each patient stands now, and who is waiting for a bed."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from chartloom.events.envelopes import envelopes_on
+from chartloom.events.envelopes import EVENT_IDENTITY, envelopes_on
+from chartloom.events.insights import insight_documents
 from chartloom.events.routing import TOPICS
 from chartloom.functions.sql import cols, literal, recode
-from chartloom.operators.ordered import top_per_key
-from chartloom.sources.store import Commit
-from chartloom.streaming.batches import replace_rows
+from chartloom.functions.times import MINUTE, elapsed
+from chartloom.operators.joins import lookup, union_all
+from chartloom.operators.ordered import numbered, top_per_key
+from chartloom.sources.scratch import materialize
+from chartloom.sources.store import Commit, Output
+from chartloom.streaming.batches import days_in, replace_days
 from chartloom.streaming.event_log import absorb
 
 # The stage that each topic puts a patient in, in the order of a visit.
@@ -20,13 +26,36 @@ STAGES = {
 }
 
 
-def current_stages(events: DataFrame) -> DataFrame:
-    """Each patient's stage by their latest event.
-
-    All events of a visit carry its start as `occurred_at`, so they are ordered by publication.
-    """
+def latest_moves(events: DataFrame) -> DataFrame:
+    """Each patient's latest event. All events of a visit occur at its start, so publication orders them."""
     latest_first = ["published_at DESC", f"array_position({literal(list(STAGES))}, topic) DESC", "message_id DESC"]
-    return top_per_key(events.where("patient_ref IS NOT NULL"), ["patient_ref"], latest_first).select(
+    return top_per_key(events.where("patient_ref IS NOT NULL"), ["patient_ref"], latest_first)
+
+
+def update_board(commit: Commit, messages: DataFrame) -> None:
+    """Upsert the table `board`, which holds the `latest_moves`, from a batch of bus messages."""
+    moves = envelopes_on(messages, list(STAGES)).select(*EVENT_IDENTITY, "topic", "patient_ref", "facility", "bed_ref")
+    change = absorb(commit, moves)
+    if not commit.store.has("board"):
+        replace_days(commit, "board", latest_moves(change.accepted), "event_day", change.days, ["patient_ref"])
+        return
+
+    board = commit.store.read("board")
+    concerned = change.accepted.unionByName(change.displaced).select("patient_ref").distinct()
+    shown = materialize(board.join(concerned, "patient_ref", "left_semi"))
+    candidates = [change.accepted, shown.join(change.displaced, "event_key", "left_anti")]
+    # Only a patient whose very event on the board was displaced needs a look at their history.
+    uprooted = shown.join(change.displaced, "event_key", "left_semi").select("patient_ref")
+    if not uprooted.isEmpty():
+        candidates.append(lookup(change.events, uprooted, ["patient_ref"], "left_semi"))
+    fresh = materialize(latest_moves(union_all(candidates)))
+    updated = fresh.unionByName(board.join(concerned, "patient_ref", "left_anti"))
+    replace_days(commit, "board", updated, "event_day", days_in(fresh.unionByName(shown), "event_day"), ["patient_ref"])
+
+
+def current_stages(board: DataFrame) -> DataFrame:
+    """The stored board as it is shown: each patient's stage, since when, and where."""
+    return board.select(
         "patient_ref",
         *cols(stage=recode("topic", STAGES), since="published_at"),
         "facility",
@@ -35,11 +64,24 @@ def current_stages(events: DataFrame) -> DataFrame:
     )
 
 
-def update_board(commit: Commit, messages: DataFrame) -> None:
-    """Upsert the table `board` for the patients that a batch of bus messages concerns."""
-    moves = envelopes_on(messages, list(STAGES)).select(
-        "message_id", "event_key", "occurred_at", "published_at", "topic", "patient_ref", "facility", "bed_ref"
+def bed_queue(stages: DataFrame, now: datetime) -> DataFrame:
+    """The patients who are to be admitted but have no bed yet, with their `place` in their facility's queue."""
+    boarding = stages.where(f"stage = {literal(STAGES[TOPICS.admit_decision])}")
+    return numbered(boarding, ["facility"], ["since", "patient_ref"], "place").select(
+        "facility", "place", "patient_ref", "since", *cols(waiting_minutes=elapsed("since", literal(now), MINUTE))
+    )
+
+
+def board_cards(stages: DataFrame, now: datetime) -> Output:
+    """One `ed.board.card` insight per patient on the board, valid until the next replaces it."""
+    return insight_documents(
+        stages.where("on_board"),
+        "ed.board.card",
+        about=["patient_ref"],
+        valid_from="since",
+        valid_until="timestamp(NULL)",
+        inputs_from="since",
+        provenance={"logic_id": "'ed.board.card/latest-event'"},
+        payload=["stage", "facility", "bed_ref"],
+        now=now,
     )
-    change = absorb(commit, moves)
-    fresh = current_stages(change.affected(["patient_ref"])).selectExpr("*", "date(since) AS since_day")
-    replace_rows(commit, "board", fresh, change.touched, ["patient_ref"], "since_day")

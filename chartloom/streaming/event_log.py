@@ -1,56 +1,55 @@
 """The stored table of distinct events that the live views are derived from."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from chartloom.events.envelopes import ENVELOPE, distinct_events, typed_envelopes
 from chartloom.functions.documents import Json, parse_strict
-from chartloom.functions.sql import cols, evaluate_once
-from chartloom.operators.joins import lookup
+from chartloom.functions.sql import cols, evaluate_once, one_of
 from chartloom.operators.ordered import top_per_key
 from chartloom.sources.layout import clustered
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit
-from chartloom.streaming.batches import replace_rows, unseen_messages
+from chartloom.streaming.batches import day_of, days_in, replace_days, unseen_messages
 
 
 @dataclass(frozen=True)
 class EventChange:
-    """The effect of one batch: all `events` afterwards, and those it `touched`.
+    """The effect of one batch: all `events` afterwards, and the `days` on which they changed.
 
-    A late copy that was published earlier displaces the stored one, and may differ from it in
-    patient, facility or time. So `touched` also holds the stored copies that were challenged.
+    A late copy that was published earlier is `accepted` in place of the stored one, which is
+    `displaced`. The two may differ in patient, facility or time, so views must take that back.
     """
 
     events: DataFrame
-    touched: DataFrame
-
-    def affected(self, keys: Sequence[str]) -> DataFrame:
-        """All events that share their `keys` with a touched one."""
-        if self.events is self.touched:
-            return self.events
-        return lookup(self.events, self.touched.select(keys).distinct(), keys, "left_semi")
+    accepted: DataFrame
+    displaced: DataFrame
+    days: list[date]
 
 
 def absorb(commit: Commit, envelopes: DataFrame) -> EventChange:
     """Merge typed envelopes into the table `events`, which is partitioned by the day they occurred."""
-    arrived = materialize(distinct_events(envelopes).selectExpr("*", "date(occurred_at) AS event_day"))
-    if not commit.store.has("events"):
-        replace_rows(commit, "events", arrived, arrived, ["event_key"], "event_day")
-        return EventChange(arrived, arrived)
-    stored, keys = commit.store.read("events"), arrived.select("event_key")
-    touched = materialize(arrived.unionByName(stored.join(keys, "event_key", "left_semi")))
-    winners = distinct_events(touched)
-    replace_rows(commit, "events", winners, keys, ["event_key"], "event_day")
-    return EventChange(winners.unionByName(stored.join(keys, "event_key", "left_anti")), touched)
+    accepted = events = materialize(distinct_events(envelopes).select("*", *cols(event_day=day_of("occurred_at"))))
+    displaced = accepted.limit(0)
+    if commit.store.has("events"):
+        stored = commit.store.read("events")
+        # The filter lets Parquet statistics skip the files of all other days.
+        nearby = stored.where(one_of("key_day", days_in(accepted, "key_day")))
+        rivals = materialize(nearby.join(accepted.select("event_key"), "event_key", "left_semi"))
+        accepted = materialize(distinct_events(accepted.unionByName(rivals)).join(rivals, "message_id", "left_anti"))
+        displaced = rivals.join(accepted.select("event_key"), "event_key", "left_semi")
+        events = accepted.unionByName(stored.join(displaced.select("event_key"), "event_key", "left_anti"))
+    days = days_in(accepted.unionByName(displaced), "event_day")
+    replace_days(commit, "events", events, "event_day", days, ["key_day"])
+    return EventChange(events, accepted, displaced, days)
 
 
 def load_events(commit: Commit, messages: DataFrame) -> None:
     """Merge a batch of bus messages into `events`, and add new invalid ones to `quarantine`."""
     checked = materialize(typed_envelopes(messages).selectExpr("* EXCEPT (body)", "IF(valid, NULL, body) AS body"))
-    absorb(commit, checked.where("valid").select("message_id", *ENVELOPE.keys, "event_key"))
+    absorb(commit, checked.where("valid").select("message_id", *ENVELOPE.keys, "event_key", "key_day"))
     invalid = checked.where("NOT valid").selectExpr(
         "message_id", "bus_topic AS topic", "received_at", "body", "violations", "date(received_at) AS received_day"
     )

@@ -43,7 +43,9 @@ def update_totals(commit: Commit, batch: DataFrame) -> None:
         parts.append(commit.store.read("totals"))
     totals = {name: f"sum({name})" for name in _COUNTERS} | {name: f"max({name})" for name in _PEAKS}
     commit.replace("totals", union_all(parts).groupBy("topic").agg(*cols(**totals)))
-    commit.append("seen", clustered(new.selectExpr("message_id", "date(received_at) AS received_day"), ["received_day"]))
+    commit.append(
+        "seen", clustered(new.selectExpr("message_id", "date(received_at) AS received_day"), ["received_day"])
+    )
 
 
 def health_report(totals: DataFrame, now: datetime) -> DataFrame:

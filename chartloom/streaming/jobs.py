@@ -5,6 +5,7 @@ same `out` to resume, or pass `every`, such as "1 minute", to keep it running.
 """
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,14 @@ _PUBLISHED_FIELDS = """
 
 
 def _route_feed(spark: SparkSession, data_dir: str, out: str | None, now: datetime, every: str | None) -> ChangeRouter:
+    """A backlog is routed against one snapshot of the resources, and a live feed against a fresh one per batch."""
     extract = Extract(spark, data_dir)
     router = ChangeRouter(open_store(spark, out, "router"), None if every else now)
-    router.consume(extract.bus_stream(), materialize(current_lines(staged_versions(extract.ndjson_lines))), every)
+
+    def snapshot() -> DataFrame:
+        return materialize(current_lines(staged_versions(extract.ndjson_lines)))
+
+    router.consume(extract.bus_stream(), snapshot if every else cache(snapshot), every)
     return router
 
 
@@ -63,13 +69,15 @@ def dead_letter_messages(
     def resources_at(attempt: int) -> DataFrame:
         return current_lines(versions.where(one_of("run_id", runs[:attempt])))
 
-    router.consume(extract.bus_stream(), resources_at(1))
+    router.consume(extract.bus_stream(), lambda: resources_at(1))
     while attempts_made := router.waiting().selectExpr("min(attempt)").first()[0]:
         router.retry(resources_at(attempts_made + 1))
     return router.failures()
 
 
-def load_events_table(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
+def load_events_table(
+    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
+) -> DataFrame:
     """Land each published event once in a typed table, and register the view `events_parsed` over it."""
     store = open_store(spark, out, "events")
     run_stream(Extract(spark, data_dir).bus_stream(), store, event_log.load_events, every)
@@ -104,7 +112,16 @@ def ed_board(spark: SparkSession, data_dir: str, out: str | None = None, every:
     """Keep a board of each patient's current stage, from triage to discharge."""
     store = open_store(spark, out, "board")
     run_stream(Extract(spark, data_dir).bus_stream(), store, board.update_board, every)
-    return store.read("board").drop("since_day")
+    return board.current_stages(store.read("board"))
+
+
+def bed_queue(spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME) -> DataFrame:
+    """Bring the board up to date, publish its cards as insights, and list who is waiting for a bed."""
+    store = open_store(spark, out, "board")
+    run_stream(Extract(spark, data_dir).bus_stream(), store, board.update_board)
+    stages = board.current_stages(store.read("board"))
+    store.replace("insights", board.board_cards(stages, now))
+    return board.bed_queue(stages, now)
 
 
 def pending_labs(

@@ -4,56 +4,49 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from chartloom.events.envelopes import envelopes_on
+from chartloom.events.envelopes import EVENT_IDENTITY, envelopes_on
 from chartloom.events.routing import TOPICS
-from chartloom.functions.sql import cols, first_match, literal
+from chartloom.functions.sql import cols, first_match, literal, one_of
 from chartloom.functions.times import MINUTE, elapsed
 from chartloom.operators.ordered import Min
 from chartloom.operators.temporal import as_of
 from chartloom.sources.store import Commit
-from chartloom.streaming.batches import replace_rows
+from chartloom.streaming.batches import replace_days, with_neighbours
 from chartloom.streaming.event_log import absorb
 
+DUE_HOURS = 4
+
+_DUE_AT = f"ordered_at + INTERVAL {DUE_HOURS} HOURS"
+
 
 def match_results(events: DataFrame) -> DataFrame:
-    """Each order with `next_result_at`, the first final result of its thread at or after it."""
+    """Each order with `resulted_at`: the first final result with its correlation id that came in time."""
     orders = events.where(f"topic = {literal(TOPICS.orders)}").selectExpr(
-        "message_id", "correlation_id", "thread", "occurred_at AS ordered_at", "event_day AS order_day"
+        "message_id", "correlation_id", "occurred_at AS ordered_at", "event_day AS order_day"
     )
     results = events.where(f"topic = {literal(TOPICS.results_final)}")
-    return as_of(orders, results, ["thread"], "ordered_at", "occurred_at", forward=True, next_result_at=Min("occurred_at"))
+    matched = as_of(
+        orders, results, ["correlation_id"], "ordered_at", "occurred_at", forward=True, next_at=Min("occurred_at")
+    )
+    return matched.selectExpr(*orders.columns, f"IF(next_at <= {_DUE_AT}, next_at, NULL) AS resulted_at")
 
 
 def update_orders(commit: Commit, messages: DataFrame) -> None:
-    """Upsert the table `orders` for the threads that a batch of bus messages concerns.
-
-    A thread is the events with one correlation id; an event without one is a thread of its own.
-    """
-    traffic = envelopes_on(messages, [TOPICS.orders, TOPICS.results_final]).select(
-        "message_id",
-        "event_key",
-        "occurred_at",
-        "published_at",
-        "topic",
-        "correlation_id",
-        *cols(thread="coalesce(concat('id:', correlation_id), event_key)"),
-    )
-    change = absorb(commit, traffic)
-    replace_rows(commit, "orders", match_results(change.affected(["thread"])), change.touched, ["thread"], "order_day")
+    """Recompute the table `orders` for the days that a batch of bus messages touches."""
+    traffic = envelopes_on(messages, [TOPICS.orders, TOPICS.results_final])
+    change = absorb(commit, traffic.select(*EVENT_IDENTITY, "topic", "correlation_id"))
+    # An order placed before midnight can get its result on the day after.
+    days = with_neighbours(change.days, -1)
+    orders = match_results(change.events.where(one_of("event_day", with_neighbours(days, 1))))
+    replace_days(commit, "orders", orders, "order_day", days, ["ordered_at"])
 
 
-def order_status(orders: DataFrame, now: datetime, due_hours: int = 4) -> DataFrame:
+def order_status(orders: DataFrame, now: datetime) -> DataFrame:
     """Turnaround and status of stored orders. It is a view, since time alone makes an order overdue."""
-    due = f"ordered_at + INTERVAL {due_hours} HOURS"
-    return orders.select(
-        "message_id",
-        "correlation_id",
-        "ordered_at",
+    statuses = [("resulted_at IS NOT NULL", "'resulted'"), (f"{_DUE_AT} < {literal(now)}", "'overdue'")]
+    return orders.drop("order_day").select(
+        "*",
         *cols(
-            resulted_at=f"IF(next_result_at <= {due}, next_result_at, NULL)",
-            turnaround_minutes=elapsed("ordered_at", "resulted_at", MINUTE),
-            status=first_match(
-                [("resulted_at IS NOT NULL", "'resulted'"), (f"{due} < {literal(now)}", "'overdue'")], "'pending'"
-            ),
+            turnaround_minutes=elapsed("ordered_at", "resulted_at", MINUTE), status=first_match(statuses, "'pending'")
         ),
     )

@@ -1,5 +1,6 @@
 """The change feed router: notifications in; envelopes, retries and dead letters out."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -32,21 +33,27 @@ class ChangeRouter:
     max_attempts: int = 5
     accept_bare_names: bool = False
 
-    def consume(self, bus: DataFrame, stored_resources: DataFrame, every: str | None = None) -> None:
-        """Give each notification on the stream its first attempt; redeliveries add none."""
+    def consume(self, bus: DataFrame, stored_resources: Callable[[], DataFrame], every: str | None = None) -> None:
+        """Give each notification on the stream its first attempt; redeliveries add none.
 
-        def first_attempt(commit: Commit, batch: DataFrame) -> None:
-            messages = unseen_messages(top_per_key(batch, ["message_id"], ["received_at"]), self.store, "outcomes")
-            commit.append("waiting", self._attempt(commit, messages.selectExpr("*", "1 AS attempt"), stored_resources))
+        `stored_resources` is asked anew for each batch. A router that keeps running `every` so often
+        also retries the waiting messages with each batch.
+        """
+
+        def attempt_batch(commit: Commit, batch: DataFrame) -> None:
+            new = unseen_messages(top_per_key(batch, ["message_id"], ["received_at"]), self.store, "outcomes")
+            messages, keep_waiting = new.selectExpr("*", "1 AS attempt"), commit.append
+            if every and self.store.has("waiting"):
+                messages, keep_waiting = messages.unionByName(self._next_attempts()), commit.replace
+            keep_waiting("waiting", self._attempt(commit, messages, stored_resources()))
 
         feed = bus.where(f"topic = {literal(self.topics.changes)}").select("message_id", "received_at", "body")
-        run_stream(feed, self.store, first_attempt, every)
+        run_stream(feed, self.store, attempt_batch, every)
 
     def retry(self, stored_resources: DataFrame) -> None:
         """Give all waiting messages one more attempt. Call it between runs of `consume`."""
-        again = self.waiting().selectExpr("* EXCEPT (attempt)", "attempt + 1 AS attempt")
         with self.store.commit() as commit:
-            commit.replace("waiting", self._attempt(commit, again, stored_resources))
+            commit.replace("waiting", self._attempt(commit, self._next_attempts(), stored_resources))
 
     def waiting(self) -> DataFrame:
         return self.store.read("waiting")
@@ -77,6 +84,9 @@ class ChangeRouter:
             )
         )
 
+    def _next_attempts(self) -> DataFrame:
+        return self.waiting().selectExpr("* EXCEPT (attempt)", "attempt + 1 AS attempt")
+
     def _attempt(self, commit: Commit, messages: DataFrame, stored_resources: DataFrame) -> DataFrame:
         """Log and publish one attempt at each message; return those that must wait for another."""
         routed = route_changes(messages, stored_resources, self.topics, self.accept_bare_names)

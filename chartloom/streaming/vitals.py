@@ -1,18 +1,14 @@
 """Live statistics of remotely monitored vital signs, per facility and sliding window."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.events.envelopes import envelopes_on
+from chartloom.events.envelopes import EVENT_IDENTITY, envelopes_on
 from chartloom.events.routing import TOPICS
 from chartloom.functions.documents import Fhir, parse_strict
 from chartloom.functions.sql import cols, evaluate_once, one_of
-from chartloom.sources.layout import clustered
 from chartloom.sources.store import Commit
-from chartloom.streaming.batches import days_in
+from chartloom.streaming.batches import day_of, replace_days, with_neighbours
 from chartloom.streaming.event_log import absorb
 
 
@@ -22,10 +18,7 @@ def vital_readings(messages: DataFrame) -> DataFrame:
     return (
         evaluate_once(envelopes_on(messages, [TOPICS.remote_vitals]), observation=parse_strict("resource"))
         .select(
-            "message_id",
-            "event_key",
-            "occurred_at",
-            "published_at",
+            *EVENT_IDENTITY,
             "facility",
             *cols(code=observation.code("code"), value=observation.number("valueQuantity.value")),
         )
@@ -48,11 +41,11 @@ def update_windows(commit: Commit, messages: DataFrame, minutes: int = 15, slide
         raise ValueError("a window may last one day at most")
     change = absorb(commit, vital_readings(messages))
     # A window that starts before midnight also holds readings of the day after.
-    days = _with_neighbours(days_in(change.touched, "event_day"), -1)
-    readings = change.events.where(one_of("event_day", _with_neighbours(days, +1)))
-    windows = window_statistics(readings, minutes, slide_minutes).selectExpr("*", "date(window_start) AS window_day")
-    output = clustered(windows.where(one_of("window_day", days)), ["window_day"], ["facility", "code", "window_start"])
-    commit.replace_partitions("windows", output, days)
+    days = with_neighbours(change.days, -1)
+    readings = change.events.where(one_of("event_day", with_neighbours(days, 1)))
+    windows = window_statistics(readings, minutes, slide_minutes)
+    dated = windows.select("*", *cols(window_day=day_of("window_start")))
+    replace_days(commit, "windows", dated, "window_day", days, ["facility", "code", "window_start"])
 
 
 def watermarked_windows(bus: DataFrame, lateness: str, minutes: int = 15, slide_minutes: int = 5) -> DataFrame:
@@ -62,7 +55,3 @@ def watermarked_windows(bus: DataFrame, lateness: str, minutes: int = 15, slide_
     """
     readings = vital_readings(bus).withWatermark("occurred_at", lateness).dropDuplicatesWithinWatermark(["event_key"])
     return window_statistics(readings, minutes, slide_minutes)
-
-
-def _with_neighbours(days: Iterable[date], step: int) -> list[date]:
-    return sorted({day + timedelta(shift) for day in days for shift in (0, step)})

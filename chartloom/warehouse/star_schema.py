@@ -32,7 +32,9 @@ class Dimension:
             stored = store.read(self.table)
             members, last_id = members.join(stored, self.natural_key, "left_anti"), last_id + stored.count()
         in_order = numbered(materialize(members), [], ["first_entry"], "arrival")
-        return materialize(in_order.selectExpr(f"{last_id} + arrival AS {self.surrogate_key}", self.natural_key, *attributes))
+        return materialize(
+            in_order.selectExpr(f"{last_id} + arrival AS {self.surrogate_key}", self.natural_key, *attributes)
+        )
 
 
 DIMENSIONS = (

@@ -29,7 +29,21 @@ _CODES = {
 _MEASURES = ("8867-4", "8480-6", "8302-2", "29463-7", "39156-5", "L001", "L002", "L003", "L006", "L007", "69453-9")
 _VALUES = (None, math.nan, math.inf, -0.04, 0.25, 1.15, 7.5, 30.0, 55.0, 60.0, 126.0, 140.0, 160.0, 200.0)
 _TEXTS = (None, "", " Primary care,\r\nfollow-up\t", 'Walk-in "CLINICAL" visit', "Emergency\rroom\n", "#1 \\ naïve 🩺")
-_WRONG_TYPES = (None, 7, -2.35, 1e3, 0.005, True, "", "12", "2025-12-30T23:59:59.9999999-01:00", [], [None, 3], {}, {"0": "x"})
+_WRONG_TYPES = (
+    None,
+    7,
+    -2.35,
+    1e3,
+    0.005,
+    True,
+    "",
+    "12",
+    "2025-12-30T23:59:59.9999999-01:00",
+    [],
+    [None, 3],
+    {},
+    {"0": "x"},
+)
 
 
 class _Builder:
@@ -50,7 +64,10 @@ class _Builder:
 
     def interval(self, start_name: str = "start_ts", stop_name: str = "stop_ts") -> dict:
         start = self.time()
-        return {start_name: start, stop_name: self.pick(None, self.time(), start + self.pick(*_SPANS), start + self.pick(*_SPANS))}
+        return {
+            start_name: start,
+            stop_name: self.pick(None, self.time(), start + self.pick(*_SPANS), start + self.pick(*_SPANS)),
+        }
 
     def owner(self) -> str:
         """One patient holds a third of all rows, and some rows belong to nobody registered."""
@@ -61,7 +78,9 @@ class _Builder:
 
     def point(self) -> dict:
         spread = self.pick(0.0625, 0.125, 1, 8)
-        lat = self.pick(self.pick(None, math.nan, math.inf, 120.0), *(spread * self.random.randint(-4, 4) for _ in range(9)))
+        lat = self.pick(
+            self.pick(None, math.nan, math.inf, 120.0), *(spread * self.random.randint(-4, 4) for _ in range(9))
+        )
         return {"lat": lat, "lon": spread * self.pick(0, 1, -2, 4, self.random.uniform(-4, 4))}
 
     def patient(self, patient_id: str) -> dict:
@@ -71,7 +90,11 @@ class _Builder:
 
         def plan():
             payer = self.pick(usual_payer, usual_payer, self.pick(*payers))
-            return {"start_ts": self.pick(None, *(self.time(),) * 9), "payer_id": payer, "secondary_payer_id": self.pick(None, self.pick(*payers))}
+            return {
+                "start_ts": self.pick(None, *(self.time(),) * 9),
+                "payer_id": payer,
+                "secondary_payer_id": self.pick(None, self.pick(*payers)),
+            }
 
         def site_record():
             return {
@@ -85,7 +108,16 @@ class _Builder:
 
         return self.point() | {
             "patient_id": patient_id,
-            "birth_date": self.pick(date(1961, 1, 1), date(1961, 1, 2), date(1940, 2, 29), date(2006, 1, 1), date(2023, 1, 31), date(2024, 1, 1), date(2025, 11, 30), date(1981, 1, 1)),
+            "birth_date": self.pick(
+                date(1961, 1, 1),
+                date(1961, 1, 2),
+                date(1940, 2, 29),
+                date(2006, 1, 1),
+                date(2023, 1, 31),
+                date(2024, 1, 1),
+                date(2025, 11, 30),
+                date(1981, 1, 1),
+            ),
             "death_date": self.pick(None, None, None, self.time().date(), date(2026, 1, 2)),
             "first_name": self.pick(*_TEXTS),
             "gender": self.pick("M", "F"),
@@ -111,7 +143,9 @@ class _Builder:
             "patient_id": self.owner(),
             "organization_id": self.pick(None, "closed", "o00", "o00", "o01", "o02"),
             "clinician_id": self.pick(None, "dr1", "dr2", "o00"),
-            "encounter_class": self.pick(None, "Emergency", "emergency", "emergency", "inpatient", "INPATIENT", "wellness", "outpatient"),
+            "encounter_class": self.pick(
+                None, "Emergency", "emergency", "emergency", "inpatient", "INPATIENT", "wellness", "outpatient"
+            ),
             "code": self.pick("E001", "E002", "308646001", "unlisted"),
             "description": self.pick(*_TEXTS),
             "reason_code": self.pick(None, "C001", "C002"),
@@ -138,7 +172,7 @@ class _Builder:
             "patient_id": self.owner(),
             "observed_at": self.time(),
             "encounter_id": self.visit(),
-            "category": self.pick(None, "laboratory", "laboratory", "Laboratory"),
+            "category": self.pick(None, "laboratory", "laboratory", "Laboratory", "vital-signs"),
             "code": self.pick(*_MEASURES),
             "description": self.pick(*_TEXTS),
             "value_num": self.pick(*_VALUES),
@@ -154,7 +188,9 @@ class _Builder:
             "seq": seq - 50,
             "state_name": self.pick("Treatment", "Recovery", "Waiting", "Initial"),
             "state_type": kind,
-            "code": self.pick(None, "pain", "pain relief", "cough") if kind == "Symptom" else self.pick(None, "C001", "C002"),
+            "code": self.pick(
+                None, "pain", "pain relief", "cough"
+            ) if kind == "Symptom" else self.pick(None, "C001", "C002"),
             "severity": self.pick(None, -3, 19, 20, 64),
             "resolved": self.pick(None, False, True),
         }
@@ -187,8 +223,12 @@ class _Builder:
         for _ in range(damages):
             self.damage(document)
         written = json.dumps(document, ensure_ascii=self.pick(True, False))
-        broken = self.pick(f"{written}]", f"{written},1", f"{written[:-1]},}}", f"{written} {written}", "NaN", "\x0b", "[01]")
-        return self.pick(broken, f"\t{written} \r", written.replace("t", "\\u0074", 1).replace("ion", "\\u0069on"), *(written,) * 17)
+        broken = self.pick(
+            f"{written}]", f"{written},1", f"{written[:-1]},}}", f"{written} {written}", "NaN", "\x0b", "[01]"
+        )
+        return self.pick(
+            broken, f"\t{written} \r", written.replace("t", "\\u0074", 1).replace("ion", "\\u0069on"), *(written,) * 17
+        )
 
     def ndjson_lines(self) -> list[dict]:
         lines = read_rows(self.sample_dir, "ndjson_lines")
@@ -228,7 +268,9 @@ class _Builder:
                 for name in ("patient_ref", "encounter_ref", "facility", "correlation_id"):
                     document[name] = self.pick(None, "a", "a", self.pick(*"bcdefghijklmnop"))
                 document["event_id"] = self.pick(document.get("event_id"), "again", str(message_id))
-            messages += [message | {"message_id": message_id, "body": self.rewritten(document, damages)}] * self.pick(1, 1, 2)
+            messages += [
+                message | {"message_id": message_id, "body": self.rewritten(document, damages)},
+            ] * self.pick(1, 1, 2)
         self.random.shuffle(messages)
         return messages
 

@@ -100,7 +100,9 @@ def validate_envelopes(folder):
 
 
 def validate_insights(folder):
-    return _verdicts([row for row in read_rows(folder, "bus_messages") if row["topic"] == "insights"], insight_violations)
+    return _verdicts(
+        [row for row in read_rows(folder, "bus_messages") if row["topic"] == "insights"], insight_violations
+    )
 
 
 def load_events_table(folder):
@@ -140,7 +142,9 @@ def _moves(folder) -> list[dict]:
 
 def ed_board(folder):
     for patient, events in grouped(_moves(folder), lambda event: event["patient_ref"]).items():
-        last = max(events, key=lambda each: (each["published_at"], list(_STAGES).index(each["topic"]), each["message_id"]))
+        last = max(
+            events, key=lambda each: (each["published_at"], list(_STAGES).index(each["topic"]), each["message_id"])
+        )
         yield {
             "patient_ref": patient,
             "stage": _STAGES[last["topic"]],
@@ -151,6 +155,17 @@ def ed_board(folder):
         }
 
 
+def bed_queue(folder):
+    boarding = sorted(
+        (row for row in ed_board(folder) if row["stage"] == "boarding"),
+        key=lambda row: (row["since"], row["patient_ref"]),
+    )
+    for queue in grouped(boarding, lambda row: row["facility"]).values():
+        for place, row in enumerate(queue, 1):
+            waiting = {"place": place, "waiting_minutes": _minutes(row["since"], NOW)}
+            yield waiting | {name: row[name] for name in ("facility", "patient_ref", "since")}
+
+
 def pending_labs(folder):
     results = grouped(_events(folder, ["results.final.v1"]), lambda event: event.get("correlation_id")) | {None: []}
     for order in _events(folder, ["orders.created"]):
@@ -169,7 +184,9 @@ def pending_labs(folder):
 
 def time_in_stage(folder):
     in_order = sorted(_moves(folder), key=lambda event: event["published_at"])
-    for (patient, encounter), events in grouped(in_order, lambda each: (each["patient_ref"], each.get("encounter_ref"))).items():
+    for (patient, encounter), events in grouped(
+        in_order, lambda each: (each["patient_ref"], each.get("encounter_ref"))
+    ).items():
         visits = [[events[0]]]
         for previous, event in zip(events, events[1:]):
             if encounter is None and event["published_at"] - previous["published_at"] > timedelta(hours=12):
@@ -206,10 +223,22 @@ def topic_health(folder):
             "invalid": len(_once(deliveries)) - len(valid),
             "last_published_at": last,
             "staleness_seconds": last and (NOW - last).total_seconds(),
-            "max_delay_seconds": max(((each["received_at"] - each["published_at"]).total_seconds() for each in valid), default=None),
+            "max_delay_seconds": max(
+                ((each["received_at"] - each["published_at"]).total_seconds() for each in valid), default=None
+            ),
             "patient_null_rate": last and fmean(each.get("patient_ref") is None for each in valid),
             "encounter_null_rate": last and fmean(each.get("encounter_ref") is None for each in valid),
         }
 
 
-JOBS = (validate_envelopes, validate_insights, load_events_table, vitals_windows, ed_board, pending_labs, time_in_stage, topic_health)
+JOBS = (
+    validate_envelopes,
+    validate_insights,
+    load_events_table,
+    vitals_windows,
+    ed_board,
+    bed_queue,
+    pending_labs,
+    time_in_stage,
+    topic_health,
+)

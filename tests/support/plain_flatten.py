@@ -4,7 +4,20 @@ import re
 from datetime import date
 from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal
 
-from tests.support.plain_json import at, bare_id, code, current_in, display, exact, first, grouped, instant, items, number, text
+from tests.support.plain_json import (
+    at,
+    bare_id,
+    code,
+    current_in,
+    display,
+    exact,
+    first,
+    grouped,
+    instant,
+    items,
+    number,
+    text,
+)
 
 
 def _of_type(store: dict, *kinds: str) -> list[dict]:
@@ -74,14 +87,21 @@ def flatten_encounters(folder):
 def _value(holder) -> dict | None:
     if (amount := exact(holder, "valueQuantity", "value")) is not None:
         shown = str(amount.quantize(Decimal("0.1"), ROUND_HALF_UP) + 0)
-        return {"value": shown, "value_num": float(amount), "units": text(holder, "valueQuantity", "unit"), "value_type": "numeric"}
+        return {
+            "value": shown,
+            "value_num": float(amount),
+            "units": text(holder, "valueQuantity", "unit"),
+            "value_type": "numeric",
+        }
     shown = first([display(holder, "valueCodeableConcept"), text(holder, "valueString")], lambda each: each is not None)
     return None if shown is None else {"value": shown, "value_num": None, "units": None, "value_type": "text"}
 
 
 def flatten_observations(folder):
     for observation in _of_type(current_in(folder), "Observation"):
-        for position, holder in [(0, observation)] if _value(observation) else enumerate(items(observation, "component"), 1):
+        for position, holder in [(0, observation)] if _value(observation) else enumerate(
+            items(observation, "component"), 1
+        ):
             if _value(holder):
                 yield _value(holder) | _coded(at(holder, "code")) | _links(observation) | {
                     "observation_id": observation["id"],
@@ -94,16 +114,28 @@ def flatten_observations(folder):
 def flatten_interval_entries(folder):
     store = current_in(folder)
     for entry in _of_type(store, "Condition", "Procedure", "CarePlan"):
-        clinical = first(items(entry, "category"), lambda each: text(each, "coding", 0, "system") == "http://codes.example/clinical")
+        clinical = first(
+            items(entry, "category"), lambda each: text(each, "coding", 0, "system") == "http://codes.example/clinical"
+        )
         start, stop, concept, reason = {
-            "Condition": (instant(entry, "onsetDateTime"), instant(entry, "abatementDateTime"), entry.get("code"), None),
+            "Condition": (
+                instant(entry, "onsetDateTime"),
+                instant(entry, "abatementDateTime"),
+                entry.get("code"),
+                None,
+            ),
             "Procedure": (
                 instant(entry, "performedDateTime") or instant(entry, "performedPeriod", "start"),
                 instant(entry, "performedPeriod", "end"),
                 entry.get("code"),
                 bare_id(entry, "reasonReference", 0),
             ),
-            "CarePlan": (instant(entry, "period", "start"), instant(entry, "period", "end"), clinical, bare_id(entry, "addresses", 0)),
+            "CarePlan": (
+                instant(entry, "period", "start"),
+                instant(entry, "period", "end"),
+                clinical,
+                bare_id(entry, "addresses", 0),
+            ),
         }[entry["resourceType"]]
         yield _coded(concept) | _links(entry) | {
             "resource_type": entry["resourceType"],
@@ -115,7 +147,11 @@ def flatten_interval_entries(folder):
 
 
 def flatten_point_entries(folder):
-    paths = {"Immunization": ["vaccineCode"], "Device": ["type"], "SupplyDelivery": ["suppliedItem", "itemCodeableConcept"]}
+    paths = {
+        "Immunization": ["vaccineCode"],
+        "Device": ["type"],
+        "SupplyDelivery": ["suppliedItem", "itemCodeableConcept"],
+    }
     for entry in _of_type(current_in(folder), *paths):
         quantity = number(entry, "suppliedItem", "quantity", "value")
         yield _coded(at(entry, *paths[entry["resourceType"]])) | _links(entry, "patient") | {
@@ -187,7 +223,9 @@ def flatten_claim_items(folder):
                 "patient_id": bare_id(claim, "patient"),
                 "encounter_id": bare_id(claim, "item", 0, "encounter", 0),
                 "created_at": instant(claim, "created"),
-                "item_kind": "encounter" if item_no == 1 else "diagnosis" if items(item, "diagnosisSequence") else "service",
+                "item_kind": "encounter" if item_no == 1 else "diagnosis" if items(
+                    item, "diagnosisSequence"
+                ) else "service",
                 "net": None if net is None else net.quantize(Decimal("0.01"), ROUND_DOWN) + 0,
             }
 

@@ -31,7 +31,9 @@ def _patient(resource: dict) -> dict:
 
 
 def _newest_patients(lines):
-    return {text(each, "id"): (each, line) for each, line in versions(lines) if each["resourceType"] == "Patient"}.values()
+    return {
+        text(each, "id"): (each, line) for each, line in versions(lines) if each["resourceType"] == "Patient"
+    }.values()
 
 
 def _filled(lines):
@@ -55,7 +57,8 @@ def upsert_patients_by_run(folder):
 
 def latest_patients(folder):
     rows = sorted(
-        upsert_patients_by_run(folder), key=lambda row: (NOW - row["ingestion_ts"], row["patient_id"] is None, row["patient_id"])
+        upsert_patients_by_run(folder),
+        key=lambda row: (NOW - row["ingestion_ts"], row["patient_id"] is None, row["patient_id"]),
     )
     for position, row in enumerate(rows[:5], 1):
         yield {"position": position} | {name: row[name] for name in ("patient_id", "generated_ts", "ingestion_ts")}
@@ -63,7 +66,9 @@ def latest_patients(folder):
 
 def validate_ndjson_files(folder):
     for path, lines in grouped(read_rows(folder, "ndjson_lines"), lambda line: line["file_path"]).items():
-        bad = sorted((line["line_no"], line["line_bytes"]) for line in _filled(lines) if parse(line["line_bytes"]) is NOT_JSON)
+        bad = sorted(
+            (line["line_no"], line["line_bytes"]) for line in _filled(lines) if parse(line["line_bytes"]) is NOT_JSON
+        )
         yield {
             "file_path": path,
             "checked_lines": len(_filled(lines)),
@@ -92,7 +97,9 @@ def extract_mixed_resources(folder):
 
 def bundle_load_report(folder):
     for run, files in grouped(read_rows(folder, "bundle_files"), lambda file: file["run_id"]).items():
-        requested = sorted((file for file in files if file["file_name"].endswith(".json")), key=lambda file: file["file_path"])
+        requested = sorted(
+            (file for file in files if file["file_name"].endswith(".json")), key=lambda file: file["file_path"]
+        )
         failed = [file["file_name"] for file in requested if parse(file["file_text"]) is NOT_JSON]
         held = set()
         for document in (parse(file["file_text"]) for file in requested):
@@ -137,7 +144,11 @@ def converted_bundles(files, postal_codes):
             place = {"city": city, "state": "British Columbia", "country": "CA", "postalCode": postal_codes.get(path)}
             resources = [document]
             if isinstance(document.get("entry"), list):
-                resources = [_patched(entry["resource"], place) for entry in document["entry"] if isinstance(at(entry, "resource"), dict)]
+                resources = [
+                    _patched(entry["resource"], place)
+                    for entry in document["entry"]
+                    if isinstance(at(entry, "resource"), dict)
+                ]
             for line_no, resource in enumerate(resources, 1):
                 yield {"file_path": path, "bundle_no": index + 1, "line_no": line_no, "resource": json.dumps(resource)}
 

@@ -95,7 +95,9 @@ def is_loadable(line: dict) -> bool:
 
 def versions(lines: Iterable[dict]) -> list[tuple[dict, dict]]:
     """Pairs of resource and line, from the oldest version to the newest."""
-    found = [(resource, line) for line in lines if is_loadable(line) and (resource := unwrap(parse(line["line_bytes"])))]
+    found = [
+        (resource, line) for line in lines if is_loadable(line) and (resource := unwrap(parse(line["line_bytes"])))
+    ]
     return sorted(found, key=lambda pair: (instant(pair[0], "meta", "generated") or OLDEST, pair[1]["line_bytes"]))
 
 

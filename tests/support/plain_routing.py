@@ -64,7 +64,9 @@ def _topic(resource, action=None) -> str | None:
     announced = status in ("booked", "proposed", "pending", "arrived", "checked-in", "accepted")
     topics = {kind: topic for kind, (topic, _) in _TYPES.items()} | {
         "Observation": _observation(resource)["topic"],
-        "Encounter": _ENCOUNTER_TOPICS.get((_lower(resource, "class", "code"), status), (None, None))[action == "UpdateResource"],
+        "Encounter": _ENCOUNTER_TOPICS.get((_lower(resource, "class", "code"), status), (None, None))[
+            action == "UpdateResource"
+        ],
         "Appointment": "scheduling.created" if announced or action in ("CreateResource", "UpdateResource") else None,
     }
     return topics.get(resource["resourceType"])
@@ -113,7 +115,9 @@ def _outcome(body: str | None, store: dict) -> tuple:
 
 
 def _notifications(folder) -> dict:
-    return {row["message_id"]: row["body"] for row in read_rows(folder, "bus_messages") if row["topic"] == "fhir.changes"}
+    return {
+        row["message_id"]: row["body"] for row in read_rows(folder, "bus_messages") if row["topic"] == "fhir.changes"
+    }
 
 
 def route_resources(folder):
@@ -129,13 +133,19 @@ def route_resources(folder):
 
 
 def route_observations(folder):
-    return [{"resource_id": key} | _observation(each) for (kind, key), each in current_in(folder).items() if kind == "Observation"]
+    return [
+        {"resource_id": key} | _observation(each)
+        for (kind, key), each in current_in(folder).items()
+        if kind == "Observation"
+    ]
 
 
 def replay_history_events(folder):
     events = [_event(resource, topic) for resource in current_in(folder).values() if (topic := _topic(resource))]
     never = datetime.max.replace(tzinfo=UTC)
-    events.sort(key=lambda event: (instant(event["occurred_at"]) or never, event["resource_type"], event["resource_id"]))
+    events.sort(
+        key=lambda event: (instant(event["occurred_at"]) or never, event["resource_type"], event["resource_id"])
+    )
     for sequence, event in enumerate(events):
         moment = instant(event["occurred_at"])
         yield event | {"event_day": moment and moment.date(), "sequence": sequence}
@@ -179,4 +189,11 @@ def dead_letter_messages(folder):
             }
 
 
-JOBS = (route_resources, route_observations, replay_history_events, change_feed_outcomes, publish_envelopes, dead_letter_messages)
+JOBS = (
+    route_resources,
+    route_observations,
+    replay_history_events,
+    change_feed_outcomes,
+    publish_envelopes,
+    dead_letter_messages,
+)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chartloom import TableStore
 from chartloom.sources.extract import SCHEMAS
 
 NOW = datetime(2026, 1, 1, tzinfo=UTC)
@@ -69,7 +70,9 @@ def run_sql(folder: str, sql: str) -> list[dict]:
 def _comparable(row: dict) -> tuple:
     def plain(name, value):
         if name in _JSON_COLUMNS and value is not None:
-            return json.dumps(json.loads(value, parse_int=float, parse_float=lambda text: float(text) + 0.0), sort_keys=True)
+            return json.dumps(
+                json.loads(value, parse_int=float, parse_float=lambda text: float(text) + 0.0), sort_keys=True
+            )
         if isinstance(value, datetime):
             return value.astimezone(UTC)
         return "NaN" if value != value else value
@@ -96,3 +99,13 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict], t
     for left, right in zip(got, wanted):
         assert all(map(close, left, right)), f"{sorted(actual[0])}, {len(got)} rows for {len(wanted)}:\n{left}\n{right}"
     assert len(got) == len(wanted)
+
+
+def stored(spark: SparkSession, out: str, table: str) -> list[dict]:
+    """The rows of a table that a job has published."""
+    return rows_of(TableStore(spark, out).read(table))
+
+
+def stored_json(spark: SparkSession, out: str, table: str) -> list:
+    """The documents in NDJSON that a job has published."""
+    return [json.loads(row["value"]) for row in stored(spark, out, table)]
