@@ -11,7 +11,8 @@ WITH stated AS (
 SELECT encounter_id, array_to_string(codes, ',') AS diagnoses,
        least(start_ts, (SELECT min(c.start_ts) FROM clinical_entries c
                         WHERE kind = 'condition' AND c.patient_id = h.patient_id AND list_contains(codes, c.code)
-                          AND c.start_ts <= h.start_ts AND (c.stop_ts IS NULL OR c.stop_ts > h.start_ts))) AS illness_ts,
+                          AND c.start_ts <= h.start_ts
+                          AND (c.stop_ts IS NULL OR c.stop_ts > h.start_ts))) AS illness_ts,
        CASE lower(encounter_class)
             WHEN 'ambulatory' THEN 1 WHEN 'outpatient' THEN 2 WHEN 'inpatient' THEN 3
             WHEN 'emergency' THEN 4 WHEN 'urgentcare' THEN 5

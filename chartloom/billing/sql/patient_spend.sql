@@ -1,5 +1,6 @@
 WITH care AS (
-    SELECT patient_id, sum(copay + deductible + pocket) AS own, sum(coinsurance + payer_paid + secondary_paid) AS insured
+    SELECT patient_id, sum(copay + deductible + pocket) AS own,
+           sum(coinsurance + payer_paid + secondary_paid) AS insured
     FROM ${adjudicate_claim_lines} a JOIN ${claim_line_coverage} l USING (claim_id, line_no)
     GROUP BY patient_id
 ), months AS (

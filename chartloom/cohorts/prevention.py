@@ -69,7 +69,8 @@ def doses_due(patients: DataFrame, entries: DataFrame, concepts: DataFrame, now:
     repeated_age = f"array_repeat({age_months('birth_date', 'dose.day')}, int(dose.count))"
     dose_ages = f"coalesce(flatten(transform(dose_days, dose -> {repeated_age})), array())"
     open_slots = f"sort_array(filter(due_months, slot -> age_months - slot < {CATCH_UP_MONTHS}))"
-    use_up = f"(slots, age) -> IF(age - get(slots, 0) BETWEEN 0 AND {CATCH_UP_MONTHS - 1}, slice(slots, 2, size(slots)), slots)"
+    in_time = f"age - get(slots, 0) BETWEEN 0 AND {CATCH_UP_MONTHS - 1}"
+    use_up = f"(slots, age) -> IF({in_time}, slice(slots, 2, size(slots)), slots)"
     incomplete = (
         lookup(_living_with_age(patients, now), offers, ["age_months"], "inner")
         .join(history, ["patient_id", "code"], "left")

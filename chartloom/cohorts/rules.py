@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 
 from chartloom.cohorts.point_in_time import latest_value
 from chartloom.functions.clinical import has_flag, is_active
-from chartloom.functions.sql import cols, first_match, literal, one_of
+from chartloom.functions.sql import cols, first_match, literal, one_of, quoted
 from chartloom.functions.times import age_months, age_years
 from chartloom.pathways.history import PriorState
 from chartloom.pathways.symptoms import current_severity
@@ -58,7 +58,7 @@ class _Conditions:
     """Turns rules into conditions on a patient row, noting the per-patient facts that they need."""
 
     def __init__(self, patient_columns: Sequence[str], now: datetime):
-        self.columns = {name: f"`{name}`" for name in patient_columns}
+        self.columns = {name: quoted(name) for name in patient_columns}
         self.now = literal(now)
         # Per source table, the aggregate behind each fact column and the filter for its rows.
         self.facts: dict[str, dict[str, tuple[str, str]]] = defaultdict(dict)
@@ -173,5 +173,5 @@ def evaluate_rules(
 
 def with_label(evaluated: DataFrame, precedence: Sequence[str], default: str) -> DataFrame:
     """Add `label`: the first of the named rules that holds, else `default`."""
-    label = first_match(((f"`{name}`", literal(name)) for name in precedence), literal(default))
+    label = first_match(((quoted(name), literal(name)) for name in precedence), literal(default))
     return evaluated.select("*", *cols(label=label))

@@ -90,7 +90,8 @@ def with_routing_fields(resources: DataFrame, vital_codes: tuple[str, ...] = VIT
         return f"coalesce({listed}, false)"
 
     actors = f"transform({RESOURCE.items('participant')}, item -> {ITEM.text('actor.reference')})"
-    attending = f"get(filter({actors}, actor -> contains(actor, 'Patient/')), 0)"
+    first_patient = f"get(filter({actors}, actor -> contains(actor, 'Patient/')), 0)"
+    attending = f"IF(resource_type = 'Appointment', {first_patient}, NULL)"
     clinical_time = first_match(
         (f"resource_type = '{kind}'", f"coalesce({', '.join(map(RESOURCE.filled_text, paths))})")
         for kind, paths in TIME_FIELDS.items()
@@ -104,7 +105,7 @@ def with_routing_fields(resources: DataFrame, vital_codes: tuple[str, ...] = VIT
             is_vital_sign=in_category("vital-signs"),
             is_loinc=coded(one_of(f"lower({system})", LOINC_SYSTEMS)),
             known_vital=coded(f"{one_of(system, LOINC_SYSTEMS)} AND {one_of(code, vital_codes)}"),
-            patient_ref=f"coalesce({RESOURCE.text('subject.reference')}, IF(resource_type = 'Appointment', {attending}, NULL))",
+            patient_ref=f"coalesce({RESOURCE.text('subject.reference')}, {attending})",
             stated_time=f"coalesce({clinical_time}, {RESOURCE.filled_text('meta.lastUpdated')})",
         ),
     )

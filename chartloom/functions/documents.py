@@ -13,12 +13,13 @@ _ASCII_SPACE = literal(" \t\n\r\x0b\x0c")
 
 def is_blank(content: str) -> str:
     """True for null text or bytes, or only ASCII white space."""
-    return f"coalesce({strip_space(content)} = '', true)"
+    return f"coalesce(trim(LEADING {_ASCII_SPACE} FROM string({content})) = '', true)"
 
 
 def strip_space(content: str) -> str:
-    """Text or bytes as text without surrounding ASCII white space."""
-    return f"trim(BOTH {_ASCII_SPACE} FROM string({content}))"
+    """The text of a JSON object without surrounding white space. Most have none and skip the slow trim."""
+    text = f"string({content})"
+    return f"IF(startswith({text}, '{{') AND endswith({text}, '}}'), {text}, trim(BOTH {_ASCII_SPACE} FROM {text}))"
 
 
 def parse_strict(content: str, sql_type: str = "variant") -> str:

@@ -13,9 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def cols(**expressions: str) -> list[Column]:
     """Named columns for `select`, `groupBy` or `agg`: `cols(total="sum(cost)")`."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
 def literal(value: object) -> str:
@@ -71,5 +76,5 @@ def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     the output of a generator alone, so the columns come from a generator of exactly one row.
     """
     for name, sql in expressions.items():
-        rows = rows.selectExpr("*", f"explode(array({sql})) AS `{name}`")
+        rows = rows.selectExpr("*", f"explode(array({sql})) AS {quoted(name)}")
     return rows

@@ -42,7 +42,9 @@ def _problem(content: str) -> str:
 
 def check_ndjson(lines: DataFrame, max_errors: int = 5) -> NdjsonCheck:
     """Check that every non-blank line is exactly one JSON value in UTF-8."""
-    sample = f"IF(problem IS NULL, NULL, substring(trim(TRAILING X'0D0A' FROM line_bytes), 1, {SAMPLE_BYTES}))"
+    # Text functions would misread bytes that are not UTF-8, so the line end is cut off in hexadecimal.
+    without_line_end = "unhex(regexp_replace(hex(line_bytes), '(?:0[DA])+$', ''))"
+    sample = f"IF(problem IS NULL, NULL, substring({without_line_end}, 1, {SAMPLE_BYTES}))"
     verdicts = materialize(
         evaluate_once(lines, document=parse_strict("line_bytes")).select(
             "file_path",

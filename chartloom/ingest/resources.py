@@ -82,6 +82,7 @@ def extract_resources(lines: DataFrame) -> DataFrame:
 
     stands_alone = f"{DOCUMENT.has('resourceType')} OR {DOCUMENT.has('id')}"
     enclosed = f"transform(coalesce({DOCUMENT.items('entry')}, array()), item -> {ITEM.value('resource')})"
+    entry = f"IF({ITEM.is_null()}, NULL, {described(ITEM, 'to_json(item)')})"
     return (
         evaluate_once(lines, document=parse_strict("line_bytes"))
         .select(
@@ -89,7 +90,7 @@ def extract_resources(lines: DataFrame) -> DataFrame:
             "line_no",
             *cols(
                 itself=f"IF({stands_alone}, {described(DOCUMENT, strip_space('line_bytes'))}, NULL)",
-                entries=f"transform({enclosed}, item -> IF({ITEM.is_null()}, NULL, {described(ITEM, 'to_json(item)')}))",
+                entries=f"transform({enclosed}, item -> {entry})",
             ),
         )
         .selectExpr("file_path", "line_no", "posexplode(concat(array(itself), entries)) AS (entry_no, found)")

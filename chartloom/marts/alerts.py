@@ -18,29 +18,23 @@ FOLLOWUP_DAYS = 14
 FOLLOWUP_CLASSES = ("ambulatory", "outpatient", "wellness")
 
 
-def occupancy_surges(census: DataFrame) -> DataFrame:
-    """The midnights with more occupied beds than chance explains, given the `usual` of the weeks before.
+def assess_occupancy(census: DataFrame) -> DataFrame:
+    """Each midnight's occupancy beside the `usual` of the weeks before, with an `alert` if it is far above.
 
     Occupancy is taken to be a Poisson count, so the `threshold` lies two square roots above the usual.
     """
     weeks_before = f"""OVER (PARTITION BY organization_id ORDER BY unix_date(census_date)
         RANGE BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING)"""
-    return (
-        census.selectExpr(
-            "organization_id",
-            "census_date",
-            "occupied",
-            f"coalesce(sum(occupied) {weeks_before}, 0) / {BASELINE_DAYS} AS usual",
-        )
-        .selectExpr("*", "usual + 2 * sqrt(greatest(usual, 1)) AS threshold")
-        .where("occupied > threshold")
+    usual = f"coalesce(sum(occupied) {weeks_before}, 0) / {BASELINE_DAYS}"
+    return census.select("organization_id", "census_date", "occupied", *cols(usual=usual)).select(
+        "*", *cols(threshold="usual + 2 * sqrt(greatest(usual, 1))", alert="occupied > threshold")
     )
 
 
-def capacity_insights(surges: DataFrame, now: datetime) -> Output:
-    """One `capacity.alert` insight per surge, valid for its day."""
+def capacity_insights(assessed: DataFrame, now: datetime) -> Output:
+    """One `capacity.alert` insight per alert, valid for its day."""
     return insight_documents(
-        surges,
+        assessed.where("alert"),
         "capacity.alert",
         about=["organization_id", "census_date"],
         valid_from="timestamp(census_date)",

@@ -34,10 +34,10 @@ def daily_bed_census(
 def capacity_alerts(
     spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Publish an insight for each midnight at which an organization was far fuller than in the weeks before."""
-    surges = materialize(alerts.occupancy_surges(stays.bed_census(Extract(spark, data_dir).encounters, now)))
-    open_store(spark, out, "capacity").replace("insights", alerts.capacity_insights(surges, now))
-    return surges
+    """Compare each midnight's occupancy with the weeks before, and publish an insight where it is far higher."""
+    assessed = materialize(alerts.assess_occupancy(stays.bed_census(Extract(spark, data_dir).encounters, now)))
+    open_store(spark, out, "capacity").replace("insights", alerts.capacity_insights(assessed, now))
+    return assessed
 
 
 def discharge_followups(

@@ -21,4 +21,5 @@ SELECT patient_id, t.code, observed_at, value_num, range_version,
 FROM trended t
 LEFT JOIN norms n ON n.code = t.code AND n.gender = t.gender AND age BETWEEN age_low AND age_high
       AND observed_at BETWEEN valid_from AND valid_to
-QUALIFY row_number() OVER (PARTITION BY patient_id, t.code, observed_at ORDER BY range_version DESC NULLS LAST, listed) = 1
+QUALIFY row_number() OVER (PARTITION BY patient_id, t.code, observed_at
+                           ORDER BY range_version DESC NULLS LAST, listed) = 1

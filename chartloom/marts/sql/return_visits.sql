@@ -1,5 +1,6 @@
 WITH measures(measure, from_class, days) AS (
-    VALUES ('ed_return_7d', 'emergency', 7), ('readmission_30d', 'inpatient', 30), ('ed_to_primary_14d', 'emergency', 14)
+    VALUES ('ed_return_7d', 'emergency', 7), ('readmission_30d', 'inpatient', 30),
+           ('ed_to_primary_14d', 'emergency', 14)
 ), index_visits AS (
     SELECT * FROM encounters JOIN measures ON from_class = lower(encounter_class) WHERE stop_ts >= start_ts
 ), returns AS (

@@ -14,10 +14,11 @@ def classification_quality(scored: DataFrame, outcome: str, risk: str) -> DataFr
     levels = scored.groupBy(risk).agg(*cols(positives=f"count_if({outcome})", negatives=f"count_if(NOT {outcome})"))
     ranked = SplitWindow.fit(scored, [], [risk]).running(levels, outranked=Sum("negatives", before=True))
     cases = "sum(positives + negatives)"
+    won_pairs = "sum(positives * (outranked + negatives / 2))"
     return ranked.agg(
         *cols(
             scored=f"coalesce({cases}, 0)",
-            area_under_roc="try_divide(sum(positives * (outranked + negatives / 2)), double(sum(positives)) * sum(negatives))",
+            area_under_roc=f"try_divide({won_pairs}, double(sum(positives)) * sum(negatives))",
             mean_risk=f"sum({risk} * (positives + negatives)) / {cases}",
             observed_rate=f"sum(positives) / {cases}",
         )

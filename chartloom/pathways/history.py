@@ -55,10 +55,8 @@ class PriorState:
         questions = lookup(
             visits, enrolled, ["patient_id"], "inner", where="enrolled_at <= start_ts"
         ).drop("enrolled_at")
-        ballots = states.selectExpr(
-            *keys,
-            f"stack(2, entered_at, {self.ballot_on_entry}, {self.expiry}, {self.ballot_on_expiry}) AS (cast_at, ballot)",
-        )
+        occasions = f"entered_at, {self.ballot_on_entry}, {self.expiry}, {self.ballot_on_expiry}"
+        ballots = states.selectExpr(*keys, f"stack(2, {occasions}) AS (cast_at, ballot)")
         decided = as_of(
             questions, ballots.where("ballot IS NOT NULL"), keys, "start_ts", "cast_at", deciding=Max("ballot")
         )

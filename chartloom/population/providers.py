@@ -51,7 +51,8 @@ def _candidates(patients: DataFrame, organizations: DataFrame, services: Sequenc
 def _least_by(*fields: str) -> str:
     """Among the nearby facilities in range, the least struct of `fields`, then distance and id."""
     ranking = ", ".join([*fields, f"{distance('site')} AS distance", "site.organization_id AS organization_id"])
-    return f"array_min(transform(filter(nearby, site -> {distance('site')} <= {RADII[-1]}D), site -> struct({ranking})))"
+    in_range = f"filter(nearby, site -> {distance('site')} <= {literal(RADII[-1])})"
+    return f"array_min(transform({in_range}, site -> struct({ranking})))"
 
 
 def nearest_providers(patients: DataFrame, organizations: DataFrame, services: Sequence[str]) -> DataFrame:

@@ -1,8 +1,11 @@
 WITH visits AS (
     SELECT *, year(start_ts)::INT AS year,
-           (SELECT count(*) FROM clinical_entries c WHERE c.encounter_id = e.encounter_id AND kind = 'procedure') AS done,
-           (SELECT count(*) FROM clinical_entries c WHERE c.encounter_id = e.encounter_id AND kind = 'medication') AS drugs,
-           (SELECT count(*) FROM observations o WHERE o.encounter_id = e.encounter_id AND category = 'laboratory') AS tests,
+           (SELECT count(*) FROM clinical_entries c
+            WHERE c.encounter_id = e.encounter_id AND kind = 'procedure') AS done,
+           (SELECT count(*) FROM clinical_entries c
+            WHERE c.encounter_id = e.encounter_id AND kind = 'medication') AS drugs,
+           (SELECT count(*) FROM observations o
+            WHERE o.encounter_id = e.encounter_id AND category = 'laboratory') AS tests,
            (SELECT sum(base_cost) FROM clinical_entries c
             WHERE c.encounter_id = e.encounter_id AND kind IN ('procedure', 'immunization')) AS extras
     FROM encounters e WHERE organization_id IN (SELECT organization_id FROM organizations)

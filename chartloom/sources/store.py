@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartloom.functions.sql import quoted
 from chartloom.sources.concurrency import run_together
 from chartloom.sources.filesystem import Folder
 from chartloom.sources.scratch import new_folder
@@ -113,9 +114,8 @@ class TableStore:
         paths = [f"{base}/{folder}" for folder in table["folders"]]
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.load(
-            paths, table["format"], schema, basePath=base, **table["options"]
-        ).select(schema.names)
+        files = self.spark.read.load(paths, table["format"], schema, basePath=base, **table["options"])
+        return files.select(*map(quoted, schema.names))
 
     @contextmanager
     def commit(self, *steps: str) -> Iterator[Commit]:

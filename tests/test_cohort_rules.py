@@ -46,7 +46,8 @@ def test_each_rule_type_selects_the_same_patients_as_sql(spark, awkward_dir, tmp
                 "since": "Recovery",
                 "within_days": 365,
             },
-            f"SELECT encounter_id AS patient_id FROM ({sql['prior_state_check']}) WHERE treated AND pathway = 'undeclared'",
+            f"SELECT encounter_id AS patient_id FROM ({sql['prior_state_check']})"
+            " WHERE treated AND pathway = 'undeclared'",
         ),
         "sugar": (
             {"type": "observation", "codes": ["L006", "L007"], "operator": ">=", "value": 126},

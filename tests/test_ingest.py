@@ -105,7 +105,7 @@ def test_a_merge_replaces_whole_rows_and_never_matches_null(spark):
 
 def test_validation_explains_errors_and_can_fail_the_job(spark, tmp_path, out):
     # The damaged lines are made up for the test.
-    contents = [b"{}", b" ", b"\xff" * 300, b'{"a":1} x\r', b"{"]
+    contents = [b"{}", b" ", b"\xff" * 300, b'{"a":1} x\r', "é".encode() * 150, b"\xe9\r"]
     lines = [
         {"file_path": "r/a.ndjson", "line_no": number, "line_bytes": line} for number, line in enumerate(contents, 1)
     ]
@@ -114,7 +114,8 @@ def test_validation_explains_errors_and_can_fail_the_job(spark, tmp_path, out):
     assert sorted((row["line_no"], row["problem"], row["sample"]) for row in stored(spark, out, "errors")) == [
         (3, "not valid UTF-8", b"\xff" * 200),
         (4, "text after the JSON value", b'{"a":1} x'),
-        (5, "malformed JSON", b"{"),
+        (5, "malformed JSON", "é".encode() * 100),
+        (6, "not valid UTF-8", b"\xe9"),
     ]
 
 

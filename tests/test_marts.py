@@ -50,7 +50,7 @@ def test_lab_insights_are_valid_and_keep_their_ids(spark, awkward_dir, out):
 
 
 @pytest.mark.parametrize(
-    ("job", "published"), [(jobs.capacity_alerts, "true"), (jobs.discharge_followups, "status = 'due'")]
+    ("job", "published"), [(jobs.capacity_alerts, "alert"), (jobs.discharge_followups, "status = 'due'")]
 )
 def test_alerts_are_published_as_valid_insights(spark, awkward_dir, out, job, published):
     findings = job(spark, awkward_dir, out).where(published).count()
