@@ -161,22 +161,20 @@ def _position(order: Sequence[str]) -> str:
     return record(**{f"by{index}": expression for index, expression in enumerate(order)})
 
 
-def _hot_key_sizes(rows: DataFrame, key_hash: str, slice_rows: int, max_keys: int) -> dict[int, int]:
-    """Estimated rows by key hash, for the largest keys that would fill two slices.
-
-    A key beyond the `max_keys` largest holds less than a shuffle partition's share anyway.
-    """
+def _hot_key_sizes(rows: DataFrame, key_hash: str, slice_rows: int, max_cuts: int) -> dict[int, int]:
+    """Estimated rows by key hash, for the keys that would fill two slices if the whole table were cut."""
     fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows)
-    largest = (
+    largest = dict(
         rows.selectExpr(f"{key_hash} AS key_hash")
         .sample(fraction=fraction, seed=1)
-        .groupBy("key_hash")
+        .rollup("key_hash")
         .count()
         .where(f"count >= {2 * slice_rows * fraction}")
         .orderBy("count", ascending=False)
-        .take(max_keys)
+        .take(max_cuts)
     )
-    return {key: round(sampled / fraction) for key, sampled in largest}
+    sample_size = largest.pop(None, 0)
+    return {key: round(count / fraction) for key, count in largest.items() if count >= 2 * sample_size / max_cuts}
 
 
 def _cuts(positions: DataFrame, row_count: int, slices: int) -> tuple[str, int]:

@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from chartloom.functions.sql import cols, literal
@@ -47,42 +45,3 @@ def transitions(states: DataFrame) -> DataFrame:
         .agg(*cols(moves="count(*)"))
         .selectExpr("*", "100 * moves / sum(moves) OVER (PARTITION BY pathway, from_state) AS percent")
     )
-
-
-def outcome_odds(moves: DataFrame) -> DataFrame:
-    """From `transitions`, the chance of ending in each final state and the fewest moves to it.
-
-    A pathway is an absorbing Markov chain. Spark has already reduced it to a row per pair of states,
-    whatever the number of patients, so one task per pathway solves its linear system exactly.
-    """
-
-    def solve(pairs: pd.DataFrame) -> pd.DataFrame:
-        codes, names = pd.factorize(pd.concat([pairs.from_state, pairs.to_state]))
-        step = np.zeros((len(names), len(names)))
-        step[codes[: len(pairs)], codes[len(pairs) :]] = pairs.percent / 100
-        finals = np.flatnonzero(~step.any(axis=1))
-
-        # Search backwards from all final states at once; 0 marks a pair that is not connected.
-        fewest = np.zeros((len(names), len(finals)), dtype=np.int32)
-        frontier, length = step[:, finals] > 0, 1
-        while frontier.any():
-            fewest[frontier] = length
-            frontier, length = (step @ frontier > 0) & (fewest == 0), length + 1
-
-        # States that are trapped in a loop without exit would make the system singular.
-        live = np.flatnonzero(fewest.any(axis=1))
-        chances = np.zeros(fewest.shape)
-        chances[live] = np.linalg.solve(np.eye(len(live)) - step[np.ix_(live, live)], step[np.ix_(live, finals)])
-        origin, final = np.nonzero(fewest)
-        return pd.DataFrame(
-            {
-                "pathway": pairs.pathway.iloc[0],
-                "state_name": names[origin],
-                "final_state": names[finals[final]],
-                "probability": chances[origin, final].clip(0, 1),
-                "fewest_moves": fewest[origin, final],
-            }
-        )
-
-    schema = "pathway string, state_name string, final_state string, probability double, fewest_moves int"
-    return moves.groupBy("pathway").applyInPandas(solve, schema)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.pathways import concepts, flow, history, symptoms
+from chartloom.pathways import concepts, flow, history, outcomes, symptoms
 from chartloom.sources.extract import EXTRACT_TIME, Extract
 from chartloom.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pathway_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out from observed moves the chance that a patient in each state ends in each final state."""
-    return flow.outcome_odds(transition_matrix(spark, data_dir))
+    return outcomes.outcome_odds(transition_matrix(spark, data_dir))
 
 
 def prior_state_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartloom.functions.sql import quoted
@@ -153,8 +152,8 @@ class TableStore:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table, made without starting a Python worker."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+    """An empty table that otherwise behaves like one read from files."""
+    return spark.read.load([], "parquet", schema)
 
 
 def open_store(spark: SparkSession, out: str | None, label: str) -> TableStore:

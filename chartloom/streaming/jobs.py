@@ -4,11 +4,14 @@ Each works off the messages it has not seen and returns its stored result. Run i
 same `out` to resume, or pass `every`, such as "1 minute", to keep it running.
 """
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartloom.events.routing import Topics
 from chartloom.functions.sql import literal, one_of
 from chartloom.ingest.resources import current_lines, staged_versions
 from chartloom.sources.extract import EXTRACT_TIME, Extract
@@ -24,33 +27,40 @@ _PUBLISHED_FIELDS = """
     provenance struct<source_system string, logic_id string, inputs_span string>"""
 
 
-def _route_feed(spark: SparkSession, data_dir: str, out: str | None, now: datetime, every: str | None) -> ChangeRouter:
+def _route_feed(extract: Extract, router: ChangeRouter, every: str | None) -> None:
     """A backlog is routed against one snapshot of the resources, and a live feed against a fresh one per batch."""
-    extract = Extract(spark, data_dir)
-    router = ChangeRouter(open_store(spark, out, "router"), None if every else now)
 
     def snapshot() -> DataFrame:
         return materialize(current_lines(staged_versions(extract.ndjson_lines)))
 
-    router.consume(extract.bus_stream(), snapshot if every else cache(snapshot), every)
-    return router
+    if every:
+        replace(router, now=None).consume(extract.bus_stream(), snapshot, every)
+    else:
+        router.consume(extract.bus_stream(), cache(snapshot))
 
 
 def change_feed_outcomes(
     spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME, every: str | None = None
 ) -> DataFrame:
     """Route the change feed, and report what became of each notification on its first attempt."""
-    outcomes = _route_feed(spark, data_dir, out, now, every).outcomes()
-    return outcomes.where("attempt = 1").select("message_id", "status", "reason", "topic")
+    router = ChangeRouter(open_store(spark, out, "router"), now)
+    _route_feed(Extract(spark, data_dir), router, every)
+    return router.outcomes().where("attempt = 1").select("message_id", "status", "reason", "topic")
 
 
 def publish_envelopes(
-    spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    now: datetime = EXTRACT_TIME,
+    every: str | None = None,
+    topics: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Route the change feed, and read back the envelopes that were published to the business topics."""
+    """Route the change feed to business topics, which `topics` can rename, and read back the envelopes."""
+    router = ChangeRouter(open_store(spark, out, "router"), now, Topics(**(topics or {})))
+    _route_feed(Extract(spark, data_dir), router, every)
     return (
-        _route_feed(spark, data_dir, out, now, every)
-        .published()
+        router.published()
         .selectExpr("message_id", f"inline(array(from_json(value, {literal(_PUBLISHED_FIELDS)})))")
         .selectExpr("* EXCEPT (provenance)", "provenance.*")
     )

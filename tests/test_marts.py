@@ -13,7 +13,8 @@ from tests.support.tables import rows_of, run_sql, stored, stored_json, utc
 def test_distinct_patients_are_estimated_closely(spark, large_dir):
     truth = run_sql(
         large_dir,
-        """SELECT organization_id, year(start_ts) AS year, count(*) AS encounters, count(DISTINCT patient_id) AS patients
+        """SELECT organization_id, year(start_ts) AS year, count(*) AS encounters,
+        count(DISTINCT patient_id) AS patients
         FROM encounters WHERE organization_id IS NOT NULL GROUP BY CUBE (1, 2)""",
     )
     estimates = {

@@ -1,4 +1,7 @@
+import pytest
+
 from chartloom.pathways import jobs
+from chartloom.pathways.outcomes import MAX_MATRIX_STATES, outcome_odds
 from tests.support import plain_scores
 from tests.support.tables import assert_same_rows, write_extract
 
@@ -7,16 +10,17 @@ def test_outcome_odds_match_a_step_by_step_walk(spark, medium_dir):
     assert_same_rows(jobs.pathway_outcome_odds(spark, medium_dir), plain_scores.pathway_outcome_odds(medium_dir))
 
 
-def test_a_loop_without_exit_takes_its_share_of_the_odds(spark, tmp_path):
-    walks = ["start start wait done", "start done", "start trap pit trap"]
+@pytest.mark.parametrize("max_matrix_states", [MAX_MATRIX_STATES, 2], ids=["as a matrix", "by joins"])
+def test_a_loop_without_exit_takes_its_share_of_the_odds(spark, tmp_path, max_matrix_states):
+    walks = [("a", "start start wait done"), ("a", "start wait done"), ("a", "start trap pit trap"), ("b", "x y x")]
     states = [
-        {"patient_id": str(patient), "pathway": "w", "seq": 10 * seq, "state_name": name}
-        for patient, walk in enumerate(walks)
+        {"patient_id": str(patient), "pathway": pathway, "seq": 10 * seq, "state_name": name}
+        for patient, (pathway, walk) in enumerate(walks)
         for seq, name in enumerate(walk.split())
     ]
-    outcome = {"pathway": "w", "final_state": "done", "fewest_moves": 1}
+    moves = jobs.transition_matrix(spark, write_extract(tmp_path, pathway_states=states))
     expected = [
-        outcome | {"state_name": "start", "probability": 2 / 3},
-        outcome | {"state_name": "wait", "probability": 1.0},
+        {"pathway": "a", "state_name": "start", "final_state": "done", "probability": 2 / 3, "fewest_moves": 2},
+        {"pathway": "a", "state_name": "wait", "final_state": "done", "probability": 1.0, "fewest_moves": 1},
     ]
-    assert_same_rows(jobs.pathway_outcome_odds(spark, write_extract(tmp_path, pathway_states=states)), expected)
+    assert_same_rows(outcome_odds(moves, max_matrix_states), expected)
