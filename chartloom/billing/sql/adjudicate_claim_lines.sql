@@ -2,7 +2,7 @@ WITH claim_lines AS ${claim_line_coverage}, copays AS (
     SELECT l.* EXCLUDE (cost), l.cost::DECIMAL(24, 2) AS cost,
            p.deductible AS yearly, p.coinsurance AS rate, adjustment_rate,
            p.payer_id IS NOT NULL
-               AND (service IS NULL OR list_contains(services, service) OR list_contains(services, '*')) AS covered,
+               AND (service IS NULL OR list_has_any(services, [service, '*'])) AS covered,
            CASE WHEN NOT covered OR kind NOT IN ('encounter', 'medication') THEN 0
                 WHEN service = 'wellness' AND year(claim_ts) >= 2006 THEN 0
                 ELSE least(p.copay, l.cost) END AS copay

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from chartloom.events.routing import TOPICS, Topics, topic_for, with_routing_fields
 from chartloom.functions.documents import RESOURCE, Json, parse_strict
 from chartloom.functions.sql import cols, evaluate_once, first_match
-from chartloom.ingest.resources import parse_lines
+from chartloom.ingest.resources import current_lines, parse_lines
 from chartloom.operators.joins import lookup
+from chartloom.sources.scratch import materialize
 
 # A payload with all of these keys is an envelope that came back around; routing it again would loop.
 _ENVELOPE_KEYS = ("event_id", "topic", "resource_type", "resource", "provenance")
@@ -57,29 +58,37 @@ def decode(messages: DataFrame, accept_bare_names: bool = False) -> DataFrame:
     )
 
 
+def _with_resource(decoded: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add each message's `resource`, with its type and id. One join replaces a fetch per message."""
+    key = ["resource_type", "resource_id"]
+    if not decoded.isStreaming:
+        # A batch names a small part of the store, and only that part need be shuffled.
+        decoded = materialize(decoded)
+        wanted = decoded.where("names_resource").select("named_type", "named_id").distinct()
+        versions = lookup(versions, wanted.toDF(*key), key, "left_semi")
+    by_name = current_lines(versions).toDF("named_type", "named_id", "line_bytes")
+    fetched = parse_lines(lookup(decoded, by_name, ["named_type", "named_id"]), "fetched")
+    resource = first_match([("is_echo", "NULL"), ("names_resource", "fetched")], otherwise="enclosed")
+    return evaluate_once(fetched, resource=resource).select(
+        "*", *cols(resource_type=RESOURCE.filled_text("resourceType"), resource_id=RESOURCE.text("id"))
+    )
+
+
 def route_changes(
-    messages: DataFrame, stored: DataFrame, topics: Topics = TOPICS, accept_bare_names: bool = False
+    messages: DataFrame, versions: DataFrame, topics: Topics = TOPICS, accept_bare_names: bool = False
 ) -> DataFrame:
     """Give every message a `status` (ok, skipped, ignored or error), a `reason` and, if ok, a `topic`.
 
-    `messages` has message_id and body, and may be a stream. `stored` holds the `current_lines` that
-    notifications point at; one join replaces a fetch per message. The result also has the
-    `resource` and the routing fields that an envelope is built from.
+    `messages` has message_id and body, and may be a stream. `versions` are the stored
+    `resource_versions` that notifications point at. The result also has the `resource` and the
+    routing fields that an envelope is built from.
     """
-    by_name = stored.selectExpr("resource_type AS named_type", "resource_id AS named_id", "line_bytes")
-    fetched = parse_lines(lookup(decode(messages, accept_bare_names), by_name, ["named_type", "named_id"]), "fetched")
-    resolved = evaluate_once(
-        fetched, resource="CASE WHEN is_echo THEN NULL WHEN names_resource THEN fetched ELSE enclosed END"
-    )
-    typed = resolved.select(
-        "*", *cols(resource_type=RESOURCE.filled_text("resourceType"), resource_id=RESOURCE.text("id"))
-    )
 
     def outcome(status: str, reason: str = "string(NULL)") -> str:
         return f"struct('{status}' AS status, {reason} AS reason)"
 
     routed = evaluate_once(
-        with_routing_fields(typed),
+        with_routing_fields(_with_resource(decode(messages, accept_bare_names), versions)),
         topic=topic_for("action", topics),
         outcome=first_match(
             [

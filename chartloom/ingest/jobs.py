@@ -24,12 +24,10 @@ def bundles_to_ndjson(
     return bundles.describe_lines(bundles.converted_lines(store, runs))
 
 
-def stage_ndjson_files(
-    spark: SparkSession, landing_dir: str, out: str | None = None, every: str | None = None
-) -> DataFrame:
+def stage_ndjson_files(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
     """Append newly landed NDJSON files to raw staging, and count the lines of all loaded files."""
     store = open_store(configure(spark), out, "staging")
-    staging.stage_landed_files(store, landing_dir, every)
+    staging.stage_landed_files(store, landing_dir)
     return staging.staging_report(store)
 
 

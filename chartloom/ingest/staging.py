@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from chartloom.functions.documents import Json, is_blank, parse_strict
 from chartloom.functions.sql import cols, evaluate_once, one_of
 from chartloom.ingest.resources import IS_LOADABLE, UNWRAPPED, type_folder
-from chartloom.sources.files import stream_ndjson_lines
+from chartloom.sources.files import list_ndjson_files, read_listed_lines
 from chartloom.sources.layout import clustered
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit, TableStore
-from chartloom.streaming.batches import run_stream
 
 
 def append_to_staging(commit: Commit, lines: DataFrame) -> None:
@@ -29,9 +28,19 @@ def append_to_staging(commit: Commit, lines: DataFrame) -> None:
     commit.append("quarantine", checked.where("NOT is_json").select(lines.columns).hint("rebalance"))
 
 
-def stage_landed_files(store: TableStore, landing_dir: str, every: str | None = None) -> None:
-    """Load the NDJSON files that landed since the last call, each exactly once."""
-    run_stream(stream_ndjson_lines(store.spark, landing_dir).where(IS_LOADABLE), store, append_to_staging, every)
+def stage_landed_files(store: TableStore, landing_dir: str) -> None:
+    """Load the NDJSON files that are not yet in `loaded_files`. A file must land whole, as by a rename.
+
+    A file enters that ledger in the same commit as its rows, so it is loaded exactly once.
+    """
+    files = list_ndjson_files(store.spark, landing_dir).where(IS_LOADABLE)
+    if store.has("loaded_files"):
+        files = files.join(store.read("loaded_files"), "file_path", "left_anti")
+    new = materialize(files.hint("rebalance"))
+    if not store.has("loaded_files") or not new.isEmpty():
+        with store.commit() as commit:
+            append_to_staging(commit, read_listed_lines(landing_dir, new))
+            commit.append("loaded_files", new)
 
 
 def staged_lines(store: TableStore, types: Sequence[str]) -> DataFrame:

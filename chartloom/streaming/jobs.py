@@ -7,13 +7,13 @@ same `out` to resume, or pass `every`, such as "1 minute", to keep it running.
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.events.routing import Topics
 from chartloom.functions.sql import literal, one_of
-from chartloom.ingest.resources import current_lines, staged_versions
+from chartloom.ingest.resources import staged_versions
 from chartloom.sources.extract import EXTRACT_TIME, Extract
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import open_store
@@ -27,12 +27,14 @@ _PUBLISHED_FIELDS = """
     provenance struct<source_system string, logic_id string, inputs_span string>"""
 
 
-def _route_feed(extract: Extract, router: ChangeRouter, every: str | None) -> None:
-    """A backlog is routed against one snapshot of the resources, and a live feed against a fresh one per batch."""
+def _resource_store(extract: Extract) -> DataFrame:
+    """A snapshot of all stored versions, so that looking resources up does not parse them all again."""
+    return materialize(staged_versions(extract.ndjson_lines).drop("resource", "file_path", "line_no"))
 
-    def snapshot() -> DataFrame:
-        return materialize(current_lines(staged_versions(extract.ndjson_lines)))
 
+def _route_feed(extract: Extract, router: ChangeRouter, every: str | None) -> None:
+    """A backlog is routed against one snapshot of the resources, and a live feed against a fresh one per batch."""
+    snapshot = partial(_resource_store, extract)
     if every:
         replace(router, now=None).consume(extract.bus_stream(), snapshot, every)
     else:
@@ -72,12 +74,11 @@ def dead_letter_messages(
     """Retry failed notifications while the resource store gains one run per attempt, then give up on them."""
     extract = Extract(spark, data_dir)
     router = ChangeRouter(open_store(spark, out, "router"), now)
-    lines = extract.ndjson_lines
-    versions = materialize(staged_versions(lines).drop("resource", "file_path", "line_no"))
-    runs = [run_id for (run_id,) in lines.select("run_id").distinct().orderBy("run_id").take(router.max_attempts)]
+    versions = _resource_store(extract)
+    first_runs = extract.ndjson_lines.select("run_id").distinct().orderBy("run_id").take(router.max_attempts)
 
     def resources_at(attempt: int) -> DataFrame:
-        return current_lines(versions.where(one_of("run_id", runs[:attempt])))
+        return versions.where(one_of("run_id", [run_id for (run_id,) in first_runs[:attempt]]))
 
     router.consume(extract.bus_stream(), lambda: resources_at(1))
     while attempts_made := router.waiting().selectExpr("min(attempt)").first()[0]:

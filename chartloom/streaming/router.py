@@ -33,11 +33,11 @@ class ChangeRouter:
     max_attempts: int = 5
     accept_bare_names: bool = False
 
-    def consume(self, bus: DataFrame, stored_resources: Callable[[], DataFrame], every: str | None = None) -> None:
+    def consume(self, bus: DataFrame, stored_versions: Callable[[], DataFrame], every: str | None = None) -> None:
         """Give each notification on the stream its first attempt; redeliveries add none.
 
-        `stored_resources` is asked anew for each batch. A router that keeps running `every` so often
-        also retries the waiting messages with each batch.
+        `stored_versions` gives the resource store, and is asked anew for each batch. A router that keeps
+        running `every` so often also retries the waiting messages with each batch.
         """
 
         def attempt_batch(commit: Commit, batch: DataFrame) -> None:
@@ -45,15 +45,15 @@ class ChangeRouter:
             messages, keep_waiting = new.selectExpr("*", "1 AS attempt"), commit.append
             if every and self.store.has("waiting"):
                 messages, keep_waiting = messages.unionByName(self._next_attempts()), commit.replace
-            keep_waiting("waiting", self._attempt(commit, messages, stored_resources()))
+            keep_waiting("waiting", self._attempt(commit, messages, stored_versions()))
 
         feed = bus.where(f"topic = {literal(self.topics.changes)}").select("message_id", "received_at", "body")
         run_stream(feed, self.store, attempt_batch, every)
 
-    def retry(self, stored_resources: DataFrame) -> None:
+    def retry(self, stored_versions: DataFrame) -> None:
         """Give all waiting messages one more attempt. Call it between runs of `consume`."""
         with self.store.commit() as commit:
-            commit.replace("waiting", self._attempt(commit, self._next_attempts(), stored_resources))
+            commit.replace("waiting", self._attempt(commit, self._next_attempts(), stored_versions))
 
     def waiting(self) -> DataFrame:
         return self.store.read("waiting")
@@ -87,9 +87,9 @@ class ChangeRouter:
     def _next_attempts(self) -> DataFrame:
         return self.waiting().selectExpr("* EXCEPT (attempt)", "attempt + 1 AS attempt")
 
-    def _attempt(self, commit: Commit, messages: DataFrame, stored_resources: DataFrame) -> DataFrame:
+    def _attempt(self, commit: Commit, messages: DataFrame, stored_versions: DataFrame) -> DataFrame:
         """Log and publish one attempt at each message; return those that must wait for another."""
-        routed = route_changes(messages, stored_resources, self.topics, self.accept_bare_names)
+        routed = route_changes(messages, stored_versions, self.topics, self.accept_bare_names)
         content = f"CASE status WHEN 'ok' THEN {envelope_json(self.publisher)} WHEN 'error' THEN body END"
         attempted = materialize(
             with_event_fields(routed, self.now or datetime.now(UTC)).select(

@@ -50,12 +50,25 @@ class _Builder:
     def __init__(self, sample_dir: str, seed: int):
         self.sample_dir = sample_dir
         self.random = random.Random(seed)
-        self.fixed = {name: read_rows(sample_dir, name) for name in ("concepts", "payers", "places")}
+        self.fixed = {
+            table: [
+                {name: self.with_holes(value) for name, value in row.items()} for row in read_rows(sample_dir, table)
+            ]
+            for table in ("concepts", "payers", "places")
+        }
         self.patient_ids = [f"p{number:02d}" for number in range(60)]
 
     def pick(self, *choices):
         return self.random.choice(choices)
 
+    def with_holes(self, value):
+        """A list with a null and a repeated element added, or a struct with some of its fields null."""
+        if isinstance(value, list):
+            return [*map(self.with_holes, value + value[:1]), None]
+        if isinstance(value, dict):
+            return {name: None if self.random.random() < 0.05 else field for name, field in value.items()}
+        return value
+
     def several(self, most: int, make) -> list | None:
         return self.pick(None, *([make() for _ in range(self.random.randint(0, most))] for _ in range(5)))
 
@@ -276,7 +289,7 @@ class _Builder:
 
 
 def write_awkward_extract(folder: Path, sample_dir: str, seed: int = 1) -> str:
-    """Write the extract. Its lookup tables and undamaged JSON come from the extract in `sample_dir`."""
+    """Write the extract. Its lookup tables and JSON are derived from the extract in `sample_dir`."""
     build = _Builder(sample_dir, seed)
     observations = [build.observation() for _ in range(2500)]
     return write_extract(

@@ -39,7 +39,7 @@ def growth_percentiles(folder):
         if code not in ("8302-2", "29463-7", "39156-5") or patient_id not in patients:
             continue
         age = months_of_life(patients[patient_id]["birth_date"], moment)
-        points = [point for point in charts[code] if point["gender"] == patients[patient_id]["gender"]]
+        points = [point for point in charts[code] if point and point["gender"] == patients[patient_id]["gender"]]
         row = {"patient_id": patient_id, "observed_at": moment}
         if point := first(points, lambda point: point["age_months"] == age):
             yield row | {"chart": code} | _placed(x, point)

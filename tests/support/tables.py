@@ -40,7 +40,9 @@ def add_rows(folder: Path, **tables: Iterable[dict]) -> str:
     for name, rows in tables.items():
         table = Path(folder, f"{name}.parquet")
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(SCHEMAS[name], rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(_arrow(SCHEMAS[name], rows), table / "_unfinished")
+        (table / "_unfinished").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

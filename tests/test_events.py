@@ -8,7 +8,7 @@ from chartloom.events.notifications import route_changes
 from tests.support import plain_events
 from tests.support.tables import NOW, frame, stored
 
-STORE = "resource_type string, resource_id string, line_bytes binary"
+STORE = "resource_type string, resource_id string, line_bytes binary, generated_ts timestamp"
 
 
 def observation(code=None, category=None, status="final") -> dict:
