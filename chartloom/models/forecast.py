@@ -49,19 +49,19 @@ def forecast_arrivals(arrivals: DataFrame, first_day: date, days: int) -> DataFr
             month="month(arrival_date)",
         ),
     )
-    surrounding_year = "OVER (PARTITION BY province ORDER BY arrival_date ROWS BETWEEN 182 PRECEDING AND 182 FOLLOWING)"
+    by_day = "PARTITION BY province ORDER BY arrival_date"
+    older = f"coalesce(sum(known) OVER ({by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND 365 PRECEDING), 0)"
+    last_years_mean = f"(sum(known) OVER ({by_day}) - {older}) / least(365, row_number() OVER ({by_day}))"
 
     def factor(season: str) -> str:
-        observed, expected = (
-            f"({_PRIOR_ARRIVALS} + coalesce(sum({each}) OVER (PARTITION BY {season}), 0))"
-            for each in ("known", "trend")
-        )
-        return f"{observed} / {expected}"
+        """How the arrivals of such days compare with the mean of the year before each."""
+        total = f"({_PRIOR_ARRIVALS} + coalesce(sum({{}}) OVER (PARTITION BY {season}), 0))"
+        return f"{total.format('known')} / {total.format('trend')}"
 
     level = "sum(recency * known) OVER (PARTITION BY province) / sum(recency * season) OVER (PARTITION BY province)"
     last_week = f"max(IF(arrival_date >= {start} - 7, known, NULL)) OVER (PARTITION BY province, weekday)"
     return (
-        series.selectExpr("*", f"IF(known IS NULL, NULL, avg(known) {surrounding_year}) AS trend")
+        series.selectExpr("*", f"IF(known IS NULL, NULL, {last_years_mean}) AS trend")
         .selectExpr("*", f"{factor('weekday')} * {factor('month')} AS season")
         .select(
             "province",

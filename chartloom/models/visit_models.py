@@ -146,18 +146,12 @@ def admission_risk(extract: Extract, cutoff: datetime) -> Trained:
 def readmission_risk(extract: Extract, cutoff: datetime, now: datetime) -> Trained:
     """Learn at discharge who is back within 30 days. On both sides of `cutoff`, those days must be over."""
     horizon = timedelta(days=READMISSION_DAYS)
-    stays = as_of(
-        _closed_stays(extract.encounters),
-        extract.encounters.where(IS_INPATIENT),
-        ["patient_id"],
-        "stop_ts",
-        "start_ts",
-        strict=True,
-        forward=True,
-        next_stay=Min("start_ts"),
-    ).selectExpr(
-        "* EXCEPT (next_stay)", f"(next_stay <= stop_ts + INTERVAL {READMISSION_DAYS} DAYS) IS TRUE AS readmitted"
+    closed, all_stays = _closed_stays(extract.encounters), extract.encounters.where(IS_INPATIENT)
+    ahead = as_of(
+        closed, all_stays, ["patient_id"], "stop_ts", "start_ts", strict=True, forward=True, next_stay=Min("start_ts")
     )
+    back_soon = f"(next_stay <= stop_ts + INTERVAL {READMISSION_DAYS} DAYS) IS TRUE"
+    stays = ahead.select(*closed.columns, *cols(readmitted=back_soon))
     examples = _examples(stays, extract, _AT_DISCHARGE, f"least({_END_OF_TRIAGE}, stop_ts)")
     training = examples.where(f"stop_ts < {literal(cutoff - horizon)}")
     held_out = examples.where(f"stop_ts >= {literal(cutoff)} AND stop_ts < {literal(now - horizon)}")

@@ -52,9 +52,7 @@ class PriorState:
         keys = ["patient_id", "pathway"]
         enrolled = states.groupBy(keys).agg(*cols(enrolled_at="min(entered_at)"))
         visits = encounters.select("encounter_id", "patient_id", "start_ts")
-        questions = lookup(
-            visits, enrolled, ["patient_id"], "inner", where="enrolled_at <= start_ts"
-        ).drop("enrolled_at")
+        questions = lookup(visits, enrolled, ["patient_id"], "inner", where="enrolled_at <= start_ts")
         occasions = f"entered_at, {self.ballot_on_entry}, {self.expiry}, {self.ballot_on_expiry}"
         ballots = states.selectExpr(*keys, f"stack(2, {occasions}) AS (cast_at, ballot)")
         decided = as_of(

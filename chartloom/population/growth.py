@@ -46,13 +46,9 @@ def growth_percentiles(sessions: DataFrame, concepts: DataFrame) -> DataFrame:
     values = sessions.selectExpr("*", f"stack({len(MEASURES) + 1}, {charts}) AS (chart, x)").where("x IS NOT NULL")
     for_length = "get(filter(lengths, step -> step.length_cm > height), 0).curve"
     z = "IF(curve.l = 0, ln(x / curve.m) / curve.s, try_divide(pow(x / curve.m, curve.l) - 1, curve.l * curve.s))"
+    with_age_curve = lookup(values, by_age, ["chart", "gender", "age_months"])
     return (
-        lookup(
-            lookup(values, by_age, ["chart", "gender", "age_months"]),
-            by_length,
-            ["gender"],
-            where="chart = 'weight_for_length'",
-        )
+        lookup(with_age_curve, by_length, ["gender"], where="chart = 'weight_for_length'")
         .where("for_age IS NOT NULL OR chart = 'weight_for_length'")
         .select("*", *cols(curve=f"coalesce(for_age, {for_length})"))
         .select(

@@ -75,9 +75,8 @@ def inject_errors(sessions: DataFrame, seed: int, rates: Mapping[str, float] = E
     new_bmi = "try_divide(weight, pow(height / 100, 2))"
     stale_bmi = f"bmi IS NOT NULL AND {new_bmi} IS NOT NULL AND (weight != true_weight OR height != true_height)"
     readings.append(recorded("bmi", 0, f"IF({stale_bmi}, {new_bmi}, bmi)", {"recomputed": stale_bmi}))
-    return rows.selectExpr(
-        "patient_id", "observed_at", f"inline(array({', '.join(readings)}))"
-    ).where("value_num IS NOT NULL")
+    as_recorded = rows.selectExpr("patient_id", "observed_at", f"inline(array({', '.join(readings)}))")
+    return as_recorded.where("value_num IS NOT NULL")
 
 
 def _update(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:

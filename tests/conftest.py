@@ -15,9 +15,9 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "4",
         "spark.driver.memory": "6g",
-        # Thousands of tiny queries spend their time compiling, so cache more code and optimise it less.
+        # Thousands of tiny queries would spend their time compiling the same code again.
         "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -279,7 +279,7 @@ class _Builder:
                     moment = NOW - timedelta(hours=self.pick(0, 4, 8, 12, 24, 36, 72)) + self.pick(-1, 0, 0, 1) * _TICK
                     document[name] = moment.isoformat()
                 for name in ("patient_ref", "encounter_ref", "facility", "correlation_id"):
-                    document[name] = self.pick(None, "a", "a", self.pick(*"bcdefghijklmnop"))
+                    document[name] = self.pick(None, "a", "a", self.pick(*"bcdefgh"), f"only-{message_id}")
                 document["event_id"] = self.pick(document.get("event_id"), "again", str(message_id))
             messages += [
                 message | {"message_id": message_id, "body": self.rewritten(document, damages)},

@@ -184,9 +184,8 @@ def pending_labs(folder):
 
 def time_in_stage(folder):
     in_order = sorted(_moves(folder), key=lambda event: event["published_at"])
-    for (patient, encounter), events in grouped(
-        in_order, lambda each: (each["patient_ref"], each.get("encounter_ref"))
-    ).items():
+    by_owner = grouped(in_order, lambda event: (event["patient_ref"], event.get("encounter_ref")))
+    for (patient, encounter), events in by_owner.items():
         visits = [[events[0]]]
         for previous, event in zip(events, events[1:]):
             if encounter is None and event["published_at"] - previous["published_at"] > timedelta(hours=12):

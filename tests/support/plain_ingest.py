@@ -31,9 +31,8 @@ def _patient(resource: dict) -> dict:
 
 
 def _newest_patients(lines):
-    return {
-        text(each, "id"): (each, line) for each, line in versions(lines) if each["resourceType"] == "Patient"
-    }.values()
+    patients = [(resource, line) for resource, line in versions(lines) if resource["resourceType"] == "Patient"]
+    return {text(resource, "id"): (resource, line) for resource, line in patients}.values()
 
 
 def _filled(lines):

@@ -1,3 +1,4 @@
+import random
 from datetime import date, datetime
 from decimal import Decimal
 from statistics import NormalDist
@@ -8,6 +9,7 @@ from chartloom.functions.documents import Fhir, Json, is_blank, may_mention, par
 from chartloom.functions.numbers import normal_cdf, one_decimal, triangular, uniform
 from chartloom.functions.sql import evaluate_once, literal
 from chartloom.functions.times import age_months, iso_instant, parse_instant
+from tests.support import plain_json
 from tests.support.tables import frame, rows_of, utc
 
 
@@ -43,6 +45,30 @@ def test_only_exactly_one_json_value_parses(spark):
     ) == [True] * len(good) + [False] * len(bad)
 
 
+def test_strict_parsing_agrees_with_python_on_randomly_damaged_json(spark):
+    draw = random.Random(1)
+    intact = '{"a":[1,-0.5e+3,true,null,{}],"b\\n":"x\\u00e9é"}'.encode()
+    scraps = [
+        b"",
+        b"//",
+        b"/*",
+        b"\xef\xbb\xbf",
+        b"\xed\xa0\x80",
+        *(bytes([byte]) for byte in b'{}[]",:\\ \t\r\x0c\x00\x7f\x800e.-+u#\''),
+    ]
+    documents = []
+    for _ in range(5000):
+        document = bytearray(intact)
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randint(0, len(document))
+            document[place : place + draw.randint(0, 1)] = draw.choice(scraps)
+        documents.append(bytes(document))
+    verdicts = evaluate(spark, f"{parse_strict('x')} IS NULL", "binary", documents)
+    assert [
+        each for each, refused in zip(documents, verdicts) if refused != (plain_json.parse(each) is plain_json.NOT_JSON)
+    ] == []
+
+
 def test_blank_means_ascii_white_space(spark):
     assert evaluate(spark, is_blank("x"), "string", [None, "", " \t\r\x0b", " ", "0"]) == [
         True,

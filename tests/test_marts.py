@@ -41,13 +41,14 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, large_dir):
 
 
 def test_lab_insights_are_valid_and_keep_their_ids(spark, awkward_dir, out):
-    results = jobs.lab_insights(spark, awkward_dir, out).count()
+    results = rows_of(jobs.lab_insights(spark, awkward_dir, out).select("patient_id", "code", "flag", "range_version"))
     first = {insight["insight_id"] for insight in stored_json(spark, out, "insights")}
     jobs.lab_insights(spark, awkward_dir, out, now=utc("2026-02-01"))
     insights = stored_json(spark, out, "insights")
-    assert len(insights) == len(first) == results and {insight["insight_id"] for insight in insights} == first
+    assert len(insights) == len(first) == len(results) and {insight["insight_id"] for insight in insights} == first
     assert not any(insight_violations(json.dumps(insight)) for insight in insights)
-    assert all(("range_version" in each["provenance"]) == (each["payload"]["flag"] != "unknown") for each in insights)
+    stated = [insight["payload"] | insight["provenance"] for insight in insights]
+    assert_same_rows([{name: each.get(name) for name in results[0]} for each in stated], results)
 
 
 @pytest.mark.parametrize(
