@@ -127,7 +127,8 @@ def convert_bundles(
     """
     inspected = materialize(inspect_files(files))
     index = materialize(index_bundles(inspected.where("skip_reason IS NULL").drop("skip_reason"), bundles_per_shard))
-    bundles = files.select("file_path", "file_text").join(index, "file_path").repartition("run_id", "shard")
+    texts = files.where("file_text IS NOT NULL").select("file_path", "file_text")
+    bundles = texts.join(index, "file_path").repartition("run_id", "shard")
     lines = bundle_lines(bundles, now, locale).sortWithinPartitions("run_id", "shard", "bundle_no", "line_no")
     commit.append("ndjson", text_lines(lines, "line", ["run_id", "shard"]))
     commit.append("bundle_index", index)

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chartloom.functions.numbers import is_finite
-from chartloom.functions.sql import cols, first_match, literal
+from chartloom.functions.sql import cols, first_match, literal, record
 from chartloom.operators.joins import lookup
 
 _LOCATED = f"{is_finite('lat')} AND {is_finite('lon')}"
+_CELL = ["pool", "cell_y", "cell_x"]
 _BLOCK = ["pool", "width", "block_y", "block_x"]
 
 # Keeps floating-point error from excluding a site that lies exactly on a bound.
@@ -45,55 +46,60 @@ def with_nearby_sites(seekers: DataFrame, sites: DataFrame, radii: Sequence[floa
             cell_x=f"IF({_LOCATED}, floor(lon / {cell_width}), NULL)",
         ),
     )
-    cell = ["pool", "cell_y", "cell_x"]
     centres = (
         placed.where("cell_y IS NOT NULL")
-        .select(cell)
+        .select(_CELL)
         .distinct()
         .selectExpr("*", f"(cell_y + 0.5D) * {cell_width} AS lat", f"(cell_x + 0.5D) * {cell_width} AS lon")
     )
-    blocks = _sites_by_block(sites, radii)
+    return lookup(placed, _short_lists(centres, sites, radii, whole_ring), _CELL).drop("cell_y", "cell_x")
+
+
+def _short_lists(centres: DataFrame, sites: DataFrame, radii: Sequence[float], whole_ring: bool) -> DataFrame:
+    """Per cell, the sites that could be the answer for some point in it.
+
+    There is a grid per radius. All sites within that radius of a point lie in the nine blocks around it.
+    """
+    every_grid = f"explode({literal(list(radii))}) AS width"
+    fields = ", ".join(column for column in sites.columns if column != "pool")
+    filed = _in_block(sites.where(_LOCATED).selectExpr("*", every_grid)).selectExpr(
+        *_BLOCK, f"struct({fields}) AS site"
+    )
     half_diagonal = literal(radii[0] * 0.5**0.5 + _SLACK)
 
-    def reach(nearest_to_centre: str, to_ring: bool) -> str:
-        farthest = f"least({nearest_to_centre} + {half_diagonal}, {literal(radii[-1])})"
+    def reach(from_centre: str, to_ring: bool = whole_ring) -> str:
+        """How far any point of the cell need look, given the distance from its centre to some site."""
+        farthest = f"least({from_centre} + {half_diagonal}, {literal(radii[-1])})"
         return enclosing_radius(farthest, radii) if to_ring else farthest
 
-    off_centre = "abs(site.lat / width - block_y - 0.5D) + abs(site.lon / width - block_x - 0.5D)"
-    witnesses = blocks.groupBy(_BLOCK).agg(*cols(site=f"min_by(struct(site.lat, site.lon), {off_centre})"))
+    any_one = {axis: f"min_by(site.{axis}, xxhash64(site.lat, site.lon))" for axis in ("lat", "lon")}
+    landmarks = _with_neighbours(filed.groupBy(_BLOCK).agg(*cols(site=record(**any_one))))
     bounded = (
-        _in_block(centres.selectExpr("*", f"explode({literal(list(radii))}) AS width"))
-        .join(witnesses, _BLOCK)
-        .groupBy(*cell, "lat", "lon")
-        .agg(*cols(witness=f"min({distance('site')})"))
-        .selectExpr("*", f"{reach('witness', to_ring=True)} AS width")
+        _in_block(centres.selectExpr("*", every_grid))
+        .join(landmarks, _BLOCK)
+        .groupBy(*_CELL, "lat", "lon")
+        .agg(*cols(to_landmark=f"min({distance('site')})"))
+        .selectExpr("*", f"{reach('to_landmark', to_ring=True)} AS width")
     )
-    candidates = (
-        _in_block(bounded)
-        .join(blocks, _BLOCK)
-        .selectExpr("*", f"{distance('site')} AS away")
-        .where(f"away - {half_diagonal} <= {reach('witness', whole_ring)}")
-        .selectExpr("*", f"min(away) OVER (PARTITION BY {', '.join(cell)}) AS least_away")
-        .where(f"away - {half_diagonal} <= {reach('least_away', whole_ring)}")
-        .groupBy(cell)
+    return (
+        _with_neighbours(_in_block(bounded))
+        .join(filed, _BLOCK)
+        .selectExpr("*", f"{distance('site')} AS to_site")
+        .where(f"to_site - {half_diagonal} <= {reach('to_landmark')}")
+        .selectExpr("*", f"min(to_site) OVER (PARTITION BY {', '.join(_CELL)}) AS to_nearest")
+        .where(f"to_site - {half_diagonal} <= {reach('to_nearest')}")
+        .groupBy(_CELL)
         .agg(*cols(nearby="collect_list(site)"))
     )
-    return lookup(placed, candidates, cell).drop("cell_y", "cell_x")
 
 
 def _in_block(points: DataFrame) -> DataFrame:
     return points.selectExpr("*", "double(floor(lat / width)) AS block_y", "double(floor(lon / width)) AS block_x")
 
 
-def _sites_by_block(sites: DataFrame, radii: Sequence[float]) -> DataFrame:
-    """File each site, in every grid, under its block and the eight around it.
-
-    A point then finds all sites within one block width under its own block.
-    """
-    fields = ", ".join(column for column in sites.columns if column != "pool")
-    around = ", ".join(f"struct({dy} AS dy, {dx} AS dx)" for dy in (-1, 0, 1) for dx in (-1, 0, 1))
-    return (
-        _in_block(sites.where(_LOCATED).selectExpr("*", f"explode({literal(list(radii))}) AS width"))
-        .selectExpr("*", f"inline(array({around}))")
-        .selectExpr("pool", "width", "block_y + dy AS block_y", "block_x + dx AS block_x", f"struct({fields}) AS site")
+def _with_neighbours(rows: DataFrame) -> DataFrame:
+    """Repeat each row for its block and the eight around it."""
+    shifts = ", ".join(f"struct({dy} AS dy, {dx} AS dx)" for dy in (-1, 0, 1) for dx in (-1, 0, 1))
+    return rows.selectExpr("*", f"inline(array({shifts}))").selectExpr(
+        "* EXCEPT (block_y, block_x, dy, dx)", "block_y + dy AS block_y", "block_x + dx AS block_x"
     )

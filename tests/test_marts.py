@@ -7,7 +7,7 @@ from chartloom.marts import jobs
 from tests.support import plain_scores
 from tests.support.plain_events import insight_violations
 from tests.support.plain_json import grouped
-from tests.support.tables import rows_of, run_sql, stored, stored_json, utc
+from tests.support.tables import assert_same_rows, rows_of, run_sql, stored, stored_json, utc
 
 
 def test_distinct_patients_are_estimated_closely(spark, large_dir):
