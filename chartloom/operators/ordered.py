@@ -68,12 +68,15 @@ class SplitWindow:
     """A window by `keys`, ordered by the ascending expressions `order`, nulls first.
 
     Rows that tie on the whole order share a slice, so the order should end in a row id.
+    `has_large_ties` tells that such rows outgrow a slice, and are better aggregated first.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     is_hot: str | None = None
-    slice_no: str | None = None
+    position: str | None = None
+    cut_levels: Sequence[str] = ()
+    has_large_ties: bool = False
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SplitWindow":
@@ -85,11 +88,28 @@ class SplitWindow:
         sizes = _hot_key_sizes(rows, key_hash, slice_rows, max_cuts) if keys else {0: rows.count()}
         if not sizes:
             return cls(keys, order)
-        is_hot, hot_rows = one_of(key_hash, sizes), max(1, sum(sizes.values()))
+
+        is_hot, hot_rows = one_of(key_hash, sizes), sum(sizes.values())
+        depth = max(1, min(max_cuts, hot_rows // slice_rows).bit_length() - 1)
         position = _position([key_hash, *order])
-        slices = max(2, min(max_cuts, hot_rows // slice_rows))
-        cuts, cut_count = _cuts(rows.where(is_hot).selectExpr(f"{position} AS position"), hot_rows, slices)
-        return cls(keys, order, is_hot, f"IF({is_hot}, {_rank_among(cuts, cut_count, position)}, 0)")
+        positions = rows.where(is_hot).selectExpr(f"{position} AS position")
+        sql_type = positions.schema["position"].dataType.simpleString()
+        levels = _halving_cuts(positions, hot_rows, depth)
+        return cls(
+            keys,
+            order,
+            is_hot,
+            position=f"cast({position} AS {sql_type})",
+            cut_levels=[f"from_json({literal('[' + ','.join(cuts) + ']')}, 'array<{sql_type}>')" for cuts in levels],
+            has_large_ties=len(set().union(*levels)) < sum(map(len, levels)),
+        )
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, which is 0 unless the key is hot. Each level of cuts is one step of a binary search."""
+        rows = rows.selectExpr("*", f"IF({self.is_hot}, {self.position}, NULL) AS _position", "0 AS _slice")
+        for cuts in self.cut_levels:
+            rows = rows.withColumn("_slice", F.expr(f"2 * _slice + IF(_position >= get({cuts}, _slice), 1, 0)"))
+        return rows.drop("_position")
 
     def running(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
         """Add one column per aggregate. With hot keys `rows` is read twice and must be deterministic."""
@@ -104,7 +124,7 @@ class SplitWindow:
             }
             return rows.select("*", *cols(**results))
 
-        sliced = rows.selectExpr("*", f"{self.slice_no} AS _slice")
+        sliced = self.with_slices(rows)
         same_slice = " AND ".join(f"{key} <=> _carry_{key}" for key in [*self.keys, "_slice"])
         results = {
             name: aggregate.merge.format(earlier=f"_before_{name}", later=within(aggregate, [*self.keys, "_slice"]))
@@ -177,19 +197,12 @@ def _hot_key_sizes(rows: DataFrame, key_hash: str, slice_rows: int, max_cuts: in
     return {key: round(count / fraction) for key, count in largest.items() if count >= 2 * sample_size / max_cuts}
 
 
-def _cuts(positions: DataFrame, row_count: int, slices: int) -> tuple[str, int]:
-    """A constant, sorted array of positions that parts the rows about evenly, and its length."""
-    wanted = slices * SAMPLES_PER_SLICE
-    sample = positions.sample(fraction=min(1.0, wanted / row_count), seed=2).orderBy("position").limit(2 * wanted)
+def _halving_cuts(positions: DataFrame, row_count: int, depth: int) -> list[list[str]]:
+    """Sampled positions as JSON, by level: the median, then the medians of both halves, and so on."""
+    wanted = 2**depth * SAMPLES_PER_SLICE
+    sample = positions.sample(fraction=wanted / max(wanted, row_count), seed=2).orderBy("position").limit(2 * wanted)
     texts = [text for (text,) in sample.selectExpr("to_json(position)").collect()]
-    step = max(1, len(texts) // slices)
-    chosen = texts[step::step]
-    array_type = f"array<{positions.schema['position'].dataType.simpleString()}>"
-    return f"from_json({literal('[' + ','.join(chosen) + ']')}, '{array_type}')", len(chosen)
-
-
-def _rank_among(cuts: str, cut_count: int, position: str) -> str:
-    """How many cuts lie at or before a position, by binary search."""
-    strides = literal([2**power for power in reversed(range(max(1, cut_count.bit_length())))])
-    advance = f"IF(get({cuts}, _found + _stride - 1) <= _position, _found + _stride, _found)"
-    return f"transform(array({position}), _position -> aggregate({strides}, 0, (_found, _stride) -> {advance}))[0]"
+    return [
+        [texts[len(texts) * part // 2**level] for part in range(1, 2**level, 2) if texts]
+        for level in range(1, depth + 1)
+    ]

@@ -39,7 +39,7 @@ def as_of(
     )
     over_facts = {name: type(aggregate)(f"_fact_{name}") for name, aggregate in aggregates.items()}
     window = SplitWindow.fit(union_all([asked, known]), keys, ["_at", "_probe"])
-    if window.is_hot:
+    if window.has_large_ties:
         # Facts of one instant cannot be told apart by a cut, so they are folded into one row.
         folded = {each.value: each.fold.format(each.value) for each in over_facts.values()}
         known = known.groupBy(*keys, "_at").agg(*cols(**folded))

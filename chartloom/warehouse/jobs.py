@@ -5,12 +5,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.functions.clinical import IN_EMERGENCY_SETTING
 from chartloom.functions.sql import literal
 from chartloom.operators.joins import union_all
 from chartloom.sources.extract import EXTRACT_TIME, Extract
 from chartloom.sources.layout import DATE_PARTITION, by_date, date_grain
-from chartloom.sources.scratch import new_folder
+from chartloom.sources.scratch import materialize, new_folder
 from chartloom.sources.store import open_store
 from chartloom.warehouse import csv_export, retention, star_schema, views
 
@@ -55,7 +54,7 @@ def encounter_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def ed_features_7d(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build the feature table of emergency visits: recent labs, recent procedures and demographics."""
     extract = Extract(spark, data_dir)
-    visits = extract.encounters.where(IN_EMERGENCY_SETTING)
+    visits = materialize(views.emergency_starts(extract.encounters))
     features = views.emergency_features(visits, extract.observations, extract.clinical_entries, extract.patients)
     output = by_date(features, "ed_start", date_grain(visits.count()), ["patient_id"])
     return open_store(spark, out, "ed-features").replace("ed_features", output).drop(DATE_PARTITION)

@@ -77,10 +77,11 @@ def test_a_whole_table_is_numbered_in_byte_order(session, count):
 def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark):
     rows = spark.range(600_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 5000) AS key")
     window = SplitWindow.fit(rows, ["key"], ["id"])
-    sizes = rows.selectExpr("key", f"{window.slice_no} AS slice").groupBy("key", "slice").count()
+    sizes = window.with_slices(rows).groupBy("key", "_slice").count()
     assert sizes.selectExpr("max(count)").first()[0] < 30_000
     assert window.running(rows, n=Sum("1")).where("key = -1 AND n != id / 3 + 1").isEmpty()
     assert SplitWindow.fit(rows.where("key >= 0"), ["key"], ["id"]).is_hot is None
+    assert SplitWindow.fit(rows, ["key"], ["greatest(id, 400000)"]).has_large_ties and not window.has_large_ties
 
 
 def test_top_rows_are_chosen_before_the_shuffle_too(spark):
