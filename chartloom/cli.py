@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -25,6 +26,7 @@ _OPTION_STYLES = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, built from its signature and docstring."""
     parser = argparse.ArgumentParser(prog="chartloom", description="Run a clinical data job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in catalog.jobs().items():
@@ -43,8 +45,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, then save or show its result."""
     options = vars(build_parser().parse_args(arguments))
     job, source, save = options.pop("job"), options.pop("source"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("chartloom").setLevel(logging.INFO)
     result = job(build_session(), source, **options)
     if save:
         result.write.parquet(save)

@@ -1,16 +1,18 @@
 """Jobs that each flatten staged resources into one relational table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.flatten.tables import FLAT_TABLES
-from chartloom.ingest.resources import current_resources
+from chartloom.ingest.resources import current_lines, staged_versions
 from chartloom.sources.extract import Extract
+from chartloom.sources.scratch import materialize
 
 
-def _flatten(table: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    return FLAT_TABLES[table].build(partial(current_resources, Extract(spark, data_dir).ndjson_lines))
+def _flatten(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a table with a single scan of staging, even if it joins several resource types."""
+    table = FLAT_TABLES[name]
+    current = current_lines(staged_versions(Extract(spark, data_dir).ndjson_lines, table.types))
+    return table.build(materialize(current) if len(table.inputs) > 1 else current)
 
 
 def flatten_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from chartloom.functions.documents import ITEM, RESOURCE, Fhir
 from chartloom.functions.numbers import one_decimal, truncate_to_cents
 from chartloom.functions.sql import cols, evaluate_once, first_match, literal, one_of, recode
+from chartloom.ingest.resources import parse_lines
 from chartloom.operators.joins import lookup
 
 # The code systems for clinical terms: SNOMED CT, and its stand-in in synthetic data.
@@ -348,8 +349,13 @@ class FlatTable:
     inputs: Sequence[Sequence[str]]
     dated_by: str | None = None
 
-    def build(self, resources_of: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
-        return self.function(*map(resources_of, self.inputs))
+    @property
+    def types(self) -> list[str]:
+        return sorted({kind for group in self.inputs for kind in group})
+
+    def build(self, current: DataFrame) -> DataFrame:
+        """The table, from `current_lines` that include its `types`. They are read once per argument."""
+        return self.function(*(parse_lines(current.where(one_of("resource_type", group))) for group in self.inputs))
 
 
 FLAT_TABLES = {

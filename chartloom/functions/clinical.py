@@ -48,6 +48,7 @@ IS_READING = is_finite("value_num")
 
 
 def is_living(now: datetime) -> str:
+    """Whether a patient had not died by a time; a date of death stands for its midnight."""
     return f"(death_date IS NULL OR death_date > {literal(now)})"
 
 

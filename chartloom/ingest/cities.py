@@ -16,21 +16,21 @@ IS_PATIENT_BUNDLE = """(endswith(file_name, '.json')
     AND NOT startswith(file_name, 'practitioner') AND NOT startswith(file_name, 'hospital'))"""
 
 
-def check_shares(shares: Mapping[str, int]) -> None:
+def _check_shares(shares: Mapping[str, int]) -> None:
     if sum(shares.values()) != 100 or min(shares.values()) < 0:
         raise ValueError(f"city shares must be percentages that total 100, not {dict(shares)}")
 
 
 def cyclic_city(number: str, shares: Mapping[str, int]) -> str:
     """The city of the bundle with a number from 1, meeting the shares within every hundred bundles."""
-    check_shares(shares)
+    _check_shares(shares)
     ends = accumulate(shares.values())
     return first_match((f"({number} - 1) % 100 < {end}", literal(city)) for city, end in zip(shares, ends))
 
 
 def assign_quotas(files: DataFrame, shares: Mapping[str, int] = CITY_SHARES) -> DataFrame:
     """Give each city one consecutive block of a run's bundles; the last city takes what remains."""
-    check_shares(shares)
+    _check_shares(shares)
     *leading, last = shares
     ends = accumulate((f"(run_size * {shares[city]} + 50) div 100" for city in leading), "{} + {}".format)
     city = first_match(((f"bundle_no <= {end}", literal(name)) for name, end in zip(leading, ends)), literal(last))

@@ -1,7 +1,11 @@
-"""Jobs that train a model, score later records, and publish the model with a JSON report on its quality."""
+"""Jobs that train a model, score later records, and publish the model with a JSON report on its quality.
+
+Pass the `model_path` of such a report to score with that model instead of training a new one.
+"""
 
 from datetime import UTC, date, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.sql import literal
@@ -13,6 +17,10 @@ from chartloom.sources.store import Commit, Output, open_store
 TRAINING_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
 
+def _saved(model_path: str | None) -> PipelineModel | None:
+    return PipelineModel.load(model_path) if model_path else None
+
+
 def _publish(commit: Commit, trained: visit_models.Trained) -> None:
     """Save the model under the commit's version. The table `quality` names its path."""
     path = commit.asset_path("model")
@@ -28,9 +36,10 @@ def admit_risk_model(
     out: str | None = None,
     now: datetime = EXTRACT_TIME,
     cutoff: datetime = TRAINING_CUTOFF,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Learn which emergency visits end in admission, and publish a risk tier for recent ones."""
-    trained = visit_models.admission_risk(Extract(spark, data_dir), cutoff)
+    trained = visit_models.admission_risk(Extract(spark, data_dir), cutoff, _saved(model_path))
     tiered = visit_models.with_tier(trained.scored)
     with open_store(spark, out, "admit-risk").commit() as commit:
         _publish(commit, trained)
@@ -39,10 +48,14 @@ def admit_risk_model(
 
 
 def stay_length_model(
-    spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    cutoff: datetime = TRAINING_CUTOFF,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Learn to predict the length of an inpatient stay at admission."""
-    trained = visit_models.stay_length(Extract(spark, data_dir), cutoff)
+    trained = visit_models.stay_length(Extract(spark, data_dir), cutoff, _saved(model_path))
     with open_store(spark, out, "stay-length").commit() as commit:
         _publish(commit, trained)
     return trained.scored
@@ -54,9 +67,10 @@ def readmission_model(
     out: str | None = None,
     now: datetime = EXTRACT_TIME,
     cutoff: datetime = TRAINING_CUTOFF,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Learn at discharge which inpatients will be back within 30 days."""
-    trained = visit_models.readmission_risk(Extract(spark, data_dir), cutoff, now)
+    trained = visit_models.readmission_risk(Extract(spark, data_dir), cutoff, now, _saved(model_path))
     with open_store(spark, out, "readmission").commit() as commit:
         _publish(commit, trained)
     return trained.scored.select("encounter_id", "readmitted", "risk")

@@ -1,4 +1,7 @@
-"""Predicting admission, length of stay and readmission with regularised linear models."""
+"""Predicting admission, length of stay and readmission with regularised linear models.
+
+Each of the three functions trains a model, unless it is given one that it trained earlier.
+"""
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -118,8 +121,7 @@ def _fit(
     return Pipeline(stages=stages).fit(training.selectExpr("*", f"double({label}) AS label"))
 
 
-def _classify(training: DataFrame, held_out: DataFrame, inputs: dict[str, str], outcome: str) -> Trained:
-    model = _fit(LogisticRegression(family="binomial"), training, inputs, outcome)
+def _classify(model: PipelineModel, held_out: DataFrame, outcome: str) -> Trained:
     # Rounding hides the last digits, which depend on the order in which tasks finish.
     scored = materialize(
         model.transform(held_out)
@@ -135,15 +137,16 @@ def _closed_stays(encounters: DataFrame) -> DataFrame:
     )
 
 
-def admission_risk(extract: Extract, cutoff: datetime) -> Trained:
+def admission_risk(extract: Extract, cutoff: datetime, model: PipelineModel | None = None) -> Trained:
     """Learn from emergency visits before `cutoff` which end in admission, and score the later ones."""
     visits = with_admission(extract.encounters.where(IS_EMERGENCY).select(*_VISIT), extract.encounters)
     examples = _examples(visits, extract, _AT_ARRIVAL, _END_OF_TRIAGE)
     earlier = f"start_ts < {literal(cutoff)}"
-    return _classify(examples.where(earlier), examples.where(f"NOT {earlier}"), _AT_ARRIVAL, "admitted")
+    model = model or _fit(LogisticRegression(family="binomial"), examples.where(earlier), _AT_ARRIVAL, "admitted")
+    return _classify(model, examples.where(f"NOT {earlier}"), "admitted")
 
 
-def readmission_risk(extract: Extract, cutoff: datetime, now: datetime) -> Trained:
+def readmission_risk(extract: Extract, cutoff: datetime, now: datetime, model: PipelineModel | None = None) -> Trained:
     """Learn at discharge who is back within 30 days. On both sides of `cutoff`, those days must be over."""
     horizon = timedelta(days=READMISSION_DAYS)
     closed, all_stays = _closed_stays(extract.encounters), extract.encounters.where(IS_INPATIENT)
@@ -155,17 +158,18 @@ def readmission_risk(extract: Extract, cutoff: datetime, now: datetime) -> Train
     examples = _examples(stays, extract, _AT_DISCHARGE, f"least({_END_OF_TRIAGE}, stop_ts)")
     training = examples.where(f"stop_ts < {literal(cutoff - horizon)}")
     held_out = examples.where(f"stop_ts >= {literal(cutoff)} AND stop_ts < {literal(now - horizon)}")
-    return _classify(training, held_out, _AT_DISCHARGE, "readmitted")
+    model = model or _fit(LogisticRegression(family="binomial"), training, _AT_DISCHARGE, "readmitted")
+    return _classify(model, held_out, "readmitted")
 
 
-def stay_length(extract: Extract, cutoff: datetime) -> Trained:
+def stay_length(extract: Extract, cutoff: datetime, model: PipelineModel | None = None) -> Trained:
     """Learn from stays that ended before `cutoff` how long one lasts, and predict those that start later.
 
     Fitting the logarithm aims at the typical length rather than the mean, which suits absolute error.
     """
     examples = _examples(_closed_stays(extract.encounters), extract, _AT_ARRIVAL, _END_OF_TRIAGE)
     training = examples.where(f"stop_ts < {literal(cutoff)}")
-    model = _fit(LinearRegression(solver="l-bfgs"), training, _AT_ARRIVAL, "ln(1 + actual_days)")
+    model = model or _fit(LinearRegression(solver="l-bfgs"), training, _AT_ARRIVAL, "ln(1 + actual_days)")
     scored = materialize(
         model.transform(examples.where(f"start_ts >= {literal(cutoff)}")).selectExpr(
             "encounter_id", "actual_days", "round(greatest(expm1(prediction), 0), 6) AS predicted_days"
@@ -183,6 +187,7 @@ def stay_length(extract: Extract, cutoff: datetime) -> Trained:
 
 
 def with_tier(scored: DataFrame) -> DataFrame:
+    """Add the `tier` that each risk falls in."""
     tier = first_match((f"risk >= {literal(least)}", literal(name)) for name, least in RISK_TIERS)
     return scored.select("*", *cols(tier=tier))
 

@@ -47,10 +47,14 @@ class Sum(Aggregate):
 
 
 class Min(Aggregate):
+    """The least value, which may be a struct."""
+
     fold, merge = "min({})", "least({earlier}, {later})"
 
 
 class Max(Aggregate):
+    """The greatest value, which may be a struct."""
+
     fold, merge = "max({})", "greatest({earlier}, {later})"
 
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
-from chartloom.functions.clinical import IS_LAB
+from chartloom.functions.clinical import ENTRY_KINDS, IS_LAB
 from chartloom.functions.sql import cols
 from chartloom.operators.joins import union_all
 from chartloom.sources.concurrency import run_together
@@ -86,10 +86,19 @@ def load_runs(store: TableStore, pattern: str, line_end: str = "\n") -> None:
 
 def warehouse_table(store: TableStore, name: str) -> DataFrame:
     """A loaded table by name. Each entry kind, such as `condition`, is a table in a folder of `entries`."""
-    if store.has(name):
-        return store.read(name)
-    entries = store.read("entries")
-    return entries.where(entries.kind == name).drop("kind")
+    return store.read(name) if store.has(name) else _of_kind(store.read("entries"), name)
+
+
+def register_tables(store: TableStore, prefix: str = "warehouse_") -> None:
+    """Offer the tables to SQL as temporary views, such as `warehouse_patients` and `warehouse_condition`."""
+    tables = {name: store.read(name) for name in store.names()}
+    tables |= {kind: _of_kind(tables["entries"], kind) for kind in ENTRY_KINDS}
+    for name, table in tables.items():
+        table.createOrReplaceTempView(prefix + name)
+
+
+def _of_kind(entries: DataFrame, kind: str) -> DataFrame:
+    return entries.where(entries.kind == kind).drop("kind")
 
 
 def load_summary(store: TableStore) -> DataFrame:

@@ -1,36 +1,30 @@
 """From staged resources to the full set of relational tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from chartloom.flatten.tables import FLAT_TABLES
 from chartloom.functions.sql import cols, literal, one_of
-from chartloom.ingest.resources import current_lines, parse_lines, staged_versions
+from chartloom.ingest.resources import current_lines
 from chartloom.operators.joins import union_all
 from chartloom.sources.layout import by_date, date_grain
 from chartloom.sources.store import Output, TableStore, open_store
 
+FLATTENED_TYPES = sorted({kind for table in FLAT_TABLES.values() for kind in table.types})
+
 
-def build_tables(store: TableStore, lines: DataFrame) -> None:
-    """Replace all flat tables in one commit.
+def build_tables(store: TableStore, versions: DataFrame) -> None:
+    """Replace all flat tables, in one commit, from `resource_versions`.
 
     Staging is scanned and deduplicated once, into a scratch table from which each flat table reads
     only the partitions of its own resource types.
     """
-    types = sorted({kind for table in FLAT_TABLES.values() for group in table.inputs for kind in group})
-    versions = staged_versions(lines).where(one_of("resource_type", types))
-    current = open_store(store.spark, None, "current").replace(
-        "lines", Output(current_lines(versions), ["resource_type"])
-    )
+    newest = current_lines(versions.where(one_of("resource_type", FLATTENED_TYPES)))
+    current = open_store(store.spark, None, "current").replace("lines", Output(newest, ["resource_type"]))
     counts = dict(current.groupBy("resource_type").count().collect())
 
-    def resources_of(wanted: Sequence[str]) -> DataFrame:
-        return parse_lines(current.where(one_of("resource_type", wanted)))
-
     with store.commit() as commit:
         for name, table in FLAT_TABLES.items():
-            rows = table.build(resources_of)
+            rows = table.build(current)
             grain = date_grain(sum(counts.get(kind, 0) for kind in table.inputs[0]))
             commit.replace(name, by_date(rows, table.dated_by, grain, ["patient_id"]) if table.dated_by else rows)
 

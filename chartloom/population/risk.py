@@ -17,6 +17,8 @@ from chartloom.functions.times import age_years
 
 
 class BySex(NamedTuple):
+    """A constant or table that differs between men and women."""
+
     male: object
     female: object
 

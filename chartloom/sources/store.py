@@ -8,6 +8,7 @@ earlier versions stay available.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from chartloom.sources.concurrency import run_together
 from chartloom.sources.filesystem import Folder
 from chartloom.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Output:
@@ -71,7 +74,7 @@ class Commit:
         kept = [folder for folder in self.store.folders(name) if not folder.endswith(replaced)]
         self._add(name, output, kept, track_partitions=True)
 
-    def _add(self, name: str, output: Output | DataFrame, kept: list[str], track_partitions=False) -> None:
+    def _add(self, name: str, output: Output | DataFrame, kept: list[str], track_partitions: bool = False) -> None:
         if name in self.writes:
             raise ValueError(f"table {name!r} is written twice in one commit")
         self.writes[name] = _Write(output if isinstance(output, Output) else Output(output), kept, track_partitions)
@@ -127,6 +130,7 @@ class TableStore:
         state = json.dumps({"tables": tables, "steps": sorted(all_steps)})
         self._commits.create_text(f"{commit.version:08d}.json", state)
         self.version, self._tables, self._steps = commit.version, tables, all_steps
+        log.info("published %s as version %d of %s", ", ".join(commit.writes), self.version, self.path)
 
     def replace(self, name: str, output: Output | DataFrame) -> DataFrame:
         """Create or replace one table, and read it back."""

@@ -7,8 +7,8 @@ import pytest
 from chartloom import Extract, TableStore
 from chartloom.ingest import bundles, cities, jobs, patients
 from chartloom.plans import bundle_intake
-from chartloom.plans.jobs import bundles_to_patients
-from tests.support import plain_ingest
+from chartloom.plans.jobs import bundles_to_patients, bundles_to_relational
+from tests.support import plain_flatten, plain_ingest
 from tests.support.plain_json import grouped
 from tests.support.tables import NOW, assert_same_rows, frame, read_rows, rows_of, stored, write_extract
 
@@ -74,6 +74,14 @@ def test_intake_resumes_after_a_stop_and_picks_up_new_runs(spark, awkward_dir, t
         assert_same_rows(bundles_to_patients(spark, landed, out), plain_ingest.patients_of_bundles(files))
 
 
+def test_bundles_reach_the_relational_tables(spark, medium_dir, tmp_path, out):
+    files = read_rows(medium_dir, "bundle_files")
+    converted = plain_ingest.converted_bundles(files, {})
+    lines = [{"file_path": "a.ndjson", "line_bytes": line["resource"].encode()} for line in converted]
+    expected = plain_flatten.staging_to_relational(write_extract(tmp_path / "lines", ndjson_lines=lines))
+    assert_same_rows(bundles_to_relational(spark, land_bundles(tmp_path / "in", files), out), expected)
+
+
 def test_landed_files_are_staged_once(spark, awkward_dir, tmp_path, out):
     lines = sorted(read_rows(awkward_dir, "ndjson_lines"), key=lambda line: line["line_no"])
     for run in [*grouped(lines, lambda line: line["run_id"]).values(), []]:

@@ -5,7 +5,6 @@ from statistics import fmean, stdev
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from chartloom.models import jobs
 from tests.support import plain_scores
@@ -41,7 +40,9 @@ def test_admission_risk(spark, large_dir, out):
     assert all(row["tier"] == ["low", "medium", "high"][(row["risk"] >= 0.2) + (row["risk"] >= 0.5)] for row in rows)
     insights = stored(spark, out, "insights")
     assert len(insights) == len(rows) and not any(insight_violations(insight["value"]) for insight in insights)
-    assert PipelineModel.load(stored(spark, out, "quality")[0]["model_path"]).stages
+    saved_model = stored(spark, out, "quality")[0]["model_path"]
+    assert_same_rows(jobs.admit_risk_model(spark, large_dir, out, model_path=saved_model), rows)
+    assert stored(spark, out, "quality")[0]["model_version"] == 2
 
 
 def test_admission_risk_ignores_what_came_after_triage(spark, medium_dir, tmp_path):

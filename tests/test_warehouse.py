@@ -41,6 +41,7 @@ def test_csv_runs_load_without_loss_and_bad_rows_are_quarantined(spark, awkward_
         "required value missing": 1,
     }
     assert not spark.table("primary_care").isEmpty()
+    assert spark.table("warehouse_condition").count() == counts["condition"]
 
 
 def test_csv_export_honours_lists_and_appends(spark, small_dir, out):
