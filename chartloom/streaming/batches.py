@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from chartloom.functions.sql import one_of
 from chartloom.sources.concurrency import spread
+from chartloom.sources.filesystem import Folder
 from chartloom.sources.layout import clustered
 from chartloom.sources.store import Commit, TableStore, no_rows
 
@@ -19,16 +20,25 @@ def run_stream(
     A batch's writes and its number are published in one commit. When Spark offers a batch again
     after a crash, it is therefore either skipped or applied from scratch.
     """
+    owner = f"stream:{apply.__name__}"
+    # Either mistake would make Spark's batch numbers mean other input than the ones on record.
+    if store.applied("batch:0") and not store.applied(owner):
+        raise ValueError(f"{store.path} is kept by another streaming job")
+    if store.applied("batch:0") and not Folder(store.spark, store.path).exists("_stream"):
+        raise FileNotFoundError(f"{store.path} has lost its record of the input it has read")
 
     def apply_once(batch: DataFrame, batch_id: int | str) -> None:
         step = f"batch:{batch_id}"
         if not store.applied(step):
-            with store.commit(step) as commit:
+            with store.commit(step, owner) as commit:
                 apply(commit, spread(batch))
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.path}/_stream")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.start().awaitTermination()
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if not store.names():
         # Nothing has arrived yet; an empty batch still gives readers the tables they expect.
         apply_once(no_rows(store.spark, stream.schema), "none")
