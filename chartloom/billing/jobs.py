@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.billing import claims, coverage, enrolment, pricing, statements, summaries
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import broadcast_if_few, lookup
 from chartloom.population.burden import life_years
 from chartloom.sources.extract import EXTRACT_TIME, Extract
 from chartloom.sources.layout import csv_files
@@ -69,7 +69,9 @@ def claim_headers(spark: SparkSession, data_dir: str, now: datetime = EXTRACT_TI
     extract = Extract(spark, data_dir)
     # A balance depends on the patient's other claims through the deductible, but on nobody else's.
     owing = extract.encounters.where(f"NOT {statements.is_settled(now)}").select("patient_id").distinct()
-    lines = lookup(_lines(extract, _periods(extract)), owing, ["patient_id"], "left_semi")
+    lines = lookup(
+        _lines(extract, _periods(extract)), broadcast_if_few(materialize(owing)), ["patient_id"], "left_semi"
+    )
     totals = claims.claim_totals(claims.adjudicate(lines, extract.payers))
     return statements.claim_headers(extract.encounters, extract.clinical_entries, extract.patients, totals, now)
 

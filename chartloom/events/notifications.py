@@ -6,7 +6,7 @@ from chartloom.events.routing import TOPICS, Topics, topic_for, with_routing_fie
 from chartloom.functions.documents import RESOURCE, Json, parse_strict
 from chartloom.functions.sql import cols, evaluate_once, first_match
 from chartloom.ingest.resources import current_lines, parse_lines
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import broadcast_if_few, lookup
 from chartloom.sources.scratch import materialize
 
 # A payload with all of these keys is an envelope that came back around; routing it again would loop.
@@ -64,8 +64,8 @@ def _with_resource(decoded: DataFrame, versions: DataFrame) -> DataFrame:
     if not decoded.isStreaming:
         # A batch names a small part of the store, and only that part need be shuffled.
         decoded = materialize(decoded)
-        wanted = decoded.where("names_resource").select("named_type", "named_id").distinct()
-        versions = lookup(versions, wanted.toDF(*key), key, "left_semi")
+        wanted = decoded.where("names_resource").select("named_type", "named_id").toDF(*key).distinct()
+        versions = lookup(versions, broadcast_if_few(wanted), key, "left_semi")
     by_name = current_lines(versions).toDF("named_type", "named_id", "line_bytes")
     fetched = parse_lines(lookup(decoded, by_name, ["named_type", "named_id"]), "fetched")
     resource = first_match([("is_echo", "NULL"), ("names_resource", "fetched")], otherwise="enclosed")

@@ -1,7 +1,7 @@
 """Turning patient bundles into localised, time-stamped NDJSON."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from chartloom.functions.sql import cols, evaluate_once, first_match, literal, o
 from chartloom.functions.times import utc_text
 from chartloom.ingest.cities import CITY_SHARES, IS_PATIENT_BUNDLE, cyclic_city
 from chartloom.ingest.resources import DOCUMENT
+from chartloom.operators.joins import broadcast_if_few, lookup
 from chartloom.operators.ordered import numbered
 from chartloom.sources.files import number_lines, read_bundle_files
 from chartloom.sources.filesystem import Folder
@@ -18,6 +19,9 @@ from chartloom.sources.layout import text_lines
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit, TableStore
 
+# A line is compared only with the bundles that reach into its page of the shard.
+_PAGE_LINES = 1024
+
 _ENTRY = Json("entry")
 _ENTRY_RESOURCES = (
     f"transform(filter({DOCUMENT.items('entry')}, entry -> {_ENTRY.is_object('resource')}),"
@@ -128,9 +132,10 @@ def convert_bundles(
     inspected = materialize(inspect_files(files))
     index = materialize(index_bundles(inspected.where("skip_reason IS NULL").drop("skip_reason"), bundles_per_shard))
     texts = files.where("file_text IS NOT NULL").select("file_path", "file_text")
-    bundles = texts.join(index, "file_path").repartition("run_id", "shard")
+    bundles = texts.join(broadcast_if_few(index), "file_path").repartition("run_id", "shard")
     lines = bundle_lines(bundles, now, locale).sortWithinPartitions("run_id", "shard", "bundle_no", "line_no")
-    commit.append("ndjson", text_lines(lines, "line", ["run_id", "shard"]))
+    # The index counts lines per shard, so no session setting may split a shard into several files.
+    commit.append("ndjson", replace(text_lines(lines, "line", ["run_id", "shard"]), options={"maxRecordsPerFile": "0"}))
     commit.append("bundle_index", index)
     commit.append("skipped_files", inspected.where("skip_reason IS NOT NULL").drop("line_count").hint("rebalance"))
 
@@ -150,15 +155,12 @@ def convert_new_runs(store: TableStore, bundles_dir: str, now: datetime, locale:
 def converted_lines(store: TableStore, runs: Sequence[str]) -> DataFrame:
     """Read runs of written NDJSON back: run_id, the bundle's file_path and bundle_no, line_no, line_bytes."""
     in_runs = one_of("run_id", runs)
-    written = number_lines(store.read("ndjson").where(in_runs)).withColumnRenamed("line_no", "shard_line")
-    origins = (
-        store.read("bundle_index")
-        .where(f"{in_runs} AND line_count > 0")
-        .selectExpr("*", "explode(sequence(1, line_count)) AS line_no")
-        .selectExpr("*", "lines_before + line_no AS shard_line")
-    )
-    return written.join(origins, ["run_id", "shard", "shard_line"]).selectExpr(
-        "run_id", "file_path", "bundle_no", "line_no", "binary(value) AS line_bytes"
+    written = number_lines(store.read("ndjson").where(in_runs)).selectExpr("*", f"line_no div {_PAGE_LINES} AS page")
+    pages = f"sequence(lines_before div {_PAGE_LINES}, (lines_before + line_count) div {_PAGE_LINES})"
+    index = store.read("bundle_index").where(in_runs).selectExpr("*", f"explode({pages}) AS page")
+    in_bundle = "line_no - lines_before BETWEEN 1 AND line_count"
+    return lookup(written, index, ["run_id", "shard", "page"], "inner", in_bundle).selectExpr(
+        "run_id", "file_path", "bundle_no", "int(line_no - lines_before) AS line_no", "binary(value) AS line_bytes"
     )
 
 

@@ -1,6 +1,7 @@
 """Jobs that check, convert and stage FHIR files."""
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,15 @@ log = logging.getLogger(__name__)
 
 
 def bundles_to_ndjson(
-    spark: SparkSession, bundles_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME
+    spark: SparkSession,
+    bundles_dir: str,
+    out: str | None = None,
+    now: datetime = EXTRACT_TIME,
+    city_shares: Mapping[str, int] = cities.CITY_SHARES,
 ) -> DataFrame:
     """Convert the bundle files in each run folder to NDJSON, and describe every written line."""
     store = open_store(configure(spark), out, "ndjson")
-    runs = bundles.convert_new_runs(store, bundles_dir, now)
+    runs = bundles.convert_new_runs(store, bundles_dir, now, bundles.Locale(city_shares))
     return bundles.describe_lines(bundles.converted_lines(store, runs))
 
 
@@ -87,6 +92,8 @@ def bundle_load_report(spark: SparkSession, data_dir: str, out: str | None = Non
     return saved.selectExpr("* EXCEPT (errors)", "array_join(errors.file_name, '|') AS first_errors")
 
 
-def assign_city_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_city_quotas(
+    spark: SparkSession, data_dir: str, city_shares: Mapping[str, int] = cities.CITY_SHARES
+) -> DataFrame:
     """Spread each run's patient bundles over cities in consecutive blocks that meet the quotas."""
-    return cities.assign_quotas(Extract(spark, data_dir).bundle_files)
+    return cities.assign_quotas(Extract(spark, data_dir).bundle_files, city_shares)

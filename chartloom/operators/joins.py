@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.sql import literal
 
+# This many rows of ids or paths take some tens of megabytes.
+MAX_BROADCAST_ROWS = 300_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a narrow table that is cheap to read, and have it broadcast only if it is small.
+
+    Spark guesses the size of such a table from the large ones it came from. Adaptive execution would
+    notice the truth only after the other side of the join had been written to the shuffle.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:
     """Join on equal `keys`, and on `where`, in a way that lets adaptive execution split a hot key.

@@ -10,7 +10,7 @@ import pytest
 from chartloom import configure
 from chartloom.operators.graphs import ancestors, connected_components
 from chartloom.operators.groups import exact_quantiles, paginate
-from chartloom.operators.joins import band_lookup, lookup
+from chartloom.operators.joins import MAX_BROADCAST_ROWS, band_lookup, broadcast_if_few, lookup
 from chartloom.operators.ordered import Last, Max, Min, SplitWindow, Sum, numbered, running, top_per_key
 from chartloom.operators.spatial import with_nearby_sites
 from chartloom.operators.temporal import as_of, count_recent, disjoint_spans, join_intervals
@@ -175,6 +175,12 @@ def test_a_hot_key_is_split_in_a_lookup_against_an_aggregate(spark):
     assert "skew=true" in plan_of(total)
 
 
+@pytest.mark.parametrize(("count", "join"), [(MAX_BROADCAST_ROWS, "Broadcast"), (MAX_BROADCAST_ROWS + 1, "SortMerge")])
+def test_only_a_table_of_few_rows_is_broadcast(spark, count, join):
+    many = spark.range(10_000_000)
+    assert join in plan_of(lookup(many, broadcast_if_few(many.where(f"id < {count}")), ["id"], "left_anti"))
+
+
 def test_band_lookup_falls_back_on_defaults(spark):
     people = frame(spark, "gender string, age int", [("F", 17), ("F", 18), ("F", 66), ("M", 17), (None, None)])
     table = frame(

@@ -10,7 +10,7 @@ from chartloom.plans import csv_warehouse
 from chartloom.plans.jobs import load_csv_warehouse, publish_record_set
 from chartloom.sources.layout import csv_files
 from chartloom.warehouse import jobs, views
-from tests.support.tables import assert_same_rows, frame, read_rows, run_sql, stored
+from tests.support.tables import assert_same_rows, frame, read_rows, run_sql, stored, write_extract
 
 
 def test_csv_runs_load_without_loss_and_bad_rows_are_quarantined(spark, awkward_dir, tmp_path, out):
@@ -55,6 +55,19 @@ def test_csv_export_honours_lists_and_appends(spark, small_dir, out):
     assert Counter(jobs.export_csv_tables(spark, small_dir, out, **choice, append=True).collect()) == first + first
 
 
+def test_csv_text_is_cleaned_and_never_quoted(spark, tmp_path):
+    # The damaged text is made up for the test.
+    patient = {
+        "patient_id": "#1",
+        "first_name": "\x01 a\x00b\u00a0\x00",
+        "last_name": " ,\n",
+        "street": 'x\\"y"',
+        "city": "a,\r\nb",
+    }
+    (line,) = jobs.export_csv_tables(spark, write_extract(tmp_path, patients=[patient])).collect()
+    assert line.csv_line == '#1,,,a\x00b\u00a0,,,x\\"y",a  b'
+
+
 def test_patient_keys_depend_on_the_id_alone(spark, small_dir, out):
     patients = read_rows(small_dir, "patients")
     crosswalk = jobs.patient_dimension(spark, small_dir, out)
