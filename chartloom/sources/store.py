@@ -13,10 +13,11 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from chartloom.functions.sql import quoted
 from chartloom.sources.concurrency import run_together
@@ -35,12 +36,16 @@ class Output:
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def is_by_day(self) -> bool:
+        """Whether the rows are partitioned by one date, so that days can be read and replaced singly."""
+        return [self.rows.schema[name].dataType for name in self.partition_by] == [DateType()]
+
 
 @dataclass(frozen=True)
 class _Write:
     output: Output
     kept_folders: list[str]
-    track_partitions: bool = False
 
 
 class Commit:
@@ -64,20 +69,17 @@ class Commit:
         """Create the table, or add rows to it."""
         self._add(name, output, self.store.folders(name))
 
-    def replace_partitions(self, name: str, output: Output, values: Iterable[object]) -> None:
-        """Replace the partitions with the given dates or numbers, which must hold all the new rows.
-
-        The table must have one partition column and be written by this method only.
-        """
-        (column,) = output.partition_by
-        replaced = tuple(f"/{column}={value}" for value in values)
-        kept = [folder for folder in self.store.folders(name) if not folder.endswith(replaced)]
-        self._add(name, output, kept, track_partitions=True)
+    def replace_days(self, name: str, output: Output, days: Iterable[date]) -> None:
+        """Replace some days of a table that is partitioned by day. All new rows must lie in those days."""
+        if not output.is_by_day:
+            raise ValueError(f"table {name!r} is not partitioned by one date")
+        replaced = set(self.store.folders(name, days))
+        self._add(name, output, [folder for folder in self.store.folders(name) if folder not in replaced])
 
-    def _add(self, name: str, output: Output | DataFrame, kept: list[str], track_partitions: bool = False) -> None:
+    def _add(self, name: str, output: Output | DataFrame, kept: list[str]) -> None:
         if name in self.writes:
             raise ValueError(f"table {name!r} is written twice in one commit")
-        self.writes[name] = _Write(output if isinstance(output, Output) else Output(output), kept, track_partitions)
+        self.writes[name] = _Write(output if isinstance(output, Output) else Output(output), kept)
 
 
 class TableStore:
@@ -104,16 +106,18 @@ class TableStore:
         """Whether a commit has recorded this step. Jobs ask so that they never repeat work."""
         return step in self._steps
 
-    def folders(self, name: str) -> list[str]:
-        """The folders under `<path>/<name>/` that hold the table's current files."""
-        return self._tables[name]["folders"] if self.has(name) else []
+    def folders(self, name: str, days: Iterable[date] | None = None) -> list[str]:
+        """The folders under `<path>/<name>/` that hold the table's current files, or those of some days."""
+        endings = "" if days is None else tuple(f"={day}" for day in days)
+        return [folder for folder in self._tables.get(name, {}).get("folders", ()) if folder.endswith(endings)]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, days: Iterable[date] | None = None) -> DataFrame:
+        """A table, or some `days` of one that is partitioned by day; other days are then not even listed."""
         if not self.has(name):
             raise KeyError(f"no table {name!r} in {self.path}")
         table, base = self._tables[name], f"{self.path}/{name}"
         schema = StructType.fromJson(table["schema"])
-        paths = [f"{base}/{folder}" for folder in table["folders"]]
+        paths = [f"{base}/{folder}" for folder in self.folders(name, days)]
         if not paths:
             return no_rows(self.spark, schema)
         files = self.spark.read.load(paths, table["format"], schema, basePath=base, **table["options"])
@@ -141,7 +145,7 @@ class TableStore:
     def _save(self, name: str, folder: str, write: _Write) -> dict:
         output, target = write.output, f"{self.path}/{name}/{folder}"
         output.rows.write.save(target, output.format, partitionBy=list(output.partition_by) or None, **output.options)
-        if write.track_partitions:
+        if output.is_by_day:
             written = [f"{folder}/{partition}" for partition in Folder(self.spark, target).names()]
         elif output.partition_by and not Folder(self.spark, target).has_partitions():
             written = []

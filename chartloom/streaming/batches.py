@@ -61,7 +61,7 @@ def unseen_messages(messages: DataFrame, store: TableStore, table: str) -> DataF
     """
     if not store.has(table):
         return messages
-    seen = store.read(table).where(one_of("received_day", days_in(messages, "date(received_at)")))
+    seen = store.read(table, days_in(messages, "date(received_at)"))
     return messages.join(seen.select("message_id"), "message_id", "left_anti")
 
 
@@ -70,8 +70,8 @@ def with_neighbours(days: Iterable[date], step: int) -> list[date]:
     return sorted({day + timedelta(shift) for day in days for shift in (0, step)})
 
 
-def replace_days(
+def rewrite_days(
     commit: Commit, name: str, rows: DataFrame, day: str, days: Sequence[date], sort_by: Sequence[str]
 ) -> None:
     """Rewrite some days of a table from `rows`, which must be complete for those days."""
-    commit.replace_partitions(name, clustered(rows.where(one_of(day, days)), [day], sort_by), days)
+    commit.replace_days(name, clustered(rows.where(one_of(day, days)), [day], sort_by), days)

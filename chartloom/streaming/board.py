@@ -13,7 +13,7 @@ from chartloom.operators.joins import lookup, union_all
 from chartloom.operators.ordered import numbered, top_per_key
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit, Output
-from chartloom.streaming.batches import days_in, replace_days
+from chartloom.streaming.batches import days_in, rewrite_days
 from chartloom.streaming.event_log import absorb
 
 # The stage that each topic puts a patient in, in the order of a visit.
@@ -37,7 +37,7 @@ def update_board(commit: Commit, messages: DataFrame) -> None:
     moves = envelopes_on(messages, list(STAGES)).select(*EVENT_IDENTITY, "topic", "patient_ref", "facility", "bed_ref")
     change = absorb(commit, moves)
     if not commit.store.has("board"):
-        replace_days(commit, "board", latest_moves(change.accepted), "event_day", change.days, ["patient_ref"])
+        rewrite_days(commit, "board", latest_moves(change.accepted), "event_day", change.days, ["patient_ref"])
         return
 
     board = commit.store.read("board")
@@ -50,7 +50,7 @@ def update_board(commit: Commit, messages: DataFrame) -> None:
         candidates.append(lookup(change.events, uprooted, ["patient_ref"], "left_semi"))
     fresh = materialize(latest_moves(union_all(candidates)))
     updated = fresh.unionByName(board.join(concerned, "patient_ref", "left_anti"))
-    replace_days(commit, "board", updated, "event_day", days_in(fresh.unionByName(shown), "event_day"), ["patient_ref"])
+    rewrite_days(commit, "board", updated, "event_day", days_in(fresh.unionByName(shown), "event_day"), ["patient_ref"])
 
 
 def current_stages(board: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from chartloom.operators.ordered import top_per_key
 from chartloom.sources.layout import clustered
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit
-from chartloom.streaming.batches import day_of, days_in, replace_days, unseen_messages
+from chartloom.streaming.batches import day_of, days_in, rewrite_days, unseen_messages
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ def absorb(commit: Commit, envelopes: DataFrame) -> EventChange:
         displaced = rivals.join(accepted.select("event_key"), "event_key", "left_semi")
         events = accepted.unionByName(stored.join(displaced.select("event_key"), "event_key", "left_anti"))
     days = days_in(accepted.unionByName(displaced), "event_day")
-    replace_days(commit, "events", events, "event_day", days, ["key_day"])
+    rewrite_days(commit, "events", events, "event_day", days, ["key_day"])
     return EventChange(events, accepted, displaced, days)
 
 

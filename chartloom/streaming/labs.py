@@ -11,7 +11,7 @@ from chartloom.functions.times import MINUTE, elapsed
 from chartloom.operators.ordered import Min
 from chartloom.operators.temporal import as_of
 from chartloom.sources.store import Commit
-from chartloom.streaming.batches import replace_days, with_neighbours
+from chartloom.streaming.batches import rewrite_days, with_neighbours
 from chartloom.streaming.event_log import absorb
 
 DUE_HOURS = 4
@@ -38,7 +38,7 @@ def update_orders(commit: Commit, messages: DataFrame) -> None:
     # An order placed before midnight can get its result on the day after.
     days = with_neighbours(change.days, -1)
     orders = match_results(change.events.where(one_of("event_day", with_neighbours(days, 1))))
-    replace_days(commit, "orders", orders, "order_day", days, ["ordered_at"])
+    rewrite_days(commit, "orders", orders, "order_day", days, ["ordered_at"])
 
 
 def order_status(orders: DataFrame, now: datetime) -> DataFrame:

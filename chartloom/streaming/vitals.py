@@ -8,7 +8,7 @@ from chartloom.events.routing import TOPICS
 from chartloom.functions.documents import Fhir, parse_strict
 from chartloom.functions.sql import cols, evaluate_once, one_of
 from chartloom.sources.store import Commit
-from chartloom.streaming.batches import day_of, replace_days, with_neighbours
+from chartloom.streaming.batches import day_of, rewrite_days, with_neighbours
 from chartloom.streaming.event_log import absorb
 
 
@@ -45,7 +45,7 @@ def update_windows(commit: Commit, messages: DataFrame, minutes: int = 15, slide
     readings = change.events.where(one_of("event_day", with_neighbours(days, 1)))
     windows = window_statistics(readings, minutes, slide_minutes)
     dated = windows.select("*", *cols(window_day=day_of("window_start")))
-    replace_days(commit, "windows", dated, "window_day", days, ["facility", "code", "window_start"])
+    rewrite_days(commit, "windows", dated, "window_day", days, ["facility", "code", "window_start"])
 
 
 def watermarked_windows(bus: DataFrame, lateness: str, minutes: int = 15, slide_minutes: int = 5) -> DataFrame:

@@ -1,3 +1,4 @@
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -35,13 +36,15 @@ def test_earlier_versions_stay_readable(spark, out):
     assert TableStore(spark, out, version=1).read("numbers").count() == 2
 
 
-def test_only_the_named_partitions_are_replaced(spark, out):
-    store = TableStore(spark, out)
-    for numbers, parts in ((spark.range(0), []), (spark.range(30), range(15)), (spark.range(30, 31), [0, 1])):
+def test_single_days_are_replaced_and_read(spark, out):
+    store, days = TableStore(spark, out), [date(2025, 1, day) for day in (1, 2, 3)]
+    for numbers, replaced in ((spark.range(0), []), (spark.range(6), days), (spark.range(6, 7), days[:2])):
+        dated = numbers.selectExpr("id", "make_date(2025, 1, 1 + id % 3) AS day")
         with store.commit() as commit:
-            commit.replace_partitions("numbers", Output(numbers.selectExpr("id", "id % 15 AS part"), ["part"]), parts)
-        assert store.read("numbers").columns == ["id", "part"]
-    assert ids(spark, out) == [number for number in range(31) if number not in (0, 15, 1, 16)]
+            commit.replace_days("numbers", Output(dated, ["day"]), replaced)
+        assert store.read("numbers").columns == ["id", "day"]
+    assert ids(spark, out) == [2, 5, 6]
+    assert store.read("numbers", days[:2]).collect() == [(6, days[0])]
 
 
 def test_a_second_writer_is_refused(spark, out):
