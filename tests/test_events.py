@@ -42,6 +42,7 @@ def route(spark, bodies, **options):
 
 
 def test_routing_scenarios(spark):
+    # All messages, the broken ones included, are made up for the test.
     scenarios = [
         (observation(category="laboratory"), "results.final.v1"),
         (observation(category="laboratory", status="amended"), "results.prelim"),

@@ -46,6 +46,7 @@ def test_only_exactly_one_json_value_parses(spark):
 
 
 def test_strict_parsing_agrees_with_python_on_randomly_damaged_json(spark):
+    # The document and its damage are made up for the test.
     draw = random.Random(1)
     intact = '{"a":[1,-0.5e+3,true,null,{}],"b\\n":"x\\u00e9é"}'.encode()
     scraps = [
