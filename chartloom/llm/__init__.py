@@ -7,10 +7,3 @@ Operators take a table of `doc_id` and `text`. Unless one says otherwise:
 - other columns are ignored, whatever their names, and filters hand them on unchanged;
 - an empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,5 +1,6 @@
 """Steps that the corpus operators share: row identity, batches of bounded size, and stored intermediates."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +21,11 @@ BATCH_BYTES = 2 * 2**20
 Columns = Mapping[str, object]
 
 
+def vocabulary_file(name: str, folder: str | None = None) -> str:
+    """The path of a public tokenizer's file. The folder defaults to the environment's TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def row_key(docs: DataFrame) -> Column:
     """A hash of id and text, which tells apart the rows that share an id or have none."""
     return F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("string"))

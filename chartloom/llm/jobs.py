@@ -1,18 +1,52 @@
-"""The corpus operators with their production settings, over a folder of Parquet tables."""
+"""The corpus operators with their production settings, over a folder of Parquet tables.
+
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `benchmark`
+(item_id, text) and `pages` (page_id, html). Models never learn from the quarter of the ids that is held out.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.llm import cover_anchors, parity_join, sparse_suffixes
+from chartloom.llm import (
+    cover_anchors,
+    decontamination,
+    html_text,
+    language_id,
+    licenses,
+    packing,
+    parity_join,
+    quality,
+    sparse_suffixes,
+)
+from chartloom.llm.corpus import vocabulary_file
 from chartloom.llm.streaming_dedup import CopyIndex
 from chartloom.session import configure
 from chartloom.sources.concurrency import spread
 from chartloom.sources.scratch import new_folder
 
+HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 4 = 2, false)"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(configure(spark).read.parquet(f"{folder}/{name}.parquet"))
 
 
+def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The test items, as questions and answers."""
+    return decontamination.as_questions(spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def learn_languages(docs: DataFrame, tokenizers: str | None = None) -> language_id.LanguageModel:
+    """A language model from the documents that are labelled and not held out."""
+    pieces = language_id.read_pieces(vocabulary_file("piece_bpe_32k.model", tokenizers))
+    return language_id.train(docs.where(f"NOT {HELD_OUT}"), pieces)
+
+
+def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The place of each piece of each document in sequences of 2,048 tokens, with a checksum for its tokens."""
+    pieces = packing.token_pieces(docs, vocabulary_file("word_bpe_49k.json", tokenizers))
+    return packing.pack(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"))
+
+
 def _cut_report(cut: DataFrame) -> DataFrame:
     single_spaced = r"trim(regexp_replace(text, '[\\x09-\\x0D ]{2,}|[\\x09-\\x0D]', ' '))"
     return cut.selectExpr(
@@ -25,13 +59,43 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return _cut_report(cover_anchors.remove_repeats(read_table(spark, folder, "documents")))
 
 
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, and how plainly."""
+    return decontamination.leak_report(read_table(spark, folder, "documents"), read_benchmark(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being of good quality, learned from the labels."""
+    docs = read_table(spark, folder, "documents")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(f"NOT {HELD_OUT}")
+    model = quality.train(docs, labels.selectExpr("doc_id", "quality AS label"), metadata=["n_chars"])
+    return model.score(docs).selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.7D) AS predicted")
+
+
+def language_predictions(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's likeliest language, learned from the documents that state theirs."""
+    docs = read_table(spark, folder, "documents")
+    predictions = learn_languages(docs, tokenizers).predict(docs)
+    return predictions.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score")
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 50 words or more that a smaller id holds."""
     return _cut_report(sparse_suffixes.remove_repeats(read_table(spark, folder, "documents")))
 
 
+def best_fit_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's tokens go in training sequences of 2,048 tokens."""
+    return packing_plan(read_table(spark, folder, "documents"), tokenizers)
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The title and visible text of each web page."""
+    return html_text.extract_text(read_table(spark, folder, "pages"))
+
+
 def exact_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Which row stays of each group of equal texts. A later run with the same `out` reads only new files."""
+    """Which row stays of each group of equal texts. A later run with the same `out` takes in only new files."""
     index = CopyIndex(configure(spark), f"{folder}/documents.parquet", out or new_folder(spark, "copies"))
     decisions = index.catch_up().decisions()
     return decisions.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(sha256)) AS text_sha256")
@@ -40,3 +104,17 @@ def exact_dedup(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, linked by a Jaccard similarity of 0.75 on shingles of five words."""
     return parity_join.near_copy_groups(read_table(spark, folder, "documents")).drop("row_key")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or whose notice it holds."""
+    return licenses.scan(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_base",
+        "first_word",
+        "last_word",
+        "array_join(base_labels, ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )

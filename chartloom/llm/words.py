@@ -4,6 +4,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from chartloom.llm.arrays import offsets, owners, ranges, scrambled
@@ -20,6 +21,17 @@ def text_bytes(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def folded(texts: pa.Array) -> pa.Array:
+    """Texts in valid UTF-8 and without case, with spaces for Latin-1, typographic and CJK punctuation."""
+    caseless = pa.array([text.decode(errors="replace").casefold() for text in text_bytes(texts)], pa.large_string())
+    return pc.replace_substring_regex(caseless, r"[\x{A0}\x{A1}«»¿\x{2000}-\x{206F}\x{3000}-\x{3003}]", " ")
+
+
+def find(values: pa.Array | np.ndarray, among: pa.Array) -> np.ndarray:
+    """The place of each value among some others, or -1."""
+    return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)
+
+
 class Words:
     """All words of some texts, in order. A word is a run of bytes that are not `separators`.
 
