@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
@@ -41,10 +42,32 @@ def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:size] > 0
 
 
-def numbered(keys: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each key, equal for equal keys, and whether this is the key's first appearance."""
-    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
-    return numbers, np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of 64-bit keys. Presorting them with their index in the low bits makes it five times faster."""
+    low_bits = (1 << len(keys).bit_length()) - 1
+    nearly = np.sort(keys & ~low_bits | np.arange(len(keys))) & low_bits
+    return nearly[np.argsort(keys[nearly], kind="stable")]
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct keys in order of appearance: each key's number, and whether it is the first to have it."""
+    order = stable_order(keys)
+    opens, is_first = np.ones(len(keys), bool), np.empty(len(keys), bool)
+    opens[1:] = np.diff(keys[order]) != 0
+    is_first[order] = opens
+    numbers = np.cumsum(is_first) - 1
+    repeats = np.flatnonzero(~opens)
+    numbers[order[repeats]] = numbers[order[np.flatnonzero(opens)[repeats - np.arange(len(repeats)) - 1]]]
+    return numbers, is_first
+
+
+def numbered_tuples(keys: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`numbered` for keys of several columns, of which the first nearly always decides."""
+    numbers, is_first = numbered(keys)
+    for column in more:
+        if (column != column[is_first][numbers]).any():
+            numbers, is_first = numbered(numbers << 32 | numbered(column)[0])
+    return numbers, is_first
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -61,6 +84,6 @@ def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets(sizes).astype(np.int32), values)
 
 
-def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def from_lists(lists: pa.ListArray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The elements and sizes of an Arrow column of lists. A null list is empty."""
-    return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().fill_null(0).to_numpy()
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False), pc.list_value_length(lists).fill_null(0).to_numpy()

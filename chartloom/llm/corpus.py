@@ -16,7 +16,9 @@ from chartloom.operators.joins import broadcast_if_few
 from chartloom.sources.scratch import new_folder
 
 # A task works on about this much text at a time, or on one text if that is longer.
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 2**20
+# Steps whose cost goes by distinct words gain from larger batches.
+LARGE_BATCH_BYTES = 4 * 2**20
 
 Columns = Mapping[str, object]
 
@@ -45,19 +47,26 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(named, same_row, "left_anti")
 
 
+def as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(columns[field.name], field.type) for field in fields], fields)
+
+
 def map_batches(
-    rows: DataFrame, step: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str, text: str = "text"
+    rows: DataFrame,
+    step: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    text: str = "text",
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Run `step` on batches of about `BATCH_BYTES` of `text`. It yields the columns of `schema` by name."""
-    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * BATCH_BYTES)
+    """Run `step` on batches with about `batch_bytes` of `text`. It yields the columns of `schema` by name."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2 * LARGE_BATCH_BYTES)
     result = StructType.fromDDL(schema)
     fields = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slabs(pc.binary_length(batch[text]).fill_null(0).to_numpy(), BATCH_BYTES):
-                for columns in step(batch[part]):
-                    yield pa.record_batch([pa.array(columns[field.name], field.type) for field in fields], fields)
+            for part in slabs(pc.binary_length(batch[text]).fill_null(0).to_numpy(), batch_bytes):
+                yield from (as_batch(columns, fields) for columns in step(batch[part]))
 
     return rows.mapInArrow(run, result)
 

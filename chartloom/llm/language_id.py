@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from chartloom.functions.sql import cols, literal
 from chartloom.llm.arrays import numbered, owners, ranges, slabs
-from chartloom.llm.corpus import Columns, keyed, map_batches, stored, without
+from chartloom.llm.corpus import LARGE_BATCH_BYTES, Columns, keyed, map_batches, stored, without
 from chartloom.llm.words import Words, find, folded
 
 UNDETERMINED = "und"
@@ -128,7 +128,8 @@ class LanguageModel:
         is `und` with a score of 0. A tie goes to the first language by name. An empty table gives no rows.
         """
         texts = keyed(docs).selectExpr("*", r"text RLIKE '\\p{L}' AS has_letter")
-        return map_batches(texts, self._predict, "doc_id bigint, row_key bigint, lang_pred string, score double")
+        schema = "doc_id bigint, row_key bigint, lang_pred string, score double"
+        return map_batches(texts, self._predict, schema, batch_bytes=LARGE_BATCH_BYTES)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.65, languages: Sequence[str] = ()) -> DataFrame:
         """The rows, with all their columns, that reach `min_score` in a language, or in one of `languages`."""

@@ -13,6 +13,8 @@ group of near copies in linear work. Only members that are then still unconnecte
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 from chartloom.functions.sql import cols
 from chartloom.llm.arrays import as_lists, numbered, offsets, ranges, scrambled
 from chartloom.llm.corpus import Columns, keyed, map_batches, stored, without
-from chartloom.llm.words import Words, text_bytes
+from chartloom.llm.parcels import count_routes, map_routes, parcel_schema, parcels
+from chartloom.llm.words import Words, find, text_bytes
 from chartloom.operators.graphs import connected_components
 from chartloom.operators.joins import lookup
 
@@ -49,8 +52,13 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, threshold: float =
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
     rule = _Similarity(shingle_words, *Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     texts = keyed(docs).withColumn("text_key", F.expr("substr(unhex(sha2(text, 256)), 1, 16)"))
-    sized = map_batches(texts, rule.sizes, "doc_id bigint, row_key bigint, text_key binary, n_shingles bigint")
-    rooted = stored(_with_root(sized, _connect(texts.select("text_key", "text"), rule)).drop("text_key"), "rooted")
+    schema = (
+        "doc_id bigint, row_key bigint, text_key binary, n_shingles bigint,"
+        " sketches array<struct<id bigint, spare bigint>>"
+    )
+    measured = stored(map_batches(texts, rule.measures, schema), "measures")
+    roots = _connect(texts.select("text_key", "text"), measured, rule)
+    rooted = stored(_with_root(measured, roots).drop("text_key", "sketches"), "rooted")
     leaders = rooted.groupBy("root").agg(*cols(leader="min(struct(doc_id IS NULL, doc_id, row_key))"))
     return lookup(rooted, leaders, ["root"]).selectExpr(
         "doc_id",
@@ -66,9 +74,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
     return without(docs, near_copy_groups(docs, shingle_words, threshold).where("NOT kept"))
 
 
-def _connect(texts: DataFrame, rule: "_Similarity") -> DataFrame:
+def _connect(texts: DataFrame, measured: DataFrame, rule: "_Similarity") -> DataFrame:
     """The `node` and `root` of every text that is connected to one with a lesser key."""
-    buckets = stored(_buckets(texts, rule), "buckets")
+    buckets = stored(_buckets(texts, measured, rule), "buckets")
     involved = lookup(texts, buckets.select("text_key").distinct(), ["text_key"], "inner").dropDuplicates(["text_key"])
     sketched = stored(
         map_batches(involved, rule.bit_sketches, "text_key binary, text string, size bigint, bits array<bigint>"),
@@ -85,35 +93,53 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return known.withColumn("root", F.coalesce("root", "text_key"))
 
 
-def _buckets(texts: DataFrame, rule: "_Similarity") -> DataFrame:
+def _buckets(texts: DataFrame, measured: DataFrame, rule: "_Similarity") -> DataFrame:
     """The cell, text_key and size of texts that share one of their rarest cells, and the bucket's `hub`.
 
     All texts order cells alike, by how many hold them and then by value. So the first cell that two similar
-    texts share is among the d + 1 first of both. The hub is the member with the fewest cells of its own.
+    texts share is among the d + 1 first of both. The hub is the member that shares the most for its size.
     """
+    n_routes = count_routes(texts)
     cells = map_batches(
         texts.sortWithinPartitions("text_key"),
-        rule.cells,
-        "salted bigint, salt bigint, common boolean, text_key binary, size int, band int, n_cells int, spare int",
+        partial(rule.cells, n_routes=n_routes),
+        parcel_schema(cell="bigint", sketch="bigint", common="boolean"),
     )
-    counted = cells.selectExpr(
-        "*",
-        "count(*) OVER (PARTITION BY salted) AS holders",
-        "bool_or(common) OVER (PARTITION BY salted) AS common_anywhere",
+    by_sketch = map_routes(
+        cells,
+        n_routes,
+        partial(_count_holders, n_routes=n_routes),
+        parcel_schema(cell="bigint", sketch="bigint", holders="int"),
     )
-    shared = "collect_set(struct(IF(common_anywhere, 1L << 62, holders) AS holders, salted ^ salt AS cell))"
-    rarest = (
-        counted.where("holders > 1 OR common_anywhere")
-        .groupBy("text_key", "size", "band", "n_cells", "spare")
-        .agg(*cols(shared=f"sort_array({shared}, false).cell"))
-        .where("size(shared) > spare")
-        .selectExpr("text_key", "size", "n_cells - size(shared) AS n_own", "slice(shared, spare + 1, n_cells) AS cells")
+    shared = stored(map_routes(by_sketch, n_routes, _commonest_first, "id bigint, cells array<bigint>"), "shared-cells")
+    sketches = measured.selectExpr("text_key", "n_shingles AS size", "inline(sketches)").distinct()
+    members = (
+        shared.join(sketches, "id")
+        .selectExpr("text_key", "size", "slice(cells, int(spare) + 1, size(cells)) AS cells")
+        .selectExpr("explode(cells) AS cell", "text_key", "size", "size(cells) / size AS sharing")
     )
-    members = stored(rarest, "rarest-cells").selectExpr("explode(cells) AS cell", "text_key", "size", "n_own")
-    hubs = members.groupBy("cell").agg(*cols(hub="min(struct(n_own, text_key)).text_key", n_members="count(*)"))
+    hubs = members.groupBy("cell").agg(*cols(hub="max(struct(sharing, text_key)).text_key", n_members="count(*)"))
     return lookup(members, hubs.where("n_members > 1"), ["cell"], "inner").select("cell", "text_key", "size", "hub")
 
 
+def _count_holders(cell: np.ndarray, sketch: np.ndarray, common: np.ndarray, n_routes: int) -> Columns:
+    """Send back to its sketch each cell that several distinct texts hold, with their number."""
+    group, _ = numbered(cell)
+    repeated = np.flatnonzero((np.bincount(group)[group] > 1) | common)
+    distinct = repeated[numbered(cell[repeated] ^ sketch[repeated])[1]]
+    holders = np.bincount(group[distinct], minlength=len(cell))
+    holders[group[common]] = np.iinfo(np.int32).max
+    shared = distinct[holders[group[distinct]] > 1]
+    return parcels(sketch[shared], n_routes, cell=cell[shared], sketch=sketch[shared], holders=holders[group[shared]])
+
+
+def _commonest_first(cell: np.ndarray, sketch: np.ndarray, holders: np.ndarray) -> Columns:
+    distinct = np.flatnonzero(numbered(cell ^ sketch)[1])
+    order = distinct[np.lexsort((cell[distinct], -holders[distinct], sketch[distinct]))]
+    ids, sizes = np.unique(sketch[order], return_counts=True)
+    return {"id": ids, "cells": as_lists(cell[order], sizes)}
+
+
 def _unconnected_pairs(members: DataFrame, rule: "_Similarity") -> DataFrame:
     """The pairs of fitting sizes that share a bucket but not yet a root.
 
@@ -145,6 +171,20 @@ def _linked(pairs: DataFrame, sketched: DataFrame, rule: "_Similarity") -> DataF
     return stored(links, "links")
 
 
+class _Sketches(NamedTuple):
+    """The sketches of some `rows` in one band, with each cell's position mixed into its value.
+
+    Empty cells come last in the order, so they are `offered` only if d + 1 cannot be reached without them. Of
+    the offered cells, `spare` may be left out. Should two `ids` collide, both texts only keep more cells.
+    """
+
+    rows: np.ndarray
+    ids: np.ndarray
+    cells: np.ndarray
+    offered: np.ndarray
+    spare: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Similarity:
     """The work on batches of texts, for a threshold of `numerator` over `denominator`."""
@@ -171,47 +211,48 @@ class _Similarity:
         _, distinct = numbered(hashes + rows)
         return hashes[distinct], np.bincount(rows[distinct], minlength=len(texts))
 
-    def sizes(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        yield dict(zip(batch.column_names, batch.columns), n_shingles=self._shingles(batch["text"])[1])
-
-    def cells(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """The cells of each text's sketch, for its own band and every band that a larger partner may be in.
-
-        Empty cells come last in the order, and are given only if d + 1 cannot be reached without them. All
-        but one copy of a common cell are salted, so that it does not crowd the task that counts it.
-        """
-        batch = batch.filter(numbered(batch["text_key"])[1])
-        hashes, sizes = self._shingles(batch["text"])
+    def _sketches(self, batch: pa.RecordBatch, hashes: np.ndarray, sizes: np.ndarray) -> Iterator["_Sketches"]:
+        """Band by band, the sketches of the texts that lie in it or may have a larger partner there."""
         largest_partner = sizes * self.denominator // self.numerator
         own_band, last_band = (np.maximum(_bits_needed(size), _FIRST_BAND) for size in (sizes, largest_partner))
+        short_keys = np.frombuffer(b"".join(batch["text_key"].to_pylist()), "<i8")[::2]
         for band in range(_FIRST_BAND, last_band.max() + 1):
             rows = np.flatnonzero((sizes > 0) & (own_band <= band) & (band <= last_band))
             width = int(_CELLS_PER_DIFFERENCE * self._most_differences(2 << band)) + 1
             shingles = hashes[ranges(offsets(sizes)[rows], sizes[rows])]
-            sketches = np.zeros((len(rows), width), np.int64)
+            cells = np.zeros((len(rows), width), np.int64)
             slots = np.repeat(np.arange(len(rows)) * width, sizes[rows]) + ((shingles & 0x7FFFFFFF) * width >> 31)
-            np.bitwise_xor.at(sketches.reshape(-1), slots, shingles)
+            np.bitwise_xor.at(cells.reshape(-1), slots, shingles)
 
             needed = self._most_differences(sizes[rows] + np.minimum(largest_partner[rows], 1 << band)) + 1
-            given = sketches != 0
-            lacking = needed - given.sum(axis=1)
-            for row in np.flatnonzero(lacking > 0):
-                given[row, np.flatnonzero(~given[row])[: lacking[row]]] = True
-            holder, position = np.nonzero(given)
-            values = sketches[given] ^ scrambled(position + (band << 40))
-            group, is_first = numbered(values)
-            common = np.bincount(group)[group] >= _COMMON_IN_BATCH
-            salt = np.where(common & ~is_first, np.arange(len(values)), 0)
-            yield {
-                "salted": values ^ salt,
-                "salt": salt,
-                "common": common,
-                "text_key": batch["text_key"].take(rows[holder]),
-                "size": sizes[rows][holder],
-                "band": np.full(len(values), band),
-                "n_cells": given.sum(axis=1)[holder],
-                "spare": np.maximum(-lacking, 0)[holder],
-            }
+            offered = cells != 0
+            spare = offered.sum(axis=1) - needed
+            for row in np.flatnonzero(spare < 0):
+                offered[row, np.flatnonzero(~offered[row])[: -spare[row]]] = True
+            placed = cells ^ scrambled(np.arange(width) + (band << 40))
+            yield _Sketches(rows, short_keys[rows] + band, placed, offered, np.maximum(spare, 0))
+
+    def measures(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+        """Each text's number of shingles, and the id and spare cells of each of its sketches."""
+        hashes, sizes = self._shingles(batch["text"])
+        bands = [(band.rows, band.ids, band.spare) for band in self._sketches(batch, hashes, sizes)]
+        rows, ids, spare = map(np.concatenate, zip(*bands))
+        sketches = pa.StructArray.from_arrays([ids, spare], ["id", "spare"]).take(np.argsort(rows, kind="stable"))
+        per_text = as_lists(sketches, np.bincount(rows, minlength=len(batch)))
+        yield dict(zip(batch.column_names, batch.columns), n_shingles=sizes, sketches=per_text)
+
+    def cells(self, batch: pa.RecordBatch, n_routes: int) -> Iterator[Columns]:
+        """Parcels of the offered cells. All but one copy of a common cell are salted, so as not to crowd a task."""
+        batch = batch.take(find(batch["text_key"].unique(), batch["text_key"]))
+        bands = [
+            (band.cells[band.offered], np.repeat(band.ids, band.offered.sum(axis=1)))
+            for band in self._sketches(batch, *self._shingles(batch["text"]))
+        ]
+        cell, sketch = map(np.concatenate, zip(*bands))
+        group, is_first = numbered(cell)
+        common = np.bincount(group)[group] >= _COMMON_IN_BATCH
+        keys = np.where(common & ~is_first, cell ^ sketch, cell)
+        yield parcels(keys, n_routes, cell=cell, sketch=sketch, common=common)
 
     def bit_sketches(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """A sketch of four to eight bits per shingle, in which each shingle flips one."""

@@ -185,7 +185,7 @@ def _features(batch: pa.RecordBatch, buckets: int) -> Features:
     words = Words(batch["text"], lower_ascii=True)
     levels = np.clip(_statistics(words)[:, :, None] * _LEVELS - np.arange(_LEVELS), 0, 1)
     word_buckets = (words.digests[0] % buckets).astype(np.int64)
-    cells, counts = np.unique(words.rows * buckets + word_buckets[words.codes], return_counts=True)
+    cells, counts = np.unique(words.rows * buckets + word_buckets, return_counts=True)
     hashes, n_hashes = from_lists(batch["metadata"])
     parts = (
         (*np.divmod(np.arange(levels.size), _N_DENSE), levels.ravel()),
@@ -206,7 +206,7 @@ def _statistics(words: Words) -> np.ndarray:
     def share(rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(rows, weights, n_texts) / n_words
 
-    word, is_new_word = numbered(words.rows * len(words.vocabulary) + words.codes)
+    word, is_new_word = numbered(words.digests[0].view(np.int64) + words.rows)
     pairs, triples = words.run_starts(2), words.run_starts(3)
     _, is_new_triple = numbered(words.run_hashes(triples, 3) + words.rows[triples])
     lengths = words.ends - words.starts

@@ -14,6 +14,8 @@ ASCII_NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isal
 
 # Odd bases of the two rolling hashes, which together make a 128-bit digest.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
+_SHORT_WORD = 15
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def text_bytes(texts: pa.Array) -> list[bytes]:
@@ -40,22 +42,18 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, separators: bytes = WHITE_SPACE, lower_ascii: bool = False):
-        self.texts = text_bytes(texts)
-        self.data = b" ".join([b"", *self.texts, b""])
+        self.texts, self.separators = text_bytes(texts), separators
+        joined = b" ".join([b"", *self.texts, b" " * _SHORT_WORD])
+        self.data = joined.lower() if lower_ascii else joined
         self.text_starts = offsets(np.array([len(text) + 1 for text in self.texts], np.int64)) + 1
         in_word = np.frombuffer(self.data.translate(bytes(byte not in separators for byte in range(256))), bool)
-        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-        self.starts, self.ends = edges[::2], edges[1::2]
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        self.starts, self.ends = edges[::2] + 1, edges[1::2] + 1
         self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
 
-        letters = (self.data.lower() if lower_ascii else self.data).translate(None, separators)
-        buffers = [None, pa.py_buffer(offsets(self.ends - self.starts)), pa.py_buffer(letters)]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers).dictionary_encode()
-        self.vocabulary, self.codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-
     def __len__(self) -> int:
-        return len(self.codes)
+        return len(self.starts)
 
     @cached_property
     def rows(self) -> np.ndarray:
@@ -68,10 +66,12 @@ class Words:
         return ranges(0, self.counts)
 
     @cached_property
-    def digests(self) -> np.ndarray:
-        """Two independent 64-bit hashes of each word of the vocabulary, as two rows."""
-        joined = b"".join(map(xxhash.xxh3_128_digest, self.vocabulary.to_pylist()))
-        return np.frombuffer(joined, "<u8").reshape(-1, 2).T.copy()
+    def vocabulary(self) -> pa.Array:
+        return self._encoded.dictionary
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        return self._encoded.indices.to_numpy().astype(np.int64)
 
     def run_starts(self, length: int) -> np.ndarray:
         """The words at which a run of `length` words of one text begins."""
@@ -82,5 +82,24 @@ class Words:
         base = _BASES[half]
         powers, inverses = (np.full(len(self), factor, np.uint64).cumprod() for factor in (base, pow(base, -1, 2**64)))
         sums = np.zeros(len(self) + 1, np.uint64)
-        np.cumsum(self.digests[half][self.codes] * powers, out=sums[1:])
+        np.cumsum(self.digests[half] * powers, out=sums[1:])
         return scrambled((sums[starts + lengths] - sums[starts]) * inverses[starts])
+
+    @cached_property
+    def digests(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two 64-bit hashes of each word. A short word's bytes and length fit in them, and are only scrambled."""
+        sizes = self.ends - self.starts
+        eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        head = eight_bytes[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)]
+        tail = eight_bytes[self.starts + 8] & _LOW_BYTES[np.clip(sizes - 8, 0, 7)] | sizes.view(np.uint64) << 56
+        long = np.flatnonzero(sizes > _SHORT_WORD)
+        spelt = (self.data[start:end] for start, end in zip(self.starts[long].tolist(), self.ends[long].tolist()))
+        head[long], tail[long] = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spelt)), "<u8").reshape(-1, 2).T
+        first = scrambled(head ^ scrambled(tail).view(np.uint64)).view(np.uint64)
+        return first, scrambled(tail ^ first).view(np.uint64)
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        letters = self.data.translate(None, self.separators)
+        buffers = [None, pa.py_buffer(offsets(self.ends - self.starts)), pa.py_buffer(letters)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).dictionary_encode()
