@@ -7,10 +7,12 @@ are joined on their d + 1 rarest cells, within bands of similar size, which keep
 Candidates must then pass the Hamming bound on a sketch of one-bit cells, and a comparison of their words.
 
 A bucket is not expanded into all its pairs. Its members first meet its most typical text, which connects a
-group of near copies in linear work. Only members that are then still unconnected meet each other.
+group of near copies in linear work. Where that leaves a bucket undecided, its texts are sketched again with a
+cell per shingle. Such cells tell on which side a difference lies, so a variant that strays too far from all the
+others is ruled out without meeting them, and only the pairs that could still link are compared.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -36,6 +38,9 @@ _CELLS_PER_DIFFERENCE = 1.75
 # A cell that this many texts of one batch share counts as common without being counted further.
 _COMMON_IN_BATCH = 16
 
+# The values of some cells, and the id of the sketch that holds each.
+_Cells = tuple[np.ndarray, np.ndarray]
+
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
     """Group the documents that chains of links connect; two link if their Jaccard similarity reaches `threshold`.
@@ -76,7 +81,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
 def _connect(texts: DataFrame, measured: DataFrame, rule: "_Similarity") -> DataFrame:
     """The `node` and `root` of every text that is connected to one with a lesser key."""
-    buckets = stored(_buckets(texts, measured, rule), "buckets")
+    buckets = stored(_buckets(_shared_cells(texts, rule.offered_cells), measured), "buckets")
     involved = lookup(texts, buckets.select("text_key").distinct(), ["text_key"], "inner").dropDuplicates(["text_key"])
     sketched = stored(
         map_batches(involved, rule.bit_sketches, "text_key binary, text string, size bigint, bits array<bigint>"),
@@ -84,7 +89,9 @@ def _connect(texts: DataFrame, measured: DataFrame, rule: "_Similarity") -> Data
     )
     spokes = buckets.where("text_key != hub").select("hub", "text_key")
     roots = connected_components(_linked(spokes, sketched, rule))
-    further = _linked(_unconnected_pairs(_with_root(buckets.drop("hub"), roots), rule), sketched, rule)
+    undecided = _undecided(_with_root(buckets, roots)).join(sketched.drop("bits"), "text_key")
+    undecided = stored(undecided.withColumn("id", F.monotonically_increasing_id()), "undecided")
+    further = _linked(_open_pairs(_shared_cells(undecided, rule.single_cells), undecided, rule), sketched, rule)
     return roots if further.isEmpty() else connected_components(roots.union(further))
 
 
@@ -93,33 +100,32 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return known.withColumn("root", F.coalesce("root", "text_key"))
 
 
-def _buckets(texts: DataFrame, measured: DataFrame, rule: "_Similarity") -> DataFrame:
-    """The cell, text_key and size of texts that share one of their rarest cells, and the bucket's `hub`.
+def _shared_cells(texts: DataFrame, cells_of: Callable[[pa.RecordBatch], _Cells]) -> DataFrame:
+    """The `id` of each sketch and those of its `cells` that another holds too, the commonest first.
 
-    All texts order cells alike, by how many hold them and then by value. So the first cell that two similar
-    texts share is among the d + 1 first of both. The hub is the member that shares the most for its size.
+    All sketches order cells alike, by how many hold them and then by value. So the rarest cell that two
+    similar texts share is among the d + 1 rarest of both.
     """
     n_routes = count_routes(texts)
-    cells = map_batches(
+    by_cell = map_batches(
         texts.sortWithinPartitions("text_key"),
-        partial(rule.cells, n_routes=n_routes),
+        lambda batch: [_send_cells(*cells_of(batch), n_routes)],
         parcel_schema(cell="bigint", sketch="bigint", common="boolean"),
     )
     by_sketch = map_routes(
-        cells,
+        by_cell,
         n_routes,
         partial(_count_holders, n_routes=n_routes),
         parcel_schema(cell="bigint", sketch="bigint", holders="int"),
     )
-    shared = stored(map_routes(by_sketch, n_routes, _commonest_first, "id bigint, cells array<bigint>"), "shared-cells")
-    sketches = measured.selectExpr("text_key", "n_shingles AS size", "inline(sketches)").distinct()
-    members = (
-        shared.join(sketches, "id")
-        .selectExpr("text_key", "size", "slice(cells, int(spare) + 1, size(cells)) AS cells")
-        .selectExpr("explode(cells) AS cell", "text_key", "size", "size(cells) / size AS sharing")
-    )
-    hubs = members.groupBy("cell").agg(*cols(hub="max(struct(sharing, text_key)).text_key", n_members="count(*)"))
-    return lookup(members, hubs.where("n_members > 1"), ["cell"], "inner").select("cell", "text_key", "size", "hub")
+    return stored(map_routes(by_sketch, n_routes, _commonest_first, "id bigint, cells array<bigint>"), "shared-cells")
+
+
+def _send_cells(cell: np.ndarray, sketch: np.ndarray, n_routes: int) -> Columns:
+    """All but one copy of a common cell are salted, so that it does not crowd the task that counts it."""
+    group, is_first = numbered(cell)
+    common = np.bincount(group)[group] >= _COMMON_IN_BATCH
+    return parcels(np.where(common & ~is_first, cell ^ sketch, cell), n_routes, cell=cell, sketch=sketch, common=common)
 
 
 def _count_holders(cell: np.ndarray, sketch: np.ndarray, common: np.ndarray, n_routes: int) -> Columns:
@@ -140,19 +146,53 @@ def _commonest_first(cell: np.ndarray, sketch: np.ndarray, holders: np.ndarray)
     return {"id": ids, "cells": as_lists(cell[order], sizes)}
 
 
-def _unconnected_pairs(members: DataFrame, rule: "_Similarity") -> DataFrame:
-    """The pairs of fitting sizes that share a bucket but not yet a root.
+def _buckets(shared: DataFrame, measured: DataFrame) -> DataFrame:
+    """The cell and text_key of texts that share one of their d + 1 rarest cells, and the bucket's `hub`.
+
+    The hub is the member that shares the most for its size.
+    """
+    sketches = measured.selectExpr("text_key", "n_shingles", "inline(sketches)").distinct()
+    members = (
+        shared.join(sketches, "id")
+        .selectExpr("text_key", "n_shingles", "slice(cells, int(spare) + 1, size(cells)) AS cells")
+        .selectExpr("explode(cells) AS cell", "text_key", "size(cells) / n_shingles AS sharing")
+    )
+    hubs = members.groupBy("cell").agg(*cols(hub="max(struct(sharing, text_key)).text_key", n_members="count(*)"))
+    return lookup(members, hubs.where("n_members > 1"), ["cell"], "inner").select("cell", "text_key", "hub")
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """The text_key and root of the texts in buckets that still have more than one root."""
+    mixed = members.select("cell", "root").distinct().groupBy("cell").count().where("count > 1")
+    return lookup(members, mixed, ["cell"], "left_semi").select("text_key", "root").distinct()
+
+
+def _open_pairs(shared: DataFrame, texts: DataFrame, rule: "_Similarity") -> DataFrame:
+    """From cells of one shingle, the pairs with different roots that could link if this were their rarest.
 
-    The largest group of a bucket stands on one side of the join only, so it never meets itself.
+    They then share at most the `rest` of either: that cell and the commoner ones. Partners are sought by size,
+    and the largest group of a bucket stands on one side of the join only, so no hopeless pair is ever formed.
     """
-    groups = members.groupBy("cell", "root").count()
-    mixed = groups.groupBy("cell").agg(*cols(largest="max(struct(count, root)).root", n_groups="count(*)"))
-    open_members = stored(lookup(members, mixed.where("n_groups > 1"), ["cell"], "inner"), "open-buckets")
-    others = open_members.where("root != largest").selectExpr(
-        "cell", "text_key AS other_key", "size AS other_size", "root AS other_root"
+    members = (
+        shared.join(texts.drop("text"), "id")
+        .selectExpr("text_key", "size", "root", "posexplode(cells) AS (commoner, cell)")
+        .selectExpr("cell", "text_key", "size", "root", "commoner + 1 AS rest")
+        .where(rule.reachable("rest", "size + rest"))
+    )
+    members = stored(members, "open-buckets")
+    mixed = (
+        members.groupBy("cell", "root", "size")
+        .count()
+        .groupBy("cell")
+        .agg(*cols(largest="max(struct(count, root)).root", sizes="collect_set(size)", mixed="min(root) != max(root)"))
+        .where("mixed")
+    )
+    fitting = f"filter(sizes, partner -> {rule.reachable('least(rest, partner)', 'size + partner')})"
+    others = lookup(members, mixed, ["cell"], "inner", "root != largest").select(
+        "cell", "largest", *cols(other_key="text_key", other_size="size", other_root="root", size=f"explode({fitting})")
     )
-    wanted = f"(root = largest OR root < other_root) AND {rule.allows('abs(size - other_size)')}"
-    return lookup(open_members, others, ["cell"], "inner", wanted).select("text_key", "other_key")
+    wanted = f"(root = largest OR root < other_root) AND {rule.reachable('rest', 'size + other_size')}"
+    return lookup(members, others, ["cell", "size"], "inner", wanted).select("text_key", "other_key")
 
 
 def _linked(pairs: DataFrame, sketched: DataFrame, rule: "_Similarity") -> DataFrame:
@@ -161,10 +201,11 @@ def _linked(pairs: DataFrame, sketched: DataFrame, rule: "_Similarity") -> DataF
     width = "least(size(bits), size(other_bits))"
     differing = f"bits[i] ^ other_bits[i] ^ coalesce(get(bits, i + {width}), get(other_bits, i + {width}), 0)"
     distance = f"aggregate(sequence(0, {width} - 1), 0L, (total, i) -> total + bit_count({differing}))"
+    most_shared = f"(size + other_size - {distance}) div 2"
     others = sketched.toDF("other_key", "other_text", "other_size", "other_bits")
     half_known = lookup(pairs.toDF("text_key", "other_key").distinct(), sketched.drop("text"), ["text_key"], "inner")
     close = lookup(half_known, others, ["other_key"], "inner").where(
-        f"greatest(size(bits), size(other_bits)) > 2 * {width} OR {rule.allows(distance)}"
+        f"greatest(size(bits), size(other_bits)) > 2 * {width} OR {rule.reachable(most_shared, 'size + other_size')}"
     )
     both = lookup(close.select("text_key", "other_key", "other_text"), sketched, ["text_key"], "inner")
     links = map_batches(both.drop("size", "bits"), rule.verified, "text_key binary, other_key binary")
@@ -193,10 +234,9 @@ class _Similarity:
     numerator: int
     denominator: int
 
-    def allows(self, difference: str) -> str:
-        """SQL: whether sets of `size` and `other_size` that differ in so many shingles can still link."""
-        high, low = self.denominator + self.numerator, self.denominator - self.numerator
-        return f"{high}L * {difference} <= {low}L * (size + other_size)"
+    def reachable(self, shared: str, summed_sizes: str) -> str:
+        """SQL: whether two sets that share so many shingles link."""
+        return f"{self.denominator + self.numerator}L * ({shared}) >= {self.numerator}L * ({summed_sizes})"
 
     def _most_differences(self, summed_sizes):
         return summed_sizes * (self.denominator - self.numerator) // (self.denominator + self.numerator)
@@ -241,18 +281,18 @@ class _Similarity:
         per_text = as_lists(sketches, np.bincount(rows, minlength=len(batch)))
         yield dict(zip(batch.column_names, batch.columns), n_shingles=sizes, sketches=per_text)
 
-    def cells(self, batch: pa.RecordBatch, n_routes: int) -> Iterator[Columns]:
-        """Parcels of the offered cells. All but one copy of a common cell are salted, so as not to crowd a task."""
+    def offered_cells(self, batch: pa.RecordBatch) -> _Cells:
         batch = batch.take(find(batch["text_key"].unique(), batch["text_key"]))
         bands = [
             (band.cells[band.offered], np.repeat(band.ids, band.offered.sum(axis=1)))
             for band in self._sketches(batch, *self._shingles(batch["text"]))
         ]
-        cell, sketch = map(np.concatenate, zip(*bands))
-        group, is_first = numbered(cell)
-        common = np.bincount(group)[group] >= _COMMON_IN_BATCH
-        keys = np.where(common & ~is_first, cell ^ sketch, cell)
-        yield parcels(keys, n_routes, cell=cell, sketch=sketch, common=common)
+        return tuple(map(np.concatenate, zip(*bands)))
+
+    def single_cells(self, batch: pa.RecordBatch) -> _Cells:
+        """The filled cells of sketches so wide that each shingle has its own."""
+        hashes, sizes = self._shingles(batch["text"])
+        return hashes, np.repeat(batch["id"].to_numpy(), sizes)
 
     def bit_sketches(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """A sketch of four to eight bits per shingle, in which each shingle flips one."""

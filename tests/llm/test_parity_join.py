@@ -48,7 +48,7 @@ def test_odd_rows_and_an_empty_table(spark):
     assert_matches_brute_force(spark, [])
 
 
-def test_a_large_group_is_connected_in_linear_work(spark, monkeypatch):
+def test_a_large_group_and_its_strays_are_decided_in_linear_work(spark, monkeypatch):
     compared, linked = [], parity_join._linked
 
     def counting(pairs, *rest):
@@ -57,8 +57,10 @@ def test_a_large_group_is_connected_in_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(parity_join, "_linked", counting)
     text = prose("original", 200)
-    rows = [(seed, edited(text, seed, seed % 3)) for seed in range(1500)] + [(2000, prose("own", 200)), (2001, None)]
+    strays = [(seed, f"{text.split(' ', 30)[-1]} {prose(seed, 30)}") for seed in range(2000, 2500)]
+    rows = [(seed, edited(text, seed, seed % 3)) for seed in range(1500)] + strays + [(2500, None)]
+    rows += [(seed, f"{prose(seed, 30)} {text.split(' ', 30)[-1]}") for seed in range(2501, 2600)]
     docs = documents(spark, rows)
     kept = parity_join.drop_near_copies(docs)
-    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 2000, 2001]
+    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, *range(2000, 2600)]
     assert sum(compared) < 5 * len(rows)
