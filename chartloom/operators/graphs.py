@@ -1,22 +1,37 @@
 """Connected components and ancestor lists, each in a logarithmic number of passes."""
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartloom.functions.sql import cols
 from chartloom.operators.joins import lookup
 from chartloom.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = 200_000) -> DataFrame:
     """Label the nodes of a graph, given as two id columns, with the least id they are connected to.
 
     Returns `node` and `root` for all nodes but the roots themselves. Large-star and small-star
     steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). They
-    only aggregate and join, so no task ever holds a whole component or a hub's neighbours.
+    only aggregate and join, so no task ever holds a whole component or a hub's neighbours. Before each pass,
+    tasks settle up to `links_per_task` links among themselves, which saves passes and never adds a link.
     """
-    links = materialize(_compact(edges.toDF("node", "root").where("node != root").distinct()))
+    links = materialize(edges.toDF("node", "root").where("node != root"))
+    n_tasks = max(math.ceil(links.count() / links_per_task), 1)
+    settle = partial(_settle, schema=to_arrow_schema(links.schema), at_once=links_per_task)
+
+    def compacted(rows: DataFrame) -> DataFrame:
+        return materialize(rows.repartition(n_tasks, "node", "root").mapInArrow(settle, rows.schema))
+
+    links = compacted(links)
     while not _is_settled(links):
-        links = materialize(_compact(_small_star(materialize(_large_star(links)))))
+        links = compacted(_small_star(materialize(_large_star(links))))
     return links
 
 
@@ -39,27 +54,23 @@ def _is_settled(links: DataFrame) -> bool:
     return roles.groupBy("id").agg(*cols(moving="sum(onward) > 0 AND count(*) > 1")).where("moving").isEmpty()
 
 
-def _compact(links: DataFrame) -> DataFrame:
-    """Settle the links within each Arrow batch, which saves passes and never adds a link."""
-
-    def settle(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            parent = {}
-
-            def find(node):
-                while parent.setdefault(node, node) != node:
-                    parent[node] = node = parent[parent[node]]
-                return node
+def _settle(batches: Iterable[pa.RecordBatch], schema: pa.Schema, at_once: int) -> Iterator[pa.RecordBatch]:
+    """Replace each share of the links by links from its nodes to the least node they are connected to."""
+    parent = {}
 
-            for pair in zip(*(column.to_pylist() for column in batch.columns)):
-                lesser, greater = sorted(map(find, pair))
-                parent[greater] = lesser
-            nodes = [node for node in parent if parent[node] != node]
-            yield pa.record_batch([nodes, [find(node) for node in nodes]], schema=batch.schema)
+    def find(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = node = parent[parent[node]]
+        return node
 
-    return links.mapInArrow(settle, links.schema)
+    links = (pair for batch in batches for pair in zip(*(column.to_pylist() for column in batch.columns)))
+    for share in batched(links, at_once):
+        parent.clear()
+        for pair in share:
+            lesser, greater = sorted(map(find, pair))
+            parent[greater] = lesser
+        nodes = [node for node in parent if parent[node] != node]
+        yield pa.record_batch([nodes, [find(node) for node in nodes]], schema=schema)
 
 
 def ancestors(parents: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.sql import literal
+from chartloom.operators.ordered import HotKeys
 
 # This many rows of ids or paths take some tens of megabytes.
 MAX_BROADCAST_ROWS = 300_000
@@ -33,6 +34,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left", where: str = "true"
+) -> DataFrame:
+    """A `lookup` that splits hot keys itself, where adaptive execution, which goes by bytes, may overlook them.
+
+    The rows of a hot key are salted by their `row_id`, and the table's few rows for it are repeated for every
+    salt. Rows with a null key are salted too. `rows` is sampled first, so it should be cheap to read.
+    """
+    hot = HotKeys.find(rows, keys)
+    if not hot:
+        return lookup(rows, table, keys, how, where)
+    salts = f"IF({hot.condition}, {hot.n_slices}, 1)"
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64({row_id}), {salts})) AS _salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return lookup(salted, repeated, [*keys, "_salt"], how, where).drop("_salt")
+
+
+def optional_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A left `lookup` by a reference that is often null. Such rows are spread by `row_id`, not sent to one task."""
+    salted = rows.selectExpr("*", f"IF({key} IS NULL, hash({row_id}), 0) AS _salt")
+    # A constant would be folded into a filter, and so drop out of the shuffle key.
+    return lookup(salted, table.selectExpr("*", f"int({key} IS NULL) AS _salt"), [key, "_salt"]).drop("_salt")
+
+
 def band_lookup(
     rows: DataFrame,
     table: DataFrame,

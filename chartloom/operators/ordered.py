@@ -7,14 +7,17 @@ totals of the slices before it. The sample only decides where the cuts fall: res
 for any cuts. Without a hot key, the plan is the plain window.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from chartloom.functions.sql import cols, literal, one_of, record
+from chartloom.sources.concurrency import shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.chartloom.sliceRows"
 DEFAULT_SLICE_ROWS = 10_000
@@ -23,6 +26,7 @@ DEFAULT_SLICE_ROWS = 10_000
 CUTS_PER_SHUFFLE_PARTITION = 8
 MAX_CUTS = 20_000
 SAMPLES_PER_SLICE = 16
+_SAMPLE_TASKS = 32
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,51 @@ class Last(Aggregate):
         return f"max_by({self.value}, {position}) FILTER (WHERE {self.value} IS NOT NULL)"
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that would fill two slices if a whole table were cut, found from one bounded sample of it.
+
+    `condition` holds for their rows. It names the key values, so that a scan can skip other rows. `positions` are
+    their sampled rows in order, as JSON of `sql_type`, and `position` is that value for any row.
+    """
+
+    condition: str
+    position: str
+    sql_type: str
+    positions: Sequence[str]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "HotKeys | None":
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        tasks = shuffle_partitions(rows)
+        wanted_cuts = CUTS_PER_SHUFFLE_PARTITION * tasks
+        key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
+        position = _position([key_hash, *order])
+        drawn = rows.selectExpr(*keys, f"{position} AS _position", "rand(1) AS _draw")
+        sample = (
+            drawn.where(f"_draw < {SAMPLES_PER_SLICE / slice_rows}")
+            .repartition(min(1 + tasks // _SAMPLE_TASKS, _SAMPLE_TASKS), "_draw")
+            .orderBy("_draw")
+            # Enough for a key with a third of the rows to get all the cuts.
+            .limit(SAMPLES_PER_SLICE * min(MAX_CUTS, 3 * wanted_cuts))
+            .orderBy("_position")
+            .selectExpr(*keys, "_position.by0 AS _key_hash", "to_json(_position) AS _position")
+            .collect()
+        )
+        sizes = Counter(row["_key_hash"] for row in sample)
+        per_slice = max(SAMPLES_PER_SLICE, len(sample) // wanted_cuts)
+        if not (hot := [row for row in sample if sizes[row["_key_hash"]] >= 2 * per_slice]):
+            return None
+        plain_keys = [key for key in keys if isinstance(drawn.schema[key].dataType, StringType | IntegralType)]
+        condition = " AND ".join([*(_among(key, key, hot) for key in plain_keys), _among(key_hash, "_key_hash", hot)])
+        sql_type = drawn.schema["_position"].dataType.simpleString()
+        return cls(f"({condition})", f"cast({position} AS {sql_type})", sql_type, [row["_position"] for row in hot])
+
+    @property
+    def n_slices(self) -> int:
+        return len(self.positions) // SAMPLES_PER_SLICE
+
+
 @dataclass(frozen=True)
 class SplitWindow:
     """A window by `keys`, ordered by the ascending expressions `order`, nulls first.
@@ -85,26 +134,19 @@ class SplitWindow:
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SplitWindow":
         """Choose slices from `rows`, which may be a cheaper forerunner of the rows to be scanned."""
-        settings = rows.sparkSession.conf
-        slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        max_cuts = min(MAX_CUTS, CUTS_PER_SHUFFLE_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-        key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
-        sizes = _hot_key_sizes(rows, key_hash, slice_rows, max_cuts) if keys else {0: rows.count()}
-        if not sizes:
+        if not (hot := HotKeys.find(rows, keys, order)):
             return cls(keys, order)
-
-        is_hot, hot_rows = one_of(key_hash, sizes), sum(sizes.values())
-        depth = max(1, min(max_cuts, hot_rows // slice_rows).bit_length() - 1)
-        position = _position([key_hash, *order])
-        positions = rows.where(is_hot).selectExpr(f"{position} AS position")
-        sql_type = positions.schema["position"].dataType.simpleString()
-        levels = _halving_cuts(positions, hot_rows, depth)
+        # The median, then the medians of both halves, and so on.
+        levels = [
+            [hot.positions[len(hot.positions) * part // 2**level] for part in range(1, 2**level, 2)]
+            for level in range(1, hot.n_slices.bit_length())
+        ]
         return cls(
             keys,
             order,
-            is_hot,
-            position=f"cast({position} AS {sql_type})",
-            cut_levels=[f"from_json({literal('[' + ','.join(cuts) + ']')}, 'array<{sql_type}>')" for cuts in levels],
+            hot.condition,
+            hot.position,
+            [f"from_json({literal('[' + ','.join(cuts) + ']')}, 'array<{hot.sql_type}>')" for cuts in levels],
             has_large_ties=len(set().union(*levels)) < sum(map(len, levels)),
         )
 
@@ -116,7 +158,7 @@ class SplitWindow:
         return rows.drop("_position")
 
     def running(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
-        """Add one column per aggregate. With hot keys `rows` is read twice and must be deterministic."""
+        """Add one column per aggregate. The rows of hot keys are read twice, so `rows` must be deterministic."""
 
         def within(aggregate: Aggregate, partition: Sequence[str]) -> str:
             return f"{aggregate.fold.format(aggregate.value)} {_over(partition, self.order, aggregate.before)}"
@@ -185,28 +227,7 @@ def _position(order: Sequence[str]) -> str:
     return record(**{f"by{index}": expression for index, expression in enumerate(order)})
 
 
-def _hot_key_sizes(rows: DataFrame, key_hash: str, slice_rows: int, max_cuts: int) -> dict[int, int]:
-    """Estimated rows by key hash, for the keys that would fill two slices if the whole table were cut."""
-    fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows)
-    largest = dict(
-        rows.selectExpr(f"{key_hash} AS key_hash")
-        .sample(fraction=fraction, seed=1)
-        .rollup("key_hash")
-        .count()
-        .where(f"count >= {2 * slice_rows * fraction}")
-        .orderBy("count", ascending=False)
-        .take(max_cuts)
-    )
-    sample_size = largest.pop(None, 0)
-    return {key: round(count / fraction) for key, count in largest.items() if count >= 2 * sample_size / max_cuts}
-
-
-def _halving_cuts(positions: DataFrame, row_count: int, depth: int) -> list[list[str]]:
-    """Sampled positions as JSON, by level: the median, then the medians of both halves, and so on."""
-    wanted = 2**depth * SAMPLES_PER_SLICE
-    sample = positions.sample(fraction=wanted / max(wanted, row_count), seed=2).orderBy("position").limit(2 * wanted)
-    texts = [text for (text,) in sample.selectExpr("to_json(position)").collect()]
-    return [
-        [texts[len(texts) * part // 2**level] for part in range(1, 2**level, 2) if texts]
-        for level in range(1, depth + 1)
-    ]
+def _among(value: str, column: str, sample: Sequence[Row]) -> str:
+    seen = {row[column] for row in sample}
+    listed = one_of(value, sorted(seen - {None}))
+    return f"({value} IS NULL OR {listed})" if None in seen else listed

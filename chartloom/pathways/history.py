@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from chartloom.functions.sql import cols, literal, one_of
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import salted_lookup
 from chartloom.operators.ordered import Last, Max, SplitWindow, Sum
 from chartloom.operators.temporal import as_of
 from chartloom.sources.scratch import materialize
@@ -53,7 +53,9 @@ class PriorState:
         keys = ["patient_id", "pathway"]
         enrolled = states.groupBy(keys).agg(*cols(enrolled_at="min(entered_at)"))
         visits = encounters.select("encounter_id", "patient_id", "start_ts")
-        questions = materialize(lookup(visits, enrolled, ["patient_id"], "inner", where="enrolled_at <= start_ts"))
+        questions = materialize(
+            salted_lookup(visits, enrolled, ["patient_id"], "encounter_id", "inner", "enrolled_at <= start_ts")
+        )
         occasions = f"entered_at, {self.ballot_on_entry}, {self.expiry}, {self.ballot_on_expiry}"
         ballots = states.selectExpr(*keys, f"stack(2, {occasions}) AS (cast_at, ballot)")
         decided = as_of(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from chartloom.functions.clinical import is_living
 from chartloom.functions.numbers import clamp, is_finite
 from chartloom.functions.sql import cols, first_match
+from chartloom.sources.scratch import materialize
 
 # Yearly incomes at the bottom and the top of the income scale.
 POVERTY_INCOME = 11_000
@@ -34,9 +35,9 @@ def socioeconomic_scores(patients: DataFrame) -> DataFrame:
 
 def head_counts(patients: DataFrame, by: str, now: datetime) -> DataFrame:
     """Living and dead patients per value of a column, and in a last row with `is_total`."""
-    tally = cols(patients="count(*)", alive=f"count_if({is_living(now)})")
-    groups = patients.groupBy(by).agg(*tally, *cols(is_total="false"))
-    counts = groups.unionByName(patients.agg(*tally, *cols(is_total="true")), allowMissingColumns=True)
-    return counts.withColumn("everyone", patients.selectExpr("count(*)").scalar()).selectExpr(
+    groups = materialize(patients.groupBy(by).agg(*cols(patients="count(*)", alive=f"count_if({is_living(now)})")))
+    total = groups.agg(*cols(patients="coalesce(sum(patients), 0)", alive="coalesce(sum(alive), 0)", is_total="true"))
+    counts = groups.selectExpr("*", "false AS is_total").unionByName(total, allowMissingColumns=True)
+    return counts.withColumn("everyone", total.select("patients").scalar()).selectExpr(
         "is_total", by, "patients", "alive", "patients - alive AS dead", "100 * patients / everyone AS percent"
     )

@@ -24,6 +24,11 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     return [future.result() for future in futures]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session asks for after a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a scan out before costly parsing, if it has too few splits to use the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

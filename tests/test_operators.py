@@ -214,9 +214,8 @@ def test_pages_are_bounded_and_lose_nothing(spark):
     assert {(page["total"], page["pages"]) for page in pages} == {(1, 1), (3000, 30)}
 
 
-def test_components_are_found_across_batches(spark):
-    session = configure(spark.newSession())
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+@pytest.mark.parametrize("links_per_task", [8, 1000])
+def test_components_are_found_across_tasks(spark, links_per_task):
     chain = random.Random(9).sample(range(100, 160), 60)
     edges = [
         *zip(chain, chain[1:]),
@@ -228,7 +227,8 @@ def test_components_are_found_across_batches(spark):
         (80, 80),
     ]
     expected = dict.fromkeys(range(101, 160), 100) | dict.fromkeys([*range(1, 20), 50], 0) | {71: 70, 72: 70}
-    assert sorted(connected_components(frame(session, "a int, b int", edges)).collect()) == sorted(expected.items())
+    found = connected_components(frame(spark, "a int, b int", edges), links_per_task)
+    assert sorted(found.collect()) == sorted(expected.items())
 
 
 def test_ancestors_follow_chains_and_cycles_once(spark):
