@@ -1,93 +1,81 @@
-"""Where a pathway ends, taking its observed moves as an absorbing Markov chain."""
+"""Where a pathway ends, taking its observed moves as an absorbing Markov chain.
+
+States are eliminated one by one: every move into a state is replaced by moves to wherever a walk leaves it for.
+That is exact and never subtracts, so even a loop that is almost certain costs no precision (Grassmann, Taksar
+and Heyman, 1985). States are dealt into blocks, and each pass eliminates one block from the moves of all blocks.
+"""
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from chartloom.functions.sql import cols, literal
-from chartloom.operators.joins import lookup, union_all
+from chartloom.functions.sql import cols
+from chartloom.operators.joins import lookup
 from chartloom.sources.scratch import materialize
 
-# A pathway with at most this many states is a matrix of 32 MB, which one task solves in a second.
-MAX_MATRIX_STATES = 2000
+_MOVES = "pathway string, n_blocks int, block int, from_state string, to_state string, chance double, fewest int"
 
-_NEGLIGIBLE_CHANCE = 1e-13
-_PAIR = ["pathway", "state_name", "final_state"]
-_SCHEMA = "pathway string, state_name string, final_state string, probability double, fewest_moves int"
 
+def outcome_odds(moves: DataFrame, block_states: int = 512) -> DataFrame:
+    """From `transitions`, each state's chance of ending in each final state, and the fewest moves to it.
 
-def outcome_odds(moves: DataFrame, max_matrix_states: int = MAX_MATRIX_STATES) -> DataFrame:
-    """From `transitions`, each state's chance of ending in each final state, and the fewest moves to it."""
+    A task holds the moves out of two blocks of about `block_states`, which changes the cost but not the result.
+    """
     moves = materialize(moves)
-    large = materialize(
-        moves.selectExpr("pathway", "explode(array(from_state, to_state)) AS state")
-        .groupBy("pathway")
-        .agg(*cols(states="count(DISTINCT state)"))
-        .where(f"states > {max_matrix_states}")
+    left = moves.select("pathway", "from_state").distinct()
+    sizes = left.groupBy("pathway").agg(*cols(n_blocks=f"int(ceil(count(*) / {block_states}))"))
+    walks = lookup(moves, sizes, ["pathway"], "inner").selectExpr(
+        "pathway",
+        "n_blocks",
+        "pmod(hash(from_state), n_blocks) AS block",
+        "from_state",
+        "to_state",
+        "percent / 100 AS chance",
+        "1 AS fewest",
     )
-    if large.isEmpty():
-        return _by_linear_system(moves)
-    small_ones, large_ones = (moves.join(large, "pathway", how) for how in ("left_anti", "left_semi"))
-    return _by_linear_system(small_ones).unionByName(_by_lengthening_walks(large_ones))
-
-
-def _by_linear_system(moves: DataFrame) -> DataFrame:
-    """Solve each pathway in one task. The solver is a closure, so executors need not import this package."""
-
-    def solve(pairs: pd.DataFrame) -> pd.DataFrame:
-        codes, names = pd.factorize(pd.concat([pairs.from_state, pairs.to_state]))
-        step = np.zeros((len(names), len(names)))
-        step[codes[: len(pairs)], codes[len(pairs) :]] = pairs.percent / 100
-        finals = np.flatnonzero(~step.any(axis=1))
-
-        # Search backwards from all final states at once; 0 marks a pair that is not connected.
-        fewest = np.zeros((len(names), len(finals)), dtype=np.int32)
-        frontier, length = step[:, finals] > 0, 1
-        while frontier.any():
-            fewest[frontier] = length
-            frontier, length = (step @ frontier > 0) & (fewest == 0), length + 1
-
-        # States that are trapped in a loop without exit would make the system singular.
-        live = np.flatnonzero(fewest.any(axis=1))
-        chances = np.zeros(fewest.shape)
-        chances[live] = np.linalg.solve(np.eye(len(live)) - step[np.ix_(live, live)], step[np.ix_(live, finals)])
-        origin, final = np.nonzero(fewest)
-        return pd.DataFrame(
-            {
-                "pathway": pairs.pathway.iloc[0],
-                "state_name": names[origin],
-                "final_state": names[finals[final]],
-                "probability": chances[origin, final].clip(0, 1),
-                "fewest_moves": fewest[origin, final],
-            }
+    for block in range(sizes.selectExpr("coalesce(max(n_blocks), 0)").first()[0]):
+        dealt = walks.selectExpr(
+            "*",
+            f"block = {block} AS eliminated",
+            f"explode(IF(block = {block}, sequence(0, n_blocks - 1), array(block))) AS task",
         )
+        walks = materialize(dealt.groupBy("pathway", "task").applyInPandas(_eliminate, _MOVES))
+    ended = lookup(walks, left.toDF("pathway", "to_state"), ["pathway", "to_state"], "left_anti")
+    return ended.select(
+        "pathway",
+        *cols(state_name="from_state", final_state="to_state", probability="least(chance, 1D)", fewest_moves="fewest"),
+    )
 
-    return moves.groupBy("pathway").applyInPandas(solve, _SCHEMA)
 
+def _eliminate(moves: pd.DataFrame) -> pd.DataFrame:
+    """The moves of the task's own block, once no move leads into an `eliminated` state that has an exit."""
+    codes, names = pd.factorize(pd.concat([moves.from_state, moves.to_state]))
+    origins, targets = np.split(codes, 2)
+    # A fewest of 0 marks states that no walk connects.
+    chance, fewest = (np.zeros((origins.max() + 1, len(names)), kind) for kind in (np.float64, np.int32))
+    chance[origins, targets], fewest[origins, targets] = moves.chance, moves.fewest
+    for state in np.unique(origins[moves.eliminated]):
+        chance[state, state] = fewest[state, state] = 0
+        entries, exits = np.flatnonzero(fewest[:, state]), np.flatnonzero(fewest[state])
+        if len(exits):
+            chance[state, exits] /= chance[state, exits].sum() or 1
+            around = np.ix_(entries, exits)
+            chance[around] += np.outer(chance[entries, state], chance[state, exits])
+            direct, through = fewest[around], np.add.outer(fewest[entries, state], fewest[state, exits])
+            fewest[around] = np.where(direct > 0, np.minimum(direct, through), through)
+            chance[entries, state] = fewest[entries, state] = 0
 
-def _by_lengthening_walks(moves: DataFrame) -> DataFrame:
-    """Add up the walks of one move, of two and so on, a join per length, until they add nothing new."""
-    leaving = moves.selectExpr("pathway", "from_state AS to_state")
-    odds = moves.join(leaving, ["pathway", "to_state"], "left_anti").select(
-        "pathway",
-        *cols(
-            state_name="from_state",
-            final_state="to_state",
-            probability="percent / 100",
-            just_added="percent / 100",
-            fewest_moves="1",
-        ),
+    own = np.unique(origins[moves.block == moves.task])
+    rows, columns = np.nonzero(fewest[own])
+    first = moves.iloc[0]
+    return pd.DataFrame(
+        {
+            "pathway": first.pathway,
+            "n_blocks": first.n_blocks,
+            "block": first.task,
+            "from_state": names[own[rows]],
+            "to_state": names[columns],
+            "chance": chance[own[rows], columns],
+            "fewest": fewest[own[rows], columns],
+        }
     )
-    steps_back = moves.selectExpr("pathway", "to_state AS state_name", "from_state", "percent")
-    length = 1
-    while not odds.where(f"just_added > {literal(_NEGLIGIBLE_CHANCE)} OR fewest_moves = {length}").isEmpty():
-        length += 1
-        chance = "just_added * percent / 100"
-        longer = lookup(odds.where("just_added IS NOT NULL"), steps_back, ["pathway", "state_name"], "inner").select(
-            "pathway",
-            "final_state",
-            *cols(state_name="from_state", probability=chance, just_added=chance, fewest_moves=str(length)),
-        )
-        totals = cols(probability="sum(probability)", just_added="sum(just_added)", fewest_moves="min(fewest_moves)")
-        odds = materialize(union_all([odds.drop("just_added"), longer]).groupBy(_PAIR).agg(*totals))
-    return odds.drop("just_added")

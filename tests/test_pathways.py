@@ -1,17 +1,17 @@
 import pytest
 
 from chartloom.pathways import jobs
-from chartloom.pathways.outcomes import MAX_MATRIX_STATES, outcome_odds
+from chartloom.pathways.outcomes import outcome_odds
 from tests.support import plain_scores
-from tests.support.tables import assert_same_rows, write_extract
+from tests.support.tables import assert_same_rows, frame, write_extract
 
 
 def test_outcome_odds_match_a_step_by_step_walk(spark, medium_dir):
     assert_same_rows(jobs.pathway_outcome_odds(spark, medium_dir), plain_scores.pathway_outcome_odds(medium_dir))
 
 
-@pytest.mark.parametrize("max_matrix_states", [MAX_MATRIX_STATES, 2], ids=["as a matrix", "by joins"])
-def test_a_loop_without_exit_takes_its_share_of_the_odds(spark, tmp_path, max_matrix_states):
+@pytest.mark.parametrize("block_states", [512, 2, 1])
+def test_a_loop_without_exit_takes_its_share_of_the_odds(spark, tmp_path, block_states):
     walks = [("a", "start start wait done"), ("a", "start wait done"), ("a", "start trap pit trap"), ("b", "x y x")]
     states = [
         {"patient_id": str(patient), "pathway": pathway, "seq": 10 * seq, "state_name": name}
@@ -23,4 +23,16 @@ def test_a_loop_without_exit_takes_its_share_of_the_odds(spark, tmp_path, max_ma
         {"pathway": "a", "state_name": "start", "final_state": "done", "probability": 2 / 3, "fewest_moves": 2},
         {"pathway": "a", "state_name": "wait", "final_state": "done", "probability": 1.0, "fewest_moves": 1},
     ]
-    assert_same_rows(outcome_odds(moves, max_matrix_states), expected)
+    assert_same_rows(outcome_odds(moves, block_states), expected)
+
+
+def test_a_long_pathway_with_near_certain_loops_is_solved_exactly(spark):
+    # A fair walk along a line ends at either end with a chance in proportion to its distance from the other.
+    steps = [("line", str(at), str(at + step), 0.05 if step else 99.9) for at in range(1, 2501) for step in (-1, 0, 1)]
+    moves = frame(spark, "pathway string, from_state string, to_state string, percent double", steps)
+    expected = [
+        dict(pathway="line", state_name=str(at), final_state=str(end), probability=1 - away / 2501, fewest_moves=away)
+        for at in range(1, 2501)
+        for end, away in ((0, at), (2501, 2501 - at))
+    ]
+    assert_same_rows(outcome_odds(moves), expected)
