@@ -10,6 +10,16 @@ FIELD_MAP = "map<string,variant>"
 
 _ASCII_SPACE = literal(" \t\n\r\x0b\x0c")
 
+# RFC 8259 without Spark's extensions to it, and without the parser's limits on strings and numbers.
+_UNLIMITED = f"'{2**31 - 1}'"
+_STRICT = (
+    "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    f" 'maxStringLen', {_UNLIMITED}, 'maxNumLen', {_UNLIMITED}"
+)
+ANY_LENGTH = f"map({_STRICT})"
+_MAX_DEPTH = 1000
+_OVERSIZED = f"valid JSON is nested over {_MAX_DEPTH} levels deep or exceeds 128 MiB when parsed; it starts "
+
 
 def is_blank(content: str) -> str:
     """True for null text or bytes, or only ASCII white space."""
@@ -22,6 +32,11 @@ def strip_space(content: str) -> str:
     return f"IF(startswith({text}, '{{') AND endswith({text}, '}}'), {text}, trim(BOTH {_ASCII_SPACE} FROM {text}))"
 
 
+def on_one_line(text: str) -> str:
+    """Valid JSON without its line breaks, which can only be white space between tokens."""
+    return rf"replace(replace({text}, '\n', ' '), '\r', ' ')"
+
+
 def parse_strict(content: str, sql_type: str = "variant") -> str:
     """Text or bytes as `sql_type`; null unless they are exactly one JSON value in valid UTF-8.
 
@@ -29,12 +44,44 @@ def parse_strict(content: str, sql_type: str = "variant") -> str:
     parsed as the first element of a list, whose second element must be the content's own hash.
     """
     text = f"string({content})"
-    listed = f"try_parse_json(concat('[', try_validate_utf8({text}), ',', xxhash64({text}), ']'))"
-    complete = f"try_variant_get(listed, '$[1]', 'bigint') = xxhash64({text})"
-    value = f"try_variant_get(listed, '$[0]', '{sql_type}')"
+    listed = _parse_list(f"try_validate_utf8({text}), ',', xxhash64({text})")
+    complete = f"try_variant_get(get(listed, 1), '$', 'bigint') = xxhash64({text})"
+    value = "listed[0]" if sql_type == "variant" else f"try_variant_get(listed[0], '$', '{sql_type}')"
     return f"transform(array({listed}), listed -> IF({complete}, {value}, NULL))[0]"
 
 
+def parse_or_fail(content: str) -> str:
+    """`parse_strict` for readers that pass over bad text. They must not lose JSON that `is_oversized`, so it fails."""
+    refusal = f"raise_error(concat({literal(_OVERSIZED)}, left(string({content}), 100)))"
+    return f"coalesce({parse_strict(content)}, IF({is_oversized(content)}, {refusal}, NULL))"
+
+
+def parse_checked(content: str) -> str:
+    """Text or bytes that are null or known to be JSON, as a variant."""
+    return f"get({_parse_list(f'string({content})')}, 0)"
+
+
+def is_oversized(content: str) -> str:
+    """For content that `parse_strict` rejects: whether it is JSON after all, but too deep or large for a variant.
+
+    The parser can skip a value of any size. Only a single value fits both after a key and within a list.
+    """
+    text = f"string({content})"
+
+    def fits(before: str, after: str) -> str:
+        wrapped = f"""concat('{{"value":{before}', {text}, '{after},"hash":', xxhash64({text}), '}}')"""
+        options = f"map({_STRICT}, 'maxNestingDepth', {_UNLIMITED})"
+        return f"from_json({wrapped}, 'hash bigint', {options}).hash = xxhash64({text})"
+
+    could_be = f"octet_length({content}) > {2 * _MAX_DEPTH} AND is_valid_utf8({text})"
+    return f"(({could_be} AND {fits('', '')} AND {fits('[', ']')}) IS TRUE)"
+
+
+def _parse_list(elements: str) -> str:
+    options = f"map({_STRICT}, 'maxNestingDepth', '{_MAX_DEPTH + 1}')"
+    return f"from_json(concat('[', {elements}, ']'), 'array<variant>', {options})"
+
+
 def may_mention(content: str, words: Iterable[str]) -> str:
     """A cheap test to run before parsing: false only if no JSON string in the content is one of `words`.
 

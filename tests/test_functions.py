@@ -104,7 +104,7 @@ def test_the_text_filter_lets_escaped_spellings_through(spark):
 def test_a_filter_does_not_repeat_the_parse(spark):
     parsed = evaluate_once(spark.range(3).selectExpr("string(id) AS x"), document=parse_strict("x"))
     plan = parsed.where(f"{Json('document').number()} > 0")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
 
 
 def test_instants_must_be_complete_and_real(spark):
