@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.billing import claims, coverage, enrolment, pricing, statements, summaries
+from chartloom.billing import claims, coverage, enrolment, pricing, provider_files, statements, summaries
 from chartloom.operators.joins import broadcast_if_few, lookup
 from chartloom.population.burden import life_years
 from chartloom.sources.extract import EXTRACT_TIME, Extract
@@ -25,6 +25,11 @@ def _adjudicated(extract: Extract, periods: DataFrame) -> DataFrame:
     return claims.adjudicate(_lines(extract, periods), extract.payers)
 
 
+def _extract_lines(extract: Extract) -> DataFrame:
+    adjudicated = _adjudicated(extract, _periods(extract))
+    return statements.payer_extract(extract.encounters, extract.clinical_entries, adjudicated)
+
+
 def coverage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each patient's enrolments into coverage periods with membership and ownership."""
     return _periods(Extract(spark, data_dir))
@@ -46,13 +51,11 @@ def adjudicate_claim_lines(spark: SparkSession, data_dir: str, adjustment_seed:
 def claim_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run billing: replace the tables of coverage periods, adjudicated lines and claim totals together."""
     extract = Extract(spark, data_dir)
-    periods = materialize(_periods(extract))
-    lines = materialize(_adjudicated(extract, periods))
     store = open_store(spark, out, "billing")
     with store.commit() as commit:
-        commit.replace("coverage_periods", periods)
-        commit.replace("claim_lines", lines)
-        commit.replace("claim_totals", claims.claim_totals(lines))
+        commit.replace("coverage_periods", _periods(extract))
+        commit.replace("claim_lines", _adjudicated(extract, commit.written("coverage_periods")))
+        commit.replace("claim_totals", claims.claim_totals(commit.written("claim_lines")))
     return store.read("claim_totals")
 
 
@@ -96,15 +99,22 @@ def payer_summary(spark: SparkSession, data_dir: str, now: datetime = EXTRACT_TI
 def payer_claim_extract(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the wide claim-line extract for payers as CSV, and return its money columns."""
     extract = Extract(spark, data_dir)
-    lines = statements.payer_extract(
-        extract.encounters, extract.clinical_entries, _adjudicated(extract, _periods(extract))
-    )
-    written = open_store(spark, out, "payer-extract").replace("claim_lines", csv_files(lines))
+    written = open_store(spark, out, "payer-extract").replace("claim_lines", csv_files(_extract_lines(extract)))
     return written.select(
         "entry_id", "encounter_id", "line_no", "line_cost", "claim_cost", "covered_cost", "patient_paid", "claim_type"
     )
 
 
+def payer_provider_extract(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the payers' organization and practitioner files, and claim lines under the same provider numbers."""
+    extract = Extract(spark, data_dir)
+    store = open_store(spark, out, "payer-extract")
+    with store.commit() as commit:
+        lines = _extract_lines(extract)
+        provider_files.write_provider_extract(commit, lines, extract.encounters, extract.organizations)
+    return provider_files.read_provider_extract(store)
+
+
 def payer_member_extract(
     spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME
 ) -> DataFrame:

@@ -173,6 +173,7 @@ def payer_extract(encounters: DataFrame, entries: DataFrame, adjudicated: DataFr
             "payer_id",
             "member_no",
             "organization_id",
+            "clinician_id",
             "claim_cost",
             "covered_cost",
             *cols(

@@ -66,12 +66,14 @@ def with_event_fields(routed: DataFrame, published_at: datetime) -> DataFrame:
     ).selectExpr("*", "sha2(concat_ws(':', resource_type, resource_id, occurred_at), 256) AS event_id")
 
 
-def envelope_json(publisher: Publisher = Publisher(), extra_fields: Sequence[str] = ()) -> str:
+def envelope_json(
+    publisher: Publisher = Publisher(), extra_fields: Sequence[str] = (), resource_json: str = "to_json(resource)"
+) -> str:
     """The compact envelope for a row of `with_event_fields`. The resource is JSON inside a string."""
     copied = ("event_id", "topic", "occurred_at", "published_at", "patient_ref", "resource_type", "resource_id")
     envelope = record(
         **{name: name for name in (*copied, *extra_fields)},
-        resource="to_json(resource)",
+        resource=resource_json,
         provenance=record(
             source_system=literal(publisher.source_system),
             logic_id=literal(publisher.logic_id),

@@ -36,8 +36,9 @@ def replay_history_events(
 ) -> DataFrame:
     """Write stored history as envelopes in clinical-time order, by day, replacing any earlier replay."""
     resources = current_resources(Extract(spark, data_dir).ndjson_lines, ROUTED_TYPES)
-    events = materialize(replay.sequence_history(resources, now))
     with open_store(spark, out, "replay").commit() as commit:
+        commit.replace("events", replay.sequence_history(resources, now))
+        events = commit.written("events")
         commit.replace("envelopes", replay.daily_buckets(events))
     return events.drop("envelope")
 

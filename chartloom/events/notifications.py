@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from chartloom.events.routing import TOPICS, Topics, topic_for, with_routing_fields
 from chartloom.functions.documents import RESOURCE, Json, parse_strict
-from chartloom.functions.sql import cols, evaluate_once, first_match
+from chartloom.functions.sql import cols, evaluate_once, first_match, one_of
 from chartloom.ingest.resources import current_lines, parse_lines
 from chartloom.operators.joins import broadcast_if_few, lookup
 from chartloom.sources.scratch import materialize
@@ -12,6 +12,9 @@ from chartloom.sources.scratch import materialize
 # A payload with all of these keys is an envelope that came back around; routing it again would loop.
 _ENVELOPE_KEYS = ("event_id", "topic", "resource_type", "resource", "provenance")
 
+VERSION_KEY = "xxhash64(resource_type, resource_id)"
+_MAX_LISTED_NAMES = 1000
+
 _BODY = Json("parsed_body")
 _PAYLOAD = Json("payload")
 
@@ -58,14 +61,23 @@ def decode(messages: DataFrame, accept_bare_names: bool = False) -> DataFrame:
     )
 
 
+def _named_versions(decoded: DataFrame, versions: DataFrame) -> DataFrame:
+    """Narrow the store to what a batch names: by a filter that reaches the scan, or for many names by a join."""
+    if "key_hash" not in versions.columns:
+        versions = versions.select("*", *cols(key_hash=VERSION_KEY))
+    named = decoded.where("names_resource").selectExpr("named_type AS resource_type", "named_id AS resource_id")
+    wanted = named.select(*cols(key_hash=VERSION_KEY))
+    few = [key_hash for (key_hash,) in wanted.take(_MAX_LISTED_NAMES + 1)]
+    if len(few) <= _MAX_LISTED_NAMES:
+        return versions.where(one_of("key_hash", sorted(set(few))))
+    return lookup(versions, broadcast_if_few(wanted.distinct()), ["key_hash"], "left_semi")
+
+
 def _with_resource(decoded: DataFrame, versions: DataFrame) -> DataFrame:
     """Add each message's `resource`, with its type and id. One join replaces a fetch per message."""
-    key = ["resource_type", "resource_id"]
     if not decoded.isStreaming:
-        # A batch names a small part of the store, and only that part need be shuffled.
         decoded = materialize(decoded)
-        wanted = decoded.where("names_resource").select("named_type", "named_id").toDF(*key).distinct()
-        versions = lookup(versions, broadcast_if_few(wanted), key, "left_semi")
+        versions = _named_versions(decoded, versions)
     by_name = current_lines(versions).toDF("named_type", "named_id", "line_bytes")
     fetched = parse_lines(lookup(decoded, by_name, ["named_type", "named_id"]), "fetched")
     resource = first_match([("is_echo", "NULL"), ("names_resource", "fetched")], otherwise="enclosed")

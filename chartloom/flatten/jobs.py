@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.flatten.tables import FLAT_TABLES
+from chartloom.flatten.tables import ACTIVITY_TABLES, FLAT_TABLES
 from chartloom.ingest.resources import current_lines, staged_versions
 from chartloom.sources.extract import Extract
 from chartloom.sources.scratch import materialize
@@ -10,7 +10,7 @@ from chartloom.sources.scratch import materialize
 
 def _flatten(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table with a single scan of staging, even if it joins several resource types."""
-    table = FLAT_TABLES[name]
+    table = (FLAT_TABLES | ACTIVITY_TABLES)[name]
     current = current_lines(staged_versions(Extract(spark, data_dir).ndjson_lines, table.types))
     return table.build(materialize(current) if len(table.inputs) > 1 else current)
 
@@ -63,3 +63,8 @@ def flatten_claim_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_lab_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each current lab report with its member results."""
     return _flatten("lab_panels", spark, data_dir)
+
+
+def flatten_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten current clinical notes into their decoded text, for search and text analysis."""
+    return _flatten("notes", spark, data_dir)

@@ -13,7 +13,7 @@ from chartloom.functions.documents import ITEM, RESOURCE, Fhir
 from chartloom.functions.numbers import one_decimal, truncate_to_cents
 from chartloom.functions.sql import cols, evaluate_once, first_match, literal, one_of, recode
 from chartloom.ingest.resources import parse_lines
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import lookup, optional_lookup
 
 # The code systems for clinical terms: SNOMED CT, and its stand-in in synthetic data.
 CLINICAL_SYSTEMS = ("http://snomed.info/sct", "http://codes.example/clinical")
@@ -26,6 +26,12 @@ _IDENTIFIER_TYPES = {"ssn": "SS", "drivers": "DL", "passport": "PPN"}
 
 _SEVERITY_RANKS = {"severe": 0, "moderate": 1, "mild": 2}
 
+# The extensions in which exports carry what FHIR R4 has no field for on a Device or SupplyDelivery.
+ENCOUNTER_EXTENSION = "urn:chartloom:extension:encounter"
+OCCURRENCE_EXTENSION = "urn:chartloom:extension:occurrence"
+
+_SUBJECT_AND_ENCOUNTER = {"patient_id": RESOURCE.bare_id("subject"), "encounter_id": RESOURCE.bare_id("encounter")}
+
 
 def _extension(holder: Fhir, url_ending: str) -> Fhir:
     return Fhir(holder.first("extension", f"endswith({ITEM.text('url')}, {literal(url_ending)})"))
@@ -39,10 +45,29 @@ def _by_type(**expressions: str) -> str:
     return first_match((f"resource_type = '{kind}'", sql) for kind, sql in expressions.items())
 
 
-def _with_reason(rows: DataFrame, conditions: DataFrame) -> DataFrame:
+def _with_reason(rows: DataFrame, conditions: DataFrame, row_id: str) -> DataFrame:
     """Turn `reason_id` into the code of that Condition."""
     codes = conditions.select(*cols(reason_id="resource_id", reason_code=RESOURCE.code("code")))
-    return lookup(rows, codes, ["reason_id"]).drop("reason_id")
+    return optional_lookup(rows, codes, "reason_id", row_id).drop("reason_id")
+
+
+def _with_drug(resources: DataFrame, drugs: DataFrame, **fields: str) -> DataFrame:
+    """The `fields`, the first being an id, and the drug that is coded inline or in a Medication referred to."""
+    rows = resources.select(
+        *cols(
+            **fields,
+            own_code=RESOURCE.code("medicationCodeableConcept"),
+            own_display=RESOURCE.display("medicationCodeableConcept"),
+            drug_id=RESOURCE.bare_id("medicationReference"),
+        )
+    )
+    catalogue = drugs.select(
+        *cols(drug_id="resource_id", drug_code=RESOURCE.code("code"), drug_display=RESOURCE.display("code"))
+    )
+    return optional_lookup(rows, catalogue, "drug_id", rows.columns[0]).select(
+        *fields,
+        *cols(code="coalesce(own_code, drug_code)", description="IF(own_code IS NULL, drug_display, own_display)"),
+    )
 
 
 def patients(resources: DataFrame) -> DataFrame:
@@ -179,14 +204,16 @@ def interval_entries(resources: DataFrame, conditions: DataFrame) -> DataFrame:
             ),
         ),
     )
-    return _with_reason(entries, conditions)
+    return _with_reason(entries, conditions, "resource_id")
 
 
 def point_entries(resources: DataFrame) -> DataFrame:
     """Immunizations, Devices and SupplyDeliveries as coded rows."""
-    concept = Fhir("concept")
+    concept, visit, occurrence = Fhir("concept"), Fhir("visit"), Fhir("occurrence")
     coded = evaluate_once(
         resources,
+        visit=_extension(RESOURCE, ENCOUNTER_EXTENSION).value(),
+        occurrence=_extension(RESOURCE, OCCURRENCE_EXTENSION).value(),
         concept=_by_type(
             Immunization=RESOURCE.value("vaccineCode"),
             Device=RESOURCE.value("type"),
@@ -198,8 +225,8 @@ def point_entries(resources: DataFrame) -> DataFrame:
         "resource_id",
         *cols(
             patient_id=RESOURCE.bare_id("patient"),
-            encounter_id=RESOURCE.bare_id("encounter"),
-            occurred_at=RESOURCE.instant("occurrenceDateTime"),
+            encounter_id=f"coalesce({RESOURCE.bare_id('encounter')}, {visit.bare_id('valueReference')})",
+            occurred_at=f"coalesce({RESOURCE.instant('occurrenceDateTime')}, {occurrence.instant('valueDateTime')})",
             code=concept.code(),
             description=concept.display(),
             udi=RESOURCE.text("udiCarrier[0].carrierHRF"),
@@ -233,31 +260,45 @@ def allergies(resources: DataFrame) -> DataFrame:
 
 def medications(requests: DataFrame, drugs: DataFrame, conditions: DataFrame) -> DataFrame:
     """One row per MedicationRequest. The drug is coded inline or in a Medication that it refers to."""
-    ordered = requests.select(
+    ordered = _with_drug(
+        requests,
+        drugs,
+        request_id="resource_id",
+        **_SUBJECT_AND_ENCOUNTER,
+        start_ts=RESOURCE.instant("authoredOn"),
+        status=RESOURCE.text("status"),
+        reason_id=RESOURCE.bare_id("reasonReference[0]"),
+    )
+    return _with_reason(ordered, conditions, "request_id")
+
+
+def administrations(resources: DataFrame, drugs: DataFrame) -> DataFrame:
+    """One row per MedicationAdministration, whatever its status."""
+    given_at = f"coalesce({RESOURCE.instant('effectiveDateTime')}, {RESOURCE.instant('effectivePeriod.start')})"
+    return _with_drug(resources, drugs, resource_id="resource_id", **_SUBJECT_AND_ENCOUNTER, occurred_at=given_at)
+
+
+def orders(resources: DataFrame) -> DataFrame:
+    """One row per ServiceRequest, whatever its status."""
+    fields = cols(**_SUBJECT_AND_ENCOUNTER, occurred_at=RESOURCE.instant("authoredOn"), code=RESOURCE.code("code"))
+    return resources.select("resource_id", *fields)
+
+
+def notes(resources: DataFrame) -> DataFrame:
+    """One row per DocumentReference, with the whole text of its first attachment if that is UTF-8."""
+    data = RESOURCE.text("content[0].attachment.data")
+    return evaluate_once(resources, note_text=f"try_validate_utf8(string(try_to_binary({data}, 'base64')))").select(
         *cols(
-            request_id="resource_id",
+            note_id="resource_id",
             patient_id=RESOURCE.bare_id("subject"),
-            encounter_id=RESOURCE.bare_id("encounter"),
-            start_ts=RESOURCE.instant("authoredOn"),
+            encounter_id=f"coalesce({RESOURCE.bare_id('context.encounter[0]')}, {RESOURCE.bare_id('encounter')})",
+            created_at=RESOURCE.instant("date"),
             status=RESOURCE.text("status"),
-            own_code=RESOURCE.code("medicationCodeableConcept"),
-            own_display=RESOURCE.display("medicationCodeableConcept"),
-            drug_id=RESOURCE.bare_id("medicationReference"),
-            reason_id=RESOURCE.bare_id("reasonReference[0]"),
+            content_type=RESOURCE.text("content[0].attachment.contentType"),
+            note_text="note_text",
+            text_chars="bigint(length(note_text))",
         )
     )
-    catalogue = drugs.select(
-        *cols(drug_id="resource_id", drug_code=RESOURCE.code("code"), drug_display=RESOURCE.display("code"))
-    )
-    return lookup(_with_reason(ordered, conditions), catalogue, ["drug_id"]).select(
-        "request_id",
-        "patient_id",
-        "encounter_id",
-        "start_ts",
-        "status",
-        *cols(code="coalesce(own_code, drug_code)", description="IF(own_code IS NULL, drug_display, own_display)"),
-        "reason_code",
-    )
 
 
 def imaging(resources: DataFrame) -> DataFrame:
@@ -289,12 +330,13 @@ def imaging(resources: DataFrame) -> DataFrame:
     )
 
 
-def claim_items(resources: DataFrame) -> DataFrame:
-    """One row per item of a Claim. The first item stands for the encounter."""
+def claim_items(resources: DataFrame, **more: str) -> DataFrame:
+    """One row per item of a Claim, with any `more` fields of the claim. The first item stands for the encounter."""
     of_claim = {
         "patient_id": RESOURCE.bare_id("patient"),
         "encounter_id": RESOURCE.bare_id("item[0].encounter[0]"),
         "created_at": RESOURCE.instant("created"),
+        **more,
     }
     kind = first_match(
         [("item_index = 0", "'encounter'"), (ITEM.has("diagnosisSequence[0]"), "'diagnosis'")], "'service'"
@@ -317,12 +359,13 @@ def claim_items(resources: DataFrame) -> DataFrame:
     )
 
 
-def lab_panels(reports: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per member of a DiagnosticReport, with the Observation's value if it is `found`."""
+def lab_panels(reports: DataFrame, results: DataFrame, **more: str) -> DataFrame:
+    """One row per member of a DiagnosticReport, with any `more` of its fields and the value if it is `found`."""
     of_report = {
         "patient_id": RESOURCE.bare_id("subject"),
         "reported_at": RESOURCE.instant("effectiveDateTime"),
         "panel_code": RESOURCE.code("code"),
+        **more,
     }
     members = (
         reports.select(*cols(report_id="resource_id", **of_report, items=RESOURCE.items("result")))
@@ -372,3 +415,10 @@ FLAT_TABLES = {
     "claim_items": FlatTable(claim_items, [["Claim"]], "created_at"),
     "lab_panels": FlatTable(lab_panels, [["DiagnosticReport"], ["Observation"]], "reported_at"),
 }
+
+# Tables of what was done and written during care, which are not part of the relational record.
+ACTIVITY_TABLES = {
+    "orders": FlatTable(orders, [["ServiceRequest"]], "occurred_at"),
+    "administrations": FlatTable(administrations, [["MedicationAdministration"], ["Medication"]], "occurred_at"),
+    "notes": FlatTable(notes, [["DocumentReference"]], "created_at"),
+}

@@ -1,26 +1,23 @@
 """Turning patient bundles into localised, time-stamped NDJSON."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.documents import RESOURCE, Json, is_blank, parse_strict
+from chartloom.functions.documents import RESOURCE, Json, is_blank, parse_checked, parse_or_fail
 from chartloom.functions.sql import cols, evaluate_once, first_match, literal, one_of
 from chartloom.functions.times import utc_text
 from chartloom.ingest.cities import CITY_SHARES, IS_PATIENT_BUNDLE, cyclic_city
-from chartloom.ingest.resources import DOCUMENT
-from chartloom.operators.joins import broadcast_if_few, lookup
+from chartloom.ingest.resources import DOCUMENT, STAGING_FOLDER
 from chartloom.operators.ordered import numbered
-from chartloom.sources.files import number_lines, read_bundle_files
+from chartloom.sources.concurrency import shuffle_partitions
+from chartloom.sources.files import list_files, read_bundle_files, read_whole, trace_lines
 from chartloom.sources.filesystem import Folder
-from chartloom.sources.layout import text_lines
+from chartloom.sources.layout import text_shards
 from chartloom.sources.scratch import materialize
-from chartloom.sources.store import Commit, TableStore
-
-# A line is compared only with the bundles that reach into its page of the shard.
-_PAGE_LINES = 1024
+from chartloom.sources.store import Commit, Output, TableStore
 
 _ENTRY = Json("entry")
 _ENTRY_RESOURCES = (
@@ -49,13 +46,14 @@ def inspect_files(files: DataFrame) -> DataFrame:
     """For each file, the `skip_reason` if it cannot be converted, and the `line_count` it will give."""
     reason = first_match(
         [
+            ("file_path = file_name", "'not in a run folder'"),
             (f"NOT {IS_PATIENT_BUNDLE}", "'not a patient bundle'"),
             (is_blank("file_text"), "'empty'"),
             ("document IS NULL", "'not JSON'"),
             (f"NOT {DOCUMENT.is_object()}", "'not a JSON object'"),
         ]
     )
-    parsed = evaluate_once(files, document=f"IF({IS_PATIENT_BUNDLE}, {parse_strict('file_text')}, NULL)")
+    parsed = evaluate_once(files, document=f"IF({IS_PATIENT_BUNDLE}, {parse_or_fail('file_text')}, NULL)")
     line_count = f"coalesce(array_size({_ENTRY_RESOURCES}), 1)"
     return parsed.select("file_path", "run_id", *cols(skip_reason=reason, line_count=line_count))
 
@@ -65,6 +63,7 @@ def index_bundles(readable: DataFrame, bundles_per_shard: int) -> DataFrame:
     return (
         numbered(readable, ["run_id"], ["file_path"], "bundle_no")
         .selectExpr("*", f"(bundle_no - 1) div {bundles_per_shard} AS shard")
+        .repartition(shuffle_partitions(readable), "run_id", "shard")
         .selectExpr(
             "*", "sum(line_count) OVER (PARTITION BY run_id, shard ORDER BY bundle_no) - line_count AS lines_before"
         )
@@ -100,7 +99,7 @@ def patched_resource(now: datetime, locale: Locale) -> str:
 
 
 def bundle_lines(bundles: DataFrame, now: datetime, locale: Locale) -> DataFrame:
-    """Open numbered, readable bundles into one patched `line` per resource, with its `line_no`.
+    """Open numbered, readable bundles into one patched `line` per resource, with its `line_no` and resource_type.
 
     A document without an entry list becomes a single line and is not patched.
     """
@@ -108,59 +107,65 @@ def bundle_lines(bundles: DataFrame, now: datetime, locale: Locale) -> DataFrame
     placed = bundles.select(
         "*", *cols(city=cyclic_city("bundle_no", locale.city_shares), postal_code=locale.postal_code("file_path"))
     )
+    line = f"IF(is_bare, to_json(resource), {patched_resource(now, locale)})"
     return (
-        evaluate_once(placed, document="parse_json(file_text)", entries=_ENTRY_RESOURCES)
+        evaluate_once(placed, document=parse_checked("file_text"), entries=_ENTRY_RESOURCES)
         .selectExpr(
             *kept, "city", "postal_code", "entries IS NULL AS is_bare", "coalesce(entries, array(document)) AS parts"
         )
         .selectExpr("*", "posexplode(parts) AS (entry_index, resource)")
-        .select(
-            *kept,
-            *cols(line_no="entry_index + 1", line=f"IF(is_bare, to_json(resource), {patched_resource(now, locale)})"),
-        )
+        .selectExpr("*", "resource AS document", "entry_index + 1 AS line_no")
+        .select(*kept, "line_no", *cols(resource_type=STAGING_FOLDER, line=line))
     )
 
 
-def convert_bundles(
-    commit: Commit, files: DataFrame, now: datetime, locale: Locale = Locale(), bundles_per_shard: int = 200
+def convert_runs(
+    commit: Commit,
+    bundles_dir: str,
+    runs: Sequence[str],
+    now: datetime,
+    locale: Locale = Locale(),
+    stage: bool = False,
+    bundles_per_shard: int = 200,
 ) -> None:
-    """Add whole runs of bundle files to the tables `ndjson`, `bundle_index` and `skipped_files`.
+    """Add every file of some runs to `ndjson` and `bundle_index`, or else to `skipped_files`.
 
     A file per patient would swamp the file system, so an NDJSON shard holds many bundles, one after
-    the other and each in entry order. The index leads from a line back to its bundle.
+    the other and each in entry order. The index leads from a line back to its bundle. A shard's task reads
+    its own bundles, so no text is shuffled. With `stage`, the same lines go to `staging` too.
     """
+    files = read_bundle_files(bundles_dir, list_files(commit.store.spark, bundles_dir, runs))
     inspected = materialize(inspect_files(files))
     index = materialize(index_bundles(inspected.where("skip_reason IS NULL").drop("skip_reason"), bundles_per_shard))
-    texts = files.where("file_text IS NOT NULL").select("file_path", "file_text")
-    bundles = texts.join(broadcast_if_few(index), "file_path").repartition("run_id", "shard")
-    lines = bundle_lines(bundles, now, locale).sortWithinPartitions("run_id", "shard", "bundle_no", "line_no")
-    # The index counts lines per shard, so no session setting may split a shard into several files.
-    commit.append("ndjson", replace(text_lines(lines, "line", ["run_id", "shard"]), options={"maxRecordsPerFile": "0"}))
+    lines = bundle_lines(read_whole(bundles_dir, index.drop("line_count", "lines_before")), now, locale)
+    if stage:
+        lines = materialize(lines)
+        staged = lines.selectExpr("run_id", "file_path", "bundle_no", "line_no", "line AS raw", "resource_type")
+        commit.append("staging", Output(staged, ["resource_type"]))
+    commit.append("ndjson", text_shards(lines, "line", ["run_id", "shard"], ["bundle_no", "line_no"]))
     commit.append("bundle_index", index)
     commit.append("skipped_files", inspected.where("skip_reason IS NOT NULL").drop("line_count").hint("rebalance"))
 
 
-def convert_new_runs(store: TableStore, bundles_dir: str, now: datetime, locale: Locale = Locale()) -> list[str]:
+def convert_new_runs(
+    store: TableStore, bundles_dir: str, now: datetime, locale: Locale = Locale(), stage: bool = False
+) -> list[str]:
     """Convert the run folders that the store has not seen, which must be complete. Returns all runs."""
-    runs = Folder(store.spark, bundles_dir).names(folders_only=True)
+    runs = Folder(store.spark, bundles_dir).names(hidden=True)
     if not runs:
         raise FileNotFoundError(f"no run folders in {bundles_dir}")
     if new := [run for run in runs if not store.applied(f"convert:{run}")]:
-        files = read_bundle_files(store.spark, [f"{bundles_dir}/{run}" for run in new])
-        with store.commit(*(f"convert:{run}" for run in new)) as commit:
-            convert_bundles(commit, files, now, locale)
+        steps = ("convert", "stage") if stage else ("convert",)
+        with store.commit(*(f"{step}:{run}" for step in steps for run in new)) as commit:
+            convert_runs(commit, bundles_dir, new, now, locale, stage)
     return runs
 
 
 def converted_lines(store: TableStore, runs: Sequence[str]) -> DataFrame:
     """Read runs of written NDJSON back: run_id, the bundle's file_path and bundle_no, line_no, line_bytes."""
-    in_runs = one_of("run_id", runs)
-    written = number_lines(store.read("ndjson").where(in_runs)).selectExpr("*", f"line_no div {_PAGE_LINES} AS page")
-    pages = f"sequence(lines_before div {_PAGE_LINES}, (lines_before + line_count) div {_PAGE_LINES})"
-    index = store.read("bundle_index").where(in_runs).selectExpr("*", f"explode({pages}) AS page")
-    in_bundle = "line_no - lines_before BETWEEN 1 AND line_count"
-    return lookup(written, index, ["run_id", "shard", "page"], "inner", in_bundle).selectExpr(
-        "run_id", "file_path", "bundle_no", "int(line_no - lines_before) AS line_no", "binary(value) AS line_bytes"
+    written, index = (store.read(name).where(one_of("run_id", runs)) for name in ("ndjson", "bundle_index"))
+    return trace_lines(written, index, ["run_id", "shard"]).selectExpr(
+        "run_id", "file_path", "bundle_no", "int(line_no) AS line_no", "binary(value) AS line_bytes"
     )
 
 
@@ -169,7 +174,7 @@ def describe_lines(lines: DataFrame) -> DataFrame:
     address = Json("address")
     parsed = evaluate_once(
         lines,
-        resource="parse_json(string(line_bytes))",
+        resource=parse_checked("line_bytes"),
         address=f"coalesce({RESOURCE.value('address[0]')}, {RESOURCE.value('address')})",
     )
     return parsed.select(

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.documents import RESOURCE, Json, is_blank, parse_strict
+from chartloom.functions.documents import RESOURCE, Json, is_blank, is_oversized, parse_or_fail, parse_strict
 from chartloom.functions.sql import cols, evaluate_once, first_match, one_of, record
 from chartloom.ingest.resources import DOCUMENT
 from chartloom.operators.ordered import top_per_key
@@ -23,15 +23,12 @@ class NdjsonCheck:
     files: DataFrame
     errors: DataFrame
 
-    def passed(self) -> bool:
-        return self.errors.isEmpty()
-
 
 def _problem(content: str) -> str:
     """Why content whose strict parse is `document` is not JSON; null if it is."""
     return first_match(
         [
-            ("document IS NOT NULL", "NULL"),
+            (f"document IS NOT NULL OR {is_oversized(content)}", "NULL"),
             (is_blank(content), "'empty'"),
             (f"NOT is_valid_utf8(string({content}))", "'not valid UTF-8'"),
             (f"try_parse_json(string({content})) IS NOT NULL", "'text after the JSON value'"),
@@ -76,7 +73,7 @@ def load_report(files: DataFrame, max_errors: int = 20) -> DataFrame:
     held = f"transform(coalesce({entries}, array(document)), resource -> {identity})"
     requested = "endswith(file_name, '.json')"
     verdicts = materialize(
-        evaluate_once(files, document=f"IF({requested}, {parse_strict('file_text')}, NULL)").select(
+        evaluate_once(files, document=f"IF({requested}, {parse_or_fail('file_text')}, NULL)").select(
             "run_id",
             "file_path",
             "file_name",

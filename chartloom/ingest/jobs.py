@@ -6,12 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.ingest import bundles, checks, cities, patients, resources, staging
+from chartloom.functions.documents import on_one_line
+from chartloom.ingest import bundles, checks, cities, patients, raw_files, resources, staging
 from chartloom.session import configure
 from chartloom.sources.extract import EXTRACT_TIME, Extract
 from chartloom.sources.layout import text_lines
-from chartloom.sources.scratch import materialize
-from chartloom.sources.store import Output, open_store
+from chartloom.sources.store import Output, TableStore, open_store
 
 log = logging.getLogger(__name__)
 
@@ -68,20 +68,36 @@ def validate_ndjson_files(
     check = checks.check_ndjson(Extract(spark, data_dir).ndjson_lines)
     store = open_store(spark, out, "ndjson-check")
     store.replace("errors", check.errors)
-    if not check.passed():
-        message = f"some NDJSON files have invalid lines; see the table 'errors' in {store.path}"
+    _report_errors(store, strict)
+    return check.files
+
+
+def extract_landed_files(
+    spark: SparkSession, landing_dir: str, out: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Check every file in a folder and extract its resources as NDJSON. If `strict`, a bad file then fails the job."""
+    store = open_store(configure(spark), out, "extraction")
+    with store.commit() as commit:
+        raw_files.extract_folder(commit, landing_dir)
+    _report_errors(store, strict)
+    return raw_files.extraction_report(store)
+
+
+def _report_errors(store: TableStore, strict: bool) -> None:
+    if not store.read("errors").isEmpty():
+        message = f"some files have invalid lines; see the table 'errors' in {store.path}"
         if strict:
             raise ValueError(message)
         log.warning(message)
-    return check.files
 
 
 def extract_mixed_resources(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rewrite files that mix bundles, resources and junk as plain NDJSON, a folder per resource type."""
-    extracted = materialize(resources.extract_resources(Extract(spark, data_dir).ndjson_lines))
-    filed = extracted.selectExpr("resource", f"{resources.type_folder('resource_type')} AS resource_type")
     with open_store(spark, out, "resources").commit() as commit:
-        commit.replace("resources", text_lines(filed, "resource", ["resource_type"]))
+        commit.replace("extracted", resources.extract_resources(Extract(spark, data_dir).ndjson_lines))
+        extracted = commit.written("extracted")
+        filed = extracted.selectExpr("resource", f"{resources.type_folder('resource_type')} AS resource_type")
+        commit.replace("resources", text_lines(filed, on_one_line("resource"), ["resource_type"]))
     return extracted
 
 

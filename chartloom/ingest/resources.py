@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.documents import ITEM, RESOURCE, Json, may_mention, parse_strict, strip_space
+from chartloom.functions.documents import ITEM, RESOURCE, Json, may_mention, parse_checked, parse_or_fail, strip_space
 from chartloom.functions.sql import cols, evaluate_once, one_of, record
 from chartloom.operators.ordered import top_per_key
+from chartloom.sources.store import Output, open_store
 
 # A file ending "-wrapped.ndjson" is a loader's copy of another file and would double its rows.
 IS_LOADABLE = "(endswith(file_path, '.ndjson') AND NOT endswith(file_path, '-wrapped.ndjson'))"
@@ -24,6 +25,10 @@ def type_folder(resource_type: str) -> str:
     return rf"coalesce(regexp_substr({resource_type}, '^[A-Za-z]{{1,64}}\\z'), 'other')"
 
 
+# The partition of staging that a parsed `document` goes to.
+STAGING_FOLDER = type_folder(Json(UNWRAPPED).text("resourceType"))
+
+
 def resource_versions(lines: DataFrame, types: Sequence[str] = ()) -> DataFrame:
     """The lines whose `line_bytes` hold a resource, of the given types or of any.
 
@@ -31,7 +36,7 @@ def resource_versions(lines: DataFrame, types: Sequence[str] = ()) -> DataFrame:
     """
     if types:
         lines = lines.where(may_mention("line_bytes", types))
-    parsed = evaluate_once(lines, document=parse_strict("line_bytes"), resource=UNWRAPPED)
+    parsed = evaluate_once(lines, document=parse_or_fail("line_bytes"), resource=UNWRAPPED)
     return parsed.select(
         *lines.columns,
         "resource",
@@ -55,12 +60,21 @@ def current_lines(versions: DataFrame) -> DataFrame:
     return newest.select("resource_type", "resource_id", "line_bytes")
 
 
+def current_by_type(versions: DataFrame, types: Sequence[str]) -> DataFrame:
+    """The `current_lines` of some types in a scratch table, so that staging is scanned and deduplicated once.
+
+    Each flat table then reads only the partitions of its own resource types.
+    """
+    newest = current_lines(versions.where(one_of("resource_type", types)))
+    return open_store(versions.sparkSession, None, "current").replace("lines", Output(newest, ["resource_type"]))
+
+
 def parse_lines(rows: DataFrame, name: str = "resource") -> DataFrame:
     """Replace `line_bytes`, which are null or known to hold a resource, by the unwrapped variant.
 
     `<name>_json` is its text, exactly as written unless it had to be unwrapped.
     """
-    parsed = evaluate_once(rows, document="parse_json(string(line_bytes))", **{name: UNWRAPPED})
+    parsed = evaluate_once(rows, document=parse_checked("line_bytes"), **{name: UNWRAPPED})
     as_text = f"IF({DOCUMENT.is_text('resourceType')}, {strip_space('line_bytes')}, to_json({name}))"
     return parsed.selectExpr("* EXCEPT (line_bytes, document)", f"{as_text} AS {name}_json")
 
@@ -75,25 +89,26 @@ def extract_resources(lines: DataFrame) -> DataFrame:
 
     A bundle's entries get their position as `entry_no`. An object with a type or an id is itself
     entry 0, so a Bundle appears beside its entries. Nothing is unwrapped or deduplicated.
+    The other columns of `lines` are kept.
     """
 
     def described(resource: Json, text: str) -> str:
         return record(resource_type=resource.text("resourceType"), resource_id=resource.text("id"), resource=text)
 
+    origin = [name for name in lines.columns if name != "line_bytes"]
     stands_alone = f"{DOCUMENT.has('resourceType')} OR {DOCUMENT.has('id')}"
     enclosed = f"transform(coalesce({DOCUMENT.items('entry')}, array()), item -> {ITEM.value('resource')})"
     entry = f"IF({ITEM.is_null()}, NULL, {described(ITEM, 'to_json(item)')})"
     return (
-        evaluate_once(lines, document=parse_strict("line_bytes"))
+        evaluate_once(lines, document=parse_or_fail("line_bytes"))
         .select(
-            "file_path",
-            "line_no",
+            *origin,
             *cols(
                 itself=f"IF({stands_alone}, {described(DOCUMENT, strip_space('line_bytes'))}, NULL)",
                 entries=f"transform({enclosed}, item -> {entry})",
             ),
         )
-        .selectExpr("file_path", "line_no", "posexplode(concat(array(itself), entries)) AS (entry_no, found)")
+        .selectExpr(*origin, "posexplode(concat(array(itself), entries)) AS (entry_no, found)")
         .where("found IS NOT NULL")
-        .select("file_path", "line_no", "entry_no", "found.*")
+        .select(*origin, "entry_no", "found.*")
     )

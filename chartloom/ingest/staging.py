@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.documents import Json, is_blank, parse_strict
+from chartloom.functions.documents import is_blank, parse_or_fail
 from chartloom.functions.sql import cols, evaluate_once, one_of
-from chartloom.ingest.resources import IS_LOADABLE, UNWRAPPED, type_folder
-from chartloom.sources.files import list_ndjson_files, read_listed_lines
+from chartloom.ingest.resources import IS_LOADABLE, STAGING_FOLDER
+from chartloom.sources.files import list_files, read_lines
 from chartloom.sources.layout import clustered
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit, TableStore
@@ -20,26 +20,26 @@ def append_to_staging(commit: Commit, lines: DataFrame) -> None:
     building one table reads only its own files.
     """
     origin = [column for column in lines.columns if column != "line_bytes"]
-    folder = type_folder(Json(UNWRAPPED).text("resourceType"))
-    parsed = evaluate_once(lines.where(f"NOT {is_blank('line_bytes')}"), document=parse_strict("line_bytes"))
-    checked = materialize(parsed.select(*lines.columns, *cols(is_json="document IS NOT NULL", resource_type=folder)))
+    parsed = evaluate_once(lines.where(f"NOT {is_blank('line_bytes')}"), document=parse_or_fail("line_bytes"))
+    verdicts = cols(is_json="document IS NOT NULL", resource_type=STAGING_FOLDER)
+    checked = materialize(parsed.select(*lines.columns, *verdicts))
     staged = checked.where("is_json").selectExpr(*origin, "string(line_bytes) AS raw", "resource_type")
     commit.append("staging", clustered(staged, ["resource_type"]))
     commit.append("quarantine", checked.where("NOT is_json").select(lines.columns).hint("rebalance"))
 
 
 def stage_landed_files(store: TableStore, landing_dir: str) -> None:
-    """Load the NDJSON files that are not yet in `loaded_files`. A file must land whole, as by a rename.
+    """Load the NDJSON files, at any depth, that are not yet in `loaded_files`. A file must land whole, as by a rename.
 
     A file enters that ledger in the same commit as its rows, so it is loaded exactly once.
     """
-    files = list_ndjson_files(store.spark, landing_dir).where(IS_LOADABLE)
+    files = list_files(store.spark, landing_dir).where(f"{IS_LOADABLE} AND size > 0")
     if store.has("loaded_files"):
         files = files.join(store.read("loaded_files"), "file_path", "left_anti")
     new = materialize(files.hint("rebalance"))
     if not store.has("loaded_files") or not new.isEmpty():
         with store.commit() as commit:
-            append_to_staging(commit, read_listed_lines(landing_dir, new))
+            append_to_staging(commit, read_lines(landing_dir, new))
             commit.append("loaded_files", new)
 
 

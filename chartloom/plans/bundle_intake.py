@@ -16,7 +16,7 @@ from chartloom.sources.store import Commit, TableStore
 
 
 def stage_runs(commit: Commit, runs: Sequence[str]) -> None:
-    """Append the runs' NDJSON files to staging, each line with the bundle it came from."""
+    """Stage runs that were converted without being staged, each line with the bundle it came from."""
     append_to_staging(commit, bundles.converted_lines(commit.store, runs))
 
 
@@ -35,7 +35,7 @@ def merge_runs(commit: Commit, runs: Sequence[str]) -> None:
 
 def run_intake(store: TableStore, bundles_dir: str, now: datetime, locale: bundles.Locale = bundles.Locale()) -> None:
     """Take every run folder through all three stages. Unusable files are listed in `skipped_files`."""
-    runs = bundles.convert_new_runs(store, bundles_dir, now, locale)
+    runs = bundles.convert_new_runs(store, bundles_dir, now, locale, stage=True)
     _catch_up(store, "stage", stage_runs, runs)
     _catch_up(store, "merge", merge_runs, runs)
 

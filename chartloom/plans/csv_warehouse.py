@@ -11,7 +11,7 @@ from chartloom.functions.sql import cols
 from chartloom.operators.joins import union_all
 from chartloom.sources.concurrency import run_together
 from chartloom.sources.extract import SCHEMAS
-from chartloom.sources.layout import by_date, date_grain
+from chartloom.sources.layout import DEFAULT_GRAIN, by_date
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import TableStore
 
@@ -25,7 +25,6 @@ class _Checked:
 
     rows: DataFrame
     rejects: DataFrame
-    grain: str
 
 
 # The columns that no row of each table may lack.
@@ -64,10 +63,10 @@ def _read_runs(spark: SparkSession, pattern: str, table: str, line_end: str) ->
             content=f"coalesce(unparsed, to_csv(struct({', '.join(schema.names)})))",
         )
     )
-    return _Checked(parsed.where(fits).select(schema.names), rejects, date_grain(parsed.count()))
+    return _Checked(parsed.where(fits).select(schema.names), rejects)
 
 
-def load_runs(store: TableStore, pattern: str, line_end: str = "\n") -> None:
+def load_runs(store: TableStore, pattern: str, line_end: str = "\n", grain: str = DEFAULT_GRAIN) -> None:
     """Replace the warehouse by the content of all runs. Rows that do not fit go to `quarantine`.
 
     `pattern` is a glob for a table's files or folders in all runs, with `{table}` for its name.
@@ -77,10 +76,10 @@ def load_runs(store: TableStore, pattern: str, line_end: str = "\n") -> None:
     clustering = ["patient_id", "code"]
     with store.commit() as commit:
         commit.replace("patients", patients.rows.hint("rebalance", "patient_id").sortWithinPartitions("patient_id"))
-        commit.replace("encounters", by_date(encounters.rows, "start_ts", encounters.grain, clustering))
+        commit.replace("encounters", by_date(encounters.rows, "start_ts", grain, clustering))
         for name, rows in (("observations", observations.rows), ("observations_lab", observations.rows.where(IS_LAB))):
-            commit.replace(name, by_date(rows, "observed_at", observations.grain, clustering))
-        commit.replace("entries", by_date(entries.rows, "start_ts", entries.grain, clustering, within=["kind"]))
+            commit.replace(name, by_date(rows, "observed_at", grain, clustering))
+        commit.replace("entries", by_date(entries.rows, "start_ts", grain, clustering, within=["kind"]))
         commit.replace("quarantine", union_all([source.rejects for source in sources]).hint("rebalance"))
 
 

@@ -3,29 +3,21 @@
 from pyspark.sql import DataFrame
 
 from chartloom.flatten.tables import FLAT_TABLES
-from chartloom.functions.sql import cols, literal, one_of
-from chartloom.ingest.resources import current_lines
+from chartloom.functions.sql import cols, literal
+from chartloom.ingest.resources import current_by_type
 from chartloom.operators.joins import union_all
-from chartloom.sources.layout import by_date, date_grain
-from chartloom.sources.store import Output, TableStore, open_store
+from chartloom.sources.layout import DEFAULT_GRAIN, by_date
+from chartloom.sources.store import TableStore
 
 FLATTENED_TYPES = sorted({kind for table in FLAT_TABLES.values() for kind in table.types})
 
 
-def build_tables(store: TableStore, versions: DataFrame) -> None:
-    """Replace all flat tables, in one commit, from `resource_versions`.
-
-    Staging is scanned and deduplicated once, into a scratch table from which each flat table reads
-    only the partitions of its own resource types.
-    """
-    newest = current_lines(versions.where(one_of("resource_type", FLATTENED_TYPES)))
-    current = open_store(store.spark, None, "current").replace("lines", Output(newest, ["resource_type"]))
-    counts = dict(current.groupBy("resource_type").count().collect())
-
+def build_tables(store: TableStore, versions: DataFrame, grain: str = DEFAULT_GRAIN) -> None:
+    """Replace all flat tables, in one commit, from `resource_versions`. Dated ones are partitioned by `grain`."""
+    current = current_by_type(versions, FLATTENED_TYPES)
     with store.commit() as commit:
         for name, table in FLAT_TABLES.items():
             rows = table.build(current)
-            grain = date_grain(sum(counts.get(kind, 0) for kind in table.inputs[0]))
             commit.replace(name, by_date(rows, table.dated_by, grain, ["patient_id"]) if table.dated_by else rows)
 
 

@@ -3,9 +3,11 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chartloom.session import configure
 from chartloom.sources.concurrency import spread
+from chartloom.sources.store import TableStore
 
 # The moment that jobs treat as "now" unless told otherwise, so that reruns give the same rows.
 EXTRACT_TIME = datetime(2026, 1, 1, tzinfo=UTC)
@@ -66,16 +68,20 @@ _JSON_TABLES = ("bundle_files", "ndjson_lines", "bus_messages")
 class Extract:
     """The tables under a folder, as attributes: `Extract(spark, folder).patients`.
 
-    Schemas are declared, so opening a table starts no Spark job.
+    Schemas are declared, so opening a table starts no Spark job. The folder may also be the `out` of a job
+    that publishes record tables, such as `staging_to_features`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self._published = TableStore(spark, self.folder)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"an extract has no table {name!r}")
+        if self._published.has(name):
+            return self._published.read(name).select(StructType.fromDDL(SCHEMAS[name]).names)
         table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         return spread(table) if name in _JSON_TABLES else table
 
@@ -84,9 +90,11 @@ class Extract:
         place = "concat(lower(hex(xxhash64(_metadata.file_path))), '-', _metadata.row_index)"
         return self.observations.selectExpr("*", f"{place} AS observation_id")
 
-    def bus_stream(self, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-        """`bus_messages` as a stream. A backlog is worked off in batches of bounded size."""
-        reader = self.spark.readStream.schema(SCHEMAS["bus_messages"])
+    def bus_stream(self) -> DataFrame:
+        return self.stream("bus_messages")
+
+    def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
+        """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
         # As a glob, the path may name a single file as well as a folder that is still filling.
-        pattern = f"{self.folder}/{{bus_messages.parquet}}"
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+        return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{name}.parquet}}")

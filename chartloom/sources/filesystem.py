@@ -5,7 +5,7 @@ PySpark has no public API for these, so every call into the JVM is kept in this
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -19,19 +19,22 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(self._root, name) if name else self._root
 
+    def uri(self) -> str:
+        """The folder with its scheme, percent-encoded."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
     def has_partitions(self) -> bool:
         return len(self._fs.globStatus(self._child("*=*"))) > 0
 
-    def names(self, *, folders_only: bool = False) -> list[str]:
-        """The sorted names in the folder, without hidden ones, which start with `_` or `.`."""
+    def names(self, *, hidden: bool = False) -> list[str]:
+        """The sorted names in the folder, with or without the `hidden` ones, which start with `_` or `.`."""
         if not self.exists():
             return []
-        entries = self._fs.listStatus(self._root)
-        names = (entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._root))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -50,11 +53,3 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(self._child(name).toString())
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of each file that Spark listed for a scan, including empty files, which give no row."""
-    spark = scan.sparkSession
-    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")

@@ -1,15 +1,15 @@
 """How output rows are laid out in folders and files."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from chartloom.sources.store import Output
 
-DATE_PARTITION = "partition_date"
-
-# The least number of rows at which a table of some fifteen years fills partitions of each grain.
-_GRAINS = ((5_000_000_000, "day"), (150_000_000, "month"), (0, "year"))
+GRAINS = ("day", "month", "year")
+# Records reach back decades. Months prune them well and still give files of a useful size.
+DEFAULT_GRAIN = "month"
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> Output:
@@ -21,15 +21,12 @@ def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[st
     return Output(arranged, partition_by)
 
 
-def date_grain(row_count: int) -> str:
-    """The finest of day, month and year that does not shred a table into tiny files."""
-    return next(grain for least_rows, grain in _GRAINS if row_count >= least_rows)
-
-
 def by_date(rows: DataFrame, time: str, grain: str, sort_by: Sequence[str], within: Sequence[str] = ()) -> Output:
-    """Partition on the first date of the day, month or year of `time`, below any `within` columns."""
-    dated = rows.selectExpr("*", f"date(date_trunc('{grain}', {time})) AS {DATE_PARTITION}")
-    return clustered(dated, [*within, DATE_PARTITION], sort_by)
+    """Partition on `partition_<grain>`, the first date of the day, month or year of `time`, below `within`."""
+    if grain not in GRAINS:
+        raise ValueError(f"the grain must be one of {', '.join(GRAINS)}, not {grain!r}")
+    dated = rows.selectExpr("*", f"date(date_trunc('{grain}', {time})) AS partition_{grain}")
+    return clustered(dated, [*within, f"partition_{grain}"], sort_by)
 
 
 def text_lines(rows: DataFrame, line: str, partition_by: Sequence[str] = ()) -> Output:
@@ -37,6 +34,24 @@ def text_lines(rows: DataFrame, line: str, partition_by: Sequence[str] = ()) ->
     return Output(rows.selectExpr(f"{line} AS value", *partition_by), partition_by, "text")
 
 
+def text_shards(rows: DataFrame, line: str, shard: Sequence[str], order: Sequence[str]) -> Output:
+    """`text_lines` with exactly one file per `shard`, for an index to count on. A shard must lie in one task."""
+    in_order = text_lines(rows.sortWithinPartitions(*shard, *order), line, shard)
+    return replace(in_order, writer_options={"maxRecordsPerFile": "0"})
+
+
+def joined_lines(pieces: DataFrame, keys: Sequence[str], order: Sequence[str], opens: str) -> Output:
+    """NDJSON with one line per key, from the `text` of its pieces, which must be cut between JSON tokens.
+
+    No line is ever held in memory. The writer streams the sorted pieces with spaces between them, and the
+    piece that `opens` a line brings the line feed, unless it is the first of its file.
+    """
+    in_order = pieces.repartition(*keys).sortWithinPartitions(*keys, *order)
+    counted = in_order.selectExpr("*", f"monotonically_increasing_id() % {2**33} AS _in_task")
+    lines = text_lines(counted, rf"IF({opens} AND _in_task > 0, concat('\n', text), text)")
+    return replace(lines, writer_options={"lineSep": " ", "maxRecordsPerFile": "0"})
+
+
 def csv_files(rows: DataFrame) -> Output:
     """RFC 4180 CSV with a header, which keeps line breaks, surrounding spaces and microseconds."""
     options = {

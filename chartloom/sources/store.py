@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes the old table before the new one exists, and its append mode
 doubles rows when a job is repeated. Here every write goes to a new folder,
-`<table>/version=<id>/`, and one small JSON file per commit then names the folders that make up
+`<table>/version=<id>/`, and one small JSON file per commit then names the folders that it adds to
 each table. Nothing is ever deleted, so a failed job leaves the previous tables readable and
 earlier versions stay available.
 """
@@ -10,7 +10,8 @@ earlier versions stay available.
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -29,25 +30,20 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Output:
-    """Rows, and the arguments for the DataFrame writer that saves them."""
+    """Rows, and the arguments for the DataFrame writer that saves them. `options` serve to read them too."""
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    writer_options: dict[str, str] = field(default_factory=dict)
 
     @property
     def is_by_day(self) -> bool:
-        """Whether the rows are partitioned by one date, so that days can be read and replaced singly."""
+        """Whether the rows are partitioned by one date, so that days can be read singly."""
         return [self.rows.schema[name].dataType for name in self.partition_by] == [DateType()]
 
 
-@dataclass(frozen=True)
-class _Write:
-    output: Output
-    kept_folders: list[str]
-
-
 class Commit:
     """The writes that will be published together. A plain DataFrame is saved as Parquet."""
 
@@ -55,7 +51,7 @@ class Commit:
         self.store = store
         self.version = store.version + 1
         self.folder = f"version=v{self.version:06d}-{uuid.uuid4().hex[:8]}"
-        self.writes: dict[str, _Write] = {}
+        self.saves: dict[str, Callable[[], dict]] = {}
 
     def asset_path(self, name: str) -> str:
         """Where to save something that is not a table, such as a model, under this commit's version."""
@@ -63,23 +59,35 @@ class Commit:
 
     def replace(self, name: str, output: Output | DataFrame) -> None:
         """Create the table, or replace its rows and schema."""
-        self._add(name, output, [])
+        self._add(name, output, None)
 
     def append(self, name: str, output: Output | DataFrame) -> None:
         """Create the table, or add rows to it."""
-        self._add(name, output, self.store.folders(name))
+        self._add(name, output, self.store.version if self.store.has(name) else None)
 
-    def replace_days(self, name: str, output: Output, days: Iterable[date]) -> None:
-        """Replace some days of a table that is partitioned by day. All new rows must lie in those days."""
-        if not output.is_by_day:
-            raise ValueError(f"table {name!r} is not partitioned by one date")
-        replaced = set(self.store.folders(name, days))
-        self._add(name, output, [folder for folder in self.store.folders(name) if folder not in replaced])
+    def written(self, name: str) -> DataFrame:
+        """Write a table's new rows at once and read them back, so that other tables can be derived from them."""
+        table = self.saves[name]()
+        self.saves[name] = lambda: table
+        return _load(self.store, name, table, table["folders"])
 
-    def _add(self, name: str, output: Output | DataFrame, kept: list[str]) -> None:
-        if name in self.writes:
+    def _add(self, name: str, output: Output | DataFrame, earlier: int | None) -> None:
+        if name in self.saves:
             raise ValueError(f"table {name!r} is written twice in one commit")
-        self.writes[name] = _Write(output if isinstance(output, Output) else Output(output), kept)
+        self.saves[name] = partial(self._save, name, output if isinstance(output, Output) else Output(output), earlier)
+
+    def _save(self, name: str, output: Output, earlier: int | None) -> dict:
+        """Write the rows and describe them. The table's other rows are those it had at the version `earlier`."""
+        target, options = self.asset_path(name), output.options | output.writer_options
+        output.rows.write.save(target, output.format, partitionBy=list(output.partition_by) or None, **options)
+        if output.is_by_day:
+            folders = [f"{self.folder}/{partition}" for partition in Folder(self.store.spark, target).names()]
+        elif output.partition_by and not Folder(self.store.spark, target).has_partitions():
+            folders = []
+        else:
+            folders = [self.folder]
+        schema = output.rows.schema.jsonValue()
+        return dict(format=output.format, options=output.options, schema=schema, folders=folders, earlier=earlier)
 
 
 class TableStore:
@@ -89,12 +97,13 @@ class TableStore:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._commits = Folder(spark, f"{self.path}/_commits")
-        if version is None:
-            version = max((int(name.removesuffix(".json")) for name in self._commits.names()), default=0)
-        self.version = version
-        state = json.loads(self._commits.read_text(f"{version:08d}.json")) if version else {}
-        self._tables: dict[str, dict] = state.get("tables", {})
-        self._steps: set[str] = set(state.get("steps", ()))
+        self._states: dict[int, dict] = {0: {"tables": {}, "steps": []}}
+        self.version = self._latest_version() if version is None else version
+
+    @property
+    def progress(self) -> dict | None:
+        """How far the stream that feeds the store has come, as its last commit said."""
+        return self._state(self.version).get("progress")
 
     def names(self) -> list[str]:
         return sorted(self._tables)
@@ -104,37 +113,36 @@ class TableStore:
 
     def applied(self, step: str) -> bool:
         """Whether a commit has recorded this step. Jobs ask so that they never repeat work."""
-        return step in self._steps
+        return step in self._state(self.version)["steps"]
 
     def folders(self, name: str, days: Iterable[date] | None = None) -> list[str]:
         """The folders under `<path>/<name>/` that hold the table's current files, or those of some days."""
         endings = "" if days is None else tuple(f"={day}" for day in days)
-        return [folder for folder in self._tables.get(name, {}).get("folders", ()) if folder.endswith(endings)]
+        table, folders = self._tables.get(name), []
+        while table:
+            folders += [folder for folder in table["folders"] if folder.endswith(endings)]
+            table = table.get("earlier") and self._state(table["earlier"])["tables"][name]
+        return sorted(folders)
 
     def read(self, name: str, days: Iterable[date] | None = None) -> DataFrame:
         """A table, or some `days` of one that is partitioned by day; other days are then not even listed."""
         if not self.has(name):
             raise KeyError(f"no table {name!r} in {self.path}")
-        table, base = self._tables[name], f"{self.path}/{name}"
-        schema = StructType.fromJson(table["schema"])
-        paths = [f"{base}/{folder}" for folder in self.folders(name, days)]
-        if not paths:
-            return no_rows(self.spark, schema)
-        files = self.spark.read.load(paths, table["format"], schema, basePath=base, **table["options"])
-        return files.select(*map(quoted, schema.names))
+        return _load(self, name, self._tables[name], self.folders(name, days))
 
     @contextmanager
-    def commit(self, *steps: str) -> Iterator[Commit]:
-        """Collect writes; on leaving the block, run them and publish them along with `steps`."""
+    def commit(self, *steps: str, progress: dict | None = None) -> Iterator[Commit]:
+        """Collect writes; on leaving the block, run them and publish them along with `steps` or `progress`."""
         commit = Commit(self)
         yield commit
-        saves = [partial(self._save, name, commit.folder, write) for name, write in commit.writes.items()]
-        tables = self._tables | dict(zip(commit.writes, run_together(self.spark, saves)))
-        all_steps = self._steps.union(steps)
-        state = json.dumps({"tables": tables, "steps": sorted(all_steps)})
-        self._commits.create_text(f"{commit.version:08d}.json", state)
-        self.version, self._tables, self._steps = commit.version, tables, all_steps
-        log.info("published %s as version %d of %s", ", ".join(commit.writes), self.version, self.path)
+        state = {
+            "tables": self._tables | dict(zip(commit.saves, run_together(self.spark, list(commit.saves.values())))),
+            "steps": sorted({*self._state(self.version)["steps"], *steps}),
+            "progress": progress or self.progress,
+        }
+        self._commits.create_text(_commit_file(commit.version), json.dumps(state))
+        self._states[commit.version], self.version = state, commit.version
+        log.info("published %s as version %d of %s", ", ".join(commit.saves), self.version, self.path)
 
     def replace(self, name: str, output: Output | DataFrame) -> DataFrame:
         """Create or replace one table, and read it back."""
@@ -142,21 +150,38 @@ class TableStore:
             commit.replace(name, output)
         return self.read(name)
 
-    def _save(self, name: str, folder: str, write: _Write) -> dict:
-        output, target = write.output, f"{self.path}/{name}/{folder}"
-        output.rows.write.save(target, output.format, partitionBy=list(output.partition_by) or None, **output.options)
-        if output.is_by_day:
-            written = [f"{folder}/{partition}" for partition in Folder(self.spark, target).names()]
-        elif output.partition_by and not Folder(self.spark, target).has_partitions():
-            written = []
-        else:
-            written = [folder]
-        return {
-            "format": output.format,
-            "options": output.options,
-            "schema": output.rows.schema.jsonValue(),
-            "folders": write.kept_folders + written,
-        }
+    @property
+    def _tables(self) -> dict[str, dict]:
+        return self._state(self.version)["tables"]
+
+    def _state(self, version: int) -> dict:
+        if version not in self._states:
+            self._states[version] = json.loads(self._commits.read_text(_commit_file(version)))
+        return self._states[version]
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing them."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commits.exists(_commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+
+def _commit_file(version: int) -> str:
+    return f"{version:08d}.json"
+
+
+def _load(store: TableStore, name: str, table: dict, folders: Sequence[str]) -> DataFrame:
+    schema, base = StructType.fromJson(table["schema"]), f"{store.path}/{name}"
+    if not folders:
+        return no_rows(store.spark, schema)
+    paths = [f"{base}/{folder}" for folder in folders]
+    files = store.spark.read.load(paths, table["format"], schema, basePath=base, **table["options"])
+    return files.select(*map(quoted, schema.names))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

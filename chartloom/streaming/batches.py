@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.sql import one_of
+from chartloom.operators.ordered import top_per_key
 from chartloom.sources.concurrency import spread
 from chartloom.sources.filesystem import Folder
 from chartloom.sources.layout import clustered
@@ -20,17 +20,15 @@ def run_stream(
     A batch's writes and its number are published in one commit. When Spark offers a batch again
     after a crash, it is therefore either skipped or applied from scratch.
     """
-    owner = f"stream:{apply.__name__}"
     # Either mistake would make Spark's batch numbers mean other input than the ones on record.
-    if store.applied("batch:0") and not store.applied(owner):
+    if store.progress and store.progress["job"] != apply.__name__:
         raise ValueError(f"{store.path} is kept by another streaming job")
-    if store.applied("batch:0") and not Folder(store.spark, store.path).exists("_stream"):
+    if store.progress and not Folder(store.spark, store.path).exists("_stream"):
         raise FileNotFoundError(f"{store.path} has lost its record of the input it has read")
 
-    def apply_once(batch: DataFrame, batch_id: int | str) -> None:
-        step = f"batch:{batch_id}"
-        if not store.applied(step):
-            with store.commit(step, owner) as commit:
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if not store.progress or batch_id > store.progress["batch"]:
+            with store.commit(progress={"job": apply.__name__, "batch": batch_id}) as commit:
                 apply(commit, spread(batch))
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.path}/_stream")
@@ -41,7 +39,8 @@ def run_stream(
         query.stop()
     if not store.names():
         # Nothing has arrived yet; an empty batch still gives readers the tables they expect.
-        apply_once(no_rows(store.spark, stream.schema), "none")
+        with store.commit() as first:
+            apply(first, no_rows(store.spark, stream.schema))
 
 
 def day_of(time: str) -> str:
@@ -70,8 +69,11 @@ def with_neighbours(days: Iterable[date], step: int) -> list[date]:
     return sorted({day + timedelta(shift) for day in days for shift in (0, step)})
 
 
-def rewrite_days(
-    commit: Commit, name: str, rows: DataFrame, day: str, days: Sequence[date], sort_by: Sequence[str]
-) -> None:
-    """Rewrite some days of a table from `rows`, which must be complete for those days."""
-    commit.replace_days(name, clustered(rows.where(one_of(day, days)), [day], sort_by), days)
+def revise(commit: Commit, name: str, rows: DataFrame, day: str, key: Sequence[str]) -> None:
+    """Append new revisions of some rows to a table that is partitioned by `day`."""
+    commit.append(name, clustered(rows.selectExpr("*", f"{commit.version} AS revision"), [day], key))
+
+
+def latest_revisions(store: TableStore, name: str, day: str, key: Sequence[str]) -> DataFrame:
+    """The current rows of a table that is kept by `revise`. A filter on `day` still prunes its files."""
+    return top_per_key(store.read(name), [day, *key], ["revision DESC"]).drop("revision")

@@ -9,12 +9,12 @@ from chartloom.events.insights import insight_documents
 from chartloom.events.routing import TOPICS
 from chartloom.functions.sql import cols, literal, recode
 from chartloom.functions.times import MINUTE, elapsed
-from chartloom.operators.joins import lookup, union_all
+from chartloom.operators.joins import lookup
 from chartloom.operators.ordered import numbered, top_per_key
-from chartloom.sources.scratch import materialize
-from chartloom.sources.store import Commit, Output
-from chartloom.streaming.batches import days_in, rewrite_days
-from chartloom.streaming.event_log import absorb
+from chartloom.sources.layout import clustered
+from chartloom.sources.store import Commit, Output, TableStore
+from chartloom.streaming.batches import days_in
+from chartloom.streaming.event_log import absorb, standing
 
 # The stage that each topic puts a patient in, in the order of a visit.
 STAGES = {
@@ -33,29 +33,22 @@ def latest_moves(events: DataFrame) -> DataFrame:
 
 
 def update_board(commit: Commit, messages: DataFrame) -> None:
-    """Upsert the table `board`, which holds the `latest_moves`, from a batch of bus messages."""
+    """Append each patient's latest move in a batch of bus messages to `board`, where it outranks earlier ones."""
     moves = envelopes_on(messages, list(STAGES)).select(*EVENT_IDENTITY, "topic", "patient_ref", "facility", "bed_ref")
     change = absorb(commit, moves)
-    if not commit.store.has("board"):
-        rewrite_days(commit, "board", latest_moves(change.accepted), "event_day", change.days, ["patient_ref"])
-        return
+    candidates = change.accepted
+    if not change.is_first:
+        # Only a patient whose very event on the board was displaced needs a look at their history.
+        shown = commit.store.read("board", days_in(change.displaced, "event_day"))
+        uprooted = change.displaced.join(shown, "message_id", "left_semi").select("patient_ref")
+        if not uprooted.isEmpty():
+            candidates = candidates.unionByName(lookup(change.events(), uprooted, ["patient_ref"], "left_semi"))
+    commit.append("board", clustered(latest_moves(candidates), ["event_day"], ["patient_ref"]))
 
-    board = commit.store.read("board")
-    concerned = change.accepted.unionByName(change.displaced).select("patient_ref").distinct()
-    shown = materialize(board.join(concerned, "patient_ref", "left_semi"))
-    candidates = [change.accepted, shown.join(change.displaced, "event_key", "left_anti")]
-    # Only a patient whose very event on the board was displaced needs a look at their history.
-    uprooted = shown.join(change.displaced, "event_key", "left_semi").select("patient_ref")
-    if not uprooted.isEmpty():
-        candidates.append(lookup(change.events, uprooted, ["patient_ref"], "left_semi"))
-    fresh = materialize(latest_moves(union_all(candidates)))
-    updated = fresh.unionByName(board.join(concerned, "patient_ref", "left_anti"))
-    rewrite_days(commit, "board", updated, "event_day", days_in(fresh.unionByName(shown), "event_day"), ["patient_ref"])
 
-
-def current_stages(board: DataFrame) -> DataFrame:
+def current_stages(store: TableStore) -> DataFrame:
     """The stored board as it is shown: each patient's stage, since when, and where."""
-    return board.select(
+    return latest_moves(standing(store, store.read("board"))).select(
         "patient_ref",
         *cols(stage=recode("topic", STAGES), since="published_at"),
         "facility",

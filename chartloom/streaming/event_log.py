@@ -1,49 +1,96 @@
 """The stored table of distinct events that the live views are derived from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from chartloom.events.envelopes import ENVELOPE, distinct_events, typed_envelopes
 from chartloom.functions.documents import Json, parse_strict
 from chartloom.functions.sql import cols, evaluate_once, one_of
+from chartloom.operators.joins import broadcast_if_few, union_all
 from chartloom.operators.ordered import top_per_key
 from chartloom.sources.layout import clustered
 from chartloom.sources.scratch import materialize
-from chartloom.sources.store import Commit
-from chartloom.streaming.batches import day_of, days_in, rewrite_days, unseen_messages
+from chartloom.sources.store import Commit, TableStore
+from chartloom.streaming.batches import day_of, days_in, unseen_messages
 
 
 @dataclass(frozen=True)
 class EventChange:
-    """The effect of one batch: all `events` afterwards, and the `days` on which they changed.
+    """The effect of one batch on the events of a `store`, which does not hold it yet.
 
     A late copy that was published earlier is `accepted` in place of the stored one, which is
     `displaced`. The two may differ in patient, facility or time, so views must take that back.
     """
 
-    events: DataFrame
+    store: TableStore
     accepted: DataFrame
     displaced: DataFrame
-    days: list[date]
+
+    @property
+    def is_first(self) -> bool:
+        return not self.store.has("events")
+
+    @property
+    def changed(self) -> DataFrame:
+        return self.accepted.unionByName(self.displaced)
+
+    @property
+    def days(self) -> list[date]:
+        return self._extent.days
+
+    def near(self, time: str, before: int, after: int) -> str:
+        """Whether a time lies within some microseconds of the span of the changed events. Scans can use it."""
+        first, last = (self._extent.first or 0) - before, (self._extent.last or 0) + after
+        return f"{time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+
+    def events(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The events that stand after the batch, on some days or on all."""
+        stored = stored_events(self.store, days).join(self.displaced, "message_id", "left_anti")
+        return stored.unionByName(self.accepted if days is None else self.accepted.where(one_of("event_day", days)))
+
+    @cached_property
+    def _extent(self) -> Row:
+        times = {"first": "unix_micros(min(occurred_at))", "last": "unix_micros(max(occurred_at))"}
+        return self.changed.select(*cols(days="sort_array(collect_set(event_day))", **times)).first()
+
+
+def standing(store: TableStore, rows: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    """The rows whose message has not been displaced by an earlier publication of its event."""
+    if not store.has("displaced"):
+        return rows
+    return rows.join(store.read("displaced", days), "message_id", "left_anti")
+
+
+def stored_events(store: TableStore, days: Sequence[date] | None = None) -> DataFrame:
+    """Each event once, on some days or on all."""
+    return standing(store, store.read("events", days), days)
 
 
 def absorb(commit: Commit, envelopes: DataFrame) -> EventChange:
-    """Merge typed envelopes into the table `events`, which is partitioned by the day they occurred."""
-    accepted = events = materialize(distinct_events(envelopes).select("*", *cols(event_day=day_of("occurred_at"))))
+    """Append a batch's new events to `events`, by the day they occurred, and those they beat to `displaced`.
+
+    Copies are found through `event_keys`, of which only the days that the batch's keys name are read.
+    """
+    store = commit.store
+    accepted = materialize(distinct_events(envelopes).select("*", *cols(event_day=day_of("occurred_at"))))
     displaced = accepted.limit(0)
-    if commit.store.has("events"):
-        stored = commit.store.read("events")
-        # The filter lets Parquet statistics skip the files of all other days.
-        nearby = stored.where(one_of("key_day", days_in(accepted, "key_day")))
-        rivals = materialize(nearby.join(accepted.select("event_key"), "event_key", "left_semi"))
-        accepted = materialize(distinct_events(accepted.unionByName(rivals)).join(rivals, "message_id", "left_anti"))
-        displaced = rivals.join(accepted.select("event_key"), "event_key", "left_semi")
-        events = accepted.unionByName(stored.join(displaced.select("event_key"), "event_key", "left_anti"))
-    days = days_in(accepted.unionByName(displaced), "event_day")
-    rewrite_days(commit, "events", events, "event_day", days, ["key_day"])
-    return EventChange(events, accepted, displaced, days)
+    if store.has("events"):
+        known = store.read("event_keys", days_in(accepted, "key_day"))
+        arrived = broadcast_if_few(accepted.select("event_key"))
+        rivals = materialize(distinct_events(known.join(arrived, "event_key", "left_semi")))
+        accepted = materialize(distinct_events(union_all([accepted, rivals])).join(rivals, "message_id", "left_anti"))
+        beaten = rivals.join(accepted.select("event_key"), "event_key", "left_semi").select("message_id", "event_day")
+        if days := days_in(beaten, "event_day"):
+            displaced = materialize(store.read("events", days).join(beaten, "message_id", "left_semi"))
+            commit.append("displaced", clustered(beaten, ["event_day"]))
+    keys = accepted.select("event_key", "key_day", "published_at", "message_id", "event_day")
+    commit.append("events", clustered(accepted, ["event_day"], ["occurred_at"]))
+    commit.append("event_keys", clustered(keys, ["key_day"], ["event_key"]))
+    return EventChange(store, accepted, displaced)
 
 
 def load_events(commit: Commit, messages: DataFrame) -> None:

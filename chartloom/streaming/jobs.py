@@ -4,7 +4,7 @@ Each works off the messages it has not seen and returns its stored result. Run i
 same `out` to resume, or pass `every`, such as "1 minute", to keep it running.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import cache, partial
@@ -12,14 +12,13 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.events.routing import Topics
+from chartloom.functions.documents import ANY_LENGTH
 from chartloom.functions.sql import literal, one_of
-from chartloom.ingest.resources import staged_versions
 from chartloom.sources.extract import EXTRACT_TIME, Extract
-from chartloom.sources.scratch import materialize
-from chartloom.sources.store import open_store
+from chartloom.sources.store import TableStore, open_store
 from chartloom.streaming import board, event_log, health, labs, vitals
 from chartloom.streaming.batches import run_stream
-from chartloom.streaming.router import ChangeRouter
+from chartloom.streaming.router import ChangeRouter, catch_up_versions
 
 _PUBLISHED_FIELDS = """
     event_id string, topic string, occurred_at string, published_at string, patient_ref string,
@@ -27,18 +26,18 @@ _PUBLISHED_FIELDS = """
     provenance struct<source_system string, logic_id string, inputs_span string>"""
 
 
-def _resource_store(extract: Extract) -> DataFrame:
-    """A snapshot of all stored versions, so that looking resources up does not parse them all again."""
-    return materialize(staged_versions(extract.ndjson_lines).drop("resource", "file_path", "line_no"))
+def _resource_store(extract: Extract, router: ChangeRouter) -> Callable[[], DataFrame]:
+    """How to bring the router's lasting table of resource versions up to date, and read it."""
+    store = TableStore(extract.spark, f"{router.store.path}/resources")
+    return partial(catch_up_versions, extract.stream("ndjson_lines"), store)
 
 
 def _route_feed(extract: Extract, router: ChangeRouter, every: str | None) -> None:
-    """A backlog is routed against one snapshot of the resources, and a live feed against a fresh one per batch."""
-    snapshot = partial(_resource_store, extract)
+    """A backlog is routed against the resources at its start, and a live feed takes in new ones per batch."""
     if every:
-        replace(router, now=None).consume(extract.bus_stream(), snapshot, every)
+        replace(router, now=None).consume(extract.bus_stream(), _resource_store(extract, router), every)
     else:
-        router.consume(extract.bus_stream(), cache(snapshot))
+        router.consume(extract.bus_stream(), cache(_resource_store(extract, router)))
 
 
 def change_feed_outcomes(
@@ -63,7 +62,7 @@ def publish_envelopes(
     _route_feed(Extract(spark, data_dir), router, every)
     return (
         router.published()
-        .selectExpr("message_id", f"inline(array(from_json(value, {literal(_PUBLISHED_FIELDS)})))")
+        .selectExpr("message_id", f"inline(array(from_json(value, {literal(_PUBLISHED_FIELDS)}, {ANY_LENGTH})))")
         .selectExpr("* EXCEPT (provenance)", "provenance.*")
     )
 
@@ -74,7 +73,7 @@ def dead_letter_messages(
     """Retry failed notifications while the resource store gains one run per attempt, then give up on them."""
     extract = Extract(spark, data_dir)
     router = ChangeRouter(open_store(spark, out, "router"), now)
-    versions = _resource_store(extract)
+    versions = _resource_store(extract, router)()
     first_runs = extract.ndjson_lines.select("run_id").distinct().orderBy("run_id").take(router.max_attempts)
 
     def resources_at(attempt: int) -> DataFrame:
@@ -92,7 +91,7 @@ def load_events_table(
     """Land each published event once in a typed table, and register the view `events_parsed` over it."""
     store = open_store(spark, out, "events")
     run_stream(Extract(spark, data_dir).bus_stream(), store, event_log.load_events, every)
-    events = event_log.with_parsed_resource(store.read("events"))
+    events = event_log.with_parsed_resource(event_log.stored_events(store))
     events.createOrReplaceTempView("events_parsed")
     return events.select(
         "message_id",
@@ -116,21 +115,21 @@ def vitals_windows(spark: SparkSession, data_dir: str, out: str | None = None, e
     """Keep 15-minute statistics of each vital sign per facility, for windows that start every 5 minutes."""
     store = open_store(spark, out, "vitals")
     run_stream(Extract(spark, data_dir).bus_stream(), store, vitals.update_windows, every)
-    return store.read("windows").drop("window_day")
+    return vitals.current_windows(store).drop("window_day")
 
 
 def ed_board(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
     """Keep a board of each patient's current stage, from triage to discharge."""
     store = open_store(spark, out, "board")
     run_stream(Extract(spark, data_dir).bus_stream(), store, board.update_board, every)
-    return board.current_stages(store.read("board"))
+    return board.current_stages(store)
 
 
 def bed_queue(spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME) -> DataFrame:
     """Bring the board up to date, publish its cards as insights, and list who is waiting for a bed."""
     store = open_store(spark, out, "board")
     run_stream(Extract(spark, data_dir).bus_stream(), store, board.update_board)
-    stages = board.current_stages(store.read("board"))
+    stages = board.current_stages(store)
     store.replace("insights", board.board_cards(stages, now))
     return board.bed_queue(stages, now)
 
@@ -141,7 +140,7 @@ def pending_labs(
     """Keep a list of lab orders with their turnaround, flagging those without a final result in four hours."""
     store = open_store(spark, out, "labs")
     run_stream(Extract(spark, data_dir).bus_stream(), store, labs.update_orders, every)
-    return labs.order_status(store.read("orders"), now)
+    return labs.order_status(labs.current_orders(store), now)
 
 
 def topic_health(

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from chartloom.events.envelopes import EVENT_IDENTITY, envelopes_on
 from chartloom.events.routing import TOPICS
 from chartloom.functions.sql import cols, first_match, literal, one_of
-from chartloom.functions.times import MINUTE, elapsed
+from chartloom.functions.times import HOUR, MINUTE, elapsed
+from chartloom.operators.joins import lookup
 from chartloom.operators.ordered import Min
 from chartloom.operators.temporal import as_of
-from chartloom.sources.store import Commit
-from chartloom.streaming.batches import rewrite_days, with_neighbours
-from chartloom.streaming.event_log import absorb
+from chartloom.sources.scratch import materialize
+from chartloom.sources.store import Commit, TableStore
+from chartloom.streaming.batches import latest_revisions, revise, with_neighbours
+from chartloom.streaming.event_log import absorb, standing
 
 DUE_HOURS = 4
 
@@ -32,13 +34,24 @@ def match_results(events: DataFrame) -> DataFrame:
 
 
 def update_orders(commit: Commit, messages: DataFrame) -> None:
-    """Recompute the table `orders` for the days that a batch of bus messages touches."""
+    """Revise the `orders` that a batch of bus messages adds, or whose results it changes."""
     traffic = envelopes_on(messages, [TOPICS.orders, TOPICS.results_final])
     change = absorb(commit, traffic.select(*EVENT_IDENTITY, "topic", "correlation_id"))
-    # An order placed before midnight can get its result on the day after.
-    days = with_neighbours(change.days, -1)
-    orders = match_results(change.events.where(one_of("event_day", with_neighbours(days, 1))))
-    rewrite_days(commit, "orders", orders, "order_day", days, ["ordered_at"])
+    if change.is_first:
+        orders = match_results(change.accepted)
+    else:
+        # An order placed before midnight can get its result on the day after.
+        days, due = with_neighbours(change.days, -1), DUE_HOURS * HOUR
+        nearby = change.events(with_neighbours(days, 1)).where(change.near("occurred_at", due, due))
+        related = lookup(nearby, change.changed.select("correlation_id").distinct(), ["correlation_id"], "left_semi")
+        matched = match_results(materialize(related.unionByName(change.accepted.where("correlation_id IS NULL"))))
+        orders = matched.where(f"{one_of('order_day', days)} AND {change.near('ordered_at', due, 0)}")
+    revise(commit, "orders", orders, "order_day", ["message_id"])
+
+
+def current_orders(store: TableStore) -> DataFrame:
+    """The latest state of every order."""
+    return standing(store, latest_revisions(store, "orders", "order_day", ["message_id"]))
 
 
 def order_status(orders: DataFrame, now: datetime) -> DataFrame:

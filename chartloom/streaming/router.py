@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from chartloom.events.envelopes import Publisher, envelope_json, with_event_fields
-from chartloom.events.notifications import route_changes
+from chartloom.events.notifications import VERSION_KEY, route_changes
 from chartloom.events.routing import TOPICS, Topics
 from chartloom.functions.sql import cols, literal
+from chartloom.ingest.resources import staged_versions
 from chartloom.operators.ordered import top_per_key
 from chartloom.sources.layout import clustered
 from chartloom.sources.scratch import materialize
@@ -17,6 +18,20 @@ from chartloom.sources.store import Commit, TableStore
 from chartloom.streaming.batches import run_stream, unseen_messages
 
 
+def catch_up_versions(lines: DataFrame, store: TableStore) -> DataFrame:
+    """Parse the files of a stream of NDJSON lines that are new into the table `versions`, and read all of it.
+
+    Its files are sorted by `key_hash`, so that a search for a few resources reads only their pages.
+    """
+
+    def add_versions(commit: Commit, batch: DataFrame) -> None:
+        versions = staged_versions(batch).drop("resource", "file_path", "line_no")
+        commit.append("versions", versions.select("*", *cols(key_hash=VERSION_KEY)).sortWithinPartitions("key_hash"))
+
+    run_stream(lines, store, add_versions)
+    return store.read("versions")
+
+
 @dataclass(frozen=True)
 class ChangeRouter:
     """Routes change notifications into three tables of a store, which always change together.

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from chartloom.events.envelopes import EVENT_IDENTITY, envelopes_on
 from chartloom.events.routing import TOPICS
 from chartloom.functions.documents import Fhir, parse_strict
-from chartloom.functions.sql import cols, evaluate_once, one_of
-from chartloom.sources.store import Commit
-from chartloom.streaming.batches import day_of, rewrite_days, with_neighbours
+from chartloom.functions.sql import cols, evaluate_once
+from chartloom.functions.times import MINUTE
+from chartloom.sources.store import Commit, TableStore
+from chartloom.streaming.batches import day_of, latest_revisions, revise, with_neighbours
 from chartloom.streaming.event_log import absorb
 
+_WINDOW = ("facility", "code", "window_start")
+
 
 def vital_readings(messages: DataFrame) -> DataFrame:
     """The monitoring envelopes that carry a coded number, as `code` and `value`."""
@@ -36,22 +39,21 @@ def window_statistics(readings: DataFrame, minutes: int = 15, slide_minutes: int
 
 
 def update_windows(commit: Commit, messages: DataFrame, minutes: int = 15, slide_minutes: int = 5) -> None:
-    """Recompute the table `windows` for the days that a batch of bus messages touches."""
+    """Revise the `windows` that a batch of bus messages touches. One that is left empty gets null figures."""
     if minutes > 24 * 60:
         raise ValueError("a window may last one day at most")
     change = absorb(commit, vital_readings(messages))
-    # A window that starts before midnight also holds readings of the day after.
-    days = with_neighbours(change.days, -1)
-    readings = change.events.where(one_of("event_day", with_neighbours(days, 1)))
-    windows = window_statistics(readings, minutes, slide_minutes)
-    dated = windows.select("*", *cols(window_day=day_of("window_start")))
-    rewrite_days(commit, "windows", dated, "window_day", days, ["facility", "code", "window_start"])
-
-
-def watermarked_windows(bus: DataFrame, lateness: str, minutes: int = 15, slide_minutes: int = 5) -> DataFrame:
-    """The same statistics as a streaming DataFrame for any sink, where latency matters most.
-
-    State stays bounded, and in exchange readings later than `lateness`, such as "2 hours", are lost.
-    """
-    readings = vital_readings(bus).withWatermark("occurred_at", lateness).dropDuplicatesWithinWatermark(["event_key"])
-    return window_statistics(readings, minutes, slide_minutes)
+    windows = window_statistics(change.changed, minutes, slide_minutes)
+    if not change.is_first:
+        # A window that starts before midnight also holds readings of the day after.
+        days = with_neighbours(with_neighbours(change.days, -1), 1)
+        readings = change.events(days).where(change.near("occurred_at", minutes * MINUTE, minutes * MINUTE))
+        key = f"struct({', '.join(_WINDOW)}) AS key"
+        complete = window_statistics(readings, minutes, slide_minutes).selectExpr("*", key).drop(*_WINDOW)
+        windows = windows.selectExpr(key).join(complete, "key", "left").selectExpr("key.*", "* EXCEPT (key)")
+    revise(commit, "windows", windows.select("*", *cols(window_day=day_of("window_start"))), "window_day", _WINDOW)
+
+
+def current_windows(store: TableStore) -> DataFrame:
+    """The latest figures of every window that has readings."""
+    return latest_revisions(store, "windows", "window_day", _WINDOW).where("readings IS NOT NULL")

@@ -6,12 +6,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.sql import literal
+from chartloom.ingest.resources import current_by_type, staged_versions
 from chartloom.operators.joins import union_all
 from chartloom.sources.extract import EXTRACT_TIME, Extract
-from chartloom.sources.layout import DATE_PARTITION, by_date, date_grain
+from chartloom.sources.layout import DEFAULT_GRAIN, by_date
 from chartloom.sources.scratch import materialize, new_folder
 from chartloom.sources.store import open_store
-from chartloom.warehouse import csv_export, retention, star_schema, views
+from chartloom.warehouse import activity, csv_export, retention, star_schema, views
 
 
 def export_csv_tables(
@@ -51,13 +52,24 @@ def encounter_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.encounter_detail(extract.patients, extract.encounters, extract.observations)
 
 
-def ed_features_7d(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def ed_features_7d(spark: SparkSession, data_dir: str, out: str | None = None, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """Build the feature table of emergency visits: recent labs, recent procedures and demographics."""
     extract = Extract(spark, data_dir)
     visits = materialize(views.emergency_starts(extract.encounters))
     features = views.emergency_features(visits, extract.observations, extract.clinical_entries, extract.patients)
-    output = by_date(features, "ed_start", date_grain(visits.count()), ["patient_id"])
-    return open_store(spark, out, "ed-features").replace("ed_features", output).drop(DATE_PARTITION)
+    output = by_date(features, "ed_start", grain, ["patient_id"])
+    return open_store(spark, out, "ed-features").replace("ed_features", output).select(features.columns)
+
+
+def care_activity_facts(
+    spark: SparkSession, data_dir: str, out: str | None = None, grain: str = DEFAULT_GRAIN
+) -> DataFrame:
+    """Build fact tables of orders, medication administrations and vital signs from staged FHIR, with dimensions."""
+    extract, store = Extract(spark, data_dir), open_store(spark, out, "activity")
+    current = current_by_type(staged_versions(extract.ndjson_lines), activity.ACTIVITY_TYPES)
+    with store.commit() as commit:
+        activity.publish_activity(commit, current, extract.organizations, grain)
+    return activity.read_activity(store)
 
 
 def star_schema_load(

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from chartloom import Extract, TableStore
-from chartloom.ingest import bundles, cities, jobs, patients
+from chartloom.events.jobs import route_resources
+from chartloom.ingest import bundles, cities, jobs, patients, raw_files
 from chartloom.plans import bundle_intake
 from chartloom.plans.jobs import bundles_to_patients, bundles_to_relational
 from tests.support import plain_flatten, plain_ingest
@@ -64,7 +65,9 @@ def test_intake_resumes_after_a_stop_and_picks_up_new_runs(spark, awkward_dir, t
     def stop(*_):
         raise InterruptedError
 
-    for run, interrupted_stage in zip(sorted(runs, reverse=True), ("stage_runs", "merge_runs")):
+    *_, staged_only, converted_only = sorted(runs)
+    jobs.bundles_to_ndjson(spark, land_bundles(tmp_path / "in", runs[converted_only]), out)
+    for run, interrupted_stage in ((converted_only, "stage_runs"), (staged_only, "merge_runs")):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(bundle_intake, interrupted_stage, stop)
             bundles_to_patients(spark, land_bundles(tmp_path / "in", runs[run]), out)
@@ -91,6 +94,66 @@ def test_landed_files_are_staged_once(spark, awkward_dir, tmp_path, out):
     assert_same_rows(report, plain_ingest.staging_report(lines))
 
 
+def test_every_file_and_line_is_accounted_for_whatever_its_name_or_depth(spark, tmp_path):
+    def patient(name: str) -> bytes:
+        return json.dumps({"resourceType": "Patient", "id": name}).encode()
+
+    first = {path: patient(path) for path in ("r1/fhir/Patient.ndjson", "r1/_a.json", "r1/fhir/c.json", "loose.json")}
+    second = {path: patient(path) for path in ("r2/fhir/Patient.ndjson", "r2/_x.ndjson", "_r3/.d/.e.json")}
+    second["marked.ndjson"] = "\N{BYTE ORDER MARK}{}\n{}".encode()
+    for contents in (first, second):
+        report = jobs.stage_ndjson_files(spark, land(tmp_path / "in", contents), str(tmp_path / "staged"))
+        converted = jobs.bundles_to_ndjson(spark, str(tmp_path / "in"), str(tmp_path / "converted"))
+    lines = ["r1/fhir/Patient.ndjson", "r2/_x.ndjson", "r2/fhir/Patient.ndjson"]
+    assert sorted(report.collect()) == [("marked.ndjson", 1, 1, 0), *((path, 1, 0, 1) for path in lines)]
+    numbers = {row.resource_id: row.bundle_no for row in converted.collect()}
+    assert numbers == {"r1/_a.json": 1, "r1/fhir/c.json": 2, "_r3/.d/.e.json": 1}
+    skipped = [row["file_path"] for row in stored(spark, str(tmp_path / "converted"), "skipped_files")]
+    assert sorted(skipped) == ["loose.json", "marked.ndjson", *lines]
+
+
+def test_a_huge_string_or_number_is_valid_and_routed(spark, tmp_path):
+    note = json.dumps({"resourceType": "DocumentReference", "id": "huge", "text": "x" * 25_000_000, "n": 10**1500})
+    folder = write_extract(tmp_path, ndjson_lines=[{"file_path": "a.ndjson", "line_bytes": note.encode()}])
+    assert jobs.validate_ndjson_files(spark, folder).first().valid
+    assert route_resources(spark, folder).first().topic_plain == "notes.created"
+
+
+def test_json_too_deep_to_hold_is_valid_and_never_dropped_in_silence(spark, tmp_path):
+    deep = b'{"resourceType": "Procedure", "id": "deep", "a": ' + b"[" * 5000 + b"]" * 5000 + b"}"
+    # The damaged lines are made up for the test.
+    contents = {"good": deep, "cut": deep[:-2] + b"}", "keyed": deep + b',"b":1', "listed": deep + b",1"}
+    lines = [{"file_path": f"{name}.ndjson", "line_no": 1, "line_bytes": line} for name, line in contents.items()]
+    verdicts = jobs.validate_ndjson_files(spark, write_extract(tmp_path / "all", ndjson_lines=lines))
+    assert [row.file_path for row in verdicts.collect() if row.valid] == ["good.ndjson"]
+    assert route_resources(spark, write_extract(tmp_path / "bad", ndjson_lines=lines[1:])).isEmpty()
+    with pytest.raises(Exception, match="nested over 1000 levels"):
+        route_resources(spark, str(tmp_path / "all")).collect()
+
+
+def test_raw_files_of_every_layout_are_checked_and_extracted(spark, tmp_path, out):
+    patient = {"resourceType": "Patient", "id": "p"}
+    bundle = {"resourceType": "Bundle", "entry": [{"resource": patient}, {"resource": None}, {"resource": 7}]}
+    # The damaged files are made up for the test.
+    cases = {
+        "a/b/_indented.json": (json.dumps(bundle, indent=2), ("bundle", 1, 0, None, 2, 1)),
+        ".bare": (json.dumps(patient, indent=2), ("document", 1, 0, None, 1, 1)),
+        "no entries.json": ('{"resourceType": "Bundle", "entry": [{}]}\n', ("document", 1, 0, None, 1, 0)),
+        "null.json": ("null", ("document", 1, 0, None, 0, 0)),
+        "empty.json": ("", ("lines", 0, 0, None, 0, 0)),
+        "mixed.txt": (f"junk\n{json.dumps(bundle)}\r\n\n{json.dumps(patient)}\n[1]", ("lines", 4, 1, "1", 4, 2)),
+        "cut.json": (json.dumps(bundle, indent=2)[:90], ("lines", 6, 6, "1,2,3,4,5", 0, 0)),
+    }
+    landed = land(tmp_path / "in", {path: text.encode() for path, (text, _) in cases.items()})
+    report = jobs.extract_landed_files(spark, landed, out)
+    assert {row[0]: row[1:] for row in report.collect()} == {path: row for path, (_, row) in cases.items()}
+    traced = rows_of(raw_files.traced_resources(TableStore(spark, out)))
+    assert [json.loads(row["value"]) for row in traced if row["file_path"] == ".bare"] == [patient]
+    assert [row["sample"] for row in stored(spark, out, "errors") if row["file_path"] == "mixed.txt"] == [b"junk"]
+    with pytest.raises(ValueError, match="invalid lines"):
+        jobs.extract_landed_files(spark, landed, out, strict=True)
+
+
 def test_an_upsert_resumes_and_ignores_finished_runs(spark, small_dir, out):
     lines = Extract(spark, small_dir).ndjson_lines
     first_run = min(line["run_id"] for line in read_rows(small_dir, "ndjson_lines"))

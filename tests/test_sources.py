@@ -1,11 +1,12 @@
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from chartloom import TableStore, configure
-from chartloom.sources.files import read_bundle_files, read_ndjson_lines
-from chartloom.sources.layout import date_grain
+from chartloom import TableStore
+from chartloom.sources.files import list_files, read_bundle_files, read_lines, read_ndjson_lines
+from chartloom.sources.layout import by_date
 from chartloom.sources.scratch import shared_folder
 from chartloom.sources.store import Output
 from tests.support.tables import assert_same_rows, stored
@@ -36,15 +37,34 @@ def test_earlier_versions_stay_readable(spark, out):
     assert TableStore(spark, out, version=1).read("numbers").count() == 2
 
 
-def test_single_days_are_replaced_and_read(spark, out):
+def test_single_days_are_read_across_commits(spark, out):
     store, days = TableStore(spark, out), [date(2025, 1, day) for day in (1, 2, 3)]
-    for numbers, replaced in ((spark.range(0), []), (spark.range(6), days), (spark.range(6, 7), days[:2])):
+    for numbers in (spark.range(0), spark.range(6), spark.range(6, 7)):
         dated = numbers.selectExpr("id", "make_date(2025, 1, 1 + id % 3) AS day")
         with store.commit() as commit:
-            commit.replace_days("numbers", Output(dated, ["day"]), replaced)
+            commit.append("numbers", Output(dated, ["day"]))
+        store.replace("other", numbers)
         assert store.read("numbers").columns == ["id", "day"]
-    assert ids(spark, out) == [2, 5, 6]
-    assert store.read("numbers", days[:2]).collect() == [(6, days[0])]
+    assert ids(spark, out) == list(range(7))
+    assert sorted(TableStore(spark, out).read("numbers", days[:1]).collect()) == [(n, days[0]) for n in (0, 3, 6)]
+
+
+def test_a_commit_file_does_not_grow_with_the_commits_before_it(spark, out):
+    for batch in range(9):
+        store = TableStore(spark, out)
+        assert store.version == batch
+        with store.commit(progress={"job": "count", "batch": batch}) as commit:
+            commit.append("numbers", spark.range(batch, batch + 1, numPartitions=1))
+    _, *later = sorted(Path(out, "_commits").glob("0*.json"))
+    assert ids(spark, out) == list(range(9)) and len({file.stat().st_size for file in later}) == 1
+
+
+def test_rows_that_a_commit_has_written_stay_hidden_until_it_ends(spark, out):
+    with TableStore(spark, out).commit() as commit:
+        commit.replace("numbers", spark.range(3))
+        commit.replace("doubled", commit.written("numbers").selectExpr("2 * id AS id"))
+        assert TableStore(spark, out).names() == []
+    assert ids(spark, out, "doubled") == [0, 2, 4]
 
 
 def test_a_second_writer_is_refused(spark, out):
@@ -65,30 +85,34 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(cluster({}))
 
 
-def test_date_partitions_get_finer_as_tables_grow():
-    assert [date_grain(rows) for rows in (0, 10**9, 10**12)] == ["year", "month", "day"]
+@pytest.mark.parametrize(("grain", "first"), [("day", "2025-03-09"), ("month", "2025-03-01"), ("year", "2025-01-01")])
+def test_a_date_partition_is_named_for_its_grain(spark, grain, first):
+    output = by_date(spark.sql("SELECT TIMESTAMP '2025-03-09 23:59:59' AS at"), "at", grain, [])
+    assert output.partition_by == [f"partition_{grain}"] and str(output.rows.first()[-1]) == first
 
 
-def test_lines_are_numbered_across_file_splits(spark, tmp_path):
-    session = configure(spark.newSession())
-    session.conf.set("spark.sql.files.maxPartitionBytes", 200)
+@pytest.mark.parametrize("block_bytes", [1, 200])
+def test_lines_are_numbered_across_file_splits(spark, tmp_path, block_bytes):
     # The invalid bytes and stray carriage returns are made up for the test.
     lines = [b"", b"\xff\r", b"a\rb", *(b"x" * (number % 37) for number in range(150)), b"y" * 700, b"end"]
     (tmp_path / "run 1").mkdir()
     for name in ("a+b.ndjson", "c.ndjson", "ignored.txt"):
         (tmp_path / "run 1" / name).write_bytes(b"\n".join(lines))
     expected = [
-        {"file_path": f"run 1/{name}", "run_id": "run 1", "line_no": line_no, "line_bytes": line}
+        {"file_path": f"run 1/{name}", "line_no": line_no, "line_bytes": line}
         for name in ("a+b.ndjson", "c.ndjson")
         for line_no, line in enumerate(lines, 1)
     ]
-    assert_same_rows(read_ndjson_lines(session, str(tmp_path)), expected)
+    files = list_files(spark, str(tmp_path)).where("file_path LIKE '%.ndjson'")
+    assert_same_rows(read_lines(str(tmp_path), files, numbered=True, block_bytes=block_bytes), expected)
+    assert_same_rows(read_ndjson_lines(spark, str(tmp_path)), [row | {"run_id": "run 1"} for row in expected])
 
 
 def test_empty_files_and_odd_names_are_read(spark, tmp_path):
-    contents = {"empty.json": None, "O'Brien 100%+é.json": "{\n}"}
+    contents = {"empty.json": None, "O'Brien 100%+é.json": "{\n}", "_a.json": "1", ".b[c]*": "2"}
+    (tmp_path / "a run").mkdir()
     for name, text in contents.items():
-        (tmp_path / name).write_text(text or "")
-    files = read_bundle_files(spark, [str(tmp_path)]).collect()
+        (tmp_path / "a run" / name).write_text(text or "")
+    files = read_bundle_files(str(tmp_path), list_files(spark, str(tmp_path), ["a run"])).collect()
     assert {file.file_name: file.file_text for file in files} == contents
-    assert {file.run_id for file in files} == {tmp_path.name}
+    assert {file.run_id for file in files} == {"a run"}
