@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 from types import UnionType
@@ -25,11 +25,11 @@ _OPTION_STYLES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """One subcommand per job, built from its signature and docstring."""
-    parser = argparse.ArgumentParser(prog="chartloom", description="Run a clinical data job on Spark.")
+    parser = argparse.ArgumentParser(prog="chartloom", description="Run a data job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in catalog.jobs().items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
@@ -44,9 +44,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name, then save or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs or catalog.jobs()).parse_args(arguments))
     job, source, save = options.pop("job"), options.pop("source"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chartloom").setLevel(logging.INFO)
