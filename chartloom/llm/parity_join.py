@@ -38,6 +38,10 @@ _CELLS_PER_DIFFERENCE = 1.75
 # A cell that this many texts of one batch share counts as common without being counted further.
 _COMMON_IN_BATCH = 16
 
+_MEASURES = (
+    "doc_id bigint, row_key bigint, text_key binary, n_shingles bigint, sketches array<struct<id bigint, spare bigint>>"
+)
+
 # The values of some cells, and the id of the sketch that holds each.
 _Cells = tuple[np.ndarray, np.ndarray]
 
@@ -53,16 +57,12 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, threshold: float =
     repeated rows get the same answer. Rows without an id link like others, but name no group and are kept only
     if it has no id at all. Other columns are ignored, and an empty table gives no rows.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
-    rule = _Similarity(shingle_words, *Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
-    texts = keyed(docs).withColumn("text_key", F.expr("substr(unhex(sha2(text, 256)), 1, 16)"))
-    schema = (
-        "doc_id bigint, row_key bigint, text_key binary, n_shingles bigint,"
-        " sketches array<struct<id bigint, spare bigint>>"
-    )
-    measured = stored(map_batches(texts, rule.measures, schema), "measures")
-    roots = _connect(texts.select("text_key", "text"), measured, rule)
+    rule = _Similarity.of(shingle_words, threshold)
+    measured, buckets, sketched = _candidates(docs, rule)
+    roots = connected_components(_linked(buckets.where("text_key != hub").drop("cell"), sketched, rule).drop("jaccard"))
+    further = _links_across(_undecided(_with_root(buckets, roots)).join(sketched, "text_key"), sketched, rule)
+    if not further.isEmpty():
+        roots = connected_components(roots.union(further.drop("jaccard")))
     rooted = stored(_with_root(measured, roots).drop("text_key", "sketches"), "rooted")
     leaders = rooted.groupBy("root").agg(*cols(leader="min(struct(doc_id IS NULL, doc_id, row_key))"))
     return lookup(rooted, leaders, ["root"]).selectExpr(
@@ -79,20 +79,33 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
     return without(docs, near_copy_groups(docs, shingle_words, threshold).where("NOT kept"))
 
 
-def _connect(texts: DataFrame, measured: DataFrame, rule: "_Similarity") -> DataFrame:
-    """The `node` and `root` of every text that is connected to one with a lesser key."""
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different texts, and the text that each row has, as in `near_copy_groups`.
+
+    Links have text_key, other_key and their `jaccard`; rows have doc_id, text_key and n_shingles. Exact copies
+    are not expanded into pairs. Mutually similar texts are, so use the groups where those can be very many.
+    """
+    rule = _Similarity.of(shingle_words, threshold)
+    measured, _, sketched = _candidates(docs, rule)
+    links = _links_across(sketched.withColumn("root", F.col("text_key")), sketched, rule)
+    return links, measured.select("doc_id", "text_key", "n_shingles")
+
+
+def _candidates(docs: DataFrame, rule: "_Similarity") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The pigeonhole join: the measures of all rows, the buckets, and the texts in them with their bit sketches."""
+    texts = keyed(docs).withColumn("text_key", F.expr("substr(unhex(sha2(text, 256)), 1, 16)"))
+    measured = stored(map_batches(texts, rule.measures, _MEASURES), "measures")
+    texts = texts.select("text_key", "text")
     buckets = stored(_buckets(_shared_cells(texts, rule.offered_cells), measured), "buckets")
     involved = lookup(texts, buckets.select("text_key").distinct(), ["text_key"], "inner").dropDuplicates(["text_key"])
-    sketched = stored(
-        map_batches(involved, rule.bit_sketches, "text_key binary, text string, size bigint, bits array<bigint>"),
-        "sketches",
-    )
-    spokes = buckets.where("text_key != hub").select("hub", "text_key")
-    roots = connected_components(_linked(spokes, sketched, rule))
-    undecided = _undecided(_with_root(buckets, roots)).join(sketched.drop("bits"), "text_key")
-    undecided = stored(undecided.withColumn("id", F.monotonically_increasing_id()), "undecided")
-    further = _linked(_open_pairs(_shared_cells(undecided, rule.single_cells), undecided, rule), sketched, rule)
-    return roots if further.isEmpty() else connected_components(roots.union(further))
+    sketched = map_batches(involved, rule.bit_sketches, "text_key binary, text string, size bigint, bits array<bigint>")
+    return measured, buckets, stored(sketched, "sketches")
+
+
+def _links_across(texts: DataFrame, sketched: DataFrame, rule: "_Similarity") -> DataFrame:
+    """All links among some of the `sketched` texts that join two different values of `root`."""
+    texts = stored(texts.drop("bits").withColumn("id", F.monotonically_increasing_id()), "undecided")
+    return _linked(_open_pairs(_shared_cells(texts, rule.single_cells), texts, rule), sketched, rule)
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -154,8 +167,8 @@ def _buckets(shared: DataFrame, measured: DataFrame) -> DataFrame:
     sketches = measured.selectExpr("text_key", "n_shingles", "inline(sketches)").distinct()
     members = (
         shared.join(sketches, "id")
-        .selectExpr("text_key", "n_shingles", "slice(cells, int(spare) + 1, size(cells)) AS cells")
-        .selectExpr("explode(cells) AS cell", "text_key", "size(cells) / n_shingles AS sharing")
+        .select("text_key", *cols(rare="slice(cells, int(spare) + 1, size(cells))", sharing="size(rare) / n_shingles"))
+        .selectExpr("explode(rare) AS cell", "text_key", "sharing")
     )
     hubs = members.groupBy("cell").agg(*cols(hub="max(struct(sharing, text_key)).text_key", n_members="count(*)"))
     return lookup(members, hubs.where("n_members > 1"), ["cell"], "inner").select("cell", "text_key", "hub")
@@ -192,7 +205,8 @@ def _open_pairs(shared: DataFrame, texts: DataFrame, rule: "_Similarity") -> Dat
         "cell", "largest", *cols(other_key="text_key", other_size="size", other_root="root", size=f"explode({fitting})")
     )
     wanted = f"(root = largest OR root < other_root) AND {rule.reachable('rest', 'size + other_size')}"
-    return lookup(members, others, ["cell", "size"], "inner", wanted).select("text_key", "other_key")
+    pairs = lookup(members, others, ["cell", "size"], "inner", wanted)
+    return pairs.selectExpr("least(text_key, other_key)", "greatest(text_key, other_key)")
 
 
 def _linked(pairs: DataFrame, sketched: DataFrame, rule: "_Similarity") -> DataFrame:
@@ -208,7 +222,7 @@ def _linked(pairs: DataFrame, sketched: DataFrame, rule: "_Similarity") -> DataF
         f"greatest(size(bits), size(other_bits)) > 2 * {width} OR {rule.reachable(most_shared, 'size + other_size')}"
     )
     both = lookup(close.select("text_key", "other_key", "other_text"), sketched, ["text_key"], "inner")
-    links = map_batches(both.drop("size", "bits"), rule.verified, "text_key binary, other_key binary")
+    links = map_batches(both.drop("size", "bits"), rule.verified, "text_key binary, other_key binary, jaccard double")
     return stored(links, "links")
 
 
@@ -234,6 +248,12 @@ class _Similarity:
     numerator: int
     denominator: int
 
+    @classmethod
+    def of(cls, shingle_words: int, threshold: float) -> "_Similarity":
+        if shingle_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+        return cls(shingle_words, *Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
+
     def reachable(self, shared: str, summed_sizes: str) -> str:
         """SQL: whether two sets that share so many shingles link."""
         return f"{self.denominator + self.numerator}L * ({shared}) >= {self.numerator}L * ({summed_sizes})"
@@ -311,12 +331,10 @@ class _Similarity:
             words = text.lower().split()
             return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
 
-        def links(left: set, right: set) -> bool:
-            shared = len(left & right)
-            return self.denominator * shared >= self.numerator * (len(left) + len(right) - shared)
-
         sides = (map(shingles, text_bytes(batch[name])) for name in ("text", "other_text"))
-        yield batch.filter(list(map(links, *sides)))
+        shared, summed = np.array([(len(left & right), len(left) + len(right)) for left, right in zip(*sides)]).T
+        scored = batch.append_column("jaccard", pa.array(shared / (summed - shared)))
+        yield scored.filter(self.denominator * shared >= self.numerator * (summed - shared))
 
 
 def _bits_needed(sizes: np.ndarray) -> np.ndarray:

@@ -73,19 +73,27 @@ def without_repeats(rows, window):
         yield doc_id, len(words), [word for word, stays in zip(words, kept) if stays]
 
 
+def shingle_set(text, shingle_words=5):
+    words = (text or "").encode().lower().split()
+    starts = range(max(len(words) - shingle_words + 1, bool(words)))
+    return {b" ".join(words[start : start + shingle_words]) for start in starts}
+
+
+def similar_pairs(sets, threshold=0.75):
+    """The places of every two sets that link, and their similarity."""
+    least = Fraction(str(threshold))
+    for left, right in combinations(range(len(sets)), 2):
+        shared = len(sets[left] & sets[right])
+        if shared and (similarity := Fraction(shared, len(sets[left]) + len(sets[right]) - shared)) >= least:
+            yield left, right, float(similarity)
+
+
 def near_copy_groups(rows, shingle_words=5, threshold=0.75):
     """Per row: id, number of shingles and the least id of its group, from all pairs."""
-    sets = []
-    for _, text in rows:
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - shingle_words + 1, bool(words)))
-        sets.append({b" ".join(words[start : start + shingle_words]) for start in starts})
-    groups, least = list(range(len(rows))), Fraction(str(threshold))
-    for left, right in combinations(range(len(rows)), 2):
-        shared = len(sets[left] & sets[right])
-        if shared and shared >= least * (len(sets[left]) + len(sets[right]) - shared):
-            old, new = groups[left], groups[right]
-            groups = [new if group == old else group for group in groups] if old != new else groups
+    sets, groups = [shingle_set(text, shingle_words) for _, text in rows], list(range(len(rows)))
+    for left, right, _ in similar_pairs(sets, threshold):
+        old, new = groups[left], groups[right]
+        groups = [new if group == old else group for group in groups] if old != new else groups
     ids = defaultdict(list)
     for (doc_id, _), group in zip(rows, groups):
         ids[group] += [doc_id] * (doc_id is not None)

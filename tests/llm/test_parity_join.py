@@ -33,6 +33,16 @@ def test_groups_match_all_pairs(spark, options):
     assert_matches_brute_force(spark, families(), **options)
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    rows = families()
+    links, members = parity_join.similar_pairs(documents(spark, rows + rows[:9]))
+    text_of = {bytes(member.text_key): dict(rows)[member.doc_id] for member in members.collect()}
+    found = [(*sorted(text_of[bytes(key)] for key in link[:2]), link.jaccard) for link in links.collect()]
+    texts = sorted({text for _, text in rows})
+    expected = plain.similar_pairs([plain.shingle_set(text) for text in texts])
+    assert sorted(found) == [(texts[left], texts[right], jaccard) for left, right, jaccard in expected]
+
+
 def test_tiny_sets_from_few_words(spark):
     assert_matches_brute_force(spark, [(seed, prose(seed, 1 + seed % 12, vocabulary=2)) for seed in range(300)])
 
