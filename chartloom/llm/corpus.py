@@ -58,7 +58,10 @@ def map_batches(
     text: str = "text",
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Run `step` on batches with about `batch_bytes` of `text`. It yields the columns of `schema` by name."""
+    """Run `step` on batches with about `batch_bytes` of `text`. It yields the columns of `schema` by name.
+
+    This also limits the size of the session's Arrow batches, so a task's memory follows its longest text.
+    """
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2 * LARGE_BATCH_BYTES)
     result = StructType.fromDDL(schema)
     fields = to_arrow_schema(result)

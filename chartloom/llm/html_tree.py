@@ -65,7 +65,7 @@ class Tree:
     def __init__(self, html: str):
         self.root, self.title, self.sheets = Element("body", {}), None, []
         self._open = [self.root]
-        html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+        html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
         done = 0
         while markup := _MARKUP.search(html, done):
             self._add_text(html[done : markup.start()])

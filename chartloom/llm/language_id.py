@@ -157,7 +157,9 @@ class LanguageModel:
         return totals.T
 
 
-def train(labelled: DataFrame, pieces: Sequence[bytes], docs_per_language: int = 2000, passes: int = 3) -> LanguageModel:
+def train(
+    labelled: DataFrame, pieces: Sequence[bytes], docs_per_language: int = 2000, passes: int = 3
+) -> LanguageModel:
     """Fit piece probabilities to the `text` and `lang` of labelled documents.
 
     Each language learns from a hashed sample of about `docs_per_language` documents, or all if it has fewer.

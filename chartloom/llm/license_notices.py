@@ -68,7 +68,11 @@ _COMMONS_LICENSES = {
     "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
     "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
 }
-_COMMONS_NOTICES = ("CC {code} {version}", "Creative Commons {name} {version}", "creativecommons.org/licenses/{code}/{version}")
+_COMMONS_NOTICES = (
+    "CC {code} {version}",
+    "Creative Commons {name} {version}",
+    "creativecommons.org/licenses/{code}/{version}",
+)
 
 TEMPLATES = (
     *(Template(label, label, text) for label, texts in _NOTICES.items() for text in texts),

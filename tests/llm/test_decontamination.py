@@ -35,11 +35,12 @@ def test_wand_finds_exactly_the_entries_above_the_threshold(threshold):
 
 def test_copies_are_found_wherever_they_stand(spark):
     long_item = (99, prose("long question", 300), "yes")
-    rows = [(lead, f"{prose(lead, lead)} {' '.join(TESTS[lead % 40][1:])} {prose(-lead, lead % 7)}") for lead in range(200)]
+    rows = [(n, f"{prose(n, n)} {' '.join(TESTS[n % 40][1:])} {prose(-n, n % 7)}") for n in range(200)]
     rows += [(200, f"{prose(1, 300_000)} {' '.join(long_item[1:])}"), (201, prose(2, 5000))]
     docs, items = documents(spark, rows), frame(spark, ITEMS, [*TESTS, long_item])
     leaks = rows_of(decontamination.find_leaks(docs, items))
-    assert sorted((leak["doc_id"], leak["item_id"]) for leak in leaks) == [*((n, n % 40) for n in range(200)), (200, 99)]
+    planted = [*((doc_id, doc_id % 40) for doc_id in range(200)), (200, 99)]
+    assert sorted((leak["doc_id"], leak["item_id"]) for leak in leaks) == planted
     assert all(leak["question_overlap"] == leak["answer_overlap"] == round(leak["bm25"], 5) == 1 for leak in leaks)
     assert_same_rows(decontamination.find_leaks(docs, items, words_per_index=500), leaks)
 

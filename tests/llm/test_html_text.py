@@ -12,9 +12,15 @@ from tests.support.tables import frame
 
 # The broken markup is made up for the test.
 PAGES = {
-    "blocks": ("<h1>Top</h1><p>one  <b>bold</b>er\ntwo<p>three<div>a</div><div>b</div>", "Top\n\none bolder two\n\nthree\n\na\nb"),
+    "blocks": (
+        "<h1>Top</h1><p>one  <b>bold</b>er\ntwo<p>three<div>a</div><div>b</div>",
+        "Top\n\none bolder two\n\nthree\n\na\nb",
+    ),
     "breaks": ("a<br>b<br/><br>c</br>d</p>e<hr>f", "a\nb\n\nc\nd\n\ne\n\nf"),
-    "references": ("&lt;p&gt; &amp;amp; &copy &#x41;&#66;&nbsp;x&shy;y 1 < 2 &bogus;", "<p> &amp; © AB xy 1 < 2 &bogus;"),
+    "references": (
+        "&lt;p&gt; &amp;amp; &copy &#x41;&#66;&nbsp;x&shy;y 1 < 2 &bogus;",
+        "<p> &amp; © AB xy 1 < 2 &bogus;",
+    ),
     "lists": ("<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li><p>e</ul>f", "* a\n  9. b\n     c\n  10. d\n\n* e\n\nf"),
     "terms": ("<dl><dt>term<dd>meaning<dt>next</dl><blockquote>said</blockquote>", "term\n  meaning\nnext\n\n  said"),
     "preformatted": ("<pre>\nif x:\n    <i>y</i>\n\nz</pre>after", "if x:\n    y\n\nz\n\nafter"),
@@ -28,7 +34,10 @@ PAGES = {
     ),
     "nested tables": ("<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>", "a  b   c  f\n   dd  e"),
     "stray table text": ("<table>stray<tr><td>a</div></td></tr></table>", "stray\na"),
-    "scripts": ("<script>if (a<b) x = '</p><!--'</script ><style>p{}</style><!-- <p>no --><noscript><p>no</noscript>yes", "yes"),
+    "scripts": (
+        "<script>if (a<b) x = '</p><!--'</script ><style>p{}</style><!-- <p>no --><noscript><p>no</noscript>yes",
+        "yes",
+    ),
     "hidden": (
         "<p hidden>no<p>a <span style='DISPLAY: none'><span>no</span>no</span>b<template><p>no</template>"
         "<dialog>no</dialog><details><summary>c</summary>no</details><i aria-hidden=true>d</i>",
@@ -37,10 +46,11 @@ PAGES = {
     "visibility": ("<div style=visibility:hidden>no <b style=visibility:visible>yes</b></div>", "yes"),
     "style rules": (
         "<p class='x off'>no<p id=gone>no<p class=print>a<span class=row>b</span>"
-        "<style>/* } */ .off, #gone {display:none} @media print {.print {display:none}} span.row{display:block}</style>",
+        "<style>/* } */ .off, #gone {display:none} @media print {.print {display:none}}"
+        " span.row{display:block}</style>",
         "a\nb",
     ),
-    "attributes": ("<a title='a > b' href=/x?y=1>link</a> <img alt=\"<p>\"><svg><title/><text>t</text></svg>", "link t"),
+    "attributes": ("<a title='a > b' href=/x?y=1>link</a> <img alt='<p>'><svg><title/><text>t</text></svg>", "link t"),
     "misnested": ("<b>a<p>b</b>c</p>d</span></div>e", "a\n\nbc\n\nde"),
     "cut off": ("<html><head><title>T</title><p>text<a href='x", "text"),
 }

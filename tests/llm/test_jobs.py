@@ -85,7 +85,8 @@ def test_license_phrases_are_counted_and_further_notices_found(spark, medium_dir
     expected = []
     for doc_id, doc in docs.items():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", doc["text"].encode().lower().decode())
-        found = {at: name for name, own in phrases.items() for at in range(len(words)) if words[at : at + len(own)] == own}
+        places = range(len(words))
+        found = {at: name for name, own in phrases.items() for at in places if words[at : at + len(own)] == own}
         labels = {*found.values(), *(name for name, own in further.items() if own in " ".join(words))}
         expected.append(
             {

@@ -22,7 +22,7 @@ def tokens(text):
 def test_the_filters_lose_no_block(spark, threshold):
     templates = [Template("made up", str(size), prose(size, size, vocabulary=9)) for size in (2, 4, 9, 17, 18, 40, 70)]
     rows = [
-        (seed, f"{prose(seed, seed, vocabulary=12)} {edited(templates[seed % 7].text, seed, seed % 3)} {prose(-seed, 9, 9)}")
+        (seed, f"{prose(seed, seed, 12)} {edited(templates[seed % 7].text, seed, seed % 3)} {prose(-seed, 9, 9)}")
         for seed in range(120)
     ]
     expected = []
@@ -38,18 +38,21 @@ def test_the_filters_lose_no_block(spark, threshold):
 
 
 def test_each_notice_earns_its_own_label_only(spark):
-    rows = [(number, f"{prose(number, number)}\n{notice.text}. {prose(0, 9)}") for number, notice in enumerate(TEMPLATES)]
+    rows = [(n, f"{prose(n, n)}\n{notice.text}. {prose(0, 9)}") for n, notice in enumerate(TEMPLATES)]
     result = licenses.scan(documents(spark, rows), phrases={}).orderBy("doc_id").collect()
     assert [(row.labels, row.score) for row in result] == [([notice.label], 1) for notice in TEMPLATES]
 
 
 def test_phrases_and_reworded_notices(spark):
+    reworded = (
+        "# Redistribution and use in source or binary forms, with or without\n"
+        "# modification, are permitted provided that the following conditions are met"
+    )
     cases = {
         "MIT-License; the apache\nLICENSE, mit license": (7, 3, 0, 5, ["apache", "mit"], ["apache", "mit"]),
         "submit license, mit licensed, mit\u00a0license, general license": (7, 0, None, None, [], []),
         "GNU Lesser General Public License": (5, 1, 2, 2, ["gpl"], ["gpl", "lgpl"]),
-        "# Redistribution and use in source or binary forms, with or without\n"
-        "# modification, are permitted provided that the following conditions are met": (21, 0, None, None, [], ["bsd"]),
+        reworded: (21, 0, None, None, [], ["bsd"]),
         "mit": (1, 0, None, None, [], []),
         "license": (1, 0, None, None, [], []),
     }

@@ -28,7 +28,7 @@ def test_the_identity_equals_the_sum_over_pairs():
 
 
 def test_words_and_metadata_interact(spark):
-    cases = [(word, site, int((word == "tart") == (site is None))) for word in ("tart", "tort") for site in ("law", None)]
+    cases = [("tart", "law", 0), ("tart", None, 1), ("tort", "law", 1), ("tort", None, 0)]
     rows = [(doc_id, *cases[doc_id % 4]) for doc_id in range(1000)]
     docs = frame(spark, "doc_id bigint, text string, site string, label int", rows)
     scores = quality.train(docs, docs.where("doc_id >= 4"), metadata=["site"]).score(docs.where("doc_id < 4"))
@@ -37,7 +37,8 @@ def test_words_and_metadata_interact(spark):
 
 def test_odd_rows_and_labels(spark):
     examples = [(seed, prose(seed, 40) if seed % 2 else f"BUY{seed}!! " * 40) for seed in range(100, 160)]
-    labels = [(doc_id, doc_id % 2) for doc_id, _ in examples[:40]] + [(None, 1), (1, 0), (2, None), (4, 1), (4, 0), (9, 1)]
+    labels = [(doc_id, doc_id % 2) for doc_id, _ in examples[:40]]
+    labels += [(None, 1), (1, 0), (2, None), (4, 1), (4, 0), (9, 1)]
     docs = documents(spark, examples + plain.odd_rows())
     model = quality.train(docs, frame(spark, LABELS, labels), max_examples=40)
     result = model.score(docs).collect()
