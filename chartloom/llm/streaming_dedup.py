@@ -29,12 +29,16 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every partition reserves megabytes of local disk before it holds a key.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
-_LOCATOR = "named_struct('file', _metadata.file_path, 'row', _metadata.row_index)"
+# A file is named by the hash of its path, which keeps state and joins narrow and still lets scans skip files.
+_FILE = "xxhash64(_metadata.file_path)"
+_LOCATOR = f"named_struct('file', {_FILE}, 'row', _metadata.row_index)"
 _LEDGER = (
-    "doc_id bigint, locator struct<file string, row bigint>, sha256 binary,"
-    " first_id bigint, first_locator struct<file string, row bigint>, colliding_text binary"
+    "doc_id bigint, locator struct<file bigint, row bigint>, sha256 binary,"
+    " first_id bigint, first_locator struct<file bigint, row bigint>, colliding_text binary"
 )
 
 
@@ -65,8 +69,8 @@ class CopyIndex:
             arrivals.withColumn("seen_at", F.current_timestamp())
             .selectExpr("seen_at", "locator", "doc_id", f"inline(slice({keys}, 1, IF(locator.row = 0, 2, 1)))")
             .groupBy("digest", "new_file")
-            .agg(*cols(first="min(struct(seen_at, locator, doc_id))", copies="count(*)"))
-            .selectExpr("digest", "new_file", "first.doc_id AS first_id", "first.locator AS first_locator", "copies")
+            .agg(*cols(first="min(struct(seen_at, locator, doc_id))"))
+            .selectExpr("digest", "new_file", "first.doc_id AS first_id", "first.locator AS first_locator")
         )
         writer = state.writeStream.outputMode("update").foreachBatch(self._record)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -90,10 +94,11 @@ class CopyIndex:
         """Per document so far: doc_id, locator, keep_id, group_size, kept and the `sha256` of its normalised text.
 
         Of equal texts exactly one row is kept: that with the largest id, a null id being the least. Of
-        repeated rows it is the last in file order. Other columns are ignored, and an empty table gives no rows.
+        repeated rows it is that with the largest locator. Other columns are ignored, and an empty table gives no rows.
         """
         # A colliding text gets a group of its own beside the first text with its digest.
-        rows = self.ledger().selectExpr("doc_id", "locator", "sha256", "struct(first_locator, colliding_text) AS content")
+        content = "struct(first_locator, colliding_text) AS content"
+        rows = self.ledger().selectExpr("doc_id", "locator", "sha256", content)
         groups = rows.groupBy("content").agg(*cols(keeper="max(struct(doc_id, locator))", group_size="count(*)"))
         return lookup(rows, groups, ["content"], "inner").selectExpr(
             "doc_id", "locator", "keeper.doc_id AS keep_id", "group_size", "locator = keeper.locator AS kept", "sha256"
@@ -110,10 +115,12 @@ class CopyIndex:
             return
         arrivals = self._digested(self._scan(spark, new_files))
         rows = stored(lookup(arrivals, touched.drop("new_file"), ["digest"], "inner"), "arrivals")
+        if rows.where("locator.row = 0").count() != len(new_files):
+            raise FileNotFoundError(f"files in {self.source} have changed or gone while being read")
         hits = rows.where("locator != first_locator").select("locator", "first_locator")
         entries = rows.join(self._collisions(hits), "locator", "left")
         with store.commit(step) as commit:
-            commit.append("ledger", entries.drop("digest", "copies"))
+            commit.append("ledger", entries.drop("digest"))
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The hits whose bytes differ from the first text's. Only files that hold one of the two are read."""
@@ -124,8 +131,8 @@ class CopyIndex:
         compared = lookup(hits.join(texts, "locator"), texts.toDF("first_locator", "first_text"), ["first_locator"])
         return compared.where("NOT text <=> first_text").selectExpr("locator", "text AS colliding_text")
 
-    def _scan(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.source).where(one_of("_metadata.file_path", files))
+    def _scan(self, spark: SparkSession, files: Sequence[int]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.source).where(one_of(_FILE, files))
 
     def _digested(self, scan: DataFrame) -> DataFrame:
         rows = scan.select(*cols(doc_id="bigint(doc_id)", locator=_LOCATOR), _sha256(F.col("text")).alias("sha256"))

@@ -51,7 +51,7 @@ def test_the_state_is_on_disk_and_holds_locators_but_no_text(spark, tmp_path, ou
     assert {row.doc_id: row.first_id for row in ledger.collect()} == {1: 1, 2: 2, 3: 2}
     assert "RocksDB" in Path(out, "_state", "offsets", "1").read_text()
     state = spark.read.format("statestore").load(f"{out}/_state").where("key.digest IS NOT NULL").collect()
-    assert len(state) == 2 and "parquet" in str(state) and "words" not in str(state)
+    assert len(state) == 2 and "row=1" in str(state) and "words" not in str(state)
 
 
 def test_a_batch_that_fails_after_publishing_is_not_counted_twice(spark, tmp_path, out):
