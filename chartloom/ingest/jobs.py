@@ -93,8 +93,9 @@ def _report_errors(store: TableStore, strict: bool) -> None:
 
 def extract_mixed_resources(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rewrite files that mix bundles, resources and junk as plain NDJSON, a folder per resource type."""
+    lines = Extract(spark, data_dir).ndjson_lines.drop("run_id")
     with open_store(spark, out, "resources").commit() as commit:
-        commit.replace("extracted", resources.extract_resources(Extract(spark, data_dir).ndjson_lines))
+        commit.replace("extracted", resources.extract_resources(lines))
         extracted = commit.written("extracted")
         filed = extracted.selectExpr("resource", f"{resources.type_folder('resource_type')} AS resource_type")
         commit.replace("resources", text_lines(filed, on_one_line("resource"), ["resource_type"]))
