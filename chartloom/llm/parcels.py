@@ -1,12 +1,13 @@
 """Shuffling arrays by key, for steps that have about one element per word of the corpus.
 
 A row per element would spend most of the time and disk on row overhead. So keys are hashed to routes, a batch
-sends one row of lists, a parcel, along each route, and a task gets all elements of one route as arrays. There
-is a route for every few megabytes of corpus, which bounds a task's memory; senders salt keys that may be hot.
+sends one row of lists, a parcel, along each route, and a task gets the elements of one route as arrays. There
+is a route for every few megabytes of corpus. Copies of a hot key are settled early, first by their senders and
+then while they arrive, so a task's memory follows only the distinct keys of its route.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from chartloom.llm.arrays import as_lists, from_lists, scrambled, stable_order
 from chartloom.llm.corpus import Columns, as_batch
 
 TEXT_BYTES_PER_ROUTE = 12 * 2**20
+ELEMENTS_AT_ONCE = 3_000_000
 
 
 def count_routes(texts: DataFrame) -> int:
@@ -41,13 +43,35 @@ def parcel_schema(**element_types: str) -> str:
     return ", ".join(["route int", *(f"{name} array<{sql_type}>" for name, sql_type in element_types.items())])
 
 
-def map_routes(sent: DataFrame, n_routes: int, step: Callable[..., Columns], schema: str) -> DataFrame:
-    """Call `step` with the arrays of each route, by name. It returns the columns of `schema`."""
+def map_routes(
+    sent: DataFrame,
+    n_routes: int,
+    step: Callable[..., Columns],
+    schema: str,
+    settle: Callable[..., np.ndarray] | None = None,
+) -> DataFrame:
+    """Call `step` with the arrays of each route, by name. It returns the columns of `schema`.
+
+    When too many elements wait, `settle` gets the arrays, flags in place what is certain already, and says which
+    elements need not wait for the others. Those go through `step` on their own.
+    """
     result = StructType.fromDDL(schema)
-    fields = to_arrow_schema(result)
+    fields, names = to_arrow_schema(result), [name for name in sent.columns if name != "route"]
+
+    def joined(parts: list[dict]) -> dict[str, np.ndarray]:
+        return {name: np.concatenate([part.pop(name) for part in parts]) for name in names}
 
-    def run(route: pa.Table) -> pa.Table:
-        arrays = {name: from_lists(route[name])[0] for name in route.column_names if name != "route"}
-        return pa.table(as_batch(step(**arrays), fields))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n_arrived = [], 0
+        for batch in batches:
+            waiting.append({name: from_lists(batch[name])[0] for name in names})
+            n_arrived += len(waiting[-1][names[0]])
+            if settle and n_arrived > ELEMENTS_AT_ONCE:
+                arrays = joined(waiting)
+                settled = settle(**arrays)
+                yield as_batch(step(**{name: values[settled] for name, values in arrays.items()}), fields)
+                waiting, n_arrived = [{name: values[~settled] for name, values in arrays.items()}], 0
+        if waiting:
+            yield as_batch(step(**joined(waiting)), fields)
 
-    return sent.repartitionById(n_routes, F.col("route")).groupBy("route").applyInArrow(run, result)
+    return sent.repartitionById(n_routes, F.col("route")).mapInArrow(run, result)

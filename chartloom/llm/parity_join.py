@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.sql import cols
-from chartloom.llm.arrays import as_lists, numbered, offsets, ranges, scrambled
+from chartloom.llm.arrays import as_lists, numbered, numbered_tuples, offsets, ranges, scrambled
 from chartloom.llm.corpus import Columns, keyed, map_batches, stored, without
 from chartloom.llm.parcels import count_routes, map_routes, parcel_schema, parcels
 from chartloom.llm.words import Words, find, text_bytes
@@ -35,8 +35,8 @@ from chartloom.operators.joins import lookup
 _FIRST_BAND = 9
 # Cells per allowed difference. Those beyond one are the room for leaving out empty and common cells.
 _CELLS_PER_DIFFERENCE = 1.75
-# A cell that this many texts of one batch share counts as common without being counted further.
-_COMMON_IN_BATCH = 16
+# A cell with this many copies in one batch, or in all, counts as common without being counted further.
+_COMMON_IN_BATCH, _COMMON_IN_ALL = 16, 10_000
 
 _MEASURES = (
     "doc_id bigint, row_key bigint, text_key binary, n_shingles bigint, sketches array<struct<id bigint, spare bigint>>"
@@ -130,30 +130,39 @@ def _shared_cells(texts: DataFrame, cells_of: Callable[[pa.RecordBatch], _Cells]
         n_routes,
         partial(_count_holders, n_routes=n_routes),
         parcel_schema(cell="bigint", sketch="bigint", holders="int"),
+        partial(_settle, least_copies=_COMMON_IN_ALL),
     )
     return stored(map_routes(by_sketch, n_routes, _commonest_first, "id bigint, cells array<bigint>"), "shared-cells")
 
 
 def _send_cells(cell: np.ndarray, sketch: np.ndarray, n_routes: int) -> Columns:
     """All but one copy of a common cell are salted, so that it does not crowd the task that counts it."""
+    common = np.zeros(len(cell), bool)
+    settled = _settle(cell, common, _COMMON_IN_BATCH)
+    return parcels(np.where(settled, cell ^ sketch, cell), n_routes, cell=cell, sketch=sketch, common=common)
+
+
+def _settle(cell: np.ndarray, common: np.ndarray, least_copies: int, **_: np.ndarray) -> np.ndarray:
+    """Flag all copies of the common cells. Only the first of each need meet further ones."""
     group, is_first = numbered(cell)
-    common = np.bincount(group)[group] >= _COMMON_IN_BATCH
-    return parcels(np.where(common & ~is_first, cell ^ sketch, cell), n_routes, cell=cell, sketch=sketch, common=common)
+    common |= np.bincount(group, np.where(common, least_copies, 1))[group] >= least_copies
+    return common & ~is_first
 
 
 def _count_holders(cell: np.ndarray, sketch: np.ndarray, common: np.ndarray, n_routes: int) -> Columns:
-    """Send back to its sketch each cell that several distinct texts hold, with their number."""
+    """Send back to its sketch each cell that is common or that several texts hold, with their number."""
     group, _ = numbered(cell)
-    repeated = np.flatnonzero((np.bincount(group)[group] > 1) | common)
-    distinct = repeated[numbered(cell[repeated] ^ sketch[repeated])[1]]
-    holders = np.bincount(group[distinct], minlength=len(cell))
-    holders[group[common]] = np.iinfo(np.int32).max
-    shared = distinct[holders[group[distinct]] > 1]
-    return parcels(sketch[shared], n_routes, cell=cell[shared], sketch=sketch[shared], holders=holders[group[shared]])
+    repeated = (np.bincount(group)[group] > 1) | common
+    cell, sketch, common, group = cell[repeated], sketch[repeated], common[repeated], group[repeated]
+    _settle(cell, common, _COMMON_IN_ALL)
+    _, distinct = numbered_tuples(cell ^ sketch, sketch)
+    holders = np.where(common, _COMMON_IN_ALL, np.bincount(group[distinct])[group])
+    shared = distinct & (holders > 1)
+    return parcels(sketch[shared], n_routes, cell=cell[shared], sketch=sketch[shared], holders=holders[shared])
 
 
 def _commonest_first(cell: np.ndarray, sketch: np.ndarray, holders: np.ndarray) -> Columns:
-    distinct = np.flatnonzero(numbered(cell ^ sketch)[1])
+    distinct = np.flatnonzero(numbered_tuples(cell ^ sketch, sketch)[1])
     order = distinct[np.lexsort((cell[distinct], -holders[distinct], sketch[distinct]))]
     ids, sizes = np.unique(sketch[order], return_counts=True)
     return {"id": ids, "cells": as_lists(cell[order], sizes)}

@@ -33,9 +33,10 @@ def test_groups_match_all_pairs(spark, options):
     assert_matches_brute_force(spark, families(), **options)
 
 
-def test_no_link_between_different_texts_is_lost(spark):
+def test_no_link_between_different_texts_is_lost(crowded_spark, monkeypatch):
+    monkeypatch.setattr(parity_join, "_COMMON_IN_ALL", 6)
     rows = families()
-    links, members = parity_join.similar_pairs(documents(spark, rows + rows[:9]))
+    links, members = parity_join.similar_pairs(documents(crowded_spark, rows + rows[:9]))
     text_of = {bytes(member.text_key): dict(rows)[member.doc_id] for member in members.collect()}
     found = [(*sorted(text_of[bytes(key)] for key in link[:2]), link.jaccard) for link in links.collect()]
     texts = sorted({text for _, text in rows})
