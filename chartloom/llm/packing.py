@@ -8,23 +8,28 @@ shard is packed by one task. Tasks see lengths only, never tokens.
 import math
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chartloom.functions.sql import cols
-from chartloom.llm.arrays import offsets, owners, ranges
-from chartloom.llm.corpus import Columns, keyed, map_batches, stored
-from chartloom.llm.words import Words, text_bytes
+from chartloom.llm.arrays import from_lists, offsets, owners, ranges
+from chartloom.llm.corpus import LARGE_BATCH_BYTES, Columns, keyed, map_batches, stored
+from chartloom.llm.words import Words, find
 
-# A task remembers the tokens of about this many words, in some 100 MB.
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 1000
+# A task remembers the tokens of about this many stems, in some 100 MB.
+_REMEMBERED_STEMS = 1_000_000
+_STEMS_PER_CALL = 1000
+# A plain word is such letters and then such marks. All its forms share the tokens of its lower-case stem.
+_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(256)))), "!#$%&*,.:;?"
+# A tokenizer is used word by word only if that gives its own tokens for this text.
+_PROBE = " It's\ta 12  B.\n\n, Déjà, c\v!\f?\r\nSTOP!!! a# b$ c% d& e* f: g; h? "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -36,7 +41,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     """
     cutter = _Cutter(Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_batches(keyed(docs).drop("row_key"), cutter.pieces, schema)
+    texts = keyed(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text")
+    return map_batches(texts, cutter.pieces, schema, batch_bytes=LARGE_BATCH_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_shard: int = 200_000) -> DataFrame:
@@ -54,7 +60,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_shard: int = 200_00
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         ordered = shard.sort_by([("length", "descending"), ("number", "ascending")])
         bins, starts = np.array(list(best_fit(ordered["length"].to_pylist(), capacity)), np.int64).T
-        return pa.table({"number": ordered["number"], "sequence_id": bins * n_shards + key[0].as_py(), "offset": starts})
+        sequence_ids = bins * n_shards + key[0].as_py()
+        return pa.table({"number": ordered["number"], "sequence_id": sequence_ids, "offset": starts})
 
     places = (
         lengths.withColumn("shard", F.pmod(F.xxhash64("number"), n_shards))
@@ -115,7 +122,7 @@ class _Cutter:
 
     def __init__(self, definition: str, capacity: int, end_id: int):
         self.definition, self.capacity, self.end_id = definition, capacity, end_id
-        self.remembered: dict[bytes, bytes] = {}
+        self.stems, self.tokens = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -125,13 +132,13 @@ class _Cutter:
         return tokenizer
 
     @cached_property
-    def drops_white_space(self) -> bool:
-        """Whether white space only parts words, so that each distinct word need be tokenised just once."""
-        probe = " It's\ta 12  b.\n\n, c\v!\f?\r\nd "
-        return self._encode(probe) == [token for word in probe.split() for token in self._encode(word)]
+    def goes_by_word(self) -> bool:
+        """Whether it drops white space and case, so that each distinct word need be tokenised just once."""
+        probe = pa.array([_PROBE])
+        return np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
     def pieces(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        ids, counts = (self._by_word if self.drops_white_space else self._by_text)(batch["text"])
+        ids, counts = (self._by_word if self.goes_by_word else self._by_text)(batch["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), self.end_id), counts + 1
         n_pieces = -(-counts // self.capacity)
         rows, piece = owners(n_pieces), ranges(0, n_pieces)
@@ -145,29 +152,39 @@ class _Cutter:
             "ids": pa.Array.from_buffers(pa.large_binary(), len(rows), buffers),
         }
 
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._encode(text.decode(errors="replace")) for text in text_bytes(texts)]
+        encoded = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(encoded), "<u4"), np.array([len(ids) for ids in encoded])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
-        vocabulary = words.vocabulary.to_pylist()
-        if len(self.remembered) > _REMEMBERED_WORDS:
-            self.remembered.clear()
-        unknown = [word for word in vocabulary if word not in self.remembered]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        spelt = [self.remembered[word] for word in vocabulary]
-        sizes = np.fromiter(map(len, spelt), np.int64) // 4
-        ids = np.frombuffer(b"".join(spelt), "<u4")[ranges(offsets(sizes)[words.codes], sizes[words.codes])]
-        return ids, np.diff(offsets(sizes[words.codes])[words.bounds])
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        self.remembered.update((word, ids[start:stop]) for word, start, stop in zip(words, cuts, cuts[1:]))
+        spelt = words.vocabulary.view(pa.large_string())
+        endings = pc.utf8_ltrim(spelt, _LETTERS)
+        plain = pc.equal(pc.ascii_ltrim(endings, _MARKS), "")
+        stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(spelt, _MARKS)), spelt)
+        places = self._remember(pa.concat_arrays([stems, pc.if_else(plain, endings, "")]))
+        ids, sizes = from_lists(self.tokens.take(places.reshape(2, -1).T.ravel()))
+        sizes = sizes.reshape(-1, 2).sum(axis=1)
+        per_word = sizes[words.codes]
+        return ids[ranges(offsets(sizes)[words.codes], per_word)], np.diff(offsets(per_word)[words.bounds])
+
+    def _remember(self, stems: pa.Array) -> np.ndarray:
+        """Tokenise the stems that are new, and give the place of each among the remembered ones."""
+        if len(self.stems) > _REMEMBERED_STEMS:
+            self.stems, self.tokens = self.stems[:0], self.tokens[:0]
+        places = find(stems, self.stems)
+        new = stems.filter(places < 0).dictionary_encode()
+        # Lower-case ASCII letters need no normalising or splitting, so they go straight to the model.
+        is_bare = pc.and_(pc.ascii_is_alpha(new.dictionary), pc.ascii_is_lower(new.dictionary))
+        bare, others = new.dictionary.filter(is_bare), new.dictionary.filter(pc.invert(is_bare))
+        tokenize = self.tokenizer.model.tokenize
+        learned = [pa.array([[token.id for token in tokenize(stem)] for stem in bare.to_pylist()], self.tokens.type)]
+        for part in batched(others.to_pylist(), _STEMS_PER_CALL):
+            encoding = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            cuts = np.searchsorted(encoding.word_ids, np.arange(len(part) + 1))
+            learned.append(pa.ListArray.from_arrays(cuts, pa.array(encoding.ids, pa.uint32())))
+        order = np.argsort(~is_bare.to_numpy(zero_copy_only=False), kind="stable")
+        places[places < 0] = len(self.stems) + np.argsort(order)[new.indices.to_numpy()]
+        self.stems = pa.concat_arrays([self.stems, bare, others])
+        self.tokens = pa.concat_arrays([self.tokens, *learned])
+        return places
