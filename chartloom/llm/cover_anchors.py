@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chartloom.functions.sql import cols
 from chartloom.llm.arrays import numbered
 from chartloom.llm.corpus import Columns, map_batches
-from chartloom.llm.repeats import comparable, extend_and_cut
+from chartloom.llm.parcels import count_routes, map_routes, parcel_schema, parcels
+from chartloom.llm.repeats import SEEDS, comparable, extend_and_cut, seeds
 from chartloom.llm.words import Words
 
 
@@ -36,23 +36,18 @@ def remove_repeats(docs: DataFrame, window: int = 13, period: int = 7, cover: Se
     if len({(left - right) % period for left in cover for right in cover}) < period:
         raise ValueError(f"{cover} is no difference cover modulo {period}")
     in_cover = np.isin(np.arange(period), np.mod(cover, period))
+    n_routes = count_routes(docs)
     anchors = map_batches(
         comparable(docs),
-        partial(_anchors, length=window - period + 1, in_cover=in_cover),
-        "anchor bigint, place int, seen_twice boolean, row_key bigint",
+        partial(_anchors, length=window - period + 1, in_cover=in_cover, n_routes=n_routes),
+        parcel_schema(anchor="bigint", seen_twice="boolean", row_key="bigint", place="int"),
     )
-    seeds = (
-        anchors.selectExpr("*", "count(*) OVER (PARTITION BY anchor) AS copies")
-        .where("seen_twice OR copies > 1")
-        .groupBy("row_key")
-        .agg(*cols(lasts="sort_array(collect_set(place))"))
-        .selectExpr("row_key", f"transform(lasts, place -> place - {period - 1}) AS firsts", "lasts")
-    )
-    return extend_and_cut(docs, seeds, window)
+    shared = map_routes(anchors, n_routes, partial(_shared_anchors, period=period, n_routes=n_routes), SEEDS, _settle)
+    return extend_and_cut(docs, shared, window, n_routes)
 
 
-def _anchors(batch: pa.RecordBatch, length: int, in_cover: np.ndarray) -> Iterator[Columns]:
-    """The hashes of the runs at cover places.
+def _anchors(batch: pa.RecordBatch, length: int, in_cover: np.ndarray, n_routes: int) -> Iterator[Columns]:
+    """Parcels of the hashes of the runs at cover places.
 
     An anchor that the batch holds twice is known to be shared. Only its first copy keeps the hash, to tell
     other batches; the rest are salted, so that a common anchor does not crowd one task.
@@ -60,12 +55,25 @@ def _anchors(batch: pa.RecordBatch, length: int, in_cover: np.ndarray) -> Iterat
     words = Words(batch["text"])
     starts = words.run_starts(length)
     starts = starts[in_cover[words.places[starts] % len(in_cover)]]
-    hashes = words.run_hashes(starts, length)
-    group, is_first = numbered(hashes)
-    row_keys = batch["row_key"].to_numpy()[words.rows[starts]]
-    yield {
-        "anchor": np.where(is_first, hashes, row_keys + starts),
-        "place": words.places[starts],
-        "seen_twice": np.bincount(group)[group] > 1,
-        "row_key": row_keys,
-    }
+    row_keys = batch["row_key"].to_numpy()
+    starts = starts[numbered(row_keys)[1][words.rows[starts]]]
+    hashes, row_key, place = words.run_hashes(starts, length), row_keys[words.rows[starts]], words.places[starts]
+    seen_twice = np.zeros(len(starts), bool)
+    settled = _settle(hashes, seen_twice)
+    keys = np.where(settled, row_key + place, hashes)
+    yield parcels(keys, n_routes, anchor=hashes * ~settled, seen_twice=seen_twice, row_key=row_key, place=place)
+
+
+def _settle(anchor: np.ndarray, seen_twice: np.ndarray, **_: np.ndarray) -> np.ndarray:
+    """Flag the anchors that occur twice. Only the first of each need meet further ones."""
+    group, is_first = numbered(anchor)
+    seen_twice |= np.bincount(group)[group] > 1
+    return ~is_first
+
+
+def _shared_anchors(
+    anchor: np.ndarray, seen_twice: np.ndarray, row_key: np.ndarray, place: np.ndarray, period: int, n_routes: int
+) -> Columns:
+    """Seeds for all windows that hold an anchor which occurs more than once."""
+    _settle(anchor, seen_twice)
+    return seeds(row_key[seen_twice], place[seen_twice] - (period - 1), place[seen_twice], n_routes)

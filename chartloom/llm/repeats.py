@@ -7,41 +7,54 @@ is linear in the repeated text, even if a third of all documents share a passage
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chartloom.functions.sql import cols
-from chartloom.llm.arrays import as_lists, covered, from_lists, numbered, owners, scrambled
+from chartloom.llm.arrays import as_lists, covered, from_lists, numbered, numbered_tuples, owners, scrambled
 from chartloom.llm.corpus import Columns, keyed, map_batches, stored
+from chartloom.llm.parcels import map_routes, parcel_schema, parcels
 from chartloom.llm.words import Words
 
+# A seed says that repeated windows of a row may start at any word from the first to the last.
+SEEDS = parcel_schema(row_key="bigint", first="int", last="int")
+
 
 def comparable(docs: DataFrame) -> DataFrame:
     """The rows that have an id, in a fixed order, so that a repeated task forms the same batches."""
     return keyed(docs).where("doc_id IS NOT NULL").sortWithinPartitions("row_key")
 
 
-def extend_and_cut(docs: DataFrame, seeds: DataFrame, window: int) -> DataFrame:
-    """Cut from each text the words covered by a `window` that a document with a smaller id also holds.
+def seeds(row_keys: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, n_routes: int) -> Columns:
+    """Parcels of distinct `SEEDS`, cut off at the start of their texts."""
+    inside = (lasts >= 0) & numbered_tuples(row_keys ^ scrambled(firsts), row_keys, lasts.astype(np.int64))[1]
+    row_keys = row_keys[inside]
+    return parcels(row_keys, n_routes, row_key=row_keys, first=np.maximum(firsts[inside], 0), last=lasts[inside])
+
+
+def extend_and_cut(docs: DataFrame, sent_seeds: DataFrame, window: int, n_routes: int) -> DataFrame:
+    """Cut from each text the words covered by a seeded `window` that a document with a smaller id also holds.
 
-    `seeds` has a row per `row_key`, whose arrays `firsts` and `lasts` bound the words at which such windows
-    may start. Returns per input row doc_id, n_words, n_removed, the removed `spans` (first_word, n_words)
-    and the `text` that is left, with its spacing. Windows are equal if their 128-bit digests are.
+    Returns per input row doc_id, n_words, n_removed, the removed `spans` (first_word, n_words) and the `text`
+    that is left, with its spacing. Windows are equal if their 128-bit digests are.
     """
-    seeded = keyed(docs).where("doc_id IS NOT NULL").join(stored(seeds, "seeds"), "row_key")
+    stretches = "firsts array<int>, lasts array<int>"
+    reach = stored(map_routes(sent_seeds, n_routes, _stretches, f"row_key bigint, {stretches}"), "seeds")
     windows = map_batches(
-        seeded.sortWithinPartitions("row_key"),
-        partial(_windows_in_reach, window=window),
-        "high bigint, low bigint, place int, beaten boolean, doc_id bigint, row_key bigint",
+        comparable(docs).join(reach, "row_key").sortWithinPartitions("row_key"),
+        partial(_windows_in_reach, window=window, n_routes=n_routes),
+        parcel_schema(high="bigint", low="bigint", beaten="boolean", row_key="bigint", doc_id="bigint", place="int"),
     )
-    repeated = (
-        windows.selectExpr("*", "min(doc_id) OVER (PARTITION BY high, low) AS owner")
-        .where("beaten OR owner < doc_id")
-        .groupBy("row_key", "doc_id")
-        .agg(*cols(places="collect_set(place)"))
+    losers = map_routes(
+        windows,
+        n_routes,
+        partial(_later_copies, n_routes=n_routes),
+        parcel_schema(row_key="bigint", doc_id="bigint", first="int", last="int"),
+        _settle,
     )
+    repeated = map_routes(losers, n_routes, _stretches, f"row_key bigint, doc_id bigint, {stretches}")
     return map_batches(
         keyed(docs).join(stored(repeated, "repeated-windows"), ["row_key", "doc_id"], "left"),
         partial(_cut, window=window),
@@ -50,47 +63,76 @@ def extend_and_cut(docs: DataFrame, seeds: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _windows_in_reach(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
-    """Each text's distinct windows within reach of its seeds.
+def _stretches(first: np.ndarray, last: np.ndarray, **keys: np.ndarray) -> Columns:
+    """One row per key, with its ranges of words merged where they touch."""
+    rows, is_first = numbered_tuples(*keys.values())
+    firsts, lasts = np.sort(rows << 32 | first), np.sort(rows << 32 | last)
+    gap = firsts[1:] > lasts[:-1] + 1
+    firsts, lasts = firsts[np.append(True, gap)], lasts[np.append(gap, True)]
+    sizes = np.bincount(firsts >> 32)
+    ends = {"firsts": as_lists(firsts.astype(np.int32), sizes), "lasts": as_lists(lasts.astype(np.int32), sizes)}
+    return {name: key[is_first] for name, key in keys.items()} | ends
 
-    A window that a smaller id of the same batch holds is `beaten` already. It gets a key of its own, so
-    that a passage sends one document per batch to the task that finds its owner.
-    """
-    words = Words(batch["text"])
+
+def _starts_within(batch: pa.RecordBatch, words: Words, window: int) -> np.ndarray:
+    """For each word, whether a window starts there that lies in one of its row's stretches."""
     (firsts, sizes), (lasts, _) = from_lists(batch["firsts"]), from_lists(batch["lasts"])
     rows = owners(sizes)
     n_windows = np.maximum(words.counts - window + 1, 0)[rows]
-    reach = (words.bounds[rows] + np.clip(edge, 0, n_windows) for edge in (firsts, lasts + 1))
-    starts = np.flatnonzero(covered(*reach, len(words)))
+    return covered(*(words.bounds[rows] + np.minimum(edge, n_windows) for edge in (firsts, lasts + 1)), len(words))
 
-    row_keys, doc_ids = (batch[name].to_numpy()[words.rows[starts]] for name in ("row_key", "doc_id"))
-    high, low = (words.run_hashes(starts, window, half) for half in (0, 1))
-    _, distinct = numbered(high ^ row_keys)
-    starts, row_keys, doc_ids, high, low = (column[distinct] for column in (starts, row_keys, doc_ids, high, low))
 
-    group, is_first = numbered(high)
-    confirmed = low == low[is_first][group]
+def _settle(
+    high: np.ndarray, low: np.ndarray, beaten: np.ndarray, row_key: np.ndarray, doc_id: np.ndarray, **_: np.ndarray
+) -> np.ndarray:
+    """Flag the windows that a smaller id holds. Neither they nor those of a repeated row need meet further ones."""
+    beaten |= _has_earlier_copy(high, low, doc_id)
+    return beaten | ~numbered_tuples(high ^ row_key, row_key)[1]
+
+
+def _has_earlier_copy(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    group, is_first = numbered_tuples(high, low)
     least_id = doc_ids[is_first]
-    np.minimum.at(least_id, group[confirmed], doc_ids[confirmed])
-    beaten = confirmed & (least_id[group] < doc_ids)
-    yield {
-        "high": np.where(beaten, row_keys, high),
-        "low": np.where(beaten, starts, low),
-        "place": words.places[starts],
-        "beaten": beaten,
-        "doc_id": doc_ids,
-        "row_key": row_keys,
-    }
+    np.minimum.at(least_id, group, doc_ids)
+    return least_id[group] < doc_ids
+
+
+def _windows_in_reach(batch: pa.RecordBatch, window: int, n_routes: int) -> Iterator[Columns]:
+    """Parcels of each text's distinct windows within reach of its seeds.
+
+    A window that a smaller id of the same batch holds is `beaten` already. It is salted and needs no digest, so
+    a passage sends one document per batch to the task that compares its copies.
+    """
+    words = Words(batch["text"])
+    starts = np.flatnonzero(_starts_within(batch, words, window))
+    row_key, doc_id = (batch[name].to_numpy()[words.rows[starts]] for name in ("row_key", "doc_id"))
+    high, low = (words.run_hashes(starts, window, half) for half in (0, 1))
+    _, distinct = numbered_tuples(high ^ row_key, row_key)
+    starts, row_key, doc_id, high, low = (column[distinct] for column in (starts, row_key, doc_id, high, low))
+
+    beaten = _has_earlier_copy(high, low, doc_id)
+    keys = np.where(beaten, high ^ row_key, high)
+    high[beaten] = low[beaten] = 0
+    place = words.places[starts]
+    yield parcels(keys, n_routes, high=high, low=low, beaten=beaten, row_key=row_key, doc_id=doc_id, place=place)
+
+
+def _later_copies(
+    high: np.ndarray, low: np.ndarray, beaten: np.ndarray, n_routes: int, **origin: np.ndarray
+) -> Columns:
+    later = beaten | _has_earlier_copy(high, low, origin["doc_id"])
+    row_key, doc_id, place = (origin[name][later] for name in ("row_key", "doc_id", "place"))
+    _, distinct = numbered_tuples(row_key ^ scrambled(place), row_key, doc_id)
+    row_key, doc_id, place = row_key[distinct], doc_id[distinct], place[distinct]
+    return parcels(row_key, n_routes, row_key=row_key, doc_id=doc_id, first=place, last=place)
 
 
 def _cut(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
-    """Remove the windows at `places`, and their repeats within the same text."""
+    """Remove the windows in each row's stretches, and their repeats within the same text."""
     words = Words(batch["text"])
-    places, sizes = from_lists(batch["places"])
-    marked = np.zeros(len(words), bool)
-    marked[words.bounds[owners(sizes)] + places] = True
+    marked = _starts_within(batch, words, window)
     starts = words.run_starts(window)
-    starts = starts[sizes[words.rows[starts]] > 0]
+    starts = starts[from_lists(batch["firsts"])[1][words.rows[starts]] > 0]
     group, _ = numbered(words.run_hashes(starts, window) ^ scrambled(words.rows[starts]))
     starts = starts[np.bincount(group, marked[starts])[group] > 0]
 
@@ -99,17 +141,19 @@ def _cut(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
     opens = np.flatnonzero(np.diff(removed + rows, prepend=-2) > 1)
     firsts, lengths = removed[opens], np.diff(opens, append=len(removed))
 
-    texts = [bytearray(text) for text in words.texts]
-    for first, length in zip(firsts[::-1].tolist(), lengths[::-1].tolist()):
-        row = words.rows[first]
-        origin = words.text_starts[row]
-        resumes = words.starts[first + length] - origin if first + length < words.bounds[row + 1] else None
-        del texts[row][words.starts[first] - origin : resumes]
+    # A span goes with the space after it, up to the next word or the end of its text.
+    texts, text_ends = list(words.texts), words.text_starts[1:] - 1
+    resumes = np.minimum(np.append(words.starts, len(words.data))[firsts + lengths], text_ends[rows[opens]])
+    n_spans = np.bincount(rows[opens], minlength=len(batch))
+    cuts = np.split(np.column_stack([words.starts[firsts], resumes]).ravel(), 2 * np.cumsum(n_spans))
+    for row in np.flatnonzero(n_spans):
+        edges = [words.text_starts[row], *cuts[row].tolist(), text_ends[row]]
+        texts[row] = b"".join(words.data[start:end] for start, end in batched(edges, 2))
     spans = pa.StructArray.from_arrays([words.places[firsts], lengths], ["first_word", "n_words"])
     yield {
         "doc_id": batch["doc_id"],
         "n_words": words.counts,
         "n_removed": np.bincount(rows, minlength=len(batch)),
-        "spans": as_lists(spans, np.bincount(rows[opens], minlength=len(batch))),
+        "spans": as_lists(spans, n_spans),
         "text": pa.array(texts, pa.binary()).view(pa.string()),
     }

@@ -14,9 +14,9 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from chartloom.functions.sql import cols
 from chartloom.llm.corpus import Columns, map_batches
-from chartloom.llm.repeats import comparable, extend_and_cut
+from chartloom.llm.parcels import count_routes
+from chartloom.llm.repeats import SEEDS, comparable, extend_and_cut, seeds
 from chartloom.llm.words import Words
 
 
@@ -31,14 +31,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, span: int = 32, gram: i
     other. A row without an id neither loses words nor causes a loss. Other columns are ignored, and an empty
     table gives no rows.
     """
-    matches = map_batches(
-        suffix_array(docs, min_words, span, gram),
-        partial(_match_neighbours, depth=min_words, span=span),
-        "row_key bigint, first int, last int",
-        text="suffix",
-    )
-    reach = matches.groupBy("row_key").agg(*cols(reach="collect_set(struct(first, last))"))
-    return extend_and_cut(docs, reach.selectExpr("row_key", "reach.first AS firsts", "reach.last AS lasts"), min_words)
+    in_order, n_routes = suffix_array(docs, min_words, span, gram), count_routes(docs)
+    compare = partial(_match_neighbours, depth=min_words, span=span, n_routes=n_routes)
+    return extend_and_cut(docs, map_batches(in_order, compare, SEEDS, text="suffix"), min_words, n_routes)
 
 
 def suffix_array(docs: DataFrame, depth: int = 50, span: int = 32, gram: int = 4) -> DataFrame:
@@ -70,9 +65,10 @@ def _minimiser_suffixes(batch: pa.RecordBatch, depth: int, span: int, gram: int)
     starts = chosen[np.diff(chosen, prepend=-1) > 0]
 
     # Zero marks the end of a text.
-    letters = np.append((words.digests[0] % 255 + 1).astype(np.uint8)[words.codes], np.zeros(depth, np.uint8))
+    letters = np.append((words.digests[0] % 255 + 1).astype(np.uint8), np.zeros(depth, np.uint8))
     rows = words.rows[starts]
-    spelt = sliding_window_view(letters, depth)[starts] * (np.arange(depth) < (words.bounds[rows + 1] - starts)[:, None])
+    in_text = np.arange(depth) < (words.bounds[rows + 1] - starts)[:, None]
+    spelt = sliding_window_view(letters, depth)[starts] * in_text
     yield {
         "suffix": pa.Array.from_buffers(pa.binary(depth), len(starts), [None, pa.py_buffer(spelt.tobytes())]),
         "row_key": batch["row_key"].to_numpy()[rows],
@@ -80,7 +76,7 @@ def _minimiser_suffixes(batch: pa.RecordBatch, depth: int, span: int, gram: int)
     }
 
 
-def _match_neighbours(batch: pa.RecordBatch, depth: int, span: int) -> Iterator[Columns]:
+def _match_neighbours(batch: pa.RecordBatch, depth: int, span: int, n_routes: int) -> Iterator[Columns]:
     """Compare sorted suffixes, and give the first and last word at which a repeat around each can start.
 
     To the right, a repeat ends where the longer match with a neighbour does. To the left, it starts less than
@@ -92,8 +88,4 @@ def _match_neighbours(batch: pa.RecordBatch, depth: int, span: int) -> Iterator[
     longest = np.maximum(common[:-1], common[1:])
     found = longest > depth - span
     places = batch["place"].to_numpy()[found]
-    yield {
-        "row_key": batch["row_key"].to_numpy()[found],
-        "first": places - span + 1,
-        "last": places + longest[found] - depth,
-    }
+    yield seeds(batch["row_key"].to_numpy()[found], places - span + 1, places + longest[found] - depth, n_routes)
