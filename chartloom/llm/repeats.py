@@ -41,7 +41,7 @@ def extend_and_cut(docs: DataFrame, sent_seeds: DataFrame, window: int, n_routes
     that is left, with its spacing. Windows are equal if their 128-bit digests are.
     """
     stretches = "firsts array<int>, lasts array<int>"
-    reach = stored(map_routes(sent_seeds, n_routes, _stretches, f"row_key bigint, {stretches}"), "seeds")
+    reach = _per_row(map_routes(sent_seeds, n_routes, _stretches, f"row_key bigint, {stretches}"), "seeds")
     windows = map_batches(
         comparable(docs).join(reach, "row_key").sortWithinPartitions("row_key"),
         partial(_windows_in_reach, window=window, n_routes=n_routes),
@@ -56,13 +56,18 @@ def extend_and_cut(docs: DataFrame, sent_seeds: DataFrame, window: int, n_routes
     )
     repeated = map_routes(losers, n_routes, _stretches, f"row_key bigint, doc_id bigint, {stretches}")
     return map_batches(
-        keyed(docs).join(stored(repeated, "repeated-windows"), ["row_key", "doc_id"], "left"),
+        keyed(docs).join(_per_row(repeated, "repeated-windows"), ["row_key", "doc_id"], "left"),
         partial(_cut, window=window),
         "doc_id bigint, n_words bigint, n_removed bigint,"
         " spans array<struct<first_word bigint, n_words bigint>>, text string",
     )
 
 
+def _per_row(stretches: DataFrame, label: str) -> DataFrame:
+    """Store lists that grow with the corpus. They are joined to their texts by a shuffle at every size."""
+    return stored(stretches, label).hint("merge")
+
+
 def _stretches(first: np.ndarray, last: np.ndarray, **keys: np.ndarray) -> Columns:
     """One row per key, with its ranges of words merged where they touch."""
     rows, is_first = numbered_tuples(*keys.values())
