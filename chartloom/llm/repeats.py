@@ -12,6 +12,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartloom.llm.arrays import as_lists, covered, from_lists, numbered, numbered_tuples, owners, scrambled
 from chartloom.llm.corpus import Columns, keyed, map_batches, stored
@@ -39,11 +40,14 @@ def extend_and_cut(docs: DataFrame, sent_seeds: DataFrame, window: int, n_routes
 
     Returns per input row doc_id, n_words, n_removed, the removed `spans` (first_word, n_words) and the `text`
     that is left, with its spacing. Windows are equal if their 128-bit digests are.
+
+    Seeds and repeats grow with the corpus, so neither is broadcast. Both join the same unfiltered texts on
+    `row_key` alone, which lets Spark shuffle the texts once and read that shuffle twice.
     """
-    stretches = "firsts array<int>, lasts array<int>"
-    reach = _per_row(map_routes(sent_seeds, n_routes, _stretches, f"row_key bigint, {stretches}"), "seeds")
+    texts, stretches = keyed(docs), "firsts array<int>, lasts array<int>"
+    reach = stored(map_routes(sent_seeds, n_routes, _stretches, f"row_key bigint, {stretches}"), "seeds")
     windows = map_batches(
-        comparable(docs).join(reach, "row_key").sortWithinPartitions("row_key"),
+        texts.join(reach.hint("merge"), "row_key").sortWithinPartitions("row_key"),
         partial(_windows_in_reach, window=window, n_routes=n_routes),
         parcel_schema(high="bigint", low="bigint", beaten="boolean", row_key="bigint", doc_id="bigint", place="int"),
     )
@@ -55,19 +59,17 @@ def extend_and_cut(docs: DataFrame, sent_seeds: DataFrame, window: int, n_routes
         _settle,
     )
     repeated = map_routes(losers, n_routes, _stretches, f"row_key bigint, doc_id bigint, {stretches}")
+    repeated = repeated.withColumnsRenamed({"row_key": "loser_key", "doc_id": "loser_id"})
+    # Written as an equality, the id would become part of the shuffle key.
+    same_row = F.expr("row_key = loser_key AND doc_id BETWEEN loser_id AND loser_id")
     return map_batches(
-        keyed(docs).join(_per_row(repeated, "repeated-windows"), ["row_key", "doc_id"], "left"),
+        texts.join(repeated.hint("merge"), same_row, "left"),
         partial(_cut, window=window),
         "doc_id bigint, n_words bigint, n_removed bigint,"
         " spans array<struct<first_word bigint, n_words bigint>>, text string",
     )
 
 
-def _per_row(stretches: DataFrame, label: str) -> DataFrame:
-    """Store lists that grow with the corpus. They are joined to their texts by a shuffle at every size."""
-    return stored(stretches, label).hint("merge")
-
-
 def _stretches(first: np.ndarray, last: np.ndarray, **keys: np.ndarray) -> Columns:
     """One row per key, with its ranges of words merged where they touch."""
     rows, is_first = numbered_tuples(*keys.values())
@@ -108,6 +110,7 @@ def _windows_in_reach(batch: pa.RecordBatch, window: int, n_routes: int) -> Iter
     A window that a smaller id of the same batch holds is `beaten` already. It is salted and needs no digest, so
     a passage sends one document per batch to the task that compares its copies.
     """
+    batch = batch.filter(batch["doc_id"].is_valid())
     words = Words(batch["text"])
     starts = np.flatnonzero(_starts_within(batch, words, window))
     row_key, doc_id = (batch[name].to_numpy()[words.rows[starts]] for name in ("row_key", "doc_id"))
