@@ -136,6 +136,21 @@ def _later_copies(
 
 
 def _cut(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
+    """Most texts have no stretch. Their words are counted but not hashed."""
+    whole, touched = batch.filter(batch["firsts"].is_null()), batch.filter(batch["firsts"].is_valid())
+    if len(touched):
+        yield _without_windows(touched, window)
+    if len(whole):
+        yield {
+            "doc_id": whole["doc_id"],
+            "n_words": Words(whole["text"]).counts,
+            "n_removed": [0] * len(whole),
+            "spans": [[]] * len(whole),
+            "text": whole["text"],
+        }
+
+
+def _without_windows(batch: pa.RecordBatch, window: int) -> Columns:
     """Remove the windows in each row's stretches, and their repeats within the same text."""
     words = Words(batch["text"])
     marked = _starts_within(batch, words, window)
@@ -158,7 +173,7 @@ def _cut(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
         edges = [words.text_starts[row], *cuts[row].tolist(), text_ends[row]]
         texts[row] = b"".join(words.data[start:end] for start, end in batched(edges, 2))
     spans = pa.StructArray.from_arrays([words.places[firsts], lengths], ["first_word", "n_words"])
-    yield {
+    return {
         "doc_id": batch["doc_id"],
         "n_words": words.counts,
         "n_removed": np.bincount(rows, minlength=len(batch)),
