@@ -4,7 +4,11 @@ The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_
 (item_id, text) and `pages` (page_id, html). Models never learn from the quarter of the ids that is held out.
 """
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartloom.llm import (
     cover_anchors,
@@ -19,6 +23,7 @@ from chartloom.llm import (
 )
 from chartloom.llm.corpus import vocabulary_file
 from chartloom.llm.streaming_dedup import CopyIndex
+from chartloom.llm.words import text_bytes
 from chartloom.session import configure
 from chartloom.sources.concurrency import spread
 from chartloom.sources.scratch import new_folder
@@ -48,10 +53,14 @@ def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 
 
 def _cut_report(cut: DataFrame) -> DataFrame:
-    single_spaced = r"trim(regexp_replace(text, '[\\x09-\\x0D ]{2,}|[\\x09-\\x0D]', ' '))"
-    return cut.selectExpr(
-        "doc_id", "n_words", "n_removed", f"sha2({single_spaced}, 256) AS kept_sha256", "size(spans) AS n_spans"
-    )
+    """Replace each text by a digest of its words. Splitting bytes is far cheaper than a regular expression."""
+
+    def digests(texts: pa.Array) -> pa.Array:
+        single_spaced = (b" ".join(text.split()) for text in text_bytes(texts))
+        return pa.array([hashlib.sha256(text).hexdigest() for text in single_spaced], pa.string())
+
+    kept_sha256 = F.arrow_udf(digests, "string")("text").alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", kept_sha256, F.size("spans").alias("n_spans"))
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
