@@ -8,12 +8,15 @@ JOBS = (
     jobs.language_predictions,
     jobs.quality_scores,
     jobs.license_scan,
+    jobs.secret_report,
     jobs.exact_dedup,
     jobs.jaccard_join,
     jobs.substring_dedup,
     jobs.suffix_array_dedup,
     jobs.benchmark_decontamination,
     jobs.best_fit_packing,
+    jobs.hard_negative_triplets,
+    jobs.manifest_drill,
 )
 
 if __name__ == "__main__":

@@ -1,27 +1,33 @@
 """The corpus operators with their production settings, over a folder of Parquet tables.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `benchmark`
-(item_id, text) and `pages` (page_id, html). Models never learn from the quarter of the ids that is held out.
+(item_id, text), `pages` (page_id, html) and `embeddings` (vec_id, embedding, label). Models never learn from the
+quarter of the ids that is held out.
 """
 
 import hashlib
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.functions.sql import cols, one_of
 from chartloom.llm import (
     cover_anchors,
     decontamination,
+    hard_negatives,
     html_text,
     language_id,
     licenses,
+    manifest,
     packing,
     parity_join,
     quality,
+    secret_scan,
     sparse_suffixes,
 )
-from chartloom.llm.corpus import vocabulary_file
+from chartloom.llm.corpus import stored, vocabulary_file
 from chartloom.llm.streaming_dedup import CopyIndex
 from chartloom.llm.words import text_bytes
 from chartloom.session import configure
@@ -127,3 +133,48 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         "array_join(labels, ',') AS labels",
         "score",
     )
+
+
+def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens, without the secrets themselves."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    def of_kinds(*kinds: str) -> str:
+        return f"filter(spans, span -> {one_of('span.kind', kinds)})"
+
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    counts = {f"n_{kind}": f"bigint(size({of_kinds(kind)}))" for kind in base}
+    return secret_scan.find_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id", *cols(**counts, base_sha256=f"sha2({listed(of_kinds(*base))}, 256)", spans=listed("spans"))
+    )
+
+
+def hard_negative_triplets(spark: SparkSession, folder: str) -> DataFrame:
+    """Training triplets for every hundredth vector. Every seventh label is shifted first, as label noise."""
+    noisy = read_table(spark, folder, "embeddings").selectExpr(
+        "vec_id", "embedding", "IF(vec_id % 7 = 0, (bigint(label) + 1) % 10, label) AS label"
+    )
+    return hard_negatives.mine_triplets(noisy, F.expr("vec_id % 100 = 0"))
+
+
+def manifest_drill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build the corpus's manifest, and show that its proofs expose a third of the texts being lower-cased."""
+    docs = read_table(spark, folder, "documents").select(*manifest.FIELDS)
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    tampered = manifest.leaf_digest(*(lowered if name == "text" else docs[name] for name in manifest.FIELDS))
+    new_leaf = F.when(F.expr("crc32(binary(string(doc_id))) % 3 = 0"), tampered)
+    leaves = stored(manifest.leaves_of(docs, new_leaf.alias("new_leaf")), "tampered")
+    return manifest.Manifest.build(leaves, out).versions(leaves).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        *cols(
+            proof_sha256="sha2(array_join(transform(proof, step -> step.left || step.right), ''), 256)",
+            folded_root="version_root",
+            verified="version_root = root",
+            n_copied_nodes="size(copies)",
+        ),
+    )

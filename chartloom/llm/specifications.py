@@ -1,4 +1,4 @@
-"""DuckDB SQL over a view `documents` that states what the deduplication jobs return.
+"""DuckDB SQL over the views `documents` and `embeddings` that states what some of the jobs return.
 
 It is written for clarity rather than scale, and the tests hold the jobs to it.
 """
@@ -64,3 +64,26 @@ reach AS (
 SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+HARD_NEGATIVE_TRIPLETS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
+           list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS alike,
+           list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM vectors anchor JOIN vectors other ON anchor.vec_id % 100 = 0 AND anchor.vec_id != other.vec_id
+),
+positives AS (
+    FROM scored WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive.vec_id AS positive_id, (row_number() OVER best_first)::INT AS rank,
+       other.vec_id AS negative_id, positive.score AS positive_score, other.score AS negative_score
+FROM positives positive JOIN scored other USING (anchor_id)
+WHERE NOT other.alike AND 100 * other.score BETWEEN 80 * positive.score AND 100 * positive.score
+WINDOW best_first AS (PARTITION BY anchor_id, positive.vec_id ORDER BY other.score DESC, other.vec_id)
+QUALIFY rank <= 5
+"""

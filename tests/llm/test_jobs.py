@@ -19,6 +19,7 @@ SPECIFIED = {
     jobs.suffix_array_dedup: specifications.SUFFIX_ARRAY_DEDUP_SQL,
     jobs.exact_dedup: specifications.EXACT_DEDUP_SQL,
     jobs.jaccard_join: specifications.JACCARD_JOIN_SQL,
+    jobs.hard_negative_triplets: specifications.HARD_NEGATIVE_TRIPLETS_SQL,
 }
 
 
@@ -51,7 +52,8 @@ def relabelled_dir(spark, medium_dir, tmp_path_factory):
 @pytest.mark.parametrize("job", SPECIFIED, ids=lambda job: job.__name__)
 def test_job_gives_the_rows_of_its_sql(spark, medium_dir, job):
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{medium_dir}/documents.parquet'")
+        for table in ("documents", "embeddings"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{medium_dir}/{table}.parquet'")
         assert_same_rows(job(spark, medium_dir), database.sql(SPECIFIED[job]).to_arrow_table().to_pylist())
 
 
