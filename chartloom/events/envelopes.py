@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from chartloom.events import shapes
 from chartloom.events.routing import TOPICS, Topics
-from chartloom.functions.documents import may_mention
+from chartloom.functions.documents import json_text, may_mention
 from chartloom.functions.sql import cols, literal, one_of, record
 from chartloom.functions.times import parse_date, utc_text
 from chartloom.operators.ordered import top_per_key
@@ -67,7 +67,7 @@ def with_event_fields(routed: DataFrame, published_at: datetime) -> DataFrame:
 
 
 def envelope_json(
-    publisher: Publisher = Publisher(), extra_fields: Sequence[str] = (), resource_json: str = "to_json(resource)"
+    publisher: Publisher = Publisher(), extra_fields: Sequence[str] = (), resource_json: str = json_text("resource")
 ) -> str:
     """The compact envelope for a row of `with_event_fields`. The resource is JSON inside a string."""
     copied = ("event_id", "topic", "occurred_at", "published_at", "patient_ref", "resource_type", "resource_id")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.documents import FIELD_MAP, Json, parse_strict
+from chartloom.functions.documents import FIELD_MAP, Json, parse_strict, written_keys
 from chartloom.functions.sql import cols, evaluate_once, literal, record
 
 
@@ -66,6 +66,6 @@ class Shape:
                 within = kind._offending(values[key].fields(), f"{prefix}{key}.")
                 parts.append(f"IF({kind.fits(values[key])}, {within}, array())")
         if not self.extensible:
-            unknown = f"array_except(map_keys({fields}), {literal(list(self.keys))})"
+            unknown = written_keys(f"array_except(map_keys({fields}), {literal(list(self.keys))})", fields)
             parts.append(f"transform({unknown}, key -> concat('{prefix}', key))")
         return f"concat({', '.join(parts)})"

@@ -1,4 +1,4 @@
-"""Strict JSON parsing, typed field reads and patches, on top of Spark's variant type."""
+"""Strict JSON parsing and typed field reads, on top of Spark's variant type."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -19,6 +19,14 @@ _STRICT = (
 ANY_LENGTH = f"map({_STRICT})"
 _MAX_DEPTH = 1000
 _OVERSIZED = f"valid JSON is nested over {_MAX_DEPTH} levels deep or exceeds 128 MiB when parsed; it starts "
+TOO_DEEP_OR_LARGE = "JSON too deep or large"
+
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# No option lifts the parser's limit on keys. A longer key is held as two fields, which sort next to each other:
+# one for its name and one for its value. `json_text` and `written_keys` turn them back.
+_MAX_KEY_BYTES = 50_000
+_LONG_KEY = "urn:chartloom:long-key:"
 
 
 def is_blank(content: str) -> str:
@@ -61,15 +69,34 @@ def parse_checked(content: str) -> str:
     return f"get({_parse_list(f'string({content})')}, 0)"
 
 
+def json_text(variant: str) -> str:
+    """A parsed value as compact JSON."""
+    held_key = rf'"{_LONG_KEY}\w+:name":({JSON_STRING}),"{_LONG_KEY}\w+:value"'
+    return f"regexp_replace(to_json({variant}), {literal(held_key)}, '$1')"
+
+
+def written_keys(keys: str, fields: str) -> str:
+    """Some keys of a parsed object's map of `fields`, as they were written."""
+    names = f"filter({keys}, held -> held NOT LIKE '{_LONG_KEY}%:value')"
+    return f"transform({names}, held -> IF(held LIKE '{_LONG_KEY}%:name', string({fields}[held]), held))"
+
+
+def cannot_be_held(content: str) -> str:
+    """Whether any content is JSON that `parse_strict` must reject for its depth or size."""
+    rejected = f"octet_length({content}) > {2 * _MAX_DEPTH} AND {parse_strict(content)} IS NULL"
+    return f"IF({rejected}, {is_oversized(content)}, false)"
+
+
 def is_oversized(content: str) -> str:
     """For content that `parse_strict` rejects: whether it is JSON after all, but too deep or large for a variant.
 
     The parser can skip a value of any size. Only a single value fits both after a key and within a list.
     """
     text = f"string({content})"
+    readable = _with_short_keys(text)
 
     def fits(before: str, after: str) -> str:
-        wrapped = f"""concat('{{"value":{before}', {text}, '{after},"hash":', xxhash64({text}), '}}')"""
+        wrapped = f"""concat('{{"value":{before}', {readable}, '{after},"hash":', xxhash64({text}), '}}')"""
         options = f"map({_STRICT}, 'maxNestingDepth', {_UNLIMITED})"
         return f"from_json({wrapped}, 'hash bigint', {options}).hash = xxhash64({text})"
 
@@ -79,7 +106,18 @@ def is_oversized(content: str) -> str:
 
 def _parse_list(elements: str) -> str:
     options = f"map({_STRICT}, 'maxNestingDepth', '{_MAX_DEPTH + 1}')"
-    return f"from_json(concat('[', {elements}, ']'), 'array<variant>', {options})"
+    listed = f"concat('[', {elements}, ']')"
+    attempts = (f"from_json({text}, 'array<variant>', {options})" for text in (listed, _with_short_keys(listed)))
+    return f"coalesce({', '.join(attempts)})"
+
+
+def _with_short_keys(text: str) -> str:
+    tokens = f"""regexp_extract_all({text}, {literal(rf'{JSON_STRING}(?:\s*+:)?|[^"]++|(?s:.++)')}, 0)"""
+    key = f"""'"{_LONG_KEY}', md5(token)"""
+    fields = f"""concat({key}, ':name":', left(token, length(token) - 1), ',', {key}, ':value":')"""
+    is_long = f"""octet_length(token) > {_MAX_KEY_BYTES} AND startswith(token, '"') AND endswith(token, ':')"""
+    shortened = f"array_join(transform({tokens}, token -> IF({is_long}, {fields}, token)), '')"
+    return f"IF(octet_length({text}) > {_MAX_KEY_BYTES}, {shortened}, {text})"
 
 
 def may_mention(content: str, words: Iterable[str]) -> str:
@@ -157,12 +195,6 @@ class Json:
         """An object as `map<string, variant>`."""
         return self._get(path, FIELD_MAP)
 
-    def with_text(self, **replacements: str) -> str:
-        """This object with the given text fields set. All other fields survive."""
-        kept = f"map_filter({self.fields()}, (key, field) -> NOT {one_of('key', replacements)})"
-        added = ", ".join(f"{literal(key)}, cast({text} AS variant)" for key, text in replacements.items())
-        return f"to_variant_object(map_concat({kept}, map({added})))"
-
 
 class Fhir(Json):
     """Reads for the FHIR data types that recur in every resource."""

@@ -1,16 +1,20 @@
 """Turning patient bundles into localised, time-stamped NDJSON."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartloom.functions.documents import RESOURCE, Json, is_blank, parse_checked, parse_or_fail
+from chartloom.functions.splicing import JsonText
 from chartloom.functions.sql import cols, evaluate_once, first_match, literal, one_of
 from chartloom.functions.times import utc_text
 from chartloom.ingest.cities import CITY_SHARES, IS_PATIENT_BUNDLE, cyclic_city
-from chartloom.ingest.resources import DOCUMENT, STAGING_FOLDER
+from chartloom.ingest.resources import DOCUMENT, type_folder
 from chartloom.operators.ordered import numbered
 from chartloom.sources.concurrency import shuffle_partitions
 from chartloom.sources.files import list_files, read_bundle_files, read_whole, trace_lines
@@ -19,11 +23,7 @@ from chartloom.sources.layout import text_shards
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit, Output, TableStore
 
-_ENTRY = Json("entry")
-_ENTRY_RESOURCES = (
-    f"transform(filter({DOCUMENT.items('entry')}, entry -> {_ENTRY.is_object('resource')}),"
-    f" entry -> {_ENTRY.value('resource')})"
-)
+_FILLED_ENTRIES = f"filter({DOCUMENT.items('entry')}, entry -> {Json('entry').is_object('resource')})"
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         ]
     )
     parsed = evaluate_once(files, document=f"IF({IS_PATIENT_BUNDLE}, {parse_or_fail('file_text')}, NULL)")
-    line_count = f"coalesce(array_size({_ENTRY_RESOURCES}), 1)"
+    line_count = f"coalesce(array_size({_FILLED_ENTRIES}), 1)"
     return parsed.select("file_path", "run_id", *cols(skip_reason=reason, line_count=line_count))
 
 
@@ -70,32 +70,20 @@ def index_bundles(readable: DataFrame, bundles_per_shard: int) -> DataFrame:
     )
 
 
-def patched_resource(now: datetime, locale: Locale) -> str:
-    """Compact JSON of `resource` with `meta.generated` filled in and its addresses moved.
+def patched_resource(resource: JsonText, generated: str, place: Mapping[str, str]) -> str:
+    """A resource with `meta.generated` filled in, and the fields of `place` set in its addresses. Both are JSON.
 
-    Uses the row's `city` and `postal_code`. Everything else keeps its meaning, known or not.
+    All else stays as it was written.
     """
-
-    def moved(address: Json) -> str:
-        patched = address.with_text(
-            city="city", state=literal(locale.state), country=literal(locale.country), postalCode="postal_code"
-        )
-        return f"IF({address.is_object()}, {patched}, {address.value()})"
-
-    part = Json("part")
-    address_list = f"to_variant_object(transform({part.items()}, address -> {moved(Json('address'))}))"
-    patch = first_match(
-        [
-            (
-                f"name = 'meta' AND {part.is_object()} AND NOT {part.has('generated')}",
-                part.with_text(generated=literal(utc_text(now))),
-            ),
-            ("name = 'address'", f"coalesce({address_list}, {moved(part)})"),
-        ],
-        otherwise="part",
-    )
-    with_meta = f"map_concat({RESOURCE.fields()}, IF({RESOURCE.has('meta')}, map(), map('meta', parse_json('{{}}'))))"
-    return f"to_json(transform_values({with_meta}, (name, part) -> {patch}))"
+    meta, address, changes = resource["meta"] or JsonText("{}"), resource["address"], {}
+    if meta.is_object and not meta["generated"]:
+        changes["meta"] = meta.with_values({"generated": generated})
+    if address.is_object:
+        changes["address"] = address.with_values(place)
+    elif address.is_list:
+        moved = {number: each.with_values(place) for number, each in enumerate(address.items()) if each.is_object}
+        changes["address"] = address.with_values(moved)
+    return resource.with_values(changes)
 
 
 def bundle_lines(bundles: DataFrame, now: datetime, locale: Locale) -> DataFrame:
@@ -103,22 +91,38 @@ def bundle_lines(bundles: DataFrame, now: datetime, locale: Locale) -> DataFrame
 
     A document without an entry list becomes a single line and is not patched.
     """
+    as_json = json.JSONEncoder(ensure_ascii=False).encode
+    generated = as_json(utc_text(now))
+
+    def lines_of(text: str, city: str, postal_code: str) -> list[tuple[str | None, str]]:
+        document = JsonText.compacted(text)
+        if not (entries := document["entry"]).is_list:
+            return [(_type_name(document), document.text)]
+        fields = {"city": city, "state": locale.state, "country": locale.country, "postalCode": postal_code}
+        place = {name: as_json(value) for name, value in fields.items()}
+        resources = (entry["resource"] for entry in entries.items())
+        return [(_type_name(each), patched_resource(each, generated, place)) for each in resources if each.is_object]
+
+    def opened(texts: pa.Array, cities: pa.Array, postal_codes: pa.Array) -> pa.Array:
+        lines = map(lines_of, texts.to_pylist(), cities.to_pylist(), postal_codes.to_pylist())
+        return pa.array(lines, pa.list_(pa.struct({"type_name": pa.string(), "line": pa.string()})))
+
     kept = [column for column in bundles.columns if column != "file_text"]
-    placed = bundles.select(
-        "*", *cols(city=cyclic_city("bundle_no", locale.city_shares), postal_code=locale.postal_code("file_path"))
+    lines = F.arrow_udf(opened, "array<struct<type_name string, line string>>")(
+        "file_text", F.expr(cyclic_city("bundle_no", locale.city_shares)), F.expr(locale.postal_code("file_path"))
     )
-    line = f"IF(is_bare, to_json(resource), {patched_resource(now, locale)})"
-    return (
-        evaluate_once(placed, document=parse_checked("file_text"), entries=_ENTRY_RESOURCES)
-        .selectExpr(
-            *kept, "city", "postal_code", "entries IS NULL AS is_bare", "coalesce(entries, array(document)) AS parts"
-        )
-        .selectExpr("*", "posexplode(parts) AS (entry_index, resource)")
-        .selectExpr("*", "resource AS document", "entry_index + 1 AS line_no")
-        .select(*kept, "line_no", *cols(resource_type=STAGING_FOLDER, line=line))
+    return bundles.select(*kept, F.posexplode(lines).alias("entry_index", "entry")).select(
+        *kept, *cols(line_no="entry_index + 1", resource_type=type_folder("entry.type_name"), line="entry.line")
     )
 
 
+def _type_name(resource: JsonText) -> str | None:
+    """The type that a line is staged under, if it could name a folder."""
+    if (name := resource["resourceType"].string) is None:
+        name = resource["raw"]["resourceType"].string
+    return name if name and name.isascii() else None
+
+
 def convert_runs(
     commit: Commit,
     bundles_dir: str,

@@ -4,8 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.documents import RESOURCE, Json, is_blank, is_oversized, parse_or_fail, parse_strict
-from chartloom.functions.sql import cols, evaluate_once, first_match, one_of, record
+from chartloom.functions.documents import (
+    RESOURCE,
+    TOO_DEEP_OR_LARGE,
+    Json,
+    is_blank,
+    is_oversized,
+    parse_or_fail,
+    parse_strict,
+)
+from chartloom.functions.sql import cols, evaluate_once, first_match, literal, one_of, record
 from chartloom.ingest.resources import DOCUMENT
 from chartloom.operators.ordered import top_per_key
 from chartloom.sources.scratch import materialize
@@ -24,11 +32,12 @@ class NdjsonCheck:
     errors: DataFrame
 
 
-def _problem(content: str) -> str:
+def _problem(content: str, must_fit: bool = False) -> str:
     """Why content whose strict parse is `document` is not JSON; null if it is."""
     return first_match(
         [
-            (f"document IS NOT NULL OR {is_oversized(content)}", "NULL"),
+            ("document IS NOT NULL", "NULL"),
+            (is_oversized(content), literal(TOO_DEEP_OR_LARGE if must_fit else None)),
             (is_blank(content), "'empty'"),
             (f"NOT is_valid_utf8(string({content}))", "'not valid UTF-8'"),
             (f"try_parse_json(string({content})) IS NOT NULL", "'text after the JSON value'"),
@@ -37,8 +46,8 @@ def _problem(content: str) -> str:
     )
 
 
-def check_ndjson(lines: DataFrame, max_errors: int = 5) -> NdjsonCheck:
-    """Check that every non-blank line is exactly one JSON value in UTF-8."""
+def check_ndjson(lines: DataFrame, max_errors: int = 5, must_fit: bool = False) -> NdjsonCheck:
+    """Check that every non-blank line is exactly one JSON value in UTF-8, which Spark can hold if it `must_fit`."""
     # Text functions would misread bytes that are not UTF-8, so the line end is cut off in hexadecimal.
     without_line_end = "unhex(regexp_replace(hex(line_bytes), '(?:0[DA])+$', ''))"
     sample = f"IF(problem IS NULL, NULL, substring({without_line_end}, 1, {SAMPLE_BYTES}))"
@@ -48,7 +57,7 @@ def check_ndjson(lines: DataFrame, max_errors: int = 5) -> NdjsonCheck:
             "line_no",
             *cols(
                 checked=f"NOT {is_blank('line_bytes')}",
-                problem=f"IF(checked, {_problem('line_bytes')}, NULL)",
+                problem=f"IF(checked, {_problem('line_bytes', must_fit)}, NULL)",
                 sample=sample,
             ),
         )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.documents import ITEM, on_one_line, parse_or_fail
+from chartloom.functions.documents import ITEM, is_oversized, on_one_line, parse_or_fail, parse_strict
 from chartloom.functions.sql import cols, evaluate_once, first_match
 from chartloom.ingest.checks import check_ndjson
 from chartloom.ingest.resources import DOCUMENT, extract_resources
@@ -13,21 +13,27 @@ from chartloom.sources.store import Commit, TableStore
 
 
 def classify_files(root: str, files: DataFrame) -> DataFrame:
-    """Add each file's `layout`: a bundle that encloses resources, any other JSON document, or lines."""
+    """Add each file's `layout`: a bundle that encloses resources, any other JSON document, or lines.
+
+    `is_held` is false for lines, and for a document that is too deep or large for Spark to hold.
+    """
     encloses = f"exists({DOCUMENT.items('entry')}, item -> NOT {ITEM.is_null('resource')})"
-    layout = first_match([("document IS NULL", "'lines'"), (encloses, "'bundle'")], "'document'")
-    parsed = evaluate_once(read_single_values(root, files), document=parse_or_fail("file_text"))
-    return parsed.select(*files.columns, *cols(layout=layout))
+    unparsed = f"IF({is_oversized('file_text')}, 'document', 'lines')"
+    layout = first_match([("document IS NULL", unparsed), (encloses, "'bundle'")], "'document'")
+    parsed = evaluate_once(read_single_values(root, files), document=parse_strict("file_text"))
+    return parsed.select(*files.columns, *cols(layout=layout, is_held="document IS NOT NULL"))
 
 
 def extract_folder(commit: Commit, root: str) -> None:
     """Replace `resources`, the `resource_index` that traces its lines to their files, `files` and `errors`.
 
-    Every file below `root` is read, whatever its name. A bad line is reported and the rest of its file goes on.
+    Every file below `root` is read, whatever its name. A bad line is reported and the rest of its file goes on. So is
+    JSON that is too deep or large to extract anything from.
     """
     files = materialize(classify_files(root, list_files(commit.store.spark, root)))
     lines = read_lines(root, files.where("layout = 'lines'"), numbered=True)
-    check = check_ndjson(lines)
+    unheld = _as_one_line(root, files.where("layout != 'lines' AND NOT is_held"))
+    check = check_ndjson(lines.unionByName(unheld), must_fit=True)
     commit.replace("errors", check.errors)
     verdicts = files.join(check.files, "file_path", "left").select(
         "file_path",
@@ -37,10 +43,8 @@ def extract_folder(commit: Commit, root: str) -> None:
     )
     commit.replace("files", verdicts)
 
-    documents = read_whole(root, files.where("layout != 'lines'")).selectExpr(
-        "file_path", "layout", "1L AS line_no", "binary(file_text) AS line_bytes"
-    )
-    found = extract_resources(lines.unionByName(documents)).where("layout != 'bundle' OR entry_no > 0")
+    documents = _as_one_line(root, files.where("is_held"))
+    found = extract_resources(lines.unionByName(documents), parse_strict).where("layout != 'bundle' OR entry_no > 0")
     in_order = ["file_path", "line_no", "entry_no"]
     # Each task keeps what it extracted as one shard, so no text is shuffled.
     sharded = materialize(found.selectExpr(*in_order, "resource", "spark_partition_id() AS shard"))
@@ -50,6 +54,11 @@ def extract_folder(commit: Commit, root: str) -> None:
     commit.replace("resource_index", counts.select("*", *cols(lines_before=lines_before)))
 
 
+def _as_one_line(root: str, files: DataFrame) -> DataFrame:
+    whole = read_whole(root, files)
+    return whole.selectExpr("* EXCEPT (size, file_text)", "1L AS line_no", "binary(file_text) AS line_bytes")
+
+
 def traced_resources(store: TableStore) -> DataFrame:
     """Each written resource as `value`, with the file_path that it came from."""
     return trace_lines(store.read("resources"), store.read("resource_index"), ["shard"]).select("file_path", "value")

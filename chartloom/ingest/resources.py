@@ -1,10 +1,19 @@
 """Finding the FHIR resources in NDJSON lines, and the current version of each."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.documents import ITEM, RESOURCE, Json, may_mention, parse_checked, parse_or_fail, strip_space
+from chartloom.functions.documents import (
+    ITEM,
+    RESOURCE,
+    Json,
+    json_text,
+    may_mention,
+    parse_checked,
+    parse_or_fail,
+    strip_space,
+)
 from chartloom.functions.sql import cols, evaluate_once, one_of, record
 from chartloom.operators.ordered import top_per_key
 from chartloom.sources.store import Output, open_store
@@ -16,6 +25,9 @@ NEWEST_FIRST = ("generated_ts DESC NULLS LAST", "line_bytes DESC")
 
 DOCUMENT = Json("document")
 
+# How lines are parsed. A caller that reports JSON which Spark cannot hold may pass over it with `parse_strict`.
+Parser = Callable[[str], str]
+
 # An object without a type stands for the object that a loader wrapped under the key "raw".
 UNWRAPPED = f"IF({DOCUMENT.is_text('resourceType')}, document, {DOCUMENT.value('raw')})"
 
@@ -29,14 +41,14 @@ def type_folder(resource_type: str) -> str:
 STAGING_FOLDER = type_folder(Json(UNWRAPPED).text("resourceType"))
 
 
-def resource_versions(lines: DataFrame, types: Sequence[str] = ()) -> DataFrame:
+def resource_versions(lines: DataFrame, types: Sequence[str] = (), parse: Parser = parse_or_fail) -> DataFrame:
     """The lines whose `line_bytes` hold a resource, of the given types or of any.
 
     Adds the parsed and unwrapped `resource`, its resource_type, resource_id and generated_ts.
     """
     if types:
         lines = lines.where(may_mention("line_bytes", types))
-    parsed = evaluate_once(lines, document=parse_or_fail("line_bytes"), resource=UNWRAPPED)
+    parsed = evaluate_once(lines, document=parse("line_bytes"), resource=UNWRAPPED)
     return parsed.select(
         *lines.columns,
         "resource",
@@ -75,7 +87,7 @@ def parse_lines(rows: DataFrame, name: str = "resource") -> DataFrame:
     `<name>_json` is its text, exactly as written unless it had to be unwrapped.
     """
     parsed = evaluate_once(rows, document=parse_checked("line_bytes"), **{name: UNWRAPPED})
-    as_text = f"IF({DOCUMENT.is_text('resourceType')}, {strip_space('line_bytes')}, to_json({name}))"
+    as_text = f"IF({DOCUMENT.is_text('resourceType')}, {strip_space('line_bytes')}, {json_text(name)})"
     return parsed.selectExpr("* EXCEPT (line_bytes, document)", f"{as_text} AS {name}_json")
 
 
@@ -84,7 +96,7 @@ def current_resources(lines: DataFrame, types: Sequence[str] = ()) -> DataFrame:
     return parse_lines(current_lines(staged_versions(lines, types)))
 
 
-def extract_resources(lines: DataFrame) -> DataFrame:
+def extract_resources(lines: DataFrame, parse: Parser = parse_or_fail) -> DataFrame:
     """Pull resources out of lines that mix bundles, bare resources and junk.
 
     A bundle's entries get their position as `entry_no`. An object with a type or an id is itself
@@ -98,9 +110,9 @@ def extract_resources(lines: DataFrame) -> DataFrame:
     origin = [name for name in lines.columns if name != "line_bytes"]
     stands_alone = f"{DOCUMENT.has('resourceType')} OR {DOCUMENT.has('id')}"
     enclosed = f"transform(coalesce({DOCUMENT.items('entry')}, array()), item -> {ITEM.value('resource')})"
-    entry = f"IF({ITEM.is_null()}, NULL, {described(ITEM, 'to_json(item)')})"
+    entry = f"IF({ITEM.is_null()}, NULL, {described(ITEM, json_text('item'))})"
     return (
-        evaluate_once(lines, document=parse_or_fail("line_bytes"))
+        evaluate_once(lines, document=parse("line_bytes"))
         .select(
             *origin,
             *cols(

@@ -1,3 +1,4 @@
+import json
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -5,7 +6,7 @@ from statistics import NormalDist
 
 import pytest
 
-from chartloom.functions.documents import Fhir, Json, is_blank, may_mention, parse_strict
+from chartloom.functions.documents import Fhir, Json, cannot_be_held, is_blank, json_text, may_mention, parse_strict
 from chartloom.functions.numbers import normal_cdf, one_decimal, triangular, uniform
 from chartloom.functions.sql import evaluate_once, literal
 from chartloom.functions.times import age_months, iso_instant, parse_instant
@@ -70,6 +71,17 @@ def test_strict_parsing_agrees_with_python_on_randomly_damaged_json(spark):
     ] == []
 
 
+def test_keys_of_any_length_parse_and_are_written_back(spark):
+    long = 'k\\"é' * 20_000
+    intact = f'{{"id": "x", "{long}1" : {{"{long}": ["{long}", ":"]}}, "{long}2": 2}}'
+    # The damaged documents are made up for the test.
+    damaged = [intact[:-1], f'["{long}": 1]', f'{{"a": "{long}": 1}}', f'{{"{long}\t": 1}}', f'{{"{long}:']
+    written, *refused = evaluate(spark, json_text(parse_strict("x")), "string", [intact, *damaged])
+    assert json.loads(written) == json.loads(intact) and refused == [None] * len(damaged)
+    deep = "[" * 2000 + intact + "]" * 2000
+    assert evaluate(spark, cannot_be_held("x"), "string", [deep, intact, damaged[0]]) == [True, False, False]
+
+
 def test_blank_means_ascii_white_space(spark):
     assert evaluate(spark, is_blank("x"), "string", [None, "", " \t\r\x0b", " ", "0"]) == [
         True,
@@ -104,7 +116,7 @@ def test_the_text_filter_lets_escaped_spellings_through(spark):
 def test_a_filter_does_not_repeat_the_parse(spark):
     parsed = evaluate_once(spark.range(3).selectExpr("string(id) AS x"), document=parse_strict("x"))
     plan = parsed.where(f"{Json('document').number()} > 0")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json") == parse_strict("x").count("from_json")
 
 
 def test_instants_must_be_complete_and_real(spark):
