@@ -8,10 +8,14 @@ import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How many values may be collected for `among`, and how many of them one list holds.
+MAX_LISTED, VALUES_PER_LIST = 10_000, 100
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, whatever characters it holds."""
@@ -52,6 +56,11 @@ def one_of(value: str, choices: Iterable[object]) -> str:
     return f"({value} IN ({listed}))" if listed else "false"
 
 
+def among(column: str, values: Iterable[int]) -> str:
+    """`one_of` for a scan. Parquet skips the pages between the values of a short list, but not of a long one."""
+    return f"({' OR '.join(one_of(column, some) for some in batched(sorted(values), VALUES_PER_LIST)) or 'false'})"
+
+
 def first_match(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     """The result paired with the first condition that holds."""
     whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)

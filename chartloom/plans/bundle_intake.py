@@ -12,8 +12,13 @@ from chartloom.ingest import bundles
 from chartloom.ingest.patients import patient_rows
 from chartloom.ingest.resources import resource_versions
 from chartloom.ingest.staging import append_to_staging, staged_lines
+from chartloom.sources.buckets import BucketedTable
+from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit, TableStore
 
+# Patients without an id share one row, so the key is a struct, in which null equals null.
+_PATIENTS = BucketedTable("patients", ["identity"], found_by=["identity"])
+
 
 def stage_runs(commit: Commit, runs: Sequence[str]) -> None:
     """Stage runs that were converted without being staged, each line with the bundle it came from."""
@@ -24,13 +29,16 @@ def merge_runs(commit: Commit, runs: Sequence[str]) -> None:
     """Merge the runs' staged Patients into `patients`, keeping the newest and counting all versions."""
     versions = resource_versions(staged_lines(commit.store, ["Patient"]).where(one_of("run_id", runs)))
     rows = patient_rows(versions, ["file_path", "line_no"]).selectExpr("*", "1L AS versions")
+    identity = cols(identity="struct(patient_id)")
     if commit.store.has("patients"):
-        rows = rows.unionByName(commit.store.read("patients"))
+        rows = materialize(rows)
+        known = _PATIENTS.find(commit.store, rows.select(*identity))
+        rows = rows.unionByName(materialize(known.select(rows.columns)))
     details = ", ".join(column for column in rows.columns if column not in ("patient_id", "versions"))
     merged = rows.groupBy("patient_id").agg(
         *cols(newest=f"max_by(struct({details}), struct(generated_ts, file_path, line_no))", versions="sum(versions)")
     )
-    commit.replace("patients", merged.select("patient_id", "newest.*", "versions"))
+    _PATIENTS.merge(commit, merged.select("patient_id", "newest.*", "versions", *identity))
 
 
 def run_intake(store: TableStore, bundles_dir: str, now: datetime, locale: bundles.Locale = bundles.Locale()) -> None:

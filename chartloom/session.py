@@ -1,9 +1,12 @@
 """Spark session settings that the jobs depend on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from chartloom.functions.sql import VALUES_PER_LIST
+
 REQUIRED_SETTINGS = {
     # Days, years and ages are UTC everywhere.
     "spark.sql.session.timeZone": "UTC",
@@ -11,6 +14,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even when a later step then needs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Parquet look up each value of a list, rather than read all between the least and the greatest.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(VALUES_PER_LIST),
 }
 
 STARTUP_SETTINGS = {
@@ -34,3 +39,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Hold session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

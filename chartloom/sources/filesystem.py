@@ -26,6 +26,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below a name."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def has_partitions(self) -> bool:
         return len(self._fs.globStatus(self._child("*=*"))) > 0
 

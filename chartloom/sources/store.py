@@ -14,11 +14,10 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, IntegerType, StructType
 
 from chartloom.functions.sql import quoted
 from chartloom.sources.concurrency import run_together
@@ -39,9 +38,9 @@ class Output:
     writer_options: dict[str, str] = field(default_factory=dict)
 
     @property
-    def is_by_day(self) -> bool:
-        """Whether the rows are partitioned by one date, so that days can be read singly."""
-        return [self.rows.schema[name].dataType for name in self.partition_by] == [DateType()]
+    def has_plain_partitions(self) -> bool:
+        """Whether the rows are partitioned by one date or number, so that partitions can be read singly."""
+        return [self.rows.schema[name].dataType for name in self.partition_by] in ([DateType()], [IntegerType()])
 
 
 class Commit:
@@ -57,9 +56,9 @@ class Commit:
         """Where to save something that is not a table, such as a model, under this commit's version."""
         return f"{self.store.path}/{name}/{self.folder}"
 
-    def replace(self, name: str, output: Output | DataFrame) -> None:
-        """Create the table, or replace its rows and schema."""
-        self._add(name, output, None)
+    def replace(self, name: str, output: Output | DataFrame, keeping: Sequence[str] = ()) -> None:
+        """Create the table, or replace its schema and rows, except for `keeping` some of its folders."""
+        self._add(name, output, None, keeping)
 
     def append(self, name: str, output: Output | DataFrame) -> None:
         """Create the table, or add rows to it."""
@@ -71,22 +70,23 @@ class Commit:
         self.saves[name] = lambda: table
         return _load(self.store, name, table, table["folders"])
 
-    def _add(self, name: str, output: Output | DataFrame, earlier: int | None) -> None:
+    def _add(self, name: str, output: Output | DataFrame, earlier: int | None, keeping: Sequence[str] = ()) -> None:
         if name in self.saves:
             raise ValueError(f"table {name!r} is written twice in one commit")
-        self.saves[name] = partial(self._save, name, output if isinstance(output, Output) else Output(output), earlier)
+        output = output if isinstance(output, Output) else Output(output)
+        self.saves[name] = partial(self._save, name, output, earlier, keeping)
 
-    def _save(self, name: str, output: Output, earlier: int | None) -> dict:
+    def _save(self, name: str, output: Output, earlier: int | None, keeping: Sequence[str]) -> dict:
         """Write the rows and describe them. The table's other rows are those it had at the version `earlier`."""
         target, options = self.asset_path(name), output.options | output.writer_options
         output.rows.write.save(target, output.format, partitionBy=list(output.partition_by) or None, **options)
-        if output.is_by_day:
+        if output.has_plain_partitions:
             folders = [f"{self.folder}/{partition}" for partition in Folder(self.store.spark, target).names()]
         elif output.partition_by and not Folder(self.store.spark, target).has_partitions():
             folders = []
         else:
             folders = [self.folder]
-        schema = output.rows.schema.jsonValue()
+        schema, folders = output.rows.schema.jsonValue(), [*keeping, *folders]
         return dict(format=output.format, options=output.options, schema=schema, folders=folders, earlier=earlier)
 
 
@@ -115,20 +115,23 @@ class TableStore:
         """Whether a commit has recorded this step. Jobs ask so that they never repeat work."""
         return step in self._state(self.version)["steps"]
 
-    def folders(self, name: str, days: Iterable[date] | None = None) -> list[str]:
-        """The folders under `<path>/<name>/` that hold the table's current files, or those of some days."""
-        endings = "" if days is None else tuple(f"={day}" for day in days)
+    def folders(self, name: str, partitions: Iterable | None = None) -> list[str]:
+        """The folders under `<path>/<name>/` that hold the table's current files, or those of some partitions."""
+        wanted = None if partitions is None else set(map(str, partitions))
         table, folders = self._tables.get(name), []
         while table:
-            folders += [folder for folder in table["folders"] if folder.endswith(endings)]
+            folders += [folder for folder in table["folders"] if wanted is None or folder.rpartition("=")[2] in wanted]
             table = table.get("earlier") and self._state(table["earlier"])["tables"][name]
         return sorted(folders)
 
-    def read(self, name: str, days: Iterable[date] | None = None) -> DataFrame:
-        """A table, or some `days` of one that is partitioned by day; other days are then not even listed."""
+    def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
+        """A table, or some of the days or numbers that it is partitioned by; the others are then not even listed."""
+        return self.read_folders(name, self.folders(name, partitions))
+
+    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
         if not self.has(name):
             raise KeyError(f"no table {name!r} in {self.path}")
-        return _load(self, name, self._tables[name], self.folders(name, days))
+        return _load(self, name, self._tables[name], folders)
 
     @contextmanager
     def commit(self, *steps: str, progress: dict | None = None) -> Iterator[Commit]:

@@ -14,9 +14,10 @@ from chartloom import configure
 
 @dataclass
 class TaskLog:
-    """The rows read from files in all, and from shuffles by each task of each stage."""
+    """The rows and bytes read from files in all, and the rows read from shuffles by each task of each stage."""
 
     scanned: int = 0
+    scanned_bytes: int = 0
     shuffled: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
     def largest_share(self, least_rows: int) -> float:
@@ -52,4 +53,5 @@ def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[TaskLog]:
     for event in map(json.loads, (folder / "tasks").read_bytes().splitlines()):
         if metrics := event.get("Task Metrics"):
             log.scanned += metrics["Input Metrics"]["Records Read"]
+            log.scanned_bytes += metrics["Input Metrics"]["Bytes Read"]
             log.shuffled[event["Stage ID"]].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
