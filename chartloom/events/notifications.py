@@ -1,10 +1,12 @@
 """Unpacking change notifications and deciding what becomes of each. Bad input never raises."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from chartloom.events.routing import TOPICS, Topics, topic_for, with_routing_fields
-from chartloom.functions.documents import RESOURCE, Json, parse_strict
-from chartloom.functions.sql import cols, evaluate_once, first_match, one_of
+from chartloom.functions.documents import RESOURCE, TOO_DEEP_OR_LARGE, Json, is_oversized, parse_strict
+from chartloom.functions.sql import cols, evaluate_once, first_match, literal
 from chartloom.ingest.resources import current_lines, parse_lines
 from chartloom.operators.joins import broadcast_if_few, lookup
 from chartloom.sources.scratch import materialize
@@ -12,11 +14,12 @@ from chartloom.sources.scratch import materialize
 # A payload with all of these keys is an envelope that came back around; routing it again would loop.
 _ENVELOPE_KEYS = ("event_id", "topic", "resource_type", "resource", "provenance")
 
-VERSION_KEY = "xxhash64(resource_type, resource_id)"
-_MAX_LISTED_NAMES = 1000
+# Stored `resource_versions`: a table, or a function that finds them for rows of resource_type and resource_id.
+Versions = DataFrame | Callable[[DataFrame], DataFrame]
 
 _BODY = Json("parsed_body")
 _PAYLOAD = Json("payload")
+_IS_ECHO = " AND ".join(map(_PAYLOAD.has, _ENVELOPE_KEYS))
 
 
 def decode(messages: DataFrame, accept_bare_names: bool = False) -> DataFrame:
@@ -32,54 +35,61 @@ def decode(messages: DataFrame, accept_bare_names: bool = False) -> DataFrame:
     parsed = evaluate_once(messages, parsed_body=parse_strict("body")).select(
         "*", *cols(is_push=_BODY.is_object("message"), data=f"try_to_binary({_BODY.text('message.data')}, 'base64')")
     )
+    enclosed_text = _PAYLOAD.text("resource")
     parsed = evaluate_once(
-        parsed, payload=f"IF(is_push, {unpacked}, parsed_body)", enclosed_text=_PAYLOAD.text("resource")
+        parsed,
+        payload=f"IF(is_push, {unpacked}, parsed_body)",
+        enclosed_text=f"IF({_IS_ECHO} OR {_PAYLOAD.has('name')}, NULL, {enclosed_text})",
+        enclosed=first_match(
+            [("enclosed_text IS NOT NULL", parse_strict("enclosed_text"))],
+            otherwise=f"coalesce({_PAYLOAD.value('resource')}, payload)",
+        ),
     )
+    texts = {"parsed_body": "body", "payload": "string(data)", "enclosed": "enclosed_text"}
+    unparsed = first_match((f"{value} IS NULL", text) for value, text in texts.items())
     name = f"split({_PAYLOAD.text('name')}, '/')"
-    return parsed.select(
+    return parsed.select("*", *cols(unparsed=unparsed)).select(
         *messages.columns,
+        "enclosed",
         *cols(
             failure=first_match(
                 [
+                    (is_oversized("unparsed"), literal(TOO_DEEP_OR_LARGE)),
                     ("parsed_body IS NULL", "'invalid json'"),
                     (f"is_push AND NOT {_BODY.has('message.data')}", "'missing data'"),
                     ("payload IS NULL", "'decode failed'"),
                     (f"NOT {_PAYLOAD.is_object()}", "'not an object'"),
                 ]
             ),
-            is_echo=" AND ".join(map(_PAYLOAD.has, _ENVELOPE_KEYS)),
+            is_echo=_IS_ECHO,
             action=f"coalesce({_BODY.filled_text('message.attributes.action')}, {_PAYLOAD.text('action')})",
             names_resource=_PAYLOAD.has("name"),
             named_type=f"try_element_at({name}, -2)",
             # Messages with nothing to fetch get distinct keys, or the join would pile them into one task.
             named_id=f"coalesce(try_element_at({name}, -1), string(message_id))",
-            enclosed=first_match(
-                [("enclosed_text IS NOT NULL", parse_strict("enclosed_text"))],
-                otherwise=f"coalesce({_PAYLOAD.value('resource')}, payload)",
-            ),
         ),
     )
 
 
-def _named_versions(decoded: DataFrame, versions: DataFrame) -> DataFrame:
-    """Narrow the store to what a batch names: by a filter that reaches the scan, or for many names by a join."""
-    if "key_hash" not in versions.columns:
-        versions = versions.select("*", *cols(key_hash=VERSION_KEY))
-    named = decoded.where("names_resource").selectExpr("named_type AS resource_type", "named_id AS resource_id")
-    wanted = named.select(*cols(key_hash=VERSION_KEY))
-    few = [key_hash for (key_hash,) in wanted.take(_MAX_LISTED_NAMES + 1)]
-    if len(few) <= _MAX_LISTED_NAMES:
-        return versions.where(one_of("key_hash", sorted(set(few))))
-    return lookup(versions, broadcast_if_few(wanted.distinct()), ["key_hash"], "left_semi")
-
+def fetch_named(decoded: DataFrame, versions: Versions) -> DataFrame:
+    """Add the current resource that each decoded message names, as `fetched` and its text `fetched_json`.
 
-def _with_resource(decoded: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add each message's `resource`, with its type and id. One join replaces a fetch per message."""
+    One search of the store and one join replace a fetch per message.
+    """
     if not decoded.isStreaming:
         decoded = materialize(decoded)
-        versions = _named_versions(decoded, versions)
+        names = decoded.where("names_resource").selectExpr("named_type AS resource_type", "named_id AS resource_id")
+        if callable(versions):
+            versions = versions(names)
+        else:
+            versions = lookup(versions, broadcast_if_few(names.distinct()), names.columns, "left_semi")
     by_name = current_lines(versions).toDF("named_type", "named_id", "line_bytes")
-    fetched = parse_lines(lookup(decoded, by_name, ["named_type", "named_id"]), "fetched")
+    return parse_lines(lookup(decoded, by_name, ["named_type", "named_id"]), "fetched")
+
+
+def _with_resource(decoded: DataFrame, versions: Versions) -> DataFrame:
+    """Add each message's `resource`, with its type and id."""
+    fetched = fetch_named(decoded, versions)
     resource = first_match([("is_echo", "NULL"), ("names_resource", "fetched")], otherwise="enclosed")
     return evaluate_once(fetched, resource=resource).select(
         "*", *cols(resource_type=RESOURCE.filled_text("resourceType"), resource_id=RESOURCE.text("id"))
@@ -87,13 +97,12 @@ def _with_resource(decoded: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def route_changes(
-    messages: DataFrame, versions: DataFrame, topics: Topics = TOPICS, accept_bare_names: bool = False
+    messages: DataFrame, versions: Versions, topics: Topics = TOPICS, accept_bare_names: bool = False
 ) -> DataFrame:
     """Give every message a `status` (ok, skipped, ignored or error), a `reason` and, if ok, a `topic`.
 
-    `messages` has message_id and body, and may be a stream. `versions` are the stored
-    `resource_versions` that notifications point at. The result also has the `resource` and the
-    routing fields that an envelope is built from.
+    `messages` has message_id and body, and may be a stream if the `versions` that they point at are a table.
+    The result also has the `resource` and the routing fields that an envelope is built from.
     """
 
     def outcome(status: str, reason: str = "string(NULL)") -> str:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the message bus.
 
-Messages can arrive days late and more than once, and none may be dropped, which rules out
-watermarks. So these jobs keep no state in executors. Each micro-batch looks up the days that it
-concerns and appends only the rows that it changes; readers take the latest revision of each row.
+Messages can arrive days late and more than once, and none may be dropped, which rules out watermarks. Each
+micro-batch looks up the days and keys that it concerns and appends only the rows that it changes. Every few batches
+a compaction folds what they wrote.
 """

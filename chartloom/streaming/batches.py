@@ -1,46 +1,88 @@
 """Applying each micro-batch of a stream to stored tables exactly once."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from chartloom.operators.ordered import top_per_key
+from chartloom.session import settings
+from chartloom.sources.compaction import GrowingTable, compact_in_turn
 from chartloom.sources.concurrency import spread
 from chartloom.sources.filesystem import Folder
-from chartloom.sources.layout import clustered
 from chartloom.sources.store import Commit, TableStore, no_rows
 
+LATEST_REVISION = ("revision DESC",)
 
-def run_stream(
-    stream: DataFrame, store: TableStore, apply: Callable[[Commit, DataFrame], None], every: str | None = None
-) -> None:
-    """Feed all unseen input to `apply` and return; with `every`, such as "1 minute", keep running.
 
-    A batch's writes and its number are published in one commit. When Spark offers a batch again
-    after a crash, it is therefore either skipped or applied from scratch.
+@dataclass(frozen=True)
+class Feed:
+    """A stream, and how to `apply` its batches to a store, whose growing `tables` are compacted as it runs.
+
+    A batch's writes and its number are published in one commit. When Spark offers a batch again after a crash, it is
+    therefore either skipped or applied from scratch. `after` follows each commit at least once.
     """
-    # Either mistake would make Spark's batch numbers mean other input than the ones on record.
-    if store.progress and store.progress["job"] != apply.__name__:
-        raise ValueError(f"{store.path} is kept by another streaming job")
-    if store.progress and not Folder(store.spark, store.path).exists("_stream"):
-        raise FileNotFoundError(f"{store.path} has lost its record of the input it has read")
-
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if not store.progress or batch_id > store.progress["batch"]:
-            with store.commit(progress={"job": apply.__name__, "batch": batch_id}) as commit:
-                apply(commit, spread(batch))
-
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.path}/_stream")
-    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not store.names():
-        # Nothing has arrived yet; an empty batch still gives readers the tables they expect.
-        with store.commit() as first:
-            apply(first, no_rows(store.spark, stream.schema))
+
+    stream: DataFrame
+    store: TableStore
+    apply: Callable[[Commit, DataFrame], None]
+    tables: Sequence[GrowingTable] = ()
+    after: Callable[[], None] | None = None
+    session_settings: Mapping[str, str] = field(default_factory=dict)
+
+    @contextmanager
+    def running(self, every: str | None) -> Iterator[StreamingQuery]:
+        store = self.store
+        # Either mistake would make Spark's batch numbers mean other input than the ones on record.
+        if store.progress and store.progress["job"] != self.apply.__name__:
+            raise ValueError(f"{store.path} is kept by another streaming job")
+        if store.progress and not Folder(store.spark, store.path).exists("_stream"):
+            raise FileNotFoundError(f"{store.path} has lost its record of the input it has read")
+        writer = self.stream.writeStream.foreachBatch(self._apply_once)
+        timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with settings(store.spark, self.session_settings):
+            query = timed.start(checkpointLocation=f"{store.path}/_stream")
+        try:
+            yield query
+        finally:
+            query.stop()
+        if not store.names():
+            # Nothing has arrived yet; an empty batch still gives readers the tables they expect.
+            with store.commit() as first:
+                self.apply(first, no_rows(store.spark, self.stream.schema))
+
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        if self.store.progress and batch_id <= self.store.progress["batch"]:
+            # Spark saves a stream's state only when the whole batch is read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            with self.store.commit(progress={"job": self.apply.__name__, "batch": batch_id}) as commit:
+                self.apply(commit, spread(batch))
+        if self.after:
+            self.after()
+        compact_in_turn(self.store, self.tables, batch_id + 1)
+
+
+def run_feeds(feeds: Sequence[Feed], every: str | None = None) -> None:
+    """Work off the unseen input of each feed in turn; with `every`, such as "1 minute", run all until one stops."""
+    for together in [feeds] if every else [[feed] for feed in feeds]:
+        with ExitStack() as stack:
+            queries = [stack.enter_context(feed.running(every)) for feed in together]
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+
+
+def run_stream(
+    stream: DataFrame,
+    store: TableStore,
+    apply: Callable[[Commit, DataFrame], None],
+    every: str | None = None,
+    tables: Sequence[GrowingTable] = (),
+) -> None:
+    """Run a single `Feed`."""
+    run_feeds([Feed(stream, store, apply, tables)], every)
 
 
 def day_of(time: str) -> str:
@@ -69,11 +111,6 @@ def with_neighbours(days: Iterable[date], step: int) -> list[date]:
     return sorted({day + timedelta(shift) for day in days for shift in (0, step)})
 
 
-def revise(commit: Commit, name: str, rows: DataFrame, day: str, key: Sequence[str]) -> None:
-    """Append new revisions of some rows to a table that is partitioned by `day`."""
-    commit.append(name, clustered(rows.selectExpr("*", f"{commit.version} AS revision"), [day], key))
-
-
-def latest_revisions(store: TableStore, name: str, day: str, key: Sequence[str]) -> DataFrame:
-    """The current rows of a table that is kept by `revise`. A filter on `day` still prunes its files."""
-    return top_per_key(store.read(name), [day, *key], ["revision DESC"]).drop("revision")
+def revise(commit: Commit, table: GrowingTable, rows: DataFrame) -> None:
+    """Append rows with the commit's number as their `revision`."""
+    table.append(commit, rows.selectExpr("*", f"{commit.version} AS revision"))

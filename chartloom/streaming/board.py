@@ -1,20 +1,30 @@
-"""The emergency department board: where each patient stands now, and who is waiting for a bed."""
+"""The emergency department board: where each patient stands now, and who is waiting for a bed.
 
+Copies of an event can name different patients, so two streams keep the board. The first settles which copy stands,
+and hands on a few moves per patient and batch, however busy the patient. The second keeps each patient's newest
+moves as keyed state, and merges a row into the board when the newest that stands is another than before.
+"""
+
+from collections.abc import Iterable, Iterator
 from datetime import datetime
+from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chartloom.events.envelopes import EVENT_IDENTITY, envelopes_on
 from chartloom.events.insights import insight_documents
 from chartloom.events.routing import TOPICS
-from chartloom.functions.sql import cols, literal, recode
+from chartloom.functions.sql import cols, literal, recode, record
 from chartloom.functions.times import MINUTE, elapsed
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import lookup, union_all
 from chartloom.operators.ordered import numbered, top_per_key
-from chartloom.sources.layout import clustered
+from chartloom.sources.buckets import BucketedTable
+from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit, Output, TableStore
-from chartloom.streaming.batches import days_in
-from chartloom.streaming.event_log import absorb, standing
+from chartloom.streaming.batches import Feed, run_feeds
+from chartloom.streaming.event_log import EVENT_TABLES, absorb, stored_events
 
 # The stage that each topic puts a patient in, in the order of a visit.
 STAGES = {
@@ -25,35 +35,118 @@ STAGES = {
     TOPICS.discharge: "discharged",
 }
 
+# The log of events is searched only for a patient who has had this many newest moves all displaced.
+REMEMBERED_MOVES = 8
+
+BOARD = BucketedTable("board", ["patient_ref"], found_by=["patient_ref"])
+
+_MOVE_FIELDS = "since bigint, rank bigint, message_id bigint, facility string, bed_ref string, stands boolean"
+_MOVE = f"struct<{_MOVE_FIELDS}>"
+_CHANGE = f"patient_ref string, may_have_older boolean, {_MOVE_FIELDS}"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition reserves megabytes of local disk before it holds a key.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+class Move(NamedTuple):
+    """An event that puts a patient in a stage. All events of a visit occur at its start, so publication orders them."""
+
+    since: int
+    rank: int
+    message_id: int
+    facility: str | None
+    bed_ref: str | None
+    stands: bool
 
-def latest_moves(events: DataFrame) -> DataFrame:
-    """Each patient's latest event. All events of a visit occur at its start, so publication orders them."""
-    latest_first = ["published_at DESC", f"array_position({literal(list(STAGES))}, topic) DESC", "message_id DESC"]
-    return top_per_key(events.where("patient_ref IS NOT NULL"), ["patient_ref"], latest_first)
 
+def keep_board(bus: DataFrame, store: TableStore, every: str | None = None) -> None:
+    """Bring the events in `store`, and the board in its folder `stages`, up to date with the bus."""
 
-def update_board(commit: Commit, messages: DataFrame) -> None:
-    """Append each patient's latest move in a batch of bus messages to `board`, where it outranks earlier ones."""
+    def hand_on() -> None:
+        store.read("recent_moves").write.parquet(f"{store.path}/moves", mode="append")
+
+    def update_board(commit: Commit, changes: DataFrame) -> None:
+        commit.replace("changes", changes)
+        shown = _as_shown(_with_older_moves(commit.written("changes"), store.path))
+        BOARD.merge(commit, shown, removes="stage IS NULL")
+
+    reader = store.spark.readStream.schema(f"patient_ref string, move {_MOVE}")
+    # As a glob, the folder need not exist yet.
+    by_patient = reader.parquet(f"{store.path}/{{moves}}").groupBy("patient_ref")
+    changes = by_patient.applyInPandasWithState(
+        _follow_patient, _CHANGE, f"moves array<{_MOVE}>", "append", GroupStateTimeout.NoTimeout
+    )
+    settling = Feed(bus, store, log_moves, EVENT_TABLES, after=hand_on)
+    run_feeds([settling, Feed(changes, _stages(store), update_board, session_settings=_STATE_ON_DISK)], every)
+
+
+def log_moves(commit: Commit, messages: DataFrame) -> None:
+    """Log a batch of bus messages, and keep each patient's newest added or displaced moves as `recent_moves`."""
     moves = envelopes_on(messages, list(STAGES)).select(*EVENT_IDENTITY, "topic", "patient_ref", "facility", "bed_ref")
     change = absorb(commit, moves)
-    candidates = change.accepted
-    if not change.is_first:
-        # Only a patient whose very event on the board was displaced needs a look at their history.
-        shown = commit.store.read("board", days_in(change.displaced, "event_day"))
-        uprooted = change.displaced.join(shown, "message_id", "left_semi").select("patient_ref")
-        if not uprooted.isEmpty():
-            candidates = candidates.unionByName(lookup(change.events(), uprooted, ["patient_ref"], "left_semi"))
-    commit.append("board", clustered(latest_moves(candidates), ["event_day"], ["patient_ref"]))
+    changed = union_all([_as_moves(change.accepted, stands=True), _as_moves(change.displaced, stands=False)])
+    commit.replace("recent_moves", top_per_key(changed, ["patient_ref"], ["move DESC"], REMEMBERED_MOVES))
+
+
+def remembered(moves: Iterable[Move]) -> list[Move]:
+    """The newest distinct moves, newest first. Displacement is final, so input may repeat and come in any order."""
+    distinct = {move.message_id: move for move in sorted(moves, key=lambda move: not move.stands)}
+    return sorted(distinct.values(), reverse=True)[:REMEMBERED_MOVES]
 
 
 def current_stages(store: TableStore) -> DataFrame:
-    """The stored board as it is shown: each patient's stage, since when, and where."""
-    return latest_moves(standing(store, store.read("board"))).select(
+    """The board as it is stored, one row per patient: their stage, since when, and where."""
+    return _stages(store).read(BOARD.name).drop("key_hash", "bucket")
+
+
+def _stages(store: TableStore) -> TableStore:
+    return TableStore(store.spark, f"{store.path}/stages")
+
+
+def _as_moves(events: DataFrame, stands: bool) -> DataFrame:
+    move = record(
+        since="unix_micros(published_at)",
+        rank=f"array_position({literal(list(STAGES))}, topic)",
+        **{name: name for name in ("message_id", "facility", "bed_ref")},
+        stands=literal(stands),
+    )
+    return events.where("patient_ref IS NOT NULL").select("patient_ref", *cols(move=move))
+
+
+def _follow_patient(key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = after = [Move(*move) for move in state.get[0]] if state.exists else []
+    for batch in batches:
+        after = remembered([*after, *(Move(**move) for move in batch["move"])])
+    state.update(([tuple(move) for move in after],))
+    shown_before, shown = (next((move for move in moves if move.stands), None) for moves in (before, after))
+    if shown is None or shown != shown_before:
+        move = shown._asdict() if shown else dict.fromkeys(Move._fields)
+        change = {"patient_ref": key[0], "may_have_older": not shown and len(after) == REMEMBERED_MOVES, **move}
+        yield pd.DataFrame([list(change.values())], columns=list(change), dtype=object)
+
+
+def _with_older_moves(changes: DataFrame, events_path: str) -> DataFrame:
+    """Fill in the patients whose remembered moves were all displaced, from the log of events."""
+    if (uprooted := changes.where("may_have_older").select("patient_ref")).isEmpty():
+        return changes
+    moves = _as_moves(stored_events(TableStore(changes.sparkSession, events_path)), stands=True)
+    newest = lookup(moves, uprooted, ["patient_ref"], "left_semi").groupBy("patient_ref").agg(*cols(move="max(move)"))
+    found = uprooted.join(newest, "patient_ref", "left").select("patient_ref", "move.*")
+    return union_all([changes.where("NOT may_have_older"), materialize(found)])
+
+
+def _as_shown(changes: DataFrame) -> DataFrame:
+    return changes.select(
         "patient_ref",
-        *cols(stage=recode("topic", STAGES), since="published_at"),
+        *cols(stage=recode("rank", dict(enumerate(STAGES.values(), 1))), since="timestamp_micros(since)"),
         "facility",
         "bed_ref",
-        *cols(on_board=f"topic != {literal(TOPICS.discharge)}"),
+        *cols(on_board=f"stage != {literal(STAGES[TOPICS.discharge])}"),
     )
 
 

@@ -1,22 +1,77 @@
 """The stored table of distinct events that the live views are derived from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from chartloom.events.envelopes import ENVELOPE, distinct_events, typed_envelopes
 from chartloom.functions.documents import Json, parse_strict
-from chartloom.functions.sql import cols, evaluate_once, one_of
+from chartloom.functions.sql import MAX_LISTED, among, cols, evaluate_once, one_of
+from chartloom.functions.times import MINUTE
 from chartloom.operators.joins import broadcast_if_few, union_all
 from chartloom.operators.ordered import top_per_key
-from chartloom.sources.layout import clustered
+from chartloom.sources.compaction import GrowingTable
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit, TableStore
 from chartloom.streaming.batches import day_of, days_in, unseen_messages
 
+PANE = 5 * MINUTE
+
+
+class _Events(GrowingTable):
+    """A compaction drops the displaced events."""
+
+    def _folded(self, store: TableStore, folders: Mapping[str, Sequence[str]]) -> DataFrame:
+        return standing(store, super()._folded(store, folders), folders)
+
+
+class _Displaced(GrowingTable):
+    """A compaction drops the ids whose events are gone."""
+
+    def _folded(self, store: TableStore, folders: Mapping[str, Sequence[str]]) -> DataFrame:
+        return super()._folded(store, folders).join(store.read("events", folders), "message_id", "left_semi")
+
+
+EVENTS = _Events("events", ["occurred_at"], "event_day")
+DISPLACED = _Displaced("displaced", ["message_id"], "event_day")
+EVENT_KEYS = GrowingTable("event_keys", ["event_key"], "key_day", ["published_at", "message_id"])
+QUARANTINE = GrowingTable("quarantine", ["message_id"], "received_day")
+
+EVENT_TABLES = (EVENTS, DISPLACED, EVENT_KEYS)
+TABLES = (*EVENT_TABLES, QUARANTINE)
+
+
+def pane_of(time: str) -> str:
+    """The number of the five minutes that a time falls in. Unlike a timestamp, it lets Parquet skip pages."""
+    return f"((unix_micros({time}) - pmod(unix_micros({time}), {PANE})) div {PANE})"
+
+
+@dataclass(frozen=True)
+class Extent:
+    """When some events occurred: on which `days`, and in which `panes` unless those are too widely strewn to list."""
+
+    days: Sequence[date]
+    panes: Sequence[int] | None
+
+    @classmethod
+    def of(cls, events: DataFrame, reach: int = 0) -> "Extent":
+        """The extent for questions about up to `reach` panes on either side."""
+        found = events.select("pane", "event_day").distinct().take(MAX_LISTED + 1)
+        panes = [row.pane for row in found]
+        if len(_widened(panes, reach, reach)) > MAX_LISTED:
+            return cls(days_in(events, "event_day"), None)
+        return cls(sorted({row.event_day for row in found}), panes)
+
+    def near(self, before: int, after: int) -> str:
+        """A condition for scans, which holds if `pane` is at most so many panes before or after one of these."""
+        return "true" if self.panes is None else among("pane", _widened(self.panes, before, after))
+
+
+def _widened(panes: Iterable[int], before: int, after: int) -> set[int]:
+    return {pane + shift for pane in panes for shift in range(-before, after + 1)}
+
 
 @dataclass(frozen=True)
 class EventChange:
@@ -38,27 +93,16 @@ class EventChange:
     def changed(self) -> DataFrame:
         return self.accepted.unionByName(self.displaced)
 
-    @property
-    def days(self) -> list[date]:
-        return self._extent.days
-
-    def near(self, time: str, before: int, after: int) -> str:
-        """Whether a time lies within some microseconds of the span of the changed events. Scans can use it."""
-        first, last = (self._extent.first or 0) - before, (self._extent.last or 0) + after
-        return f"{time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-
-    def events(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The events that stand after the batch, on some days or on all."""
-        stored = stored_events(self.store, days).join(self.displaced, "message_id", "left_anti")
-        return stored.unionByName(self.accepted if days is None else self.accepted.where(one_of("event_day", days)))
+    def remaining(self, days: Sequence[date]) -> DataFrame:
+        """The events of earlier batches that still stand on some days."""
+        return stored_events(self.store, days).join(self.displaced, "message_id", "left_anti")
 
-    @cached_property
-    def _extent(self) -> Row:
-        times = {"first": "unix_micros(min(occurred_at))", "last": "unix_micros(max(occurred_at))"}
-        return self.changed.select(*cols(days="sort_array(collect_set(event_day))", **times)).first()
+    def events(self, days: Sequence[date]) -> DataFrame:
+        """All events that stand on some days after the batch."""
+        return self.remaining(days).unionByName(self.accepted.where(one_of("event_day", days)))
 
 
-def standing(store: TableStore, rows: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+def standing(store: TableStore, rows: DataFrame, days: Iterable | None = None) -> DataFrame:
     """The rows whose message has not been displaced by an earlier publication of its event."""
     if not store.has("displaced"):
         return rows
@@ -76,7 +120,8 @@ def absorb(commit: Commit, envelopes: DataFrame) -> EventChange:
     Copies are found through `event_keys`, of which only the days that the batch's keys name are read.
     """
     store = commit.store
-    accepted = materialize(distinct_events(envelopes).select("*", *cols(event_day=day_of("occurred_at"))))
+    when = cols(pane=pane_of("occurred_at"), event_day=day_of("occurred_at"))
+    accepted = materialize(distinct_events(envelopes).select("*", *when))
     displaced = accepted.limit(0)
     if store.has("events"):
         known = store.read("event_keys", days_in(accepted, "key_day"))
@@ -86,10 +131,9 @@ def absorb(commit: Commit, envelopes: DataFrame) -> EventChange:
         beaten = rivals.join(accepted.select("event_key"), "event_key", "left_semi").select("message_id", "event_day")
         if days := days_in(beaten, "event_day"):
             displaced = materialize(store.read("events", days).join(beaten, "message_id", "left_semi"))
-            commit.append("displaced", clustered(beaten, ["event_day"]))
-    keys = accepted.select("event_key", "key_day", "published_at", "message_id", "event_day")
-    commit.append("events", clustered(accepted, ["event_day"], ["occurred_at"]))
-    commit.append("event_keys", clustered(keys, ["key_day"], ["event_key"]))
+            DISPLACED.append(commit, beaten)
+    EVENTS.append(commit, accepted)
+    EVENT_KEYS.append(commit, accepted.select("event_key", "key_day", "published_at", "message_id", "event_day"))
     return EventChange(store, accepted, displaced)
 
 
@@ -101,7 +145,7 @@ def load_events(commit: Commit, messages: DataFrame) -> None:
         "message_id", "bus_topic AS topic", "received_at", "body", "violations", "date(received_at) AS received_day"
     )
     new = unseen_messages(top_per_key(invalid, ["message_id"], ["received_at"]), commit.store, "quarantine")
-    commit.append("quarantine", clustered(new, ["received_day"]))
+    QUARANTINE.append(commit, new)
 
 
 def with_parsed_resource(events: DataFrame) -> DataFrame:

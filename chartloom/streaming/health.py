@@ -9,11 +9,14 @@ from chartloom.events.shapes import field_of
 from chartloom.functions.sql import cols, literal
 from chartloom.functions.times import SECOND, elapsed
 from chartloom.operators.joins import union_all
-from chartloom.sources.layout import clustered
+from chartloom.sources.compaction import GrowingTable
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit
 from chartloom.streaming.batches import unseen_messages
 
+SEEN = GrowingTable("seen", ["message_id"], "received_day")
+TABLES = (SEEN,)
+
 _COUNTERS = ("deliveries", "messages", "invalid", "without_patient", "without_encounter")
 _PEAKS = ("last_published_at", "max_delay_seconds")
 
@@ -43,9 +46,7 @@ def update_totals(commit: Commit, batch: DataFrame) -> None:
         parts.append(commit.store.read("totals"))
     totals = {name: f"sum({name})" for name in _COUNTERS} | {name: f"max({name})" for name in _PEAKS}
     commit.replace("totals", union_all(parts).groupBy("topic").agg(*cols(**totals)))
-    commit.append(
-        "seen", clustered(new.selectExpr("message_id", "date(received_at) AS received_day"), ["received_day"])
-    )
+    SEEN.append(commit, new.selectExpr("message_id", "date(received_at) AS received_day"))
 
 
 def health_report(totals: DataFrame, now: datetime) -> DataFrame:

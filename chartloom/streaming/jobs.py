@@ -7,18 +7,28 @@ same `out` to resume, or pass `every`, such as "1 minute", to keep it running.
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.events.routing import Topics
+from chartloom.events.notifications import Versions, decode, fetch_named
+from chartloom.events.routing import TOPICS, Topics
 from chartloom.functions.documents import ANY_LENGTH
-from chartloom.functions.sql import literal, one_of
+from chartloom.functions.sql import cols, literal, one_of
+from chartloom.operators.joins import union_all
+from chartloom.operators.ordered import top_per_key
+from chartloom.session import configure
 from chartloom.sources.extract import EXTRACT_TIME, Extract
 from chartloom.sources.store import TableStore, open_store
-from chartloom.streaming import board, event_log, health, labs, vitals
+from chartloom.streaming import board, event_log, health, labs, resource_index, vitals
 from chartloom.streaming.batches import run_stream
-from chartloom.streaming.router import ChangeRouter, catch_up_versions
+from chartloom.streaming.router import ROUTER_TABLES, ChangeRouter
+
+_GROWING_TABLES = {
+    table.name: table
+    for tables in (event_log.TABLES, vitals.TABLES, labs.TABLES, health.TABLES, resource_index.TABLES, ROUTER_TABLES)
+    for table in tables
+}
 
 _PUBLISHED_FIELDS = """
     event_id string, topic string, occurred_at string, published_at string, patient_ref string,
@@ -26,18 +36,29 @@ _PUBLISHED_FIELDS = """
     provenance struct<source_system string, logic_id string, inputs_span string>"""
 
 
-def _resource_store(extract: Extract, router: ChangeRouter) -> Callable[[], DataFrame]:
-    """How to bring the router's lasting table of resource versions up to date, and read it."""
-    store = TableStore(extract.spark, f"{router.store.path}/resources")
-    return partial(catch_up_versions, extract.stream("ndjson_lines"), store)
+def _resource_store(extract: Extract, store: TableStore) -> Callable[[], Versions]:
+    """How to bring the index in a store's folder `resources` up to date, and search it."""
+    index = resource_index.ResourceIndex(TableStore(extract.spark, f"{store.path}/resources"))
+    return lambda: index.catch_up(extract.stream("ndjson_lines")).find
 
 
 def _route_feed(extract: Extract, router: ChangeRouter, every: str | None) -> None:
     """A backlog is routed against the resources at its start, and a live feed takes in new ones per batch."""
     if every:
-        replace(router, now=None).consume(extract.bus_stream(), _resource_store(extract, router), every)
+        replace(router, now=None).consume(extract.bus_stream(), _resource_store(extract, router.store), every)
     else:
-        router.consume(extract.bus_stream(), cache(_resource_store(extract, router)))
+        router.consume(extract.bus_stream(), cache(_resource_store(extract, router.store)))
+
+
+def resolve_notifications(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Bring the index of resources up to date, and fetch the resource that each change notification names."""
+    extract = Extract(spark, data_dir)
+    find = _resource_store(extract, open_store(spark, out, "router"))()
+    changes = extract.bus_messages.where(f"topic = {literal(TOPICS.changes)}")
+    naming = decode(top_per_key(changes, ["message_id"], ["received_at"])).where("names_resource AND NOT is_echo")
+    name = cols(resource_type="named_type", resource_id="IF(named_type IS NULL, NULL, named_id)")
+    fetched = fetch_named(naming.drop("body", "enclosed"), find)
+    return fetched.select("message_id", *name, *cols(resource="fetched_json"))
 
 
 def change_feed_outcomes(
@@ -73,11 +94,11 @@ def dead_letter_messages(
     """Retry failed notifications while the resource store gains one run per attempt, then give up on them."""
     extract = Extract(spark, data_dir)
     router = ChangeRouter(open_store(spark, out, "router"), now)
-    versions = _resource_store(extract, router)()
+    find = _resource_store(extract, router.store)()
     first_runs = extract.ndjson_lines.select("run_id").distinct().orderBy("run_id").take(router.max_attempts)
 
-    def resources_at(attempt: int) -> DataFrame:
-        return versions.where(one_of("run_id", [run_id for (run_id,) in first_runs[:attempt]]))
+    def resources_at(attempt: int) -> Versions:
+        return lambda names: find(names).where(one_of("run_id", [run_id for (run_id,) in first_runs[:attempt]]))
 
     router.consume(extract.bus_stream(), lambda: resources_at(1))
     while attempts_made := router.waiting().selectExpr("min(attempt)").first()[0]:
@@ -90,7 +111,7 @@ def load_events_table(
 ) -> DataFrame:
     """Land each published event once in a typed table, and register the view `events_parsed` over it."""
     store = open_store(spark, out, "events")
-    run_stream(Extract(spark, data_dir).bus_stream(), store, event_log.load_events, every)
+    run_stream(Extract(spark, data_dir).bus_stream(), store, event_log.load_events, every, event_log.TABLES)
     events = event_log.with_parsed_resource(event_log.stored_events(store))
     events.createOrReplaceTempView("events_parsed")
     return events.select(
@@ -114,21 +135,21 @@ def load_events_table(
 def vitals_windows(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
     """Keep 15-minute statistics of each vital sign per facility, for windows that start every 5 minutes."""
     store = open_store(spark, out, "vitals")
-    run_stream(Extract(spark, data_dir).bus_stream(), store, vitals.update_windows, every)
+    run_stream(Extract(spark, data_dir).bus_stream(), store, vitals.update_panes, every, vitals.TABLES)
     return vitals.current_windows(store).drop("window_day")
 
 
 def ed_board(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
     """Keep a board of each patient's current stage, from triage to discharge."""
     store = open_store(spark, out, "board")
-    run_stream(Extract(spark, data_dir).bus_stream(), store, board.update_board, every)
+    board.keep_board(Extract(spark, data_dir).bus_stream(), store, every)
     return board.current_stages(store)
 
 
 def bed_queue(spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME) -> DataFrame:
     """Bring the board up to date, publish its cards as insights, and list who is waiting for a bed."""
     store = open_store(spark, out, "board")
-    run_stream(Extract(spark, data_dir).bus_stream(), store, board.update_board)
+    board.keep_board(Extract(spark, data_dir).bus_stream(), store)
     stages = board.current_stages(store)
     store.replace("insights", board.board_cards(stages, now))
     return board.bed_queue(stages, now)
@@ -139,14 +160,44 @@ def pending_labs(
 ) -> DataFrame:
     """Keep a list of lab orders with their turnaround, flagging those without a final result in four hours."""
     store = open_store(spark, out, "labs")
-    run_stream(Extract(spark, data_dir).bus_stream(), store, labs.update_orders, every)
+    labs.watch_orders(Extract(spark, data_dir).bus_stream(), store, now, every)
     return labs.order_status(labs.current_orders(store), now)
 
 
+def overdue_lab_alerts(
+    spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME, every: str | None = None
+) -> DataFrame:
+    """Report each lab order once when it becomes overdue, and again if a late message takes that back."""
+    store = open_store(spark, out, "labs")
+    labs.watch_orders(Extract(spark, data_dir).bus_stream(), store, now, every)
+    return store.read("alerts").drop("revision", "report_day")
+
+
 def topic_health(
     spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME, every: str | None = None
 ) -> DataFrame:
     """Watch freshness, redeliveries, invalid messages and null rates on every event topic."""
     store = open_store(spark, out, "topic-health")
-    run_stream(Extract(spark, data_dir).bus_stream(), store, health.update_totals, every)
+    run_stream(Extract(spark, data_dir).bus_stream(), store, health.update_totals, every, health.TABLES)
     return health.health_report(store.read("totals"), now)
+
+
+def compact_stream_tables(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Fold each growing table of a stopped stream into one folder per partition, and report what that saved."""
+    stores = [TableStore(configure(spark), path) for path in (store_dir, f"{store_dir}/resources")]
+    if not (fed := [store for store in stores if store.progress]):
+        raise ValueError(f"no streaming job has written to {store_dir}")
+
+    def measured(store: TableStore, name: str, moment: str) -> DataFrame:
+        rows = store.read(name)
+        figures = {f"files_{moment}": str(len(rows.inputFiles())), f"rows_{moment}": "count(*)"}
+        return rows.select(*cols(table_name=literal(name), **figures))
+
+    measures = []
+    for store in fed:
+        for name in filter(store.has, _GROWING_TABLES):
+            measures.append(measured(store, name, "before"))
+            _GROWING_TABLES[name].compact(store, whole=True)
+            measures.append(measured(store, name, "after"))
+    both = union_all(measures)
+    return both.groupBy("table_name").agg(*cols(**{figure: f"max({figure})" for figure in both.columns[1:]}))

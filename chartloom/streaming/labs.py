@@ -1,6 +1,11 @@
-"""Matching lab orders to their final results as both stream in, in either order."""
+"""Matching lab orders to their final results as both stream in, in either order, and alerting on the overdue.
 
-from datetime import datetime
+Every waiting order is a timer that is due four hours after it was placed. Orders are filed by time, so moving the
+store's clock reads only the timers that it passes. Spark's own timers would need a watermark, which drops late
+results. Here a result of any lateness still matches, and takes back the alert.
+"""
+
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -11,51 +16,90 @@ from chartloom.functions.times import HOUR, MINUTE, elapsed
 from chartloom.operators.joins import lookup
 from chartloom.operators.ordered import Min
 from chartloom.operators.temporal import as_of
+from chartloom.sources.compaction import GrowingTable
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit, TableStore
-from chartloom.streaming.batches import latest_revisions, revise, with_neighbours
-from chartloom.streaming.event_log import absorb, standing
+from chartloom.streaming.batches import LATEST_REVISION, Feed, revise, run_feeds, with_neighbours
+from chartloom.streaming.event_log import EVENT_TABLES, PANE, Extent, absorb, pane_of
 
 DUE_HOURS = 4
 
-_DUE_AT = f"ordered_at + INTERVAL {DUE_HOURS} HOURS"
+ORDERS = GrowingTable("orders", ("pane", "message_id"), "order_day", LATEST_REVISION)
+ALERTS = GrowingTable("alerts", ("revision", "message_id"), "report_day")
+TABLES = (*EVENT_TABLES, ORDERS, ALERTS)
+
+_WAIT = f"INTERVAL {DUE_HOURS} HOURS"
+_DUE_AT = f"ordered_at + {_WAIT}"
+_DUE_PANES = DUE_HOURS * HOUR // PANE
+_IS_WAITING = "(resulted_at IS NULL AND NOT withdrawn)"
+_ORDER = ("message_id", "correlation_id", "ordered_at", "resulted_at")
+
+
+def watch_orders(bus: DataFrame, store: TableStore, now: datetime, every: str | None = None) -> None:
+    """Match the unseen messages, then move the clock to `now`. A running watch moves it to the time of each batch."""
+    tick = (lambda: advance_clock(store, datetime.now(UTC))) if every else None
+    run_feeds([Feed(bus, store, track_orders, TABLES, tick)], every)
+    advance_clock(store, now)
 
 
 def match_results(events: DataFrame) -> DataFrame:
     """Each order with `resulted_at`: the first final result with its correlation id that came in time."""
-    orders = events.where(f"topic = {literal(TOPICS.orders)}").selectExpr(
-        "message_id", "correlation_id", "occurred_at AS ordered_at", "event_day AS order_day"
-    )
-    results = events.where(f"topic = {literal(TOPICS.results_final)}")
+    orders, results = _orders_in(events), events.where(f"topic = {literal(TOPICS.results_final)}")
     matched = as_of(
         orders, results, ["correlation_id"], "ordered_at", "occurred_at", forward=True, next_at=Min("occurred_at")
     )
-    return matched.selectExpr(*orders.columns, f"IF(next_at <= {_DUE_AT}, next_at, NULL) AS resulted_at")
+    in_time = f"IF(next_at <= {_DUE_AT}, next_at, NULL)"
+    return matched.select(*orders.columns, *cols(resulted_at=in_time, withdrawn="false"))
 
 
-def update_orders(commit: Commit, messages: DataFrame) -> None:
-    """Revise the `orders` that a batch of bus messages adds, or whose results it changes."""
+def track_orders(commit: Commit, messages: DataFrame) -> None:
+    """Revise the `orders` that a batch of bus messages adds or changes, and alert on those whose timer has run out."""
     traffic = envelopes_on(messages, [TOPICS.orders, TOPICS.results_final])
     change = absorb(commit, traffic.select(*EVENT_IDENTITY, "topic", "correlation_id"))
     if change.is_first:
-        orders = match_results(change.accepted)
+        revise(commit, ORDERS, match_results(change.accepted))
+        return
+    touched = Extent.of(change.changed, _DUE_PANES)
+    # An order placed before midnight can get its result on the day after.
+    days = with_neighbours(touched.days, -1)
+    is_affected = f"{one_of('order_day', days)} AND {touched.near(_DUE_PANES, 0)}"
+    nearby = change.events(with_neighbours(days, 1)).where(touched.near(_DUE_PANES, _DUE_PANES))
+    related = lookup(nearby, change.changed.select("correlation_id").distinct(), ["correlation_id"], "left_semi")
+    matched = match_results(materialize(related.unionByName(change.accepted.where("correlation_id IS NULL"))))
+    withdrawn = _orders_in(change.displaced).select("*", *cols(resulted_at="timestamp(NULL)", withdrawn="true"))
+    revise(commit, ORDERS, matched.where(is_affected).unionByName(withdrawn))
+    if clock := _clock(commit.store):
+        waited = ORDERS.current(commit.store, days).where(f"{is_affected} AND {_IS_WAITING}")
+        expired = commit.written(ORDERS.name).where(f"{_DUE_AT} < {literal(clock)}")
+        compared = expired.join(waited.selectExpr("message_id", "true AS waited"), "message_id", "left")
+        _alert(commit, compared.where(f"{_IS_WAITING} != (waited IS TRUE)"), clock)
+
+
+def advance_clock(store: TableStore, now: datetime) -> None:
+    """Report the waiting orders that have become overdue since the clock was last moved. It never goes back."""
+    last, now = _clock(store), now.astimezone(UTC) if now.tzinfo else now.replace(tzinfo=UTC)
+    if last and last >= now:
+        return
+    if last:
+        first_day = (last - timedelta(hours=DUE_HOURS)).date()
+        days = [first_day + timedelta(shift) for shift in range((now.date() - first_day).days + 1)]
+        first_pane, last_pane = (pane_of(f"{literal(time)} - {_WAIT}") for time in (last, now))
+        is_passed = f"pane BETWEEN {first_pane} AND {last_pane} AND {_DUE_AT} >= {literal(last)}"
+        timers = ORDERS.current(store, days).where(is_passed)
     else:
-        # An order placed before midnight can get its result on the day after.
-        days, due = with_neighbours(change.days, -1), DUE_HOURS * HOUR
-        nearby = change.events(with_neighbours(days, 1)).where(change.near("occurred_at", due, due))
-        related = lookup(nearby, change.changed.select("correlation_id").distinct(), ["correlation_id"], "left_semi")
-        matched = match_results(materialize(related.unionByName(change.accepted.where("correlation_id IS NULL"))))
-        orders = matched.where(f"{one_of('order_day', days)} AND {change.near('ordered_at', due, 0)}")
-    revise(commit, "orders", orders, "order_day", ["message_id"])
+        timers = ORDERS.current(store)
+    with store.commit() as commit:
+        _alert(commit, timers.where(f"{_IS_WAITING} AND {_DUE_AT} < {literal(now)}"), now)
+        commit.replace("clock", store.spark.sql(f"SELECT {literal(now.isoformat())} AS reached"))
 
 
 def current_orders(store: TableStore) -> DataFrame:
     """The latest state of every order."""
-    return standing(store, latest_revisions(store, "orders", "order_day", ["message_id"]))
+    return ORDERS.current(store).where("NOT withdrawn").select(*_ORDER, "order_day")
 
 
 def order_status(orders: DataFrame, now: datetime) -> DataFrame:
-    """Turnaround and status of stored orders. It is a view, since time alone makes an order overdue."""
+    """Turnaround and status of stored orders at any time."""
     statuses = [("resulted_at IS NOT NULL", "'resulted'"), (f"{_DUE_AT} < {literal(now)}", "'overdue'")]
     return orders.drop("order_day").select(
         "*",
@@ -63,3 +107,20 @@ def order_status(orders: DataFrame, now: datetime) -> DataFrame:
             turnaround_minutes=elapsed("ordered_at", "resulted_at", MINUTE), status=first_match(statuses, "'pending'")
         ),
     )
+
+
+def _orders_in(events: DataFrame) -> DataFrame:
+    return events.where(f"topic = {literal(TOPICS.orders)}").selectExpr(
+        "message_id", "correlation_id", "occurred_at AS ordered_at", "pane", "event_day AS order_day"
+    )
+
+
+def _clock(store: TableStore) -> datetime | None:
+    return datetime.fromisoformat(store.read("clock").first().reached) if store.has("clock") else None
+
+
+def _alert(commit: Commit, orders: DataFrame, clock: datetime) -> None:
+    """An order is `overdue`, or no longer so: it proved to be `resulted`, or an earlier copy had it `withdrawn`."""
+    alert = first_match([("withdrawn", "'withdrawn'"), (_IS_WAITING, "'overdue'")], "'resulted'")
+    reported = cols(alert=alert, reported_at=literal(clock), report_day=literal(clock.date()))
+    revise(commit, ALERTS, orders.select(*_ORDER, *reported))

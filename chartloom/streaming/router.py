@@ -7,29 +7,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from chartloom.events.envelopes import Publisher, envelope_json, with_event_fields
-from chartloom.events.notifications import VERSION_KEY, route_changes
+from chartloom.events.notifications import Versions, route_changes
 from chartloom.events.routing import TOPICS, Topics
 from chartloom.functions.sql import cols, literal
-from chartloom.ingest.resources import staged_versions
 from chartloom.operators.ordered import top_per_key
-from chartloom.sources.layout import clustered
+from chartloom.sources.compaction import GrowingTable, compact_in_turn
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit, TableStore
 from chartloom.streaming.batches import run_stream, unseen_messages
 
-
-def catch_up_versions(lines: DataFrame, store: TableStore) -> DataFrame:
-    """Parse the files of a stream of NDJSON lines that are new into the table `versions`, and read all of it.
-
-    Its files are sorted by `key_hash`, so that a search for a few resources reads only their pages.
-    """
-
-    def add_versions(commit: Commit, batch: DataFrame) -> None:
-        versions = staged_versions(batch).drop("resource", "file_path", "line_no")
-        commit.append("versions", versions.select("*", *cols(key_hash=VERSION_KEY)).sortWithinPartitions("key_hash"))
-
-    run_stream(lines, store, add_versions)
-    return store.read("versions")
+OUTCOMES = GrowingTable("outcomes", ["message_id"], "received_day")
+OUTGOING = GrowingTable("topics", ["message_id"], "topic")
+ROUTER_TABLES = (OUTCOMES, OUTGOING, GrowingTable("waiting", ["message_id"]))
 
 
 @dataclass(frozen=True)
@@ -48,7 +37,7 @@ class ChangeRouter:
     max_attempts: int = 5
     accept_bare_names: bool = False
 
-    def consume(self, bus: DataFrame, stored_versions: Callable[[], DataFrame], every: str | None = None) -> None:
+    def consume(self, bus: DataFrame, stored_versions: Callable[[], Versions], every: str | None = None) -> None:
         """Give each notification on the stream its first attempt; redeliveries add none.
 
         `stored_versions` gives the resource store, and is asked anew for each batch. A router that keeps
@@ -63,12 +52,13 @@ class ChangeRouter:
             keep_waiting("waiting", self._attempt(commit, messages, stored_versions()))
 
         feed = bus.where(f"topic = {literal(self.topics.changes)}").select("message_id", "received_at", "body")
-        run_stream(feed, self.store, attempt_batch, every)
+        run_stream(feed, self.store, attempt_batch, every, ROUTER_TABLES)
 
-    def retry(self, stored_versions: DataFrame) -> None:
+    def retry(self, stored_versions: Versions) -> None:
         """Give all waiting messages one more attempt. Call it between runs of `consume`."""
         with self.store.commit() as commit:
             commit.replace("waiting", self._attempt(commit, self._next_attempts(), stored_versions))
+        compact_in_turn(self.store, ROUTER_TABLES, self.store.version)
 
     def waiting(self) -> DataFrame:
         return self.store.read("waiting")
@@ -102,7 +92,7 @@ class ChangeRouter:
     def _next_attempts(self) -> DataFrame:
         return self.waiting().selectExpr("* EXCEPT (attempt)", "attempt + 1 AS attempt")
 
-    def _attempt(self, commit: Commit, messages: DataFrame, stored_versions: DataFrame) -> DataFrame:
+    def _attempt(self, commit: Commit, messages: DataFrame, stored_versions: Versions) -> DataFrame:
         """Log and publish one attempt at each message; return those that must wait for another."""
         routed = route_changes(messages, stored_versions, self.topics, self.accept_bare_names)
         content = f"CASE status WHEN 'ok' THEN {envelope_json(self.publisher)} WHEN 'error' THEN body END"
@@ -118,8 +108,8 @@ class ChangeRouter:
             *cols(origin=literal(self.publisher.origin), topic=f"coalesce(topic, {literal(self.topics.dead_changes)})"),
         )
         logged = attempted.selectExpr("* EXCEPT (value)", "date(received_at) AS received_day")
-        commit.append("topics", clustered(outgoing, ["topic"], ["message_id"]))
-        commit.append("outcomes", clustered(logged, ["received_day"], ["message_id"]))
+        OUTGOING.append(commit, outgoing)
+        OUTCOMES.append(commit, logged)
         return attempted.where(f"status = 'error' AND NOT {exhausted}").selectExpr(
             "message_id", "received_at", "value AS body", "attempt"
         )

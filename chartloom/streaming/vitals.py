@@ -1,18 +1,29 @@
-"""Live statistics of remotely monitored vital signs, per facility and sliding window."""
+"""Live statistics of remotely monitored vital signs, per facility and sliding window.
+
+A window is a run of five-minute panes, whose counts, sums and extremes can be merged (Li and others, "No pane, no
+gain", 2005). Each stored window also keeps the figures of its first pane. So a batch reads the panes that it touches
+and their neighbours, and no stored reading, unless one was displaced and its pane must be counted anew.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartloom.events.envelopes import EVENT_IDENTITY, envelopes_on
 from chartloom.events.routing import TOPICS
 from chartloom.functions.documents import Fhir, parse_strict
-from chartloom.functions.sql import cols, evaluate_once
-from chartloom.functions.times import MINUTE
+from chartloom.functions.sql import cols, evaluate_once, record
+from chartloom.functions.times import DAY, MINUTE
+from chartloom.operators.joins import lookup, union_all
+from chartloom.sources.compaction import GrowingTable
 from chartloom.sources.store import Commit, TableStore
-from chartloom.streaming.batches import day_of, latest_revisions, revise, with_neighbours
-from chartloom.streaming.event_log import absorb
+from chartloom.streaming.batches import LATEST_REVISION, day_of, revise, with_neighbours
+from chartloom.streaming.event_log import EVENT_TABLES, PANE, EventChange, Extent, absorb
+
+WINDOWS = GrowingTable("windows", ("pane", "facility", "code"), "window_day", LATEST_REVISION)
+TABLES = (*EVENT_TABLES, WINDOWS)
 
-_WINDOW = ("facility", "code", "window_start")
+# How each figure of a pane merges with those of others.
+_MERGES = {"readings": "sum", "total": "sum", "min_value": "min", "max_value": "max"}
+_PANE_KEY = "struct(facility, code, pane) AS pane_key"
 
 
 def vital_readings(messages: DataFrame) -> DataFrame:
@@ -29,31 +40,53 @@ def vital_readings(messages: DataFrame) -> DataFrame:
     )
 
 
-def window_statistics(readings: DataFrame, minutes: int = 15, slide_minutes: int = 5) -> DataFrame:
-    """Count, mean, minimum and maximum per facility, code and window. Equal lengths make it tumble."""
-    return (
-        readings.groupBy("facility", "code", F.window("occurred_at", f"{minutes} minutes", f"{slide_minutes} minutes"))
-        .agg(*cols(readings="count(*)", mean_value="avg(value)", min_value="min(value)", max_value="max(value)"))
-        .selectExpr("facility", "code", "window.start AS window_start", "* EXCEPT (facility, code, window)")
-    )
-
-
-def update_windows(commit: Commit, messages: DataFrame, minutes: int = 15, slide_minutes: int = 5) -> None:
+def update_panes(commit: Commit, messages: DataFrame, minutes: int = 15) -> None:
     """Revise the `windows` that a batch of bus messages touches. One that is left empty gets null figures."""
-    if minutes > 24 * 60:
-        raise ValueError("a window may last one day at most")
+    n_panes, remainder = divmod(minutes * MINUTE, PANE)
+    if remainder or not 0 < n_panes <= DAY // PANE:
+        raise ValueError("a window must last a multiple of five minutes, and one day at most")
     change = absorb(commit, vital_readings(messages))
-    windows = window_statistics(change.changed, minutes, slide_minutes)
+    parts = [_as_panes(change.accepted)]
     if not change.is_first:
-        # A window that starts before midnight also holds readings of the day after.
-        days = with_neighbours(with_neighbours(change.days, -1), 1)
-        readings = change.events(days).where(change.near("occurred_at", minutes * MINUTE, minutes * MINUTE))
-        key = f"struct({', '.join(_WINDOW)}) AS key"
-        complete = window_statistics(readings, minutes, slide_minutes).selectExpr("*", key).drop(*_WINDOW)
-        windows = windows.selectExpr(key).join(complete, "key", "left").selectExpr("key.*", "* EXCEPT (key)")
-    revise(commit, "windows", windows.select("*", *cols(window_day=day_of("window_start"))), "window_day", _WINDOW)
-
-
-def current_windows(store: TableStore) -> DataFrame:
-    """The latest figures of every window that has readings."""
-    return latest_revisions(store, "windows", "window_day", _WINDOW).where("readings IS NOT NULL")
+        parts += _earlier_panes(change, n_panes - 1)
+
+    def merged(condition: str) -> str:
+        return record(**{name: f"{merge}({name}) FILTER (WHERE {condition})" for name, merge in _MERGES.items()})
+
+    windows = (
+        union_all(parts)
+        .selectExpr("*", f"explode(sequence(0, {n_panes - 1})) AS place")
+        .selectExpr("* EXCEPT (pane)", "pane - place AS pane")
+        .groupBy(*WINDOWS.key)
+        .agg(*cols(whole=merged("true"), first_pane=merged("place = 0"), touched="bool_or(touched)"))
+        .where("touched")
+        .select(*WINDOWS.key, "whole.*", "first_pane", *cols(window_start=f"timestamp_micros(pane * {PANE})"))
+    )
+    revise(commit, WINDOWS, windows.select("*", *cols(window_day=day_of("window_start"))))
+
+
+def current_windows(store: TableStore, slide_minutes: int = 5) -> DataFrame:
+    """The figures of every window that has readings and starts at a multiple of `slide_minutes`."""
+    windows = WINDOWS.current(store).where(f"readings IS NOT NULL AND pane * {PANE} % {slide_minutes * MINUTE} = 0")
+    figures = ("readings", "total / readings AS mean_value", "min_value", "max_value")
+    return windows.selectExpr("facility", "code", "window_start", *figures, "window_day")
+
+
+def _as_panes(readings: DataFrame) -> DataFrame:
+    figures = cols(readings="1L", total="value", min_value="value", max_value="value", touched="true")
+    return readings.select(*WINDOWS.key, *figures)
+
+
+def _earlier_panes(change: EventChange, reach: int) -> list[DataFrame]:
+    """What earlier batches add to the panes within `reach` of the changed ones."""
+    touched = Extent.of(change.changed, reach)
+    days = with_neighbours(with_neighbours(touched.days, -1), 1)
+    nearby = WINDOWS.current(change.store, days).where(touched.near(reach, reach))
+    panes = nearby.selectExpr(*WINDOWS.key, "first_pane.*", _PANE_KEY)
+    if not (lost := Extent.of(change.displaced)).days:
+        return [panes]
+    # An extreme cannot be taken back out of a pane.
+    stale = change.displaced.selectExpr(*WINDOWS.key, _PANE_KEY, "true AS touched").distinct()
+    remaining = change.remaining(lost.days).where(lost.near(0, 0)).selectExpr("*", _PANE_KEY)
+    recounted = _as_panes(lookup(remaining, stale.select("pane_key"), ["pane_key"], "left_semi"))
+    return [panes.join(stale, "pane_key", "left_anti"), stale, recounted]

@@ -182,6 +182,13 @@ def pending_labs(folder):
         }
 
 
+def overdue_lab_alerts(folder):
+    for order in pending_labs(folder):
+        if order.pop("status") == "overdue":
+            del order["turnaround_minutes"]
+            yield order | {"alert": "overdue", "reported_at": NOW}
+
+
 def time_in_stage(folder):
     in_order = sorted(_moves(folder), key=lambda event: event["published_at"])
     by_owner = grouped(in_order, lambda event: (event["patient_ref"], event.get("encounter_ref")))
@@ -238,6 +245,7 @@ JOBS = (
     ed_board,
     bed_queue,
     pending_labs,
+    overdue_lab_alerts,
     time_in_stage,
     topic_health,
 )

@@ -151,6 +151,19 @@ def replay_history_events(folder):
         yield event | {"event_day": moment and moment.date(), "sequence": sequence}
 
 
+def resolve_notifications(folder):
+    store = current_in(folder)
+    for message_id, body in _notifications(folder).items():
+        payload = parse(body)
+        if isinstance(message := at(payload, "message"), dict):
+            payload = _unpack(message) if "data" in message else None
+        if isinstance(payload, dict) and "name" in payload and _outcome(body, store)[0] != "skipped":
+            pieces = tuple((text(payload, "name") or "").split("/"))
+            name = pieces[-2:] if len(pieces) > 1 else (None, None)
+            resource = json.dumps(store[name]) if name in store else None
+            yield dict(zip(("message_id", "resource_type", "resource_id", "resource"), (message_id, *name, resource)))
+
+
 def change_feed_outcomes(folder):
     store = current_in(folder)
     for message_id, body in _notifications(folder).items():
@@ -193,6 +206,7 @@ JOBS = (
     route_resources,
     route_observations,
     replay_history_events,
+    resolve_notifications,
     change_feed_outcomes,
     publish_envelopes,
     dead_letter_messages,
