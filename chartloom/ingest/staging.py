@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from chartloom.functions.documents import is_blank, parse_or_fail
 from chartloom.functions.sql import cols, evaluate_once, one_of
+from chartloom.ingest.arrivals import LEDGER_TABLES, Arrivals
 from chartloom.ingest.resources import IS_LOADABLE, STAGING_FOLDER
-from chartloom.sources.files import list_files, read_lines
+from chartloom.sources.compaction import compact_in_turn
+from chartloom.sources.files import read_lines
 from chartloom.sources.layout import clustered
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Commit, TableStore
@@ -29,18 +31,13 @@ def append_to_staging(commit: Commit, lines: DataFrame) -> None:
 
 
 def stage_landed_files(store: TableStore, landing_dir: str) -> None:
-    """Load the NDJSON files, at any depth, that are not yet in `loaded_files`. A file must land whole, as by a rename.
-
-    A file enters that ledger in the same commit as its rows, so it is loaded exactly once.
-    """
-    files = list_files(store.spark, landing_dir).where(f"{IS_LOADABLE} AND size > 0")
-    if store.has("loaded_files"):
-        files = files.join(store.read("loaded_files"), "file_path", "left_anti")
-    new = materialize(files.hint("rebalance"))
-    if not store.has("loaded_files") or not new.isEmpty():
+    """Load the NDJSON files, at any depth, that are new. A file must land whole, as by a rename."""
+    arrivals = Arrivals.find(store, landing_dir, f"{IS_LOADABLE} AND size > 0")
+    if arrivals.are_due(store):
         with store.commit() as commit:
-            append_to_staging(commit, read_lines(landing_dir, new))
-            commit.append("loaded_files", new)
+            append_to_staging(commit, read_lines(landing_dir, arrivals.files))
+            arrivals.record(commit, arrivals.files)
+        compact_in_turn(store, LEDGER_TABLES, store.version)
 
 
 def staged_lines(store: TableStore, types: Sequence[str]) -> DataFrame:

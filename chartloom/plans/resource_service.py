@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from chartloom.events.envelopes import Publisher, envelope_json, with_event_fields
 from chartloom.events.routing import CREATE, TOPICS, UPDATE, Topics, topic_for, with_routing_fields
-from chartloom.functions.documents import ITEM, parse_checked, parse_or_fail
+from chartloom.functions.documents import ITEM, JSON_STRING, parse_checked, parse_or_fail
+from chartloom.functions.splicing import JsonText
 from chartloom.functions.sql import cols, evaluate_once, first_match, literal, record
+from chartloom.ingest.arrivals import LEDGER_TABLES, Arrivals
 from chartloom.ingest.resources import DOCUMENT
 from chartloom.operators.joins import lookup
 from chartloom.operators.ordered import numbered
-from chartloom.sources.files import list_files, read_bundle_files
+from chartloom.sources.buckets import BucketedTable
+from chartloom.sources.compaction import compact_in_turn
+from chartloom.sources.files import read_bundle_files
 from chartloom.sources.layout import clustered
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import TableStore
@@ -27,8 +31,11 @@ _IDENTITY = ["resource_type", "resource_id"]
 _ORIGIN = ["run_id", "file_path", "entry_no"]
 _NAME = "concat(resource_type, '/', resource_id)"
 
-# In compact JSON this matches only a real key, since a quote inside a string is escaped.
-_REFERENCE = re.compile(r'(?<=[{,]"reference":)"(?:[^"\\]++|\\.)*+"')
+LATEST_VERSIONS = BucketedTable("latest_versions", _IDENTITY, found_by=_IDENTITY, best_first=["held DESC"])
+
+# In compact JSON this matches only a real key, since a quote inside a string is escaped. A letter may be escaped too.
+_REFERENCE_KEY = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in "reference")
+_REFERENCE = re.compile(rf'([{{,]"{_REFERENCE_KEY}":)({JSON_STRING})')
 
 
 def load_bundles(
@@ -37,15 +44,14 @@ def load_bundles(
     """Add the new files' resources to `versions`, their notifications to `changes` and envelopes to `topics`.
 
     `loaded_files` has every file, with the `rejection` if there was one, and `skipped_entries` the other entries.
+    `latest_versions` indexes the version numbers, so that a load looks up only the resources that it brings.
     """
-    files = list_files(store.spark, bundles_dir)
-    if store.has("loaded_files"):
-        files = materialize(files.join(store.read("loaded_files"), "file_path", "left_anti"))
-        if files.isEmpty():
-            return
-    entries = materialize(_entries(read_bundle_files(bundles_dir, files)))
+    arrivals = Arrivals.find(store, bundles_dir)
+    if not arrivals.are_due(store):
+        return
+    entries = materialize(_entries(read_bundle_files(bundles_dir, arrivals.files)))
     with store.commit() as commit:
-        commit.append("loaded_files", entries.select("file_path", "rejection").distinct())
+        arrivals.record(commit, entries.select("file_path", "rejection").distinct())
         skipped = entries.where("skip_reason IS NOT NULL").select("file_path", "entry_no", "skip_reason")
         commit.append("skipped_entries", skipped.hint("rebalance"))
 
@@ -59,6 +65,7 @@ def load_bundles(
         commit.append("versions", events)
 
         stored = commit.written("versions")
+        LATEST_VERSIONS.append(commit, stored.groupBy(_IDENTITY).agg(*cols(held="max(version_no)")))
         notice = f"to_json({record(name=_NAME, action='action')})"
         commit.append("changes", stored.select(*_ORIGIN, "version_no", *cols(body=notice)))
         envelopes = stored.where("topic IS NOT NULL").select(
@@ -67,6 +74,7 @@ def load_bundles(
             *cols(origin=literal(publisher.origin), value=envelope_json(publisher, resource_json="resource_json")),
         )
         commit.append("topics", clustered(envelopes, ["topic"], _ORIGIN))
+    compact_in_turn(store, [*LEDGER_TABLES, LATEST_VERSIONS], store.version)
 
 
 def _entries(files: DataFrame) -> DataFrame:
@@ -79,11 +87,7 @@ def _entries(files: DataFrame) -> DataFrame:
             (f"({DOCUMENT.text('type')} IN ('transaction', 'batch')) IS NOT TRUE", "'not a transaction or batch'"),
         ]
     )
-    entry = record(
-        resource_type=ITEM.text("resource.resourceType"),
-        resource_id=ITEM.text("resource.id"),
-        full_url=ITEM.text("fullUrl"),
-    )
+    entry = record(resource_type=ITEM.text("resource.resourceType"), resource_id=ITEM.text("resource.id"))
     opened = evaluate_once(
         files,
         document=f"IF(endswith(file_name, '.json'), {parse_or_fail('file_text')}, NULL)",
@@ -91,11 +95,7 @@ def _entries(files: DataFrame) -> DataFrame:
         items=f"IF(rejection IS NULL, {DOCUMENT.items('entry')}, NULL)",
         entries=f"transform(items, item -> {entry})",
     )
-    link = "array(entry.full_url, concat(entry.resource_type, '/', entry.resource_id))"
-    resolved = F.arrow_udf(_resolve, "array<string>")(
-        F.expr(f"transform(items, item -> to_json({ITEM.value('resource')}))"),
-        F.expr(f"transform(entries, entry -> transform({link}, text -> to_json(cast(text AS variant))))"),
-    )
+    resolved = F.arrow_udf(_resolve, "array<string>")(F.expr("IF(items IS NULL, NULL, file_text)"))
     skip_reason = first_match(
         [
             ("entry IS NULL", "NULL"),
@@ -117,21 +117,29 @@ def _entries(files: DataFrame) -> DataFrame:
     )
 
 
-def _resolve(resources: pa.Array, links: pa.Array) -> pa.Array:
-    """Rewrite each bundle's references by its pairs of JSON strings. A Spark map would be searched once for each."""
+def _resolve(bundles: pa.Array) -> pa.Array:
+    """The resource of each entry as it was written, with `Type/id` spliced in for references to other entries."""
+
+    def resolved(bundle: str) -> list[str]:
+        entries = JsonText.compacted(bundle)["entry"].items()
+        resources, names = [entry["resource"] for entry in entries], {}
+        for entry, resource in zip(entries, resources):
+            kind, key = resource["resourceType"], resource["id"]
+            if None not in (kind.string, key.string):
+                names.setdefault(entry["fullUrl"].string, f"{kind.text[:-1]}/{key.text[1:]}")
+
+        def renamed(link: re.Match) -> str:
+            return link[1] + names.get(JsonText(link[2]).string, link[2])
 
-    def resolved(texts: list[str | None], pairs: list[list[str | None]]) -> list[str | None]:
-        names = {url: name for url, name in reversed(pairs) if name}
-        return [text and _REFERENCE.sub(lambda url: names.get(url[0], url[0]), text) for text in texts]
+        return [_REFERENCE.sub(renamed, resource.text) for resource in resources]
 
-    bundles = zip(resources.to_pylist(), links.to_pylist())
-    return pa.array([texts and resolved(texts, pairs) for texts, pairs in bundles], pa.list_(pa.string()))
+    return pa.array([bundle and resolved(bundle) for bundle in bundles.to_pylist()], pa.list_(pa.string()))
 
 
 def _versioned(store: TableStore, accepted: DataFrame) -> DataFrame:
     """Add `version_no`, which goes on from the stored versions, and the `action`."""
     rows = numbered(accepted, _IDENTITY, _ORIGIN, "version_no")
     if store.has("versions"):
-        held = store.read("versions").groupBy(_IDENTITY).agg(*cols(held="max(version_no)"))
+        held = LATEST_VERSIONS.find(store, accepted).groupBy(_IDENTITY).agg(*cols(held="max(held)"))
         rows = lookup(rows, held, _IDENTITY).withColumn("version_no", F.expr("version_no + coalesce(held, 0)"))
     return rows.selectExpr("*", f"IF(version_no = 1, '{CREATE}', '{UPDATE}') AS action")

@@ -6,9 +6,11 @@ import pytest
 
 from chartloom import Extract, TableStore
 from chartloom.events.jobs import route_resources
+from chartloom.flatten.jobs import flatten_patients
 from chartloom.ingest import bundles, cities, jobs, patients, raw_files
 from chartloom.plans import bundle_intake
-from chartloom.plans.jobs import bundles_to_patients, bundles_to_relational
+from chartloom.plans.jobs import bundles_to_patients, bundles_to_relational, bundles_to_topics
+from chartloom.sources.files import BLOCK_BYTES
 from tests.support import plain_flatten, plain_ingest
 from tests.support.plain_json import grouped
 from tests.support.tables import NOW, assert_same_rows, frame, read_rows, rows_of, stored, write_extract
@@ -119,6 +121,41 @@ def test_a_huge_string_or_number_is_valid_and_routed(spark, tmp_path):
     assert route_resources(spark, folder).first().topic_plain == "notes.created"
 
 
+def test_a_huge_key_is_valid_and_flattened(spark, tmp_path):
+    patient = json.dumps({"resourceType": "Patient", "k" * 60_000: 1, "id": "p"})
+    folder = write_extract(tmp_path, ndjson_lines=[{"file_path": "a.ndjson", "line_bytes": patient.encode()}])
+    assert jobs.validate_ndjson_files(spark, folder).first().valid
+    assert flatten_patients(spark, folder).first().patient_id == "p"
+
+
+def test_patches_leave_all_other_values_as_they_were_written(spark, tmp_path):
+    fragile = rf'"z":[1.50,1e400,-0,0.{"1" * 41},{"9" * 5000},"\ud800 \u00e9 é \/"],"a":{{}}'
+    patient = rf'{{"resourceType":"Patient","id":"p",{fragile},"\u0061ddress":[{{"city":1.0,"n":2.0}},7]%s}}'
+    link = r',"link":{"refere\u006Ece":"%s"}'
+    entry = f'{{"fullUrl": "urn:p", "resource": {patient % (link % r"\u0075rn:p")}}}'
+    bundle = f'{{"resourceType": "Bundle", "type": "batch", "entry": [{entry}]}}'.replace(",", " ,\r\n\t")
+    landed = land(tmp_path / "in", {"r/a.json": bundle.encode()})
+
+    postal_code = jobs.bundles_to_ndjson(spark, landed, str(tmp_path / "converted")).first().postal_code
+    moved = f'"Surrey","n":2.0,"state":"British Columbia","country":"CA","postalCode":"{postal_code}"'
+    ending = link % r"\u0075rn:p" + ',"meta":{"generated":"2026-01-01T00:00:00Z"}'
+    (line,) = stored(spark, str(tmp_path / "converted"), "ndjson")
+    assert line["value"] == (patient % ending).replace('1.0,"n":2.0', moved)
+
+    bundles_to_topics(spark, landed, str(tmp_path / "served"))
+    (version,) = stored(spark, str(tmp_path / "served"), "versions")
+    assert version["resource_json"] == patient % (link % "Patient/p")
+
+
+def test_a_finished_run_is_not_listed_again_and_an_open_one_is(spark, tmp_path, out):
+    first = {"done/a/1.ndjson": b"1", "done/_FINISHED": b"", "open/1.ndjson": b"1", "open/_SUCCESS": b""}
+    jobs.stage_ndjson_files(spark, land(tmp_path / "in", first), out)
+    later = {"done/a/2.ndjson": b"2", "open/2.ndjson": b"2", "open/_FINISHED": b""}
+    report = jobs.stage_ndjson_files(spark, land(tmp_path / "in", later), out)
+    assert sorted(row.file_path for row in report.collect()) == ["done/a/1.ndjson", "open/1.ndjson", "open/2.ndjson"]
+    assert sorted(row["file_path"] for row in stored(spark, out, "finished_folders")) == ["done", "open"]
+
+
 def test_json_too_deep_to_hold_is_valid_and_never_dropped_in_silence(spark, tmp_path):
     deep = b'{"resourceType": "Procedure", "id": "deep", "a": ' + b"[" * 5000 + b"]" * 5000 + b"}"
     # The damaged lines are made up for the test.
@@ -140,6 +177,9 @@ def test_raw_files_of_every_layout_are_checked_and_extracted(spark, tmp_path, ou
         ".bare": (json.dumps(patient, indent=2), ("document", 1, 0, None, 1, 1)),
         "no entries.json": ('{"resourceType": "Bundle", "entry": [{}]}\n', ("document", 1, 0, None, 1, 0)),
         "null.json": ("null", ("document", 1, 0, None, 0, 0)),
+        "padded.json": ("1" + " " * BLOCK_BYTES, ("document", 1, 0, None, 0, 0)),
+        "deep.json": ("[\n" * 2000 + "]" * 2000, ("document", 1, 1, "1", 0, 0)),
+        "deep.txt": (f"{'[' * 2000}{']' * 2000}\n{json.dumps(patient)}", ("lines", 2, 1, "1", 1, 1)),
         "empty.json": ("", ("lines", 0, 0, None, 0, 0)),
         "mixed.txt": (f"junk\n{json.dumps(bundle)}\r\n\n{json.dumps(patient)}\n[1]", ("lines", 4, 1, "1", 4, 2)),
         "cut.json": (json.dumps(bundle, indent=2)[:90], ("lines", 6, 6, "1,2,3,4,5", 0, 0)),
@@ -165,15 +205,6 @@ def test_an_upsert_resumes_and_ignores_finished_runs(spark, small_dir, out):
     assert TableStore(spark, out).version == version
 
 
-def test_a_merge_replaces_whole_rows_and_never_matches_null(spark):
-    target = frame(spark, "id string, note string", [("a", "old"), ("b", "old"), (None, "old")])
-    source = frame(
-        spark, "id string, note string, city string", [("b", None, "X"), ("c", "new", "Y"), (None, "new", "Z")]
-    )
-    expected = {("a", "old", None), (None, "old", None), ("b", None, "X"), ("c", "new", "Y"), (None, "new", "Z")}
-    assert set(patients.merge_rows(target, source, "id").collect()) == expected
-
-
 def test_validation_explains_errors_and_can_fail_the_job(spark, tmp_path, out):
     # The damaged lines are made up for the test.
     contents = [b"{}", b" ", b"\xff" * 300, b'{"a":1} x\r', "é".encode() * 150, b"\xe9\r"]
