@@ -12,11 +12,10 @@ from chartloom.operators.joins import union_all
 from chartloom.sources.concurrency import run_together
 from chartloom.sources.extract import SCHEMAS
 from chartloom.sources.layout import DEFAULT_GRAIN, by_date
-from chartloom.sources.scratch import materialize
-from chartloom.sources.store import TableStore
+from chartloom.sources.store import TableStore, open_store
 
 # A null marker that never occurs keeps a quoted empty string apart from an empty field, which is null.
-_CSV_DIALECT = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "nullValue": "\x00"}
+_CSV_DIALECT = {"header": True, "enforceSchema": False, "escape": '"', "nullValue": "\x00"}
 
 
 @dataclass(frozen=True)
@@ -43,17 +42,18 @@ def csv_schema(table: str) -> StructType:
     )
 
 
-def _read_runs(spark: SparkSession, pattern: str, table: str, line_end: str) -> _Checked:
+def _read_runs(spark: SparkSession, pattern: str, table: str, line_end: str, multi_line: bool) -> _Checked:
     schema = csv_schema(table)
     scan = spark.read.csv(
         pattern.replace("{table}", table),
         StructType(schema.fields.copy()).add("unparsed", "string"),
         columnNameOfCorruptRecord="unparsed",
         lineSep=line_end,
+        multiLine=multi_line,
         recursiveFileLookup=True,
         **_CSV_DIALECT,
     )
-    parsed = materialize(scan.selectExpr("*", "_metadata.file_path AS file_path"))
+    parsed = open_store(spark, None, "csv").replace(table, scan.selectExpr("*", "_metadata.file_path AS file_path"))
     fits = " AND ".join(["unparsed IS NULL", *(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS[table])])
     rejects = parsed.where(f"NOT ({fits})").select(
         *cols(
@@ -66,12 +66,15 @@ def _read_runs(spark: SparkSession, pattern: str, table: str, line_end: str) ->
     return _Checked(parsed.where(fits).select(schema.names), rejects)
 
 
-def load_runs(store: TableStore, pattern: str, line_end: str = "\n", grain: str = DEFAULT_GRAIN) -> None:
+def load_runs(
+    store: TableStore, pattern: str, line_end: str = "\n", grain: str = DEFAULT_GRAIN, multi_line: bool = True
+) -> None:
     """Replace the warehouse by the content of all runs. Rows that do not fit go to `quarantine`.
 
-    `pattern` is a glob for a table's files or folders in all runs, with `{table}` for its name.
+    `pattern` is a glob for a table's files or folders in all runs, with `{table}` for its name. If values may
+    hold line breaks, as `multi_line` says, one task reads each file; otherwise large files are split.
     """
-    reads = [partial(_read_runs, store.spark, pattern, table, line_end) for table in REQUIRED_COLUMNS]
+    reads = [partial(_read_runs, store.spark, pattern, table, line_end, multi_line) for table in REQUIRED_COLUMNS]
     sources = patients, encounters, observations, entries = run_together(store.spark, reads)
     clustering = ["patient_id", "code"]
     with store.commit() as commit:
@@ -79,12 +82,12 @@ def load_runs(store: TableStore, pattern: str, line_end: str = "\n", grain: str
         commit.replace("encounters", by_date(encounters.rows, "start_ts", grain, clustering))
         for name, rows in (("observations", observations.rows), ("observations_lab", observations.rows.where(IS_LAB))):
             commit.replace(name, by_date(rows, "observed_at", grain, clustering))
-        commit.replace("entries", by_date(entries.rows, "start_ts", grain, clustering, within=["kind"]))
+        commit.replace("entries", by_date(entries.rows, "start_ts", grain, ["kind", *clustering]))
         commit.replace("quarantine", union_all([source.rejects for source in sources]).hint("rebalance"))
 
 
 def warehouse_table(store: TableStore, name: str) -> DataFrame:
-    """A loaded table by name. Each entry kind, such as `condition`, is a table in a folder of `entries`."""
+    """A loaded table by name. Each entry kind, such as `condition`, is a range within each date of `entries`."""
     return store.read(name) if store.has(name) else _of_kind(store.read("entries"), name)
 
 

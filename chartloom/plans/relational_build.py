@@ -1,13 +1,17 @@
 """From staged resources to the full set of relational tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from chartloom.flatten.tables import FLAT_TABLES
+from chartloom.flatten.tables import FLAT_TABLES, FlatTable
 from chartloom.functions.sql import cols, literal
 from chartloom.ingest.resources import current_by_type
 from chartloom.operators.joins import union_all
+from chartloom.sources.concurrency import run_together
 from chartloom.sources.layout import DEFAULT_GRAIN, by_date
-from chartloom.sources.store import TableStore
+from chartloom.sources.scratch import materialize
+from chartloom.sources.store import Output, TableStore
 
 FLATTENED_TYPES = sorted({kind for table in FLAT_TABLES.values() for kind in table.types})
 
@@ -15,10 +19,15 @@ FLATTENED_TYPES = sorted({kind for table in FLAT_TABLES.values() for kind in tab
 def build_tables(store: TableStore, versions: DataFrame, grain: str = DEFAULT_GRAIN) -> None:
     """Replace all flat tables, in one commit, from `resource_versions`. Dated ones are partitioned by `grain`."""
     current = current_by_type(versions, FLATTENED_TYPES)
+
+    def laid_out(table: FlatTable) -> Output | DataFrame:
+        rows = table.build(current)
+        return by_date(materialize(rows), table.dated_by, grain, ["patient_id"]) if table.dated_by else rows
+
+    outputs = run_together(store.spark, [partial(laid_out, table) for table in FLAT_TABLES.values()])
     with store.commit() as commit:
-        for name, table in FLAT_TABLES.items():
-            rows = table.build(current)
-            commit.replace(name, by_date(rows, table.dated_by, grain, ["patient_id"]) if table.dated_by else rows)
+        for name, output in zip(FLAT_TABLES, outputs):
+            commit.replace(name, output)
 
 
 def integrity_report(store: TableStore) -> DataFrame:

@@ -21,12 +21,18 @@ def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[st
     return Output(arranged, partition_by)
 
 
-def by_date(rows: DataFrame, time: str, grain: str, sort_by: Sequence[str], within: Sequence[str] = ()) -> Output:
-    """Partition on `partition_<grain>`, the first date of the day, month or year of `time`, below `within`."""
+def by_date(rows: DataFrame, time: str, grain: str, cluster_by: Sequence[str]) -> Output:
+    """Partition on `partition_<grain>`, the first date of the day, month or year of the column `time`.
+
+    The files of a partition hold consecutive ranges of `cluster_by`, so a filter on its first column skips all but
+    one or two of them. A patient too large for one file goes on in the next, by code and then by time. Spark samples
+    the rows to choose the ranges, so rows that are costly to compute should be stored first.
+    """
     if grain not in GRAINS:
         raise ValueError(f"the grain must be one of {', '.join(GRAINS)}, not {grain!r}")
-    dated = rows.selectExpr("*", f"date(date_trunc('{grain}', {time})) AS partition_{grain}")
-    return clustered(dated, [*within, f"partition_{grain}"], sort_by)
+    order = [f"partition_{grain}", *cluster_by, time]
+    dated = rows.selectExpr("*", f"date(date_trunc('{grain}', {time})) AS {order[0]}")
+    return Output(dated.repartitionByRange(*order).sortWithinPartitions(*order), order[:1])
 
 
 def text_lines(rows: DataFrame, line: str, partition_by: Sequence[str] = ()) -> Output:
@@ -40,6 +46,16 @@ def text_shards(rows: DataFrame, line: str, shard: Sequence[str], order: Sequenc
     return replace(in_order, writer_options={"maxRecordsPerFile": "0"})
 
 
+def json_files(lines: DataFrame, folder: Sequence[str], order: Sequence[str]) -> Output:
+    """One file `*.json` per `folder`, from each `line` of JSON text in order. A folder must lie in one task.
+
+    Only the CSV writer can choose the ending of its files. It is given signs that JSON never holds, so adds none.
+    """
+    as_written = {"sep": "\x01", "quote": "\x02", "escape": "\x02", "extension": "json"}
+    in_order = lines.sortWithinPartitions(*folder, *order).selectExpr("line AS value", *folder)
+    return Output(in_order, folder, "csv", as_written, {"maxRecordsPerFile": "0", "compression": "none"})
+
+
 def joined_lines(pieces: DataFrame, keys: Sequence[str], order: Sequence[str], opens: str) -> Output:
     """NDJSON with one line per key, from the `text` of its pieces, which must be cut between JSON tokens.
 

@@ -1,15 +1,18 @@
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from chartloom import TableStore
+from chartloom import TableStore, configure
 from chartloom.sources.files import list_files, read_bundle_files, read_lines, read_ndjson_lines
 from chartloom.sources.layout import by_date
 from chartloom.sources.scratch import shared_folder
 from chartloom.sources.store import Output
 from tests.support.tables import assert_same_rows, stored
+from tests.support.task_log import logged_tasks
 
 
 def ids(spark, out, table="numbers") -> list[int]:
@@ -91,6 +94,35 @@ def test_a_date_partition_is_named_for_its_grain(spark, grain, first):
     assert output.partition_by == [f"partition_{grain}"] and str(output.rows.first()[-1]) == first
 
 
+def test_the_files_of_a_month_hold_disjoint_ranges_even_of_a_hot_patient(spark, tmp_path, out):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", 24)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    readings = session.range(60_000).selectExpr(
+        "IF(id % 3 = 0, 'p500', concat('p', id % 997)) AS patient_id",
+        "'pulse' AS code",
+        "timestamp_seconds(id * 84) AS at",
+    )
+    table = TableStore(session, out).replace("readings", by_date(readings, "at", "month", ["patient_id", "code"]))
+    for month in Path(out).glob("readings/*/partition_month=*"):
+        files = [[tuple(row.values()) for row in pq.ParquetFile(file).read().to_pylist()] for file in month.glob("p*")]
+        assert len(files) > 10 and all(rows == sorted(rows) and len(rows) < 6000 for rows in files)
+        assert all(earlier[-1] < later[0] for earlier, later in pairwise(sorted(files)))
+    with logged_tasks(session, tmp_path / "log") as log:
+        assert len(table.where("patient_id = 'p77'").collect()) == 41
+    assert log.scanned < 10_000
+
+
+def test_the_folders_of_one_run_are_listed_by_many_tasks(spark, tmp_path):
+    paths = [f"run/fhir/{number}/deeper/a.json" for number in range(60)]
+    for path in paths:
+        (tmp_path / "in" / path).parent.mkdir(parents=True)
+        (tmp_path / "in" / path).touch()
+    with logged_tasks(spark, tmp_path / "log") as log:
+        assert sorted(file.file_path for file in list_files(spark, str(tmp_path / "in")).collect()) == sorted(paths)
+    assert log.largest_share(len(paths)) < 0.5
+
+
 @pytest.mark.parametrize("block_bytes", [1, 200])
 def test_lines_are_numbered_across_file_splits(spark, tmp_path, block_bytes):
     # The invalid bytes and stray carriage returns are made up for the test.
