@@ -8,11 +8,11 @@ from chartloom.sources.extract import Extract
 from chartloom.sources.scratch import materialize
 
 
-def _flatten(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+def _flatten(name: str, spark: SparkSession, data_dir: str, **options: bool) -> DataFrame:
     """Build a table with a single scan of staging, even if it joins several resource types."""
     table = (FLAT_TABLES | ACTIVITY_TABLES)[name]
     current = current_lines(staged_versions(Extract(spark, data_dir).ndjson_lines, table.types))
-    return table.build(materialize(current) if len(table.inputs) > 1 else current)
+    return table.build(materialize(current) if len(table.inputs) > 1 else current, **options)
 
 
 def flatten_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,9 @@ def flatten_interval_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flatten("interval_entries", spark, data_dir)
 
 
-def flatten_point_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_point_entries(spark: SparkSession, data_dir: str, read_extensions: bool = False) -> DataFrame:
     """Flatten current immunizations, devices and supply deliveries into coded rows."""
-    return _flatten("point_entries", spark, data_dir)
+    return _flatten("point_entries", spark, data_dir, read_extensions=read_extensions)
 
 
 def flatten_allergies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,13 +207,22 @@ def interval_entries(resources: DataFrame, conditions: DataFrame) -> DataFrame:
     return _with_reason(entries, conditions, "resource_id")
 
 
-def point_entries(resources: DataFrame) -> DataFrame:
-    """Immunizations, Devices and SupplyDeliveries as coded rows."""
-    concept, visit, occurrence = Fhir("concept"), Fhir("visit"), Fhir("occurrence")
+def point_entries(resources: DataFrame, read_extensions: bool = False) -> DataFrame:
+    """Immunizations, Devices and SupplyDeliveries as coded rows.
+
+    With `read_extensions`, a missing encounter or time is sought in the extensions that our own exports use.
+    """
+    concept, visit, time = Fhir("concept"), RESOURCE.bare_id("encounter"), RESOURCE.instant("occurrenceDateTime")
+    if read_extensions:
+        resources = evaluate_once(
+            resources,
+            visit=_extension(RESOURCE, ENCOUNTER_EXTENSION).value(),
+            occurrence=_extension(RESOURCE, OCCURRENCE_EXTENSION).value(),
+        )
+        visit = f"coalesce({visit}, {Fhir('visit').bare_id('valueReference')})"
+        time = f"coalesce({time}, {Fhir('occurrence').instant('valueDateTime')})"
     coded = evaluate_once(
         resources,
-        visit=_extension(RESOURCE, ENCOUNTER_EXTENSION).value(),
-        occurrence=_extension(RESOURCE, OCCURRENCE_EXTENSION).value(),
         concept=_by_type(
             Immunization=RESOURCE.value("vaccineCode"),
             Device=RESOURCE.value("type"),
@@ -225,8 +234,8 @@ def point_entries(resources: DataFrame) -> DataFrame:
         "resource_id",
         *cols(
             patient_id=RESOURCE.bare_id("patient"),
-            encounter_id=f"coalesce({RESOURCE.bare_id('encounter')}, {visit.bare_id('valueReference')})",
-            occurred_at=f"coalesce({RESOURCE.instant('occurrenceDateTime')}, {occurrence.instant('valueDateTime')})",
+            encounter_id=visit,
+            occurred_at=time,
             code=concept.code(),
             description=concept.display(),
             udi=RESOURCE.text("udiCarrier[0].carrierHRF"),
@@ -396,9 +405,10 @@ class FlatTable:
     def types(self) -> list[str]:
         return sorted({kind for group in self.inputs for kind in group})
 
-    def build(self, current: DataFrame) -> DataFrame:
+    def build(self, current: DataFrame, **options: bool) -> DataFrame:
         """The table, from `current_lines` that include its `types`. They are read once per argument."""
-        return self.function(*(parse_lines(current.where(one_of("resource_type", group))) for group in self.inputs))
+        arguments = (parse_lines(current.where(one_of("resource_type", group))) for group in self.inputs)
+        return self.function(*arguments, **options)
 
 
 FLAT_TABLES = {
