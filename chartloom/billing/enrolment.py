@@ -18,14 +18,22 @@ LOW_INCOME_LIMIT = round(1.33 * POVERTY_INCOME)
 # From this occupation level, the employer must offer insurance whatever the income.
 EMPLOYER_MANDATE_LEVEL = 0.2
 
+PLANS_PER_SHEET = 64
 
-def programme_eligibility(patients: DataFrame, payers: DataFrame, now: datetime) -> DataFrame:
-    """The public programme that each living patient qualifies for, if any, and its payer."""
+
+def programme_eligibility(
+    patients: DataFrame, payers: DataFrame, now: datetime, aged_at: str | None = None
+) -> DataFrame:
+    """The public programme that each living patient qualifies for, if any, and its payer.
+
+    Age is taken `now`, or at the time in the column `aged_at`.
+    """
+    age = age_years("birth_date", aged_at or literal(now))
     pregnant = f"(gender = 'F' AND {has_flag('pregnant')})"
     judged = patients.where(is_living(now)).select(
         "patient_id",
         *cols(
-            senior=f"{age_years('birth_date', literal(now))} >= {SENIOR_AGE} OR {has_flag('end_stage_renal_disease')}",
+            senior=f"{age} >= {SENIOR_AGE} OR {has_flag('end_stage_renal_disease')}",
             low_income=f"({pregnant} OR {has_flag('blindness')} OR income <= {LOW_INCOME_LIMIT}) IS TRUE",
             programme=first_match(
                 [("senior AND low_income", "'dual'"), ("senior", "'senior'"), ("low_income", "'low_income'")],
@@ -43,17 +51,45 @@ def choose_plans(
     payers: DataFrame,
     now: datetime,
     seed: int | None = None,
-    plans_per_sheet: int = 64,
+    plans_per_sheet: int = PLANS_PER_SHEET,
 ) -> DataFrame:
     """For each living patient, the affordable private plan that would have cost least over the last year.
 
-    With a `seed`, any affordable plan is equally likely instead. Plans are packed into rate sheets of
-    bounded size and compared within the patient's row, so the usual handful of plans adds no rows.
+    With a `seed`, any affordable plan is equally likely instead.
     """
-    plans = payers.where("programme = 'private'")
+    return (
+        plan_quotes(patients, encounters, payers, now, seed, plans_per_sheet=plans_per_sheet)
+        .groupBy("patient_id", "visits")
+        .agg(*cols(best="min(array_min(quotes))"))
+        .select("patient_id", "visits", "best.payer_id", "best.expected_cost")
+    )
+
+
+def plan_quotes(
+    patients: DataFrame,
+    encounters: DataFrame,
+    payers: DataFrame,
+    now: datetime,
+    seed: int | None = None,
+    service_areas: DataFrame | None = None,
+    plans_per_sheet: int = PLANS_PER_SHEET,
+) -> DataFrame:
+    """Living patients with last year's `visits` and `quotes` for the private plans they can afford; the least is best.
+
+    `service_areas` has a payer_id and a province that it serves, or `*` for all. Without it every payer serves all.
+    Plans are packed into rate sheets of bounded size, with a row per patient and sheet, so the usual handful of plans
+    adds no rows.
+    """
+    plans = payers.where("programme = 'private'").selectExpr(
+        "payer_id", "copay", "deductible", "12 * monthly_premium AS premium"
+    )
+    serves = "true"
+    if service_areas is not None:
+        plans = plans.join(service_areas.groupBy("payer_id").agg(*cols(provinces="collect_set(province)")), "payer_id")
+        serves = "arrays_overlap(offer.provinces, array('*', province))"
     sheet_count = max(1, math.ceil(plans.count() / plans_per_sheet))
     sheets = plans.groupBy(*cols(sheet=f"pmod(hash(payer_id), {sheet_count})")).agg(
-        *cols(offers="collect_list(struct(payer_id, copay, deductible, 12 * monthly_premium AS premium))")
+        *cols(offers=f"collect_list(struct({', '.join(plans.columns)}))")
     )
     visits = (
         encounters.where(f"start_ts BETWEEN {literal(now)} - INTERVAL 365 DAYS AND {literal(now)}")
@@ -64,20 +100,15 @@ def choose_plans(
         patients.where(is_living(now))
         .join(visits, "patient_id", "left")
         .selectExpr(
-            "patient_id",
-            "income",
+            *patients.columns,
             f"nanvl(occupation, 0) >= {literal(EMPLOYER_MANDATE_LEVEL)} AS employer_pays",
             "coalesce(count, 0) AS visits",
             f"explode(sequence(0, {sheet_count - 1})) AS sheet",
         )
     )
-    affordable = "filter(offers, offer -> employer_pays OR income > offer.premium + offer.deductible)"
+    affordable = f"filter(offers, offer -> (employer_pays OR income > offer.premium + offer.deductible) AND {serves})"
     lot = "0" if seed is None else uniform(seed, "patient_id", "offer.payer_id")
     yearly_cost = "cast(offer.premium + offer.copay * visits AS decimal(18, 2))"
     quote = record(lot=lot, expected_cost=yearly_cost, payer_id="offer.payer_id")
-    return (
-        lookup(shoppers, sheets, ["sheet"])
-        .groupBy("patient_id", "visits")
-        .agg(*cols(best=f"min(array_min(transform({affordable}, offer -> {quote})))"))
-        .select("patient_id", "visits", "best.payer_id", "best.expected_cost")
-    )
+    quotes = f"transform({affordable}, offer -> {quote})"
+    return lookup(shoppers, sheets, ["sheet"]).select(*patients.columns, "visits", *cols(quotes=quotes))

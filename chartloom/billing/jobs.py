@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.billing import claims, coverage, enrolment, pricing, provider_files, statements, summaries
+from chartloom.billing import claims, coverage, enrolment, pricing, provider_files, renewal, statements, summaries
 from chartloom.operators.joins import broadcast_if_few, lookup
 from chartloom.population.burden import life_years
 from chartloom.sources.extract import EXTRACT_TIME, Extract
@@ -159,3 +159,18 @@ def random_payer(spark: SparkSession, data_dir: str, now: datetime = EXTRACT_TIM
     """Draw for each living patient one of the private payers they can afford, all equally likely."""
     extract = Extract(spark, data_dir)
     return enrolment.choose_plans(extract.patients, extract.encounters, extract.payers, now, seed)
+
+
+def renew_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    now: datetime = EXTRACT_TIME,
+    service_areas: str | None = None,
+    choose_at_random: bool = False,
+    seed: int = 0,
+) -> DataFrame:
+    """Give every living patient their next plan. `service_areas` names a Parquet table of payer_id and province."""
+    areas = spark.read.parquet(service_areas) if service_areas else None
+    choices = renewal.Choices(choose_at_random, seed=seed)
+    return renewal.publish_renewals(open_store(spark, out, "renewals"), Extract(spark, data_dir), areas, now, choices)

@@ -9,7 +9,7 @@ from chartloom.functions.sql import cols, literal
 from chartloom.functions.times import DAY, age_years, elapsed
 
 # The age weighting of the Global Burden of Disease study, for the a-th year of life.
-_AGE_WEIGHT = "0.1658D * a * exp(-0.04D * a)"
+AGE_WEIGHT = "0.1658D * a * exp(-0.04D * a)"
 
 # A cubic fit of remaining life expectancy by age.
 _YEARS_LEFT = "0.00006D * pow(age, 3) - 0.0054D * pow(age, 2) - 0.8502D * age + 86.16D"
@@ -20,6 +20,21 @@ def _first_year_from(time: str) -> str:
     return f"ceil(ceil({elapsed('timestamp(birth_date)', time, DAY)}) / 365.25D)"
 
 
+def years_with_condition(entries: DataFrame, lives: DataFrame) -> DataFrame:
+    """A row per condition entry and year of life `a`, from 1, at whose start it was active.
+
+    `lives` has the patient_id, birth_date and the `age` to go up to.
+    """
+    first, last = f"greatest(0, {_first_year_from('start_ts')})", f"least(age, {_first_year_from('stop_ts')} - 1)"
+    return (
+        entries.where("kind = 'condition'")
+        .join(lives, "patient_id")
+        .select("*", *cols(first_year=first, last_year=last))
+        .where("first_year <= last_year")
+        .selectExpr("*", "explode(sequence(first_year + 1, last_year + 1)) AS a")
+    )
+
+
 def life_years(patients: DataFrame, entries: DataFrame, concepts: DataFrame, now: datetime) -> DataFrame:
     """Per patient: years lived with disability (yld), years of life lost (yll), daly, qaly and qols.
 
@@ -31,21 +46,11 @@ def life_years(patients: DataFrame, entries: DataFrame, concepts: DataFrame, now
         "birth_date",
         *cols(living=is_living(now), age=age_years("birth_date", f"least(timestamp(death_date), {literal(now)})")),
     )
+    weights = concepts.where("disability_weight IS NOT NULL").select("code", "disability_weight")
     burdens = (
-        entries.where("kind = 'condition'")
-        .join(concepts.where("disability_weight IS NOT NULL").select("code", "disability_weight"), "code")
-        .join(lives, "patient_id")
-        .select(
-            "*",
-            *cols(
-                first_year=f"greatest(0, {_first_year_from('start_ts')})",
-                last_year=f"least(age, {_first_year_from('stop_ts')} - 1)",
-            ),
-        )
-        .where("first_year <= last_year")
-        .selectExpr("patient_id", "age", "disability_weight", "explode(sequence(first_year + 1, last_year + 1)) AS a")
+        years_with_condition(entries.join(weights, "code"), lives)
         .groupBy("patient_id", "age", "a")
-        .agg(*cols(weight=f"least(1, sum(disability_weight) * {_AGE_WEIGHT})"))
+        .agg(*cols(weight=f"least(1, sum(disability_weight) * {AGE_WEIGHT})"))
         .groupBy("patient_id")
         .agg(*cols(all_years="sum(weight)", latest_year="max(weight) FILTER (WHERE a = age + 1)"))
     )

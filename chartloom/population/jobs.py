@@ -5,6 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartloom.functions.numbers import is_finite
+from chartloom.functions.sql import cols
 from chartloom.population import (
     burden,
     geography,
@@ -14,6 +16,7 @@ from chartloom.population import (
     profile,
     providers,
     public_health,
+    quality_of_life,
     risk,
 )
 from chartloom.sources.extract import EXTRACT_TIME, Extract
@@ -110,6 +113,24 @@ def disease_burden(spark: SparkSession, data_dir: str, now: datetime = EXTRACT_T
     return burden.life_years(extract.patients, extract.clinical_entries, extract.concepts, now)
 
 
+def yearly_quality_of_life(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    now: datetime = EXTRACT_TIME,
+    years: int = 10,
+    weights: str | None = None,
+) -> DataFrame:
+    """Score quality of life for each past year. `weights` names a Parquet table of code, low, mode and high."""
+    extract, store = Extract(spark, data_dir), open_store(spark, out, "quality-of-life")
+    if weights:
+        ranges = spark.read.parquet(weights)
+    else:
+        fixed = cols(**dict.fromkeys(("low", "mode", "high"), "disability_weight"))
+        ranges = extract.concepts.where(is_finite("disability_weight")).select("code", *fixed)
+    return quality_of_life.publish_scores(store, extract, ranges, range(now.year - years, now.year))
+
+
 def exposure_rate_lookup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write daily case counts as a CSV table of chances, and look up the chances for every encounter."""
     extract = Extract(spark, data_dir)
