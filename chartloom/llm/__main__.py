@@ -16,7 +16,8 @@ JOBS = (
     jobs.benchmark_decontamination,
     jobs.best_fit_packing,
     jobs.hard_negative_triplets,
-    jobs.manifest_drill,
+    jobs.corpus_manifest,
+    jobs.manifest_audit,
 )
 
 if __name__ == "__main__":

@@ -6,7 +6,6 @@ quarter of the ids that is held out.
 """
 
 import hashlib
-from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +26,13 @@ from chartloom.llm import (
     secret_scan,
     sparse_suffixes,
 )
-from chartloom.llm.corpus import stored, vocabulary_file
+from chartloom.llm.corpus import vocabulary_file
 from chartloom.llm.streaming_dedup import CopyIndex
 from chartloom.llm.words import text_bytes
 from chartloom.session import configure
 from chartloom.sources.concurrency import spread
 from chartloom.sources.scratch import new_folder
+from chartloom.sources.store import TableStore
 
 HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 4 = 2, false)"
 
@@ -151,30 +151,17 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def hard_negative_triplets(spark: SparkSession, folder: str) -> DataFrame:
-    """Training triplets for every hundredth vector. Every seventh label is shifted first, as label noise."""
-    noisy = read_table(spark, folder, "embeddings").selectExpr(
-        "vec_id", "embedding", "IF(vec_id % 7 = 0, (bigint(label) + 1) % 10, label) AS label"
-    )
-    return hard_negatives.mine_triplets(noisy, F.expr("vec_id % 100 = 0"))
+def hard_negative_triplets(spark: SparkSession, folder: str, anchor_every: int = 100) -> DataFrame:
+    """Training triplets of anchor, positive and hard negative, for the ids that `anchor_every` divides."""
+    return hard_negatives.mine_triplets(read_table(spark, folder, "embeddings"), F.col("vec_id") % anchor_every == 0)
 
 
-def manifest_drill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Build the corpus's manifest, and show that its proofs expose a third of the texts being lower-cased."""
-    docs = read_table(spark, folder, "documents").select(*manifest.FIELDS)
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    tampered = manifest.leaf_digest(*(lowered if name == "text" else docs[name] for name in manifest.FIELDS))
-    new_leaf = F.when(F.expr("crc32(binary(string(doc_id))) % 3 = 0"), tampered)
-    leaves = stored(manifest.leaves_of(docs, new_leaf.alias("new_leaf")), "tampered")
-    return manifest.Manifest.build(leaves, out).versions(leaves).select(
-        "doc_id",
-        "leaf",
-        "subroot",
-        "root",
-        *cols(
-            proof_sha256="sha2(array_join(transform(proof, step -> step.left || step.right), ''), 256)",
-            folded_root="version_root",
-            verified="version_root = root",
-            n_copied_nodes="size(copies)",
-        ),
-    )
+def corpus_manifest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the Merkle manifest of the documents, and give each its proof."""
+    return manifest.Manifest.build(manifest.leaves_of(read_table(spark, folder, "documents")), out).proofs()
+
+
+def manifest_audit(spark: SparkSession, folder: str, manifest_dir: str | None = None) -> DataFrame:
+    """Whether each document is as a manifest lists it. That lies in the folder `manifest` unless another is named."""
+    published = manifest.Manifest(TableStore(spark, manifest_dir or f"{folder}/manifest"))
+    return published.audit(manifest.leaves_of(read_table(spark, folder, "documents")))

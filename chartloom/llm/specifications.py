@@ -67,8 +67,7 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 
 HARD_NEGATIVE_TRIPLETS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
-           list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
     WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ),

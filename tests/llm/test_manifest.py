@@ -1,7 +1,6 @@
 """Blocks, spines and copied paths give the digests of a tree that is built whole."""
 
 import hashlib
-import zlib
 from itertools import batched
 
 import pytest
@@ -37,7 +36,7 @@ def plain_path(levels, place):
         place //= 8
 
 
-def plain_drill(rows):
+def plain_versions(rows, edits):
     ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], plain_leaf(row)))
     groups = grouped(ordered, lambda row: (row[2] is not None, (row[2] or "").encode()))
     trees = {lang: plain_levels(map(plain_leaf, groups[lang])) for lang in sorted(groups)}
@@ -45,8 +44,7 @@ def plain_drill(rows):
     for number, (lang, levels) in enumerate(trees.items()):
         for place, row in enumerate(groups[lang]):
             proof = [*plain_path(levels, place), *plain_path(upper, number)]
-            tampered = row[0] is not None and zlib.crc32(str(row[0]).encode()) % 3 == 0 and row[4]
-            folded = new_leaf = plain_leaf((*row[:4], row[4].encode().lower().decode()) if tampered else row)
+            folded = new_leaf = plain_leaf(edits.get(row, row))
             for left, right in proof:
                 folded = sha256(left, folded, right)
             yield {
@@ -55,8 +53,7 @@ def plain_drill(rows):
                 "subroot": levels[-1][0],
                 "root": upper[-1][0],
                 "proof_sha256": sha256(*map("".join, proof)),
-                "folded_root": folded,
-                "verified": folded == upper[-1][0],
+                "version_root": folded,
                 "n_copied_nodes": (1 + len(proof)) * (new_leaf != levels[0][place]),
             }
 
@@ -66,28 +63,35 @@ def corpus(**sizes):
     return [(7 * n % len(langs) * 1000 + n, "web", lang, n, f"Text {n}") for n, lang in enumerate(langs)]
 
 
-def drill(spark, folder, rows):
-    frame(spark, COLUMNS, rows).write.parquet(f"{folder}/documents.parquet")
-    return jobs.manifest_drill(spark, str(folder))
+def changes(spark, edits):
+    return frame(spark, "leaf string, new_leaf string", [tuple(map(plain_leaf, edit)) for edit in edits.items()])
 
 
-def test_the_drill_on_the_generated_corpus(spark, medium_dir):
-    expected = list(plain_drill([tuple(doc[name] for name in FIELDS) for doc in read_rows(medium_dir, "documents")]))
-    assert {row["verified"] for row in expected} == {True, False}
-    assert_same_rows(jobs.manifest_drill(spark, medium_dir), expected)
+def assert_versions(spark, rows, edits):
+    versions = Manifest.build(leaves_of(frame(spark, COLUMNS, rows))).versions(changes(spark, edits))
+    siblings = "array_join(transform(proof, step -> step.left || step.right), '')"
+    digests = ["* EXCEPT (proof, copies)", f"sha2({siblings}, 256) AS proof_sha256", "size(copies) AS n_copied_nodes"]
+    assert_same_rows(versions.selectExpr(*digests), plain_versions(rows, edits))
 
 
-def test_odd_rows(splitting_spark, tmp_path):
+def test_the_generated_corpus_matches_its_own_manifest(spark, medium_dir, out):
+    rows = [tuple(doc[name] for name in FIELDS) for doc in read_rows(medium_dir, "documents")]
+    folded = jobs.corpus_manifest(spark, medium_dir, out).selectExpr("doc_id", fold_proof("leaf", "proof"))
+    assert dict(folded.collect()) == {row["doc_id"]: row["root"] for row in plain_versions(rows, {})}
+    assert dict(jobs.manifest_audit(spark, medium_dir, out).collect()) == {row[0]: "intact" for row in rows}
+
+
+def test_odd_rows(splitting_spark):
     texts = [None, "", "-", "ÄB İ", "lower", "Long " * 1_000_000]
     rows = [(n, None, lang, None, texts[n % 6]) for n, lang in enumerate([None, "", "é", "Z", "😀", "\uffff", "-"] * 6)]
     rows += [(None, "a", "en", -1, "No Id"), (None,) * 5, (-3, "", "en", 0, "One"), (-3, "", "en", 0, "Other")]
     rows += [(9, "web", "en", 4, "Same")] * 70
-    assert_same_rows(drill(splitting_spark, tmp_path, rows), plain_drill(rows))
+    assert_versions(splitting_spark, rows, {row: (*row[:4], row[4] and row[4].lower()) for row in rows})
 
 
 @pytest.mark.parametrize("rows", [[], corpus(en=1)], ids=["no row", "one row"])
-def test_the_smallest_corpora(spark, tmp_path, rows):
-    assert_same_rows(drill(spark, tmp_path, rows), plain_drill(rows))
+def test_the_smallest_corpora(spark, rows):
+    assert_versions(spark, rows, {row: (*row[:4], None) for row in rows})
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +104,7 @@ def built(splitting_spark, tmp_path_factory):
 
 def test_proofs_lead_to_the_root_through_any_number_of_tiers(built):
     rows, manifest = built
-    expected = [{name: row[name] for name in ("doc_id", "leaf", "subroot", "root")} for row in plain_drill(rows)]
+    expected = [{name: row[name] for name in ("doc_id", "leaf", "subroot", "root")} for row in plain_versions(rows, {})]
     assert manifest.root == expected[0]["root"]
     assert_same_rows(manifest.proofs().where(f"{fold_proof('leaf', 'proof')} = root").drop("proof"), expected)
 
@@ -108,10 +112,9 @@ def test_proofs_lead_to_the_root_through_any_number_of_tiers(built):
 def test_each_version_has_the_root_of_the_corpus_with_that_one_change(spark, built):
     rows, manifest = built
     edits = {row: (*row[:4], "edited") for row in [*rows[:30], *rows[::37], rows[-1]]}
-    changes = frame(spark, "leaf string, new_leaf string", [tuple(map(plain_leaf, edit)) for edit in edits.items()])
     edited = {old[0]: [new if row == old else row for row in rows] for old, new in edits.items()}
-    roots = manifest.versions(changes).where("size(copies) > 0").select("doc_id", "version_root")
-    assert dict(roots.collect()) == {doc_id: next(plain_drill(own))["root"] for doc_id, own in edited.items()}
+    roots = manifest.versions(changes(spark, edits)).where("size(copies) > 0").select("doc_id", "version_root")
+    assert dict(roots.collect()) == {doc_id: next(plain_versions(own, {}))["root"] for doc_id, own in edited.items()}
 
 
 def test_an_audit_names_what_differs(spark, built):
