@@ -5,10 +5,11 @@ paragraphs and headings stand apart, list items get markers and indents, and tab
 """
 
 import re
+import textwrap
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, repeat
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,12 +17,10 @@ from pyspark.sql import DataFrame
 
 from chartloom.functions.sql import cols
 from chartloom.llm.corpus import Columns, map_batches
+from chartloom.llm.html_styles import Matches, Styles
 from chartloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, Tree
 from chartloom.llm.words import text_bytes
 
-# A wider cell is written whole and pushes the rest of its own row on, rather than padding every other row.
-MAX_PADDED_WIDTH = 120
-
 _NEVER_SHOWN = frozenset(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title"
     " video".split()
@@ -33,32 +32,38 @@ _INDENTED = frozenset({"blockquote", "dd"})
 _COLUMN_GAP = 2
 
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)")
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, wrap_cells_at: int | None = None) -> DataFrame:
     """Render a table of page_id and html. Returns per input row page_id, `title` and the visible `text`.
 
     Hidden are scripts and other unrendered elements, closed dialogs and details, the `hidden` attribute, and
-    `display: none` or `visibility: hidden`, set inline or by a page's rules for one tag, class or id.
+    `display: none` or `visibility: hidden`, set inline or by the page's style sheets, at any depth. A table's column
+    is as wide as its widest cell, unless cells are wrapped at `wrap_cells_at` characters.
 
     Null, empty or wholly hidden markup gives an empty text, and a page without a title a null one. Broken or
     cut-off markup gives what can be read. Every row is answered, also a repeated one or one without an id.
     Other columns are ignored, and an empty table gives no rows. There is no shuffle.
     """
     markup = pages.select(*cols(page_id="bigint(page_id)", html="string(html)"))
-    return map_batches(markup, _render_batch, "page_id bigint, title string, text string", text="html")
+    step = partial(_render_batch, wrap_cells_at=wrap_cells_at)
+    return map_batches(markup, step, "page_id bigint, title string, text string", text="html")
 
 
-def render(html: str) -> tuple[str | None, str]:
+def render(html: str, wrap_cells_at: int | None = None) -> tuple[str | None, str]:
     """The title and visible text of one page."""
     tree, canvas = Tree(html), _Canvas()
-    _Layout(tree.sheets).draw(tree.root, canvas, _Inherited())
+    unfinished = [_Layout(Styles(tree.sheets), wrap_cells_at).draw(tree.root, canvas, _Inherited())]
+    while unfinished:
+        if child := next(unfinished[-1], None):
+            unfinished.append(child)
+        else:
+            unfinished.pop()
     return tree.title, "\n".join(canvas.finish())
 
 
-def _render_batch(batch: pa.RecordBatch) -> Iterator[Columns]:
-    titles, texts = zip(*(render(html.decode(errors="replace")) for html in text_bytes(batch["html"])))
+def _render_batch(batch: pa.RecordBatch, wrap_cells_at: int | None) -> Iterator[Columns]:
+    titles, texts = zip(*(render(html.decode(errors="replace"), wrap_cells_at) for html in text_bytes(batch["html"])))
     yield {"page_id": batch["page_id"], "title": titles, "text": texts}
 
 
@@ -69,13 +74,27 @@ class _Cell(NamedTuple):
     align: str | None
 
 
+class _Markers:
+    """The bullets or numbers of a list's items."""
+
+    def __init__(self, first_number: int | None = None):
+        self.number = first_number
+
+    def of(self, item: Element) -> str:
+        if self.number is None:
+            return "* "
+        self.number = _number(item.attributes.get("value"), self.number) + 1
+        return f"{self.number - 1}. "
+
+
 class _Inherited(NamedTuple):
     """What an element takes over from those around it, including the list and table that it belongs to."""
 
     visible: bool = True
     preformatted: bool = False
-    markers: Iterator[str] | None = None
+    markers: _Markers | None = None
     rows: list[list[_Cell]] | None = None
+    matches: Matches = Matches()
 
 
 class _Canvas:
@@ -116,38 +135,17 @@ class _Canvas:
         return self.lines[filled[0] : filled[-1] + 1] if filled else []
 
 
-class _Layout:
-    """Draws elements, by their own styles and the top-level rules of the page's style sheets."""
-
-    def __init__(self, sheets: list[str]):
-        self.rules = defaultdict(dict)
-        for sheet in sheets:
-            depth, selectors = 0, ""
-            pieces = re.split(r"([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", sheet))
-            for text, brace in zip(pieces[::2], pieces[1::2]):
-                if depth == 0:
-                    selectors = text.rpartition(";")[2]
-                elif depth == 1 and brace == "}" and (declared := dict(_DECLARATION.findall(text.lower()))):
-                    for selector in selectors.split(","):
-                        self.rules[selector.strip()].update(declared)
-                depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-
-    def _style(self, element: Element) -> dict[str, str]:
-        tag, attributes = element.tag, element.attributes
-        hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
-        style = {"display": "none" if hidden else "block" if tag in _OWN_LINE else "inline"}
-        if self.rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-                style |= self.rules.get(selector, {}) | self.rules.get(tag + selector, {})
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
-
-    def draw(self, element: Element, canvas: _Canvas, outer: _Inherited) -> None:
+class _Layout(NamedTuple):
+    styles: Styles
+    wrap_cells_at: int | None
+
+    def draw(self, element: Element, canvas: _Canvas, outer: _Inherited) -> Iterator[Iterator]:
+        """Draw an element. It yields the drawing of each child for the caller to finish, so nothing recurses."""
         tag, attributes, children = element.tag, element.attributes, element.children
-        style = self._style(element)
-        if tag in _NEVER_SHOWN or style["display"] == "none":
+        style, matches = self.styles.of(element, outer.matches)
+        hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
+        display = style.get("display", "none" if hidden else "block" if tag in _OWN_LINE else "inline")
+        if tag in _NEVER_SHOWN or display == "none":
             return
         if tag == "br":
             canvas.end_line()
@@ -160,15 +158,17 @@ class _Layout:
         elif tag == "tr" and outer.rows is not None:
             outer.rows.append([])
 
-        inner = _inherit(element, style, outer)
-        is_block = not style["display"].startswith(("inline", "contents"))
+        inner = _inherit(element, style, matches, outer)
+        is_block = not display.startswith(("inline", "contents"))
         gap = tag in _SPACED and not (tag in LISTS and outer.markers)
+        is_indented = is_block and (tag == "li" or tag in _INDENTED)
         if is_block:
             canvas.end_block(gap)
-            canvas.indents.append(next(outer.markers or repeat("* ")) if tag == "li" else "  " * (tag in _INDENTED))
+        if is_indented:
+            canvas.indents.append((outer.markers or _Markers()).of(element) if tag == "li" else "  ")
         for child in children:
             if isinstance(child, Element):
-                self.draw(child, canvas, inner)
+                yield self.draw(child, canvas, inner)
             else:
                 canvas.write(child if inner.visible else " ", inner.preformatted)
         if tag == "table":
@@ -177,21 +177,25 @@ class _Layout:
             canvas.write("".join(f"{line}\n" for line in _table_lines(inner.rows)), preformatted=True)
         if is_block:
             canvas.end_block(gap)
+        if is_indented:
             canvas.indents.pop()
         if is_cell:
             spans = (max(_number(attributes.get(name), 1), 1) for name in ("colspan", "rowspan"))
-            outer.rows[-1].append(_Cell(canvas.finish(), *spans, style.get("text-align", attributes.get("align"))))
+            lines = [part for line in canvas.finish() for part in self._wrapped(line)]
+            outer.rows[-1].append(_Cell(lines, *spans, style.get("text-align", attributes.get("align"))))
+
+    def _wrapped(self, line: str) -> list[str]:
+        return textwrap.wrap(line, self.wrap_cells_at) if len(line) > (self.wrap_cells_at or len(line)) else [line]
 
 
-def _inherit(element: Element, style: dict[str, str], outer: _Inherited) -> _Inherited:
-    changes = {}
+def _inherit(element: Element, style: dict[str, str], matches: Matches, outer: _Inherited) -> _Inherited:
+    changes = {} if matches is outer.matches else {"matches": matches}
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         changes["visible"] = style["visibility"] == "visible"
     if "white-space" in style or element.tag in _PREFORMATTED:
         changes["preformatted"] = style.get("white-space", "pre").startswith("pre")
     if element.tag in LISTS:
-        numbers = count(_number(element.attributes.get("start"), 1))
-        changes["markers"] = (f"{number}. " for number in numbers) if element.tag == "ol" else repeat("* ")
+        changes["markers"] = _Markers(_number(element.attributes.get("start"), 1) if element.tag == "ol" else None)
     if element.tag == "table" or element.tag in CELLS:
         changes["rows"] = [] if element.tag == "table" else None
     return outer._replace(**changes) if changes else outer
@@ -223,7 +227,7 @@ def _table_lines(rows: list[list[_Cell]]) -> Iterator[str]:
 
     ending_at = defaultdict(list)
     for first, end, cell in (entry for row in placed for entry in row):
-        ending_at[end].append((first, min(max(map(_width, cell.lines), default=0), MAX_PADDED_WIDTH)))
+        ending_at[end].append((first, max(map(_width, cell.lines), default=0)))
     edges, edge = {0: 0}, 0
     for end in sorted(ending_at):
         needs = (edges[first] + width + _COLUMN_GAP * bool(width) for first, width in ending_at[end])

@@ -1,11 +1,10 @@
 """Building a page's element tree, with the tags that the HTML standard lets authors leave out."""
 
 import re
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
-
-# As in browsers, elements below this depth become siblings. No text is lost, and recursion stays bounded.
-MAX_DEPTH = 256
+from itertools import count
 
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 LISTS = frozenset({"ul", "ol", "menu", "dir"})
@@ -52,28 +51,66 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
-    """A tag, its attributes, and its children, which are elements and texts."""
+    """A tag, its attributes, and its children, which are elements and texts. Later elements have higher numbers."""
 
-    def __init__(self, tag: str, attributes: dict[str, str]):
-        self.tag, self.attributes = tag, attributes
+    def __init__(self, tag: str, attributes: dict[str, str], number: int = 0):
+        self.tag, self.attributes, self.number = tag, attributes, number
         self.children: list[Element | str] = []
 
 
+class _OpenElements:
+    """The elements that have not ended yet. They are stacked by tag too, so no step takes longer for their depth."""
+
+    def __init__(self, body: Element):
+        self._blocks, self._others = [body], [body]
+        self._by_tag = defaultdict(list)
+        self._numbers = count(1)
+
+    @property
+    def current(self) -> Element:
+        block, other = self._blocks[-1], self._others[-1]
+        return block if block.number > other.number else other
+
+    def add(self, tag: str, attributes: dict[str, str]) -> Element:
+        element = Element(tag, attributes, next(self._numbers))
+        self.current.children.append(element)
+        (self._blocks if tag in BLOCKS else self._others).append(element)
+        self._by_tag[tag].append(element)
+        return element
+
+    def innermost(self, tags: Iterable[str]) -> int:
+        """The number of the innermost open element among `tags`, or 0."""
+        return max([own[-1].number for tag in tags if (own := self._by_tag.get(tag))], default=0)
+
+    def close(self, tags: Iterable[str], stops: Iterable[str] = (), but_blocks: bool = False) -> bool:
+        """End the innermost of `tags` and all inside it, unless one of `stops` is open inside it."""
+        if not (number := self.innermost(tags)) or number < self.current.number and number < self.innermost(stops):
+            return False
+        for stack in [self._others] if but_blocks else [self._others, self._blocks]:
+            while stack[-1].number >= number:
+                self._by_tag[stack.pop().tag].pop()
+        return True
+
+
 class Tree:
-    """The `root` element of a page, its `title` and its style `sheets`. No input is an error."""
+    """The `root` element of a page, its `title` and its style `sheets`. No input is an error, and none too deep."""
 
     def __init__(self, html: str):
-        self.root, self.title, self.sheets = Element("body", {}), None, []
-        self._open = [self.root]
+        self.root, body, self.title, self.sheets = Element("html", {}), Element("body", {}), None, []
+        self.root.children.append(body)
+        self._open = _OpenElements(body)
         html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
         done = 0
         while markup := _MARKUP.search(html, done):
             self._add_text(html[done : markup.start()])
             done, (closing, name, attributes) = markup.end(), markup.groups("")
-            # What belongs in the head is invisible wherever it stands, so these three need no elements.
-            if (tag := name.lower()) in ("", "html", "head", "body"):
+            # What belongs in the head is invisible wherever it stands, so the head needs no element.
+            if (tag := name.lower()) in ("", "head"):
                 continue
-            if closing:
+            if tag in ("html", "body"):
+                outer = body if tag == "body" else self.root
+                outer.attributes = _attributes("" if closing else attributes) | outer.attributes
+            elif closing:
                 self._end(tag)
             elif self._start(tag, attributes) and tag in _RAW_TEXT:
                 end = re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE).search(html, done).start()
@@ -85,64 +122,47 @@ class Tree:
 
     def _add_text(self, text: str) -> None:
         if text:
-            self._open[-1].children.append(_decoded(text))
+            self._open.current.children.append(_decoded(text))
 
     def _add_raw_text(self, tag: str, text: str) -> None:
-        if tag == "style" and self._open[-1].attributes.get("media", "all") in ("all", "screen"):
+        if tag == "style" and self._open.current.attributes.get("media", "all") in ("all", "screen"):
             self.sheets.append(text)
-        elif tag == "title" and self.title is None and not self._inside({"svg"}):
+        elif tag == "title" and self.title is None and not self._open.innermost({"svg"}):
             self.title = " ".join(_decoded(text).split())
-        self._open[-1].children.append(_decoded(text).removeprefix("\n") if tag == "textarea" else text)
+        self._open.current.children.append(_decoded(text).removeprefix("\n") if tag == "textarea" else text)
 
     def _start(self, tag: str, attributes: str = "") -> bool:
         """Add an element, and say whether it is now open."""
-        if tag in _TABLE_PARTS and not self._inside({"table"}):
+        if tag in _TABLE_PARTS and not self._open.innermost({"table"}):
             self._start("table")
         if tag in BLOCKS:
-            self._close({"p"}, _SCOPES)
+            self._open.close({"p"}, _SCOPES)
         if tag in _IMPLIED_ENDS:
-            while self._close(*_IMPLIED_ENDS[tag]):
+            while self._open.close(*_IMPLIED_ENDS[tag]):
                 pass
-        if tag in CELLS and not self._depth_of({"tr"}, _TABLE_SCOPES):
+        if tag in CELLS and self._open.innermost({"tr"}) < self._open.innermost(_TABLE_SCOPES):
             self._start("tr")
-        del self._open[MAX_DEPTH:]
-        pairs = reversed(_ATTRIBUTE.findall(attributes))
-        element = Element(tag, {name.lower(): "".join(values) for name, *values in pairs})
-        self._open[-1].children.append(element)
-        self._open.append(element)
-        if tag in _VOID or attributes.endswith("/") and self._inside({"svg", "math"}):
-            self._open.pop()
-        return self._open[-1] is element
+        element = self._open.add(tag, _attributes(attributes))
+        if tag in _VOID or attributes.endswith("/") and self._open.innermost({"svg", "math"}):
+            self._open.close({tag})
+        return self._open.current is element
 
     def _end(self, tag: str) -> None:
         if tag == "br":
             self._start(tag)
         elif tag == "table" or tag in _TABLE_PARTS:
-            self._close({tag}, _TABLE_SCOPES)
+            self._open.close({tag}, _TABLE_SCOPES)
         elif tag in BLOCKS or tag in _SCOPES:
-            closed = self._close(HEADINGS if tag in HEADINGS else {tag}, () if tag == "template" else _SCOPES)
+            closed = self._open.close(HEADINGS if tag in HEADINGS else {tag}, () if tag == "template" else _SCOPES)
             if tag == "p" and not closed:
-                self._open[-1].children.append(Element(tag, {}))
-        elif depth := self._depth_of({tag}, _SCOPES):
+                self._open.current.children.append(Element(tag, {}))
+        else:
             # Blocks that were opened inside a misnested inline element stay open.
-            self._open[depth:] = [element for element in self._open[depth:] if element.tag in BLOCKS]
-
-    def _depth_of(self, tags: Container[str], stops: Container[str]) -> int:
-        """The depth of the innermost open element among `tags`, or 0 if one of `stops` comes first."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in stops:
-                break
-        return 0
-
-    def _inside(self, tags: Container[str]) -> bool:
-        return self._depth_of(tags, ()) > 0
-
-    def _close(self, tags: Container[str], stops: Container[str]) -> bool:
-        if depth := self._depth_of(tags, stops):
-            del self._open[depth:]
-        return depth > 0
+            self._open.close({tag}, _SCOPES, but_blocks=True)
+
+
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(text))}
 
 
 def _decoded(text: str) -> str:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from html import escape
+from typing import NamedTuple
 
 import pytest
 from hypothesis import given, settings
@@ -50,6 +51,20 @@ PAGES = {
         " span.row{display:block}</style>",
         "a\nb",
     ),
+    "hidden body": ("<body hidden><p>no", ""),
+    "body rule": ("<style>body.x {visibility:hidden} b {visibility:visible}</style><body class=x>no <b>a", "a"),
+    "selectors": (
+        "<style>.a .b, .a.c, ul > i, [data-x='1'], p:hover {display:none} @media screen {u {display:none}}</style>"
+        "<p class=a><b><b class=b>no</b></b>1<p class='c a'>no<p class='b c'>2<ul><i>no</i><b><i>3</ul>"
+        "<p data-x=1>no<p data-x=2>4<u>no",
+        "1\n\n2\n\n3\n\n4",
+    ),
+    "cascade": (
+        "<style>#k {display:block} .on {display:block} .off {display:none} .must {display:none !important}</style>"
+        "<p class='off on'>no<p class=off id=k>a<p class=must id=k style=display:block>no",
+        "a",
+    ),
+    "item values": ("<ol><li>a<li value=7>b<li>c</ol><ul><li value=3>d", "1. a\n7. b\n8. c\n\n* d"),
     "attributes": ("<a title='a > b' href=/x?y=1>link</a> <img alt='<p>'><svg><title/><text>t</text></svg>", "link t"),
     "misnested": ("<b>a<p>b</b>c</p>d</span></div>e", "a\n\nbc\n\nde"),
     "cut off": ("<html><head><title>T</title><p>text<a href='x", "text"),
@@ -61,6 +76,87 @@ def test_layout(html, text):
     assert render(html)[1] == text
 
 
+@pytest.mark.parametrize("opening", ["<font>", "<div><span>"])
+@pytest.mark.parametrize("name", ["hidden", "table", "lists", "selectors", "item values"])
+def test_depth_changes_nothing(opening, name):
+    html, text = PAGES[name]
+    assert render(opening * 5000 + html)[1] == text
+
+
+def test_very_deep_and_misnested_markup_takes_linear_time():
+    assert render("<b>" * 50_000 + "<div>" * 50_000 + "</b>" * 50_000 + "x")[1] == "x"
+
+
+def test_a_wide_cell_stays_aligned_or_is_wrapped():
+    html = f"<table><tr><td>{'word ' * 100}<td>a<tr><td>x<td>b</table>"
+    assert render(html)[1].split("\n") == ["word " * 100 + " a", "x".ljust(501) + "b"]
+    assert render(html, wrap_cells_at=10)[1].split("\n") == ["word word  a", *["word word"] * 49, "x          b"]
+
+
+class Box(NamedTuple):
+    tag: str
+    classes: set[str]
+    style: str
+    children: list
+
+
+KINDS, CLASSES = st.sampled_from(["div", "span"]), st.sets(st.sampled_from("xy"))
+DECLARATIONS = st.builds(
+    "{}{}".format,
+    st.sampled_from(["display:none", "display:block", "display:inline", "visibility:hidden", "visibility:visible"]),
+    st.sampled_from(["", "!important"]),
+)
+BOXES = st.recursive(
+    st.integers(0, 99),
+    lambda inner: st.builds(Box, KINDS, CLASSES, st.just("") | DECLARATIONS, st.lists(inner, min_size=1, max_size=3)),
+    max_leaves=15,
+)
+SELECTORS = st.lists(st.tuples(st.sampled_from(" >"), KINDS | st.just("*"), CLASSES), min_size=1, max_size=3)
+
+
+def plain_text(box, rules, path=(), visible=True):
+    """Visible words and line breaks, from trying every rule against each element's whole line of ancestors."""
+
+    def selects(selector, boxes):
+        *earlier, (joint, tag, classes) = selector
+        if not boxes or tag not in ("*", boxes[-1].tag) or not classes <= boxes[-1].classes:
+            return False
+        ends = [len(boxes) - 1] if joint == ">" else range(len(boxes))
+        return not earlier or any(selects(earlier, boxes[:end]) for end in ends)
+
+    if not isinstance(box, Box):
+        return f" {box} " * visible
+    path = (*path, box)
+    ranked = [
+        ("!" in text, 0, sum(len(step[2]) for step in selector), sum(step[1] != "*" for step in selector), order, text)
+        for order, (selector, text) in enumerate(rules)
+        if selects(selector, path)
+    ] + [("!" in box.style, 1, box.style)] * bool(box.style)
+    style = {"display": "block" if box.tag == "div" else "inline", "visibility": "visible" if visible else "hidden"}
+    style |= dict(rank[-1].removesuffix("!important").split(":") for rank in sorted(ranked))
+    inner = "".join(plain_text(child, rules, path, style["visibility"] == "visible") for child in box.children)
+    return {"none": "", "inline": inner, "block": f"\n{inner}\n"}[style["display"]]
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(BOXES, max_size=3), st.lists(st.tuples(SELECTORS, DECLARATIONS), max_size=5))
+def test_lines_and_visible_words_are_those_of_a_plain_renderer(boxes, rules):
+    def markup(box):
+        if not isinstance(box, Box):
+            return f" {box} "
+        inner = "".join(map(markup, box.children))
+        return f"<{box.tag} class='{' '.join(box.classes)}' style='{box.style}'>{inner}</{box.tag}>"
+
+    def written(selector):
+        return "".join(joint + ".".join([tag, *classes]) for joint, tag, classes in selector)[1:]
+
+    page = Box("html", set(), "", [Box("body", set(), "", boxes)])
+    sheet = "".join(f"{written(selector)} {{{text}}}" for selector, text in rules)
+    texts = render(f"<style>{sheet}</style>{markup(page)}")[1], plain_text(page, rules)
+    found, expected = ([line.split() for line in text.splitlines() if line.strip()] for text in texts)
+    assert found == expected
+
+
 TAGS = "p div ul ol li table tr td th tbody caption b a h1 h2 pre dl dd br select option body".split()
 MARKUP = st.sampled_from([*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<td rowspan=2>", "<td colspan=3>"])
 
