@@ -4,24 +4,31 @@ Each language has its own probability for every piece. The likelihood of a text
 cutting it into pieces, which the forward algorithm finds in linear time (Kudo, "Subword Regularization", 2018).
 No piece spans two words, so that sum is a product over words, and each distinct word is worked out once.
 Training is expectation maximisation as Spark jobs. The vocabulary itself is never changed.
+
+One more model, which favours no piece, stands for all that was never learned. Text in an unseen script, or random
+letters, is likelier under it than under any language, and so gets a low score.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from chartloom.functions.sql import cols, literal
-from chartloom.llm.arrays import numbered, owners, ranges, slabs
+from chartloom.llm.arrays import numbered, offsets, owners, ranges, slabs
 from chartloom.llm.corpus import LARGE_BATCH_BYTES, Columns, keyed, map_batches, stored, without
 from chartloom.llm.words import Words, find, folded
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 # The model goes to every task. With 32,000 pieces, this many languages take 64 MB.
 MAX_LANGUAGES = 500
@@ -29,9 +36,10 @@ MAX_LANGUAGES = 500
 _NON_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 0.01
-# Longer words are scored in parts of this many bytes. With a factor per byte, which is the same for all
-# segmentations and languages, a part's probability stays within the range of a double.
-_PART_BYTES, _FACTOR_PER_BYTE = 64, 1000.0
+# The odds, before reading it, that a text is in none of the learned languages.
+_UNLEARNED_ODDS = 0.01
+# A word's sums are rescaled after every so many bytes, which keeps them within the range of a double.
+_RESCALE_EVERY = 24
 # Bytes times languages in one lattice.
 _LATTICE_CELLS = 500_000
 
@@ -57,59 +65,67 @@ class PieceTrie:
 
 
 class Lattice:
-    """All segmentations of some words. Nodes lie between bytes, and each edge is a piece."""
+    """All segmentations of some words of any length. Nodes lie between bytes, and each edge is a piece.
+
+    Edges are ordered by how deep in their word they start. Those of one depth share no end, so they are one step.
+    """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
-        sizes = pc.binary_length(words).to_numpy() + 1
+        self.sizes = pc.binary_length(words).to_numpy() + 1
         data = np.frombuffer(b" " + b" ".join(words.to_pylist()), np.uint8)
-        depths = ranges(0, sizes) % _PART_BYTES
-        opens = np.flatnonzero(depths == 0)
-        self.part_sizes, self.part_words = np.diff(opens, append=len(data)), owners(sizes)[opens]
-        self.first_nodes = opens + np.arange(len(opens))
-        self.last_nodes = self.first_nodes + self.part_sizes
-        parts = owners(self.part_sizes)
-        room = self.part_sizes[parts] - depths
-
-        # The edges of one depth and length share no node, so each such step is one array operation.
-        steps = []
-        starts, states, length = np.arange(len(data)), np.full(len(data), -1), 1
+        depths, in_word = ranges(0, self.sizes), owners(self.sizes)
+        self.first_nodes = offsets(self.sizes + 1)[:-1]
+        self.last_nodes = self.first_nodes + self.sizes
+        room = self.sizes[in_word] - depths
+
+        edges, starts, states = [], np.arange(len(data)), np.full(len(data), -1)
         while len(starts):
-            states = find(states * 256 + data[starts + length - 1], trie.branches)
+            states = find(states * 256 + data[starts + len(edges)], trie.branches)
             found = np.flatnonzero((states >= 0) & (trie.piece_at[states] >= 0))
-            found = found[np.argsort(depths[starts[found]].astype(np.uint8), kind="stable")]
-            at, pieces = starts[found], trie.piece_at[states[found]]
-            cuts = np.cumsum(np.bincount(depths[at]))[:-1]
-            for depth, edges in enumerate(zip(np.split(at + parts[at], cuts), np.split(pieces, cuts))):
-                steps.append((depth, length, *edges))
-            going = (states >= 0) & (room[starts] > length)
-            starts, states, length = starts[going], states[going], length + 1
-        self.steps = [(nodes, nodes + length, pieces) for _, length, nodes, pieces in sorted(steps) if len(nodes)]
-        self.scale = _FACTOR_PER_BYTE ** np.minimum(trie.lengths, _PART_BYTES)
+            edges.append((starts[found], trie.piece_at[states[found]]))
+            going = (states >= 0) & (room[starts] > len(edges))
+            starts, states = starts[going], states[going]
+        self.reach, (at, pieces) = np.arange(len(edges)), map(np.concatenate, zip(*edges))
+        order = np.argsort(depths[at].astype(np.min_scalar_type(self.sizes.max())), kind="stable")
+        self.pieces, self.starts = pieces[order], (at + in_word[at])[order]
+        self.ends = self.starts + trie.lengths[self.pieces]
+        self.bounds = offsets(np.bincount(depths[at]))
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """Words by languages, from a table of pieces by languages."""
-        totals = self._forward(probabilities * self.scale[:, None])[self.last_nodes]
-        of_parts = np.log(totals) - np.log(_FACTOR_PER_BYTE) * self.part_sizes[:, None]
-        return np.add.reduceat(of_parts, np.flatnonzero(np.diff(self.part_words, prepend=-1)))
+        sums, rescalings = self._forward(probabilities)
+        totals = np.log(sums[self.last_nodes])
+        for words, _, peaks in rescalings.values():
+            totals[words] += np.log(peaks[:, 0])
+        return totals
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often one language uses each piece in these words, averaged over all segmentations."""
-        weights = probabilities * self.scale
-        forward = self._forward(weights)
-        backward, counts = np.zeros_like(forward), np.zeros_like(weights)
-        backward[self.last_nodes] = word_counts[self.part_words] / forward[self.last_nodes]
-        for starts, ends, pieces in reversed(self.steps):
-            flow = weights[pieces] * backward[ends]
-            backward[starts] += flow
-            np.add.at(counts, pieces, forward[starts] * flow)
-        return counts
-
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        sums = np.zeros((self.last_nodes[-1] + 1, *weights.shape[1:]))
-        sums[self.first_nodes] = 1
-        for starts, ends, pieces in self.steps:
+        forward, rescalings = self._forward(probabilities)
+        backward, flows = np.zeros_like(forward), np.empty(len(self.pieces))
+        backward[self.last_nodes] = word_counts / forward[self.last_nodes]
+        for depth in reversed(range(len(self.bounds) - 1)):
+            step = slice(self.bounds[depth], self.bounds[depth + 1])
+            flows[step] = probabilities[self.pieces[step]] * backward[self.ends[step]]
+            np.add.at(backward, self.starts[step], flows[step])
+            if depth in rescalings:
+                _, nodes, peaks = rescalings[depth]
+                backward[nodes] /= peaks
+        return np.bincount(self.pieces, forward[self.starts] * flows, len(probabilities))
+
+    def _forward(self, weights: np.ndarray) -> tuple[np.ndarray, dict[int, tuple[np.ndarray, ...]]]:
+        """The sum at each node, and by depth the words that were rescaled, their nodes in reach and the divisors."""
+        sums, rescalings = np.zeros((self.last_nodes[-1] + 1, *weights.shape[1:])), {}
+        sums[self.first_nodes], words = 1, np.arange(len(self.sizes))
+        for depth, (begin, end) in enumerate(pairwise(self.bounds)):
+            if depth and depth % _RESCALE_EVERY == 0:
+                words = words[self.sizes[words] > depth]
+                nodes = np.minimum(self.first_nodes[words, None] + depth + self.reach, self.last_nodes[words, None])
+                rescalings[depth] = words, nodes, (peaks := sums[nodes].max(axis=1, keepdims=True))
+                sums[nodes] /= peaks
+            starts, ends, pieces = self.starts[begin:end], self.ends[begin:end], self.pieces[begin:end]
             sums[ends] = sums.take(ends, axis=0) + sums.take(starts, axis=0) * weights.take(pieces, axis=0)
-        return sums
+        return sums, rescalings
 
 
 @dataclass(frozen=True)
@@ -121,18 +137,38 @@ class LanguageModel:
     priors: np.ndarray
     probabilities: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        (saved,) = spark.read.parquet(path).toArrow().to_pylist()
+        probabilities = np.array(saved["probabilities"], np.float32).reshape(len(saved["pieces"]), -1)
+        return cls(PieceTrie(saved["pieces"]), saved["languages"], np.array(saved["priors"]), probabilities)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as Parquet, so that corpora without labels can use it."""
+        lists = {"pieces": self.trie.pieces, "languages": self.languages, "priors": self.priors}
+        schema = "pieces array<binary>, languages array<string>, priors array<double>, probabilities array<float>"
+        row = pa.Table.from_pylist([lists | {"probabilities": self.probabilities.ravel()}])
+        spark.createDataFrame(row, schema).write.parquet(path)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Per input row doc_id, row_key, the likeliest language as `lang_pred`, and its posterior as `score`.
 
-        Only the text counts, and all of it. If it is null or has no letter, or no language was learned, the answer
-        is `und` with a score of 0. A tie goes to the first language by name. An empty table gives no rows.
+        Only the text counts, and all of it. The score is near 0 if it fits none of the languages. If it is null or
+        has no letter, or no language was learned, the answer is `und` with a score of 0. A tie goes to the first
+        language by name. An empty table gives no rows.
         """
         texts = keyed(docs).selectExpr("*", r"text RLIKE '\\p{L}' AS has_letter")
         schema = "doc_id bigint, row_key bigint, lang_pred string, score double"
         return map_batches(texts, self._predict, schema, batch_bytes=LARGE_BATCH_BYTES)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.65, languages: Sequence[str] = ()) -> DataFrame:
-        """The rows, with all their columns, that reach `min_score` in a language, or in one of `languages`."""
+        """The rows, with all their columns, that reach `min_score` in a language, or in one of `languages`.
+
+        A model that knows no language cannot judge any. It warns, and drops only the texts without a letter.
+        """
+        if not self.languages:
+            log.warning("no language was learned, so no document is dropped for its language")
+            return docs.where(docs["text"].cast("string").rlike(r"\p{L}"))
         wanted = F.col("lang_pred").isin(*languages) if languages else F.col("lang_pred") != UNDETERMINED
         return without(docs, self.predict(docs).where(~wanted | (F.col("score") < min_score)))
 
@@ -140,17 +176,20 @@ class LanguageModel:
         best, scores = np.full(len(batch), len(self.languages)), np.zeros(len(batch))
         known = batch["has_letter"].to_numpy(zero_copy_only=False)
         if self.languages:
-            evidence = self._log_likelihoods(batch["text"])[known] + np.log(self.priors)
-            best[known] = evidence.argmax(axis=1)
-            scores[known] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+            evidence = self._log_likelihoods(batch["text"])[known] + np.log([*self.priors, _UNLEARNED_ODDS])
+            odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+            best[known], scores[known] = evidence[:, :-1].argmax(axis=1), odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         yield {"doc_id": batch["doc_id"], "row_key": batch["row_key"], "lang_pred": names, "score": scores}
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+        """Texts by languages, and last by the model for all others: half for any piece, half for any single byte."""
+        unlearned = (1 / len(self.trie.pieces) + (self.trie.lengths == 1) / 256) / 2
+        probabilities = np.column_stack([self.probabilities, unlearned])
         words = Words(folded(texts), _NON_LETTERS)
-        totals = np.zeros((len(self.languages), len(texts)))
+        totals = np.zeros((probabilities.shape[1], len(texts)))
         for part in slabs(pc.binary_length(words.vocabulary).to_numpy(), _LATTICE_CELLS // len(self.languages)):
-            of_words = Lattice(words.vocabulary[part], self.trie).log_likelihoods(self.probabilities)
+            of_words = Lattice(words.vocabulary[part], self.trie).log_likelihoods(probabilities)
             inside = np.flatnonzero((part.start <= words.codes) & (words.codes < part.stop))
             rows, codes = words.rows[inside], words.codes[inside] - part.start
             totals += [np.bincount(rows, of_language[codes], len(texts)) for of_language in of_words.T]
@@ -163,11 +202,11 @@ def train(
     """Fit piece probabilities to the `text` and `lang` of labelled documents.
 
     Each language learns from a hashed sample of about `docs_per_language` documents, or all if it has fewer.
-    Rows with a null `lang` or without a letter teach nothing; with no others, the model knows no language.
+    Rows with a null `lang` or without a letter teach nothing. With no others, or without such a column, the model
+    knows no language.
     """
-    examples = keyed(labelled, labelled["lang"].cast("string").alias("lang")).where(
-        r"lang IS NOT NULL AND text RLIKE '\\p{L}'"
-    )
+    lang = labelled["lang"] if "lang" in labelled.columns else F.lit(None)
+    examples = keyed(labelled, lang.cast("string").alias("lang")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     sizes = dict(examples.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")

@@ -1,6 +1,5 @@
 """The lattice sums what listing all segmentations sums, and the model copes with odd input."""
 
-import math
 from collections import Counter
 
 import numpy as np
@@ -14,7 +13,7 @@ from tests.llm.plain import documents
 from tests.support.tables import frame
 
 LABELLED = "doc_id bigint, text string, lang string"
-TRIE = PieceTrie([b" a", b"ab", b"aba", b" ab", b"ba", b"bab", "é".encode(), "aé".encode()])
+TRIE = PieceTrie([b" a", b"ab", b"aba", b" ab", b"ba", b"bab", *map(str.encode, ["é", "aé", "日", "日本", "本語"])])
 WORDS = [b"a", b"abab", b"bababab", "aéb".encode(), b"\xff"]
 
 
@@ -64,6 +63,43 @@ def test_a_very_long_word_neither_underflows_nor_loses_bytes(probabilities):
     assert found == pytest.approx(space + 100_000 * letter)
 
 
+def log_forward(word, probabilities):
+    sums = np.full(len(word) + 1, -np.inf)
+    sums[0], numbers = 0, {piece: number for number, piece in enumerate(TRIE.pieces)}
+    for start in range(len(word)):
+        for end in range(start + 1, min(start + TRIE.lengths.max(), len(word)) + 1):
+            if (piece := word[start:end]) in numbers:
+                sums[end] = np.logaddexp(sums[end], sums[start] + np.log(probabilities[numbers[piece]]))
+    return sums[-1]
+
+
+def test_words_of_any_length_sum_the_segmentations_across_every_byte(probabilities):
+    draw = np.random.default_rng(1)
+    words = ["".join(draw.choice(list("日本語"), 10_000)).encode(), *((b"ab" * 40)[:size] for size in range(20, 52))]
+    found = Lattice(pa.array(words), TRIE).log_likelihoods(probabilities)[:, 0]
+    assert found == pytest.approx([log_forward(b" " + word, probabilities[:, 0]) for word in words], rel=1e-12)
+
+
+def test_expected_counts_in_long_words_are_the_slopes_of_their_likelihood(probabilities):
+    own, word = probabilities[:, 0], "ab日本語aébab".encode() * 30
+    counts = Lattice(pa.array([word]), TRIE).expected_counts(own, np.ones(1))
+    for piece in np.flatnonzero(counts):
+        nudged = own * np.exp(1e-6 * (np.arange(len(own)) == piece))
+        slope = (log_forward(b" " + word, nudged) - log_forward(b" " + word, own)) / 1e-6
+        assert counts[piece] == pytest.approx(slope, abs=1e-4)
+    assert counts @ TRIE.lengths == pytest.approx(1 + len(word))
+
+
+def test_text_that_fits_no_learned_language_is_rejected_by_a_saved_model(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = language_id.LanguageModel.load(spark, str(tmp_path / "model"))
+    # The random letters are made up for the test.
+    texts = ["the children are playing", "今天天气很好，孩子们在玩。", "Ο καιρός είναι καλός", "xq zvkj wqpx jjkz qwxv"]
+    docs = documents(spark, list(enumerate(texts)))
+    assert sorted(loaded.predict(docs).collect()) == sorted(model.predict(docs).collect())
+    assert [row.doc_id for row in loaded.keep_identified(docs, min_score=0.01).collect()] == [0]
+
+
 def test_odd_rows(spark, model):
     expected = [
         (1, "THE FRIENDS ARE THERE", "en"),
@@ -90,7 +126,7 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     twins = language_id.train(frame(spark, LABELLED, [(1, "abab", "yy"), (2, "abab", "xx")]), TRIE.pieces, passes=1)
     docs = documents(spark, [(1, "ab")])
     (row,) = twins.predict(docs).collect()
-    assert row.lang_pred == "xx" and math.isclose(row.score, 0.5) and twins.keep_identified(docs).isEmpty()
+    assert row.lang_pred == "xx" and 0.499 < row.score < 0.5 and twins.keep_identified(docs).isEmpty()
 
 
 def test_without_labels_nothing_is_identified(spark):

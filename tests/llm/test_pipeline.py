@@ -1,6 +1,9 @@
 """Each stage of the corpus pipeline drops what was planted for it, and nothing else."""
 
+import pytest
+
 import corpus_pipeline
+from chartloom.llm import jobs
 from chartloom.llm.corpus import stored
 from tests.llm.plain import CLASHING, edited, prose
 from tests.support.tables import frame
@@ -41,3 +44,13 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
     assert packed.collect() == [] and "sequence_id" in packed.columns
+
+
+@pytest.mark.parametrize("columns", [["doc_id", "text", "lang"], ["doc_id", "text"]], ids=["null", "absent"])
+def test_a_corpus_without_labels_is_filtered_by_a_given_model_or_kept(spark, columns):
+    def kept(model=None):
+        return sorted(row.doc_id for row in corpus_pipeline.keep_known_languages(spark, raw, "", model).collect())
+
+    raw = frame(spark, COLUMNS, [(1, "the fine weather"), (2, "Погода хорошая"), (3, "404"), (4, None)]).select(columns)
+    assert kept() == [1, 2]
+    assert kept(jobs.learn_languages(frame(spark, COLUMNS, [(1, "the weather is fine", "en")]))) == [1]
