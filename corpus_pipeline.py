@@ -4,39 +4,65 @@ Each stage takes the documents that the one before it kept. Its result is writte
 checkpoint folder and read again, so a lost executor never costs more than the stage that is running.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.llm import decontamination, jobs, parity_join, streaming_dedup
 from chartloom.llm.corpus import stored
+from chartloom.llm.language_id import LanguageModel
 from chartloom.session import configure
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told with confidence, such as those without letters."""
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that are not plainly in one of the languages of a fitted `model`.
+
+    Without one, it is learned from the column `lang`. If that is absent or null throughout, nothing can be learned,
+    and with a warning all texts with a letter stay. Null, empty and letterless texts always go, as do ties between
+    languages. Texts are read whole, repeated rows are judged alike, other columns pass, and no rows give none.
+    """
     configure(spark)
-    return jobs.learn_languages(docs).keep_identified(docs)
+    return (model or jobs.learn_languages(docs)).keep_identified(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep the one with the largest id."""
+    """Of texts that are equal but for the case of A-Z, keep the one with the largest id.
+
+    Texts are compared whole, and a null one counts as empty. Of repeated rows one stays. A null in another column
+    drops nothing, other columns pass, and no rows give none.
+    """
     configure(spark)
     return streaming_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the one with the smallest id."""
+    """Of each group of near copies, keep the one with the smallest id.
+
+    Texts are compared whole. A null text, or one without words, links with nothing and stays. Other columns pass,
+    null or not, and no rows give none. Repeated rows are left to the stage before.
+    """
     configure(spark)
     return parity_join.drop_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark, anywhere in their text.
+
+    Null and empty texts stay, and null items match nothing. Repeated rows stay or go together. Other columns pass,
+    null or not, and no rows give none.
+    """
     configure(spark)
     return decontamination.drop_leaks(docs, jobs.read_benchmark(spark, sf_dir))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every document in sequences of 2,048 tokens: one row per piece."""
+    """Place the tokens of every document in sequences of 2,048 tokens: one row per piece.
+
+    A longer document is cut into pieces, and a null or empty one is its end token alone. Every row is placed, also a
+    repeated one or one without an id. Other columns are ignored, and no rows give none.
+    """
     configure(spark)
     return jobs.packing_plan(docs)
 
@@ -50,13 +76,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, language_model: LanguageModel | None = None) -> DataFrame:
     """Apply all stages to the `documents` table under `sf_dir`, and return the packed pieces.
 
     Null and empty texts go at the first stage, and all but one of repeated rows at the second. A null in
     another column drops nothing. Further columns pass through the filters, and an empty table gives no rows.
+    Raw text without labels is filtered by language only if a fitted `language_model` is given.
     """
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        if stage is keep_known_languages:
+            stage = partial(stage, model=language_model)
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
