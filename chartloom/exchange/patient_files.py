@@ -76,7 +76,7 @@ def read_blocks(
         return spark.read.load(list(folders), "text", recursiveFileLookup=True, pathGlobFilter="*.json", **options)
 
     is_small = f"_metadata.file_size <= {whole_file_bytes}"
-    file, lines = "_metadata.file_path AS file", r"posexplode(split(value, '\n')) AS (line_no, value)"
+    file, lines = "unhex(md5(_metadata.file_path)) AS file", r"posexplode(split(value, '\n')) AS (line_no, value)"
     whole = scan(wholetext=True).where(is_small).selectExpr(file, lines)
     in_splits = scan().where(f"NOT {is_small}").selectExpr(file, "value")
 
@@ -85,9 +85,9 @@ def read_blocks(
     visit = literal(rf"\Q{_REFERENCE}{base_url}Encounter/\E({JSON_STRING[1:]})")
     groups = {"opened_type": (head, 1), "opened_id": (head, 2), "named_id": (visit, 1)}
     found = {name: f"nullif(regexp_extract(value, {regex}, {group}), '')" for name, (regex, group) in groups.items()}
-    marks = materialize(union_all([whole, number_lines(in_splits)]).select("file", "line_no", *cols(**found)))
+    marks = union_all([whole, number_lines(in_splits)]).select("file", "line_no", *cols(**found))
     scanned = running(
-        marks,
+        materialize(marks).where("opened_type IS NOT NULL OR named_id IS NOT NULL"),
         ["file"],
         ["line_no"],
         entry_no=Sum("int(opened_type IS NOT NULL)"),

@@ -56,7 +56,7 @@ def one_of(value: str, choices: Iterable[object]) -> str:
     return f"({value} IN ({listed}))" if listed else "false"
 
 
-def among(column: str, values: Iterable[int]) -> str:
+def among(column: str, values: Iterable[int | str]) -> str:
     """`one_of` for a scan. Parquet skips the pages between the values of a short list, but not of a long one."""
     return f"({' OR '.join(one_of(column, some) for some in batched(sorted(values), VALUES_PER_LIST)) or 'false'})"
 

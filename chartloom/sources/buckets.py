@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.sql import MAX_LISTED, among, cols
-from chartloom.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, lookup
+from chartloom.functions.sql import cols
+from chartloom.operators.joins import MAX_BROADCAST_ROWS
 from chartloom.sources.compaction import GrowingTable
 from chartloom.sources.store import Commit, Output, TableStore
 
@@ -40,21 +40,15 @@ class BucketedTable(GrowingTable):
     found_by: Sequence[str]
     partition: str = "bucket"
 
+    _order = ("bucket", "key_hash")
+    _writer_options = _SEARCHABLE
+
     def append(self, commit: Commit, rows: DataFrame) -> None:
         super().append(commit, self._placed(rows, self._bits(commit.store)))
 
     def find(self, store: TableStore, keys: DataFrame) -> DataFrame:
-        """All stored rows with one of the `keys`, and the rare others that share a hash with one.
-
-        Up to `MAX_LISTED` keys become a filter that reaches the files. More are joined with their buckets.
-        `keys` is read several times.
-        """
-        wanted = self._placed(keys, self._bits(store)).select("bucket", "key_hash").distinct()
-        if len(few := wanted.take(MAX_LISTED + 1)) <= MAX_LISTED:
-            rows = store.read(self.name, {key.bucket for key in few})
-            return rows.where(among("key_hash", (key.key_hash for key in few)))
-        rows = store.read(self.name, [bucket for (bucket,) in wanted.select("bucket").distinct().collect()])
-        return lookup(rows, broadcast_if_few(wanted.select("key_hash")), ["key_hash"], "left_semi")
+        """All stored rows with one of the `keys`, and the rare others that share a hash with one."""
+        return self._with_values(store, self._placed(keys, self._bits(store)), "key_hash")
 
     def merge(self, commit: Commit, rows: DataFrame, removes: str = "false") -> None:
         """Put each row in place of the stored ones with its key; a row for which `removes` holds only takes them away.
@@ -86,7 +80,7 @@ class BucketedTable(GrowingTable):
     def compact(self, store: TableStore, whole: bool = False) -> None:
         if self.is_outgrown(store):
             rows = self._folded(store, {"": store.folders(self.name)})
-            store.replace(self.name, self._arranged(self._placed(rows, self._wanted_bits(store))))
+            store.replace(self.name, self._ranged(self._placed(rows, self._wanted_bits(store))))
         else:
             super().compact(store, whole)
 
@@ -100,10 +94,6 @@ class BucketedTable(GrowingTable):
         bucket = f"int({2**bits} + shiftrightunsigned({key_hash}, {64 - bits}))"
         return rows.drop("key_hash", "bucket").select("*", *cols(key_hash=key_hash, bucket=bucket))
 
-    def _sorted(self, rows: DataFrame) -> Output:
-        options = _SEARCHABLE | {"parquet.page.row.count.limit": str(self.page_rows)}
-        return Output(rows.sortWithinPartitions("bucket", "key_hash"), ["bucket"], writer_options=options)
-
     def _bits(self, store: TableStore) -> int:
         """The bits that the stored buckets go by; none for a table that was written without buckets."""
         if not (folders := store.folders(self.name)):

@@ -9,9 +9,12 @@ folders, and a row is rewritten a logarithmic number of times.
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
+from chartloom.functions.sql import MAX_LISTED, among
+from chartloom.operators.joins import broadcast_if_few, lookup
 from chartloom.operators.ordered import top_per_key
 from chartloom.sources.filesystem import Folder
 from chartloom.sources.store import Commit, Output, TableStore
@@ -35,9 +38,19 @@ class GrowingTable:
     best_first: Sequence[str] = ()
     page_rows: int = 2000
 
+    _writer_options: ClassVar[Mapping[str, str]] = {}
+
     def append(self, commit: Commit, rows: DataFrame) -> None:
         commit.append(self.name, self._arranged(rows))
 
+    def find(self, store: TableStore, keys: DataFrame) -> DataFrame:
+        """The stored rows with a value of the first key column that `keys` has, from the partitions that it names.
+
+        Up to `MAX_LISTED` values become a filter that reaches the files, and more are joined. `keys` is read
+        several times.
+        """
+        return self._with_values(store, keys, self.key[0])
+
     def current(self, store: TableStore, partitions: Iterable | None = None) -> DataFrame:
         """The rows that count, in some partitions or in all. Only partitions with several folders are ranked."""
         groups = _by_partition(store.folders(self.name, partitions))
@@ -53,7 +66,7 @@ class GrowingTable:
             chosen = {partition: worth_folding(own) for partition, own in sizes.items()}
         kept = sorted(set(folders).difference(*chosen.values()))
         with store.commit() as commit:
-            commit.replace(self.name, self._arranged(self._folded(store, chosen)), keeping=kept)
+            commit.replace(self.name, self._ranged(self._folded(store, chosen)), keeping=kept)
 
     def is_outgrown(self, store: TableStore) -> bool:
         """Whether the table needs a compaction before its turn."""
@@ -63,6 +76,17 @@ class GrowingTable:
     def _partition_by(self) -> list[str]:
         return [self.partition] if self.partition else []
 
+    @property
+    def _order(self) -> list[str]:
+        return [*self._partition_by, *self.key]
+
+    def _with_values(self, store: TableStore, keys: DataFrame, column: str) -> DataFrame:
+        wanted = keys.select(self.partition, column).distinct()
+        if len(few := wanted.take(MAX_LISTED + 1)) <= MAX_LISTED:
+            return store.read(self.name, {key[0] for key in few}).where(among(column, {key[1] for key in few}))
+        rows = store.read(self.name, [key[0] for key in keys.select(self.partition).distinct().collect()])
+        return lookup(rows, broadcast_if_few(wanted.select(column)), [column], "left_semi")
+
     def _folded(self, store: TableStore, folders: Mapping[str, Sequence[str]]) -> DataFrame:
         """The rows that count among some folders, which are given by partition."""
         rows = store.read_folders(self.name, [folder for own in folders.values() for folder in own])
@@ -71,10 +95,13 @@ class GrowingTable:
     def _arranged(self, rows: DataFrame) -> Output:
         return self._sorted(rows.hint("rebalance", *self._partition_by))
 
+    def _ranged(self, rows: DataFrame) -> Output:
+        """Like `_arranged`, but the files of a large partition do not overlap, at the cost of sampling the rows."""
+        return self._sorted(rows.repartitionByRange(*self._order))
+
     def _sorted(self, rows: DataFrame) -> Output:
-        in_order = rows.sortWithinPartitions(*self._partition_by, *self.key)
-        pages = {"parquet.page.row.count.limit": str(self.page_rows)}
-        return Output(in_order, self._partition_by, writer_options=pages)
+        options = {"parquet.page.row.count.limit": str(self.page_rows), **self._writer_options}
+        return Output(rows.sortWithinPartitions(*self._order), self._partition_by, writer_options=options)
 
     def _sizes(self, store: TableStore, folders: Iterable[str]) -> dict[str, int]:
         table = Folder(store.spark, f"{store.path}/{self.name}")

@@ -95,14 +95,14 @@ def days_in(rows: DataFrame, day: str) -> list[date]:
     return sorted(value for (value,) in rows.selectExpr(day).distinct().collect())
 
 
-def unseen_messages(messages: DataFrame, store: TableStore, table: str) -> DataFrame:
+def unseen_messages(messages: DataFrame, store: TableStore, table: GrowingTable) -> DataFrame:
     """The messages whose id is not yet in a stored table that is partitioned by `received_day`.
 
     A redelivery repeats its time of receipt, so only the days in the batch are searched.
     """
-    if not store.has(table):
+    if not store.has(table.name):
         return messages
-    seen = store.read(table, days_in(messages, "date(received_at)"))
+    seen = table.find(store, messages.selectExpr("message_id", "date(received_at) AS received_day"))
     return messages.join(seen.select("message_id"), "message_id", "left_anti")
 
 

@@ -10,7 +10,7 @@ from chartloom.events.envelopes import ENVELOPE, distinct_events, typed_envelope
 from chartloom.functions.documents import Json, parse_strict
 from chartloom.functions.sql import MAX_LISTED, among, cols, evaluate_once, one_of
 from chartloom.functions.times import MINUTE
-from chartloom.operators.joins import broadcast_if_few, union_all
+from chartloom.operators.joins import union_all
 from chartloom.operators.ordered import top_per_key
 from chartloom.sources.compaction import GrowingTable
 from chartloom.sources.scratch import materialize
@@ -117,16 +117,14 @@ def stored_events(store: TableStore, days: Sequence[date] | None = None) -> Data
 def absorb(commit: Commit, envelopes: DataFrame) -> EventChange:
     """Append a batch's new events to `events`, by the day they occurred, and those they beat to `displaced`.
 
-    Copies are found through `event_keys`, of which only the days that the batch's keys name are read.
+    Copies are found through `event_keys`, of which only the days and pages that the batch's keys name are read.
     """
     store = commit.store
     when = cols(pane=pane_of("occurred_at"), event_day=day_of("occurred_at"))
     accepted = materialize(distinct_events(envelopes).select("*", *when))
     displaced = accepted.limit(0)
     if store.has("events"):
-        known = store.read("event_keys", days_in(accepted, "key_day"))
-        arrived = broadcast_if_few(accepted.select("event_key"))
-        rivals = materialize(distinct_events(known.join(arrived, "event_key", "left_semi")))
+        rivals = materialize(distinct_events(EVENT_KEYS.find(store, accepted)))
         accepted = materialize(distinct_events(union_all([accepted, rivals])).join(rivals, "message_id", "left_anti"))
         beaten = rivals.join(accepted.select("event_key"), "event_key", "left_semi").select("message_id", "event_day")
         if days := days_in(beaten, "event_day"):
@@ -144,7 +142,7 @@ def load_events(commit: Commit, messages: DataFrame) -> None:
     invalid = checked.where("NOT valid").selectExpr(
         "message_id", "bus_topic AS topic", "received_at", "body", "violations", "date(received_at) AS received_day"
     )
-    new = unseen_messages(top_per_key(invalid, ["message_id"], ["received_at"]), commit.store, "quarantine")
+    new = unseen_messages(top_per_key(invalid, ["message_id"], ["received_at"]), commit.store, QUARANTINE)
     QUARANTINE.append(commit, new)
 
 

@@ -40,7 +40,7 @@ def update_totals(commit: Commit, batch: DataFrame) -> None:
         ),
     )
     delivered = materialize(described.groupBy(described.columns).agg(*cols(deliveries="count(*)")))
-    new = unseen_messages(delivered, commit.store, "seen")
+    new = unseen_messages(delivered, commit.store, SEEN)
     parts = [delivered.select("topic", "deliveries"), new.drop("deliveries")]
     if commit.store.has("totals"):
         parts.append(commit.store.read("totals"))

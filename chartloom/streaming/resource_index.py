@@ -44,6 +44,7 @@ class ResourceIndex:
 def index_lines(commit: Commit, lines: DataFrame) -> None:
     """Add a batch of NDJSON lines to the index."""
     loadable = lines.where(IS_LOADABLE)
-    VERSIONS.append(commit, resource_versions(loadable, parse=parse_strict).drop("resource", "file_path", "line_no"))
+    versions = resource_versions(loadable, parse=parse_strict)
+    VERSIONS.append(commit, versions.select(*VERSIONS.key, "generated_ts", "line_bytes"))
     unheld = loadable.where(cannot_be_held("line_bytes"))
     SET_ASIDE.append(commit, unheld.select("*", *cols(reason=literal(TOO_DEEP_OR_LARGE), found_on="current_date()")))

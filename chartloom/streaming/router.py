@@ -45,7 +45,7 @@ class ChangeRouter:
         """
 
         def attempt_batch(commit: Commit, batch: DataFrame) -> None:
-            new = unseen_messages(top_per_key(batch, ["message_id"], ["received_at"]), self.store, "outcomes")
+            new = unseen_messages(top_per_key(batch, ["message_id"], ["received_at"]), self.store, OUTCOMES)
             messages, keep_waiting = new.selectExpr("*", "1 AS attempt"), commit.append
             if every and self.store.has("waiting"):
                 messages, keep_waiting = messages.unionByName(self._next_attempts()), commit.replace
