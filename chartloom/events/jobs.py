@@ -18,7 +18,7 @@ from chartloom.sources.store import open_store
 
 def route_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the topic of every current resource under each kind of change, and whom it concerns."""
-    resources = with_routing_fields(current_resources(Extract(spark, data_dir).ndjson_lines))
+    resources = with_routing_fields(current_resources(Extract(spark, data_dir).located_lines()))
     topics = cols(
         topic_plain=topic_for(), topic_create=topic_for(literal(CREATE)), topic_update=topic_for(literal(UPDATE))
     )
@@ -27,7 +27,7 @@ def route_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell lab results from remote vital signs, with the evidence behind each choice of topic."""
-    observations = with_routing_fields(current_resources(Extract(spark, data_dir).ndjson_lines, ["Observation"]))
+    observations = with_routing_fields(current_resources(Extract(spark, data_dir).located_lines(), ["Observation"]))
     return observations.select("resource_id", "is_lab", "is_loinc", "known_vital", *cols(topic=topic_for()))
 
 
@@ -35,7 +35,7 @@ def replay_history_events(
     spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Write stored history as envelopes in clinical-time order, by day, replacing any earlier replay."""
-    resources = current_resources(Extract(spark, data_dir).ndjson_lines, ROUTED_TYPES)
+    resources = current_resources(Extract(spark, data_dir).located_lines(), ROUTED_TYPES)
     with open_store(spark, out, "replay").commit() as commit:
         commit.replace("events", replay.sequence_history(resources, now))
         events = commit.written("events")

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.flatten.tables import ACTIVITY_TABLES, FLAT_TABLES
-from chartloom.ingest.resources import current_lines, staged_versions
+from chartloom.ingest.resources import current_resources
 from chartloom.sources.extract import Extract
 from chartloom.sources.scratch import materialize
 
 
 def _flatten(name: str, spark: SparkSession, data_dir: str, **options: bool) -> DataFrame:
-    """Build a table with a single scan of staging, even if it joins several resource types."""
+    """Build a table, settling the current resources once even if it joins several types of them."""
     table = (FLAT_TABLES | ACTIVITY_TABLES)[name]
-    current = current_lines(staged_versions(Extract(spark, data_dir).ndjson_lines, table.types))
-    return table.build(materialize(current) if len(table.inputs) > 1 else current, **options)
+    current = current_resources(Extract(spark, data_dir).located_lines(), table.types).drop("resource_json")
+    return table.of_resources(materialize(current) if len(table.inputs) > 1 else current, **options)
 
 
 def flatten_patients(spark: SparkSession, data_dir: str) -> DataFrame:

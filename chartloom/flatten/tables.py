@@ -407,8 +407,11 @@ class FlatTable:
 
     def build(self, current: DataFrame, **options: bool) -> DataFrame:
         """The table, from `current_lines` that include its `types`. They are read once per argument."""
-        arguments = (parse_lines(current.where(one_of("resource_type", group))) for group in self.inputs)
-        return self.function(*arguments, **options)
+        return self.of_resources(parse_lines(current), **options)
+
+    def of_resources(self, resources: DataFrame, **options: bool) -> DataFrame:
+        """The same from `current_resources`."""
+        return self.function(*(resources.where(one_of("resource_type", group)) for group in self.inputs), **options)
 
 
 FLAT_TABLES = {

@@ -15,6 +15,7 @@ from chartloom.functions.documents import (
     strip_space,
 )
 from chartloom.functions.sql import cols, evaluate_once, one_of, record
+from chartloom.operators.newest import LOCATOR, newest_located
 from chartloom.operators.ordered import top_per_key
 from chartloom.sources.store import Output, open_store
 
@@ -44,7 +45,7 @@ STAGING_FOLDER = type_folder(Json(UNWRAPPED).text("resourceType"))
 def resource_versions(lines: DataFrame, types: Sequence[str] = (), parse: Parser = parse_or_fail) -> DataFrame:
     """The lines whose `line_bytes` hold a resource, of the given types or of any.
 
-    Adds the parsed and unwrapped `resource`, its resource_type, resource_id and generated_ts.
+    Adds the parsed and unwrapped `resource`, its text, resource_type, resource_id and generated_ts.
     """
     if types:
         lines = lines.where(may_mention("line_bytes", types))
@@ -53,6 +54,7 @@ def resource_versions(lines: DataFrame, types: Sequence[str] = (), parse: Parser
         *lines.columns,
         "resource",
         *cols(
+            resource_json=_as_written("resource"),
             resource_type=RESOURCE.text("resourceType"),
             resource_id=RESOURCE.text("id"),
             generated_ts=RESOURCE.instant("meta.generated"),
@@ -87,13 +89,27 @@ def parse_lines(rows: DataFrame, name: str = "resource") -> DataFrame:
     `<name>_json` is its text, exactly as written unless it had to be unwrapped.
     """
     parsed = evaluate_once(rows, document=parse_checked("line_bytes"), **{name: UNWRAPPED})
-    as_text = f"IF({DOCUMENT.is_text('resourceType')}, {strip_space('line_bytes')}, {json_text(name)})"
-    return parsed.selectExpr("* EXCEPT (line_bytes, document)", f"{as_text} AS {name}_json")
+    return parsed.selectExpr("* EXCEPT (line_bytes, document)", f"{_as_written(name)} AS {name}_json")
+
+
+def _as_written(unwrapped: str) -> str:
+    return f"IF({DOCUMENT.is_text('resourceType')}, {strip_space('line_bytes')}, {json_text(unwrapped)})"
 
 
 def current_resources(lines: DataFrame, types: Sequence[str] = ()) -> DataFrame:
-    """One row per current resource: resource_type, resource_id, the parsed `resource` and its text."""
-    return parse_lines(current_lines(staged_versions(lines, types)))
+    """One row per current resource: resource_type, resource_id, the parsed `resource` and its text.
+
+    Lines that have their `LOCATOR` are not shuffled, apart from versions that only their bytes tell apart.
+    """
+    if not LOCATOR.keys() <= set(lines.columns):
+        return parse_lines(current_lines(staged_versions(lines, types)))
+
+    def identified(some: DataFrame) -> DataFrame:
+        return staged_versions(some, types).where("resource_id IS NOT NULL")
+
+    name = ["resource_type", "resource_id"]
+    newest = newest_located(lines, identified, name, "generated_ts", "line_bytes")
+    return newest.select(*name, "resource", "resource_json")
 
 
 def extract_resources(lines: DataFrame, parse: Parser = parse_or_fail) -> DataFrame:

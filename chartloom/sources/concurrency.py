@@ -29,7 +29,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def has_few_splits(rows: DataFrame) -> bool:
+    """Whether a scan would leave half of the cores idle."""
+    return 2 * rows.rdd.getNumPartitions() <= rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a scan out before costly parsing, if it has too few splits to use the cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if has_few_splits(rows) else rows

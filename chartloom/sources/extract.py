@@ -5,8 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chartloom.functions.sql import cols
+from chartloom.operators.newest import LOCATOR
 from chartloom.session import configure
-from chartloom.sources.concurrency import spread
+from chartloom.sources.concurrency import has_few_splits, spread
 from chartloom.sources.store import TableStore
 
 # The moment that jobs treat as "now" unless told otherwise, so that reruns give the same rows.
@@ -64,6 +66,9 @@ SCHEMAS = {
 # The tables of JSON text, whose files are small for the parsing work they hold.
 _JSON_TABLES = ("bundle_files", "ndjson_lines", "bus_messages")
 
+# Where shuffles cost little, as on one machine, shuffling lines is faster than scanning them again.
+SHUFFLE_LINES_SETTING = "spark.chartloom.shuffleLines"
+
 
 class Extract:
     """The tables under a folder, as attributes: `Extract(spark, folder).patients`.
@@ -80,10 +85,14 @@ class Extract:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"an extract has no table {name!r}")
-        if self._published.has(name):
-            return self._published.read(name).select(StructType.fromDDL(SCHEMAS[name]).names)
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        return spread(table) if name in _JSON_TABLES else table
+        return spread(self._scan(name)) if name in _JSON_TABLES else self._scan(name)
+
+    def located_lines(self) -> DataFrame:
+        """`ndjson_lines` with their `LOCATOR`, unless they are so few that a shuffle has to share them out anyway."""
+        lines = self._scan("ndjson_lines")
+        if self.spark.conf.get(SHUFFLE_LINES_SETTING, "false") == "true" or has_few_splits(lines):
+            return spread(lines)
+        return lines.select("*", *cols(**LOCATOR))
 
     def identified_observations(self) -> DataFrame:
         """`observations` with an `observation_id` from each row's place in its file, which tells copies apart."""
@@ -98,3 +107,8 @@ class Extract:
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
         # As a glob, the path may name a single file as well as a folder that is still filling.
         return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{name}.parquet}}")
+
+    def _scan(self, name: str) -> DataFrame:
+        if self._published.has(name):
+            return self._published.read(name).select(StructType.fromDDL(SCHEMAS[name]).names)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

@@ -1,19 +1,22 @@
 import json
 import re
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from chartloom import Extract, TableStore
 from chartloom.events.jobs import route_resources
-from chartloom.flatten.jobs import flatten_patients
+from chartloom.flatten.jobs import flatten_medications, flatten_patients
 from chartloom.ingest import bundles, cities, jobs, patients, raw_files
+from chartloom.operators import newest
 from chartloom.plans import bundle_intake
 from chartloom.plans.jobs import bundles_to_patients, bundles_to_relational, bundles_to_topics
 from chartloom.sources.files import BLOCK_BYTES
-from tests.support import plain_flatten, plain_ingest
+from tests.support import plain_flatten, plain_ingest, plain_routing
 from tests.support.plain_json import grouped
-from tests.support.tables import NOW, assert_same_rows, frame, read_rows, rows_of, stored, write_extract
+from tests.support.tables import NOW, add_rows, assert_same_rows, frame, read_rows, rows_of, stored, write_extract
+from tests.support.task_log import logged_tasks
 
 
 def land(folder: Path, contents: dict[str, bytes]) -> str:
@@ -114,6 +117,35 @@ def test_every_file_and_line_is_accounted_for_whatever_its_name_or_depth(spark,
     assert sorted(skipped) == ["loose.json", "marked.ndjson", *lines]
 
 
+def in_many_files(spark, folder: Path, lines: list[dict]) -> str:
+    for part in range(n_files := spark.sparkContext.defaultParallelism):
+        add_rows(folder, ndjson_lines=lines[part::n_files])
+    return str(folder)
+
+
+def test_versions_chosen_by_their_places_are_the_current_ones(spark, awkward_dir, tmp_path, monkeypatch):
+    folder = in_many_files(spark, tmp_path, read_rows(awkward_dir, "ndjson_lines"))
+    assert "row_no" in Extract(spark, folder).located_lines().columns
+    assert_same_rows(flatten_medications(spark, folder), plain_flatten.flatten_medications(awkward_dir))
+    monkeypatch.setattr(newest, "MASKS_AT_ONCE", 9)
+    assert_same_rows(route_resources(spark, folder), plain_routing.route_resources(awkward_dir))
+
+
+def test_only_lines_that_tie_are_shuffled(spark, tmp_path):
+    def line(key: int, year: int, patient: str) -> dict:
+        resource = {"resourceType": "Procedure", "id": str(key), "subject": {"reference": patient}}
+        padded = resource | {"meta": {"generated": f"{year}-01-01T00:00:00Z"}, "x": Random(key).randbytes(20_000).hex()}
+        return {"file_path": "a.ndjson", "line_bytes": json.dumps(padded).encode()}
+
+    lines = [line(key, year, str(year)) for key in range(100) for year in (2020, 2021, 2021)] + [line(7, 2021, "z")]
+    folder = in_many_files(spark, tmp_path / "in", lines)
+    with logged_tasks(spark, tmp_path / "log") as log:
+        routed = dict(route_resources(spark, folder).select("resource_id", "patient_ref").collect())
+    assert routed == {str(key): "z" if key == 7 else "2021" for key in range(100)}
+    # Of 301 lines, the three that tie go as text and as parsed.
+    assert log.shuffled_bytes < 7 * len(lines[0]["line_bytes"])
+
+
 def test_a_huge_string_or_number_is_valid_and_routed(spark, tmp_path):
     note = json.dumps({"resourceType": "DocumentReference", "id": "huge", "text": "x" * 25_000_000, "n": 10**1500})
     folder = write_extract(tmp_path, ndjson_lines=[{"file_path": "a.ndjson", "line_bytes": note.encode()}])
