@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from chartloom.functions.sql import cols, first_match
 from chartloom.llm.corpus import Columns, map_batches, stored
 from chartloom.operators.joins import salted_lookup, union_all
-from chartloom.operators.ordered import numbered
+from chartloom.operators.ordered import CUTS_PER_SHUFFLE_PARTITION, SLICE_ROWS_SETTING, numbered
+from chartloom.session import settings
+from chartloom.sources.concurrency import shuffle_partitions
 from chartloom.sources.store import TableStore, open_store
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -212,9 +214,11 @@ class _Forest:
 
 
 def _placed(rows: DataFrame, order: Sequence[str], block_height: int) -> DataFrame:
-    """Add each row's `place` in its tree, from 0, and its `block`. A large tree is numbered in slices."""
-    counted = numbered(rows, ["tree"], order, "count")
-    return counted.select(*rows.columns, *cols(place="count - 1", block=f"place div {FAN_OUT**block_height}"))
+    """Add each row's `place` in its tree, from 0, and its `block`. Trees are numbered in a few slices per task."""
+    width, n_slices = FAN_OUT**block_height, CUTS_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)
+    with settings(rows.sparkSession, {SLICE_ROWS_SETTING: str(max(rows.count() // n_slices, width // 4))}):
+        counted = numbered(rows, ["tree"], order, "count")
+    return counted.select(*rows.columns, *cols(place="count - 1", block=f"place div {width}"))
 
 
 def _sha256(text: str) -> str:
