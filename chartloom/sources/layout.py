@@ -5,11 +5,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from chartloom.sources.concurrency import shuffle_partitions
 from chartloom.sources.store import Output
 
 GRAINS = ("day", "month", "year")
 # Records reach back decades. Months prune them well and still give files of a useful size.
 DEFAULT_GRAIN = "month"
+# Adaptive execution merges tasks by their bytes, but each date costs a file too. So few writers are left as they are.
+_FEW_WRITERS = 32
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> Output:
@@ -32,7 +35,9 @@ def by_date(rows: DataFrame, time: str, grain: str, cluster_by: Sequence[str]) -
         raise ValueError(f"the grain must be one of {', '.join(GRAINS)}, not {grain!r}")
     order = [f"partition_{grain}", *cluster_by, time]
     dated = rows.selectExpr("*", f"date(date_trunc('{grain}', {time})) AS {order[0]}")
-    return Output(dated.repartitionByRange(*order).sortWithinPartitions(*order), order[:1])
+    n_tasks = shuffle_partitions(rows)
+    ranged = dated.repartitionByRange(n_tasks, *order) if n_tasks <= _FEW_WRITERS else dated.repartitionByRange(*order)
+    return Output(ranged.sortWithinPartitions(*order), order[:1])
 
 
 def text_lines(rows: DataFrame, line: str, partition_by: Sequence[str] = ()) -> Output:
