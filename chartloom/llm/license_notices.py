@@ -1,14 +1,25 @@
 """The public wording by which texts state their license."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice and the `label` that it earns. The notices of one `family` differ in only a few words."""
+    """A notice and the `label` that it earns, provided that the words of its `name` are intact.
+
+    The notices of one `family` differ in only a few words.
+    """
 
     family: str
     label: str
     text: str
+    name: str = ""
+
+
+def read_templates(folder: str) -> list[Template]:
+    """A template for each file in a local folder of whole license texts, labelled by the file's name."""
+    files = {file.name.removesuffix(".txt").lower(): file for file in sorted(Path(folder).iterdir()) if file.is_file()}
+    return [Template(label.partition("-")[0], label, file.read_text("utf-8")) for label, file in files.items()]
 
 
 # Names that label a text wherever their words stand consecutively.
@@ -48,6 +59,45 @@ _NOTICES = {
     "all-rights-reserved": ("All rights reserved",),
 }
 
+# The names without which a notice that states them would be some other license's.
+_NAMES = {"mit": "MIT License", "apache": "Apache License", "mpl": "Mozilla Public License"}
+
+# The whole texts of short licenses, which are found even where their first sentence was reworded.
+_WHOLE_TEXTS = {
+    "mit": """
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without
+        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+        Software, and to permit persons to whom the Software is furnished to do so, subject to the following
+        conditions: The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS
+        OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
+        AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR
+        OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
+        WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "bsd": """
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+        this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
+        above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+        "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+        MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+        CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+        (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+        BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+        OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF
+        ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "isc": """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies. THE
+        SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
+        ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+        DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+        PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+        CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+}
+
 _GNU_LICENSES = {
     "gpl": "GNU General Public License",
     "lgpl": "GNU Lesser General Public License",
@@ -63,11 +113,13 @@ _GNU_NOTICES = (
 _COMMONS_LICENSES = {
     "by": "Attribution",
     "by-sa": "Attribution-ShareAlike",
-    "by-nd": "Attribution-NoDerivatives",
+    "by-nd": "Attribution-{no_derivatives}",
     "by-nc": "Attribution-NonCommercial",
     "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
-    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+    "by-nc-nd": "Attribution-NonCommercial-{no_derivatives}",
 }
+# Each version, with its word for the ban on derivatives.
+_COMMONS_VERSIONS = {**dict.fromkeys(("1.0", "2.0", "2.5", "3.0"), "NoDerivs"), "4.0": "NoDerivatives"}
 _COMMONS_NOTICES = (
     "CC {code} {version}",
     "Creative Commons {name} {version}",
@@ -75,16 +127,22 @@ _COMMONS_NOTICES = (
 )
 
 TEMPLATES = (
-    *(Template(label, label, text) for label, texts in _NOTICES.items() for text in texts),
     *(
-        Template("gnu", label, text.format(name=name, label=label))
+        Template(label, label, text, name if name in text else "")
+        for label, texts in _NOTICES.items()
+        for name in [_NAMES.get(label, "")]
+        for text in texts
+    ),
+    *(Template(label, label, text) for label, text in _WHOLE_TEXTS.items()),
+    *(
+        Template("gnu", label, text.format(name=name, label=label), name if "{name}" in text else "")
         for label, name in _GNU_LICENSES.items()
         for text in _GNU_NOTICES
     ),
     *(
-        Template("cc", f"cc-{code}", text.format(code=code, name=name, version=version))
+        Template("cc", f"cc-{code}", text.format(code=code, name=name.format(no_derivatives=word), version=version))
         for code, name in _COMMONS_LICENSES.items()
         for text in _COMMONS_NOTICES
-        for version in ("3.0", "4.0")
+        for version, word in _COMMONS_VERSIONS.items()
     ),
 )

@@ -25,6 +25,7 @@ from chartloom.operators.joins import lookup
 
 # The templates go to every task. This is room for the full texts of some hundreds of licenses.
 MAX_TEMPLATE_WORDS = 1_000_000
+_LEAST_STRIDE = 16
 
 
 def scan(
@@ -36,9 +37,9 @@ def scan(
     """Label each row with the licenses that it names or whose notice it holds.
 
     Returns doc_id, n_words, the places of `phrases` (n_base, first_word, last_word) and their `base_labels`, all
-    `labels`, and the best containment of a template as `score`. Of a family of templates, only those contained
-    best give their label, all of them in a tie. Words are runs of ASCII letters and digits and of other scripts,
-    with A-Z lower-cased.
+    `labels`, and as `score` the best containment among the templates that reach the threshold with their name
+    intact, else 0. Where blocks with templates of one family overlap, only those contained best give their label,
+    all of them in a tie. Words are runs of ASCII letters and digits and of other scripts, with A-Z lower-cased.
 
     A null or empty text has no words, no labels and a score of 0. Every row is answered, also a repeated one or
     one without an id. Other columns are ignored, and an empty table gives no rows.
@@ -48,12 +49,18 @@ def scan(
         partial(_phrase_places, phrases=dict(phrases)),
         "doc_id bigint, row_key bigint, n_words bigint, places array<bigint>, base_labels array<string>",
     ).withColumn("row", F.struct("doc_id", "row_key"))
-    beaten = "exists(found, other -> other.family = one.family AND other.containment > one.containment)"
+    cells = f"explode(sequence(first_word, first_word + 2 * stride - 1, {_LEAST_STRIDE}))"
+    best_in_cell = "max(containment) OVER (PARTITION BY row, family, cell)"
     noticed = (
         matching_blocks(docs, templates, threshold)
-        .groupBy(F.struct("doc_id", "row_key").alias("row"))
-        .agg(*cols(found="collect_set(struct(family, label, containment))", score="max(containment)"))
-        .selectExpr("row", f"filter(found, one -> NOT {beaten}).label AS own_labels", "score")
+        .where("has_name")
+        .select("*", *cols(row="struct(doc_id, row_key)", cell=cells))
+        .repartition("row")
+        .select("*", *cols(is_best=f"containment = {best_in_cell}"))
+        .groupBy("row", "first_word", "template", "label", "containment")
+        .agg(*cols(is_best="bool_and(is_best)"))
+        .groupBy("row")
+        .agg(*cols(own_labels="collect_set(label) FILTER (WHERE is_best)", score="max(containment)"))
     )
     return lookup(named, noticed, ["row"]).selectExpr(
         "doc_id",
@@ -70,8 +77,9 @@ def scan(
 def matching_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Every block of every text that holds at least the share `threshold` of a template's tokens.
 
-    Returns doc_id, row_key, the block's first_word, the template's number, family and label, and the
-    `containment`. Blocks start every `block_stride` tokens and are twice as long, so any notice lies within one.
+    Returns doc_id, row_key, the block's first_word and stride, the template's number, family and label, the
+    `containment`, and whether the block `has_name` of the template whole. Blocks start every `block_stride` tokens
+    and are twice as long, so any notice lies within one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -85,10 +93,12 @@ def matching_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES,
         ranked, stride = sorted(set(ranks[own].tolist())), block_stride(len(own))
         needed = math.ceil(Fraction(threshold).limit_denominator(10_000) * len(ranked))
         least_needed[stride] = min(needed, least_needed.get(stride, needed))
-        sets.append((number, template.family, template.label, ranked))
+        name = ranks[tokens.occurrences(_words([template.name]))[1]].tolist()
+        sets.append((number, template.family, template.label, stride, ranked, name))
         for place, token in enumerate(ranked[: len(ranked) - needed + 1]):
             prefixes.append((stride, token, number, needed, len(ranked) - place - 1))
-    sets = spark.createDataFrame(sets, "template int, family string, label string, wanted array<int>")
+    described = "template int, family string, label string, stride int, wanted array<int>, name array<int>"
+    sets = spark.createDataFrame(sets, described)
     prefixes = spark.createDataFrame(prefixes, "stride int, token int, template int, needed int, template_rest int")
 
     blocks = map_batches(
@@ -110,15 +120,16 @@ def matching_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES,
         candidates.join(F.broadcast(sets), "template")
         .withColumn("shared", F.size(F.array_intersect("tokens", "wanted")))
         .where("shared >= needed")
-        .selectExpr(
-            "doc_id", "row_key", "first_word", "template", "family", "label", "shared / size(wanted) AS containment"
+        .select(
+            *("doc_id", "row_key", "first_word", "stride", "template", "family", "label"),
+            *cols(containment="shared / size(wanted)", has_name="size(array_except(name, tokens)) = 0"),
         )
     )
 
 
 def block_stride(n_tokens: int) -> int:
     """The least power of two, from 16 up, that spans a template."""
-    return max(16, 1 << (n_tokens - 1).bit_length())
+    return max(_LEAST_STRIDE, 1 << (n_tokens - 1).bit_length())
 
 
 def _words(texts: pa.Array | Sequence[str]) -> Words:
@@ -137,20 +148,20 @@ class _Tokens:
         self.pairs = pairs.dictionary
         self.of_templates = np.split(pairs.indices.to_numpy(), np.cumsum(words.counts - 1)[:-1])
 
-    def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         known = find(words.vocabulary, self.vocabulary)[words.codes]
         starts = np.flatnonzero((known[:-1] >= 0) & (known[1:] >= 0) & (words.rows[:-1] == words.rows[1:]))
         tokens = find(known[starts] * len(self.vocabulary) + known[starts + 1], self.pairs)
         return starts[tokens >= 0], tokens[tokens >= 0]
 
     def counts(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        tokens, counts = np.unique(self._occurrences(_words(batch["text"]))[1], return_counts=True)
+        tokens, counts = np.unique(self.occurrences(_words(batch["text"]))[1], return_counts=True)
         yield {"token": tokens, "n": counts}
 
     def blocks(self, batch: pa.RecordBatch, ranks: np.ndarray, least_needed: Mapping[int, int]) -> Iterator[Columns]:
         """The sorted ranks in each block that has enough tokens for some template of its stride."""
         words = _words(batch["text"])
-        starts, tokens = self._occurrences(words)
+        starts, tokens = self.occurrences(words)
         places = words.places[starts]
         for stride, needed in least_needed.items():
             in_latest = (starts - places % stride) * len(ranks) + ranks[tokens]

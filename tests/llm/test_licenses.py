@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from chartloom.llm import licenses
-from chartloom.llm.license_notices import TEMPLATES, Template
+from chartloom.llm.license_notices import TEMPLATES, Template, read_templates
 from tests.llm import plain
 from tests.llm.plain import documents, edited, prose
 from tests.support.tables import assert_same_rows
@@ -61,6 +61,28 @@ def test_phrases_and_reworded_notices(spark):
     assert [row.score for row in result] == [0, 0, 1, 0.9, 0, 0]
 
 
+def test_names_and_restrictions_decide_the_label_of_each_notice(spark):
+    (whole_mit,) = (notice.text for notice in TEMPLATES if "NONINFRINGEMENT" in notice.text)
+    cases = {
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0": ["cc-by-nc-nd"],
+        "CC BY-NC-SA 2.0": ["cc-by-nc-sa"],
+        "This Source Code Form is subject to the terms of the Acme Public License": [],
+        f"CC BY 4.0 {prose(1, 100)} CC BY-NC-SA 2.1": ["cc-by", "cc-by-nc-sa"],
+        "Anyone may deal in it, " + whole_mit.partition("restriction,")[2]: ["mit"],
+    }
+    result = licenses.scan(documents(spark, list(enumerate(cases)))).orderBy("doc_id").collect()
+    assert [row.labels for row in result] == list(cases.values())
+
+
+def test_whole_texts_from_a_folder_are_told_apart_by_version(spark, tmp_path):
+    # The licenses are made up for the test.
+    texts = {"Acme-1.0": prose("terms", 3000), "Acme-2.0": edited(prose("terms", 3000), 1, 100)}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.txt").write_text(text)
+    docs = documents(spark, [(1, f"{prose(1, 5000)} {edited(texts['Acme-2.0'], 2, 30)}")])
+    assert licenses.scan(docs, read_templates(str(tmp_path))).first().labels == ["acme-2.0"]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     noticed = [(None, "All rights reserved."), (4, "CC BY 4.0"), (4, "CC BY 4.0"), (9, f"{prose(1, 300_000)} CC0 1.0")]
     result = licenses.scan(documents(spark, plain.odd_rows() + noticed)).collect()
