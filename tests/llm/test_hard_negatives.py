@@ -15,7 +15,7 @@ LONGEST = 2**63 - 1
 
 def plain_triplets(rows, n_positives=5, n_negatives=5, window_percent=(80, 100)):
     usable = {
-        (vec_id, label, tuple(math.floor(256 * x) for x in vector))
+        (vec_id, label, tuple(min(math.floor(256 * x), LONGEST) for x in vector))
         for vec_id, vector, label in rows
         if None not in (vec_id, vector, label) and all(x is not None and math.isfinite(x) for x in vector)
     }
@@ -71,6 +71,7 @@ def test_odd_rows(spark):
 
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     rows = [(n, [(2**30 + n) / 256, n / 256], n % 2) for n in range(12)] + [(n, [2.0**50], n % 2) for n in (20, 21, 22)]
+    rows.append((23, [1e300], 1))
     triplets = mined(spark, rows)
     assert triplets == sorted(plain_triplets(rows)) and {row[-1] == LONGEST for row in triplets} == {True, False}
 
