@@ -26,6 +26,9 @@ from chartloom.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+# A running stream keeps only its latest commits in memory. Compaction sees to it that no older ones are needed.
+_CACHED_COMMITS = 100
+
 
 @dataclass(frozen=True)
 class Output:
@@ -145,6 +148,8 @@ class TableStore:
         }
         self._commits.create_text(_commit_file(commit.version), json.dumps(state))
         self._states[commit.version], self.version = state, commit.version
+        if commit.version > _CACHED_COMMITS:
+            self._states.pop(commit.version - _CACHED_COMMITS, None)
         log.info("published %s as version %d of %s", ", ".join(commit.saves), self.version, self.path)
 
     def replace(self, name: str, output: Output | DataFrame) -> DataFrame:
