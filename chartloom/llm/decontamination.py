@@ -72,7 +72,8 @@ def find_leaks(
 
     Returns doc_id, row_key, item_id, and of the best passage its first_word, bm25 share, question_overlap and
     answer_overlap. An index that goes to the tasks holds about `words_per_index` words, some 30 MB. A larger
-    benchmark is searched in several passes, with the same weights and results.
+    benchmark is searched in several passes, with the same weights and results. The best passage matches the most
+    words, then has the highest BM25; in a tie it is the earliest.
 
     Null and empty texts and items match nothing. Repeated items count once, repeated documents each time. Null
     ids are handed on, other columns are ignored, and an empty table on either side gives no rows.
@@ -99,7 +100,10 @@ def find_leaks(
 
 
 def leak_report(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """Per input row: doc_id, whether it is `contaminated`, n_items, and the figures of its plainest leak."""
+    """Per input row: doc_id, whether it is `contaminated`, n_items, and the figures of its plainest leak.
+
+    That is the one with the most overlap in its question, then answer, then BM25. A tie goes to the greatest item_id.
+    """
     plainest = "max(struct(question_overlap, answer_overlap, bm25, item_id))"
     leaks = (
         find_leaks(docs, items, rule)

@@ -81,6 +81,15 @@ def test_odd_rows_and_items(spark):
     assert kept.columns == docs.columns and Counter(row.doc_id for row in kept.collect()) == Counter(clean)
 
 
+def test_ties_go_to_the_earliest_passage_and_the_greatest_item(spark):
+    _, question, answer = TESTS[5]
+    items = frame(spark, ITEMS, [*TESTS, (99, question, answer)])
+    docs = documents(spark, [(1, f"{question} {answer} {'filler ' * 1000} {question} {answer}")])
+    leaks = decontamination.find_leaks(docs, items).select("item_id", "first_word")
+    assert sorted(leaks.collect()) == [(5, 0), (99, 0)]
+    assert decontamination.leak_report(docs, items).first().item_id == 99
+
+
 def test_empty_tables(spark):
     assert decontamination.leak_report(documents(spark, []), frame(spark, ITEMS, TESTS)).collect() == []
     assert decontamination.drop_leaks(documents(spark, [(1, None)]), frame(spark, ITEMS, TESTS)).count() == 1
