@@ -14,10 +14,9 @@ from chartloom import configure
 
 @dataclass
 class TaskLog:
-    """The rows and bytes read from files, the bytes shuffled, and the shuffled rows of each task of each stage."""
+    """The rows read from files, the bytes shuffled, and the shuffled rows of each task of each stage."""
 
     scanned: int = 0
-    scanned_bytes: int = 0
     shuffled_bytes: int = 0
     shuffled: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
@@ -54,6 +53,5 @@ def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[TaskLog]:
     for event in map(json.loads, (folder / "tasks").read_bytes().splitlines()):
         if metrics := event.get("Task Metrics"):
             log.scanned += metrics["Input Metrics"]["Records Read"]
-            log.scanned_bytes += metrics["Input Metrics"]["Bytes Read"]
             log.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             log.shuffled[event["Stage ID"]].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
