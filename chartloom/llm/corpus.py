@@ -58,29 +58,42 @@ def map_batches(
     text: str = "text",
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Run `step` on batches with about `batch_bytes` of `text`. It yields the columns of `schema` by name.
+    """Run `step` on batches with about `batch_bytes` of `text`. It yields the columns of `schema` by name."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_batches(batches, text, batch_bytes):
+            yield from step(batch)
+
+    return map_tasks(rows, run, schema)
+
+
+def text_batches(
+    batches: Iterable[pa.RecordBatch], text: str, batch_bytes: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slabs(pc.binary_length(batch[text]).fill_null(0).to_numpy(), batch_bytes):
+            yield batch[part]
+
+
+def map_tasks(rows: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
+    """Call `run` with all batches of each task. It yields the columns of `schema` by name.
 
     This also limits the size of the session's Arrow batches, so a task's memory follows its longest text.
     """
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2 * LARGE_BATCH_BYTES)
     result = StructType.fromDDL(schema)
     fields = to_arrow_schema(result)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slabs(pc.binary_length(batch[text]).fill_null(0).to_numpy(), batch_bytes):
-                yield from (as_batch(columns, fields) for columns in step(batch[part]))
-
-    return rows.mapInArrow(run, result)
+    return rows.mapInArrow(lambda batches: (as_batch(columns, fields) for columns in run(batches)), result)
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """Write rows to the shared checkpoint folder and read them back, which survives the loss of executors.
 
-    Nothing reads the shuffles that led to them again, so their files are released at once.
+    Nothing reads the shuffles that led to them again, so their files are released at once. A positive
+    `rows_per_file` limits the rows of each file.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

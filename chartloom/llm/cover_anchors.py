@@ -6,7 +6,7 @@ window therefore hold an anchor, a run that is v - 1 words shorter, at the same
 in both. Only anchors are hashed and shuffled for the whole corpus, and only shared ones are extended.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chartloom.llm.arrays import numbered
-from chartloom.llm.corpus import Columns, map_batches
-from chartloom.llm.parcels import count_routes, map_routes, parcel_schema, parcels
+from chartloom.llm.parcels import Elements, Routes
 from chartloom.llm.repeats import SEEDS, comparable, extend_and_cut, seeds
 from chartloom.llm.words import Words
 
+_ANCHORS = {"anchor": "bigint", "seen_twice": "boolean", "row_key": "bigint", "place": "int"}
+
 
 def remove_repeats(docs: DataFrame, window: int = 13, period: int = 7, cover: Sequence[int] = (0, 1, 3)) -> DataFrame:
     """Remove every word covered by a run of `window` words that a document with a smaller id also holds.
@@ -36,18 +37,14 @@ def remove_repeats(docs: DataFrame, window: int = 13, period: int = 7, cover: Se
     if len({(left - right) % period for left in cover for right in cover}) < period:
         raise ValueError(f"{cover} is no difference cover modulo {period}")
     in_cover = np.isin(np.arange(period), np.mod(cover, period))
-    n_routes = count_routes(docs)
-    anchors = map_batches(
-        comparable(docs),
-        partial(_anchors, length=window - period + 1, in_cover=in_cover, n_routes=n_routes),
-        parcel_schema(anchor="bigint", seen_twice="boolean", row_key="bigint", place="int"),
-    )
-    shared = map_routes(anchors, n_routes, partial(_shared_anchors, period=period, n_routes=n_routes), SEEDS, _settle)
-    return extend_and_cut(docs, shared, window, n_routes)
+    routes = Routes.for_texts(docs)
+    anchors = routes.send(comparable(docs), partial(_anchors, length=window - period + 1, in_cover=in_cover), _ANCHORS)
+    shared = routes.forward(anchors, partial(_shared_anchors, period=period), SEEDS, _settle)
+    return extend_and_cut(docs, shared, window, routes)
 
 
-def _anchors(batch: pa.RecordBatch, length: int, in_cover: np.ndarray, n_routes: int) -> Iterator[Columns]:
-    """Parcels of the hashes of the runs at cover places.
+def _anchors(batch: pa.RecordBatch, length: int, in_cover: np.ndarray) -> Elements:
+    """The hashes of the runs at cover places.
 
     An anchor that the batch holds twice is known to be shared. Only its first copy keeps the hash, to tell
     other batches; the rest are salted, so that a common anchor does not crowd one task.
@@ -61,7 +58,7 @@ def _anchors(batch: pa.RecordBatch, length: int, in_cover: np.ndarray, n_routes:
     seen_twice = np.zeros(len(starts), bool)
     settled = _settle(hashes, seen_twice)
     keys = np.where(settled, row_key + place, hashes)
-    yield parcels(keys, n_routes, anchor=hashes * ~settled, seen_twice=seen_twice, row_key=row_key, place=place)
+    return {"key": keys, "anchor": hashes * ~settled, "seen_twice": seen_twice, "row_key": row_key, "place": place}
 
 
 def _settle(anchor: np.ndarray, seen_twice: np.ndarray, **_: np.ndarray) -> np.ndarray:
@@ -72,8 +69,8 @@ def _settle(anchor: np.ndarray, seen_twice: np.ndarray, **_: np.ndarray) -> np.n
 
 
 def _shared_anchors(
-    anchor: np.ndarray, seen_twice: np.ndarray, row_key: np.ndarray, place: np.ndarray, period: int, n_routes: int
-) -> Columns:
+    anchor: np.ndarray, seen_twice: np.ndarray, row_key: np.ndarray, place: np.ndarray, period: int
+) -> Elements:
     """Seeds for all windows that hold an anchor which occurs more than once."""
     _settle(anchor, seen_twice)
-    return seeds(row_key[seen_twice], place[seen_twice] - (period - 1), place[seen_twice], n_routes)
+    return seeds(row_key[seen_twice], place[seen_twice] - (period - 1), place[seen_twice])

@@ -1,77 +1,192 @@
 """Shuffling arrays by key, for steps that have about one element per word of the corpus.
 
-A row per element would spend most of the time and disk on row overhead. So keys are hashed to routes, a batch
-sends one row of lists, a parcel, along each route, and a task gets the elements of one route as arrays. There
+A row per element would spend most of the time and disk on row overhead. So keys are hashed to routes, a sender
+packs one row of lists, a parcel, for each route, and a step gets the elements of one route as arrays. There
 is a route for every few megabytes of corpus. Copies of a hot key are settled early, first by their senders and
-then while they arrive, so a task's memory follows only the distinct keys of its route.
+then while they arrive, so a task's memory follows only the distinct keys of one route.
+
+Three things keep parcels full and tasks few as the corpus grows. A sender waits until it has enough for every
+route. A task takes several routes, one after another. And where there are more routes than a sender can wait for,
+it packs by groups of routes, and a relay splits each group again, so both fan out to the square root of the routes.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from chartloom.llm.arrays import as_lists, from_lists, scrambled, stable_order
-from chartloom.llm.corpus import Columns, as_batch
+from chartloom.llm.corpus import Columns, map_tasks, text_batches
 
 TEXT_BYTES_PER_ROUTE = 12 * 2**20
 ELEMENTS_AT_ONCE = 3_000_000
-
-
-def count_routes(texts: DataFrame) -> int:
-    """Enough routes for this much `text`, and no fewer than the session has shuffle partitions."""
-    (n_bytes,) = texts.selectExpr("sum(octet_length(text))").first()
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil((n_bytes or 0) / TEXT_BYTES_PER_ROUTE), partitions)
+ELEMENTS_PER_PARCEL = 32
+MAX_FAN_OUT = ELEMENTS_AT_ONCE // ELEMENTS_PER_PARCEL
+# Up to this many routes get a task each. Beyond that, tasks grow to some hundreds of megabytes of corpus.
+_FEW_TASKS, _ROUTES_PER_TASK = 2_000, 32
+
+# Arrays of one length, by name. Those that are to be sent include their `key`.
+Elements = dict[str, np.ndarray]
+# The SQL type of each array that travels.
+ElementTypes = Mapping[str, str]
+Settle = Callable[..., np.ndarray]
+
+
+@dataclass(frozen=True)
+class Routes:
+    """A `count` of routes that end in `n_tasks` tasks. A sender's parcel serves a group of `width` routes."""
+
+    count: int
+    n_tasks: int
+    width: int
+
+    @classmethod
+    def for_bytes(cls, n_bytes: int, least_tasks: int) -> "Routes":
+        count = max(math.ceil(n_bytes / TEXT_BYTES_PER_ROUTE), least_tasks)
+        n_tasks = min(count, max(math.ceil(count / _ROUTES_PER_TASK), _FEW_TASKS, least_tasks))
+        return cls(count, n_tasks, 1 if count <= MAX_FAN_OUT else math.isqrt(count) + 1)
+
+    @classmethod
+    def for_texts(cls, texts: DataFrame) -> "Routes":
+        """Enough routes for this much `text`, and no fewer tasks than the session has shuffle partitions."""
+        (n_bytes,) = texts.selectExpr("sum(octet_length(text))").first()
+        return cls.for_bytes(n_bytes or 0, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    @property
+    def n_groups(self) -> int:
+        return math.ceil(self.count / self.width)
+
+    def send(
+        self, rows: DataFrame, step: Callable[[pa.RecordBatch], Elements], types: ElementTypes, text: str = "text"
+    ) -> DataFrame:
+        """Parcels of the elements that `step` makes of each batch of about a megabyte of `text`."""
+        return self._dispatch(rows, lambda batches: map(step, text_batches(batches, text)), types)
+
+    def forward(
+        self, sent: DataFrame, step: Callable[..., Elements], types: ElementTypes, settle: Settle | None = None
+    ) -> DataFrame:
+        """Call `step` with the arrays of each route, by name, and send on the elements that it returns.
+
+        When too many elements wait, `settle` gets the arrays, flags in place what is certain already, and says which
+        elements need not wait for the others. Those go through `step` on their own.
+        """
+        return self._dispatch(self._delivered(sent), _per_route(step, settle), types)
+
+    def gather(self, sent: DataFrame, step: Callable[..., Columns], schema: str) -> DataFrame:
+        """Call `step` with the arrays of each route, by name. It returns the columns of `schema`."""
+        return map_tasks(self._delivered(sent), _per_route(step, None), schema)
+
+    def _delivered(self, sent: DataFrame) -> DataFrame:
+        in_tasks = sent.repartitionById(self.n_tasks, F.col("route") % self.n_tasks)
+        return in_tasks if self.n_tasks == self.count else in_tasks.sortWithinPartitions("route")
+
+    def _dispatch(self, rows: DataFrame, produce: Callable[..., Iterable[Elements]], types: ElementTypes) -> DataFrame:
+        lists = ", ".join(f"{name} array<{sql_type}>" for name, sql_type in types.items())
+        if self.width == 1:
+            return map_tasks(rows, lambda batches: self._direct(produce(batches)), f"route int, {lists}")
+        grouped = map_tasks(
+            rows, lambda batches: self._grouped(produce(batches)), f"relay int, route int, onward array<int>, {lists}"
+        )
+        at_relays = grouped.repartitionById(self.n_groups * self._relays_per_group, F.col("relay")).drop("relay")
+        return map_tasks(at_relays, self._split_groups, f"route int, {lists}")
+
+    @property
+    def _relays_per_group(self) -> int:
+        return math.ceil(self.n_tasks / self.n_groups)
+
+    def _direct(self, produced: Iterable[Elements]) -> Iterator[Columns]:
+        for elements in _in_loads(produced, self.count):
+            yield parcels(elements.pop("key"), self.count, **elements)
+
+    def _grouped(self, produced: Iterable[Elements]) -> Iterator[Columns]:
+        """Parcels for groups of routes. A task always uses the same relay of a group, also when it is repeated."""
+        own_relay = TaskContext.get().partitionId() % self._relays_per_group
+        for elements in _in_loads(produced, self.n_groups):
+            groups, onward = np.divmod(_routes_of(elements.pop("key"), self.count), self.width)
+            packed = _packed(groups, elements | {"onward": onward})
+            yield packed | {"relay": packed["route"] * self._relays_per_group + own_relay}
+
+    def _split_groups(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        def with_routes(batch: pa.RecordBatch) -> Elements:
+            onward, sizes = from_lists(batch["onward"])
+            first_routes = np.repeat(batch["route"].to_numpy().astype(np.int64) * self.width, sizes)
+            return _unpacked(batch.drop_columns("onward")) | {"route": first_routes + onward}
+
+        for elements in _in_loads(map(with_routes, batches), self.width):
+            yield _packed(elements.pop("route"), elements)
 
 
 def parcels(keys: np.ndarray, n_routes: int, **arrays: np.ndarray) -> Columns:
     """The `route` and lists of one parcel per route, such that elements with equal keys take the same route."""
-    routes = (scrambled(keys) & 0xFFFFFFFF) * n_routes >> 32
+    return _packed(_routes_of(keys, n_routes), arrays)
+
+
+def _routes_of(keys: np.ndarray, n_routes: int) -> np.ndarray:
+    return (scrambled(keys) & 0xFFFFFFFF) * n_routes >> 32
+
+
+def _packed(routes: np.ndarray, arrays: Elements) -> dict[str, object]:
     order = stable_order(routes << 32)
     opens = np.flatnonzero(np.diff(routes[order], prepend=-1))
-    sizes = np.diff(opens, append=len(keys))
+    sizes = np.diff(opens, append=len(routes))
     return {"route": routes[order[opens]]} | {name: as_lists(values[order], sizes) for name, values in arrays.items()}
 
 
-def parcel_schema(**element_types: str) -> str:
-    return ", ".join(["route int", *(f"{name} array<{sql_type}>" for name, sql_type in element_types.items())])
-
-
-def map_routes(
-    sent: DataFrame,
-    n_routes: int,
-    step: Callable[..., Columns],
-    schema: str,
-    settle: Callable[..., np.ndarray] | None = None,
-) -> DataFrame:
-    """Call `step` with the arrays of each route, by name. It returns the columns of `schema`.
-
-    When too many elements wait, `settle` gets the arrays, flags in place what is certain already, and says which
-    elements need not wait for the others. Those go through `step` on their own.
-    """
-    result = StructType.fromDDL(schema)
-    fields, names = to_arrow_schema(result), [name for name in sent.columns if name != "route"]
-
-    def joined(parts: list[dict]) -> dict[str, np.ndarray]:
-        return {name: np.concatenate([part.pop(name) for part in parts]) for name in names}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, n_arrived = [], 0
-        for batch in batches:
-            waiting.append({name: from_lists(batch[name])[0] for name in names})
-            n_arrived += len(waiting[-1][names[0]])
-            if settle and n_arrived > ELEMENTS_AT_ONCE:
-                arrays = joined(waiting)
-                settled = settle(**arrays)
-                yield as_batch(step(**{name: values[settled] for name, values in arrays.items()}), fields)
-                waiting, n_arrived = [{name: values[~settled] for name, values in arrays.items()}], 0
-        if waiting:
-            yield as_batch(step(**joined(waiting)), fields)
-
-    return sent.repartitionById(n_routes, F.col("route")).mapInArrow(run, result)
+def _unpacked(batch: pa.RecordBatch) -> Elements:
+    return {name: from_lists(batch[name])[0] for name in batch.column_names if name != "route"}
+
+
+def _size(elements: Elements) -> int:
+    return len(next(iter(elements.values())))
+
+
+def _joined(parts: list[Elements]) -> Elements:
+    """All parts as one. They are emptied on the way, so that only one array is ever held twice."""
+    joined = {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
+    parts.clear()
+    return joined
+
+
+def _in_loads(produced: Iterable[Elements], fan_out: int) -> Iterator[Elements]:
+    """Let elements wait until there are enough to fill so many parcels."""
+    waiting, n_waiting = [], 0
+    for elements in filter(_size, produced):
+        waiting.append(elements)
+        n_waiting += _size(elements)
+        if n_waiting >= fan_out * ELEMENTS_PER_PARCEL:
+            n_waiting = 0
+            yield _joined(waiting)
+    if waiting:
+        yield _joined(waiting)
+
+
+def _route_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Elements]]:
+    """The elements of each run of parcels that have one route."""
+    for batch in batches:
+        routes = batch["route"].to_numpy()
+        for start, stop in pairwise([*np.flatnonzero(np.diff(routes, prepend=-1)).tolist(), len(batch)]):
+            yield routes[start], _unpacked(batch[start:stop])
+
+
+def _per_route(step: Callable, settle: Settle | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator:
+        for _, runs in groupby(_route_runs(batches), itemgetter(0)):
+            waiting, n_arrived = [], 0
+            for _, elements in runs:
+                waiting.append(elements)
+                n_arrived += _size(elements)
+                if settle and n_arrived > ELEMENTS_AT_ONCE:
+                    arrays = _joined(waiting)
+                    settled = settle(**arrays)
+                    yield step(**{name: values[settled] for name, values in arrays.items()})
+                    waiting, n_arrived = [{name: values[~settled] for name, values in arrays.items()}], 0
+            yield step(**_joined(waiting))
+
+    return run

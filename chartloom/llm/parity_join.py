@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.sql import cols
 from chartloom.llm.arrays import as_lists, numbered, numbered_tuples, offsets, ranges, scrambled
 from chartloom.llm.corpus import Columns, keyed, map_batches, stored, without
-from chartloom.llm.parcels import count_routes, map_routes, parcel_schema, parcels
+from chartloom.llm.parcels import Elements, Routes
 from chartloom.llm.words import Words, find, text_bytes
 from chartloom.operators.graphs import connected_components
 from chartloom.operators.joins import lookup
@@ -119,27 +119,19 @@ def _shared_cells(texts: DataFrame, cells_of: Callable[[pa.RecordBatch], _Cells]
     All sketches order cells alike, by how many hold them and then by value. So the rarest cell that two
     similar texts share is among the d + 1 rarest of both.
     """
-    n_routes = count_routes(texts)
-    by_cell = map_batches(
-        texts.sortWithinPartitions("text_key"),
-        lambda batch: [_send_cells(*cells_of(batch), n_routes)],
-        parcel_schema(cell="bigint", sketch="bigint", common="boolean"),
-    )
-    by_sketch = map_routes(
-        by_cell,
-        n_routes,
-        partial(_count_holders, n_routes=n_routes),
-        parcel_schema(cell="bigint", sketch="bigint", holders="int"),
-        partial(_settle, least_copies=_COMMON_IN_ALL),
-    )
-    return stored(map_routes(by_sketch, n_routes, _commonest_first, "id bigint, cells array<bigint>"), "shared-cells")
+    routes, placed = Routes.for_texts(texts), {"cell": "bigint", "sketch": "bigint"}
+    in_order = texts.sortWithinPartitions("text_key")
+    by_cell = routes.send(in_order, lambda batch: _salted(*cells_of(batch)), placed | {"common": "boolean"})
+    settle = partial(_settle, least_copies=_COMMON_IN_ALL)
+    by_sketch = routes.forward(by_cell, _count_holders, placed | {"holders": "int"}, settle)
+    return stored(routes.gather(by_sketch, _commonest_first, "id bigint, cells array<bigint>"), "shared-cells")
 
 
-def _send_cells(cell: np.ndarray, sketch: np.ndarray, n_routes: int) -> Columns:
+def _salted(cell: np.ndarray, sketch: np.ndarray) -> Elements:
     """All but one copy of a common cell are salted, so that it does not crowd the task that counts it."""
     common = np.zeros(len(cell), bool)
     settled = _settle(cell, common, _COMMON_IN_BATCH)
-    return parcels(np.where(settled, cell ^ sketch, cell), n_routes, cell=cell, sketch=sketch, common=common)
+    return {"key": np.where(settled, cell ^ sketch, cell), "cell": cell, "sketch": sketch, "common": common}
 
 
 def _settle(cell: np.ndarray, common: np.ndarray, least_copies: int, **_: np.ndarray) -> np.ndarray:
@@ -149,7 +141,7 @@ def _settle(cell: np.ndarray, common: np.ndarray, least_copies: int, **_: np.nda
     return common & ~is_first
 
 
-def _count_holders(cell: np.ndarray, sketch: np.ndarray, common: np.ndarray, n_routes: int) -> Columns:
+def _count_holders(cell: np.ndarray, sketch: np.ndarray, common: np.ndarray) -> Elements:
     """Send back to its sketch each cell that is common or that several texts hold, with their number."""
     group, _ = numbered(cell)
     repeated = (np.bincount(group)[group] > 1) | common
@@ -158,7 +150,7 @@ def _count_holders(cell: np.ndarray, sketch: np.ndarray, common: np.ndarray, n_r
     _, distinct = numbered_tuples(cell ^ sketch, sketch)
     holders = np.where(common, _COMMON_IN_ALL, np.bincount(group[distinct])[group])
     shared = distinct & (holders > 1)
-    return parcels(sketch[shared], n_routes, cell=cell[shared], sketch=sketch[shared], holders=holders[shared])
+    return {"key": sketch[shared], "cell": cell[shared], "sketch": sketch[shared], "holders": holders[shared]}
 
 
 def _commonest_first(cell: np.ndarray, sketch: np.ndarray, holders: np.ndarray) -> Columns:

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from chartloom.llm.arrays import as_lists, covered, from_lists, numbered, numbered_tuples, owners, scrambled
 from chartloom.llm.corpus import Columns, keyed, map_batches, stored
-from chartloom.llm.parcels import map_routes, parcel_schema, parcels
+from chartloom.llm.parcels import Elements, Routes
 from chartloom.llm.words import Words
 
 # A seed says that repeated windows of a row may start at any word from the first to the last.
-SEEDS = parcel_schema(row_key="bigint", first="int", last="int")
+SEEDS = {"row_key": "bigint", "first": "int", "last": "int"}
+_WINDOWS = dict.fromkeys(["high", "low", "row_key", "doc_id"], "bigint") | {"beaten": "boolean", "place": "int"}
 
 
 def comparable(docs: DataFrame) -> DataFrame:
@@ -28,14 +29,14 @@ def comparable(docs: DataFrame) -> DataFrame:
     return keyed(docs).where("doc_id IS NOT NULL").sortWithinPartitions("row_key")
 
 
-def seeds(row_keys: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, n_routes: int) -> Columns:
-    """Parcels of distinct `SEEDS`, cut off at the start of their texts."""
+def seeds(row_keys: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> Elements:
+    """Distinct `SEEDS`, cut off at the start of their texts."""
     inside = (lasts >= 0) & numbered_tuples(row_keys ^ scrambled(firsts), row_keys, lasts.astype(np.int64))[1]
     row_keys = row_keys[inside]
-    return parcels(row_keys, n_routes, row_key=row_keys, first=np.maximum(firsts[inside], 0), last=lasts[inside])
+    return {"key": row_keys, "row_key": row_keys, "first": np.maximum(firsts[inside], 0), "last": lasts[inside]}
 
 
-def extend_and_cut(docs: DataFrame, sent_seeds: DataFrame, window: int, n_routes: int) -> DataFrame:
+def extend_and_cut(docs: DataFrame, sent_seeds: DataFrame, window: int, routes: Routes) -> DataFrame:
     """Cut from each text the words covered by a seeded `window` that a document with a smaller id also holds.
 
     Returns per input row doc_id, n_words, n_removed, the removed `spans` (first_word, n_words) and the `text`
@@ -45,20 +46,11 @@ def extend_and_cut(docs: DataFrame, sent_seeds: DataFrame, window: int, n_routes
     `row_key` alone, which lets Spark shuffle the texts once and read that shuffle twice.
     """
     texts, stretches = keyed(docs), "firsts array<int>, lasts array<int>"
-    reach = stored(map_routes(sent_seeds, n_routes, _stretches, f"row_key bigint, {stretches}"), "seeds")
-    windows = map_batches(
-        texts.join(reach.hint("merge"), "row_key").sortWithinPartitions("row_key"),
-        partial(_windows_in_reach, window=window, n_routes=n_routes),
-        parcel_schema(high="bigint", low="bigint", beaten="boolean", row_key="bigint", doc_id="bigint", place="int"),
-    )
-    losers = map_routes(
-        windows,
-        n_routes,
-        partial(_later_copies, n_routes=n_routes),
-        parcel_schema(row_key="bigint", doc_id="bigint", first="int", last="int"),
-        _settle,
-    )
-    repeated = map_routes(losers, n_routes, _stretches, f"row_key bigint, doc_id bigint, {stretches}")
+    reach = stored(routes.gather(sent_seeds, _stretches, f"row_key bigint, {stretches}"), "seeds")
+    seeded = texts.join(reach.hint("merge"), "row_key").sortWithinPartitions("row_key")
+    windows = routes.send(seeded, partial(_windows_in_reach, window=window), _WINDOWS)
+    losers = routes.forward(windows, _later_copies, SEEDS | {"doc_id": "bigint"}, _settle)
+    repeated = routes.gather(losers, _stretches, f"row_key bigint, doc_id bigint, {stretches}")
     repeated = repeated.withColumnsRenamed({"row_key": "loser_key", "doc_id": "loser_id"})
     # Written as an equality, the id would become part of the shuffle key.
     same_row = F.expr("row_key = loser_key AND doc_id BETWEEN loser_id AND loser_id")
@@ -104,8 +96,8 @@ def _has_earlier_copy(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) ->
     return least_id[group] < doc_ids
 
 
-def _windows_in_reach(batch: pa.RecordBatch, window: int, n_routes: int) -> Iterator[Columns]:
-    """Parcels of each text's distinct windows within reach of its seeds.
+def _windows_in_reach(batch: pa.RecordBatch, window: int) -> Elements:
+    """Each text's distinct windows within reach of its seeds.
 
     A window that a smaller id of the same batch holds is `beaten` already. It is salted and needs no digest, so
     a passage sends one document per batch to the task that compares its copies.
@@ -121,18 +113,16 @@ def _windows_in_reach(batch: pa.RecordBatch, window: int, n_routes: int) -> Iter
     beaten = _has_earlier_copy(high, low, doc_id)
     keys = np.where(beaten, high ^ row_key, high)
     high[beaten] = low[beaten] = 0
-    place = words.places[starts]
-    yield parcels(keys, n_routes, high=high, low=low, beaten=beaten, row_key=row_key, doc_id=doc_id, place=place)
+    origin = {"row_key": row_key, "doc_id": doc_id, "place": words.places[starts]}
+    return {"key": keys, "high": high, "low": low, "beaten": beaten, **origin}
 
 
-def _later_copies(
-    high: np.ndarray, low: np.ndarray, beaten: np.ndarray, n_routes: int, **origin: np.ndarray
-) -> Columns:
+def _later_copies(high: np.ndarray, low: np.ndarray, beaten: np.ndarray, **origin: np.ndarray) -> Elements:
     later = beaten | _has_earlier_copy(high, low, origin["doc_id"])
     row_key, doc_id, place = (origin[name][later] for name in ("row_key", "doc_id", "place"))
     _, distinct = numbered_tuples(row_key ^ scrambled(place), row_key, doc_id)
     row_key, doc_id, place = row_key[distinct], doc_id[distinct], place[distinct]
-    return parcels(row_key, n_routes, row_key=row_key, doc_id=doc_id, first=place, last=place)
+    return {"key": row_key, "row_key": row_key, "doc_id": doc_id, "first": place, "last": place}
 
 
 def _cut(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:

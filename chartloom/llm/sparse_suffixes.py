@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from chartloom.llm.corpus import Columns, map_batches
-from chartloom.llm.parcels import count_routes
+from chartloom.llm.parcels import Elements, Routes
 from chartloom.llm.repeats import SEEDS, comparable, extend_and_cut, seeds
 from chartloom.llm.words import Words
 
@@ -31,9 +31,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, span: int = 32, gram: i
     other. A row without an id neither loses words nor causes a loss. Other columns are ignored, and an empty
     table gives no rows.
     """
-    in_order, n_routes = suffix_array(docs, min_words, span, gram), count_routes(docs)
-    compare = partial(_match_neighbours, depth=min_words, span=span, n_routes=n_routes)
-    return extend_and_cut(docs, map_batches(in_order, compare, SEEDS, text="suffix"), min_words, n_routes)
+    in_order, routes = suffix_array(docs, min_words, span, gram), Routes.for_texts(docs)
+    matches = routes.send(in_order, partial(_match_neighbours, depth=min_words, span=span), SEEDS, text="suffix")
+    return extend_and_cut(docs, matches, min_words, routes)
 
 
 def suffix_array(docs: DataFrame, depth: int = 50, span: int = 32, gram: int = 4) -> DataFrame:
@@ -76,7 +76,7 @@ def _minimiser_suffixes(batch: pa.RecordBatch, depth: int, span: int, gram: int)
     }
 
 
-def _match_neighbours(batch: pa.RecordBatch, depth: int, span: int, n_routes: int) -> Iterator[Columns]:
+def _match_neighbours(batch: pa.RecordBatch, depth: int, span: int) -> Elements:
     """Compare sorted suffixes, and give the first and last word at which a repeat around each can start.
 
     To the right, a repeat ends where the longer match with a neighbour does. To the left, it starts less than
@@ -88,4 +88,4 @@ def _match_neighbours(batch: pa.RecordBatch, depth: int, span: int, n_routes: in
     longest = np.maximum(common[:-1], common[1:])
     found = longest > depth - span
     places = batch["place"].to_numpy()[found]
-    yield seeds(batch["row_key"].to_numpy()[found], places - span + 1, places + longest[found] - depth, n_routes)
+    return seeds(batch["row_key"].to_numpy()[found], places - span + 1, places + longest[found] - depth)

@@ -11,3 +11,9 @@ def crowded_spark(spark, monkeypatch):
     session = configure(spark.newSession())
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     return session
+
+
+@pytest.fixture
+def relayed_routes(monkeypatch):
+    """Routes as for a huge corpus: several to a task, and reached through relays."""
+    monkeypatch.setattr(parcels.Routes, "for_texts", lambda texts: parcels.Routes(count=50, n_tasks=6, width=17))

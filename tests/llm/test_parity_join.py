@@ -44,6 +44,10 @@ def test_no_link_between_different_texts_is_lost(crowded_spark, monkeypatch):
     assert sorted(found) == [(texts[left], texts[right], jaccard) for left, right, jaccard in expected]
 
 
+def test_relays_do_not_change_the_groups(spark, relayed_routes):
+    assert_matches_brute_force(spark, families())
+
+
 def test_tiny_sets_from_few_words(spark):
     assert_matches_brute_force(spark, [(seed, prose(seed, 1 + seed % 12, vocabulary=2)) for seed in range(300)])
 
