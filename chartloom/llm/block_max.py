@@ -3,9 +3,13 @@
 Posting lists are cut into blocks by ranges of entries, and each block knows its largest weight (Ding and Suel,
 2011; Dimopoulos, Nepomnyachiy and Suel, 2013). A range whose maxima cannot add up to the threshold is skipped.
 Within the others, cursors jump from pivot to pivot. All queries of a batch advance in step, as arrays.
+
+Common terms have the longest lists and the least weight, so they do not choose ranges. Each range knows the most
+that they can add to any of its entries, and their blocks are looked up only where the rare terms come that close.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,51 +17,103 @@ from chartloom.llm.arrays import group_sums, offsets, owners, ranges, slabs
 
 _BLOCK = 16
 _CURSORS_AT_ONCE = 500_000
+# The share of the threshold that an entry's commonest terms may make up without choosing ranges.
+_COMMON_SHARE = 0.5
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class _RareBlocks(NamedTuple):
+    """Term by term, the blocks that choose ranges; and per range, what their maxima must add up to."""
+
+    counts: np.ndarray
+    firsts: np.ndarray
+    range_of: np.ndarray
+    maxima: np.ndarray
+    needed: np.ndarray
+
+
 class BlockMaxIndex:
-    """Postings, given as arrays of term numbers, entry numbers and positive weights."""
+    """Postings, given as arrays of term numbers, entry numbers and positive weights.
+
+    A block is a bit mask of the entries that it has, and the place of their weights.
+    """
 
     def __init__(self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray):
-        self.n_ranges = entries.max() // _BLOCK + 1
-        keys, blocks = np.unique(terms * self.n_ranges + entries // _BLOCK, return_inverse=True)
-        self.n_blocks, self.range_of = np.bincount(keys // self.n_ranges), keys % self.n_ranges
-        self.first_block = offsets(self.n_blocks)
-        # One slot more than a block has stands for its end.
-        self.weights = np.zeros((len(keys), _BLOCK + 1), np.float32)
-        self.weights[blocks, entries % _BLOCK] = weights
-        self.block_max = self.weights.max(axis=1).astype(np.float64)
-        filled = np.where(self.weights > 0, np.arange(_BLOCK + 1, dtype=np.int8), _BLOCK)
-        self.next_slot = np.minimum.accumulate(filled[:, ::-1], axis=1)[:, ::-1].copy()
+        self.n_ranges, self.n_terms = int(entries.max()) // _BLOCK + 1, int(terms.max()) + 1
+        places = terms.astype(np.int64) * self.n_ranges * _BLOCK + entries
+        order = np.argsort(places, kind="stable")
+        keys, slots = np.divmod(places[order], _BLOCK)
+        self.first_weight = np.flatnonzero(np.diff(keys, prepend=-1))
+        self.keys, self.weights = keys[self.first_weight], weights[order].astype(np.float32)
+        # One bit more than a block has stands for its end.
+        self.masks = (np.add.reduceat(1 << slots, self.first_weight) | 1 << _BLOCK).astype(np.int32)
+        self.block_max = np.maximum.reduceat(self.weights, self.first_weight)
+        self._slots, self._rare = slots.astype(np.int8), {}
 
     def search(self, terms: np.ndarray, sizes: np.ndarray, threshold: float) -> Iterator[Hits]:
         """Arrays of query, entry and score. Each query is `sizes` distinct `terms`; the threshold is positive."""
         bounds = offsets(sizes)
-        for part in slabs(group_sums(self.n_blocks[terms], sizes) + self.n_ranges, _CURSORS_AT_ONCE):
+        for queries, chosen in self.promising_ranges(terms, sizes, threshold):
+            for part in slabs(sizes[queries], _CURSORS_AT_ONCE):
+                asking, within = queries[part], chosen[part]
+                scans = owners(sizes[asking])
+                sought = terms[ranges(bounds[asking], sizes[asking])] * self.n_ranges + within[scans]
+                blocks = np.minimum(np.searchsorted(self.keys, sought), len(self.keys) - 1)
+                present = self.keys[blocks] == sought
+                for scan, slot, score in self._pivots(blocks[present], scans[present], threshold):
+                    yield asking[scan], within[scan] * _BLOCK + slot, score
+
+    def promising_ranges(self, terms: np.ndarray, sizes: np.ndarray, threshold: float) -> Iterator[tuple]:
+        """Arrays of query and range, wherever the rare terms leave it possible that an entry scores enough."""
+        if threshold not in self._rare:
+            self._rare[threshold] = self._rare_blocks(threshold)
+        rare, bounds = self._rare[threshold], offsets(sizes)
+        for part in slabs(group_sums(rare.counts[terms], sizes) + self.n_ranges, _CURSORS_AT_ONCE):
             asked = terms[bounds[part.start] : bounds[part.stop]]
-            blocks = ranges(self.first_block[asked], self.n_blocks[asked])
-            scans = np.repeat(owners(sizes[part]) * self.n_ranges, self.n_blocks[asked]) + self.range_of[blocks]
-            live = np.bincount(scans, self.block_max[blocks]) >= threshold
-            for scan, slot, score in self._pivots(blocks, scans, live, threshold):
-                yield part.start + scan // self.n_ranges, scan % self.n_ranges * _BLOCK + slot, score
+            blocks = ranges(rare.firsts[asked], rare.counts[asked])
+            scans = np.repeat(owners(sizes[part]) * self.n_ranges, rare.counts[asked]) + rare.range_of[blocks]
+            reached = np.bincount(scans, rare.maxima[blocks], len(sizes[part]) * self.n_ranges)
+            queries, chosen = np.nonzero(reached.reshape(-1, self.n_ranges) >= rare.needed)
+            yield part.start + queries, chosen
+
+    def _rare_blocks(self, threshold: float) -> _RareBlocks:
+        """A block is rare unless all its entries count its term among their commonest."""
+        term_of, range_of = np.divmod(self.keys, self.n_ranges)
+        blocks = owners(np.diff(self.first_weight, append=len(self.weights)))
+        entries, n_entries = range_of[blocks] * _BLOCK + self._slots, self.n_ranges * _BLOCK
+        order = np.argsort(entries * self.n_ranges - np.bincount(term_of)[term_of[blocks]], kind="stable")
+        totals = np.bincount(entries, self.weights, n_entries)
+        so_far = np.cumsum(self.weights[order], dtype=np.float64) - (np.cumsum(totals) - totals)[entries[order]]
+        is_rare = np.zeros(len(self.keys), bool)
+        is_rare[blocks[order[so_far > _COMMON_SHARE * threshold]]] = True
+
+        common = np.bincount(entries, self.weights * ~is_rare[blocks], n_entries).reshape(-1, _BLOCK).max(axis=1)
+        counts = np.bincount(term_of[is_rare], minlength=self.n_terms)
+        # The margin allows for sums that are rounded in another order than the score is.
+        needed = threshold * (1 - 1e-9) - common
+        return _RareBlocks(counts, offsets(counts), range_of[is_rare].astype(np.int32), self.block_max[is_rare], needed)
 
-    def _pivots(self, blocks: np.ndarray, scans: np.ndarray, live: np.ndarray, threshold: float) -> Iterator[Hits]:
-        """WAND for each live scan, which is one query in one range with a cursor in each of its `blocks`.
+    def _pivots(self, blocks: np.ndarray, scans: np.ndarray, threshold: float) -> Iterator[Hits]:
+        """WAND for each scan, which is one query in one range with a cursor in each of its `blocks`.
 
         The pivot is the first entry at which the maxima of the cursors that have not passed it reach the
         threshold. No entry before it can score enough, so only pivots are scored.
         """
-        names, resume_at = np.arange(len(live)), np.zeros(len(live), np.int64)
+        live = np.bincount(scans, self.block_max[blocks]) >= threshold
+        names, resume_at = np.arange(len(live)), np.zeros(len(live), np.int32)
         while live.any():
             going = np.flatnonzero(live[scans])
             blocks, scans = blocks[going], (np.cumsum(live) - 1)[scans[going]]
-            names, resume_at = names[live], resume_at[live]
-            cursors = scans * (_BLOCK + 1) + self.next_slot[blocks, resume_at[scans]]
+            names, resume_at, masks = names[live], resume_at[live], self.masks[blocks]
+            ahead = masks & (-1 << resume_at)[scans]
+            cursors = scans * (_BLOCK + 1) + np.bitwise_count((ahead & -ahead) - 1)
             maxima = np.bincount(cursors, self.block_max[blocks], len(names) * (_BLOCK + 1)).reshape(len(names), -1)
-            pivots = (maxima[:, :_BLOCK].cumsum(axis=1) < threshold).sum(axis=1)
-            scores = np.bincount(scans, self.weights[blocks, pivots[scans]])
+            pivots = (maxima[:, :_BLOCK].cumsum(axis=1) < threshold).sum(axis=1, dtype=np.int32)
+            pivot_bits = (1 << pivots)[scans] % (1 << _BLOCK)
+            scored = np.flatnonzero(masks & pivot_bits)
+            postings = self.first_weight[blocks[scored]] + np.bitwise_count(masks[scored] & (pivot_bits[scored] - 1))
+            scores = np.bincount(scans[scored], self.weights[postings], len(names))
             found = scores >= threshold
             yield names[found], pivots[found], scores[found]
             live, resume_at = pivots < _BLOCK - 1, pivots + 1

@@ -3,16 +3,21 @@
 The items are indexed and every passage of every document is a query, so the corpus is scanned but never
 shuffled. A weight is divided by its item's score against itself, which makes one threshold fit all items.
 Passages overlap by half, and long items are indexed in parts, so any copy has a part that lies in one passage.
+
+Tasks build the index in shards and write them to the shared folder, from which each executor fetches them once.
+A batch of documents is split into words once and then meets the shards in turn, so memory does not grow with them.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from posixpath import basename
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chartloom.functions.sql import cols
@@ -20,9 +25,17 @@ from chartloom.llm.arrays import as_lists, numbered, offsets, owners, ranges
 from chartloom.llm.block_max import BlockMaxIndex
 from chartloom.llm.corpus import Columns, keyed, map_batches, stored, without
 from chartloom.llm.words import ASCII_NON_ALPHANUMERIC, Words, find, folded
-from chartloom.operators.joins import lookup, union_all
+from chartloom.operators.joins import lookup
 
 _K1, _B = 1.2, 0.75
+# Some thirty million test items. Their index takes several gigabytes of each executor's disk.
+MAX_BENCHMARK_WORDS = 1_000_000_000
+# At the default size of a shard, these take about 200 MB of a task's memory.
+_SHARDS_IN_MEMORY = 16
+_SHARD = (
+    "vocabulary array<binary>, terms array<int>, entries array<int>, weights array<float>, item_of array<int>,"
+    " words array<int>, n_words array<int>, n_question array<int>, item_ids array<bigint>"
+)
 _LEAK_COLUMNS = {
     "doc_id": "bigint",
     "row_key": "bigint",
@@ -71,9 +84,9 @@ def find_leaks(
     """One row per document and leaked item, given `items` of item_id, question and answer.
 
     Returns doc_id, row_key, item_id, and of the best passage its first_word, bm25 share, question_overlap and
-    answer_overlap. An index that goes to the tasks holds about `words_per_index` words, some 30 MB. A larger
-    benchmark is searched in several passes, with the same weights and results. The best passage matches the most
-    words, then has the highest BM25; in a tie it is the earliest.
+    answer_overlap. The corpus is scanned once. A shard of the index holds about `words_per_index` words, which
+    changes neither weights nor results; items of more than `MAX_BENCHMARK_WORDS` in all are refused. The best passage
+    matches the most words, then has the highest BM25; in a tie it is the earliest.
 
     Null and empty texts and items match nothing. Repeated items count once, repeated documents each time. Null
     ids are handed on, other columns are ignored, and an empty table on either side gives no rows.
@@ -86,17 +99,14 @@ def find_leaks(
     spelt = map_batches(distinct, _spell_items, "item_id bigint, words array<binary>, n_question int")
     tests = stored(spelt.where("size(words) > 0").withColumn("item", F.monotonically_increasing_id()), "test-items")
     n_words, n_parts = tests.selectExpr("sum(size(words))", f"sum(ceil(size(words) / {rule.stride}))").first()
-    found = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
-    if n_words:
-        postings = stored(_postings(tests, rule.stride, n_words, n_parts), "postings")
-        n_indexes = math.ceil(n_words / words_per_index)
-        for number in range(n_indexes):
-            chosen = f"pmod(xxhash64(item), {n_indexes}) = {number}"
-            own_tests, own_postings = (table.where(chosen).toArrow() for table in (tests, postings))
-            if len(own_tests):
-                search = partial(_search, benchmark=_Benchmark(own_tests, own_postings), rule=rule)
-                found.append(map_batches(keyed(docs), search, _LEAKS))
-    return union_all(found)
+    if not n_words:
+        return docs.sparkSession.createDataFrame([], _LEAKS).limit(0)
+    if n_words > MAX_BENCHMARK_WORDS:
+        raise ValueError(f"the items have {n_words} words, too many to copy to every executor")
+    files = _write_shards(tests, _postings(tests, rule.stride, n_words, n_parts), math.ceil(n_words / words_per_index))
+    for file in files:
+        docs.sparkSession.sparkContext.addFile(file)
+    return map_batches(keyed(docs), _Search([basename(file) for file in files], rule), _LEAKS)
 
 
 def leak_report(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -148,49 +158,102 @@ def _postings(tests: DataFrame, part_words: int, n_words: int, n_parts: int) ->
     )
 
 
-class _Benchmark:
-    """Some items as term numbers, and their index. Parts of like length share blocks, which tightens the maxima."""
-
-    def __init__(self, tests: pa.Table, postings: pa.Table):
-        postings = postings.sort_by([(name, "ascending") for name in ("length", "item", "part")])
-        items = find(postings["item"].combine_chunks(), tests["item"].combine_chunks())
-        entries, is_first = numbered(postings["part"].to_numpy() * len(tests) + items)
-        self.terms, self.item_of = postings["term"].unique(), items[is_first]
-        terms = find(postings["term"].combine_chunks(), self.terms)
-        self.index = BlockMaxIndex(terms, entries, postings["weight"].to_numpy())
-
-        words = tests["words"].combine_chunks()
-        self.words, self.bounds = find(words.flatten(), self.terms), offsets(words.value_lengths().to_numpy())
-        self.item_ids, self.n_question = tests["item_id"].to_pylist(), tests["n_question"].to_pylist()
-
-
-def _search(batch: pa.RecordBatch, benchmark: _Benchmark, rule: LeakRule) -> Iterator[Columns]:
-    words = _words(batch["text"])
-    terms = find(words.vocabulary, benchmark.terms)[words.codes]
+def _write_shards(tests: DataFrame, postings: DataFrame, n_shards: int) -> list[str]:
+    """Deal the items out to shards, index each in a task, and name the files that hold them."""
+
+    def by_shard(rows: DataFrame) -> GroupedData:
+        dealt = rows.withColumn("shard", F.expr(f"int(pmod(xxhash64(item), {n_shards}))"))
+        return dealt.repartition(n_shards, "shard").groupBy("shard")
+
+    shards = by_shard(tests).cogroup(by_shard(stored(postings, "postings"))).applyInArrow(_as_shard, _SHARD)
+    return sorted(stored(shards, "benchmark-index", rows_per_file=1).inputFiles())
+
+
+def _as_shard(tests: pa.Table, postings: pa.Table) -> pa.Table:
+    """Some items and their postings as one row. Parts of like length share blocks, which tightens the maxima."""
+    postings = postings.sort_by([(name, "ascending") for name in ("length", "item", "part")])
+    items = find(postings["item"].combine_chunks(), tests["item"].combine_chunks())
+    entries, is_first = numbered(postings["part"].to_numpy() * len(tests) + items)
+    vocabulary, words = postings["term"].unique().sort(), tests["words"].combine_chunks()
+    terms = find(postings["term"].combine_chunks(), vocabulary)
+    by_term = np.argsort(terms, kind="stable")
+    numbers = {
+        "terms": terms[by_term],
+        "entries": entries[by_term],
+        "item_of": items[is_first],
+        "words": find(words.flatten(), vocabulary),
+        "n_words": words.value_lengths().to_numpy(),
+        "n_question": tests["n_question"].to_numpy(),
+    }
+    arrays = {name: values.astype(np.int32) for name, values in numbers.items()} | {
+        "vocabulary": vocabulary,
+        "weights": postings["weight"].to_numpy()[by_term].astype(np.float32),
+        "item_ids": tests["item_id"].combine_chunks(),
+    }
+    return pa.table({name: as_lists(values, [len(values)]) for name, values in arrays.items()})
+
+
+class _Shard:
+    """Some items as term numbers, and their index."""
+
+    def __init__(self, row: pa.RecordBatch):
+        arrays = {name: row[name].flatten() for name in row.column_names}
+        self.vocabulary, self.item_ids = arrays.pop("vocabulary"), arrays.pop("item_ids").to_pylist()
+        arrays = {name: values.to_numpy() for name, values in arrays.items()}
+        self.index = BlockMaxIndex(arrays["terms"], arrays["entries"], arrays["weights"])
+        self.item_of, self.n_question = arrays["item_of"], arrays["n_question"]
+        self.words, self.bounds = arrays["words"], offsets(arrays["n_words"])
+
+
+class _Search:
+    """One task's search of the shards in some fetched files. Those that do not fit in memory are read per batch."""
+
+    def __init__(self, files: Sequence[str], rule: LeakRule):
+        self.files, self.rule, self.n_held = files, rule, _SHARDS_IN_MEMORY
+        self.held: dict[str, list[_Shard]] = {}
+
+    def __call__(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+        words = _words(batch["text"])
+        leaks = [leak for shard in self._shards() for leak in _leaks(words, shard, self.rule)]
+        if leaks:
+            rows, *figures = map(list, zip(*leaks))
+            yield dict(zip(_LEAK_COLUMNS, [batch["doc_id"].take(rows), batch["row_key"].take(rows), *figures]))
+
+    def _shards(self) -> Iterator[_Shard]:
+        for name in self.files:
+            shards = self.held.get(name)
+            if shards is None:
+                with pq.ParquetFile(SparkFiles.get(name)) as file:
+                    shards = [_Shard(row) for row in file.iter_batches(1, use_threads=False)]
+                if len(self.held) < self.n_held:
+                    self.held[name] = shards
+            yield from shards
+
+
+def _leaks(words: Words, shard: _Shard, rule: LeakRule) -> list[tuple]:
+    """For each text and item of the shard that it holds: the text's row, the item's id and the best passage."""
+    terms = find(words.vocabulary, shard.vocabulary)[words.codes]
     n_passages = np.maximum(-(-words.counts // rule.stride) - 1, 1)
     rows, first_words = owners(n_passages), ranges(0, n_passages) * rule.stride
     starts = words.bounds[rows] + first_words
     sizes = np.minimum(2 * rule.stride, words.bounds[rows + 1] - starts)
 
     asked = terms[ranges(starts, sizes)]
-    keys = np.sort((owners(sizes) * len(benchmark.terms) + asked)[asked >= 0])
-    passages, distinct = np.divmod(keys[np.diff(keys, prepend=-1) > 0], len(benchmark.terms))
+    keys = np.sort((owners(sizes) * len(shard.vocabulary) + asked)[asked >= 0])
+    passages, distinct = np.divmod(keys[np.diff(keys, prepend=-1) > 0], len(shard.vocabulary))
 
     best = {}
-    for hits in benchmark.index.search(distinct, np.bincount(passages), rule.min_bm25):
+    for hits in shard.index.search(distinct, np.bincount(passages), rule.min_bm25):
         for passage, entry, score in zip(*(column.tolist() for column in hits)):
-            row, item = rows[passage], benchmark.item_of[entry]
-            test = benchmark.words[benchmark.bounds[item] : benchmark.bounds[item + 1]].tolist()
+            row, item = rows[passage], shard.item_of[entry]
+            test = shard.words[shard.bounds[item] : shard.bounds[item + 1]].tolist()
             left = max(starts[passage] - len(test), words.bounds[row])
             right = min(starts[passage] + sizes[passage] + len(test), words.bounds[row + 1])
-            if verdict := _verify(test, benchmark.n_question[item], terms[left:right].tolist(), rule):
+            if verdict := _verify(test, shard.n_question[item], terms[left:right].tolist(), rule):
                 n_matched, *overlaps = verdict
                 leak = ((n_matched, score, -passage), first_words[passage], score, *overlaps)
                 best[row, item] = max(leak, best.get((row, item), leak), key=lambda found: found[0])
-    if best:
-        ids, row_keys = batch["doc_id"].to_pylist(), batch["row_key"].to_pylist()
-        leaks = [(ids[row], row_keys[row], benchmark.item_ids[item], *leak[1:]) for (row, item), leak in best.items()]
-        yield dict(zip(_LEAK_COLUMNS, zip(*leaks)))
+    return [(row, shard.item_ids[item], *leak[1:]) for (row, item), leak in best.items()]
 
 
 def _verify(test: list[int], n_question: int, context: list[int], rule: LeakRule) -> tuple | None:

@@ -11,6 +11,7 @@ from chartloom.llm.block_max import BlockMaxIndex
 from tests.llm import plain
 from tests.llm.plain import documents, edited, prose
 from tests.support.tables import assert_same_rows, frame, rows_of
+from tests.support.task_log import logged_tasks
 
 ITEMS = "item_id bigint, question string, answer string"
 # The questions and answers are made up for the test.
@@ -45,6 +46,64 @@ def test_copies_are_found_wherever_they_stand(spark):
     assert_same_rows(decontamination.find_leaks(docs, items, words_per_index=500), leaks)
 
 
+def scoring_everything(rows, tests):
+    """The leaks of short items under the default rule, from the BM25 of every passage for every item."""
+    counts = [Counter(f"{question} {answer}".split()) for _, question, answer in tests]
+    mean_length = sum(own.total() for own in counts) / len(counts)
+    holders = Counter(term for own in counts for term in own)
+
+    def matched(field, context):
+        length, spelt = min(4, len(field)), f" {' '.join(context)} "
+        starts = [at for at in range(len(field) - length + 1) if f" {' '.join(field[at : at + length])} " in spelt]
+        return len({at + shift for at in starts for shift in range(length)})
+
+    leaks = {}
+    for (item_id, *fields), own in zip(tests, counts):
+        fields, size = [field.split() for field in fields], own.total()
+        idf = {term: math.log(1 + (len(tests) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in own}
+        weights = {term: idf[term] * tf / (tf + 1.2 * (0.25 + 0.75 * size / mean_length)) for term, tf in own.items()}
+        for doc_id, text in rows:
+            words, found = text.split(), []
+            for start in range(0, max(len(words) - 64, 1), 64):
+                passage = set(words[start : start + 128])
+                bm25 = sum(weight for term, weight in weights.items() if term in passage) / sum(weights.values())
+                if bm25 >= 0.5:
+                    n_matched = [matched(field, words[max(start - size, 0) : start + 128 + size]) for field in fields]
+                    overlaps = [count / len(field) for count, field in zip(n_matched, fields)]
+                    if min(overlaps) >= 0.6 or max(overlaps) >= 0.6 and sum(n_matched) >= 13:
+                        found.append(((sum(n_matched), bm25, -start), (start, bm25, *overlaps)))
+            if found:
+                leaks[doc_id, item_id] = pytest.approx(max(found)[1])
+    return leaks
+
+
+def test_edited_copies_leak_as_when_every_item_is_scored_in_one_scan(spark, out, tmp_path, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SHARDS_IN_MEMORY", 2)
+    copies = [edited(" ".join(TESTS[n % 40][1:]), n, n % 25) for n in range(300)]
+    rows = [(n, f"{prose(n, n)} {copy} {prose(-n, n % 90)}") for n, copy in enumerate(copies)]
+    documents(spark, rows).write.parquet(out)
+    leaks = decontamination.find_leaks(spark.read.parquet(out), frame(spark, ITEMS, TESTS), words_per_index=150)
+    with logged_tasks(spark, tmp_path / "log") as log:
+        found = {(leak.doc_id, leak.item_id): leak[3:] for leak in leaks.collect()}
+    assert 50 < len(found) < 250 and found == scoring_everything(rows, TESTS)
+    assert log.scanned == len(rows) and log.shuffled_bytes == 0
+
+
+def test_common_terms_alone_open_no_range():
+    entries = np.repeat(np.arange(1600), 3)
+    terms = np.column_stack([np.zeros(1600, int), np.ones(1600, int), 2 + np.arange(1600)]).ravel()
+    index = BlockMaxIndex(terms, entries, np.tile([0.05, 0.05, 0.45], 1600))
+    queries = np.array([0, 1, 0, 1, 2 + 777]), np.array([2, 3])
+    assert np.array(list(index.promising_ranges(*queries, 0.5))).tolist() == [[[1], [777 // 16]]]
+    assert [entry for _, entries, _ in index.search(*queries, 0.5) for entry in entries] == [777]
+
+
+def test_a_benchmark_too_large_for_the_executors_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_WORDS", 100)
+    with pytest.raises(ValueError, match="too many"):
+        decontamination.find_leaks(documents(spark, []), frame(spark, ITEMS, TESTS))
+
+
 def test_question_and_answer_are_verified(spark):
     _, question, answer = TESTS[5]
     rows = [
