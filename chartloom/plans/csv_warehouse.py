@@ -1,5 +1,6 @@
 """From sharded CSV runs to typed and partitioned warehouse tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,6 +13,7 @@ from chartloom.operators.joins import union_all
 from chartloom.sources.concurrency import run_together
 from chartloom.sources.extract import SCHEMAS
 from chartloom.sources.layout import DEFAULT_GRAIN, by_date
+from chartloom.sources.quoted_csv import read_split_csv
 from chartloom.sources.store import TableStore, open_store
 
 # A null marker that never occurs keeps a quoted empty string apart from an empty field, which is null.
@@ -42,10 +44,9 @@ def csv_schema(table: str) -> StructType:
     )
 
 
-def _read_runs(spark: SparkSession, pattern: str, table: str, line_end: str, multi_line: bool) -> _Checked:
-    schema = csv_schema(table)
+def _scan(spark: SparkSession, pattern: str, schema: StructType, line_end: str, multi_line: bool) -> DataFrame:
     scan = spark.read.csv(
-        pattern.replace("{table}", table),
+        pattern,
         StructType(schema.fields.copy()).add("unparsed", "string"),
         columnNameOfCorruptRecord="unparsed",
         lineSep=line_end,
@@ -53,7 +54,12 @@ def _read_runs(spark: SparkSession, pattern: str, table: str, line_end: str, mul
         recursiveFileLookup=True,
         **_CSV_DIALECT,
     )
-    parsed = open_store(spark, None, "csv").replace(table, scan.selectExpr("*", "_metadata.file_path AS file_path"))
+    return scan.selectExpr("*", "_metadata.file_path AS file_path")
+
+
+def _read_runs(spark: SparkSession, pattern: str, table: str, read: Callable[..., DataFrame]) -> _Checked:
+    schema = csv_schema(table)
+    parsed = open_store(spark, None, "csv").replace(table, read(spark, pattern.replace("{table}", table), schema))
     fits = " AND ".join(["unparsed IS NULL", *(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS[table])])
     rejects = parsed.where(f"NOT ({fits})").select(
         *cols(
@@ -67,14 +73,24 @@ def _read_runs(spark: SparkSession, pattern: str, table: str, line_end: str, mul
 
 
 def load_runs(
-    store: TableStore, pattern: str, line_end: str = "\n", grain: str = DEFAULT_GRAIN, multi_line: bool = True
+    store: TableStore,
+    pattern: str,
+    line_end: str = "\n",
+    grain: str = DEFAULT_GRAIN,
+    multi_line: bool = True,
+    split_files: bool = False,
 ) -> None:
     """Replace the warehouse by the content of all runs. Rows that do not fit go to `quarantine`.
 
     `pattern` is a glob for a table's files or folders in all runs, with `{table}` for its name. If values may
-    hold line breaks, as `multi_line` says, one task reads each file; otherwise large files are split.
+    hold line breaks, as `multi_line` says, one task reads each file, unless `split_files` asks to share large ones
+    among tasks at the cost of a second scan and a shuffle. Files without such values are always split.
     """
-    reads = [partial(_read_runs, store.spark, pattern, table, line_end, multi_line) for table in REQUIRED_COLUMNS]
+    if multi_line and split_files:
+        read = partial(read_split_csv, line_end=line_end, nullValue=_CSV_DIALECT["nullValue"])
+    else:
+        read = partial(_scan, line_end=line_end, multi_line=multi_line)
+    reads = [partial(_read_runs, store.spark, pattern, table, read) for table in REQUIRED_COLUMNS]
     sources = patients, encounters, observations, entries = run_together(store.spark, reads)
     clustering = ["patient_id", "code"]
     with store.commit() as commit:

@@ -13,7 +13,8 @@ from chartloom.warehouse import jobs, views
 from tests.support.tables import assert_same_rows, frame, read_rows, run_sql, stored, write_extract
 
 
-def test_csv_runs_load_without_loss_and_bad_rows_are_quarantined(spark, awkward_dir, tmp_path, out):
+@pytest.mark.parametrize("split_files", [False, True])
+def test_csv_runs_load_without_loss_and_bad_rows_are_quarantined(spark, awkward_dir, tmp_path, out, split_files):
     extract = Extract(spark, awkward_dir)
     tables = {
         name: getattr(extract, name).select(csv_warehouse.csv_schema(name).names)
@@ -28,7 +29,7 @@ def test_csv_runs_load_without_loss_and_bad_rows_are_quarantined(spark, awkward_
     Path(tmp_path, "runs/2/encounters.csv").write_text("\n".join([",".join(tables["encounters"].columns), *damaged]))
 
     for _ in range(2):
-        totals = load_csv_warehouse(spark, f"{tmp_path}/runs", out)
+        totals = load_csv_warehouse(spark, f"{tmp_path}/runs", out, split_files=split_files)
     tables["condition"] = tables.pop("clinical_entries").where("kind = 'condition'").drop("kind")
     tables["observations_lab"] = tables["observations"].where("category = 'laboratory'")
     counts = dict(totals.groupBy("table_name").sum("row_count").collect())
