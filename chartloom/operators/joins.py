@@ -4,21 +4,31 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from chartloom.functions.sql import literal
+from chartloom.functions.sql import literal, quoted
 from chartloom.operators.ordered import HotKeys
 
 # This many rows of ids or paths take some tens of megabytes.
 MAX_BROADCAST_ROWS = 300_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count a narrow table that is cheap to read, and have it broadcast only if it is small.
+    """Measure a table that is cheap to read, and have it broadcast only if it is small in both rows and bytes.
 
     Spark guesses the size of such a table from the large ones it came from. Adaptive execution would
     notice the truth only after the other side of the join had been written to the shuffle.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+    n_rows, n_bytes = keys.selectExpr("count(*)", f"sum({' + '.join(map(_bytes_of, keys.schema))})").first()
+    return F.broadcast(keys) if n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES else keys
+
+
+def _bytes_of(column: StructField) -> str:
+    """SQL for about the size of a value. Nested ones go by their length as text."""
+    if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, StringType | BinaryType):
+        return "8L"
+    return f"8L + coalesce(octet_length(string({quoted(column.name)})), 0)"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:

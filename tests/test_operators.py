@@ -253,3 +253,9 @@ def test_nearby_lists_are_short_and_hold_the_nearest_site(spark):
     for seeker in found:
         nearest = min(sites, key=lambda site: math.dist(site[2:], (seeker["lat"], seeker["lon"])))
         assert nearest[0] in [site["id"] for site in seeker["nearby"]]
+
+
+@pytest.mark.parametrize("wide", ["repeat('x', 1000000 + int(id))", "array(binary(repeat('x', 1000000 + int(id))))"])
+def test_a_few_very_wide_rows_are_not_broadcast(spark, wide):
+    large, small = (spark.range(count).selectExpr("id", f"{wide} AS `odd name`") for count in (100, 3))
+    assert broadcast_if_few(large) is large and broadcast_if_few(small) is not small
