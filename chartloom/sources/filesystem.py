@@ -4,10 +4,33 @@ PySpark has no public API for these, so every call into the JVM is kept in this
 """
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
+def hadoop_settings(spark: SparkSession) -> Callable[..., str | None]:
+    """A function that gives the first of some Hadoop settings that the session has, also from its key stores."""
+    configuration = _session_configuration(spark)
+
+    def first_set(*names: str) -> str | None:
+        return next(filter(None, ("".join(configuration.getPassword(name) or "").strip() for name in names)), None)
+
+    return first_set
+
+
+def _session_configuration(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def resolved_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, percent-encoded. One in a mount table gives way to the path that it stands for."""
+    given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    filesystem = given.getFileSystem(_session_configuration(spark))
+    is_mounted = filesystem.getUri().getScheme() == "viewfs"
+    return (filesystem.resolvePath(given) if is_mounted else filesystem.makeQualified(given)).toUri().toASCIIString()
+
+
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 
@@ -19,10 +42,6 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(self._root, name) if name else self._root
 
-    def uri(self) -> str:
-        """The folder with its scheme, percent-encoded."""
-        return self._fs.makeQualified(self._root).toUri().toASCIIString()
-
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
