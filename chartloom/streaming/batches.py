@@ -1,13 +1,17 @@
 """Applying each micro-batch of a stream to stored tables exactly once."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from threading import Lock
+from time import monotonic
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chartloom.functions.sql import literal
 from chartloom.session import settings
 from chartloom.sources.compaction import GrowingTable, compact_in_turn
 from chartloom.sources.concurrency import spread
@@ -22,7 +26,8 @@ class Feed:
     """A stream, and how to `apply` its batches to a store, whose growing `tables` are compacted as it runs.
 
     A batch's writes and its number are published in one commit. When Spark offers a batch again after a crash, it is
-    therefore either skipped or applied from scratch. `after` follows each commit at least once.
+    therefore either skipped or applied from scratch. `after` follows each commit at least once. Spark starts no batch
+    without input, so a feed that keeps running also calls `on_timer` once per interval, never during a batch.
     """
 
     stream: DataFrame
@@ -31,6 +36,8 @@ class Feed:
     tables: Sequence[GrowingTable] = ()
     after: Callable[[], None] | None = None
     session_settings: Mapping[str, str] = field(default_factory=dict)
+    on_timer: Callable[[], None] | None = None
+    _writing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @contextmanager
     def running(self, every: str | None) -> Iterator[StreamingQuery]:
@@ -53,16 +60,24 @@ class Feed:
             with store.commit() as first:
                 self.apply(first, no_rows(store.spark, self.stream.schema))
 
+    def tick(self) -> None:
+        """Call `on_timer`, once the first batch has made the tables."""
+        if self.on_timer:
+            with self._writing:
+                if self.store.names():
+                    self.on_timer()
+
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.progress and batch_id <= self.store.progress["batch"]:
-            # Spark saves a stream's state only when the whole batch is read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            with self.store.commit(progress={"job": self.apply.__name__, "batch": batch_id}) as commit:
-                self.apply(commit, spread(batch))
-        if self.after:
-            self.after()
-        compact_in_turn(self.store, self.tables, batch_id + 1)
+        with self._writing:
+            if self.store.progress and batch_id <= self.store.progress["batch"]:
+                # Spark saves a stream's state only when the whole batch is read.
+                batch.write.format("noop").mode("append").save()
+            else:
+                with self.store.commit(progress={"job": self.apply.__name__, "batch": batch_id}) as commit:
+                    self.apply(commit, spread(batch))
+            if self.after:
+                self.after()
+            compact_in_turn(self.store, self.tables, batch_id + 1)
 
 
 def run_feeds(feeds: Sequence[Feed], every: str | None = None) -> None:
@@ -70,8 +85,17 @@ def run_feeds(feeds: Sequence[Feed], every: str | None = None) -> None:
     for together in [feeds] if every else [[feed] for feed in feeds]:
         with ExitStack() as stack:
             queries = [stack.enter_context(feed.running(every)) for feed in together]
+            pause, last_tick = _seconds(together[0].store.spark, every) if every else math.inf, monotonic()
             while not any(query.awaitTermination(1) for query in queries):
-                pass
+                if monotonic() - last_tick >= pause:
+                    for feed in together:
+                        feed.tick()
+                    last_tick = monotonic()
+
+
+def _seconds(spark: SparkSession, interval: str) -> float:
+    later = f"timestamp_micros(0) + cast({literal(interval)} AS interval)"
+    return spark.sql(f"SELECT unix_micros({later}) / 1e6").first()[0]
 
 
 def run_stream(

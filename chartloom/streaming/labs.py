@@ -6,6 +6,7 @@ results. Here a result of any lateness still matches, and takes back the alert.
 """
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -36,9 +37,15 @@ _ORDER = ("message_id", "correlation_id", "ordered_at", "resulted_at")
 
 
 def watch_orders(bus: DataFrame, store: TableStore, now: datetime, every: str | None = None) -> None:
-    """Match the unseen messages, then move the clock to `now`. A running watch moves it to the time of each batch."""
-    tick = (lambda: advance_clock(store, datetime.now(UTC))) if every else None
-    run_feeds([Feed(bus, store, track_orders, TABLES, tick)], every)
+    """Match the unseen messages, then move the clock to `now`.
+
+    A running watch moves it to the time of each batch, and also whenever an order falls due while the bus is silent.
+    """
+
+    def tick(only_if_due: bool = False) -> None:
+        advance_clock(store, _wall_clock(), only_if_due)
+
+    run_feeds([Feed(bus, store, track_orders, TABLES, tick if every else None, on_timer=partial(tick, True))], every)
     advance_clock(store, now)
 
 
@@ -75,8 +82,11 @@ def track_orders(commit: Commit, messages: DataFrame) -> None:
         _alert(commit, compared.where(f"{_IS_WAITING} != (waited IS TRUE)"), clock)
 
 
-def advance_clock(store: TableStore, now: datetime) -> None:
-    """Report the waiting orders that have become overdue since the clock was last moved. It never goes back."""
+def advance_clock(store: TableStore, now: datetime, only_if_due: bool = False) -> None:
+    """Report the waiting orders that have become overdue since the clock was last moved. It never goes back.
+
+    With `only_if_due`, nothing is written unless there is such an order, so a silent bus piles up no commits.
+    """
     last, now = _clock(store), now.astimezone(UTC) if now.tzinfo else now.replace(tzinfo=UTC)
     if last and last >= now:
         return
@@ -88,8 +98,11 @@ def advance_clock(store: TableStore, now: datetime) -> None:
         timers = ORDERS.current(store, days).where(is_passed)
     else:
         timers = ORDERS.current(store)
+    due = timers.where(f"{_IS_WAITING} AND {_DUE_AT} < {literal(now)}")
+    if only_if_due and due.isEmpty():
+        return
     with store.commit() as commit:
-        _alert(commit, timers.where(f"{_IS_WAITING} AND {_DUE_AT} < {literal(now)}"), now)
+        _alert(commit, due, now)
         commit.replace("clock", store.spark.sql(f"SELECT {literal(now.isoformat())} AS reached"))
 
 
@@ -115,6 +128,10 @@ def _orders_in(events: DataFrame) -> DataFrame:
     )
 
 
+def _wall_clock() -> datetime:
+    return datetime.now(UTC)
+
+
 def _clock(store: TableStore) -> datetime | None:
     return datetime.fromisoformat(store.read("clock").first().reached) if store.has("clock") else None
 
