@@ -1,60 +1,74 @@
 """Connected components and ancestor lists, each in a logarithmic number of passes."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartloom.functions.sql import cols
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import broadcast_if_few, lookup
 from chartloom.sources.scratch import materialize
 
+_Links = Iterable[tuple]
+
 
 def connected_components(edges: DataFrame, links_per_task: int = 200_000) -> DataFrame:
     """Label the nodes of a graph, given as two id columns, with the least id they are connected to.
 
-    Returns `node` and `root` for all nodes but the roots themselves. Large-star and small-star
-    steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). They
-    only aggregate and join, so no task ever holds a whole component or a hub's neighbours. Before each pass,
-    tasks settle up to `links_per_task` links among themselves, which saves passes and never adds a link.
+    Returns `node` and `root` for all nodes but the roots themselves. Large-star and small-star steps alternate
+    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). The small star is a union-find over
+    shares of about `links_per_task` links, which settles much more than one node's links and never adds a link.
+    It first runs before any shuffle, so a hub brings one link per share to its task, not all its neighbours.
     """
     links = materialize(edges.toDF("node", "root").where("node != root"))
     n_tasks = max(math.ceil(links.count() / links_per_task), 1)
-    settle = partial(_settle, schema=to_arrow_schema(links.schema), at_once=links_per_task)
 
-    def compacted(rows: DataFrame) -> DataFrame:
-        return materialize(rows.repartition(n_tasks, "node", "root").mapInArrow(settle, rows.schema))
+    def settled(rows: DataFrame, shares: Callable[[_Links, int], Iterable[_Links]]) -> DataFrame:
+        settle = partial(_settle, schema=to_arrow_schema(rows.schema), shares=shares, at_once=links_per_task)
+        return materialize(rows.mapInArrow(settle, rows.schema))
 
-    links = compacted(links)
-    while not _is_settled(links):
-        links = compacted(_small_star(materialize(_large_star(links))))
+    links = settled(links.coalesce(n_tasks), batched)
+    # A single share leaves no junctions.
+    while n_tasks > 1 and not (junctions := materialize(_junctions(links))).isEmpty():
+        by_node = _large_star(links, junctions).repartition(n_tasks, "node").sortWithinPartitions("node")
+        links = settled(by_node, _whole_nodes)
     return links
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link on to the least neighbour of its root. Links always point to a lesser id."""
-    least = links.groupBy("node").agg(*cols(beyond="min(root)")).toDF("root", "beyond")
-    return lookup(links, least, ["root"]).selectExpr("node", "coalesce(beyond, root) AS root")
+def _junctions(links: DataFrame) -> DataFrame:
+    """As `root`, the nodes that link onwards and have another link too, and the least id that lies `beyond` each.
+
+    Links always point to a lesser id, so a graph without junctions is a set of stars. Most nodes never are one.
+    """
+    ends = "inline(array(struct(node AS id, root AS onward), struct(root AS id, NULL AS onward)))"
+    degrees = links.selectExpr(ends).groupBy("id").agg(*cols(beyond="min(onward)", degree="count(*)"))
+    return degrees.where("beyond IS NOT NULL AND degree > 1").selectExpr("id AS root", "beyond")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Where a node has several roots, link it and all of them to the least."""
-    least = links.groupBy("node").agg(*cols(least="min(root)"))
-    moved = lookup(links, least, ["node"], "inner")
-    return moved.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
+def _large_star(links: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Move every link that ends at a junction on to what lies beyond it."""
+    return lookup(links, broadcast_if_few(junctions), ["root"]).selectExpr("node", "coalesce(beyond, root) AS root")
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether each node has one root, and no root is linked onwards."""
-    roles = links.selectExpr("inline(array(struct(node AS id, 1 AS onward), struct(root AS id, 0 AS onward)))")
-    return roles.groupBy("id").agg(*cols(moving="sum(onward) > 0 AND count(*) > 1")).where("moving").isEmpty()
+def _whole_nodes(links: _Links, at_once: int) -> Iterator[_Links]:
+    """Shares of sorted links that are cut only between nodes."""
+    share = []
+    for _, of_node in groupby(links, itemgetter(0)):
+        share += of_node
+        if len(share) >= at_once:
+            yield share
+            share = []
+    yield share
 
 
-def _settle(batches: Iterable[pa.RecordBatch], schema: pa.Schema, at_once: int) -> Iterator[pa.RecordBatch]:
+def _settle(
+    batches: Iterable[pa.RecordBatch], schema: pa.Schema, shares: Callable, at_once: int
+) -> Iterator[pa.RecordBatch]:
     """Replace each share of the links by links from its nodes to the least node they are connected to."""
     parent = {}
 
@@ -64,7 +78,7 @@ def _settle(batches: Iterable[pa.RecordBatch], schema: pa.Schema, at_once: int)
         return node
 
     links = (pair for batch in batches for pair in zip(*(column.to_pylist() for column in batch.columns)))
-    for share in batched(links, at_once):
+    for share in shares(links, at_once):
         parent.clear()
         for pair in share:
             lesser, greater = sorted(map(find, pair))

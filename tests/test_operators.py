@@ -231,6 +231,24 @@ def test_components_are_found_across_tasks(spark, links_per_task):
     assert sorted(found.collect()) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_components_of_random_graphs_with_a_hub_match_a_plain_search(spark, seed):
+    draw = random.Random(seed)
+    edges = [(draw.randrange(400), draw.randrange(400)) for _ in range(250)]
+    edges += [(999, leaf) for leaf in range(390, 520)] * 2 + [(None, 3)]
+    draw.shuffle(edges)
+    groups = []
+    for edge in (set(edge) for edge in edges if None not in edge):
+        joined = edge.union(*(group for group in groups if group & edge))
+        groups = [group for group in groups if not group & edge] + [joined]
+    expected = [(node, min(group)) for group in groups for node in group - {min(group)}]
+    assert sorted(connected_components(frame(spark, "a int, b int", edges), 60).collect()) == sorted(expected)
+
+
+def test_a_graph_without_links_has_no_components(spark):
+    assert connected_components(frame(spark, "a int, b int", [(1, 1)])).collect() == []
+
+
 def test_ancestors_follow_chains_and_cycles_once(spark):
     parents = {number: number + 1 for number in range(20)} | {20: 17, 30: 30, 40: None, 41: 99}
     expected = set()
