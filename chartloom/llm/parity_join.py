@@ -63,7 +63,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, threshold: float =
     further = _links_across(_undecided(_with_root(buckets, roots)).join(sketched, "text_key"), sketched, rule)
     if not further.isEmpty():
         roots = connected_components(roots.union(further.drop("jaccard")))
-    rooted = stored(_with_root(measured, roots).drop("text_key", "sketches"), "rooted")
+    rooted = _with_root(measured, roots)
     leaders = rooted.groupBy("root").agg(*cols(leader="min(struct(doc_id IS NULL, doc_id, row_key))"))
     return lookup(rooted, leaders, ["root"]).selectExpr(
         "doc_id",
@@ -96,7 +96,9 @@ def _candidates(docs: DataFrame, rule: "_Similarity") -> tuple[DataFrame, DataFr
     texts = keyed(docs).withColumn("text_key", F.expr("substr(unhex(sha2(text, 256)), 1, 16)"))
     measured = stored(map_batches(texts, rule.measures, _MEASURES), "measures")
     texts = texts.select("text_key", "text")
-    buckets = stored(_buckets(_shared_cells(texts, rule.offered_cells), measured), "buckets")
+    # Storing these at once releases the largest shuffle before the next ones are written.
+    shared = stored(_shared_cells(texts, rule.offered_cells), "shared-cells")
+    buckets = stored(_buckets(shared, measured), "buckets")
     involved = lookup(texts, buckets.select("text_key").distinct(), ["text_key"], "inner").dropDuplicates(["text_key"])
     sketched = map_batches(involved, rule.bit_sketches, "text_key binary, text string, size bigint, bits array<bigint>")
     return measured, buckets, stored(sketched, "sketches")
@@ -124,7 +126,7 @@ def _shared_cells(texts: DataFrame, cells_of: Callable[[pa.RecordBatch], _Cells]
     by_cell = routes.send(in_order, lambda batch: _salted(*cells_of(batch)), placed | {"common": "boolean"})
     settle = partial(_settle, least_copies=_COMMON_IN_ALL)
     by_sketch = routes.forward(by_cell, _count_holders, placed | {"holders": "int"}, settle)
-    return stored(routes.gather(by_sketch, _commonest_first, "id bigint, cells array<bigint>"), "shared-cells")
+    return routes.gather(by_sketch, _commonest_first, "id bigint, cells array<bigint>")
 
 
 def _salted(cell: np.ndarray, sketch: np.ndarray) -> Elements:
@@ -165,9 +167,13 @@ def _buckets(shared: DataFrame, measured: DataFrame) -> DataFrame:
 
     The hub is the member that shares the most for its size.
     """
-    sketches = measured.selectExpr("text_key", "n_shingles", "inline(sketches)").distinct()
+    # An id has one owner unless ids collide. Grouped by it alone, the owners are in place for the join.
+    sketches = measured.selectExpr("text_key", "n_shingles", "inline(sketches)")
+    owners = sketches.groupBy("id").agg(*cols(owners="collect_set(struct(hex(text_key) AS owner, n_shingles, spare))"))
     members = (
-        shared.join(sketches, "id")
+        shared.join(owners, "id")
+        .selectExpr("cells", "inline(owners)")
+        .withColumn("text_key", F.unhex("owner"))
         .select("text_key", *cols(rare="slice(cells, int(spare) + 1, size(cells))", sharing="size(rare) / n_shingles"))
         .selectExpr("explode(rare) AS cell", "text_key", "sharing")
     )
@@ -177,8 +183,8 @@ def _buckets(shared: DataFrame, measured: DataFrame) -> DataFrame:
 
 def _undecided(members: DataFrame) -> DataFrame:
     """The text_key and root of the texts in buckets that still have more than one root."""
-    mixed = members.select("cell", "root").distinct().groupBy("cell").count().where("count > 1")
-    return lookup(members, mixed, ["cell"], "left_semi").select("text_key", "root").distinct()
+    mixed = members.groupBy("cell").agg(*cols(mixed="min(root) != max(root)")).where("mixed")
+    return lookup(members, mixed, ["cell"], "left_semi").groupBy("text_key").agg(*cols(root="min(root)"))
 
 
 def _open_pairs(shared: DataFrame, texts: DataFrame, rule: "_Similarity") -> DataFrame:
