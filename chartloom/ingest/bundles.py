@@ -17,7 +17,7 @@ from chartloom.ingest.cities import CITY_SHARES, IS_PATIENT_BUNDLE, cyclic_city
 from chartloom.ingest.resources import DOCUMENT, type_folder
 from chartloom.operators.ordered import numbered
 from chartloom.sources.concurrency import shuffle_partitions
-from chartloom.sources.files import list_files, read_bundle_files, read_whole, trace_lines
+from chartloom.sources.files import list_files, read_bundle_files, read_unpacked, trace_lines
 from chartloom.sources.filesystem import Folder
 from chartloom.sources.layout import text_shards
 from chartloom.sources.scratch import materialize
@@ -141,7 +141,8 @@ def convert_runs(
     files = read_bundle_files(bundles_dir, list_files(commit.store.spark, bundles_dir, runs))
     inspected = materialize(inspect_files(files))
     index = materialize(index_bundles(inspected.where("skip_reason IS NULL").drop("skip_reason"), bundles_per_shard))
-    lines = bundle_lines(read_whole(bundles_dir, index.drop("line_count", "lines_before")), now, locale)
+    texts = read_unpacked(bundles_dir, index.drop("line_count", "lines_before")).drop("file_name")
+    lines = bundle_lines(texts, now, locale)
     if stage:
         lines = materialize(lines)
         staged = lines.selectExpr("run_id", "file_path", "bundle_no", "line_no", "line AS raw", "resource_type")
