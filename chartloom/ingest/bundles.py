@@ -17,7 +17,7 @@ from chartloom.ingest.cities import CITY_SHARES, IS_PATIENT_BUNDLE, cyclic_city
 from chartloom.ingest.resources import DOCUMENT, type_folder
 from chartloom.operators.ordered import numbered
 from chartloom.sources.concurrency import shuffle_partitions
-from chartloom.sources.files import list_files, read_bundle_files, read_unpacked, trace_lines
+from chartloom.sources.files import list_files, read_bundle_files, read_unpacked, small_batches, trace_lines
 from chartloom.sources.filesystem import Folder
 from chartloom.sources.layout import text_shards
 from chartloom.sources.scratch import materialize
@@ -161,7 +161,7 @@ def convert_new_runs(
         raise FileNotFoundError(f"no run folders in {bundles_dir}")
     if new := [run for run in runs if not store.applied(f"convert:{run}")]:
         steps = ("convert", "stage") if stage else ("convert",)
-        with store.commit(*(f"{step}:{run}" for step in steps for run in new)) as commit:
+        with small_batches(store.spark), store.commit(*(f"{step}:{run}" for step in steps for run in new)) as commit:
             convert_runs(commit, bundles_dir, new, now, locale, stage)
     return runs
 
