@@ -22,7 +22,7 @@ from chartloom.operators.joins import lookup
 from chartloom.operators.ordered import numbered
 from chartloom.sources.buckets import BucketedTable
 from chartloom.sources.compaction import compact_in_turn
-from chartloom.sources.files import read_bundle_files
+from chartloom.sources.files import read_bundle_files, small_batches
 from chartloom.sources.layout import clustered
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import TableStore
@@ -49,7 +49,8 @@ def load_bundles(
     arrivals = Arrivals.find(store, bundles_dir)
     if not arrivals.are_due(store):
         return
-    entries = materialize(_entries(read_bundle_files(bundles_dir, arrivals.files)))
+    with small_batches(store.spark):
+        entries = materialize(_entries(read_bundle_files(bundles_dir, arrivals.files)))
     with store.commit() as commit:
         arrivals.record(commit, entries.select("file_path", "rejection").distinct())
         skipped = entries.where("skip_reason IS NOT NULL").select("file_path", "entry_no", "skip_reason")
