@@ -9,7 +9,7 @@ from chartloom.billing.coverage import ADULT_AGE
 from chartloom.functions.clinical import VISIT_CLASS, is_living
 from chartloom.functions.sql import cols, first_match, literal, one_of, recode, record
 from chartloom.functions.times import age_years, end_micros
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import broadcast_if_few, lookup, union_all
 from chartloom.operators.ordered import Max, numbered, top_per_key
 from chartloom.operators.temporal import as_of, disjoint_spans
 from chartloom.sources.scratch import materialize
@@ -70,12 +70,12 @@ def claim_headers(
     `totals` needs to hold only the claims that are not settled.
     """
     conditions = entries.where("kind = 'condition'")
-    is_child_wellness = f"{VISIT_CLASS} = 'wellness' AND {age_years('birth_date', 'start_ts')} < {ADULT_AGE}"
+    is_wellness = f"({VISIT_CLASS} <=> 'wellness')"
+    is_child_wellness = f"{is_wellness} AND {age_years('birth_date', 'start_ts')} < {ADULT_AGE}"
+    checkups = encounters.where(is_wellness).join(patients.select("patient_id", "birth_date"), "patient_id", "left")
     by_class = recode(VISIT_CLASS, _DEPARTMENTS, _OTHER_DEPARTMENT)
     headers = materialize(
-        _with_diagnoses(encounters, conditions)
-        .join(patients.select("patient_id", "birth_date"), "patient_id", "left")
-        .select(
+        _with_diagnoses(union_all([checkups, encounters.where(f"NOT {is_wellness}")]), conditions).select(
             "encounter_id",
             "patient_id",
             "start_ts",
@@ -123,7 +123,8 @@ def _illness_onsets(headers: DataFrame, conditions: DataFrame) -> DataFrame:
     keys = ["patient_id", "code"]
     episodes = conditions.selectExpr(*keys, "entry_id", "start_ts AS onset", "stop_ts")
     spans = disjoint_spans(episodes, keys, "unix_micros(onset)", end_micros("stop_ts"), "entry_id")
-    diagnosed = headers.selectExpr("claim_id", "patient_id", "start_ts", "explode(array_distinct(diagnoses)) AS code")
+    stated = headers.selectExpr("claim_id", "patient_id", "start_ts", "explode(array_distinct(diagnoses)) AS code")
+    diagnosed = lookup(stated, broadcast_if_few(conditions.select("code").distinct()), ["code"], "left_semi")
     latest_span = Max("struct(span_stop, onset)")
     return (
         as_of(diagnosed, materialize(spans), keys, "start_ts", "timestamp_micros(span_start)", span=latest_span)
